@@ -1,0 +1,226 @@
+"""Two small neural networks with zero-inflated lognormal outputs, trained by local SGD (McMahan et al., 2017).
+
+In a pass every block runs one epoch of Adam on its own rows, starting from the shared weights; the results are then
+averaged. Held-back rows decide which pass's weights are kept.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from patronage.functions.expressions import SEED
+from patronage.models.blocks import Block, Blocks, Fitted
+from patronage.models.linear import Moments, moments
+from patronage.models.lognormal import MU_RANGE, SIGMA_RANGE, compressed, expected_value
+from patronage.models.losses import sigmoid
+
+EPOCHS = 30
+PATIENCE = 4
+BATCH_ROWS = 64
+LEARNING_RATE = 0.01
+WEIGHT_DECAY = 1e-3
+
+Weights = dict[str, np.ndarray]
+
+
+def head_loss(heads: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Negative log-likelihood, up to a constant, and its gradient; the last axis is log-odds, mu and log sigma."""
+    log_odds, mu, log_sigma = np.moveaxis(heads, -1, 0)
+    bought = labels > 0
+    surprise = (np.log(np.where(bought, labels, 1)) - mu) * np.exp(-log_sigma)
+    loss = np.logaddexp(0, log_odds) + bought * (log_sigma + surprise**2 / 2 - log_odds)
+    slopes = sigmoid(log_odds) - bought, bought * -surprise * np.exp(-log_sigma), bought * (1 - surprise**2)
+    return loss, np.stack(slopes, axis=-1)
+
+
+def head_outputs(heads: np.ndarray) -> list[np.ndarray]:
+    log_odds, mu, log_sigma = np.moveaxis(heads, -1, 0)
+    parameters = sigmoid(log_odds), np.clip(mu, *MU_RANGE), np.exp(np.clip(log_sigma, *np.log(SIGMA_RANGE)))
+    return [*parameters, expected_value(*parameters)]
+
+
+class MixtureNetwork(NamedTuple):
+    """A shared hidden layer feeds several heads and a softmax gate that weighs them per customer (Bishop, 1994)."""
+
+    static: Sequence[str]
+    n_heads: int = 3
+    n_hidden: int = 32
+    monthly: Sequence[str] = ()
+
+    @property
+    def width(self) -> int:
+        return 2 + self.n_heads
+
+    def initial(self, random: np.random.Generator, usual_mu: float) -> Weights:
+        weights = {
+            "hidden": _layer(random, len(self.static), self.n_hidden),
+            "output": _layer(random, self.n_hidden, 4 * self.n_heads) / 10,
+        }
+        weights["output"][-1, 1::4] = usual_mu + np.linspace(-0.5, 0.5, self.n_heads)
+        return weights
+
+    def predict(self, weights: Weights, inputs: np.ndarray) -> np.ndarray:
+        """The blended chance of buying, the blended forecast, and the weight of each head."""
+        _, heads, log_gate = self._forward(weights, inputs)
+        (chance, _, _, forecast), gate = head_outputs(heads), np.exp(log_gate)
+        return np.column_stack([(gate * chance).sum(axis=1), (gate * forecast).sum(axis=1), gate])
+
+    def loss_and_gradient(self, weights: Weights, inputs: np.ndarray, labels: np.ndarray) -> tuple[float, Weights]:
+        hidden, heads, log_gate = self._forward(weights, inputs)
+        losses, slopes = head_loss(heads, labels[:, None])
+        log_likelihood = np.logaddexp.reduce(log_gate - losses, axis=1, keepdims=True)
+        share = np.exp(log_gate - losses - log_likelihood)
+        at_output = np.dstack([share[..., None] * slopes, np.exp(log_gate) - share]).reshape(len(inputs), -1)
+        at_hidden = at_output @ weights["output"][:-1].T * (1 - hidden**2)
+        return -log_likelihood.sum(), {"hidden": _gradient(inputs, at_hidden), "output": _gradient(hidden, at_output)}
+
+    def _forward(self, weights: Weights, inputs: np.ndarray):
+        hidden = np.tanh(_apply(weights["hidden"], inputs))
+        outputs = _apply(weights["output"], hidden).reshape(len(inputs), self.n_heads, 4)
+        return hidden, outputs[..., :3], outputs[..., 3] - np.logaddexp.reduce(outputs[..., 3], axis=1, keepdims=True)
+
+
+class DilatedRecurrentNetwork(NamedTuple):
+    """Stacked gated recurrent layers that look 1, 2 and 4 months back (Chang et al., 2017), joined with static features.
+
+    ``monthly`` lists the sequence inputs month by month, oldest first, ``n_channels`` per month.
+    """
+
+    static: Sequence[str]
+    monthly: Sequence[str]
+    n_channels: int = 2
+    dilations: Sequence[int] = (1, 2, 4)
+    n_state: int = 12
+    n_hidden: int = 24
+    width: int = 4
+
+    def initial(self, random: np.random.Generator, usual_mu: float) -> Weights:
+        weights = {
+            f"cell_{depth}": _layer(random, (self.n_state if depth else self.n_channels) + self.n_state, 2 * self.n_state)
+            for depth in range(len(self.dilations))
+        }
+        weights["hidden"] = _layer(random, self.n_state + len(self.static), self.n_hidden)
+        weights["output"] = _layer(random, self.n_hidden, 3) / 10
+        weights["output"][-1, 1] = usual_mu
+        return weights
+
+    def predict(self, weights: Weights, inputs: np.ndarray) -> np.ndarray:
+        """The chance of buying, mu, sigma and the forecast."""
+        return np.column_stack(head_outputs(self._forward(weights, inputs)[-1]))
+
+    def loss_and_gradient(self, weights: Weights, inputs: np.ndarray, labels: np.ndarray) -> tuple[float, Weights]:
+        tapes, joined, hidden, heads = self._forward(weights, inputs)
+        losses, at_output = head_loss(heads, labels)
+        at_hidden = at_output @ weights["output"][:-1].T * (1 - hidden**2)
+        gradient = {"hidden": _gradient(joined, at_hidden), "output": _gradient(hidden, at_output)}
+        at_states = np.zeros((len(tapes[0]), len(inputs), self.n_state))
+        at_states[-1] = at_hidden @ weights["hidden"][: self.n_state].T
+        for depth in reversed(range(len(tapes))):
+            name = f"cell_{depth}"
+            gradient[name], at_states = self._unroll_back(weights[name], tapes[depth], at_states, self.dilations[depth])
+        return losses.sum(), gradient
+
+    def _forward(self, weights: Weights, inputs: np.ndarray):
+        static, months = np.split(inputs, [len(self.static)], axis=1)
+        sequence, tapes = months.reshape(len(inputs), -1, self.n_channels).swapaxes(0, 1), []
+        for depth, dilation in enumerate(self.dilations):
+            states, tape = [np.zeros((len(inputs), self.n_state))] * dilation, []
+            for month in sequence:
+                seen = np.concatenate([states[-dilation], month], axis=1)
+                raw = _apply(weights[f"cell_{depth}"], seen)
+                gate, proposal = sigmoid(raw[:, : self.n_state]), np.tanh(raw[:, self.n_state :])
+                states.append(states[-dilation] + gate * (proposal - states[-dilation]))
+                tape.append((seen, gate, proposal))
+            sequence = states[dilation:]
+            tapes.append(tape)
+        joined = np.hstack([sequence[-1], static])
+        hidden = np.tanh(_apply(weights["hidden"], joined))
+        return tapes, joined, hidden, _apply(weights["output"], hidden)
+
+    def _unroll_back(self, layer: np.ndarray, tape: list, at_states: np.ndarray, dilation: int):
+        """One layer's weight gradient and the gradient at its inputs, by backpropagation through time."""
+        at_raws, at_inputs = [], []
+        for month in reversed(range(len(tape))):
+            (seen, gate, proposal), at_state = tape[month], at_states[month]
+            at_gate = at_state * (proposal - seen[:, : self.n_state]) * gate * (1 - gate)
+            at_raws.append(np.concatenate([at_gate, at_state * gate * (1 - proposal**2)], axis=1))
+            at_seen = at_raws[-1] @ layer[:-1].T
+            at_inputs.append(at_seen[:, self.n_state :])
+            if month >= dilation:
+                at_states[month - dilation] += at_seen[:, : self.n_state] + at_state * (1 - gate)
+        return _gradient(np.vstack([step[0] for step in tape]), np.vstack(at_raws[::-1])), np.array(at_inputs[::-1])
+
+
+class TrainedNetwork(NamedTuple):
+    network: MixtureNetwork | DilatedRecurrentNetwork
+    scaling: Moments
+    weights: Weights
+
+    def inputs(self, matrix: np.ndarray) -> np.ndarray:
+        static, monthly = np.split(matrix, [len(self.network.static)], axis=1)
+        return np.hstack([self.scaling.standardised(static), monthly])
+
+    def __call__(self, matrix: np.ndarray) -> np.ndarray:
+        return self.network.predict(self.weights, self.inputs(matrix))
+
+
+def fit_network(rows: DataFrame, by: str, network: MixtureNetwork | DilatedRecurrentNetwork) -> Fitted:
+    """Train the network on ``actual_clv`` in every group that has a buyer."""
+    static = [compressed(feature) for feature in network.static]
+    features, buyers = [*static, *network.monthly], ["actual_clv > 0", "ln(actual_clv)"]
+    with Blocks(rows, by, "customer_id", [*features, *buyers, "actual_clv", "held_back"]) as blocks:
+        active = {}
+        for group, scaling in moments(blocks, [*static, *buyers]).items():
+            if scaling.mean[-2] > 0:
+                weights = network.initial(np.random.default_rng(SEED), scaling.mean[-1] / scaling.mean[-2])
+                active[group] = TrainedNetwork(network, scaling, weights)
+        best = {group: (np.inf, 0, model) for group, model in active.items()}
+        for epoch in range(EPOCHS):
+            if not active:
+                break
+            for group, (loss, weight_sums) in blocks.reduce(_epoch(dict(active), features, epoch)).items():
+                if loss <= best[group][0]:
+                    best[group] = loss, epoch, active[group]
+                averaged = {name: total / blocks.sizes[group] for name, total in weight_sums.items()}
+                active[group] = active[group]._replace(weights=averaged)
+                if epoch - best[group][1] >= PATIENCE:
+                    del active[group]
+    return Fitted(features, {group: model for group, (_, _, model) in best.items()}, network.width)
+
+
+def _epoch(models: dict, features: Sequence[str], epoch: int):
+    """The work of one pass on one block: the held-back loss of the shared weights, and the locally trained ones."""
+
+    def train(block: Block) -> tuple[float, Weights] | None:
+        if block.group not in models:
+            return None
+        model, held_back = models[block.group], block.columns["held_back"] != 0
+        inputs, labels, weights = model.inputs(block.matrix(features)), block.columns["actual_clv"], dict(model.weights)
+        loss = model.network.loss_and_gradient(weights, inputs[held_back], labels[held_back])[0] if held_back.any() else 0
+        order = np.random.default_rng([SEED, epoch]).permutation(np.flatnonzero(~held_back))
+        momentum, power = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
+        for step, start in enumerate(range(0, len(order), BATCH_ROWS), 1):
+            batch = order[start : start + BATCH_ROWS]
+            for name, total in model.network.loss_and_gradient(weights, inputs[batch], labels[batch])[1].items():
+                slope = total / BATCH_ROWS + WEIGHT_DECAY * weights[name]
+                momentum[name], power[name] = 0.9 * momentum[name] + 0.1 * slope, 0.99 * power[name] + 0.01 * slope**2
+                direction = momentum[name] / (np.sqrt(power[name] / (1 - 0.99**step)) + 1e-8)
+                weights[name] = weights[name] - LEARNING_RATE / (1 + epoch / 5) * direction
+        return loss, {name: len(inputs) * values for name, values in weights.items()}
+
+    return train
+
+
+def _layer(random: np.random.Generator, n_inputs: int, n_outputs: int) -> np.ndarray:
+    """Random weights, with the biases as the last row."""
+    return np.vstack([random.standard_normal((n_inputs, n_outputs)) / np.sqrt(2 * n_inputs), np.zeros(n_outputs)])
+
+
+def _apply(layer: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    return inputs @ layer[:-1] + layer[-1]
+
+
+def _gradient(inputs: np.ndarray, at_outputs: np.ndarray) -> np.ndarray:
+    return np.vstack([inputs.T @ at_outputs, at_outputs.sum(axis=0)])
