@@ -1,0 +1,51 @@
+"""The named groups of model features that forecasts, ablations and explanations are built from."""
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from patronage.functions.expressions import named
+from patronage.models.suite import with_gaps_filled
+from patronage.operators.rfm import MEASURES
+from patronage.operators.snapshots import BEHAVIOUR_FEATURES, RFM_FEATURES, TREND_FEATURES
+from patronage.operators.splits import with_folds
+from patronage.operators.taste import dimension_columns
+from patronage.operators.walkforward import BASE_FEATURES, INTERACTIONS, LOG_FEATURES, SEQUENCE_FEATURES
+from patronage.runtime import materialize
+
+Groups = Mapping[str, Sequence[str]]
+
+
+def features_of(groups: Groups, names: Iterable[str] | None = None) -> tuple[str, ...]:
+    """The features of the named groups, or of all."""
+    return tuple(feature for name in (groups if names is None else names) for feature in groups[name])
+
+
+SHOP_GROUPS: Groups = {
+    "rfm": MEASURES,
+    "behaviour": BASE_FEATURES[len(MEASURES) :],
+    "interaction": tuple(INTERACTIONS),
+    "sequence": tuple(SEQUENCE_FEATURES),
+}
+SHOP_FEATURES = features_of(SHOP_GROUPS)
+TREE_FEATURES = (*BASE_FEATURES, *INTERACTIONS)
+LOGNORMAL_FEATURES = (*BASE_FEATURES, *LOG_FEATURES)
+
+CONTEXT_GROUPS: Groups = {
+    "rfm": RFM_FEATURES,
+    "behaviour": BEHAVIOUR_FEATURES,
+    "sequence": TREND_FEATURES,
+    "taste": ("taste_diversity", "taste_drift", *dimension_columns("taste")),
+}
+CONTEXT_FEATURES = features_of(CONTEXT_GROUPS)
+
+
+def with_taste_dimensions(customers: DataFrame, vector: str = "taste") -> DataFrame:
+    """Replace a taste vector by one feature column per dimension."""
+    return customers.select("*", *named(**dimension_columns(vector))).drop(vector)
+
+
+def context_model_table(customers: DataFrame) -> DataFrame:
+    """The context feature table made ready for training: with folds, flat taste columns and no gaps."""
+    folded = materialize(with_taste_dimensions(with_folds(customers, ["context"])))
+    return with_gaps_filled(folded, "context")
