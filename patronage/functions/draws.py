@@ -19,6 +19,6 @@ def uniforms(keys: np.ndarray, count: int, start: int = 0) -> np.ndarray:
     return ((state >> np.uint64(12)) + 0.5) / 2.0**52
 
 
-def resample_weights(keys: np.ndarray, count: int) -> np.ndarray:
+def resample_weights(keys: np.ndarray, count: int, start: int = 0) -> np.ndarray:
     """How often each row occurs in each of ``count`` Poisson bootstrap resamples: count x keys."""
-    return np.searchsorted(_POISSON_CDF, uniforms(keys, count)).astype(float)
+    return np.searchsorted(_POISSON_CDF, uniforms(keys, count, start)).astype(float)

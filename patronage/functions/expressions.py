@@ -2,6 +2,7 @@
 
 import datetime
 from collections.abc import Iterable, Mapping
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,9 +60,15 @@ def first_match(cases: Mapping, otherwise=None) -> str:
     return f"CASE {branches} ELSE {literal(otherwise)} END"
 
 
+def lookup(key: str, values: Mapping, otherwise: str = "NULL") -> str:
+    """The value that a small Python mapping gives for a key."""
+    branches = " ".join(f"WHEN {literal(known)} THEN {literal(value)}" for known, value in values.items())
+    return f"CASE {key} {branches} ELSE {otherwise} END" if values else otherwise
+
+
 def cents(amount: str) -> str:
-    """Money rounded half up. The inner step removes summation noise, so row order cannot tip a half cent."""
-    return f"round(round({amount}, 6), 2)"
+    """Money rounded half up. The nudge outweighs summation noise, so row order cannot tip a half cent."""
+    return f"(rint(100 * ({amount}) + 5e-5 * signum({amount})) / 100 + 0D)"
 
 
 def ratio_or_zero(numerator: str, divisor: str) -> str:
@@ -94,9 +101,10 @@ def seeded_uniform(key: str, seed: int = SEED) -> str:
     return f"(cast(conv(substr({seeded_digest(key, seed)}, 1, 8), 16, 10) AS double) / {2**32})"
 
 
-def top_count(pct, at_least: int = 1) -> str:
+def top_count(pct: float, at_least: int = 1) -> str:
     """How many of ``n`` rows make the top ``pct`` percent, in exact arithmetic."""
-    return f"greatest({at_least}, (n * cast({pct} AS decimal(9, 4))) div 100)"
+    share = Fraction(str(pct)) / 100
+    return f"greatest({at_least}, (n * {share.numerator}) div {share.denominator})"
 
 
 def finite(value: str) -> str:

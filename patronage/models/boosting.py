@@ -67,7 +67,7 @@ class BoostedTrees:
     def __call__(self, matrix: np.ndarray) -> np.ndarray:
         margin = np.full(len(matrix), self.start)
         for splits, leaves in self.trees:
-            margin += leaves[leaf_of(splits, matrix)]
+            margin += leaves.take(leaf_of(splits, matrix))
         return margin
 
     def stopped_early(self, max_trees: int) -> "BoostedTrees":
@@ -81,7 +81,7 @@ def leaf_of(splits: Splits, matrix: np.ndarray) -> np.ndarray:
     """Bit ``level`` of a row's leaf tells whether it lies above that level's threshold."""
     leaves = np.zeros(len(matrix), np.uint8)
     for level, (feature, threshold) in enumerate(splits):
-        leaves |= (matrix[:, feature] > threshold).view(np.uint8) << level
+        leaves += (matrix[:, feature] > threshold).view(np.uint8) * np.uint8(1 << level)
     return leaves
 
 
@@ -191,7 +191,7 @@ def _statistics(requests: Mapping, targets: Mapping[Hashable, Target], edges: Ma
 
 def _histogram(bins: np.ndarray, nodes: np.ndarray, n_nodes: int, weights: Sequence[np.ndarray]) -> np.ndarray:
     """Sums of each weight by candidate feature, node and bin."""
-    shape = (len(bins), n_nodes, BINS)
-    cells = ((np.arange(len(bins))[:, None] * n_nodes + nodes) * BINS + bins).ravel()
-    sums = [np.bincount(cells, np.tile(weight, len(bins)), math.prod(shape)).reshape(shape) for weight in weights]
-    return np.array(sums, np.float32)
+    starts = nodes.astype(np.intp) * BINS
+    cells = [starts + feature_bins for feature_bins in bins]
+    sums = [[np.bincount(feature_cells, weight, n_nodes * BINS) for feature_cells in cells] for weight in weights]
+    return np.array(sums, np.float32).reshape(len(weights), len(bins), n_nodes, BINS)

@@ -1,8 +1,8 @@
 """Product embeddings: the leading singular vectors of a PPMI graph, as unit rows (Levy and Goldberg, 2014).
 
-The edges always stay distributed. If a block of vectors over the vocabulary is small enough to broadcast, block
-Lanczos needs about a dozen passes over them. Otherwise the vectors are distributed too, and subspace iteration
-joins them to the edges.
+They are found by LOBPCG (Knyazev, 2001) in about ten passes over the edges, for all scopes at once. The solver only
+needs inner products, so it does not care where its vectors live: if they are measured as small enough they are
+broadcast to the edges, and otherwise they stay distributed and are joined to them.
 """
 
 import logging
@@ -10,12 +10,11 @@ from collections.abc import Hashable, Mapping
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from patronage.functions.expressions import SEED, array_of, literal, named, norm
-from patronage.models.blocks import Block, Blocks, Fitted, as_lists, with_predictions
-from patronage.operators.combine import attach
+from patronage.functions.expressions import SEED, array_of, literal, lookup, named, norm
+from patronage.models.blocks import Block, Blocks, Fitted, with_predictions
+from patronage.operators.combine import attach, small_table
 from patronage.operators.graph import Graph
 from patronage.runtime import BROADCAST_BYTES, materialize
 
@@ -25,9 +24,12 @@ DIMENSIONS = 32
 MIN_LENGTH = 1e-6
 
 # Spare vectors beyond the wanted ones speed up convergence where singular values lie close together.
-_WIDTH = DIMENSIONS + 32
-_MAX_BASIS = 6 * _WIDTH
-_MAX_PASSES = 200
+_WIDTH = 2 * DIMENSIONS
+_TOLERANCE = 1e-3
+_MAX_PASSES = 100
+
+# The solver's state has one row per product: estimates, last steps and new directions, then the graph times each.
+_BASIS, _DIRECTIONS, _IMAGE = slice(0, 3 * _WIDTH), slice(2 * _WIDTH, 3 * _WIDTH), slice(3 * _WIDTH, 6 * _WIDTH)
 
 
 class Embedding(NamedTuple):
@@ -44,91 +46,84 @@ def embed(graph: Graph) -> Embedding:
     sizes = dict(graph.vocabulary.groupBy(by).count().collect())
     edges = materialize(graph.edges.where("ppmi > 0").select(by, "node_a", "node_b", "ppmi"))
     fits_broadcast = 8 * _WIDTH * sum(sizes.values()) <= BROADCAST_BYTES.of(spark)
-    coordinates, found = (_block_lanczos if fits_broadcast else _subspace_iteration)(edges, by, sizes)
+    coordinates, steps = (_solve_by_broadcast if fits_broadcast else _solve_by_join)(edges, by, sizes)
+    if not all(step.settled for step in steps.values()):
+        log.warning("the embeddings had not settled after %d passes", _MAX_PASSES)
 
-    spectra = {scope: found.get(scope, np.zeros(_rank(size))) for scope, size in sizes.items()}
-    width = _per_scope(by, {scope: len(values) for scope, values in spectra.items()}, "0")
+    spectra = {scope: np.abs(steps[scope].values) if scope in steps else np.zeros(_rank(n)) for scope, n in sizes.items()}
+    width = lookup(by, {scope: _rank(size) for scope, size in sizes.items()}, "0")
     placed = graph.vocabulary.join(coordinates, [by, "node"], "left").selectExpr("*", f"{norm('vector')} AS length")
     vectors = placed.selectExpr(
-        *(by, "product_id", "n_baskets"),
+        by,
+        "product_id",
+        "n_baskets",
         f"if(length >= {MIN_LENGTH}, transform(vector, x -> x / length), array_repeat(0D, {width})) AS embedding",
-        f"{_per_scope(by, spectra, 'cast(array() AS array<double>)')} AS singular_values",
+        f"{lookup(by, spectra, 'cast(array() AS array<double>)')} AS singular_values",
     )
     return Embedding(by, vectors, width)
 
 
-def _rank(size: int) -> int:
-    return min(DIMENSIONS, size - 1)
+class _Step(NamedTuple):
+    """The outcome of one pass: the leading eigenvalues, and how to mix the state's columns into the next state."""
 
+    values: np.ndarray
+    mixture: np.ndarray
+    settled: bool
 
-def _per_scope(by: str, values: Mapping, otherwise: str) -> str:
-    cases = "".join(f"WHEN {by} = {literal(scope)} THEN {literal(value)} " for scope, value in values.items())
-    return f"CASE {cases}ELSE {otherwise} END" if cases else otherwise
-
-
-class _Lanczos:
-    """A growing orthonormal basis and its image under the graph. ``block`` is what to multiply next, if anything."""
-
-    def __init__(self, size: int):
-        self.rank = _rank(size)
-        self.basis = self.image = np.zeros((size, 0))
-        self.block = np.linalg.qr(np.random.default_rng(SEED).standard_normal((size, _WIDTH)))[0]
-
-    def absorb(self, product: np.ndarray) -> None:
-        self.basis, self.image = np.hstack([self.basis, self.block]), np.hstack([self.image, product])
-        eigenvalues, mixtures = np.linalg.eigh(self.basis.T @ self.image)
-        leading = np.argsort(-np.abs(eigenvalues))
-        best, eigenvalues = mixtures[:, leading[:_WIDTH]], eigenvalues[leading[:_WIDTH]]
-        estimates = self.basis @ best
-        residuals = self.image @ best - estimates * eigenvalues
-        errors = np.linalg.norm(residuals, axis=0) / abs(eigenvalues[0])
-        self.values = np.abs(eigenvalues[: self.rank])
-        self.coordinates = estimates[:, : self.rank] * np.sqrt(self.values)
-        if errors[: self.rank].max() < 1e-7:
-            self.block = None
-            return
-        if self.basis.shape[1] >= _MAX_BASIS:
-            kept = mixtures[:, leading[: 2 * _WIDTH]]
-            self.basis, self.image = self.basis @ kept, self.image @ kept
-        self.block = residuals[:, errors > 1e-9] / errors[errors > 1e-9]
-        for _ in range(2):
-            self.block = self.block - self.basis @ (self.basis.T @ self.block)
-            self.block = self.block @ _whitener(self.block.T @ self.block)
+    def next_state(self, state: np.ndarray) -> np.ndarray:
+        """All of the next state except the graph times its new directions."""
+        return state @ self.mixture
 
+    def coordinates(self, state: np.ndarray) -> np.ndarray:
+        """Scaled singular vectors. A row that is mostly residual belongs to a part of the graph they do not reach."""
+        estimates, images = (state @ self.mixture[:, part][:, : len(self.values)] for part in (_BASIS, _IMAGE))
+        reached = np.linalg.norm(images, axis=1) > 10 * np.linalg.norm(images - estimates * self.values, axis=1)
+        scaled = estimates * np.sqrt(np.abs(self.values)) * reached[:, None]
+        return _padded(scaled, DIMENSIONS)
 
-def _whitener(gram: np.ndarray) -> np.ndarray:
-    """The mixture that makes vectors with these inner products orthonormal, dropping dependent directions."""
-    squares, axes = np.linalg.eigh(gram)
-    independent = squares > 1e-12 * squares[-1]
-    return axes[:, independent] / np.sqrt(squares[independent])
 
+def _advance(gram: np.ndarray, rank: int) -> _Step:
+    """A Rayleigh-Ritz step. Vectors are handled as coefficients of the state's columns, whose products are ``gram``."""
+    whitener = _whitener(gram[_BASIS, _BASIS])
+    basis, image = np.vstack([whitener, 0 * whitener]), np.vstack([0 * whitener, whitener])
+    values, axes = np.linalg.eigh(basis.T @ gram @ image)
+    leading = np.argsort(-np.abs(values))[:_WIDTH]
+    values, best = values[leading], axes[:, leading]
+
+    residuals = image @ best - basis @ best * values
+    errors = np.sqrt(np.abs((residuals * (gram @ residuals)).sum(axis=0)))
+    wanted = _padded(values[None, :rank], rank)[0]
+    allowed = _TOLERANCE * max(abs(wanted[-1]), 0.01 * abs(wanted[0]))
+    unfinished = errors > allowed / 10
+    directions = residuals[:, unfinished] / errors[unfinished]
+
+    previous = basis.T @ gram[:, :_WIDTH]
+    last_steps = np.linalg.qr(np.hstack([best, previous]))[0][:, best.shape[1] :][:, :_WIDTH]
+    parts = basis @ best, basis @ last_steps, directions, image @ best, image @ last_steps
+    return _Step(wanted, np.hstack([_padded(part, _WIDTH) for part in parts]), errors[:rank].max() <= allowed)
 
-def _block_lanczos(edges: DataFrame, by: str, sizes: Mapping[Hashable, int]) -> tuple[DataFrame, dict]:
+
+def _solve_by_broadcast(edges: DataFrame, by: str, sizes: Mapping[Hashable, int]) -> tuple[DataFrame, dict]:
+    steps, found = {}, {}
     with Blocks(edges, by, "node_a", ["node_a", "node_b", "ppmi"]) as blocks:
-        solvers = {scope: _Lanczos(sizes[scope]) for scope in blocks.sizes}
-        linked = {}
+        states = {scope: np.zeros((sizes[scope], 5 * _WIDTH)) for scope in blocks.sizes}
+        for state in states.values():
+            state[:, _DIRECTIONS] = np.random.default_rng(SEED).standard_normal((len(state), _WIDTH))
         for _ in range(_MAX_PASSES):
-            asked = {scope: solver.block for scope, solver in solvers.items() if solver.block is not None}
-            if not asked:
+            directions = {scope: state[:, _DIRECTIONS] for scope, state in states.items()}
+            for scope, parts in blocks.reduce(_multiplier(directions), lambda first, second: first + second).items():
+                state = _padded(states.pop(scope), 6 * _WIDTH)
+                for nodes, rows in parts:
+                    state[nodes, -_WIDTH:] = rows
+                steps[scope] = _advance(state.T @ state, _rank(sizes[scope]))
+                found[scope] = steps[scope].coordinates(state)[:, : _rank(sizes[scope])]
+                if not steps[scope].settled:
+                    states[scope] = steps[scope].next_state(state)
+            if not states:
                 break
-            for scope, parts in blocks.reduce(_multiplier(asked), lambda first, second: first + second).items():
-                linked[scope], rows = map(np.concatenate, zip(*parts))
-                product = np.zeros_like(asked[scope])
-                product[linked[scope]] = rows
-                solvers[scope].absorb(product)
-        else:
-            log.warning("the embeddings had not settled after %d passes", _MAX_PASSES)
-    schema = edges.selectExpr(by, "node_a AS node", "array(double(NULL)) AS vector").schema
-    table = pa.table(
-        {
-            by: [scope for scope, nodes in linked.items() for _ in nodes],
-            "node": np.concatenate([np.zeros(0, int), *linked.values()]),
-            "vector": pa.chunked_array(
-                [as_lists(solvers[scope].coordinates[nodes]) for scope, nodes in linked.items()], pa.list_(pa.float64())
-            ),
-        }
-    )
-    return edges.sparkSession.createDataFrame(table, schema), {scope: solver.values for scope, solver in solvers.items()}
+    records = ({by: scope, "node": node, "vector": row} for scope in found for node, row in enumerate(found[scope]))
+    schema = f"{by} {dict(edges.dtypes)[by]}, node int, vector array<double>"
+    return small_table(edges.sparkSession, records, schema), steps
 
 
 def _multiplier(vectors: Mapping[Hashable, np.ndarray]):
@@ -140,45 +135,51 @@ def _multiplier(vectors: Mapping[Hashable, np.ndarray]):
         sources, targets = block.columns["node_a"].astype(int), block.columns["node_b"].astype(int)
         starts = np.flatnonzero(np.diff(sources, prepend=-1))
         spans = map(slice, starts, [*starts[1:], None])
-        return [(sources[starts], np.array([block.columns["ppmi"][s] @ vectors[block.group][targets[s]] for s in spans]))]
+        rows = [block.columns["ppmi"][span] @ vectors[block.group][targets[span]] for span in spans]
+        return [(sources[starts], np.array(rows))]
 
     return multiply
 
 
-class _Mixture(NamedTuple):
-    """Recombines the entries of distributed vectors, padding the result with zeros to the full width."""
+def _solve_by_join(edges: DataFrame, by: str, sizes: Mapping[Hashable, int]) -> tuple[DataFrame, dict]:
+    entries = [f"state[{entry}]" for entry in range(6 * _WIDTH)]
+    noise = array_of(f"xxhash64(node, {entry}) / {literal(2.0**63)}" for entry in range(_WIDTH))
+    nothing = f"array_repeat(0D, {2 * _WIDTH})"
+    summed = array_of(f"sum(ppmi * direction[{entry}])" for entry in range(_WIDTH))
 
-    weights: np.ndarray
+    def inner_products(block: Block) -> np.ndarray:
+        matrix = block.matrix(entries)
+        return matrix.T @ matrix
 
-    def __call__(self, matrix: np.ndarray) -> np.ndarray:
-        return matrix @ np.pad(self.weights, ((0, 0), (0, _WIDTH - self.weights.shape[1])))
+    nodes = edges.selectExpr(by, "node_a AS node").distinct()
+    known = nodes.selectExpr("*", f"concat({nothing}, {noise}, {nothing}) AS known")
+    for _ in range(_MAX_PASSES):
+        directions = known.selectExpr(by, "node AS node_b", f"slice(known, {_DIRECTIONS.start + 1}, {_WIDTH}) AS direction")
+        products = attach(edges, directions, [by, "node_b"]).withColumnRenamed("node_a", "node")
+        joined = known.join(products.groupBy(by, "node").agg(*named(image=summed)), [by, "node"])
+        states = materialize(joined.selectExpr(by, "node", "concat(known, image) AS state"))
+        with Blocks(states, by, "node", entries) as blocks:
+            steps = {scope: _advance(gram, _rank(sizes[scope])) for scope, gram in blocks.reduce(inner_products).items()}
+        if all(step.settled for step in steps.values()):
+            break
+        mixing = Fitted(entries, {scope: step.next_state for scope, step in steps.items()}, 5 * _WIDTH)
+        known = with_predictions(states, by, {"known": mixing}).drop("state")
+    scaling = Fitted(entries, {scope: step.coordinates for scope, step in steps.items()}, DIMENSIONS)
+    width = lookup(by, {scope: _rank(size) for scope, size in sizes.items()}, "0")
+    padded = with_predictions(states, by, {"padded": scaling})
+    return padded.selectExpr(by, "node", f"slice(padded, 1, {width}) AS vector"), steps
 
 
-def _subspace_iteration(edges: DataFrame, by: str, sizes: Mapping[Hashable, int]) -> tuple[DataFrame, dict]:
-    entries = [f"image[{entry}]" for entry in range(_WIDTH)]
-    noise = array_of(f"xxhash64(node_b, {entry}) / {literal(2.0**63)}" for entry in range(_WIDTH))
-    summed = array_of(f"sum(ppmi * vector[{entry}])" for entry in range(_WIDTH))
+def _rank(size: int) -> int:
+    return min(DIMENSIONS, size - 1)
 
-    def mixed(image: DataFrame, weights: Mapping[Hashable, np.ndarray]) -> DataFrame:
-        mixtures = Fitted(entries, {scope: _Mixture(matrix) for scope, matrix in weights.items()}, _WIDTH)
-        return with_predictions(image, by, {"vector": mixtures}).drop("image")
 
-    basis = edges.select(by, "node_b").distinct().selectExpr("*", f"{noise} AS vector")
-    spectra = {}
-    for _ in range(_MAX_PASSES):
-        products = attach(edges, basis, [by, "node_b"]).withColumnRenamed("node_a", "node")
-        image = materialize(products.groupBy(by, "node").agg(*named(image=summed)))
-        with Blocks(image, by, "node", entries) as blocks:
-            grams = blocks.reduce(lambda block: block.matrix(entries).T @ block.matrix(entries))
-        previous, spectra, scalings = spectra, {}, {}
-        for scope, gram in grams.items():
-            squares, axes = (part[..., ::-1][..., : _rank(sizes[scope])] for part in np.linalg.eigh(gram))
-            spectra[scope] = np.sqrt(np.where(squares > 1e-12 * squares[0], squares, 0))
-            scalings[scope] = axes / np.sqrt(np.where(spectra[scope] > 0, spectra[scope], np.inf))
-        if all(np.allclose(values, previous.get(scope, 0), rtol=1e-7) for scope, values in spectra.items()):
-            break
-        basis = mixed(image, {scope: _whitener(gram) for scope, gram in grams.items()}).withColumnRenamed("node", "node_b")
-    else:
-        log.warning("the embeddings had not settled after %d passes", _MAX_PASSES)
-    width = _per_scope(by, {scope: len(values) for scope, values in spectra.items()}, "0")
-    return mixed(image, scalings).selectExpr(by, "node", f"slice(vector, 1, {width}) AS vector"), spectra
+def _padded(matrix: np.ndarray, width: int) -> np.ndarray:
+    return np.pad(matrix, ((0, 0), (0, width - matrix.shape[1])))
+
+
+def _whitener(gram: np.ndarray) -> np.ndarray:
+    """The mixture that makes vectors with these inner products orthonormal, dropping dependent directions."""
+    squares, axes = np.linalg.eigh(gram)
+    independent = squares > 1e-8 * squares[-1]
+    return axes[:, independent] / np.sqrt(squares[independent])

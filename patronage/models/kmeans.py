@@ -11,7 +11,7 @@ from patronage.models.blocks import Block, Blocks, Fitted
 STARTS = 20
 _MAX_STEPS = 100
 # A start has settled when a step lowers its cost by less than this share; the leading start must settle further.
-_SETTLED, _LEADER_SETTLED = 2e-3, 2e-5
+_SETTLED, _LEADER_SETTLED = 5e-3, 5e-5
 
 
 class Centres(NamedTuple):

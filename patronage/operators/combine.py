@@ -61,6 +61,6 @@ def transposed(summary: DataFrame, column: str, values: Sequence[str]) -> DataFr
 
 
 def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
-    """A DataFrame of a few records, such as fitted parameters or step reports."""
+    """A DataFrame of a bounded number of records, such as fitted parameters or step reports."""
     struct = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)

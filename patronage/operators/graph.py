@@ -73,12 +73,12 @@ def shared_baskets(members: DataFrame, by: str, at_least: int = MIN_SHARED_BASKE
     tile, basket = TILE_PRODUCTS.of(members.sparkSession), [by, "basket_id"]
     sizes = store(members.groupBy(*basket).agg(*named(size="count(*)")).where(f"size > {tile}"))
     if not sizes.n_rows:
-        return _counted(_pairs_within(_node_arrays(members, *basket), by), by).where(f"co_count >= {at_least}")
+        return _counted(_pairs_within(_node_arrays(members.repartition(*basket), *basket), by), by).where(f"co_count >= {at_least}")
 
     sized = attach(members, sizes, basket, "left")
     large = materialize(sized.where("size IS NOT NULL"))
     aside = top_per_group(large, [by, "node"], [F.desc("size"), "basket_id"], at_least - 1, "place")
-    ordinary = _pairs_within(_node_arrays(sized.where("size IS NULL"), *basket), by)
+    ordinary = _pairs_within(_node_arrays(sized.where("size IS NULL").repartition(*basket), *basket), by)
     tiled = _pairs_by_tile(large.join(aside, [*basket, "node"], "left_anti"), by, tile)
     found = materialize(_counted(stack([ordinary, tiled]), by))
 

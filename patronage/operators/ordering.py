@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.expressions import named
+from patronage.operators.combine import attach
 from patronage.runtime import ROWS_PER_TASK, Stored, materialize, store
 
 Order = Sequence[Column | str]
@@ -32,12 +33,12 @@ def ranked(
     slices, result = _slice_count(stored), stored.rows
     for name, order in orders.items():
         sliced = _sliced(result.drop("n"), slices, [*by, *order])
-        result = _accumulate(sliced, sliced, slices, by, order, {name: "1L"}).withColumnRenamed(f"{name}_total", "n")
+        result = _numbered(sliced, slices, by, order, name)
         if ties and name in ties:
             result = _accumulate(result, sliced, slices, [*by, ties[name]], order, {"_tie": "1L"})
             last = f"{name} - _tie + _tie_total"
             result = result.selectExpr("*", f"{last} AS last_{name}", f"{last} - (_tie_total - 1) / 2 AS mid_{name}")
-        result = result.drop("_slice", "_tie", "_tie_total")
+        result = result.drop("_slice", "_row", "_tie", "_tie_total")
     return result
 
 
@@ -46,7 +47,7 @@ def running(rows: DataFrame, order: Order, sums: Mapping[str, str], by: Sequence
     stored = store(rows)
     slices = _slice_count(stored)
     sliced = _sliced(stored.rows, slices, [*by, *order])
-    return _accumulate(sliced, sliced, slices, by, order, sums).drop("_slice")
+    return _accumulate(sliced, sliced, slices, by, order, sums).drop("_slice", "_row")
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
@@ -100,18 +101,46 @@ def _slice_count(stored: Stored) -> int:
 def _sliced(rows: DataFrame, slices: int, order: Order) -> DataFrame:
     if slices == 1:
         return rows.coalesce(slices).withColumn("_slice", F.spark_partition_id())
-    return materialize(rows.repartitionByRange(slices, *order).withColumn("_slice", F.spark_partition_id()))
+    ordered = rows.repartitionByRange(slices, *order).sortWithinPartitions(*order)
+    return materialize(ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"))
+
+
+def _piece(by: Sequence[str]) -> Column:
+    """One group's rows in one slice. As a struct it is a join key that also matches on null group values."""
+    return F.struct("_slice", *by).alias("_piece")
+
+
+def _offsets(sliced: DataFrame, by: Sequence[str], sums: Mapping[str, str], **figures: str) -> DataFrame:
+    """Per piece, each sum over the group's earlier pieces and over all of them; a group has one row per slice."""
+    group = Window.partitionBy(*(f"_piece.{key}" for key in by))
+    earlier = group.orderBy("_piece._slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(_piece(by)).agg(*named(**{name: f"sum({term})" for name, term in sums.items()}, **figures))
+    return totals.select(
+        "_piece",
+        *figures,
+        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in sums),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in sums),
+    )
+
+
+def _numbered(sliced: DataFrame, slices: int, by: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Add ranks and ``n``. Sorted slices already number their rows, so ranks need no second shuffle."""
+    if slices == 1:
+        return _accumulate(sliced, sliced, slices, by, order, {name: "1L"}).withColumnRenamed(f"{name}_total", "n")
+    offsets = _offsets(sliced, by, {"_size": "1L"}, _first_row="min(_row)")
+    return attach(sliced.select("*", _piece(by)), offsets, ["_piece"]).select(
+        *sliced.columns, *named(**{name: "_before__size + _row - _first_row + 1"}, n="_size_total")
+    )
 
 
 def _accumulate(
     rows: DataFrame, sliced: DataFrame, slices: int, by: Sequence[str], order: Order, sums: Mapping[str, str]
 ) -> DataFrame:
     """Add running sums to ``rows``, which are the rows of ``sliced`` with any columns added since."""
-    piece = F.struct("_slice", *by).alias("_piece")
     within = Window.partitionBy("_piece").orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {name: F.expr(f"sum({term})") for name, term in sums.items()}
-    pieces = rows.select("*", piece)
+    pieces = rows.select("*", _piece(by))
     if slices == 1:
         whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return pieces.select(
@@ -119,18 +148,7 @@ def _accumulate(
             *(total.over(so_far).alias(name) for name, total in totals.items()),
             *(total.over(whole).alias(f"{name}_total") for name, total in totals.items()),
         )
-    group = Window.partitionBy(*(f"_piece.{key}" for key in by))
-    earlier = group.orderBy("_piece._slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(piece)
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .select(
-            "_piece",
-            *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in sums),
-            *(F.sum(name).over(group).alias(f"{name}_total") for name in sums),
-        )
-    )
-    return pieces.join(offsets, "_piece").select(
+    return pieces.join(_offsets(sliced, by, sums), "_piece").select(
         *rows.columns,
         *((total.over(so_far) + F.col(f"_before_{name}")).alias(name) for name, total in totals.items()),
         *(f"{name}_total" for name in sums),

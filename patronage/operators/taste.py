@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from patronage.functions.expressions import array_of, cents, dot, literal, named, norm
+from patronage.functions.expressions import array_of, cents, dot, literal, named, norm, stacked
 from patronage.models.embedding import DIMENSIONS, Embedding, embed
 from patronage.operators.combine import attach
 from patronage.operators.graph import MIN_BASKETS, Graph, basket_graph, frequent_products, pair_mass_graph
@@ -44,7 +44,7 @@ def window_profiles(lines: DataFrame, windows: Windows, embedding: Embedding | N
             lately=revenue(lambda window: window.cutoff - timedelta(days=RECENT_DAYS + 1)),
         )
     )
-    spend = unfold(totals, windows).selectExpr(
+    spend = unfold(_by_customer(totals), windows).selectExpr(
         "window_id", "customer_id", "product_id", "overall[slot] AS full", "lately[slot] AS recent"
     )
     sums = _weighted_sums(spend, embedding).select("*", *named(full_norm=norm("full_sum"), recent_norm=norm("recent_sum")))
@@ -61,7 +61,7 @@ def window_profiles(lines: DataFrame, windows: Windows, embedding: Embedding | N
 def snapshot_profiles(scoped: DataFrame, by: str, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Mean ``taste`` vector, its drift and the diversity of spend of every customer in scoped lines."""
     embedding = embed(pair_mass_graph(snapshot_items(scoped, by), by, min_baskets))
-    sums = _weighted_sums(_snapshot_spend(scoped, by), embedding, **_diversity("if(embedding IS NULL, NULL, full)"))
+    sums = _weighted_sums(_by_customer(_snapshot_spend(scoped, by)), embedding, **_diversity("if(embedding IS NULL, NULL, full)"))
     return sums.select(
         by, "customer_id", "taste_diversity", *named(taste_drift=_DRIFT, taste=_divided("full_sum", "full_weight"))
     )
@@ -137,6 +137,11 @@ def _snapshot_spend(scoped: DataFrame, by: str) -> DataFrame:
     )
 
 
+def _by_customer(spend: DataFrame) -> DataFrame:
+    """Shuffle the narrow rows now rather than wide partial sums later; a customer has at most one per product."""
+    return spend.repartition("customer_id")
+
+
 def _weighted_sums(spend: DataFrame, embedding: Embedding, **other_figures: str) -> DataFrame:
     """Per customer, the sums of the embeddings weighted by ``full`` and by ``recent`` spend."""
     by, figures = embedding.by, {}

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.expressions import finite, first_match, named, stacked
+from patronage.functions.expressions import finite, lookup, named, stacked
 from patronage.models import baselines, lognormal, repeat_purchase, tuning
 from patronage.models.blocks import Fitted, with_predictions
 from patronage.models.forest import fit_forest
@@ -63,12 +63,9 @@ def ridge_log_forecast(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Forecast log customer value by ridge regression, the penalty chosen by leave-one-out error."""
     customers = _customers(spark, data_dir, BASE_FEATURES)
     fitted = fit_linear(customers.where(TRAINING), "window_id", "customer_id", BASE_FEATURES, _LOG_LABEL, RIDGE_PENALTIES)
-    chosen = {
-        penalty: " OR ".join(["false", *(f"window_id = {w}" for w, model in fitted.models.items() if model.penalty == penalty)])
-        for penalty in RIDGE_PENALTIES
-    }
+    alpha = lookup("window_id", {window: model.penalty for window, model in fitted.models.items()}, "double(NULL)")
     forecasts = _test_predictions(customers, {"predicted_log": fitted}).selectExpr(
-        *(*_LABELLED, f"{first_match(chosen)} AS alpha", "predicted_log"),
+        *(*_LABELLED, f"{alpha} AS alpha", "predicted_log"),
         f"{finite('greatest(0D, expm1(predicted_log))')} AS predicted_clv",
     )
     return _published(forecasts, output_dir, "ridge")

@@ -71,7 +71,7 @@ def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every customer by RFM quintiles and name their segment."""
-    segmented = rfm.segments(rfm_metrics(spark, data_dir))
+    segmented = materialize(rfm.segments(rfm_metrics(spark, data_dir)))
     OutputFolder(spark, output_dir).write_csv(segment_summary=rfm.segment_summary(segmented))
     return segmented
 

@@ -12,15 +12,16 @@ from patronage.sources.tables import read_table
 def order_upload_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the valid lines of uploaded order files, and report which files were rejected and why."""
     files = read_table(spark, data_dir, "order_uploads")
-    lines = materialize(uploads.order_lines(files))
-    report = uploads.upload_report(files, uploads.order_layouts(files), lines)
-    OutputFolder(spark, output_dir).write_csv(order_upload_report=report)
+    layouts = uploads.order_layouts(files)
+    lines = materialize(uploads.order_lines(files, layouts))
+    OutputFolder(spark, output_dir).write_csv(order_upload_report=uploads.upload_report(files, layouts, lines))
     return lines
 
 
 def order_upload_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Segment the customers of every uploaded order file, and publish each file's overview."""
-    lines = materialize(uploads.order_lines(read_table(spark, data_dir, "order_uploads")))
+    files = read_table(spark, data_dir, "order_uploads")
+    lines = materialize(uploads.order_lines(files, uploads.order_layouts(files)))
     customers = upload_segments.value_segments(lines)
     OutputFolder(spark, output_dir).write_csv(
         upload_totals=upload_segments.upload_totals(lines),
@@ -34,15 +35,16 @@ def order_upload_segments(spark: SparkSession, data_dir: str, output_dir: str |
 def trial_upload_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read uploaded experiment files, and report the header taken for each field and any rejection."""
     files = read_table(spark, data_dir, "trial_uploads")
-    lines = materialize(uploads.trial_lines(files))
-    report = uploads.upload_report(files, uploads.trial_layouts(files), lines)
-    OutputFolder(spark, output_dir).write_csv(trial_upload_report=report)
+    layouts = uploads.trial_layouts(files)
+    lines = materialize(uploads.trial_lines(files, layouts))
+    OutputFolder(spark, output_dir).write_csv(trial_upload_report=uploads.upload_report(files, layouts, lines))
     return lines
 
 
 def trial_upload_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Evaluate value and uplift targeting on each uploaded experiment, and publish which policy wins."""
-    lines = materialize(uploads.trial_lines(read_table(spark, data_dir, "trial_uploads")))
+    files = read_table(spark, data_dir, "trial_uploads")
+    lines = materialize(uploads.trial_lines(files, uploads.trial_layouts(files)))
     scored = materialize(policies.upload_policy_scores(lines))
     evaluation = materialize(policies.upload_evaluation(lines, scored))
     OutputFolder(spark, output_dir).write_csv(trial_upload_verdicts=policies.upload_verdicts(evaluation, scored))

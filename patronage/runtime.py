@@ -63,6 +63,12 @@ def store(rows: DataFrame) -> Stored:
     return Stored(kept, measured["n_rows"], measured["n_bytes"] or 0)
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Before costly work per row: repartition a scan only if it has too few splits to occupy the cores."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent actions together, so that their jobs share the cluster; results keep their order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -3,30 +3,28 @@
 from pyspark.sql import DataFrame
 
 from patronage.functions.expressions import finite, literal, named, stacked
+from patronage.runtime import spread
 
 MEASURES = ("revenue", "frequency", "aov")
 EXPORTED_MONTHS = 19
 KEPT_MONTHS = 18
 
 _NUMBER = r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
-_WRAPPED = rf"np\.float64\(({_NUMBER})\)"
+_WRAPPED_OR_NOT = rf"(?:{_NUMBER}|np\.float64\({_NUMBER}\))"
 
 
 def parse_cells(exports: DataFrame) -> DataFrame:
     """Each text cell as the full array of its numbers; null if the cell is missing or invalid."""
-    plain = literal(rf"\A *({_NUMBER}) *\z")
-    wrapped = literal(rf"\A *{_WRAPPED} *\z")
-    number = f"regexp_extract(item, {plain})"
-    amount = finite(f"try_cast({number} || regexp_extract(item, {wrapped}) AS double)")
     # Decimals keep counts beyond 2^53 exact; the double only screens out extreme exponents.
-    count = (
-        f"CASE WHEN abs(try_cast({number} AS double)) < 0.5 THEN 0L WHEN abs(try_cast({number} AS double)) < 1e19 "
-        f"THEN try_cast(try_cast({number} AS decimal(38, 18)) AS bigint) END"
+    size = "abs(double(item))"
+    truncated = f"CASE WHEN {size} < 0.5 THEN 0L WHEN {size} < 1e19 THEN try_cast(item::decimal(38, 18) AS bigint) END"
+    numbers = named(
+        revenue=f"cast({_items('revenue_text', _WRAPPED_OR_NOT)} AS array<double>)",
+        frequency=f"transform({_items('frequency_text', _NUMBER)}, item -> coalesce(try_cast(item AS bigint), {truncated}))",
+        aov=f"cast({_items('aov_text', _WRAPPED_OR_NOT)} AS array<double>)",
     )
-    readers = {"revenue": amount, "frequency": count, "aov": amount}
-    items = {name: f"transform({_items(f'{name}_text')}, item -> {reader})" for name, reader in readers.items()}
-    valid = {name: f"if(exists({name}, x -> x IS NULL), NULL, {name})" for name in MEASURES}
-    return exports.select("customer_id", *named(**items)).select("customer_id", *named(**valid))
+    in_range = {name: f"if(exists({name}, x -> {finite('double(x)')} IS NULL), NULL, {name})" for name in MEASURES}
+    return spread(exports).select("customer_id", *numbers).select("customer_id", *named(**in_range))
 
 
 def sequences(cells: DataFrame, kept_months: int = KEPT_MONTHS) -> DataFrame:
@@ -45,7 +43,8 @@ def length_counts(cells: DataFrame) -> DataFrame:
     return lengths.groupBy("measure", "length").agg(*named(n_lists="count(*)"))
 
 
-def _items(text: str) -> str:
-    trimmed = f"trim({text})"
-    inside = f"trim(substr({trimmed}, 2, length({trimmed}) - 2))"
-    return f"CASE WHEN {trimmed} LIKE '[%]' THEN if({inside} = '', array(), split({inside}, ',')) END"
+def _items(text: str, item: str) -> str:
+    """The bare numbers of a well-formed list, as text."""
+    well_formed = literal(rf"\A *+\[ *+(?:{item} *+(?:, *+{item} *+)*+)?\] *+\z")
+    bare = f"translate(replace({text}, 'np.float64', ''), '[]() ', '')"
+    return f"CASE WHEN {text} RLIKE {well_formed} THEN array_remove(split({bare}, ','), '') END"

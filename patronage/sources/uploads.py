@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from patronage.functions.expressions import array_of, finite, literal, named
 from patronage.operators.combine import attach
 from patronage.operators.sales import UNKNOWN_COUNTRY
+from patronage.runtime import materialize, spread
 
 Aliases = Mapping[str, Sequence[str]]
 
@@ -48,14 +49,14 @@ def trial_layouts(uploads: DataFrame) -> DataFrame:
     return _layouts(uploads, TRIAL_ALIASES, TRIAL_REQUIRED, partial_match=True)
 
 
-def order_lines(uploads: DataFrame) -> DataFrame:
+def order_lines(uploads: DataFrame, layouts: DataFrame) -> DataFrame:
     """The lines of all usable order files that have a customer, a real date and a positive quantity and price."""
     positive = literal(rf"\A{_DECIMAL}\z")
     iso_time = (
         f"CASE WHEN date RLIKE {literal(_ISO_TIME)} THEN date "
         f"WHEN date RLIKE {literal(_US_TIME)} THEN regexp_replace(date, {literal(_US_TIME)}, '$3-$1-$2 $4') END"
     )
-    fields = _fields(uploads, order_layouts(uploads), ORDER_ALIASES)
+    fields = _fields(uploads, layouts, ORDER_ALIASES)
     typed = fields.where(f"customer != '' AND quantity RLIKE {positive} AND price RLIKE {positive}").selectExpr(
         "upload_id",
         "line_no",
@@ -80,7 +81,7 @@ def order_lines(uploads: DataFrame) -> DataFrame:
     )
 
 
-def trial_lines(uploads: DataFrame) -> DataFrame:
+def trial_lines(uploads: DataFrame, layouts: DataFrame) -> DataFrame:
     """The lines of all usable experiment files whose arm is 0 or 1; unreadable numbers count as 0."""
     signed = literal(rf"\A-?{_DECIMAL}\z")
 
@@ -88,7 +89,7 @@ def trial_lines(uploads: DataFrame) -> DataFrame:
         digits = f"regexp_extract(translate({cell}, ', ', ''), {signed}, 0)"
         return f"if({cell} IS NULL, NULL, coalesce({finite(f'try_cast({digits} AS double)')}, 0D))"
 
-    numbers = _fields(uploads, trial_layouts(uploads), TRIAL_ALIASES).select(
+    numbers = _fields(uploads, layouts, TRIAL_ALIASES).select(
         "upload_id", "line_no", *named(**{field: number(field) for field in TRIAL_ALIASES})
     )
     return numbers.where("arm IN (0, 1)").selectExpr(
@@ -115,7 +116,8 @@ def upload_report(uploads: DataFrame, layouts: DataFrame, kept: DataFrame) -> Da
 
 
 def _raw_cells() -> str:
-    return f"regexp_extract_all(line_text || ',', {literal(_CELL)})"
+    quoted = f"regexp_extract_all(line_text || ',', {literal(_CELL)})"
+    return f"""if(contains(line_text, '"'), {quoted}, split(line_text, ','))"""
 
 
 def _unquoted(cell: str) -> str:
@@ -136,17 +138,18 @@ def _layouts(uploads: DataFrame, aliases: Aliases, required: Sequence[str], part
     )
     positions = headers.select("*", *named(**{f"{field}_at": position(names) for field, names in aliases.items()}))
     missing = array_of(f"if({field}_at IS NULL, '{field}', NULL)" for field in required)
-    return positions.select(
+    layouts = positions.select(
         "*",
         *named(**{f"{field}_header": f"get(headers, {field}_at)" for field in aliases}),
         *named(rejection=f"'missing columns: ' || nullif(concat_ws(', ', {missing}), '')"),
-    ).drop("headers")
+    )
+    return materialize(layouts.drop("headers"))
 
 
 def _fields(uploads: DataFrame, layouts: DataFrame, aliases: Aliases) -> DataFrame:
     """The text of each field per line: empty if the line is too short, null if the file lacks the column."""
     usable = layouts.where("rejection IS NULL").select("upload_id", *(f"{field}_at" for field in aliases))
-    lines = attach(uploads.where("line_no > 0 AND line_text != ''"), usable, ["upload_id"])
+    lines = attach(spread(uploads.where("line_no > 0 AND line_text != ''")), usable, ["upload_id"])
     texts = ", ".join(
         f"if({field}_at IS NULL, NULL, coalesce({_unquoted(f'get(cells, {field}_at)')}, '')) AS {field}"
         for field in aliases
