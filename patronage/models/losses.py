@@ -70,9 +70,10 @@ class LogLoss(SquaredError):
 
 @dataclass(frozen=True)
 class PinballLoss(SquaredError):
-    """Learns a quantile of a label on a log scale. A logistic density stands in for the missing curvature."""
+    """Learns a quantile of a label on a log scale. The kink is smoothed, so a mass of equal labels causes no jitter."""
 
     level: float
+    bandwidth: float = 0.15
     largest_step = 2.0
 
     @property
@@ -83,7 +84,7 @@ class PinballLoss(SquaredError):
         return np.quantile(labels, self.level)
 
     def pull(self, labels, margin):
-        return self.level * (labels > margin) - (1 - self.level) * (labels < margin)
+        return self.level - sigmoid((margin - labels) / self.bandwidth)
 
     def error(self, labels, margin):
         return (labels - margin) * (self.level - (labels < margin))

@@ -73,6 +73,11 @@ def as_forecasts(predictions: DataFrame, by: Sequence[str], forecast: str, actua
     return pairs.where("forecast IS NOT NULL AND actual IS NOT NULL")
 
 
+def as_staged_forecasts(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The forecasts of a two-stage model, named as ``stage_diagnostics`` expects."""
+    return predictions.selectExpr(*by, "predicted_clv AS forecast", "actual_clv AS actual", "buy_probability AS buy_chance")
+
+
 def with_positions(forecasts: DataFrame, by: Sequence[str], average_ties: bool = False) -> DataFrame:
     """Add each row's ``position`` by forecast and its ``ideal`` position by outcome."""
     ties = {"position": "forecast", "ideal": "actual"} if average_ties else None
@@ -184,6 +189,13 @@ def capture_curve(forecasts: DataFrame, model: str, window: str, rates: Sequence
     )
 
 
+def cumulative_capture(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` by forecast and the value ``captured`` through it, both also as percentages."""
+    swept = running(forecasts, best_first("forecast"), {"position": "1L", "captured": "actual"}, by)
+    shares = named(n="position_total", capture_pct=ratio_or_zero("100 * captured", "captured_total"), rank_pct="100 * position / n")
+    return swept.select(*forecasts.columns, "position", "captured", *shares)
+
+
 def stage_diagnostics(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The buy stage as a classifier and the spend stage as a regressor, for rows that also have ``buy_chance``."""
     rows = forecasts.where("buy_chance IS NOT NULL").select(
@@ -216,7 +228,12 @@ def stage_diagnostics(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
     return figures.join(areas, list(by)).select(*by, *counts, "auc_roc", "auc_pr", *errors)
 
 
-def log_pairs(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The pairs with a positive forecast and outcome on a logarithmic scale, for a scatter plot."""
-    positive = forecasts.where("forecast > 0 AND actual > 0")
-    return positive.selectExpr(*by, "customer_id", "log1p(forecast) AS log_forecast", "log1p(actual) AS log_actual")
+def scatter_pairs(forecasts: DataFrame, by: Sequence[str], axis_end: float = 10_000) -> DataFrame:
+    """The pairs with a positive forecast and outcome, for a scatter plot on a logarithmic or a capped linear axis."""
+    sides = ("forecast", "actual")
+    return forecasts.where("forecast > 0 AND actual > 0").selectExpr(
+        *by,
+        "customer_id",
+        *(f"log1p({side}) AS log_{side}" for side in sides),
+        *(f"least({side}, {axis_end}) AS capped_{side}" for side in sides),
+    )

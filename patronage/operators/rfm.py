@@ -33,7 +33,7 @@ LAST_CHURN_STAGE = "Lost"
 MONETARY_TIERS = ("Q1_Low", "Q2_MidLow", "Q3_MidHigh", "Q4_High")
 
 
-def recency_on(report_date: datetime.date) -> str:
+def recency_on(report_date: datetime.date | str) -> str:
     return f"cast(datediff({literal(report_date)}, last_purchase) AS bigint)"
 
 
@@ -58,14 +58,40 @@ def customer_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def customer_metrics(lines: DataFrame, report_date: datetime.date = REPORT_DATE) -> DataFrame:
-    """One row per customer: the three measures, order value, purchase dates and usual country."""
-    countries = lines.groupBy("customer_id", "country").count()
-    usual = countries.groupBy("customer_id").agg(*named(country=most_frequent("country", "count")))
-    dated = customer_totals(lines).selectExpr(
-        "*", "cast(first_time AS date) AS first_purchase", "cast(last_time AS date) AS last_purchase"
+def customer_measures(lines: DataFrame, report_date: datetime.date | str = REPORT_DATE) -> DataFrame:
+    """Just the three measures of each customer."""
+    dated = customer_totals(lines).withColumn("last_purchase", F.col("last_time").cast("date"))
+    return dated.selectExpr("customer_id", f"{recency_on(report_date)} AS recency", "frequency", "monetary")
+
+
+def customer_metrics(lines: DataFrame, report_date: datetime.date | str = REPORT_DATE) -> DataFrame:
+    """One row per customer: the three measures, order value, purchase dates and usual country.
+
+    One scan sums each customer's lines both by invoice and by country, so no join is needed.
+    """
+    sets = [["customer_id", "invoice"], ["customer_id", "country"]]
+    parts = lines.groupingSets(sets, "customer_id", "invoice", "country").agg(
+        *named(n_lines="count(*)", revenue="sum(total_price)", since="min(invoice_date)", until="max(invoice_date)")
+    )
+    by_country = parts.groupBy("customer_id", "country").agg(
+        *named(
+            n_lines="sum(n_lines)",
+            invoices="count(invoice)",
+            revenue="sum(revenue) FILTER (WHERE invoice IS NOT NULL)",
+            since="min(since)",
+            until="max(until)",
+        )
+    )
+    customers = by_country.groupBy("customer_id").agg(
+        *named(
+            frequency="sum(invoices)",
+            monetary=cents("sum(revenue)"),
+            first_purchase="cast(min(since) AS date)",
+            last_purchase="cast(max(until) AS date)",
+            country=most_frequent("country", "n_lines"),
+        )
     )
-    return dated.join(usual, "customer_id", "left").selectExpr(
+    return customers.selectExpr(
         "customer_id",
         f"{recency_on(report_date)} AS recency",
         "frequency",

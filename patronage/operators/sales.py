@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.expressions import cents, literal, month_start, named
+from patronage.operators.ordering import ranked
 from patronage.runtime import materialize
 
 HOME_COUNTRY = "United Kingdom"
@@ -82,6 +83,25 @@ def revenue_by_country(lines: DataFrame) -> DataFrame:
     )
 
 
+def market_rollup(countries: DataFrame) -> DataFrame:
+    """The two markets of ``revenue_by_country``; a customer counts once for each country they bought in."""
+    return countries.groupBy("market").agg(
+        *named(
+            n_countries="count(*)",
+            n_customers="sum(n_customers)",
+            revenue=cents("sum(total_revenue)"),
+            revenue_per_customer="revenue / sum(n_customers)",
+        )
+    )
+
+
+def top_countries(countries: DataFrame, count: int) -> DataFrame:
+    """The known countries of ``revenue_by_country`` that are among the first by revenue or by lines."""
+    known = countries.where("country IS NOT NULL").select("country", "n_lines", "total_revenue", "pct_of_revenue")
+    orders = {"revenue_rank": [F.desc("total_revenue"), "country"], "lines_rank": [F.desc("n_lines"), "country"]}
+    return ranked(known, orders).where(f"least(revenue_rank, lines_rank) <= {count}").drop("n")
+
+
 def activity_sketches(lines: DataFrame) -> DataFrame:
     """HyperLogLog sketches per month and country. Values are hashed first, as sketches ignore empty text."""
     cell = named(year_month=month_start("invoice_date"), country=f"coalesce(country, '{UNKNOWN_COUNTRY}')")

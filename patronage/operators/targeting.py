@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from patronage.functions.expressions import cents, literal, named, ratio_or_zero, seeded_digest, stacked, top_count
 from patronage.operators.combine import attach
-from patronage.operators.metrics import best_first, capture
-from patronage.operators.ordering import ranked, running
+from patronage.operators.metrics import best_first, capture, cumulative_capture
+from patronage.operators.ordering import ranked
 from patronage.runtime import materialize
 
 CONTACT_PCT = 10
@@ -43,14 +43,17 @@ def compare_strategies(customers: DataFrame, scores: Mapping[str, str], contact_
 
 def target_list(forecasts: DataFrame, by: Sequence[str], contact_pct: float, margin_pct: float, cost: float) -> DataFrame:
     """The customers to contact, with the campaign's revenue and profit if it stopped after each of them."""
-    swept = running(forecasts, best_first("forecast"), {"target_rank": "1L", "captured": "actual"}, by)
-    return swept.withColumnRenamed("target_rank_total", "n").where(f"target_rank <= {campaign_size(contact_pct)}").select(
-        *(*by, "target_rank", "customer_id", "country", "forecast", F.col("actual").alias("later_spend"), "captured"),
-        *named(
-            capture_pct=ratio_or_zero("100 * captured", "captured_total"),
-            rank_pct="100 * target_rank / n",
-            profit=f"captured * {literal(margin_pct)} / 100 - {literal(cost)} * target_rank",
-        ),
+    return cumulative_capture(forecasts, by).where(f"position <= {campaign_size(contact_pct)}").selectExpr(
+        *by,
+        "position AS target_rank",
+        "customer_id",
+        "country",
+        "forecast",
+        "actual AS later_spend",
+        "captured",
+        "capture_pct",
+        "rank_pct",
+        f"captured * {literal(margin_pct)} / 100 - {literal(cost)} * position AS profit",
     )
 
 

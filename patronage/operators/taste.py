@@ -12,6 +12,7 @@ from patronage.operators.metrics import correlation
 from patronage.operators.ordering import ranked
 from patronage.operators.snapshots import DAY
 from patronage.operators.walkforward import Windows, observed_lines, per_window, unfold
+from patronage.runtime import is_large, materialize
 
 # Recent taste covers the last observed day and this many days before it.
 RECENT_DAYS = 90
@@ -25,7 +26,8 @@ def window_graph(lines: DataFrame, windows: Windows) -> Graph:
         .groupBy(*named(basket_id="invoice", product_id="stock_code"))
         .agg(*named(first_time="min(invoice_date)", first_lines=first_lines))
     )
-    per_scope = unfold(items, windows).selectExpr("window_id", "basket_id", "product_id", "first_lines[slot] AS line_no")
+    shared = materialize(items) if is_large(lines) else items
+    per_scope = unfold(shared, windows).selectExpr("window_id", "basket_id", "product_id", "first_lines[slot] AS line_no")
     return basket_graph(per_scope, "window_id")
 
 
@@ -58,9 +60,15 @@ def window_profiles(lines: DataFrame, windows: Windows, embedding: Embedding | N
     )
 
 
+def snapshot_graph(scoped: DataFrame, by: str, min_baskets: int = MIN_BASKETS) -> Graph:
+    """Each scope's co-purchase graph over its whole observed baskets."""
+    items = _snapshot_items(scoped, by)
+    return pair_mass_graph(materialize(items) if is_large(scoped) else items, by, min_baskets)
+
+
 def snapshot_profiles(scoped: DataFrame, by: str, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Mean ``taste`` vector, its drift and the diversity of spend of every customer in scoped lines."""
-    embedding = embed(pair_mass_graph(snapshot_items(scoped, by), by, min_baskets))
+    embedding = embed(snapshot_graph(scoped, by, min_baskets))
     sums = _weighted_sums(_by_customer(_snapshot_spend(scoped, by)), embedding, **_diversity("if(embedding IS NULL, NULL, full)"))
     return sums.select(
         by, "customer_id", "taste_diversity", *named(taste_drift=_DRIFT, taste=_divided("full_sum", "full_weight"))
@@ -69,15 +77,11 @@ def snapshot_profiles(scoped: DataFrame, by: str, min_baskets: int = MIN_BASKETS
 
 def snapshot_diversity(scoped: DataFrame, by: str, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """The effective number of vocabulary products that each customer spreads their money over."""
-    vocabulary = frequent_products(snapshot_items(scoped, by), by, min_baskets)
+    vocabulary = frequent_products(_snapshot_items(scoped, by), by, min_baskets)
     spend = attach(_snapshot_spend(scoped, by), vocabulary, [by, "product_id"], "left")
     return spend.groupBy(by, "customer_id").agg(*named(**_diversity("if(n_baskets IS NULL, NULL, full)")))
 
 
-def snapshot_items(scoped: DataFrame, by: str) -> DataFrame:
-    return scoped.where("observed").select(by, "basket_id", "product_id").distinct()
-
-
 def profile_coverage(profiles: DataFrame) -> DataFrame:
     """Per window, the share of customers with each profile and the spread of their drift."""
     return profiles.groupBy("window_id").agg(
@@ -126,6 +130,10 @@ def _diversity(spend: str) -> dict[str, str]:
     return {"n_products": f"count({spend})", "taste_diversity": f"least(greatest({effective}, 1D), n_products)"}
 
 
+def _snapshot_items(scoped: DataFrame, by: str) -> DataFrame:
+    return scoped.where("observed").select(by, "basket_id", "product_id").distinct()
+
+
 def _snapshot_spend(scoped: DataFrame, by: str) -> DataFrame:
     """Net spend per customer and product, overall and lately; null unless it is positive."""
     recent = f"datediff(snapshot_date, {DAY}) <= {RECENT_DAYS}"
@@ -138,8 +146,8 @@ def _snapshot_spend(scoped: DataFrame, by: str) -> DataFrame:
 
 
 def _by_customer(spend: DataFrame) -> DataFrame:
-    """Shuffle the narrow rows now rather than wide partial sums later; a customer has at most one per product."""
-    return spend.repartition("customer_id")
+    """Gather each customer's narrow rows, so that few wide partial sums are shuffled; ranges split a hot customer."""
+    return spend.repartitionByRange("customer_id", "product_id")
 
 
 def _weighted_sums(spend: DataFrame, embedding: Embedding, **other_figures: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from patronage.functions.expressions import array_of, array_sum, cents, literal, named, whole_days
 from patronage.operators.rfm import most_frequent
 from patronage.operators.sales import HOME_COUNTRY, UNKNOWN_COUNTRY
+from patronage.runtime import is_large, materialize
 
 HISTORY_START = datetime(2009, 12, 1)
 
@@ -59,6 +60,7 @@ LONG_WINDOW = WINDOWS[2]
 SNAPSHOT = BacktestWindow(0, datetime(2011, 7, 1), datetime(2011, 12, 9))
 
 KEY = ("window_id", "customer_id")
+SEQUENCES = ("revenue_seq", "frequency_seq")
 BASE_FEATURES = (
     "recency",
     "frequency",
@@ -121,12 +123,13 @@ def window_customers(lines: DataFrame, windows: Windows = WINDOWS) -> DataFrame:
 
     The parts are joined one to one on the customer, so Catalyst drops those whose columns are not selected.
     """
-    observed = observed_lines(lines, windows)
+    orders = _order_parts(lines, windows)
+    observed = observed_lines(orders, windows)
     customers = (
         _monthly_history(observed, windows)
         .join(_order_rhythm(observed, windows), "customer_id", "left")
-        .join(_product_counts(observed, windows), "customer_id", "left")
-        .join(_countries_and_labels(lines, windows), "customer_id", "left")
+        .join(_product_counts(observed_lines(lines, windows), windows), "customer_id", "left")
+        .join(_countries_and_labels(orders, windows), "customer_id", "left")
     )
     base = unfold(customers, windows).select(
         *KEY,
@@ -193,6 +196,15 @@ def _label(revenue: str) -> str:
     return cents(f"coalesce({revenue}, 0D)")
 
 
+def _order_parts(lines: DataFrame, windows: Windows) -> DataFrame:
+    """The lines without their products. Three aggregations read them, so a large table is first rolled up once."""
+    relevant = _until(lines, windows, max(window.label_end for window in windows))
+    order = ("customer_id", "invoice", "country", "invoice_date")
+    if is_large(relevant):
+        return materialize(relevant.groupBy(*order).agg(*named(total_price="sum(total_price)", n_lines="count(*)")))
+    return relevant.selectExpr(*order, "total_price", "1L AS n_lines")
+
+
 def _monthly_history(observed: DataFrame, windows: Windows) -> DataFrame:
     start, span = windows[0].start, range(max(window.n_months for window in windows))
     day = "cast(invoice_date AS date)"
@@ -244,11 +256,10 @@ def _product_counts(observed: DataFrame, windows: Windows) -> DataFrame:
     return products.groupBy("customer_id").agg(*named(products=per_window(windows, _before_cutoff("count(*)"))))
 
 
-def _countries_and_labels(lines: DataFrame, windows: Windows) -> DataFrame:
-    counts = {f"lines_{w.window_id}": f"count_if(invoice_date < {literal(w.cutoff)})" for w in windows}
+def _countries_and_labels(orders: DataFrame, windows: Windows) -> DataFrame:
+    counts = {f"lines_{w.window_id}": f"sum(n_lines) FILTER (WHERE invoice_date < {literal(w.cutoff)})" for w in windows}
     revenues = {f"later_{w.window_id}": _label_revenue(w) for w in windows}
-    relevant = _until(lines, windows, max(window.label_end for window in windows))
-    by_country = relevant.groupBy("customer_id", "country").agg(*named(**counts, **revenues))
+    by_country = orders.groupBy("customer_id", "country").agg(*named(**counts, **revenues))
     return by_country.groupBy("customer_id").agg(
         *named(
             countries=per_window(windows, lambda w: most_frequent("country", f"lines_{w.window_id}")),

@@ -12,6 +12,7 @@ from patronage.operators.walkforward import (
     KEY,
     MAIN_WINDOWS,
     SEQUENCE_FEATURES,
+    SEQUENCES,
     SMOOTHED_INTERACTIONS,
     SNAPSHOT,
     WINDOWS,
@@ -26,7 +27,7 @@ from patronage.sources.outputs import OutputFolder
 WINDOW_STORE = "window_store"
 
 _FEATURES = (*BASE_FEATURES, "purchase_span")
-_SEQUENCES = ("revenue_seq", "frequency_seq", *SEQUENCE_FEATURES)
+_SEQUENCES = (*SEQUENCES, *SEQUENCE_FEATURES)
 
 
 def walkforward_labels(spark: SparkSession, data_dir: str, windows: Windows = WINDOWS) -> DataFrame:
@@ -63,7 +64,7 @@ def walkforward_store_merge(spark: SparkSession, data_dir: str, output_dir: str
     summary = profiling.label_summary(
         stored_windows(out), WINDOW, n_months="max(size(revenue_seq))", observed_revenue=cents("sum(monetary)")
     )
-    return summary.drop("n_non_buyers")
+    return summary.drop("n_non_buyers", "min_clv")
 
 
 def window_rows(lines: DataFrame, windows: Windows = WINDOWS) -> DataFrame:
@@ -85,7 +86,7 @@ def stored_windows(out: OutputFolder) -> DataFrame:
 def retail_snapshot_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the single-snapshot modelling table of features, monthly sequences and labels, with label statistics."""
     out = OutputFolder(spark, output_dir)
-    columns = [*BASE_FEATURES, "country", "revenue_seq", "frequency_seq"]
+    columns = [*BASE_FEATURES, "country", *SEQUENCES]
     customers = labelled_customers(shop_lines(spark, data_dir), [SNAPSHOT], columns)
     dataset = customers.selectExpr(
         *("customer_id", *BASE_FEATURES, "country", "revenue_seq AS monthly_revenue", "frequency_seq AS monthly_frequency"),

@@ -26,7 +26,7 @@ def forecast_error_metrics(spark: SparkSession, data_dir: str, output_dir: str |
     errors, _ = concurrently(
         spark,
         lambda: metrics.all_metrics(forecasts, MODEL_WINDOW),
-        lambda: OutputFolder(spark, output_dir).write_table("forecast_log_pairs", metrics.log_pairs(forecasts, MODEL_WINDOW)),
+        lambda: OutputFolder(spark, output_dir).write_table("forecast_pairs", metrics.scatter_pairs(forecasts, MODEL_WINDOW)),
     )
     return errors.select(*MODEL_WINDOW, "n", *metrics.ERROR_METRICS)
 
@@ -56,6 +56,12 @@ def forecast_capture_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.capture_curve(_test_forecasts(spark, data_dir), "model_name", "window_id")
 
 
+def forecast_cumulative_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's whole gains curve: the share of future revenue reached after every customer in forecast order."""
+    curve = metrics.cumulative_capture(_test_forecasts(spark, data_dir), MODEL_WINDOW)
+    return curve.selectExpr(*MODEL_WINDOW, "position AS forecast_rank", "customer_id", "rank_pct", "capture_pct")
+
+
 def forecast_stage_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the buy-again stage and the spend stage of two-stage forecasts separately."""
     return metrics.stage_diagnostics(_test_forecasts(spark, data_dir, "buy_chance"), MODEL_WINDOW)

@@ -1,35 +1,21 @@
-"""Jobs that train one kind of value model per backtest window and forecast its test customers."""
+"""Jobs that train value models on the web shop's three main windows and forecast their test customers."""
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from patronage.functions.expressions import finite, lookup, named, stacked
-from patronage.models import baselines, lognormal, repeat_purchase, tuning
-from patronage.models.blocks import Fitted, with_predictions
-from patronage.models.forest import fit_forest
-from patronage.models.hurdle import fit_hurdle
-from patronage.models.linear import fit_linear
-from patronage.models.networks import DilatedRecurrentNetwork, MixtureNetwork, fit_network
-from patronage.operators.combine import small_table
-from patronage.operators.metrics import across_windows, scorecard
-from patronage.operators.scaling import with_medians_for_nulls
-from patronage.operators.splits import TEST, TRAINING
-from patronage.operators.walkforward import BASE_FEATURES, KEY, MAIN_WINDOWS
-from patronage.plans.feature_sets import LOGNORMAL_FEATURES, SHOP_GROUPS, TREE_FEATURES
+
+from patronage.functions.expressions import literal, stacked
+from patronage.models import baselines, forecasters
+from patronage.models.feature_sets import LOGNORMAL_FEATURES, SHOP_FEATURES, SHOP_GROUPS, TREE_FEATURES
+from patronage.operators import leaderboard
+from patronage.operators.combine import stack
+from patronage.operators.metrics import across_windows, as_staged_forecasts, scorecard, stage_diagnostics
+from patronage.operators.walkforward import BASE_FEATURES, KEY, MAIN_WINDOWS, SEQUENCES
 from patronage.plans.inputs import WINDOW, backtest_customers, shop_lines
-from patronage.runtime import materialize
+from patronage.runtime import concurrently, materialize
 from patronage.sources.outputs import OutputFolder
 
-log = logging.getLogger(__name__)
-
-RIDGE_PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0)
-
-_LOG_LABEL = "log1p(actual_clv)"
-_LABELLED = (*KEY, "actual_clv")
-
 
 def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three simple forecasts of customer value that every model has to beat."""
@@ -39,116 +25,106 @@ def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_purchase_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast purchases with BG/NBD and order value with Gamma-Gamma, and publish the fitted parameters."""
     customers = _customers(spark, data_dir, ["frequency", "purchase_span", "tenure", "avg_order_value"])
-    horizons = {window.window_id: window.label_days for window in MAIN_WINDOWS}
-    fitted = repeat_purchase.fit_repeat_purchase(customers.where(TRAINING), "window_id", horizons)
-    reports = [{"window_id": window, **model.report()} for window, model in fitted.models.items()]
-    for report in reports:
-        if report["purchase_fit_failed"] or report["spend_fit_failed"]:
-            log.warning("a repeat-purchase fit failed: %s", report)
-    parameters = small_table(spark, reports, f"window_id int, {repeat_purchase.REPORT_COLUMNS}")
+    forecasts, parameters = forecasters.by_repeat_purchase(customers, MAIN_WINDOWS)
     OutputFolder(spark, output_dir).write_csv(repeat_purchase_parameters=parameters)
-    forecasts = _outputs(customers, fitted, repeat_purchase.OUTPUTS)
-    return forecasts.selectExpr("*", "greatest(0D, expected_purchases * expected_order_value) AS predicted_clv")
+    return forecasts
 
 
 def linear_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast customer value by least squares on the base features."""
-    customers = _customers(spark, data_dir, BASE_FEATURES)
-    fitted = fit_linear(customers.where(TRAINING), "window_id", "customer_id", BASE_FEATURES, "actual_clv")
-    forecasts = _test_predictions(customers, {"fit": fitted}).selectExpr(*_LABELLED, "greatest(0D, fit) AS predicted_clv")
-    return _published(forecasts, output_dir, "linear")
+    return _published(forecasters.by_least_squares(_customers(spark, data_dir, BASE_FEATURES)), output_dir, "linear")
 
 
 def ridge_log_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast log customer value by ridge regression, the penalty chosen by leave-one-out error."""
-    customers = _customers(spark, data_dir, BASE_FEATURES)
-    fitted = fit_linear(customers.where(TRAINING), "window_id", "customer_id", BASE_FEATURES, _LOG_LABEL, RIDGE_PENALTIES)
-    alpha = lookup("window_id", {window: model.penalty for window, model in fitted.models.items()}, "double(NULL)")
-    forecasts = _test_predictions(customers, {"predicted_log": fitted}).selectExpr(
-        *(*_LABELLED, f"{alpha} AS alpha", "predicted_log"),
-        f"{finite('greatest(0D, expm1(predicted_log))')} AS predicted_clv",
-    )
-    return _published(forecasts, output_dir, "ridge")
+    return _published(forecasters.by_ridge(_customers(spark, data_dir, BASE_FEATURES)), output_dir, "ridge")
 
 
 def forest_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast customer value with a random forest on the log label."""
-    customers = with_medians_for_nulls(_customers(spark, data_dir, BASE_FEATURES), ["regularity"], WINDOW, TRAINING)
-    fitted = fit_forest(customers.where(TRAINING), "window_id", "customer_id", BASE_FEATURES, _LOG_LABEL)
-    forecasts = _test_predictions(customers, {"predicted_log": fitted}).selectExpr(
-        *_LABELLED, "predicted_log", "expm1(predicted_log) AS predicted_clv"
-    )
-    return _published(forecasts, output_dir, "forest")
+    return _published(forecasters.by_forest(_customers(spark, data_dir, BASE_FEATURES)), output_dir, "forest")
 
 
 def tuned_boosted_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune boosted trees by cross-validation on the raw and the log scale, and publish every trial."""
-    out, customers = OutputFolder(spark, output_dir), _customers(spark, data_dir, TREE_FEATURES)
-    labels = {"raw": "actual_clv", "log": _LOG_LABEL}
-    fitted, records = tuning.fit_tuned(customers.where(TRAINING), "window_id", TREE_FEATURES, labels)
-    trials = small_table(spark, records, f"window_id int, {tuning.TRIAL_COLUMNS}")
+    out = OutputFolder(spark, output_dir)
+    forecasts, trials = forecasters.by_tuned_boosting(_customers(spark, data_dir, TREE_FEATURES))
     out.write_csv(boosting_trials=trials)
-    amounts = stacked("variant", "amount", {"raw": "raw", "log": "expm1(log)"})
-    scored = _test_predictions(customers, fitted).select(*_LABELLED, amounts)
-    forecasts = scored.join(F.broadcast(trials.where("best")), ["window_id", "variant"], "left").selectExpr(
-        *("window_id", "variant", "customer_id", "actual_clv", "trial AS best_trial", "cv_error"),
-        "if(amount < 0, 0D, amount) AS predicted_clv",
-    )
     return _published(forecasts, out.path, "boosted", ["variant"])
 
 
 def hurdle_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast customer value in two stages: the chance of buying again, times the spend if they do."""
-    customers = _customers(spark, data_dir, TREE_FEATURES)
-    forecasts = fit_hurdle(customers, "window_id", {"hurdle": TREE_FEATURES}).forecasts(customers)
-    return _published(forecasts.drop("variant"), output_dir, "hurdle")
+    return _published(forecasters.by_hurdle(_customers(spark, data_dir, TREE_FEATURES)), output_dir, "hurdle")
+
+
+def hurdle_stage_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the buy stage and the spend stage of the library's own two-stage model, per window."""
+    forecasts = forecasters.by_hurdle(_customers(spark, data_dir, TREE_FEATURES))
+    return stage_diagnostics(as_staged_forecasts(forecasts, WINDOW), WINDOW)
 
 
 def zero_inflated_lognormal_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast each customer's value as a zero-inflated lognormal distribution."""
     customers = _customers(spark, data_dir, LOGNORMAL_FEATURES)
-    fitted = lognormal.fit_lognormal(customers.where(TRAINING), "window_id", LOGNORMAL_FEATURES)
-    return _published(_outputs(customers, fitted, lognormal.OUTPUTS), output_dir, "lognormal")
+    return _published(forecasters.by_lognormal(customers), output_dir, "lognormal")
 
 
-def mixture_network_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast customer value with a network that blends three zero-inflated lognormal heads per customer."""
+def mixture_network_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_heads: int = 3
+) -> DataFrame:
+    """Forecast customer value with a network that blends several zero-inflated lognormal heads per customer."""
     customers = _customers(spark, data_dir, LOGNORMAL_FEATURES)
-    network = MixtureNetwork(LOGNORMAL_FEATURES)
-    scored = _test_predictions(customers, {"outputs": fit_network(customers.where(TRAINING), "window_id", network)})
-    forecasts = scored.select(
-        *_LABELLED,
-        *named(buy_probability="outputs[0]", head_weights=f"slice(outputs, 3, {network.n_heads})", predicted_clv="outputs[1]"),
-    )
-    return _published(forecasts, output_dir, "mixture_network")
+    return _published(forecasters.by_mixture_network(customers, n_heads), output_dir, "mixture_network")
 
 
 def sequence_network_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast customer value with a dilated recurrent network over monthly revenue and orders plus static features."""
-    customers = _customers(spark, data_dir, [*BASE_FEATURES, "revenue_seq", "frequency_seq"])
-    # Histories end at their cutoff; shorter ones are padded in front with empty months. Log revenue is about 5.
-    monthly = [
-        channel
-        for back in range(max(window.n_months for window in MAIN_WINDOWS), 0, -1)
-        for channel in (f"log1p(try_element_at(revenue_seq, -{back})) / 5", f"log1p(try_element_at(frequency_seq, -{back}))")
-    ]
-    fitted = fit_network(customers.where(TRAINING), "window_id", DilatedRecurrentNetwork(BASE_FEATURES, monthly))
-    return _published(_outputs(customers, fitted, lognormal.OUTPUTS), output_dir, "sequence_network")
+    """Forecast customer value with a dilated recurrent network over monthly sequences plus static features."""
+    customers = _customers(spark, data_dir, [*BASE_FEATURES, *SEQUENCES])
+    return _published(forecasters.by_sequence_network(customers, MAIN_WINDOWS), output_dir, "sequence_network")
+
+
+def shop_model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train all of the shop's value models on the same customers, rank them, and test the winner against the rest."""
+    out, customers = OutputFolder(spark, output_dir), _customers(spark, data_dir, [*SHOP_FEATURES, "purchase_span", *SEQUENCES])
+    simple = {"Mean predictor": "mean_forecast", "Monetary": "monetary_forecast", "RFM score": "rfm_forecast"}
+    learned = {
+        "BG/NBD + Gamma-Gamma": lambda rows: forecasters.by_repeat_purchase(rows, MAIN_WINDOWS)[0],
+        "Linear": forecasters.by_least_squares,
+        "Ridge": forecasters.by_ridge,
+        "Forest": forecasters.by_forest,
+        "Boosted": lambda rows: forecasters.by_tuned_boosting(rows)[0],
+        "Hurdle": forecasters.by_hurdle,
+        "Hurdle + sequence": partial(forecasters.by_hurdle, features=SHOP_FEATURES),
+        "ZILN": forecasters.by_lognormal,
+        "ZILN mixture": forecasters.by_mixture_network,
+        "DRNN": partial(forecasters.by_sequence_network, windows=MAIN_WINDOWS),
+    }
+
+    def run(name: str, forecaster: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        forecasts = forecaster(customers)
+        label = f"{literal(name)} || ' ' || variant" if "variant" in forecasts.columns else literal(name)
+        return materialize(forecasts.selectExpr(*KEY, "actual_clv", f"{label} AS model_name", "predicted_clv"))
+
+    def run_simple() -> DataFrame:
+        forecasts = baselines.baseline_forecasts(customers, "window_id")
+        return forecasts.select(*KEY, "actual_clv", stacked("model_name", "predicted_clv", simple))
+
+    parts = concurrently(spark, run_simple, *(partial(run, *model) for model in learned.items()))
+    metrics = materialize(scorecard(out.write_table("shop_forecasts", stack(parts)), ["window_id", "model_name"]))
+    board = materialize(leaderboard.leaderboard(metrics))
+    out.write_csv(
+        shop_model_metrics=metrics,
+        shop_leaderboard=leaderboard.formatted(board),
+        shop_model_tests=leaderboard.best_model_tests(metrics),
+    )
+    return board
 
 
 def _customers(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     return backtest_customers(shop_lines(spark, data_dir), MAIN_WINDOWS, columns)
 
 
-def _test_predictions(customers: DataFrame, fitted: Mapping[str, Fitted]) -> DataFrame:
-    return with_predictions(customers.where(TEST), "window_id", fitted)
-
-
-def _outputs(customers: DataFrame, fitted: Fitted, names: Sequence[str]) -> DataFrame:
-    columns = (f"outputs[{position}] AS {name}" for position, name in enumerate(names))
-    return _test_predictions(customers, {"outputs": fitted}).selectExpr(*_LABELLED, *columns)
-
-
 def _published(forecasts: DataFrame, output_dir: str | None, model: str, variants: Sequence[str] = ()) -> DataFrame:
     """Store a model's forecasts, with their metrics per window and across windows."""
     out = OutputFolder(forecasts.sparkSession, output_dir)

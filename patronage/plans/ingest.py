@@ -49,6 +49,12 @@ def merged_lines(out: OutputFolder, months: set[str] | None = None) -> DataFrame
     return out.spark.read.schema(_MERGED_SCHEMA).parquet(*folders)
 
 
+def orders_view(spark: SparkSession, data_dir: str, view: str = "orders") -> DataFrame:
+    """Offer the clean lines as a temporary view for ad hoc Spark SQL, and return their basic counts."""
+    cleaning.clean_lines(read_table(spark, data_dir, "invoice_lines")).createOrReplaceTempView(view)
+    return spark.table(view).agg(*named(**LINE_TOTALS))
+
+
 def retail_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many order lines each cleaning step removes."""
     return cleaning.cleaning_report(read_table(spark, data_dir, "invoice_lines"))

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.expressions import named
+from patronage.functions.expressions import lookup, named
 from patronage.models.embedding import Embedding, embed
 from patronage.operators import clusters, rfm, taste
-from patronage.operators.combine import attach
-from patronage.operators.graph import pair_mass_graph
+from patronage.operators.combine import attach, stack
 from patronage.operators.neighbours import nearest_neighbours
 from patronage.operators.significance import labeling_agreement
 from patronage.operators.walkforward import LONG_WINDOW, WINDOWS, observed_lines
@@ -27,8 +26,7 @@ def product_copurchase_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grocery_copurchase_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which grocery products are bought together, over whole baskets and normalised by pair mass."""
-    items = taste.snapshot_items(context_lines(spark, data_dir, ["grocery"]), "context")
-    return pair_mass_graph(items, "context").edges.selectExpr(
+    return taste.snapshot_graph(context_lines(spark, data_dir, ["grocery"]), "context").edges.selectExpr(
         *("bigint(product_a) AS product_a", "bigint(product_b) AS product_b", "co_count"),
         *("weight_a AS mass_a", "weight_b AS mass_b", "ppmi"),
     )
@@ -44,6 +42,15 @@ def embedding_table(embedding: Embedding) -> DataFrame:
     return embedding.vectors.selectExpr("product_id AS stock_code", "n_baskets AS n_invoices", "embedding", "singular_values")
 
 
+def profiles_reusing(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The taste profiles of all windows. An ``embedding_table`` serves its own window; the others are embedded anew."""
+    others = embed(taste.window_graph(lines, [window for window in WINDOWS if window != LONG_WINDOW]))
+    known = stored.selectExpr(f"{LONG_WINDOW.window_id} AS window_id", "stock_code AS product_id", "embedding")
+    size = stored.selectExpr("coalesce(max(size(embedding)), 0)").first()[0]
+    width = lookup("window_id", {LONG_WINDOW.window_id: size}, others.width)
+    return taste.window_profiles(lines, WINDOWS, Embedding("window_id", stack([known, others.vectors]), width))
+
+
 def product_neighbours(spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 5) -> DataFrame:
     """The most similar products of every embedded shop product, with their descriptions."""
 

@@ -1,5 +1,6 @@
-"""Descriptive reports on the web shop's customers and sales."""
+"""Descriptive reports on the web shop's customers and sales; recency is counted up to a ``report_date``."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.functions.expressions import cents, named
 from patronage.operators import profiling, rfm, sales
 from patronage.operators.combine import metric_table, side_by_side
+from patronage.operators.rfm import REPORT_DATE
 from patronage.plans.ingest import CLEAN_LINES
 from patronage.plans.inputs import shop_lines
 from patronage.runtime import concurrently, materialize
@@ -25,9 +27,9 @@ _READ_BACK = {
 }
 
 
-def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_metrics(spark: SparkSession, data_dir: str, report_date: date | str = REPORT_DATE) -> DataFrame:
     """Recency, frequency and monetary value of every customer."""
-    return rfm.customer_metrics(shop_lines(spark, data_dir))
+    return rfm.customer_metrics(shop_lines(spark, data_dir), report_date)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,16 +54,26 @@ def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_by_country(shop_lines(spark, data_dir))
 
 
-def churn_candidates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, revenue and revenue per customer of the home market against all foreign ones."""
+    return sales.market_rollup(revenue_by_country(spark, data_dir))
+
+
+def top_countries(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The countries that lead by revenue or by number of order lines."""
+    return sales.top_countries(revenue_by_country(spark, data_dir), count)
+
+
+def churn_candidates(spark: SparkSession, data_dir: str, output_dir: str | None = None, report_date: date | str = REPORT_DATE) -> DataFrame:
     """Customers silent for more than 90 days, by value tier and length of silence."""
-    candidates = rfm.churn_candidates(rfm_metrics(spark, data_dir))
+    candidates = rfm.churn_candidates(rfm.customer_measures(shop_lines(spark, data_dir), report_date))
     OutputFolder(spark, output_dir).write_csv(churn_crosstab=rfm.churn_crosstab(candidates))
     return candidates
 
 
-def churn_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_crosstab(spark: SparkSession, data_dir: str, report_date: date | str = REPORT_DATE) -> DataFrame:
     """How many silent customers each combination of churn stage and value tier has."""
-    return rfm.churn_crosstab(rfm.churn_candidates(rfm_metrics(spark, data_dir)))
+    return rfm.churn_crosstab(rfm.churn_candidates(rfm.customer_measures(shop_lines(spark, data_dir), report_date)))
 
 
 def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,21 +81,21 @@ def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_activity(shop_lines(spark, data_dir))
 
 
-def rfm_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rfm_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None, report_date: date | str = REPORT_DATE) -> DataFrame:
     """Score every customer by RFM quintiles and name their segment."""
-    segmented = materialize(rfm.segments(rfm_metrics(spark, data_dir)))
+    segmented = materialize(rfm.segments(rfm_metrics(spark, data_dir, report_date)))
     OutputFolder(spark, output_dir).write_csv(segment_summary=rfm.segment_summary(segmented))
     return segmented
 
 
-def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_summary(spark: SparkSession, data_dir: str, report_date: date | str = REPORT_DATE) -> DataFrame:
     """Size, mean value and total value of each RFM segment."""
-    return rfm.segment_summary(rfm.with_segments(_measures(spark, data_dir)))
+    return rfm.segment_summary(rfm.with_segments(rfm.customer_measures(shop_lines(spark, data_dir), report_date)))
 
 
-def rfm_grid_drilldown(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rfm_grid_drilldown(spark: SparkSession, data_dir: str, output_dir: str | None = None, report_date: date | str = REPORT_DATE) -> DataFrame:
     """The recency by frequency grid with the 20 most valuable customers of each cell."""
-    segmented = materialize(rfm.with_segments(_measures(spark, data_dir)))
+    segmented = materialize(rfm.with_segments(rfm.customer_measures(shop_lines(spark, data_dir), report_date)))
     cells = rfm.grid_cells(segmented)
     OutputFolder(spark, output_dir).write_csv(
         grid_customers=rfm.wide_grid(cells, "cell_customers"), grid_mean_monetary=rfm.wide_grid(cells, "cell_mean_monetary")
@@ -101,9 +113,9 @@ def customer_spend_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.spend_histogram(shop_lines(spark, data_dir))
 
 
-def customer_systematic_sample(spark: SparkSession, data_dir: str, size: int = 1500) -> DataFrame:
+def customer_systematic_sample(spark: SparkSession, data_dir: str, size: int = 1500, report_date: date | str = REPORT_DATE) -> DataFrame:
     """An evenly spaced sample of segmented customers, small enough for a scatter plot."""
-    segmented = rfm.with_segments(_measures(spark, data_dir))
+    segmented = rfm.with_segments(rfm.customer_measures(shop_lines(spark, data_dir), report_date))
     return rfm.systematic_sample(segmented.select("customer_id", *rfm.MEASURES, "rfm_segment"), size)
 
 
@@ -173,7 +185,3 @@ def headline_figures(out: OutputFolder) -> DataFrame:
         *("total_revenue", "total_customers", "total_invoices", "avg_order_value", "retention_90d"),
         *("n_churn_candidates", "top100_pct", "month_min", "month_max"),
     )
-
-
-def _measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_metrics(spark, data_dir).select("customer_id", *rfm.MEASURES)

@@ -1,9 +1,11 @@
 """What jobs need from the session: size limits, durable intermediate results and concurrent actions."""
 
+import posixpath
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +26,7 @@ class Limit(NamedTuple):
 
 ROWS_PER_TASK = Limit("spark.patronage.rowsPerTask", 100_000)
 BROADCAST_BYTES = Limit("spark.patronage.broadcastBytes", 64 << 20)
+RESCAN_BYTES = Limit("spark.patronage.rescanBytes", 256 << 20)
 
 
 class Stored(NamedTuple):
@@ -43,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="patronage-")
-    if not active:
+    if not active or posixpath.normpath(urlparse(folder).path or "/") not in active:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -63,6 +66,12 @@ def store(rows: DataFrame) -> Stored:
     return Stored(kept, measured["n_rows"], measured["n_bytes"] or 0)
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether, by Spark's estimate, reading these rows again would cost more than checkpointing a summary of them."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) > RESCAN_BYTES.of(rows.sparkSession)
+
+
 def spread(scanned: DataFrame) -> DataFrame:
     """Before costly work per row: repartition a scan only if it has too few splits to occupy the cores."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
