@@ -36,14 +36,22 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(
         prog="patronage",
         description="Run a customer analytics job and store its result as Parquet.",
-        epilog="jobs:\n" + "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in available.items()),
+        epilog="jobs:\n"
+        + "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in available.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=available, metavar="JOB")
     parser.add_argument("input", metavar="INPUT", help="the folder of input tables, or the delivery to ingest")
-    parser.add_argument("--output", metavar="FOLDER", help="where to publish; default: a new folder under spark.checkpoint.dir")
     parser.add_argument(
-        "--set", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="a job parameter, as JSON or plain text"
+        "--output", metavar="FOLDER", help="where to publish; default: a new folder under spark.checkpoint.dir"
+    )
+    parser.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="NAME=VALUE",
+        help="a job parameter, as JSON or plain text",
     )
     arguments = parser.parse_args(argv)
 

@@ -80,6 +80,12 @@ def has_spread(value: str) -> str:
     return f"(min({value}) < max({value}))"
 
 
+def leader(name: str, score: str, among: str = "true") -> str:
+    """Aggregate: the name with the highest score, ties going to the smallest; null names and scores do not compete."""
+    competing = f"{among} AND {name} IS NOT NULL AND {score} IS NOT NULL"
+    return f"min(struct(-{score}, {name} AS name)) FILTER (WHERE {competing}).name"
+
+
 def whole_days(start: str, end: str) -> str:
     """24-hour periods between two zone-less timestamps, rounded down, whatever the session's time zone."""
     time_of_day = "({0} - cast(cast({0} AS date) AS timestamp_ntz))".format

@@ -83,7 +83,9 @@ class Blocks:
                 yield _cell(number, (groups[number], table["seed"].to_numpy(), dict(zip(names, values))))
 
         self._count = len(groups)
-        numbered = rows.select(*named(number=f"CASE {' '.join(cases)} END", seed=f"xxhash64({key})", values=_numbers(names)))
+        numbered = rows.select(
+            *named(number=f"CASE {' '.join(cases)} END", seed=f"xxhash64({key})", values=_numbers(names))
+        )
         self._cells = numbered.repartitionById(max(self._count, 1), F.col("number")).mapInArrow(pack, _CELL)
 
     def __enter__(self) -> "Blocks":
@@ -141,7 +143,9 @@ def with_predictions(rows: DataFrame, by: str, fitted: Mapping[str, Fitted]) ->
         name: f"slice(_outputs, {start + 1}, {fit.width})" if fit.width else f"_outputs[{start}]"
         for (name, fit), start in zip(fitted.items(), starts)
     }
-    return rows.withColumn("_outputs", predict(F.expr(by), F.expr(_numbers(names)))).select(*rows.columns, *named(**picks))
+    return rows.withColumn(
+        "_outputs", predict(F.expr(by), F.expr(_numbers(names)))
+    ).select(*rows.columns, *named(**picks))
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -89,7 +89,9 @@ def fit_boosted(rows: DataFrame, by: str, key: str, targets: Mapping[str, Target
     """Fit every target in every group of the materialized training rows, each stopped early."""
     grown = grow_boosted(rows, by, key, targets)
     return {
-        name: Fitted(target.features, {g: model.stopped_early(target.settings.max_trees) for g, model in grown[name].items()})
+        name: Fitted(
+            target.features, {g: model.stopped_early(target.settings.max_trees) for g, model in grown[name].items()}
+        )
         for name, target in targets.items()
     }
 

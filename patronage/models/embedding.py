@@ -50,7 +50,9 @@ def embed(graph: Graph) -> Embedding:
     if not all(step.settled for step in steps.values()):
         log.warning("the embeddings had not settled after %d passes", _MAX_PASSES)
 
-    spectra = {scope: np.abs(steps[scope].values) if scope in steps else np.zeros(_rank(n)) for scope, n in sizes.items()}
+    spectra = {
+        scope: np.abs(steps[scope].values) if scope in steps else np.zeros(_rank(n)) for scope, n in sizes.items()
+    }
     width = lookup(by, {scope: _rank(size) for scope, size in sizes.items()}, "0")
     placed = graph.vocabulary.join(coordinates, [by, "node"], "left").selectExpr("*", f"{norm('vector')} AS length")
     vectors = placed.selectExpr(
@@ -154,12 +156,16 @@ def _solve_by_join(edges: DataFrame, by: str, sizes: Mapping[Hashable, int]) ->
     nodes = edges.selectExpr(by, "node_a AS node").distinct()
     known = nodes.selectExpr("*", f"concat({nothing}, {noise}, {nothing}) AS known")
     for _ in range(_MAX_PASSES):
-        directions = known.selectExpr(by, "node AS node_b", f"slice(known, {_DIRECTIONS.start + 1}, {_WIDTH}) AS direction")
+        directions = known.selectExpr(
+            by, "node AS node_b", f"slice(known, {_DIRECTIONS.start + 1}, {_WIDTH}) AS direction"
+        )
         products = attach(edges, directions, [by, "node_b"]).withColumnRenamed("node_a", "node")
         joined = known.join(products.groupBy(by, "node").agg(*named(image=summed)), [by, "node"])
         states = materialize(joined.selectExpr(by, "node", "concat(known, image) AS state"))
         with Blocks(states, by, "node", entries) as blocks:
-            steps = {scope: _advance(gram, _rank(sizes[scope])) for scope, gram in blocks.reduce(inner_products).items()}
+            steps = {
+                scope: _advance(gram, _rank(sizes[scope])) for scope, gram in blocks.reduce(inner_products).items()
+            }
         if all(step.settled for step in steps.values()):
             break
         mixing = Fitted(entries, {scope: step.next_state for scope, step in steps.items()}, 5 * _WIDTH)

@@ -42,7 +42,8 @@ class Hurdle(NamedTuple):
         outputs = {name: f"array({name}_buy, {name}_spend)" for name in self.variants}
         long = with_predictions(customers, self.by, self.stages).select(*kept, stacked("variant", "outputs", outputs))
         return long.selectExpr(
-            *(*kept, "variant"),
+            *kept,
+            "variant",
             "if(outputs[1] IS NULL, NULL, 1 / (1 + exp(-outputs[0]))) AS buy_probability",
             "if(outputs[0] IS NULL, NULL, outputs[1]) AS mu",
         )

@@ -31,7 +31,9 @@ def fit_kmeans(blocks: Blocks, spaces: Mapping[str, Sequence[str]], k: int, star
     centres = _seeded(blocks, spaces, k, starts)
 
     def assignment_sums(block: Block) -> dict:
-        return {name: _cluster_sums(block.matrix(columns), centres[block.group][name]) for name, columns in spaces.items()}
+        return {
+            name: _cluster_sums(block.matrix(columns), centres[block.group][name]) for name, columns in spaces.items()
+        }
 
     costs = {(group, name): np.full(starts, np.inf) for group in centres for name in spaces}
     for _ in range(_MAX_STEPS):

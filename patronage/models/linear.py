@@ -75,9 +75,13 @@ def fit_linear(
         if len(penalties) == 1:
             return Fitted(features, {group: models[0] for group, models in fits.items()})
         errors = blocks.reduce(
-            lambda block: [fit.left_out_error(block.matrix(features), block.columns[label]) for fit in fits[block.group]]
+            lambda block: [
+                fit.left_out_error(block.matrix(features), block.columns[label]) for fit in fits[block.group]
+            ]
         )
-    first_lowest = {group: np.isclose(values, min(values), rtol=1e-12, atol=0).argmax() for group, values in errors.items()}
+    first_lowest = {
+        group: np.isclose(values, min(values), rtol=1e-12, atol=0).argmax() for group, values in errors.items()
+    }
     return Fitted(features, {group: fits[group][choice] for group, choice in first_lowest.items()})
 
 

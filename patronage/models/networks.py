@@ -83,7 +83,7 @@ class MixtureNetwork(NamedTuple):
 
 
 class DilatedRecurrentNetwork(NamedTuple):
-    """Stacked gated recurrent layers that look 1, 2 and 4 months back (Chang et al., 2017), joined with static features.
+    """Gated recurrent layers that look 1, 2 and 4 months back (Chang et al., 2017), joined with static features.
 
     ``monthly`` lists the sequence inputs month by month, oldest first, ``n_channels`` per month.
     """
@@ -98,7 +98,9 @@ class DilatedRecurrentNetwork(NamedTuple):
 
     def initial(self, random: np.random.Generator, usual_mu: float) -> Weights:
         weights = {
-            f"cell_{depth}": _layer(random, (self.n_state if depth else self.n_channels) + self.n_state, 2 * self.n_state)
+            f"cell_{depth}": _layer(
+                random, (self.n_state if depth else self.n_channels) + self.n_state, 2 * self.n_state
+            )
             for depth in range(len(self.dilations))
         }
         weights["hidden"] = _layer(random, self.n_state + len(self.static), self.n_hidden)
@@ -198,7 +200,9 @@ def _epoch(models: dict, features: Sequence[str], epoch: int):
             return None
         model, held_back = models[block.group], block.columns["held_back"] != 0
         inputs, labels, weights = model.inputs(block.matrix(features)), block.columns["actual_clv"], dict(model.weights)
-        loss = model.network.loss_and_gradient(weights, inputs[held_back], labels[held_back])[0] if held_back.any() else 0
+        loss = (
+            model.network.loss_and_gradient(weights, inputs[held_back], labels[held_back])[0] if held_back.any() else 0
+        )
         order = np.random.default_rng([SEED, epoch]).permutation(np.flatnonzero(~held_back))
         momentum, power = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
         for step, start in enumerate(range(0, len(order), BATCH_ROWS), 1):

@@ -26,7 +26,9 @@ def with_clusters(customers: DataFrame) -> DataFrame:
     spaces = {"taste_cluster": list(dimension_columns("taste").values()), "rfm_cluster": standardised}
     with Blocks(rows, EVERYONE, "customer_id", [name for space in spaces.values() for name in space]) as blocks:
         assigned = with_predictions(rows, EVERYONE, fit_kmeans(blocks, spaces, N_CLUSTERS))
-    return assigned.select(*customers.columns, *named(rfm=array_of(standardised), **{name: f"int({name})" for name in spaces}))
+    return assigned.select(
+        *customers.columns, *named(rfm=array_of(standardised), **{name: f"int({name})" for name in spaces})
+    )
 
 
 def cluster_value_tests(clustered: DataFrame) -> DataFrame:

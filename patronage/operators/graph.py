@@ -72,13 +72,18 @@ def shared_baskets(members: DataFrame, by: str, at_least: int = MIN_SHARED_BASKE
     """
     tile, basket = TILE_PRODUCTS.of(members.sparkSession), [by, "basket_id"]
     sizes = store(members.groupBy(*basket).agg(*named(size="count(*)")).where(f"size > {tile}"))
+    frequent = f"co_count >= {at_least}"
+
+    def pairs_of_small(baskets: DataFrame) -> DataFrame:
+        return _pairs_within(_node_arrays(baskets.repartition(*basket), *basket), by)
+
     if not sizes.n_rows:
-        return _counted(_pairs_within(_node_arrays(members.repartition(*basket), *basket), by), by).where(f"co_count >= {at_least}")
+        return _counted(pairs_of_small(members), by).where(frequent)
 
     sized = attach(members, sizes, basket, "left")
     large = materialize(sized.where("size IS NOT NULL"))
     aside = top_per_group(large, [by, "node"], [F.desc("size"), "basket_id"], at_least - 1, "place")
-    ordinary = _pairs_within(_node_arrays(sized.where("size IS NULL").repartition(*basket), *basket), by)
+    ordinary = pairs_of_small(sized.where("size IS NULL"))
     tiled = _pairs_by_tile(large.join(aside, [*basket, "node"], "left_anti"), by, tile)
     found = materialize(_counted(stack([ordinary, tiled]), by))
 
@@ -93,7 +98,7 @@ def shared_baskets(members: DataFrame, by: str, at_least: int = MIN_SHARED_BASKE
         lookups = attach(lookups, large.selectExpr(*basket, f"node AS node_{side}"), [*basket, f"node_{side}"])
     counts = stack([found, lookups.selectExpr(by, "node_a", "node_b", "1L AS co_count")])
     totals = counts.groupBy(by, "node_a", "node_b").agg(*named(co_count="sum(co_count)"))
-    return totals.where(f"co_count >= {at_least}")
+    return totals.where(frequent)
 
 
 def _vocabulary(items: DataFrame, by: str, min_baskets: int) -> Stored:
@@ -121,9 +126,9 @@ def _pairs_by_tile(members: DataFrame, by: str, tile: int) -> DataFrame:
     lower = tiles.selectExpr(*basket, "nodes AS lows", "tile AS low", "explode(sequence(tile, last_tile)) AS high")
     upper = tiles.selectExpr(*basket, "nodes AS highs", "tile AS high", "explode(sequence(0L, tile)) AS low")
     key = [*basket, "low", "high"]
-    spread = lower.repartition(members.sparkSession.sparkContext.defaultParallelism, *key).join(upper, key)
-    pairs = spread.selectExpr(by, "highs", "explode(lows) AS node_a").selectExpr(by, "node_a", "explode(highs) AS node_b")
-    return pairs.where("node_a < node_b")
+    met = lower.repartition(members.sparkSession.sparkContext.defaultParallelism, *key).join(upper, key)
+    firsts = met.selectExpr(by, "highs", "explode(lows) AS node_a")
+    return firsts.selectExpr(by, "node_a", "explode(highs) AS node_b").where("node_a < node_b")
 
 
 def _counted(pairs: DataFrame, by: str) -> DataFrame:
@@ -141,6 +146,8 @@ def _with_marginals(pairs: DataFrame, marginals: DataFrame, vocabulary: DataFram
     nodes = store(marginals.join(vocabulary, [by, "node"]))
     edges = attach(pairs, nodes.rows.groupBy(by).agg(*named(total="sum(share_of_total)")), [by])
     for side in "ab":
-        end = nodes.rows.selectExpr(by, f"node AS node_{side}", f"product_id AS product_{side}", f"weight AS weight_{side}")
+        end = nodes.rows.selectExpr(
+            by, f"node AS node_{side}", f"product_id AS product_{side}", f"weight AS weight_{side}"
+        )
         edges = attach(edges, nodes._replace(rows=end), [by, f"node_{side}"])
     return edges.selectExpr("*", "double(co_count) * total / (double(weight_a) * weight_b) AS lift")

@@ -98,7 +98,9 @@ def with_history(clients: DataFrame, receipt_rows: DataFrame) -> DataFrame:
             log_frequency="log1p(n_transactions)",
         ),
     )
-    return derived.select(*clients.columns, *named(**{name: f"coalesce({name}, 0)" for name in HISTORY_FEATURES}), "as_of")
+    return derived.select(
+        *clients.columns, *named(**{name: f"coalesce({name}, 0)" for name in HISTORY_FEATURES}), "as_of"
+    )
 
 
 def client_features(clients: DataFrame, receipt_rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -130,7 +132,14 @@ def covariate_balance(clients: DataFrame, covariates: Sequence[str] = BALANCE_CO
         )
 
     compared = clients.agg(*named(comparisons=array_of(map(comparison, covariates))))
-    rows = compared.selectExpr("inline(comparisons)", f"forall(comparisons, c -> abs(c.smd) < {BALANCE_LIMIT}) AS every")
+    rows = compared.selectExpr(
+        "inline(comparisons)", f"forall(comparisons, c -> abs(c.smd) < {BALANCE_LIMIT}) AS every"
+    )
     return rows.selectExpr(
-        "covariate", "treated_mean", "control_mean", "smd", f"abs(smd) < {BALANCE_LIMIT} AS balanced", "every AS all_balanced"
+        "covariate",
+        "treated_mean",
+        "control_mean",
+        "smd",
+        f"abs(smd) < {BALANCE_LIMIT} AS balanced",
+        "every AS all_balanced",
     )

@@ -75,7 +75,9 @@ def as_forecasts(predictions: DataFrame, by: Sequence[str], forecast: str, actua
 
 def as_staged_forecasts(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """The forecasts of a two-stage model, named as ``stage_diagnostics`` expects."""
-    return predictions.selectExpr(*by, "predicted_clv AS forecast", "actual_clv AS actual", "buy_probability AS buy_chance")
+    return predictions.selectExpr(
+        *by, "predicted_clv AS forecast", "actual_clv AS actual", "buy_probability AS buy_chance"
+    )
 
 
 def with_positions(forecasts: DataFrame, by: Sequence[str], average_ties: bool = False) -> DataFrame:
@@ -131,7 +133,9 @@ def threshold_metrics(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def decile_calibration(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Forecast against outcome in each forecast decile, 10 being the highest."""
-    positions = ranked(forecasts.select(*by, "customer_id", "forecast", "actual"), {"p": ["forecast", "customer_id"]}, by)
+    positions = ranked(
+        forecasts.select(*by, "customer_id", "forecast", "actual"), {"p": ["forecast", "customer_id"]}, by
+    )
     deciles = positions.groupBy(*by, *named(decile=quantile_group("p", 10))).agg(
         *named(
             n_customers="count(*)",
@@ -192,7 +196,9 @@ def capture_curve(forecasts: DataFrame, model: str, window: str, rates: Sequence
 def cumulative_capture(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` by forecast and the value ``captured`` through it, both also as percentages."""
     swept = running(forecasts, best_first("forecast"), {"position": "1L", "captured": "actual"}, by)
-    shares = named(n="position_total", capture_pct=ratio_or_zero("100 * captured", "captured_total"), rank_pct="100 * position / n")
+    shares = named(
+        n="position_total", capture_pct=ratio_or_zero("100 * captured", "captured_total"), rank_pct="100 * position / n"
+    )
     return swept.select(*forecasts.columns, "position", "captured", *shares)
 
 

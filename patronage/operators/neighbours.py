@@ -31,7 +31,9 @@ def nearest_neighbours(vectors: DataFrame, count: int = 5) -> DataFrame:
     pivots = np.array([row.vector for row in stored.rows.orderBy(F.xxhash64("id")).limit(n_pivots).collect()])
 
     placed = ranked(_with_pivot(stored.rows, pivots), {"position": ["angle", "id"]}, ["pivot"])
-    members = materialize(placed.selectExpr("id", "vector", "angle", "pivot", f"(position - 1) div {cell_size} AS ring"))
+    members = materialize(
+        placed.selectExpr("id", "vector", "angle", "pivot", f"(position - 1) div {cell_size} AS ring")
+    )
     at_home = materialize(_search(members, members, ["pivot", "ring"], count))
 
     floors = at_home.groupBy("id").agg(*named(floor=f"if(count(*) = {count}, min(cosine), NULL)"))
@@ -77,15 +79,15 @@ def _visits(seekers: DataFrame, members: DataFrame, pivots: np.ndarray) -> DataF
                 part = batch.slice(start, 256)
                 angles = _angles(part["vector"], pivots)
                 rows, near = np.nonzero(angles - radii <= part["reach"].to_numpy()[:, None])
-                yield part.take(rows).append_column("pivot", pa.array(near)).append_column(
-                    "distance", pa.array(angles[rows, near])
-                )
+                visits = part.take(rows).append_column("pivot", pa.array(near))
+                yield visits.append_column("distance", pa.array(angles[rows, near]))
 
     schema = seekers.selectExpr("*", "bigint(NULL) AS pivot", "double(NULL) AS distance").schema
     rings = members.groupBy("pivot", "ring").agg(*named(nearest="min(angle)", farthest="max(angle)"))
     candidates = attach(seekers.mapInArrow(reachable, schema), rings, ["pivot"])
     within_reach = "distance BETWEEN nearest - reach AND farthest + reach"
-    return candidates.where(f"{within_reach} AND (pivot != home OR ring != home_ring)").select("id", "vector", "pivot", "ring")
+    abroad = candidates.where(within_reach).where("pivot != home OR ring != home_ring")
+    return abroad.select("id", "vector", "pivot", "ring")
 
 
 def _search(seekers: DataFrame, hosts: DataFrame, cell: list[str], count: int) -> DataFrame:
@@ -100,8 +102,12 @@ def _search(seekers: DataFrame, hosts: DataFrame, cell: list[str], count: int) -
             best = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
             rows, places = np.nonzero(np.isfinite(np.take_along_axis(cosines, best, axis=1)))
             columns = best[rows, places]
-        return pa.table({"id": asking["id"].take(rows), "neighbour": held["id"].take(columns), "cosine": cosines[rows, columns]})
+        return pa.table(
+            {"id": asking["id"].take(rows), "neighbour": held["id"].take(columns), "cosine": cosines[rows, columns]}
+        )
 
     id_type = hosts.schema["id"].dataType.simpleString()
-    asking, held = (side.select(*cell, "id", "vector").toDF(*cell, "id", "vector").groupBy(*cell) for side in (seekers, hosts))
+    # Both sides may be the same rows; naming the columns anew keeps Spark from confusing them.
+    names = [*cell, "id", "vector"]
+    asking, held = (side.select(*names).toDF(*names).groupBy(*cell) for side in (seekers, hosts))
     return asking.cogroup(held).applyInArrow(best_in_cell, f"id {id_type}, neighbour {id_type}, cosine double")

@@ -102,7 +102,9 @@ def _sliced(rows: DataFrame, slices: int, order: Order) -> DataFrame:
     if slices == 1:
         return rows.coalesce(slices).withColumn("_slice", F.spark_partition_id())
     ordered = rows.repartitionByRange(slices, *order).sortWithinPartitions(*order)
-    return materialize(ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"))
+    return materialize(
+        ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row")
+    )
 
 
 def _piece(by: Sequence[str]) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.expressions import cents, each_of, first_match, literal, named, stacked, whole_days
+from patronage.functions.expressions import cents, each_of, first_match, leader, literal, named, stacked, whole_days
 from patronage.operators.ordering import (
     at_level,
     equal_group,
@@ -37,11 +37,6 @@ def recency_on(report_date: datetime.date | str) -> str:
     return f"cast(datediff({literal(report_date)}, last_purchase) AS bigint)"
 
 
-def most_frequent(value: str, count: str) -> str:
-    """Aggregate over pre-counted rows: the non-null value with the highest positive count, ties smallest."""
-    return f"min(struct(-{count}, {value})) FILTER (WHERE {value} IS NOT NULL AND {count} > 0).{value}"
-
-
 def segment_of(score: str) -> str:
     return first_match({name: f"{score} >= {floor}" for name, floor in SEGMENT_FLOORS.items()}, LOWEST_SEGMENT)
 
@@ -67,7 +62,7 @@ def customer_measures(lines: DataFrame, report_date: datetime.date | str = REPOR
 def customer_metrics(lines: DataFrame, report_date: datetime.date | str = REPORT_DATE) -> DataFrame:
     """One row per customer: the three measures, order value, purchase dates and usual country.
 
-    One scan sums each customer's lines both by invoice and by country, so no join is needed.
+    One scan sums each customer's lines both by invoice, which is never null, and by country, so no join is needed.
     """
     sets = [["customer_id", "invoice"], ["customer_id", "country"]]
     parts = lines.groupingSets(sets, "customer_id", "invoice", "country").agg(
@@ -88,7 +83,7 @@ def customer_metrics(lines: DataFrame, report_date: datetime.date | str = REPORT
             monetary=cents("sum(revenue)"),
             first_purchase="cast(min(since) AS date)",
             last_purchase="cast(max(until) AS date)",
-            country=most_frequent("country", "n_lines"),
+            country=leader("country", "n_lines"),
         )
     )
     return customers.selectExpr(

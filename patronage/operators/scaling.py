@@ -25,6 +25,8 @@ def with_medians_for_nulls(rows: DataFrame, columns: Sequence[str], by: Sequence
     """Replace nulls by the exact median of the group's rows that meet ``among``, or by 0 if there is none."""
     values = rows.where(among).select(*by, stacked("feature", "value", {name: f"double({name})" for name in columns}))
     medians = quantiles(values, "value", {"median": MEDIAN}, [*by, "feature"]).groupBy(*by)
-    fills = medians.agg(*named(**{f"fill_{name}": f"max(median) FILTER (WHERE feature = '{name}')" for name in columns}))
+    fills = medians.agg(
+        *named(**{f"fill_{name}": f"max(median) FILTER (WHERE feature = '{name}')" for name in columns})
+    )
     filled = [f"coalesce({name}, fill_{name}, 0D) AS {name}" if name in columns else name for name in rows.columns]
     return attach(rows, fills, by, "left").selectExpr(*filled)

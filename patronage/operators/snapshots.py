@@ -108,7 +108,9 @@ def customer_features(scoped: DataFrame, by: str, categories: DataFrame | None =
             orders_slope=_slope("orders_seq"),
         ),
     )
-    return features.select(*key, "snapshot_date", *RFM_FEATURES, *BEHAVIOUR_FEATURES, *PANELS, *TREND_FEATURES, "actual_clv")
+    return features.select(
+        *key, "snapshot_date", *RFM_FEATURES, *BEHAVIOUR_FEATURES, *PANELS, *TREND_FEATURES, "actual_clv"
+    )
 
 
 def _months_back(day: str) -> str:

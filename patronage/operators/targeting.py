@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.expressions import cents, literal, named, ratio_or_zero, seeded_digest, stacked, top_count
+from patronage.functions.expressions import cents, literal, named, seeded_digest, stacked, top_count
 from patronage.operators.combine import attach
 from patronage.operators.metrics import best_first, capture, cumulative_capture
 from patronage.operators.ordering import ranked
@@ -41,7 +41,9 @@ def compare_strategies(customers: DataFrame, scores: Mapping[str, str], contact_
     )
 
 
-def target_list(forecasts: DataFrame, by: Sequence[str], contact_pct: float, margin_pct: float, cost: float) -> DataFrame:
+def target_list(
+    forecasts: DataFrame, by: Sequence[str], contact_pct: float, margin_pct: float, cost: float
+) -> DataFrame:
     """The customers to contact, with the campaign's revenue and profit if it stopped after each of them."""
     return cumulative_capture(forecasts, by).where(f"position <= {campaign_size(contact_pct)}").selectExpr(
         *by,
@@ -62,7 +64,9 @@ def profit_grid(
 ) -> DataFrame:
     """Profit and return of contacting each forecast's top tenth, for every margin and contact cost."""
     contacted = f"position <= {top_count(CONTACT_PCT, at_least=0)}"
-    positions = ranked(forecasts.select(*by, "customer_id", "forecast", "actual"), {"position": best_first("forecast")}, by)
+    positions = ranked(
+        forecasts.select(*by, "customer_id", "forecast", "actual"), {"position": best_first("forecast")}, by
+    )
     reached = positions.groupBy(*by).agg(
         *named(n_contacted=f"count_if({contacted})", captured=f"sum(if({contacted}, actual, 0D))")
     )
@@ -79,7 +83,9 @@ def profit_grid(
 def with_cluster_campaign(customers: DataFrame, contact_pct: float = CONTACT_PCT) -> DataFrame:
     """Mark the top customers by ``predicted_clv`` as targeted and add their taste cluster's campaign totals."""
     positions = ranked(customers, {"position": best_first("predicted_clv")})
-    marked = materialize(positions.selectExpr(*customers.columns, f"position <= {campaign_size(contact_pct)} AS targeted"))
+    marked = materialize(
+        positions.selectExpr(*customers.columns, f"position <= {campaign_size(contact_pct)} AS targeted")
+    )
     totals = marked.groupBy("taste_cluster").agg(
         *named(cluster_contacts="count_if(targeted)", cluster_revenue=cents("sum(if(targeted, actual_clv, 0D))"))
     )

@@ -1,6 +1,6 @@
 """What customers like: their spend per product, summarised through the product embeddings."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +17,9 @@ from patronage.runtime import is_large, materialize
 # Recent taste covers the last observed day and this many days before it.
 RECENT_DAYS = 90
 
+_COSINE = f"try_divide({dot('full_sum', 'recent_sum')}, {norm('full_sum')} * {norm('recent_sum')})"
+_DRIFT = f"round(1 - {_COSINE}, 12)"
+
 
 def window_graph(lines: DataFrame, windows: Windows) -> Graph:
     """Each backtest window's co-purchase graph, from the clean lines that it observes and no others."""
@@ -27,7 +30,9 @@ def window_graph(lines: DataFrame, windows: Windows) -> Graph:
         .agg(*named(first_time="min(invoice_date)", first_lines=first_lines))
     )
     shared = materialize(items) if is_large(lines) else items
-    per_scope = unfold(shared, windows).selectExpr("window_id", "basket_id", "product_id", "first_lines[slot] AS line_no")
+    per_scope = unfold(shared, windows).selectExpr(
+        "window_id", "basket_id", "product_id", "first_lines[slot] AS line_no"
+    )
     return basket_graph(per_scope, "window_id")
 
 
@@ -35,21 +40,23 @@ def window_profiles(lines: DataFrame, windows: Windows, embedding: Embedding | N
     """Long-term and recent taste of each window's customers as unit vectors, and the drift between them."""
     embedding = embedding or embed(window_graph(lines, windows))
 
-    def revenue(since) -> str:
-        period = "invoice_date >= {} AND invoice_date < {}".format
-        return per_window(windows, lambda w: f"sum(total_price) FILTER (WHERE {period(literal(since(w)), literal(w.cutoff))})")
+    def revenue(start: datetime, end: datetime) -> str:
+        return f"sum(total_price) FILTER (WHERE invoice_date >= {literal(start)} AND invoice_date < {literal(end)})"
 
+    recent = timedelta(days=RECENT_DAYS + 1)
     totals = observed_lines(lines, windows).groupBy("customer_id", *named(product_id="stock_code")).agg(
         *named(
             first_time="min(invoice_date)",
-            overall=revenue(lambda window: window.start),
-            lately=revenue(lambda window: window.cutoff - timedelta(days=RECENT_DAYS + 1)),
+            overall=per_window(windows, lambda window: revenue(window.start, window.cutoff)),
+            lately=per_window(windows, lambda window: revenue(window.cutoff - recent, window.cutoff)),
         )
     )
     spend = unfold(_by_customer(totals), windows).selectExpr(
         "window_id", "customer_id", "product_id", "overall[slot] AS full", "lately[slot] AS recent"
     )
-    sums = _weighted_sums(spend, embedding).select("*", *named(full_norm=norm("full_sum"), recent_norm=norm("recent_sum")))
+    sums = _weighted_sums(spend, embedding).select(
+        "*", *named(full_norm=norm("full_sum"), recent_norm=norm("recent_sum"))
+    )
     return sums.select(
         "window_id",
         "customer_id",
@@ -69,7 +76,9 @@ def snapshot_graph(scoped: DataFrame, by: str, min_baskets: int = MIN_BASKETS) -
 def snapshot_profiles(scoped: DataFrame, by: str, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Mean ``taste`` vector, its drift and the diversity of spend of every customer in scoped lines."""
     embedding = embed(snapshot_graph(scoped, by, min_baskets))
-    sums = _weighted_sums(_by_customer(_snapshot_spend(scoped, by)), embedding, **_diversity("if(embedding IS NULL, NULL, full)"))
+    sums = _weighted_sums(
+        _by_customer(_snapshot_spend(scoped, by)), embedding, **_diversity("if(embedding IS NULL, NULL, full)")
+    )
     return sums.select(
         by, "customer_id", "taste_diversity", *named(taste_drift=_DRIFT, taste=_divided("full_sum", "full_weight"))
     )
@@ -112,12 +121,12 @@ def informative_dimensions(customers: DataFrame, by: str, count: int) -> DataFra
         .groupBy(*dimension)
         .agg(*named(strength=f"round(abs({correlation('mid_entry', 'mid_label')}), 12)"))
     )
-    strongest = "slice(sort_array(collect_list(struct(-strength, bigint(dim) AS dim)) FILTER (WHERE {})).dim, 1, {})".format
-    return strengths.groupBy(by).agg(*named(full_dims=strongest("NOT recent", count), recent_dims=strongest("recent", count)))
 
+    def strongest(among: str) -> str:
+        candidates = f"collect_list(struct(-strength, bigint(dim) AS dim)) FILTER (WHERE {among})"
+        return f"slice(sort_array({candidates}).dim, 1, {count})"
 
-_COSINE = f"try_divide({dot('full_sum', 'recent_sum')}, {norm('full_sum')} * {norm('recent_sum')})"
-_DRIFT = f"round(1 - {_COSINE}, 12)"
+    return strengths.groupBy(by).agg(*named(full_dims=strongest("NOT recent"), recent_dims=strongest("recent")))
 
 
 def _divided(vector: str, divisor: str) -> str:
@@ -141,7 +150,11 @@ def _snapshot_spend(scoped: DataFrame, by: str) -> DataFrame:
         *named(overall=cents("sum(revenue)"), lately=cents(f"sum(revenue) FILTER (WHERE {recent})"))
     )
     return totals.selectExpr(
-        by, "customer_id", "product_id", "if(overall > 0, overall, NULL) AS full", "if(lately > 0, lately, NULL) AS recent"
+        by,
+        "customer_id",
+        "product_id",
+        "if(overall > 0, overall, NULL) AS full",
+        "if(lately > 0, lately, NULL) AS recent",
     )
 
 

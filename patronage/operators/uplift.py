@@ -71,9 +71,10 @@ def curve_areas(trial: DataFrame, models: Sequence[str]) -> DataFrame:
     more_control_buyers = trial.selectExpr(
         "count_if(target_flg = 1 AND treatment_flg = 0) > count_if(target_flg = 0 AND treatment_flg = 1)"
     ).first()[0]
+    second_key = "target_flg" if more_control_buyers else "treatment_flg"
     ideals = {
         _IDEAL_QINI: "target_flg * (2 * treatment_flg - 1)",
-        _IDEAL_GAIN: f"2 * int(target_flg = treatment_flg) + {'target_flg' if more_control_buyers else 'treatment_flg'}",
+        _IDEAL_GAIN: f"2 * int(target_flg = treatment_flg) + {second_key}",
     }
     points = _curve_points(trial, {model: model for model in models} | ideals)
 

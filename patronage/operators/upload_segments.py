@@ -28,14 +28,20 @@ def value_segments(lines: DataFrame) -> DataFrame:
     customers = attach(totals, latest, _UPLOAD).select("*", *named(recency=f"1 + {whole_days('last_time', 'latest')}"))
     values = customers.select("upload_id", stacked("measure", "value", {name: f"double({name})" for name in MEASURES}))
     positions = {f"cut_{step}": f"(({step} * (n - 1)) div 5)" for step in range(1, 5)}
-    per_measure = {f"{name}_cuts": f"max(array({', '.join(positions)})) FILTER (WHERE measure = '{name}')" for name in MEASURES}
-    cuts = quantiles(values, "value", positions, ["upload_id", "measure"]).groupBy("upload_id").agg(*named(**per_measure))
+    per_measure = {
+        f"{name}_cuts": f"max(array({', '.join(positions)})) FILTER (WHERE measure = '{name}')" for name in MEASURES
+    }
+    long_cuts = quantiles(values, "value", positions, ["upload_id", "measure"])
+    cuts = long_cuts.groupBy("upload_id").agg(*named(**per_measure))
 
     def level(measure: str) -> str:
         return f"(1 + size(filter({measure}_cuts, cut -> cut < {measure})))"
 
     return attach(customers, cuts, _UPLOAD).select(
-        *("upload_id", "customer_ref", *MEASURES, "country"),
+        "upload_id",
+        "customer_ref",
+        *MEASURES,
+        "country",
         *named(
             r_score=f"6 - {level('recency')}",
             f_score=level("frequency"),

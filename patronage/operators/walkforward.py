@@ -10,8 +10,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from patronage.functions.expressions import array_of, array_sum, cents, literal, named, whole_days
-from patronage.operators.rfm import most_frequent
+from patronage.functions.expressions import array_of, array_sum, cents, leader, literal, named, whole_days
 from patronage.operators.sales import HOME_COUNTRY, UNKNOWN_COUNTRY
 from patronage.runtime import is_large, materialize
 
@@ -257,12 +256,14 @@ def _product_counts(observed: DataFrame, windows: Windows) -> DataFrame:
 
 
 def _countries_and_labels(orders: DataFrame, windows: Windows) -> DataFrame:
-    counts = {f"lines_{w.window_id}": f"sum(n_lines) FILTER (WHERE invoice_date < {literal(w.cutoff)})" for w in windows}
+    counts = {
+        f"lines_{w.window_id}": f"sum(n_lines) FILTER (WHERE invoice_date < {literal(w.cutoff)})" for w in windows
+    }
     revenues = {f"later_{w.window_id}": _label_revenue(w) for w in windows}
     by_country = orders.groupBy("customer_id", "country").agg(*named(**counts, **revenues))
     return by_country.groupBy("customer_id").agg(
         *named(
-            countries=per_window(windows, lambda w: most_frequent("country", f"lines_{w.window_id}")),
+            countries=per_window(windows, lambda w: leader("country", f"lines_{w.window_id}")),
             labels=per_window(windows, lambda w: _label(f"sum(later_{w.window_id})")),
         )
     )

@@ -21,7 +21,7 @@ from patronage.operators.walkforward import (
     window_labels,
 )
 from patronage.plans.inputs import WINDOW, labelled_customers, shop_lines
-from patronage.runtime import concurrently, materialize
+from patronage.runtime import concurrently
 from patronage.sources.outputs import OutputFolder
 
 WINDOW_STORE = "window_store"
@@ -58,7 +58,8 @@ def walkforward_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walkforward_store_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the three main windows, merge the other two into the store, and summarise what it then holds."""
-    out, lines = OutputFolder(spark, output_dir), shop_lines(spark, data_dir)
+    out = OutputFolder(spark, output_dir)
+    lines = shop_lines(spark, data_dir)
     merge_windows(out, lines, MAIN_WINDOWS)
     merge_windows(out, lines, WINDOWS[len(MAIN_WINDOWS) :])
     summary = profiling.label_summary(
@@ -76,7 +77,9 @@ def merge_windows(out: OutputFolder, lines: DataFrame, windows: Windows) -> None
     """Build the windows together and store each on its own, replacing its earlier rows and no others."""
     rows = window_rows(lines, windows)
     ids = [window.window_id for window in windows]
-    concurrently(out.spark, *(partial(out.write_table, f"{WINDOW_STORE}/{i}", rows.where(f"window_id = {i}")) for i in ids))
+    concurrently(
+        out.spark, *(partial(out.write_table, f"{WINDOW_STORE}/{i}", rows.where(f"window_id = {i}")) for i in ids)
+    )
 
 
 def stored_windows(out: OutputFolder) -> DataFrame:
@@ -89,9 +92,14 @@ def retail_snapshot_dataset(spark: SparkSession, data_dir: str, output_dir: str
     columns = [*BASE_FEATURES, "country", *SEQUENCES]
     customers = labelled_customers(shop_lines(spark, data_dir), [SNAPSHOT], columns)
     dataset = customers.selectExpr(
-        *("customer_id", *BASE_FEATURES, "country", "revenue_seq AS monthly_revenue", "frequency_seq AS monthly_frequency"),
+        "customer_id",
+        *BASE_FEATURES,
+        "country",
+        "revenue_seq AS monthly_revenue",
+        "frequency_seq AS monthly_frequency",
         "zip_with(revenue_seq, frequency_seq, (revenue, orders) -> revenue / greatest(orders, 1)) AS monthly_aov",
-        *("actual_clv", "is_vip"),
+        "actual_clv",
+        "is_vip",
     )
     stored, _ = concurrently(
         spark,
@@ -104,7 +112,9 @@ def retail_snapshot_dataset(spark: SparkSession, data_dir: str, output_dir: str
 def vip_feature_contrast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show how future VIPs differed from other customers at the snapshot, and publish three example customers."""
     customers = labelled_customers(shop_lines(spark, data_dir), [SNAPSHOT], profiling.CONTRAST_FEATURES)
-    OutputFolder(spark, output_dir).write_csv(example_customers=profiling.example_customers(customers.drop("window_id")))
+    OutputFolder(spark, output_dir).write_csv(
+        example_customers=profiling.example_customers(customers.drop("window_id"))
+    )
     return profiling.vip_contrast(customers)
 
 
@@ -124,7 +134,9 @@ def segmentation_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how stable the RFM segments are between every two backtest windows."""
     ids = sorted(window.window_id for window in WINDOWS)
     codes = rfm.with_segments(_measures(spark, data_dir), WINDOW).selectExpr(*KEY, "rfm_segment")
-    wide = codes.groupBy("customer_id").agg(*named(**{f"in_{i}": f"max(if(window_id = {i}, rfm_segment, NULL))" for i in ids}))
+    wide = codes.groupBy("customer_id").agg(
+        *named(**{f"in_{i}": f"max(if(window_id = {i}, rfm_segment, NULL))" for i in ids})
+    )
     pairs = (struct_of(window_a=str(a), window_b=str(b), a=f"in_{a}", b=f"in_{b}") for a in ids for b in ids if a < b)
     shared = wide.selectExpr(f"inline({array_of(pairs)})").where("a IS NOT NULL AND b IS NOT NULL")
     return significance.labeling_agreement(shared, ["window_a", "window_b"], "a", "b")
@@ -132,7 +144,9 @@ def segmentation_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quintile cut points and VIP thresholds, for scoring customers without ranking them all."""
-    return profiling.approximate_cut_points(_measures(spark, data_dir, "actual_clv"), WINDOW, [*rfm.MEASURES, "actual_clv"])
+    return profiling.approximate_cut_points(
+        _measures(spark, data_dir, "actual_clv"), WINDOW, [*rfm.MEASURES, "actual_clv"]
+    )
 
 
 def _measures(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:

@@ -17,7 +17,13 @@ from patronage.sources.tables import MissingInput, read_table
 MODEL_WINDOW = ["window_id", "model_name"]
 MODEL_METRICS = "model_metrics"
 
-_STORED_METRICS = {"window_id": "int", "model_name": "string", "norm_gini": "double", "capture_10": "double", "mae": "double"}
+_STORED_METRICS = {
+    "window_id": "int",
+    "model_name": "string",
+    "norm_gini": "double",
+    "capture_10": "double",
+    "mae": "double",
+}
 
 
 def forecast_error_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,7 +32,9 @@ def forecast_error_metrics(spark: SparkSession, data_dir: str, output_dir: str |
     errors, _ = concurrently(
         spark,
         lambda: metrics.all_metrics(forecasts, MODEL_WINDOW),
-        lambda: OutputFolder(spark, output_dir).write_table("forecast_pairs", metrics.scatter_pairs(forecasts, MODEL_WINDOW)),
+        lambda: OutputFolder(spark, output_dir).write_table(
+            "forecast_pairs", metrics.scatter_pairs(forecasts, MODEL_WINDOW)
+        ),
     )
     return errors.select(*MODEL_WINDOW, "n", *metrics.ERROR_METRICS)
 
@@ -52,7 +60,7 @@ def forecast_decile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_capture_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of future revenue each model captures at growing contact rates, against random and perfect targeting."""
+    """The future revenue that each model captures at growing contact rates, against random and perfect targeting."""
     return metrics.capture_curve(_test_forecasts(spark, data_dir), "model_name", "window_id")
 
 
@@ -96,10 +104,14 @@ def best_model_tests(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def bootstrap_ranking_intervals(spark: SparkSession, data_dir: str, model: str = "Hurdle") -> DataFrame:
     """Bootstrap confidence intervals for one model's ranking quality in each window."""
-    return bootstrap.ranking_intervals(_test_forecasts(spark, data_dir).where(f"model_name = {literal(model)}"), ["window_id"])
+    return bootstrap.ranking_intervals(
+        _test_forecasts(spark, data_dir).where(f"model_name = {literal(model)}"), ["window_id"]
+    )
 
 
-def bootstrap_model_difference(spark: SparkSession, data_dir: str, model: str = "Hurdle", rival: str = "Monetary") -> DataFrame:
+def bootstrap_model_difference(
+    spark: SparkSession, data_dir: str, model: str = "Hurdle", rival: str = "Monetary"
+) -> DataFrame:
     """Paired bootstrap test, per window, of whether one model ranks customers better than a rival."""
     tests = bootstrap.gini_differences(_test_forecasts(spark, data_dir), ["window_id"], model, [rival])
     return tests.select("window_id", "n", "difference", "boot_mean", "boot_std", "p_not_better")
@@ -122,7 +134,8 @@ def top_forecast_intervals(spark: SparkSession, data_dir: str, count: int = 100)
 
 def interval_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare coverage and width of the raw intervals and of three calibration rules."""
-    out, methods = OutputFolder(spark, output_dir), [*MODEL_WINDOW, "method"]
+    out = OutputFolder(spark, output_dir)
+    methods = [*MODEL_WINDOW, "method"]
     intervals = conformal.intervals_by_method(_bounds(spark, data_dir), MODEL_WINDOW)
     coverage, _ = concurrently(
         spark,

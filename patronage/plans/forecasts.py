@@ -86,7 +86,8 @@ def sequence_network_forecast(spark: SparkSession, data_dir: str, output_dir: st
 
 def shop_model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train all of the shop's value models on the same customers, rank them, and test the winner against the rest."""
-    out, customers = OutputFolder(spark, output_dir), _customers(spark, data_dir, [*SHOP_FEATURES, "purchase_span", *SEQUENCES])
+    out = OutputFolder(spark, output_dir)
+    customers = _customers(spark, data_dir, [*SHOP_FEATURES, "purchase_span", *SEQUENCES])
     simple = {"Mean predictor": "mean_forecast", "Monetary": "monetary_forecast", "RFM score": "rfm_forecast"}
     learned = {
         "BG/NBD + Gamma-Gamma": lambda rows: forecasters.by_repeat_purchase(rows, MAIN_WINDOWS)[0],

@@ -20,7 +20,8 @@ _MERGED_SCHEMA = ddl({**CLEAN_LINE, "first_sheet": "string"})
 
 def ingest_order_sheets(spark: SparkSession, sheets_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stack and clean the CSV order sheets in a folder, and publish the clean lines with their metadata."""
-    out, raw = OutputFolder(spark, output_dir), Observation()
+    out = OutputFolder(spark, output_dir)
+    raw = Observation()
     sheets = read_sheets(spark, sheets_dir).observe(raw, *named(n_lines="count(*)"))
     lines = out.write_table(CLEAN_LINES, cleaning.clean_lines(sheets))
     out.write_json("clean_lines_metadata", lines.agg(*named(n_raw_lines=f"{raw.get['n_lines']}L", **LINE_TOTALS)))
@@ -28,8 +29,9 @@ def ingest_order_sheets(spark: SparkSession, sheets_dir: str, output_dir: str |
 
 
 def retail_sheet_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge overlapping or redelivered order sheets, one load each, into a table without duplicates or cancellations."""
-    out, lines = OutputFolder(spark, output_dir), read_table(spark, data_dir, "invoice_lines")
+    """Merge overlapping order sheets, one load each, into a stored table without duplicates or cancellations."""
+    out = OutputFolder(spark, output_dir)
+    lines = read_table(spark, data_dir, "invoice_lines")
     for (sheet,) in sorted(lines.select("sheet_name").distinct().collect()):
         merge_sheet(out, lines.where(F.col("sheet_name") == sheet))
     return merged_lines(out)
@@ -63,7 +65,8 @@ def retail_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the shop's and the grocer's lines into one schema, so that the same feature code serves both."""
     retail = cleaning.retail_transactions(read_table(spark, data_dir, "invoice_lines"))
-    return retail.union(cleaning.grocery_transactions(read_checked(spark, data_dir, "grocery_lines", optional=["week_no"])))
+    grocery = cleaning.grocery_transactions(read_checked(spark, data_dir, "grocery_lines", optional=["week_no"]))
+    return retail.union(grocery)
 
 
 def land_receipts(spark: SparkSession, delivery_path: str, output_dir: str | None = None) -> DataFrame:

@@ -25,7 +25,9 @@ def shop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_customers(lines: DataFrame, windows: Windows, columns: Sequence[str]) -> DataFrame:
     """The chosen columns of each window's customers, with ``actual_clv`` and the VIP flag."""
-    return with_vip_flag(window_customers(lines, windows).select("window_id", "customer_id", *columns, "actual_clv"), WINDOW)
+    return with_vip_flag(
+        window_customers(lines, windows).select("window_id", "customer_id", *columns, "actual_clv"), WINDOW
+    )
 
 
 def backtest_customers(lines: DataFrame, windows: Windows, columns: Sequence[str]) -> DataFrame:
@@ -73,7 +75,9 @@ def context_customers(spark: SparkSession, data_dir: str, contexts: Sequence[str
 
 def grocery_window_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grocer's lines, scoped to each week-based backtest window."""
-    return snapshots.in_week_windows(cleaning.grocery_transactions(read_table(spark, data_dir, "grocery_lines"), "week_no"))
+    return snapshots.in_week_windows(
+        cleaning.grocery_transactions(read_table(spark, data_dir, "grocery_lines"), "week_no")
+    )
 
 
 def card_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +85,9 @@ def card_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_client_features(spark: SparkSession, data_dir: str, clients: DataFrame) -> DataFrame:
-    return loyalty.client_features(clients, card_receipts(spark, data_dir), read_table(spark, data_dir, "loyalty_members"))
+    return loyalty.client_features(
+        clients, card_receipts(spark, data_dir), read_table(spark, data_dir, "loyalty_members")
+    )
 
 
 def campaign_clients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,12 @@ def product_copurchase_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def grocery_copurchase_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which grocery products are bought together, over whole baskets and normalised by pair mass."""
     return taste.snapshot_graph(context_lines(spark, data_dir, ["grocery"]), "context").edges.selectExpr(
-        *("bigint(product_a) AS product_a", "bigint(product_b) AS product_b", "co_count"),
-        *("weight_a AS mass_a", "weight_b AS mass_b", "ppmi"),
+        "bigint(product_a) AS product_a",
+        "bigint(product_b) AS product_b",
+        "co_count",
+        "weight_a AS mass_a",
+        "weight_b AS mass_b",
+        "ppmi",
     )
 
 
@@ -39,7 +43,9 @@ def product_embeddings(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def embedding_table(embedding: Embedding) -> DataFrame:
-    return embedding.vectors.selectExpr("product_id AS stock_code", "n_baskets AS n_invoices", "embedding", "singular_values")
+    return embedding.vectors.selectExpr(
+        "product_id AS stock_code", "n_baskets AS n_invoices", "embedding", "singular_values"
+    )
 
 
 def profiles_reusing(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -65,14 +71,19 @@ def product_neighbours(spark: SparkSession, data_dir: str, output_dir: str | Non
     for side in ("id", "neighbour"):
         pairs = attach(pairs, texts._replace(rows=texts.rows.toDF(side, f"{side}_text")), [side], "left")
     return pairs.selectExpr(
-        *("id AS stock_code", "neighbour_rank", "coalesce(id_text, id) AS description"),
-        *("neighbour AS neighbour_code", "coalesce(neighbour_text, neighbour) AS neighbour_description", "cosine"),
+        "id AS stock_code",
+        "neighbour_rank",
+        "coalesce(id_text, id) AS description",
+        "neighbour AS neighbour_code",
+        "coalesce(neighbour_text, neighbour) AS neighbour_description",
+        "cosine",
     )
 
 
 def customer_taste_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish long-term and recent taste vectors per customer and window, and the drift between them."""
-    out, profiles = OutputFolder(spark, output_dir), materialize(taste.window_profiles(shop_lines(spark, data_dir), WINDOWS))
+    out = OutputFolder(spark, output_dir)
+    profiles = materialize(taste.window_profiles(shop_lines(spark, data_dir), WINDOWS))
     concurrently(
         spark,
         lambda: out.write_partitions("taste_profiles", profiles.hint("rebalance", "window_id"), "window_id"),
@@ -83,7 +94,8 @@ def customer_taste_profiles(spark: SparkSession, data_dir: str, output_dir: str
 
 def customer_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster customers by taste and by RFM; report how far the two agree and whether they separate future value."""
-    out, clustered = OutputFolder(spark, output_dir), clustered_customers(shop_lines(spark, data_dir), rfm.MEASURES)
+    out = OutputFolder(spark, output_dir)
+    clustered = clustered_customers(shop_lines(spark, data_dir), rfm.MEASURES)
     columns = ("customer_id", "taste", "rfm", "taste_cluster", "rfm_cluster")
     assignment, *_ = concurrently(
         spark,
@@ -96,7 +108,8 @@ def customer_clusters(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def taste_cluster_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe each taste cluster by its customers' value and its best-selling products."""
-    out, lines = OutputFolder(spark, output_dir), shop_lines(spark, data_dir)
+    out = OutputFolder(spark, output_dir)
+    lines = shop_lines(spark, data_dir)
     clustered = clustered_customers(lines, [*rfm.MEASURES, "active_months", "product_diversity"])
     profile, products, _ = concurrently(
         spark,
@@ -105,9 +118,13 @@ def taste_cluster_report(spark: SparkSession, data_dir: str, output_dir: str | N
         lambda: out.write_table("taste_assignment", clustered.select("customer_id", "taste", "taste_cluster")),
     )
     out.write_csv(cluster_profile=profile, cluster_top_products=products)
-    lists = products.groupBy("taste_cluster").agg(*named(top="sort_array(collect_list(struct(product_rank, description, spend)))"))
+    lists = products.groupBy("taste_cluster").agg(
+        *named(top="sort_array(collect_list(struct(product_rank, description, spend)))")
+    )
     return profile.join(F.broadcast(lists), "taste_cluster", "left").selectExpr(
-        *profile.columns, "coalesce(top.description, array()) AS top_products", "coalesce(top.spend, array()) AS top_spend"
+        *profile.columns,
+        "coalesce(top.description, array()) AS top_products",
+        "coalesce(top.spend, array()) AS top_spend",
     )
 
 
@@ -116,6 +133,8 @@ def clustered_customers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     customers, profiles = concurrently(
         lines.sparkSession,
         lambda: labelled_customers(lines, [LONG_WINDOW], columns),
-        lambda: materialize(taste.window_profiles(lines, [LONG_WINDOW]).selectExpr("customer_id", "taste_full AS taste")),
+        lambda: materialize(
+            taste.window_profiles(lines, [LONG_WINDOW]).selectExpr("customer_id", "taste_full AS taste")
+        ),
     )
     return materialize(clusters.with_clusters(customers.join(profiles, "customer_id")))

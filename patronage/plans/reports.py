@@ -64,7 +64,9 @@ def top_countries(spark: SparkSession, data_dir: str, count: int = 10) -> DataFr
     return sales.top_countries(revenue_by_country(spark, data_dir), count)
 
 
-def churn_candidates(spark: SparkSession, data_dir: str, output_dir: str | None = None, report_date: date | str = REPORT_DATE) -> DataFrame:
+def churn_candidates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, report_date: date | str = REPORT_DATE
+) -> DataFrame:
     """Customers silent for more than 90 days, by value tier and length of silence."""
     candidates = rfm.churn_candidates(rfm.customer_measures(shop_lines(spark, data_dir), report_date))
     OutputFolder(spark, output_dir).write_csv(churn_crosstab=rfm.churn_crosstab(candidates))
@@ -81,7 +83,9 @@ def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_activity(shop_lines(spark, data_dir))
 
 
-def rfm_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None, report_date: date | str = REPORT_DATE) -> DataFrame:
+def rfm_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, report_date: date | str = REPORT_DATE
+) -> DataFrame:
     """Score every customer by RFM quintiles and name their segment."""
     segmented = materialize(rfm.segments(rfm_metrics(spark, data_dir, report_date)))
     OutputFolder(spark, output_dir).write_csv(segment_summary=rfm.segment_summary(segmented))
@@ -93,12 +97,15 @@ def segment_summary(spark: SparkSession, data_dir: str, report_date: date | str
     return rfm.segment_summary(rfm.with_segments(rfm.customer_measures(shop_lines(spark, data_dir), report_date)))
 
 
-def rfm_grid_drilldown(spark: SparkSession, data_dir: str, output_dir: str | None = None, report_date: date | str = REPORT_DATE) -> DataFrame:
+def rfm_grid_drilldown(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, report_date: date | str = REPORT_DATE
+) -> DataFrame:
     """The recency by frequency grid with the 20 most valuable customers of each cell."""
     segmented = materialize(rfm.with_segments(rfm.customer_measures(shop_lines(spark, data_dir), report_date)))
     cells = rfm.grid_cells(segmented)
     OutputFolder(spark, output_dir).write_csv(
-        grid_customers=rfm.wide_grid(cells, "cell_customers"), grid_mean_monetary=rfm.wide_grid(cells, "cell_mean_monetary")
+        grid_customers=rfm.wide_grid(cells, "cell_customers"),
+        grid_mean_monetary=rfm.wide_grid(cells, "cell_mean_monetary"),
     )
     return rfm.grid_drilldown(segmented, cells)
 
@@ -113,7 +120,9 @@ def customer_spend_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.spend_histogram(shop_lines(spark, data_dir))
 
 
-def customer_systematic_sample(spark: SparkSession, data_dir: str, size: int = 1500, report_date: date | str = REPORT_DATE) -> DataFrame:
+def customer_systematic_sample(
+    spark: SparkSession, data_dir: str, size: int = 1500, report_date: date | str = REPORT_DATE
+) -> DataFrame:
     """An evenly spaced sample of segmented customers, small enough for a scatter plot."""
     segmented = rfm.with_segments(rfm.customer_measures(shop_lines(spark, data_dir), report_date))
     return rfm.systematic_sample(segmented.select("customer_id", *rfm.MEASURES, "rfm_segment"), size)
@@ -178,10 +187,19 @@ def headline_figures(out: OutputFolder) -> DataFrame:
         reports["churn_candidates"].agg(*named(n_churn_candidates="count(customer_id)")),
         reports["top_customers_monetary"].agg(*named(top100_pct="max(cumulative_pct)")),
         reports["monthly_active_customers"].agg(
-            *named(total_invoices="coalesce(sum(n_invoices), 0)", month_min="min(year_month)", month_max="max(year_month)")
+            *named(
+                total_invoices="coalesce(sum(n_invoices), 0)", month_min="min(year_month)", month_max="max(year_month)"
+            )
         ),
     )
     return figures.select(
-        *("total_revenue", "total_customers", "total_invoices", "avg_order_value", "retention_90d"),
-        *("n_churn_candidates", "top100_pct", "month_min", "month_max"),
+        "total_revenue",
+        "total_customers",
+        "total_invoices",
+        "avg_order_value",
+        "retention_90d",
+        "n_churn_candidates",
+        "top100_pct",
+        "month_min",
+        "month_max",
     )

@@ -15,7 +15,8 @@ def stream_basket_history(spark: SparkSession, data_dir: str, output_dir: str |
     A late line can raise a receipt's amount or move its time back, so a changed client is summed anew from their
     stored receipts.
     """
-    out, key = OutputFolder(spark, output_dir), ["client_id", "transaction_id"]
+    out = OutputFolder(spark, output_dir)
+    key = ["client_id", "transaction_id"]
     totals = loyalty.receipts(arriving(spark, data_dir, "loyalty_purchases")).select(
         *key, "receipt_time", "purchase_sum", "total_quantity", "n_lines"
     )
@@ -33,7 +34,8 @@ def stream_basket_history(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_campaign_response(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each arm's response rate with its Wilson interval after every batch of campaign outcomes."""
-    out, counts = OutputFolder(spark, output_dir), uplift.arm_counts(arriving(spark, data_dir, "campaign_outcomes"))
+    out = OutputFolder(spark, output_dir)
+    counts = uplift.arm_counts(arriving(spark, data_dir, "campaign_outcomes"))
     arms = UpsertTable(out, "arm_counts", ["treatment_flg"], dict(counts.dtypes))
 
     def publish(changed: DataFrame, batch_id: int) -> None:

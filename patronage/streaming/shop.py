@@ -20,8 +20,9 @@ _ALERT = {**_LAST_PURCHASE, "returned_on": "date"}
 
 
 def stream_clean_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append arriving lines to the clean table or, with their reason, to the rejects; return both tables' daily totals."""
-    out, lines = OutputFolder(spark, output_dir), arriving(spark, data_dir, "invoice_lines")
+    """Append arriving lines to the clean table or, with their reason, to the rejects; return daily totals."""
+    out = OutputFolder(spark, output_dir)
+    lines = arriving(spark, data_dir, "invoice_lines")
     kept, rejected = concurrently(
         spark,
         lambda: append_to(out, "streamed_clean_lines", cleaning.clean_lines(lines)),
@@ -38,9 +39,16 @@ def stream_customer_rfm(spark: SparkSession, data_dir: str, output_dir: str | No
     lines = _clean_arrivals(spark, data_dir)
     amounts = lines.selectExpr("customer_id", "total_price", "cast(invoice_date AS date) AS day")
     totals = stack([amounts, first_sightings(lines.select("customer_id", "invoice"))]).groupBy("customer_id").agg(
-        *named(frequency="count(invoice)", monetary=cents("sum(total_price)"), first_purchase="min(day)", last_purchase="max(day)")
+        *named(
+            frequency="count(invoice)",
+            monetary=cents("sum(total_price)"),
+            first_purchase="min(day)",
+            last_purchase="max(day)",
+        )
+    )
+    customers = totals.selectExpr(
+        "customer_id", f"{rfm.recency_on(rfm.REPORT_DATE)} AS recency", "* EXCEPT (customer_id)"
     )
-    customers = totals.selectExpr("customer_id", f"{rfm.recency_on(rfm.REPORT_DATE)} AS recency", "* EXCEPT (customer_id)")
     return _maintained(OutputFolder(spark, output_dir), "customer_rfm", "customer_id", customers)
 
 
@@ -60,7 +68,7 @@ def stream_monthly_activity(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def stream_churn_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raise an alert after more than 90 silent days, close it on return, and withdraw it if a late line fills the gap."""
+    """Raise an alert after over 90 silent days, close it on return, and withdraw it if a late line fills the gap."""
     out = OutputFolder(spark, output_dir)
     last_purchases = UpsertTable(out, "last_purchases", ["customer_id"], _LAST_PURCHASE)
     alerts = UpsertTable(out, "churn_alerts", list(_LAST_PURCHASE), _ALERT)

@@ -10,7 +10,19 @@ from patronage.sources.tables import MissingInput
 from tests.support import arrow_table, assert_matches_sql, deliver, order_line, published
 
 # Made-up descriptions that CSV handling tends to damage.
-AWKWARD_TEXTS = [None, "", " padded ", 'a "b", c', "back\\slash\\", "two\nlines", "two\r\nlines", "\\N", "null", "茶碗", '"']
+AWKWARD_TEXTS = [
+    None,
+    "",
+    " padded ",
+    'a "b", c',
+    "back\\slash\\",
+    "two\nlines",
+    "two\r\nlines",
+    "\\N",
+    "null",
+    "茶碗",
+    '"',
+]
 
 
 def sheet_of(spark, lines):
@@ -19,7 +31,9 @@ def sheet_of(spark, lines):
 
 def test_sheets_survive_the_trip_through_csv(spark, tmp_path):
     lines = [
-        order_line(1, "007", "2010-10-17 00:30:00.000123", 0.1, line_no=number, description=text, sheet_name=f"s{number % 2}")
+        order_line(
+            1, "007", "2010-10-17 00:30:00.000123", 0.1, line_no=number, description=text, sheet_name=f"s{number % 2}"
+        )
         for number, text in enumerate(AWKWARD_TEXTS)
     ]
     delivered = sheet_of(spark, [*lines, order_line(None, "guest", "2010-01-01")])
@@ -27,9 +41,13 @@ def test_sheets_survive_the_trip_through_csv(spark, tmp_path):
     untidy.write.options(**CSV_OPTIONS).partitionBy("sheet_name").csv(str(tmp_path / "sheets"))
 
     for _ in range(2):
-        stored = ingest.ingest_order_sheets(spark, str(tmp_path / "sheets"), tmp_path / "out").orderBy("line_no").collect()
+        stored = ingest.ingest_order_sheets(
+            spark, str(tmp_path / "sheets"), tmp_path / "out"
+        ).orderBy("line_no").collect()
         assert [line.description for line in stored] == AWKWARD_TEXTS
-    assert {(line.invoice, line.invoice_date, line.total_price) for line in stored} == {("007", lines[0]["invoice_date"], 0.1)}
+    assert {
+        (line.invoice, line.invoice_date, line.total_price) for line in stored
+    } == {("007", lines[0]["invoice_date"], 0.1)}
     metadata = published(tmp_path / "out", "clean_lines_metadata").iloc[0]
     assert (metadata.n_raw_lines, metadata.n_lines, metadata.n_customers) == (len(lines) + 1, len(lines), 1)
 
@@ -62,7 +80,11 @@ def test_receipts_land_with_text_ids_and_nulls_for_unreadable_values(spark, tmp_
     lines = ["007,1e3,yesterday,NaN,,,,12.5,two,s", "007,1e3,2021-03-01 10:00:00,,,,,10,3,s"]
     (tmp_path / "lines.csv.gz").write_bytes(receipt_file(lines))
     (receipt,) = ingest.land_receipts(spark, str(tmp_path / "lines.csv.gz")).collect()
-    assert (receipt.client_id, receipt.transaction_id, str(receipt.receipt_time)) == ("007", "1e3", "2021-03-01 10:00:00")
+    assert (
+        receipt.client_id,
+        receipt.transaction_id,
+        str(receipt.receipt_time),
+    ) == ("007", "1e3", "2021-03-01 10:00:00")
     assert (receipt.purchase_sum, receipt.regular_points_received, receipt.total_quantity) == (12.5, None, 3)
 
 
@@ -80,7 +102,12 @@ def test_grocery_csv_is_read_whatever_the_case_of_its_headers(spark, tmp_path):
     header = "HOUSEHOLD_KEY,Basket_Id,DAY_NO,PRODUCT_ID,QUANTITY,SALES_VALUE"
     (tmp_path / "grocery_lines.csv").write_text(f"{header}\n1,20,31,300,many,-2.5\nnobody,21,31,300,1,1\n")
     (line,) = ingest.normalized_transactions(spark, str(tmp_path)).collect()
-    assert (line.basket_id, str(line.purchase_time), line.quantity, line.revenue) == ("20", "2000-02-01 00:00:00", None, -2.5)
+    assert (
+        line.basket_id,
+        str(line.purchase_time),
+        line.quantity,
+        line.revenue,
+    ) == ("20", "2000-02-01 00:00:00", None, -2.5)
     with pytest.raises(MissingInput, match="week_no"):
         audits.grocery_audit(spark, str(tmp_path))
 
@@ -102,12 +129,23 @@ def test_audits_do_without_optional_tables_and_record_their_reasons(spark, tmp_p
 
 
 def test_a_rejected_upload_says_why_and_stops_no_other(spark, tmp_path):
-    files = {1: ["customer,qty,price,date", "a,1,2,2020-01-01"], 2: ["qty,date", "1,2020-01-01"], 3: ["customer,qty,price,date"]}
-    lines = [{"upload_id": key, "line_no": no, "line_text": text} for key in files for no, text in enumerate(files[key])]
+    files = {
+        1: ["customer,qty,price,date", "a,1,2,2020-01-01"],
+        2: ["qty,date", "1,2020-01-01"],
+        3: ["customer,qty,price,date"],
+    }
+    lines = [
+        {"upload_id": key, "line_no": no, "line_text": text} for key in files for no, text in enumerate(files[key])
+    ]
     folder = deliver(tmp_path, "order_uploads", [*lines, {"upload_id": 4, "line_no": 1, "line_text": "a"}])
     assert [line.upload_id for line in uploads.order_upload_ingest(spark, folder, tmp_path / "out").collect()] == [1]
     report = published(tmp_path / "out", "order_upload_report").sort_values("upload_id")
-    assert report.reason.fillna("").tolist() == ["", "missing columns: price, customer", "no valid lines", "no header line"]
+    assert report.reason.fillna("").tolist() == [
+        "",
+        "missing columns: price, customer",
+        "no valid lines",
+        "no header line",
+    ]
 
 
 def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):

@@ -37,7 +37,9 @@ def outputs(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, tables, outputs, request):
-    selected = (item for item in request.session.items if item.module is request.module and "result" in item.fixturenames)
+    selected = (
+        item for item in request.session.items if item.module is request.module and "result" in item.fixturenames
+    )
     available, names = jobs(), [item.callspec.params["name"] for item in selected]
     # The longest jobs are tested last, so starting from the end keeps the threads busy.
     return run_together(
@@ -110,7 +112,9 @@ def test_shuffling_recency_hurts_more_than_shuffling_the_country(result, output)
     importance = result.set_index("feature")
     assert sorted(importance.importance_rank) == list(range(1, 24))
     assert importance.importance_mean["recency"] > max(importance.importance_mean["is_uk"], 0)
-    assert np.allclose(importance.baseline_gini, norm_gini(output("unshuffled_forecasts"), "predicted_clv", "actual_clv"))
+    assert np.allclose(
+        importance.baseline_gini, norm_gini(output("unshuffled_forecasts"), "predicted_clv", "actual_clv")
+    )
     assert np.allclose(np.stack(importance.drops).std(axis=1), importance.importance_std)
 
 
@@ -165,7 +169,9 @@ def test_cluster_report_follows_from_its_assignment(result, output, tables, cust
     assert np.allclose(report.median_clv, members.actual_clv.median())
     lines = stated(tables, "clean_lines").query("invoice_date < '2011-06-01'").astype({"revenue": float})
     for cluster, own in lines.merge(assignment).groupby("taste_cluster"):
-        assert list(report.top_products[cluster]) == list(own.groupby("description").revenue.sum().round(2).nlargest(5).index)
+        assert list(report.top_products[cluster]) == list(
+            own.groupby("description").revenue.sum().round(2).nlargest(5).index
+        )
 
 
 @job("cluster_campaign_plan")
@@ -239,8 +245,13 @@ def test_a_failing_model_is_recorded_and_the_others_go_on(spark, monkeypatch):
     monkeypatch.setattr(suite, "fit_forest", broken)
     monkeypatch.setattr(suite, "fit_boosted", broken)
     rows = spark.range(40).selectExpr(
-        *("1 AS group", "id AS customer_id", "id % 5 AS recency", "id % 3 AS frequency", "double(id) AS monetary"),
-        *("double(id % 7) AS actual_clv", "if(id < 8, 'test', 'fit') AS fold"),
+        "1 AS group",
+        "id AS customer_id",
+        "id % 5 AS recency",
+        "id % 3 AS frequency",
+        "double(id) AS monetary",
+        "double(id % 7) AS actual_clv",
+        "if(id < 8, 'test', 'fit') AS fold",
     )
     outcome = suite.run_suite(rows, "group", ["monetary"], "recency")
     predicted = pandas_of(outcome.predictions).groupby("model_name").prediction.count()

@@ -76,7 +76,9 @@ def opposite_groups(spark):
     x, sign = random.random((8000, 3)), np.repeat([1, -1], 4000)
     signal = 4 * sign * x[:, 0] * (x[:, 1] > 0.5)
     bought = random.random(8000) < sigmoid(signal)
-    rows = frame_of(spark, sign=sign, a=x[:, 0], b=x[:, 1], c=x[:, 2], y=signal + random.normal(size=8000), bought=bought)
+    rows = frame_of(
+        spark, sign=sign, a=x[:, 0], b=x[:, 1], c=x[:, 2], y=signal + random.normal(size=8000), bought=bought
+    )
     unseen = random.random((2000, 3))
     return rows.selectExpr("*", "customer_id % 7 = 0 AS held_back"), unseen, 4 * unseen[:, 0] * (unseen[:, 1] > 0.5)
 
@@ -157,7 +159,9 @@ def test_repeat_purchase_fits_are_maxima_and_forecast_simulated_customers(spark)
     expected = model(np.column_stack([repeats, span, np.full(3000, age), values]))[:, 0]
     assert expected.sum() == pytest.approx(((times > age) & (times <= age + horizon)).sum(), rel=0.08)
     giant = model(np.array([[5e6, age, age, 20.0], [5e6, 1, age, 20.0]]))
-    assert giant[:, 0] == pytest.approx([5e6 * horizon / age, 0], rel=0.3) and giant[:, 1] == pytest.approx(20, rel=1e-3)
+    assert giant[:, 0] == pytest.approx(
+        [5e6 * horizon / age, 0], rel=0.3
+    ) and giant[:, 1] == pytest.approx(20, rel=1e-3)
 
 
 @pytest.mark.parametrize(
@@ -196,7 +200,9 @@ def test_shapley_values_equal_the_definition():
     for customer, (output, base_value, *attributions) in zip(customers, Explainer.of(model, counts, 4)(customers)):
         expected = np.zeros(4)
         for order in itertools.permutations(range(4)):
-            worth = [model(np.where(np.isin(range(4), order[:known]), customer, background)).mean() for known in range(5)]
+            worth = [
+                model(np.where(np.isin(range(4), order[:known]), customer, background)).mean() for known in range(5)
+            ]
             expected[list(order)] += np.diff(worth) / 24
         assert attributions == pytest.approx(expected) and attributions[3] == 0
         assert base_value + sum(attributions) == pytest.approx(output)

@@ -76,7 +76,9 @@ def test_neighbours_equal_brute_force(spark, set_limit, size, cell):
     random = np.random.default_rng(4)
     vectors = unit_rows(3 * random.normal(size=(6, 8))[random.integers(0, 6, size)] + random.normal(size=(size, 8)))
     vectors[::3] = vectors[0]
-    rows = spark.createDataFrame([(f"p{no:03}", vector.tolist()) for no, vector in enumerate(vectors)], ["id", "vector"])
+    rows = spark.createDataFrame(
+        [(f"p{no:03}", vector.tolist()) for no, vector in enumerate(vectors)], ["id", "vector"]
+    )
     found = pandas_of(nearest_neighbours(rows), "id", "neighbour_rank")
 
     cosines = (vectors @ vectors.T).round(12) - 9 * np.eye(size)

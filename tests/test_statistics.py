@@ -50,7 +50,9 @@ def test_group_tests_equal_their_textbook_formulas(spark):
     means = table.groupby("segment").value.transform("mean")
     f_stat = (((means - table.value.mean()) ** 2).sum() / 2) / (((table.value - means) ** 2).sum() / 57)
     ranks, ties = table.value.rank().groupby(table.segment), table.value.value_counts()
-    h_stat = (12 / (60 * 61) * (ranks.sum() ** 2 / ranks.size()).sum() - 3 * 61) / (1 - (ties**3 - ties).sum() / (60**3 - 60))
+    h_stat = (
+        12 / (60 * 61) * (ranks.sum() ** 2 / ranks.size()).sum() - 3 * 61
+    ) / (1 - (ties**3 - ties).sum() / (60**3 - 60))
     assert result[3:] == pytest.approx((f_stat, f_tail(f_stat, 2, 57), h_stat, chi_square_tail(h_stat, 2)))
     assert undefined[3:] == (None,) * 4
 
@@ -74,7 +76,9 @@ def test_resample_counts_are_poisson_and_independent():
 def resamples_of(rows, key, count):
     """The resamples that the operators never form, written out with their copies."""
     table = pandas_of(rows.selectExpr("*", f"xxhash64({key}) AS seed"))
-    return [table.loc[table.index.repeat(copies.astype(int))] for copies in resample_weights(table.seed.to_numpy(), count)]
+    return [
+        table.loc[table.index.repeat(copies.astype(int))] for copies in resample_weights(table.seed.to_numpy(), count)
+    ]
 
 
 @pytest.fixture
@@ -101,12 +105,16 @@ def test_resampled_ranking_metrics_equal_written_out_resamples(forecasts):
         top = best_first.head(n // 20)
         assert metrics.norm_gini == pytest.approx(norm_gini(resample, "forecast", "actual"))
         assert metrics.capture_20 == pytest.approx(100 * best_first.actual.head(n // 5).sum() / resample.actual.sum())
-        assert metrics.top5_mape == pytest.approx((2 * (top.actual - top.forecast).abs() / (top.actual + top.forecast)).mean())
+        assert metrics.top5_mape == pytest.approx(
+            (2 * (top.actual - top.forecast).abs() / (top.actual + top.forecast)).mean()
+        )
 
 
 def test_paired_differences_use_the_same_customers_and_draws(forecasts):
     twin = forecasts.where("customer_id >= 10").selectExpr("*", "'twin' AS model_name")
-    (test,) = bootstrap.gini_differences(twin.union(forecasts.selectExpr("*", "'own'")), ["window_id"], "own", ["twin"], 50).collect()
+    (test,) = bootstrap.gini_differences(
+        twin.union(forecasts.selectExpr("*", "'own'")), ["window_id"], "own", ["twin"], 50
+    ).collect()
     assert (test.n, test.difference, test.boot_std, test.p_not_better) == pytest.approx((140, 0, 0, 1), abs=1e-12)
 
 
@@ -129,14 +137,18 @@ def test_resampled_qini_areas_equal_written_out_resamples(trial):
 
 
 def test_profit_intervals_equal_written_out_resamples(trial):
-    scored = trial.selectExpr("*", "'value' AS policy", "client_id + 1 AS policy_rank", "120L AS n", "fine AS client_value")
+    scored = trial.selectExpr(
+        "*", "'value' AS policy", "client_id + 1 AS policy_rank", "120L AS n", "fine AS client_value"
+    )
     profits = []
     for resample in resamples_of(scored, "client_id", 40):
         top = resample.sort_values("policy_rank").head(len(resample) // 5)
         means = (top.target_flg * top.client_value).groupby(top.treatment_flg.to_numpy()).mean()
         profits.append(24 * (means[1] - means[0] - 100))
     (found,) = bootstrap.profit_intervals(scored, rates=[20], resamples=40).collect()
-    assert (found.boot_mean, found.ci_low, found.ci_high) == pytest.approx((np.mean(profits), *np.percentile(profits, [2.5, 97.5])))
+    assert (found.boot_mean, found.ci_low, found.ci_high) == pytest.approx(
+        (np.mean(profits), *np.percentile(profits, [2.5, 97.5]))
+    )
 
 
 def test_sketched_counts_are_close_at_every_grain(spark, data_root):
@@ -144,7 +156,9 @@ def test_sketched_counts_are_close_at_every_grain(spark, data_root):
     found = pandas_of(reports.approx_distinct_activity(spark, str(data_root / "sf0.01")))
     grains = {"month_country": ["year_month", "country"], "month": ["year_month"], "country": ["country"], "total": []}
     for grain, keys in grains.items():
-        groups, estimates = lines.assign(grain=grain).groupby(["grain", *keys]), found[found.grain == grain].sort_values(keys)
+        groups, estimates = lines.assign(grain=grain).groupby(["grain", *keys]), found[
+            found.grain == grain
+        ].sort_values(keys)
         assert estimates.n_lines.tolist() == groups.size().tolist()
         for name, column in (("customers", "customer_id"), ("invoices", "invoice"), ("products", "stock_code")):
             assert estimates[f"approx_{name}"].tolist() == pytest.approx(groups[column].nunique().tolist(), rel=0.03)

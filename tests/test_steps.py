@@ -34,7 +34,10 @@ def test_a_restart_resumes_at_the_failed_step(spark, tmp_path):
 def test_optional_failures_selection_and_missing_inputs(spark, tmp_path):
     out = OutputFolder(spark, tmp_path)
     steps = [Step("shaky", fail, optional=True), Step("base", lambda: spark.range(2)), Step("top", fail, ["shaky"])]
-    assert progress(run_steps(out, steps, only=["shaky", "base"])) == [("shaky", "failed", 1, None), ("base", "ok", 1, 2)]
+    assert progress(run_steps(out, steps, only=["shaky", "base"])) == [
+        ("shaky", "failed", 1, None),
+        ("base", "ok", 1, 2),
+    ]
     assert progress(run_steps(out, steps, only=["base"], rebuild=True)) == [("base", "ok", 2, 2)]
     with pytest.raises(MissingInput, match="top needs the output of shaky"):
         run_steps(out, steps, only=["top"])
@@ -45,7 +48,9 @@ def test_a_window_merged_again_replaces_only_its_own_rows(spark, tmp_path):
     for customer, windows in ((1, WINDOWS[:2]), (2, WINDOWS[1:2])):
         folder = deliver(tmp_path, "invoice_lines", [order_line(customer, "1", "2010-05-05")])
         backtests.merge_windows(out, shop_lines(spark, folder), windows)
-    assert sorted(backtests.stored_windows(out).select("window_id", "customer_id").collect()) == [(1, 1), (2, 1), (2, 2)]
+    assert (
+        sorted(backtests.stored_windows(out).select("window_id", "customer_id").collect()) == [(1, 1), (2, 1), (2, 2)]
+    )
 
 
 def test_the_command_line_runs_a_job_with_parameters(spark, data_root, tmp_path):
