@@ -14,6 +14,7 @@ from patronage import plans, streaming
 from patronage.sources.outputs import OutputFolder
 
 _HELPER_MODULES = ("inputs", "arrivals")
+_LIST_PARAMETERS = {"contexts", "only"}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -51,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         default=[],
         type=_setting,
         metavar="NAME=VALUE",
-        help="a job parameter, as JSON or plain text",
+        help="a job parameter; lists are separated by commas",
     )
     arguments = parser.parse_args(argv)
 
@@ -61,6 +62,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     if unknown:
         parser.error(f"{arguments.job} has no parameter {', '.join(sorted(unknown))}")
 
+    for name in _LIST_PARAMETERS & settings.keys():
+        settings[name] = settings[name].split(",") if isinstance(settings[name], str) else settings[name]
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("patronage").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"patronage {arguments.job}").getOrCreate()

@@ -17,6 +17,7 @@ from patronage.models.blocks import Block, Blocks, Fitted, with_predictions
 from patronage.operators.combine import attach, small_table
 from patronage.operators.graph import Graph
 from patronage.runtime import BROADCAST_BYTES, materialize
+from patronage.sources.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
 
@@ -153,6 +154,7 @@ def _solve_by_join(edges: DataFrame, by: str, sizes: Mapping[Hashable, int]) ->
         matrix = block.matrix(entries)
         return matrix.T @ matrix
 
+    scratch = OutputFolder(edges.sparkSession)
     nodes = edges.selectExpr(by, "node_a AS node").distinct()
     known = nodes.selectExpr("*", f"concat({nothing}, {noise}, {nothing}) AS known")
     for _ in range(_MAX_PASSES):
@@ -161,7 +163,8 @@ def _solve_by_join(edges: DataFrame, by: str, sizes: Mapping[Hashable, int]) ->
         )
         products = attach(edges, directions, [by, "node_b"]).withColumnRenamed("node_a", "node")
         joined = known.join(products.groupBy(by, "node").agg(*named(image=summed)), [by, "node"])
-        states = materialize(joined.selectExpr(by, "node", "concat(known, image) AS state"))
+        # A checkpoint would inherit the join's size estimate, which would then be squared with every pass.
+        states = scratch.write_table("states", joined.selectExpr(by, "node", "concat(known, image) AS state"))
         with Blocks(states, by, "node", entries) as blocks:
             steps = {
                 scope: _advance(gram, _rank(sizes[scope])) for scope, gram in blocks.reduce(inner_products).items()

@@ -9,13 +9,13 @@ from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from patronage.functions.expressions import named
 
 
 class Limit(NamedTuple):
-    """A size at which an operator changes strategy. Limits shape plans, never results."""
+    """A size at which an operator changes strategy. Limits shape plans, not exact results."""
 
     key: str
     default: int
@@ -59,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> Stored:
     """Materialize the rows and measure them in the same pass."""
-    width = " + ".join(_field_bytes(field) for field in rows.schema)
+    width = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
     seen = Observation()
     kept = materialize(rows.observe(seen, *named(n_rows="count(*)", n_bytes=f"sum({width})")))
     measured = seen.get
@@ -73,9 +73,8 @@ def is_large(rows: DataFrame) -> bool:
 
 
 def spread(scanned: DataFrame) -> DataFrame:
-    """Before costly work per row: repartition a scan only if it has too few splits to occupy the cores."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+    """Before costly work per row: repartition a scan that is too small to be split over the cores by itself."""
+    return scanned if is_large(scanned) else scanned.repartition(scanned.sparkSession.sparkContext.defaultParallelism)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -85,9 +84,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [future.result() for future in futures]
 
 
-def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return f"8L + coalesce(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"8L + 8L * coalesce(array_size(`{field.name}`), 0)"
+def _bytes_of(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        return " + ".join(["8L", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType):
+        return f"8L + 8L * coalesce(array_size({value}), 0)"
     return "8L"

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob pattern."""
-    escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder.rstrip("/"))
+    escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder).rstrip("/"))
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{escaped}/{pattern}")
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return sorted(status.getPath().toString() for status in matches or ())

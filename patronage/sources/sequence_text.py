@@ -18,12 +18,11 @@ def parse_cells(exports: DataFrame) -> DataFrame:
     # Decimals keep counts beyond 2^53 exact; the double only screens out extreme exponents.
     size = "abs(double(item))"
     truncated = f"CASE WHEN {size} < 0.5 THEN 0L WHEN {size} < 1e19 THEN try_cast(item::decimal(38, 18) AS bigint) END"
-    numbers = (
-        named(
-            revenue=f"cast({_items('revenue_text', _WRAPPED_OR_NOT)} AS array<double>)",
-            frequency=f"transform({_items('frequency_text', _NUMBER)}, item -> {count})",
-            aov=f"cast({_items('aov_text', _WRAPPED_OR_NOT)} AS array<double>)",
-        )
+    count = f"coalesce(try_cast(item AS bigint), {truncated})"
+    numbers = named(
+        revenue=f"cast({_items('revenue_text', _WRAPPED_OR_NOT)} AS array<double>)",
+        frequency=f"transform({_items('frequency_text', _NUMBER)}, item -> {count})",
+        aov=f"cast({_items('aov_text', _WRAPPED_OR_NOT)} AS array<double>)",
     )
     in_range = {name: f"if(exists({name}, x -> {finite('double(x)')} IS NULL), NULL, {name})" for name in MEASURES}
     return spread(exports).select("customer_id", *numbers).select("customer_id", *named(**in_range))
