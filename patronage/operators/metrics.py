@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.expressions import array_of, has_spread, named, ratio_or_zero, stacked, struct_of, top_count
+from patronage.functions.expressions import array_of, has_spread, named, ratio_or_zero, struct_of, top_count
 from patronage.operators.combine import attach
-from patronage.operators.ordering import Order, at_level, quantile_group, quantiles, ranked, running
+from patronage.operators.ordering import Order, at_level, column_quantiles, quantile_group, ranked, running
 from patronage.operators.splits import VIP_LEVEL
 from patronage.runtime import materialize
 
@@ -113,14 +113,11 @@ def across_windows(metrics: DataFrame, by: Sequence[str], names: Sequence[str] =
 def threshold_metrics(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Precision, capture and lift when everyone at or above the 90th percentile is picked, ties together."""
     rows = materialize(forecasts.select(*by, "customer_id", "forecast", "actual"))
-    sides = ("forecast", "actual")
-    values = rows.select(*by, stacked("side", "value", {side: side for side in sides}))
-    cuts = quantiles(values, "value", {"cut": at_level(VIP_LEVEL)}, [*by, "side"])
-    per_side = {f"{side}_threshold": f"max(cut) FILTER (WHERE side = '{side}')" for side in sides}
-    flagged = attach(rows, cuts.groupBy(*by).agg(*named(**per_side)), by).selectExpr(
+    sides = {"forecast_threshold": "forecast", "actual_threshold": "actual"}
+    flagged = attach(rows, column_quantiles(rows, sides, at_level(VIP_LEVEL), by), by).selectExpr(
         "*", "forecast >= forecast_threshold AS selected", "actual >= actual_threshold AS vip"
     )
-    return flagged.groupBy(*by, *per_side).agg(
+    return flagged.groupBy(*by, *sides).agg(
         *named(
             n_selected="count_if(selected)",
             n_vip="count_if(vip)",

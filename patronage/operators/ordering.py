@@ -1,17 +1,17 @@
 """Ranks, running sums and exact quantiles that never put a large group into one task.
 
 A plain window holds each group, or the whole table, in one task. Here rows are counted and then range-partitioned
-by group and order into slices of bounded size. Windows run within a slice, and each slice adds the totals of the
+by group and order into slices of bounded size. Work is done within a slice, and each slice adds the totals of the
 slices before it. The slices are checkpointed, so their sampled boundaries stay fixed if an executor is lost.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from patronage.functions.expressions import named
+from patronage.functions.expressions import named, stacked
 from patronage.operators.combine import attach
 from patronage.runtime import ROWS_PER_TASK, Stored, materialize, store
 
@@ -32,13 +32,9 @@ def ranked(
     stored = store(rows)
     slices, result = _slice_count(stored), stored.rows
     for name, order in orders.items():
-        sliced = _sliced(result.drop("n"), slices, [*by, *order])
-        result = _numbered(sliced, slices, by, order, name)
+        result = _numbered(result.drop("n"), slices, by, order, name)
         if ties and name in ties:
-            result = _accumulate(result, sliced, slices, [*by, ties[name]], order, {"_tie": "1L"})
-            last = f"{name} - _tie + _tie_total"
-            result = result.selectExpr("*", f"{last} AS last_{name}", f"{last} - (_tie_total - 1) / 2 AS mid_{name}")
-        result = result.drop("_slice", "_row", "_tie", "_tie_total")
+            result = _with_tie_ranks(result, slices, [*by, ties[name]], name)
     return result
 
 
@@ -46,12 +42,23 @@ def running(rows: DataFrame, order: Order, sums: Mapping[str, str], by: Sequence
     """Add, per entry of ``sums``, the group's sum through each row as ``<name>`` and overall as ``<name>_total``."""
     stored = store(rows)
     slices = _slice_count(stored)
-    sliced = _sliced(stored.rows, slices, [*by, *order])
-    return _accumulate(sliced, sliced, slices, by, order, sums).drop("_slice", "_row")
+    pieces = _pieces(stored.rows, slices, by, order)
+    so_far = {name: F.expr(f"sum({term})").over(_within(order, Window.currentRow)) for name, term in sums.items()}
+    if slices == 1:
+        totals = {f"{name}_total": F.expr(f"sum({term})").over(_within(order)) for name, term in sums.items()}
+        return pieces.withColumns(so_far | totals).drop("_piece")
+    return pieces.join(_offsets(pieces, by, sums), "_piece").select(
+        *rows.columns,
+        *((F.col(f"{name}_before") + in_piece).alias(name) for name, in_piece in so_far.items()),
+        *(f"{name}_total" for name in sums),
+    )
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each group. Spark trims groups before the shuffle, so hot ones stay small."""
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = ranked(rows, {rank: order}, by).where(f"{rank} <= {count}")
+        return numbered.select(*rows.columns, F.col(rank).cast("int"))
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(rank, position).where(f"{rank} <= {count}")
 
@@ -80,6 +87,15 @@ def quantiles(rows: DataFrame, value: str, positions: Mapping[str, str], by: Seq
     return through.groupBy(*by).agg(*named(**{name: interpolated(at) for name, at in positions.items()}))
 
 
+def column_quantiles(
+    rows: DataFrame, values: Mapping[str, str], position: str = MEDIAN, by: Sequence[str] = ()
+) -> DataFrame:
+    """The same order statistic of several expressions, from one ordering; the result has a column for each."""
+    long = rows.select(*by, stacked("_column", "_number", {name: f"double({sql})" for name, sql in values.items()}))
+    cuts = quantiles(long, "_number", {"_cut": position}, [*by, "_column"])
+    return cuts.groupBy(*by).agg(*named(**{name: f"max(_cut) FILTER (WHERE _column = '{name}')" for name in values}))
+
+
 def equal_group(rank: str, groups: int) -> str:
     """SQL's NTILE from a rank and ``n``: groups as equal as possible, larger groups first."""
     size, larger = f"(n div {groups})", f"(n % {groups})"
@@ -98,60 +114,54 @@ def _slice_count(stored: Stored) -> int:
     return max(min(wanted, spark.sparkContext.defaultParallelism), math.ceil(wanted / _SLICE_GROWTH))
 
 
-def _sliced(rows: DataFrame, slices: int, order: Order) -> DataFrame:
+def _pieces(rows: DataFrame, slices: int, by: Sequence[str], order: Order) -> DataFrame:
+    """Add ``_piece``, which names one group's rows in one slice. As a struct it also matches on null group values."""
+    piece = F.struct("_slice", *by).alias("_piece")
     if slices == 1:
-        return rows.coalesce(slices).withColumn("_slice", F.spark_partition_id())
-    ordered = rows.repartitionByRange(slices, *order).sortWithinPartitions(*order)
-    return materialize(
-        ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row")
-    )
+        return rows.coalesce(slices).withColumn("_slice", F.spark_partition_id()).select(*rows.columns, piece)
+    ordered = rows.repartitionByRange(slices, *by, *order).sortWithinPartitions(*by, *order)
+    placed = ordered.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    return materialize(placed).select(*rows.columns, "_row", piece)
 
 
-def _piece(by: Sequence[str]) -> Column:
-    """One group's rows in one slice. As a struct it is a join key that also matches on null group values."""
-    return F.struct("_slice", *by).alias("_piece")
+def _within(order: Order, end: int = Window.unboundedFollowing) -> WindowSpec:
+    return Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
 
 
-def _offsets(sliced: DataFrame, by: Sequence[str], sums: Mapping[str, str], **figures: str) -> DataFrame:
+def _offsets(pieces: DataFrame, by: Sequence[str], sums: Mapping[str, str], **figures: str) -> DataFrame:
     """Per piece, each sum over the group's earlier pieces and over all of them; a group has one row per slice."""
     group = Window.partitionBy(*(f"_piece.{key}" for key in by))
     earlier = group.orderBy("_piece._slice").rowsBetween(Window.unboundedPreceding, -1)
-    totals = sliced.groupBy(_piece(by)).agg(*named(**{name: f"sum({term})" for name, term in sums.items()}, **figures))
+    totals = pieces.groupBy("_piece").agg(*named(**{name: f"sum({term})" for name, term in sums.items()}, **figures))
     return totals.select(
         "_piece",
         *figures,
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in sums),
+        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_before") for name in sums),
         *(F.sum(name).over(group).alias(f"{name}_total") for name in sums),
     )
 
 
-def _numbered(sliced: DataFrame, slices: int, by: Sequence[str], order: Order, name: str) -> DataFrame:
+def _numbered(rows: DataFrame, slices: int, by: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add ranks and ``n``. Sorted slices already number their rows, so ranks need no second shuffle."""
+    pieces = _pieces(rows, slices, by, order)
     if slices == 1:
-        return _accumulate(sliced, sliced, slices, by, order, {name: "1L"}).withColumnRenamed(f"{name}_total", "n")
-    offsets = _offsets(sliced, by, {"_size": "1L"}, _first_row="min(_row)")
-    return attach(sliced.select("*", _piece(by)), offsets, ["_piece"]).select(
-        *sliced.columns, *named(**{name: "_before__size + _row - _first_row + 1"}, n="_size_total")
-    )
+        rank, size = (F.count("*").over(_within(order, end)) for end in (Window.currentRow, Window.unboundedFollowing))
+        return pieces.select(*rows.columns, rank.alias(name), size.alias("n"))
+    placed = attach(pieces, _offsets(pieces, by, {"_size": "1L"}, _first_row="min(_row)"), ["_piece"])
+    return placed.selectExpr(*rows.columns, f"_size_before + _row - _first_row + 1 AS {name}", "_size_total AS n")
 
 
-def _accumulate(
-    rows: DataFrame, sliced: DataFrame, slices: int, by: Sequence[str], order: Order, sums: Mapping[str, str]
-) -> DataFrame:
-    """Add running sums to ``rows``, which are the rows of ``sliced`` with any columns added since."""
-    within = Window.partitionBy("_piece").orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {name: F.expr(f"sum({term})") for name, term in sums.items()}
-    pieces = rows.select("*", _piece(by))
+def _with_tie_ranks(numbered: DataFrame, slices: int, equal: Sequence[str], name: str) -> DataFrame:
+    """Across slices, only the values that occur more than once are looked up."""
+    keyed = numbered.withColumn("_tie", F.struct(*equal))
     if slices == 1:
-        whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return pieces.select(
-            *rows.columns,
-            *(total.over(so_far).alias(name) for name, total in totals.items()),
-            *(total.over(whole).alias(f"{name}_total") for name, total in totals.items()),
-        )
-    return pieces.join(_offsets(sliced, by, sums), "_piece").select(
-        *rows.columns,
-        *((total.over(so_far) + F.col(f"_before_{name}")).alias(name) for name, total in totals.items()),
-        *(f"{name}_total" for name in sums),
+        tie = Window.partitionBy("_tie")
+        spans = keyed.withColumns({"_first": F.min(name).over(tie), "_last": F.max(name).over(tie)})
+    else:
+        ties = keyed.groupBy("_tie").agg(*named(_first=f"min({name})", _last=f"max({name})")).where("_first < _last")
+        spans = attach(keyed, ties, ["_tie"], "left")
+    return spans.selectExpr(
+        *numbered.columns,
+        f"coalesce(_last, {name}) AS last_{name}",
+        f"coalesce((_first + _last) / 2, {name}) AS mid_{name}",
     )

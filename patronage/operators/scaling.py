@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from patronage.functions.expressions import has_spread, named, ratio_or_zero, stacked, struct_of
+from patronage.functions.expressions import has_spread, named, ratio_or_zero, struct_of
 from patronage.operators.combine import attach
-from patronage.operators.ordering import MEDIAN, quantiles
+from patronage.operators.ordering import MEDIAN, column_quantiles
 
 
 def with_z_scores(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), sample: bool = False) -> DataFrame:
@@ -23,10 +23,6 @@ def with_z_scores(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 
 def with_medians_for_nulls(rows: DataFrame, columns: Sequence[str], by: Sequence[str], among: str) -> DataFrame:
     """Replace nulls by the exact median of the group's rows that meet ``among``, or by 0 if there is none."""
-    values = rows.where(among).select(*by, stacked("feature", "value", {name: f"double({name})" for name in columns}))
-    medians = quantiles(values, "value", {"median": MEDIAN}, [*by, "feature"]).groupBy(*by)
-    fills = medians.agg(
-        *named(**{f"fill_{name}": f"max(median) FILTER (WHERE feature = '{name}')" for name in columns})
-    )
+    fills = column_quantiles(rows.where(among), {f"fill_{name}": name for name in columns}, MEDIAN, by)
     filled = [f"coalesce({name}, fill_{name}, 0D) AS {name}" if name in columns else name for name in rows.columns]
     return attach(rows, fills, by, "left").selectExpr(*filled)

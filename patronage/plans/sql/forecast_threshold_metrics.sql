@@ -1,7 +1,9 @@
+-- A value reaches the interpolated percentile exactly if its last position in ascending order does.
 WITH cut AS (
-    SELECT *, round(quantile_cont(forecast, 0.9) OVER peers, 9) AS forecast_threshold,
-           round(quantile_cont(y, 0.9) OVER peers, 9) AS actual_threshold,
-           forecast >= forecast_threshold AS picked, y >= actual_threshold AS vip
+    SELECT *, quantile_cont(forecast, 0.9) OVER peers AS forecast_threshold,
+           quantile_cont(y, 0.9) OVER peers AS actual_threshold,
+           count(*) OVER (peers ORDER BY forecast) - 1 >= 0.9 * (n - 1) AS picked,
+           count(*) OVER (peers ORDER BY y) - 1 >= 0.9 * (n - 1) AS vip
     FROM ranked_forecasts WINDOW peers AS (PARTITION BY window_id, model_name)
 )
 SELECT window_id, model_name, forecast_threshold, actual_threshold, count(*) FILTER (picked) AS n_selected,

@@ -4,7 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.operators.combine import attach
-from patronage.operators.ordering import at_level, equal_group, quantile_group, quantiles, ranked, running
+from patronage.operators.ordering import (
+    at_level,
+    equal_group,
+    quantile_group,
+    quantiles,
+    ranked,
+    running,
+    top_per_group,
+)
 from patronage.runtime import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.support import pandas_of
 
@@ -55,6 +63,13 @@ def test_a_hot_group_is_spread_over_tasks(spark, set_limit):
     assert sizes.sum() == 4000 and sizes.max() < 1000
 
 
+@pytest.mark.parametrize("count", [3, 1500])
+def test_top_rows_per_group_for_short_and_long_lists(spark, count):
+    numbers = spark.range(4000).selectExpr("id", "int(id = 0) AS group")
+    top = pandas_of(top_per_group(numbers, ["group"], [F.desc("id")], count, "place"), "group", "place")
+    assert top.id.tolist() == [*range(3999, 3999 - count, -1), 0]
+
+
 def test_groups_from_ranks(spark):
     ranks = spark.range(1, 40).selectExpr("id AS n", "explode(sequence(1L, id)) AS place")
     compared = ranks.selectExpr(
