@@ -88,9 +88,9 @@ def leader(name: str, score: str, among: str = "true") -> str:
 
 def whole_days(start: str, end: str) -> str:
     """24-hour periods between two zone-less timestamps, rounded down, whatever the session's time zone."""
-    time_of_day = "({0} - cast(cast({0} AS date) AS timestamp_ntz))".format
+    start_clock, end_clock = (f"({time} - cast(cast({time} AS date) AS timestamp_ntz))" for time in (start, end))
     calendar_days = f"datediff(cast({end} AS date), cast({start} AS date))"
-    return f"({calendar_days} - cast({time_of_day(end)} < {time_of_day(start)} AS bigint))"
+    return f"({calendar_days} - cast({end_clock} < {start_clock} AS bigint))"
 
 
 def month_start(timestamp: str) -> str:

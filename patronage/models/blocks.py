@@ -16,14 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.expressions import array_of, literal, named
+from patronage.functions.expressions import array_of, lookup, named
 from patronage.runtime import ROWS_PER_TASK
 
 # The group of a model that is fitted on all rows.
 EVERYONE = "'everyone'"
 
+# Smaller blocks cost more to schedule than they save, and no task merges more partial results than _FAN_IN.
 _MIN_BLOCK_ROWS = 1000
+_MAX_BLOCK_VALUES = 1 << 23
 _FAN_IN = 32
+# A block, or a partial result, travels as one numbered, serialised cell.
+_CELL = "number int, content binary"
 
 
 class Block(NamedTuple):
@@ -36,10 +40,6 @@ class Block(NamedTuple):
     def matrix(self, names: Sequence[str]) -> np.ndarray:
         return np.array([self.columns[name] for name in names]).T
 
-    def where(self, condition: str) -> "Block":
-        kept = self.columns[condition] != 0
-        return Block(self.group, self.seeds[kept], {name: values[kept] for name, values in self.columns.items()})
-
 
 class Fitted(NamedTuple):
     """One model per group. A model maps a rows x features matrix to one value, or ``width`` values, per row."""
@@ -69,23 +69,25 @@ class Blocks:
         spark, names = rows.sparkSession, list(dict.fromkeys(columns))
         self.sizes = dict(sorted(rows.groupBy(F.expr(by)).count().collect()))
         per_core = sum(self.sizes.values()) / spark.sparkContext.defaultParallelism
-        groups, cases = [], ["WHEN false THEN 0"]
-        for group, size in self.sizes.items():
-            count = max(math.ceil(size / ROWS_PER_TASK.of(spark)), int(size / max(per_core, _MIN_BLOCK_ROWS)))
-            cases.append(f"WHEN {by} = {literal(group)} THEN {len(groups)} + int(pmod(xxhash64({key}), {count}))")
-            groups += [group] * count
+        most_rows = min(ROWS_PER_TASK.of(spark), _MAX_BLOCK_VALUES // len(names))
+        counts = {
+            group: max(math.ceil(size / most_rows), int(size / max(per_core, _MIN_BLOCK_ROWS)))
+            for group, size in self.sizes.items()
+        }
+        groups = [group for group, count in counts.items() for _ in range(count)]
+        first = lookup(by, {group: groups.index(group) for group in counts}, "0")
+        block_number = f"{first} + int(pmod(xxhash64({key}), {lookup(by, counts, '1')}))"
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = list(batches)
             if parts:
                 table = pa.Table.from_batches(parts).sort_by("seed")
-                number, values = table["number"][0].as_py(), np.ascontiguousarray(as_matrix(table["values"]).T)
+                number = table["number"][0].as_py()
+                values = np.ascontiguousarray(as_matrix(table["values"]).T)
                 yield _cell(number, (groups[number], table["seed"].to_numpy(), dict(zip(names, values))))
 
         self._count = len(groups)
-        numbered = rows.select(
-            *named(number=f"CASE {' '.join(cases)} END", seed=f"xxhash64({key})", values=_numbers(names))
-        )
+        numbered = rows.select(*named(number=block_number, seed=f"xxhash64({key})", values=_numbers(names)))
         self._cells = numbered.repartitionById(max(self._count, 1), F.col("number")).mapInArrow(pack, _CELL)
 
     def __enter__(self) -> "Blocks":
@@ -115,7 +117,8 @@ class Blocks:
             if partials:
                 yield _cell(partials[0][0] // _FAN_IN, merged(partials))
 
-        cells, count = self._cells.mapInArrow(measure, _CELL), self._count
+        cells = self._cells.mapInArrow(measure, _CELL)
+        count = self._count
         while count > _FAN_IN:
             count = math.ceil(count / _FAN_IN)
             cells = cells.repartitionById(count, F.expr(f"int(number div {_FAN_IN})")).mapInArrow(merge, _CELL)
@@ -129,7 +132,8 @@ def with_predictions(rows: DataFrame, by: str, fitted: Mapping[str, Fitted]) ->
 
     @F.arrow_udf("array<double>")
     def predict(group: pa.Array, values: pa.Array) -> pa.Array:
-        groups, matrix = group.to_numpy(zero_copy_only=False), as_matrix(values)
+        groups = group.to_numpy(zero_copy_only=False)
+        matrix = as_matrix(values)
         outputs = np.full((len(matrix), starts[-1]), np.nan)
         for fit, start, end in zip(fitted.values(), starts, starts[1:]):
             columns = [names.index(name) for name in fit.features]
@@ -143,9 +147,8 @@ def with_predictions(rows: DataFrame, by: str, fitted: Mapping[str, Fitted]) ->
         name: f"slice(_outputs, {start + 1}, {fit.width})" if fit.width else f"_outputs[{start}]"
         for (name, fit), start in zip(fitted.items(), starts)
     }
-    return rows.withColumn(
-        "_outputs", predict(F.expr(by), F.expr(_numbers(names)))
-    ).select(*rows.columns, *named(**picks))
+    predicted = rows.withColumn("_outputs", predict(F.expr(by), F.expr(_numbers(names))))
+    return predicted.select(*rows.columns, *named(**picks))
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -160,9 +163,6 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), pa.float64(), from_pandas=True))
 
 
-_CELL = "number int, content binary"
-
-
 def _numbers(expressions: Sequence[str]) -> str:
     return array_of(f"coalesce(double({sql}), 0D)" for sql in expressions)
 

@@ -52,7 +52,8 @@ class Target:
 
     def rows_of(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The block's training rows and its validation rows."""
-        among, held_back = block.columns[self.among] != 0, block.columns[self.held_back] != 0
+        among = block.columns[self.among] != 0
+        held_back = block.columns[self.held_back] != 0
         return np.flatnonzero(among & ~held_back), np.flatnonzero(among & held_back)
 
 
@@ -133,7 +134,8 @@ class _Growth:
         return stalled or self.validated_trees >= settings.max_trees
 
     def next_request(self) -> tuple[BoostedTrees, list[tuple[Splits, np.ndarray]]]:
-        features, settings = self.target.features, self.target.settings
+        features = self.target.features
+        settings = self.target.settings
         self.sprouts += [()] * min(TREES_PER_PASS, settings.max_trees - len(self.model.trees) - len(self.sprouts))
         self.candidates = [
             np.array([features.index(self.target.first_split)])
@@ -177,7 +179,8 @@ def _statistics(requests: Mapping, targets: Mapping[Hashable, Target], edges: Ma
             if group != block.group:
                 continue
             target = targets[name]
-            (training, validation), matrix = target.rows_of(block), block.matrix(target.features)
+            (training, validation) = target.rows_of(block)
+            matrix = block.matrix(target.features)
             labels, margin = block.columns[target.label], model(matrix)
             weights = target.loss.pull(labels[training], margin[training]), target.loss.curvature(margin[training])
             training_bins = np.array([bins[feature][training] for feature in target.features])

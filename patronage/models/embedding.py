@@ -30,7 +30,9 @@ _TOLERANCE = 1e-3
 _MAX_PASSES = 100
 
 # The solver's state has one row per product: estimates, last steps and new directions, then the graph times each.
-_BASIS, _DIRECTIONS, _IMAGE = slice(0, 3 * _WIDTH), slice(2 * _WIDTH, 3 * _WIDTH), slice(3 * _WIDTH, 6 * _WIDTH)
+_BASIS = slice(0, 3 * _WIDTH)
+_DIRECTIONS = slice(2 * _WIDTH, 3 * _WIDTH)
+_IMAGE = slice(3 * _WIDTH, 6 * _WIDTH)
 
 
 class Embedding(NamedTuple):
@@ -88,7 +90,8 @@ class _Step(NamedTuple):
 def _advance(gram: np.ndarray, rank: int) -> _Step:
     """A Rayleigh-Ritz step. Vectors are handled as coefficients of the state's columns, whose products are ``gram``."""
     whitener = _whitener(gram[_BASIS, _BASIS])
-    basis, image = np.vstack([whitener, 0 * whitener]), np.vstack([0 * whitener, whitener])
+    basis = np.vstack([whitener, 0 * whitener])
+    image = np.vstack([0 * whitener, whitener])
     values, axes = np.linalg.eigh(basis.T @ gram @ image)
     leading = np.argsort(-np.abs(values))[:_WIDTH]
     values, best = values[leading], axes[:, leading]
@@ -135,7 +138,8 @@ def _multiplier(vectors: Mapping[Hashable, np.ndarray]):
     def multiply(block: Block) -> list | None:
         if block.group not in vectors:
             return None
-        sources, targets = block.columns["node_a"].astype(int), block.columns["node_b"].astype(int)
+        sources = block.columns["node_a"].astype(int)
+        targets = block.columns["node_b"].astype(int)
         starts = np.flatnonzero(np.diff(sources, prepend=-1))
         spans = map(slice, starts, [*starts[1:], None])
         rows = [block.columns["ppmi"][span] @ vectors[block.group][targets[span]] for span in spans]

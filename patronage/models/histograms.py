@@ -7,6 +7,8 @@ import numpy as np
 from patronage.models.blocks import Block, Blocks
 
 BINS = 32
+# The quantile levels of the edges. They lie closer together in the tails, where few customers hold much value.
+_LEVELS = np.sin(np.pi / 2 * np.arange(1, BINS) / BINS) ** 2
 
 Edges = Mapping[str, np.ndarray]
 
@@ -15,8 +17,7 @@ def bin_edges(blocks: Blocks, features: Sequence[str]) -> dict[Hashable, Edges]:
     """Approximate quantiles of each feature per group. Blocks are random shares, so their quantiles are averaged."""
 
     def weighted_quantiles(block: Block) -> np.ndarray:
-        levels = np.arange(1, BINS) / BINS
-        return len(block.seeds) * np.quantile(block.matrix(features), levels, axis=0, method="lower")
+        return len(block.seeds) * np.quantile(block.matrix(features), _LEVELS, axis=0, method="lower")
 
     edges = {}
     for group, total in blocks.reduce(weighted_quantiles).items():

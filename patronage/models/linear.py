@@ -1,4 +1,7 @@
-"""Least squares and ridge regression from one pass of mergeable moments."""
+"""Least squares and ridge regression from one pass of mergeable triangular factors (Demmel et al., 2012).
+
+Unlike sums of cross products, the factors stay accurate when one giant account dominates several features.
+"""
 
 from collections.abc import Hashable, Sequence
 from typing import NamedTuple
@@ -8,18 +11,31 @@ from pyspark.sql import DataFrame
 
 from patronage.models.blocks import Block, Blocks, Fitted
 
+# Directions this much weaker than the strongest one are the rounding residue of collinear features.
+_COLLINEAR = 1e-9
+
 
 class Moments(NamedTuple):
+    """A summary of columns; ``triangle`` is R of the QR decomposition of a column of ones followed by them."""
+
     n: int
-    mean: np.ndarray
-    scatter: np.ndarray
+    triangle: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
+    @property
+    def mean(self) -> np.ndarray:
+        return self.triangle[0, 1:] / self.triangle[0, 0]
+
+    @property
+    def centred(self) -> np.ndarray:
+        """A few rows with the same inner products as the centred columns."""
+        return self.triangle[1:, 1:]
+
     @property
     def scale(self) -> np.ndarray:
         """One over the population deviation; 0 leaves out a column without spread."""
-        deviation = np.sqrt(np.diag(self.scatter) / self.n)
+        deviation = np.sqrt((self.centred**2).sum(axis=0) / self.n)
         return np.divide(1, deviation, out=np.zeros_like(deviation), where=(self.low < self.high) & (deviation > 0))
 
     def standardised(self, matrix: np.ndarray) -> np.ndarray:
@@ -29,11 +45,11 @@ class Moments(NamedTuple):
 
 
 class LinearModel(NamedTuple):
-    """A fit of the last column of ``moments`` on the standardised others."""
+    """A fit of the last column of ``moments`` on the standardised others, which ``whitener`` decorrelates."""
 
     moments: Moments
     penalty: float
-    inverse: np.ndarray
+    whitener: np.ndarray
     slopes: np.ndarray
 
     def __call__(self, matrix: np.ndarray) -> np.ndarray:
@@ -41,24 +57,22 @@ class LinearModel(NamedTuple):
 
     def left_out_error(self, matrix: np.ndarray, labels: np.ndarray) -> float:
         """The summed squared leave-one-out residuals of training rows, from their leverages and without refitting."""
-        scores = self.moments.standardised(matrix)
-        leverage = 1 / self.moments.n + ((scores @ self.inverse) * scores).sum(axis=1)
+        leverage = 1 / self.moments.n + ((self.moments.standardised(matrix) @ self.whitener) ** 2).sum(axis=1)
         return (((labels - self(matrix)) / np.maximum(1 - leverage, 1e-15)) ** 2).sum()
 
 
 def moments(blocks: Blocks, columns: Sequence[str]) -> dict[Hashable, Moments]:
-    """Means and centred cross products per group, merged stably (Chan, Golub and LeVeque, 1983)."""
+    """One pass that summarises the columns in each group."""
 
     def of_block(block: Block) -> tuple:
         matrix = block.matrix(columns)
-        centred = matrix - matrix.mean(axis=0)
-        return len(matrix), matrix.mean(axis=0), centred.T @ centred, matrix.min(axis=0), matrix.max(axis=0)
+        triangle = np.linalg.qr(np.column_stack([np.ones(len(matrix)), matrix]), mode="r")
+        return len(matrix), triangle, matrix.min(axis=0), matrix.max(axis=0)
 
     def merge(first: tuple, second: tuple) -> tuple:
         a, b = Moments(*first), Moments(*second)
-        n, shift = a.n + b.n, b.mean - a.mean
-        scatter = a.scatter + b.scatter + np.outer(shift, shift) * (a.n * b.n / n)
-        return n, a.mean + shift * b.n / n, scatter, np.minimum(a.low, b.low), np.maximum(a.high, b.high)
+        triangle = np.linalg.qr(np.vstack([a.triangle, b.triangle]), mode="r")
+        return a.n + b.n, triangle, np.minimum(a.low, b.low), np.maximum(a.high, b.high)
 
     return {group: Moments(*values) for group, values in blocks.reduce(of_block, merge).items()}
 
@@ -72,22 +86,24 @@ def fit_linear(
             group: [_solved(summary, penalty) for penalty in sorted(penalties)]
             for group, summary in moments(blocks, [*features, label]).items()
         }
-        if len(penalties) == 1:
-            return Fitted(features, {group: models[0] for group, models in fits.items()})
-        errors = blocks.reduce(
-            lambda block: [
-                fit.left_out_error(block.matrix(features), block.columns[label]) for fit in fits[block.group]
-            ]
-        )
-    first_lowest = {
-        group: np.isclose(values, min(values), rtol=1e-12, atol=0).argmax() for group, values in errors.items()
+
+        def left_out_errors(block: Block) -> np.ndarray:
+            matrix, labels = block.matrix(features), block.columns[label]
+            return np.array([fit.left_out_error(matrix, labels) for fit in fits[block.group]])
+
+        errors = blocks.reduce(left_out_errors) if len(penalties) > 1 else dict.fromkeys(fits, np.zeros(1))
+    # Errors that differ only by rounding are tied, and a tie goes to the smallest penalty.
+    choices = {
+        group: np.isclose(found, found.min(), rtol=1e-12, atol=1e-20).argmax() for group, found in errors.items()
     }
-    return Fitted(features, {group: fits[group][choice] for group, choice in first_lowest.items()})
+    return Fitted(features, {group: fits[group][choice] for group, choice in choices.items()})
 
 
 def _solved(summary: Moments, penalty: float) -> LinearModel:
-    """The pseudo-inverse picks the smallest slopes when features are collinear."""
-    scale = summary.scale[:-1]
-    gram = summary.scatter[:-1, :-1] * np.outer(scale, scale) + penalty * np.eye(len(scale))
-    inverse = np.linalg.pinv(gram, rcond=1e-13, hermitian=True)
-    return LinearModel(summary, float(penalty), inverse, inverse @ (summary.scatter[:-1, -1] * scale))
+    """Leaving out the collinear directions picks the smallest slopes among equally good fits."""
+    left, strengths, right = np.linalg.svd((summary.centred * summary.scale)[:, :-1], full_matrices=False)
+    kept = strengths > _COLLINEAR * strengths.max(initial=0)
+    damped = np.sqrt(strengths[kept] ** 2 + penalty)
+    whitener = right[kept].T / damped
+    slopes = whitener @ (strengths[kept] / damped * (summary.centred[:, -1] @ left[:, kept]))
+    return LinearModel(summary, float(penalty), whitener, slopes)

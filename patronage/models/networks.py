@@ -64,7 +64,8 @@ class MixtureNetwork(NamedTuple):
     def predict(self, weights: Weights, inputs: np.ndarray) -> np.ndarray:
         """The blended chance of buying, the blended forecast, and the weight of each head."""
         _, heads, log_gate = self._forward(weights, inputs)
-        (chance, _, _, forecast), gate = head_outputs(heads), np.exp(log_gate)
+        (chance, _, _, forecast) = head_outputs(heads)
+        gate = np.exp(log_gate)
         return np.column_stack([(gate * chance).sum(axis=1), (gate * forecast).sum(axis=1), gate])
 
     def loss_and_gradient(self, weights: Weights, inputs: np.ndarray, labels: np.ndarray) -> tuple[float, Weights]:
@@ -126,13 +127,16 @@ class DilatedRecurrentNetwork(NamedTuple):
 
     def _forward(self, weights: Weights, inputs: np.ndarray):
         static, months = np.split(inputs, [len(self.static)], axis=1)
-        sequence, tapes = months.reshape(len(inputs), -1, self.n_channels).swapaxes(0, 1), []
+        sequence = months.reshape(len(inputs), -1, self.n_channels).swapaxes(0, 1)
+        tapes = []
         for depth, dilation in enumerate(self.dilations):
-            states, tape = [np.zeros((len(inputs), self.n_state))] * dilation, []
+            states = [np.zeros((len(inputs), self.n_state))] * dilation
+            tape = []
             for month in sequence:
                 seen = np.concatenate([states[-dilation], month], axis=1)
                 raw = _apply(weights[f"cell_{depth}"], seen)
-                gate, proposal = sigmoid(raw[:, : self.n_state]), np.tanh(raw[:, self.n_state :])
+                gate = sigmoid(raw[:, : self.n_state])
+                proposal = np.tanh(raw[:, self.n_state :])
                 states.append(states[-dilation] + gate * (proposal - states[-dilation]))
                 tape.append((seen, gate, proposal))
             sequence = states[dilation:]
@@ -145,7 +149,8 @@ class DilatedRecurrentNetwork(NamedTuple):
         """One layer's weight gradient and the gradient at its inputs, by backpropagation through time."""
         at_raws, at_inputs = [], []
         for month in reversed(range(len(tape))):
-            (seen, gate, proposal), at_state = tape[month], at_states[month]
+            (seen, gate, proposal) = tape[month]
+            at_state = at_states[month]
             at_gate = at_state * (proposal - seen[:, : self.n_state]) * gate * (1 - gate)
             at_raws.append(np.concatenate([at_gate, at_state * gate * (1 - proposal**2)], axis=1))
             at_seen = at_raws[-1] @ layer[:-1].T
@@ -171,12 +176,14 @@ class TrainedNetwork(NamedTuple):
 def fit_network(rows: DataFrame, by: str, network: MixtureNetwork | DilatedRecurrentNetwork) -> Fitted:
     """Train the network on ``actual_clv`` in every group that has a buyer."""
     static = [compressed(feature) for feature in network.static]
-    features, buyers = [*static, *network.monthly], ["actual_clv > 0", "ln(actual_clv)"]
+    features = [*static, *network.monthly]
+    buyers = ["actual_clv > 0", "ln(actual_clv)"]
     with Blocks(rows, by, "customer_id", [*features, *buyers, "actual_clv", "held_back"]) as blocks:
         active = {}
         for group, scaling in moments(blocks, [*static, *buyers]).items():
-            if scaling.mean[-2] > 0:
-                weights = network.initial(np.random.default_rng(SEED), scaling.mean[-1] / scaling.mean[-2])
+            buyer_share, log_label_mean = scaling.mean[-2:]
+            if scaling.high[-2] > 0:
+                weights = network.initial(np.random.default_rng(SEED), log_label_mean / buyer_share)
                 active[group] = TrainedNetwork(network, scaling, weights)
         best = {group: (np.inf, 0, model) for group, model in active.items()}
         for epoch in range(EPOCHS):
@@ -198,13 +205,17 @@ def _epoch(models: dict, features: Sequence[str], epoch: int):
     def train(block: Block) -> tuple[float, Weights] | None:
         if block.group not in models:
             return None
-        model, held_back = models[block.group], block.columns["held_back"] != 0
-        inputs, labels, weights = model.inputs(block.matrix(features)), block.columns["actual_clv"], dict(model.weights)
+        model = models[block.group]
+        held_back = block.columns["held_back"] != 0
+        inputs = model.inputs(block.matrix(features))
+        labels = block.columns["actual_clv"]
+        weights = dict(model.weights)
         loss = (
             model.network.loss_and_gradient(weights, inputs[held_back], labels[held_back])[0] if held_back.any() else 0
         )
         order = np.random.default_rng([SEED, epoch]).permutation(np.flatnonzero(~held_back))
-        momentum, power = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
+        momentum = dict.fromkeys(weights, 0.0)
+        power = dict.fromkeys(weights, 0.0)
         for step, start in enumerate(range(0, len(order), BATCH_ROWS), 1):
             batch = order[start : start + BATCH_ROWS]
             for name, total in model.network.loss_and_gradient(weights, inputs[batch], labels[batch])[1].items():

@@ -70,7 +70,8 @@ def shared_baskets(members: DataFrame, by: str, at_least: int = MIN_SHARED_BASKE
     of Chaudhuri, Ganti and Kaushik, 2006). So each product sets that many large baskets aside, pairs are found in
     the rest, and the baskets set aside are only looked up for the pairs found.
     """
-    tile, basket = TILE_PRODUCTS.of(members.sparkSession), [by, "basket_id"]
+    tile = TILE_PRODUCTS.of(members.sparkSession)
+    basket = [by, "basket_id"]
     sizes = store(members.groupBy(*basket).agg(*named(size="count(*)")).where(f"size > {tile}"))
     frequent = f"co_count >= {at_least}"
 

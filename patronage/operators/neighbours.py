@@ -16,7 +16,7 @@ from patronage.functions.expressions import named
 from patronage.models.blocks import as_lists, as_matrix
 from patronage.operators.combine import attach, stack
 from patronage.operators.ordering import ranked, top_per_group
-from patronage.runtime import Limit, materialize, store
+from patronage.runtime import Limit, Stored, materialize, store
 
 CELL_VECTORS = Limit("spark.patronage.cellVectors", 1024)
 _MAX_PIVOTS = 4096
@@ -24,9 +24,24 @@ _ANGLE_SLACK = 1e-6
 
 
 def nearest_neighbours(vectors: DataFrame, count: int = 5) -> DataFrame:
-    """For each ``id`` with a unit ``vector``, the ``count`` others of highest cosine, ties to the smaller id."""
-    stored = store(vectors.select("id", "vector"))
-    cell_size = CELL_VECTORS.of(vectors.sparkSession)
+    """For each ``id`` with a unit ``vector``, the ``count`` others of highest cosine, ties to the smaller id.
+
+    Of many equal vectors only the first ``count + 1`` can be anyone's neighbour, so only they are searched. The
+    later copies have the same neighbours as the last of those.
+    """
+    searched = store(top_per_group(vectors.select("id", "vector"), ["vector"], ["id"], count + 1, "copy_no"))
+    found = _search_cells(searched, count)
+    stand_ins = store(searched.rows.where(f"copy_no > {count}").selectExpr("vector", "id AS stand_in"))
+    if not stand_ins.n_rows:
+        return found
+    lists = store(found)
+    copies = attach(vectors, stand_ins, ["vector"]).where("id > stand_in").select("id", "stand_in")
+    copied = attach(copies, lists._replace(rows=lists.rows.withColumnRenamed("id", "stand_in")), ["stand_in"])
+    return lists.rows.unionByName(copied.drop("stand_in"))
+
+
+def _search_cells(stored: Stored, count: int) -> DataFrame:
+    cell_size = CELL_VECTORS.of(stored.rows.sparkSession)
     n_pivots = min(_MAX_PIVOTS, math.ceil(stored.n_rows / cell_size))
     pivots = np.array([row.vector for row in stored.rows.orderBy(F.xxhash64("id")).limit(n_pivots).collect()])
 

@@ -55,7 +55,9 @@ def resampled_runs(
     ``positions`` has a ``position`` from 1 in each group. The kernel sees the ``summed`` expressions, with their
     starting points and totals (also returned, as ``<name>_total``), the ``carried`` ones, and ``one``.
     """
-    spark, summed, run = positions.sparkSession, {"one": "1", **summed}, [*by, "run"]
+    spark = positions.sparkSession
+    summed = {"one": "1", **summed}
+    run = [*by, "run"]
     columns = {name: f"double({sql})" for name, sql in {**summed, **carried}.items()}
     stored = store(
         positions.select(
@@ -77,7 +79,8 @@ def resampled_runs(
         return per_resample(table, {name: copies @ table[name].to_numpy() for name in summed})
 
     def run_terms(table: pa.Table, starts: pa.Table) -> pa.Table:
-        table, starts = table.sort_by("position"), starts.sort_by("resample")
+        table = table.sort_by("position")
+        starts = starts.sort_by("resample")
         before, total = (
             {name: starts[f"{name}_{part}"].to_numpy()[:, None] for name in summed} for part in ("before", "total")
         )

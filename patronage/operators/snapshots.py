@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from patronage.functions.expressions import array_of, array_sum, cents, dot, literal, named, whole_days
 from patronage.operators.combine import attach
+from patronage.runtime import is_large, materialize
 
 RETAIL_SNAPSHOT = datetime.date(2011, 6, 30)
 RETAIL_HORIZON_DAYS = 162
@@ -83,11 +84,13 @@ def customer_features(scoped: DataFrame, by: str, categories: DataFrame | None =
     ``categories`` maps ``product_id`` to ``category``; without it each product is its own category. The parts are
     joined one to one, so Catalyst drops those whose columns are not selected.
     """
-    key, observed, half = [by, "customer_id"], scoped.where("observed"), PANEL_MONTHS // 2
+    key = [by, "customer_id"]
+    visits = _visits(scoped, key)
+    half = PANEL_MONTHS // 2
     joined = (
-        _daily_totals(scoped, key)
-        .join(_basket_totals(observed, key), key, "left")
-        .join(_variety(observed, key, categories), key, "left")
+        _daily_totals(visits, key)
+        .join(_basket_totals(visits.where("observed"), key), key, "left")
+        .join(_variety(scoped.where("observed"), key, categories), key, "left")
     )
     features = joined.select(
         "*",
@@ -126,6 +129,14 @@ def _slope(panel: str) -> str:
     return f"{dot(panel, literal(centred))} / {literal(sum(offset**2 for offset in centred))}"
 
 
+def _visits(scoped: DataFrame, key: list[str]) -> DataFrame:
+    """The lines without their products. Two aggregations read them, so a large table is first rolled up once."""
+    if not is_large(scoped):
+        return scoped
+    visits = scoped.groupBy(*key, "snapshot_date", "basket_id", "purchase_time", "observed")
+    return materialize(visits.agg(*named(revenue="sum(revenue)", quantity="sum(quantity)")))
+
+
 def _daily_totals(scoped: DataFrame, key: list[str]) -> DataFrame:
     """Everything that follows from a customer's days; the gap window holds one row per calendar day at most."""
     days = scoped.groupBy(*key, "snapshot_date", *named(day=f"if(observed, {DAY}, NULL)")).agg(

@@ -30,7 +30,8 @@ CURVE_COUNTS = {
     "y_treated": "target_flg * treatment_flg",
     "y_control": "target_flg * (1 - treatment_flg)",
 }
-_IDEAL_QINI, _IDEAL_GAIN = "ideal for qini", "ideal for uplift gain"
+_IDEAL_QINI = "ideal for qini"
+_IDEAL_GAIN = "ideal for uplift gain"
 
 
 def arm_difference(value: str, among: str = "true") -> str:

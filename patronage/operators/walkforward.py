@@ -205,7 +205,8 @@ def _order_parts(lines: DataFrame, windows: Windows) -> DataFrame:
 
 
 def _monthly_history(observed: DataFrame, windows: Windows) -> DataFrame:
-    start, span = windows[0].start, range(max(window.n_months for window in windows))
+    start = windows[0].start
+    span = range(max(window.n_months for window in windows))
     day = "cast(invoice_date AS date)"
     month_no = f"12 * (year({day}) - {start.year}) + month({day}) - {start.month}"
     months = observed.groupBy("customer_id", *named(month_no=month_no)).agg(

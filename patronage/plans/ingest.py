@@ -39,7 +39,8 @@ def retail_sheet_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def merge_sheet(out: OutputFolder, sheet: DataFrame) -> None:
     """One load. Only the months that the sheet touches are rewritten, and they all become visible together."""
-    incoming, month = cleaning.mergeable_lines(sheet), F.expr(f"string({month_start('invoice_date')})")
+    incoming = cleaning.mergeable_lines(sheet)
+    month = F.expr(f"string({month_start('invoice_date')})")
     touched = {value for (value,) in incoming.select(month).distinct().collect()}
     merged = cleaning.distinct_lines(incoming.unionByName(merged_lines(out, touched)))
     out.write_partitions(MERGED_LINES, merged.withColumn("month", month).hint("rebalance", "month"), "month")

@@ -32,6 +32,9 @@ RECEIPT_LINE: Schema = {
 _TRIAL_CLIENT: Schema = {"client_id": "string", "treatment_flg": "int", "target_flg": "int"}
 _UPLOADED_LINE: Schema = {"upload_id": "bigint", "line_no": "bigint", "line_text": "string"}
 
+# Other headers under which a column is delivered.
+HEADER_ALIASES = {"day_no": "day", "target_flg": "target"}
+
 TRIAL_MODELS = ("score_a", "score_b", "score_c", "score_response")
 
 TABLES: Mapping[str, Schema] = {

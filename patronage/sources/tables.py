@@ -6,9 +6,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.functions.expressions import finite, named
+from patronage.functions.expressions import finite, literal, named
 from patronage.sources.files import find
-from patronage.sources.schemas import ORDER_LINE, TABLES, Schema, ddl
+from patronage.sources.schemas import HEADER_ALIASES, ORDER_LINE, TABLES, Schema, ddl
 
 # RFC 4180 text. With a null marker that no file holds, a bare empty cell is null and "" is empty text.
 # Every file's header is checked, and a cut-off file fails the read even if the session would skip it.
@@ -20,6 +20,8 @@ _CSV_OPTIONS = {
     "enforceSchema": False,
     "ignoreCorruptFiles": False,
 }
+# Spreadsheets export whole numbers as 13085.0.
+_ZERO_FRACTION = r"\.0+ *\z"
 
 
 class MissingInput(LookupError):
@@ -54,14 +56,14 @@ def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return read_table(spark, data_dir, name) if locate(spark, data_dir, name) else None
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: Schema, optional: Collection[str] = ()) -> DataFrame:
     """The declared columns of plain or gzip-compressed CSV files that share one header."""
-    return conform(_read_cells(spark, path), schema, path)
+    return conform(_read_cells(spark, path), schema, path, optional)
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Stack order sheets. Each entry of the folder is a sheet: a CSV file or a set of them, with its own header."""
-    sheets = [read_csv(spark, path, ORDER_LINE) for path in find(spark, folder, "[^_.]*")]
+    sheets = [read_csv(spark, path, ORDER_LINE, optional=["line_no"]) for path in find(spark, folder, "[^_.]*")]
     if not sheets:
         raise MissingInput(f"no order sheets in {folder}")
     return reduce(DataFrame.unionByName, sheets)
@@ -73,12 +75,17 @@ def conform(delivered: DataFrame, schema: Schema, source: str, optional: Collect
     Headers match whatever their case, padding and word separators, so 'Customer ID' is ``customer_id``.
     """
     headers = [_header_key(header) for header in delivered.columns]
-    found = {name: f"_{headers.index(_header_key(name))}" for name in schema if _header_key(name) in headers}
+    found = {}
+    for name, kind in schema.items():
+        keys = [key for key in map(_header_key, (name, HEADER_ALIASES.get(name, name))) if key in headers]
+        if keys:
+            position = headers.index(keys[0])
+            found[name] = _cast(f"_{position}", delivered.dtypes[position][1], kind)
     missing = [name for name in schema if name not in found and name not in optional]
     if missing:
         raise MissingInput(f"{source} lacks the column(s) {', '.join(missing)}")
     numbered = delivered.toDF(*(f"_{position}" for position in range(len(headers))))
-    return numbered.select(*named(**{name: _cast(found.get(name, "NULL"), kind) for name, kind in schema.items()}))
+    return numbered.select(*named(**{name: found.get(name, f"NULL::{kind}") for name, kind in schema.items()}))
 
 
 def _read_cells(spark: SparkSession, path: str) -> DataFrame:
@@ -89,6 +96,8 @@ def _header_key(header: str) -> str:
     return re.sub(r"[\s_]", "", header).lower()
 
 
-def _cast(value: str, kind: str) -> str:
+def _cast(value: str, delivered_kind: str, kind: str) -> str:
+    if delivered_kind == "string" and kind in ("int", "bigint"):
+        value = f"regexp_replace({value}, {literal(_ZERO_FRACTION)}, '')"
     converted = f"try_cast({value} AS {kind})"
     return finite(converted) if kind == "double" else converted

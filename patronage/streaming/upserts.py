@@ -21,7 +21,10 @@ class UpsertTable:
     """
 
     def __init__(self, out: OutputFolder, name: str, key: Sequence[str], schema: Schema):
-        self.out, self.name, self.key, self.schema = out, name, list(key), schema
+        self.out = out
+        self.name = name
+        self.key = list(key)
+        self.schema = schema
 
     def upsert(self, changes: DataFrame, batch_id: int, withdrawn: DataFrame | None = None) -> None:
         """Insert or replace the changed rows, and remove the keys of the ``withdrawn`` ones."""

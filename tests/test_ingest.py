@@ -52,6 +52,15 @@ def test_sheets_survive_the_trip_through_csv(spark, tmp_path):
     assert (metadata.n_raw_lines, metadata.n_lines, metadata.n_customers) == (len(lines) + 1, len(lines), 1)
 
 
+def test_sheets_may_differ_in_column_order_and_spell_ids_as_decimals(spark, tmp_path):
+    header = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
+    for name, customer, step in (("first", "13085.0", 1), ("second", "13086", -1), ("third", "13087.5", 1)):
+        line = ["1", "A", "", "2", "2010-01-01 08:00:00", "1.5", customer, "France"]
+        (tmp_path / f"{name}.csv").write_text("".join(",".join(cells[::step]) + "\r\n" for cells in (header, line)))
+    lines = ingest.ingest_order_sheets(spark, str(tmp_path)).select("customer_id", "country", "total_price")
+    assert sorted(lines.collect()) == [(13085, "France", 3), (13086, "France", 3)]
+
+
 def test_a_sheet_without_a_required_column_is_refused(spark, tmp_path):
     (tmp_path / "year.csv").write_text("invoice,line_no,stock_code,description,quantity,invoice_date,country\n")
     with pytest.raises(MissingInput, match="price, customer_id"):
@@ -99,7 +108,7 @@ def test_a_cut_off_delivery_lands_nothing(spark, tmp_path, lost_bytes):
 
 def test_grocery_csv_is_read_whatever_the_case_of_its_headers(spark, tmp_path):
     deliver(tmp_path, "invoice_lines", [])
-    header = "HOUSEHOLD_KEY,Basket_Id,DAY_NO,PRODUCT_ID,QUANTITY,SALES_VALUE"
+    header = "HOUSEHOLD_KEY,Basket_Id,DAY,PRODUCT_ID,QUANTITY,SALES_VALUE"
     (tmp_path / "grocery_lines.csv").write_text(f"{header}\n1,20,31,300,many,-2.5\nnobody,21,31,300,1,1\n")
     (line,) = ingest.normalized_transactions(spark, str(tmp_path)).collect()
     assert (

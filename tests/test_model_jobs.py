@@ -1,5 +1,8 @@
 """The jobs that train models, end to end: held-out accuracy, and agreement with what they publish."""
 
+import inspect
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -40,11 +43,14 @@ def results(spark, tables, outputs, request):
     selected = (
         item for item in request.session.items if item.module is request.module and "result" in item.fixturenames
     )
-    available, names = jobs(), [item.callspec.params["name"] for item in selected]
+    names = [item.callspec.params["name"] for item in selected]
+
+    def run(function):
+        publishes = "output_dir" in inspect.signature(function).parameters
+        return pandas_of(function(spark, str(tables), *([outputs / function.__name__] if publishes else [])))
+
     # The longest jobs are tested last, so starting from the end keeps the threads busy.
-    return run_together(
-        {name: lambda name=name: pandas_of(available[name](spark, str(tables), outputs / name)) for name in names[::-1]}
-    )
+    return run_together({name: partial(run, jobs()[name]) for name in reversed(names)})
 
 
 @pytest.fixture
@@ -75,7 +81,8 @@ def test_forecasts_rank_unseen_customers(result, customers):
 @job("linear_forecast")
 def test_linear_forecast_equals_least_squares(result, output, customers):
     window = customers.query("window_id == 2").fillna(0).sort_values("customer_id")
-    design, trains = np.column_stack([np.ones(len(window)), window[list(BASE_FEATURES)]]), window.fold != "test"
+    design = np.column_stack([np.ones(len(window)), window[list(BASE_FEATURES)]])
+    trains = window.fold != "test"
     fitted = design[~trains] @ np.linalg.lstsq(design[trains], window.actual_clv[trains])[0]
     forecasts = result.query("window_id == 2").sort_values("customer_id")
     assert forecasts.predicted_clv.to_numpy() == pytest.approx(np.maximum(fitted, 0), rel=1e-6)
@@ -99,7 +106,8 @@ def test_tuning_names_its_best_published_trial(result, output):
 @job("conformal_quantile_forecast", "ensemble_intervals")
 def test_intervals_are_calibrated_and_cover(result, name):
     for _, window in result.query("fold == 'calibration'").groupby("window_id"):
-        scores, n = np.maximum(window.raw_low - window.actual_clv, window.actual_clv - window.raw_high), len(window)
+        scores = np.maximum(window.raw_low - window.actual_clv, window.actual_clv - window.raw_high)
+        n = len(window)
         level, method = (0.95, "higher") if name == "ensemble_intervals" else (np.ceil(0.95 * (n + 1)) / n, "linear")
         assert window.q_hat.to_numpy() == pytest.approx(np.quantile(scores, level, method=method))
     test = result.query("fold == 'test'")
@@ -128,13 +136,32 @@ def test_attributions_add_up(result, output):
 
 @job("cumulative_feature_ablation")
 def test_cumulative_ablation_agrees_with_its_forecasts(result, output):
-    forecasts, metrics = output("cumulative_ablation_forecasts"), result.set_index(["window_id", "variant"])
+    forecasts = output("cumulative_ablation_forecasts")
+    metrics = result.set_index(["window_id", "variant"])
     assert sorted(set(metrics.n_features)) == [3, 10, 16, 23]
     for (window, variant), rows in forecasts.groupby(["window_id", "variant"]):
         gini = norm_gini(rows, "predicted_clv", "actual_clv")
         assert metrics.gini_gain[window, variant] == pytest.approx(gini - metrics.norm_gini[window, "rfm"], abs=1e-9)
 
 
+@job("positional_feature_ablation")
+def test_positional_ablation_tests_the_highest_ids(result, output, customers):
+    tested = output("positional_ablation_forecasts").query("variant == 'full'").merge(customers)
+    assert len(tested) == len(customers.query("window_id <= 3 and positional_fold == 'test'"))
+    assert set(tested.positional_fold) == {"test"} and result.spearman.min() > 0.3
+
+
+@job("linear_permutation_importance")
+def test_error_importance_is_near_its_mean_over_all_swaps(result, tables):
+    snapshot = stated(tables, "retail_snapshot_dataset")
+    design = np.column_stack([np.ones(len(snapshot)), snapshot[result.feature]])
+    coefficients = np.linalg.lstsq(design, snapshot.actual_clv)[0]
+    misses = design @ coefficients - snapshot.actual_clv.to_numpy()
+    assert np.allclose(result.baseline_mae, np.abs(misses).mean())
+    for shuffled_mae, slope, values in zip(result.shuffled_mae, coefficients[1:], design.T[1:]):
+        assert shuffled_mae == pytest.approx(np.abs(misses + slope * (values[:, None] - values)).mean(), rel=0.03)
+
+
 @job("uplift_contact_list")
 def test_the_top_fifth_of_all_members_is_contacted(result, output):
     ordered = result.sort_values(["priority", "client_id"], ascending=[False, True])
@@ -155,7 +182,8 @@ def test_neighbours_are_the_closest_published_embeddings(result, output):
 @job("customer_clusters")
 def test_customers_are_nearest_to_their_own_cluster(result, output):
     for space in ("taste", "rfm"):
-        vectors, clusters = np.stack(result[space]), result[f"{space}_cluster"]
+        vectors = np.stack(result[space])
+        clusters = result[f"{space}_cluster"]
         means = np.array([vectors[clusters == cluster].mean(axis=0) for cluster in range(6)])
         assert (((vectors[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == clusters).mean() >= 0.99
     assert output("cluster_value_tests").set_index("clustering").h_p["rfm"] < 0.001
@@ -163,7 +191,8 @@ def test_customers_are_nearest_to_their_own_cluster(result, output):
 
 @job("taste_cluster_report")
 def test_cluster_report_follows_from_its_assignment(result, output, tables, customers):
-    assignment, report = output("taste_assignment"), result.set_index("taste_cluster").sort_index()
+    assignment = output("taste_assignment")
+    report = result.set_index("taste_cluster").sort_index()
     members = customers.query("window_id == 3").merge(assignment).groupby("taste_cluster")
     assert np.allclose(report.mean_monetary, members.monetary.mean())
     assert np.allclose(report.median_clv, members.actual_clv.median())

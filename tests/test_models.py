@@ -50,15 +50,24 @@ def test_least_squares_takes_the_smallest_slopes_and_leaves_out_constants(spark,
     assert model.slopes == pytest.approx([*np.linalg.lstsq(scores, 3 * a - b + noise, rcond=1e-8)[0], 0])
 
 
+def test_least_squares_keeps_its_accuracy_beside_a_giant_account(spark):
+    a, b = np.append(np.random.default_rng(5).normal(size=(2, 500)), [[3e8], [5e8]], axis=1)
+    model = only_model(fit_linear(frame_of(spark, a=a, b=b, y=1 + 2 * a - b), EVERYONE, "customer_id", ["a", "b"], "y"))
+    assert model(np.array([[1.0, 0.0], [0.0, 2.0]])) == pytest.approx([3, -1], abs=1e-5)
+
+
 def test_ridge_penalty_equals_refitting_without_each_row(spark):
-    random, penalties = np.random.default_rng(6), [0.01, 1, 10, 100]
+    random = np.random.default_rng(6)
+    penalties = [0.01, 1, 10, 100]
     x = random.normal(size=(25, 6))
-    y, scores = x[:, 0] + random.normal(size=25), (x - x.mean(axis=0)) / x.std(axis=0)
+    y = x[:, 0] + random.normal(size=25)
+    scores = (x - x.mean(axis=0)) / x.std(axis=0)
     design = np.column_stack([np.ones(25), scores])
 
     def left_out_error(penalty):
         def miss(row):
-            rest, labels = np.delete(design, row, axis=0), np.delete(y, row)
+            rest = np.delete(design, row, axis=0)
+            labels = np.delete(y, row)
             return y[row] - design[row] @ np.linalg.solve(rest.T @ rest + np.diag([0] + [penalty] * 6), rest.T @ labels)
 
         return sum(miss(row) ** 2 for row in range(25))
@@ -131,7 +140,8 @@ def test_repeat_purchase_fits_are_maxima_and_forecast_simulated_customers(spark)
     random, age, horizon = np.random.default_rng(9), 400, 200
     times = np.cumsum(random.exponential(1 / random.gamma(1, 1 / 80, (3000, 1)), (3000, 120)), axis=1)
     times[np.arange(120) >= random.geometric(np.maximum(random.beta(0.5, 1.5, (3000, 1)), 1e-9))] = np.inf
-    repeats, span = (times <= age).sum(axis=1), np.where(times <= age, times, 0).max(axis=1)
+    repeats = (times <= age).sum(axis=1)
+    span = np.where(times <= age, times, 0).max(axis=1)
     values = random.lognormal(3, 0.6, 3000)
     rows = frame_of(spark, group=1, frequency=repeats + 1, purchase_span=span, tenure=age, avg_order_value=values)
     model = only_model(repeat_purchase.fit_repeat_purchase(rows, "group", {1: horizon}))
@@ -169,7 +179,8 @@ def test_repeat_purchase_fits_are_maxima_and_forecast_simulated_customers(spark)
 )
 def test_network_gradients_equal_finite_differences(network):
     random = np.random.default_rng(10)
-    inputs, labels = random.normal(size=(6, 3 + len(network.monthly))), np.array([0, 0, 1.5, 7, 0, 30])
+    inputs = random.normal(size=(6, 3 + len(network.monthly)))
+    labels = np.array([0, 0, 1.5, 7, 0, 30])
     weights = network.initial(random, 1.0)
     _, gradient = network.loss_and_gradient(weights, inputs, labels)
     for name, values in weights.items():
@@ -194,7 +205,8 @@ def test_shapley_values_equal_the_definition():
     random = np.random.default_rng(12)
     shapes = [((0, 0.3), (1, 0.5), (0, 0.7)), ((2, 0.4), (1, 0.2), (0, 0.5))]
     model = BoostedTrees(0.5, tuple((splits, random.normal(size=8)) for splits in shapes))
-    background, customers = random.random((50, 4)), random.random((5, 4))
+    background = random.random((50, 4))
+    customers = random.random((5, 4))
     counts = [np.bincount(leaf_of(splits, background), minlength=8) for splits in shapes]
 
     for customer, (output, base_value, *attributions) in zip(customers, Explainer.of(model, counts, 4)(customers)):

@@ -63,7 +63,8 @@ def test_embeddings_equal_a_dense_decomposition(spark, set_limit, broadcast_byte
     )
     found = dict(list(pandas_of(embed(graph).vectors, "product_id").groupby("scope")))
     for scope, adjacency in graphs.items():
-        (expected, values), vectors = dense_embedding(adjacency), np.stack(found[scope].embedding)
+        (expected, values) = dense_embedding(adjacency)
+        vectors = np.stack(found[scope].embedding)
         assert found[scope].singular_values.iloc[0] == pytest.approx(values, rel=1e-3)
         assert np.abs(vectors @ vectors.T - expected @ expected.T).mean() < 1e-3
         assert vectors.any(axis=1).tolist() == expected.any(axis=1).tolist()
@@ -98,7 +99,8 @@ def test_taste_profiles_equal_dense_arithmetic(spark, data_root):
         totals = among.pivot_table("revenue", "customer_id", "stock_code", "sum")
         return totals.reindex(index=sorted(set(lines.customer_id)), columns=vocabulary).fillna(0).to_numpy()
 
-    full, recent = spend(lines), spend(lines.query("invoice_date >= '2011-03-02'"))
+    full = spend(lines)
+    recent = spend(lines.query("invoice_date >= '2011-03-02'"))
     profiles = pandas_of(products.customer_taste_profiles(spark, str(folder)).where("window_id = 3"), "customer_id")
     assert profiles.full_count.tolist() == (full > 0).sum(axis=1).tolist()
     assert profiles.recent_count.tolist() == (recent > 0).sum(axis=1).tolist()

@@ -49,7 +49,8 @@ def test_group_tests_equal_their_textbook_formulas(spark):
 
     means = table.groupby("segment").value.transform("mean")
     f_stat = (((means - table.value.mean()) ** 2).sum() / 2) / (((table.value - means) ** 2).sum() / 57)
-    ranks, ties = table.value.rank().groupby(table.segment), table.value.value_counts()
+    ranks = table.value.rank().groupby(table.segment)
+    ties = table.value.value_counts()
     h_stat = (
         12 / (60 * 61) * (ranks.sum() ** 2 / ranks.size()).sum() - 3 * 61
     ) / (1 - (ties**3 - ties).sum() / (60**3 - 60))
@@ -101,7 +102,8 @@ def trial(spark, set_limit):
 def test_resampled_ranking_metrics_equal_written_out_resamples(forecasts):
     found = pandas_of(bootstrap.resampled_ranking_metrics(forecasts, ["window_id"], 20), "resample")
     for metrics, resample in zip(found.itertuples(), resamples_of(forecasts, "customer_id", 20), strict=True):
-        best_first, n = resample.sort_values(["forecast", "customer_id"], ascending=[False, True]), len(resample)
+        best_first = resample.sort_values(["forecast", "customer_id"], ascending=[False, True])
+        n = len(resample)
         top = best_first.head(n // 20)
         assert metrics.norm_gini == pytest.approx(norm_gini(resample, "forecast", "actual"))
         assert metrics.capture_20 == pytest.approx(100 * best_first.actual.head(n // 5).sum() / resample.actual.sum())
@@ -156,9 +158,8 @@ def test_sketched_counts_are_close_at_every_grain(spark, data_root):
     found = pandas_of(reports.approx_distinct_activity(spark, str(data_root / "sf0.01")))
     grains = {"month_country": ["year_month", "country"], "month": ["year_month"], "country": ["country"], "total": []}
     for grain, keys in grains.items():
-        groups, estimates = lines.assign(grain=grain).groupby(["grain", *keys]), found[
-            found.grain == grain
-        ].sort_values(keys)
+        groups = lines.assign(grain=grain).groupby(["grain", *keys])
+        estimates = found[found.grain == grain].sort_values(keys)
         assert estimates.n_lines.tolist() == groups.size().tolist()
         for name, column in (("customers", "customer_id"), ("invoices", "invoice"), ("products", "stock_code")):
             assert estimates[f"approx_{name}"].tolist() == pytest.approx(groups[column].nunique().tolist(), rel=0.03)

@@ -24,7 +24,8 @@ def test_shuffled_batches_and_a_restart_change_nothing(spark, data_root, tmp_pat
     set_limit(FILES_PER_BATCH, 1)
 
     def follow(job, table):
-        folder, rows = tmp_path / job.__name__, pq.read_table(data_root / "sf0.001" / f"{table}.parquet")
+        folder = tmp_path / job.__name__
+        rows = pq.read_table(data_root / "sf0.001" / f"{table}.parquet")
         pieces = np.array_split(np.random.default_rng(17).permutation(rows.num_rows), 3)
         for arrived in (pieces[:1], pieces[1:]):
             for piece in arrived:
