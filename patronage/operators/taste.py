@@ -21,6 +21,13 @@ _COSINE = f"try_divide({dot('full_sum', 'recent_sum')}, {norm('full_sum')} * {no
 _DRIFT = f"round(1 - {_COSINE}, 12)"
 
 
+def order_graph(lines: DataFrame) -> Graph:
+    """One co-purchase graph over all the given clean lines."""
+    items = lines.groupBy(*named(basket_id="invoice", product_id="stock_code")).agg(*named(line_no="min(line_no)"))
+    shared = materialize(items) if is_large(lines) else items
+    return basket_graph(shared.selectExpr("0 AS scope", "*"), "scope")
+
+
 def window_graph(lines: DataFrame, windows: Windows) -> Graph:
     """Each backtest window's co-purchase graph, from the clean lines that it observes and no others."""
     first_lines = per_window(windows, lambda w: f"min(line_no) FILTER (WHERE invoice_date < {literal(w.cutoff)})")

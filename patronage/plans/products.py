@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.expressions import lookup, named
+from patronage.functions.expressions import literal, lookup, named
 from patronage.models.embedding import Embedding, embed
 from patronage.operators import clusters, rfm, taste
 from patronage.operators.combine import attach, stack
@@ -17,9 +17,14 @@ from patronage.runtime import concurrently, materialize, store
 from patronage.sources.outputs import OutputFolder
 
 
+def graph_lines(lines: DataFrame) -> DataFrame:
+    """What the shop's product graph is built from: all history, however old, before the longest label period."""
+    return lines.where(f"invoice_date < {literal(LONG_WINDOW.cutoff)}")
+
+
 def product_copurchase_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which shop products are bought together through May 2011, weighted by positive mutual information."""
-    return taste.window_graph(shop_lines(spark, data_dir), [LONG_WINDOW]).edges.selectExpr(
+    return taste.order_graph(graph_lines(shop_lines(spark, data_dir))).edges.selectExpr(
         "product_a", "product_b", "co_count", "weight_a AS baskets_a", "weight_b AS baskets_b", "ppmi"
     )
 
@@ -38,7 +43,7 @@ def grocery_copurchase_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Embed the shop's products as unit vectors from their co-purchase graph, and publish them."""
-    embedding = embed(taste.window_graph(shop_lines(spark, data_dir), [LONG_WINDOW]))
+    embedding = embed(taste.order_graph(graph_lines(shop_lines(spark, data_dir))))
     return OutputFolder(spark, output_dir).write_table("product_embeddings", embedding_table(embedding))
 
 
@@ -49,7 +54,9 @@ def embedding_table(embedding: Embedding) -> DataFrame:
 
 
 def profiles_reusing(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """The taste profiles of all windows. An ``embedding_table`` serves its own window; the others are embedded anew."""
+    """The taste profiles of all windows. An ``embedding_table`` serves the window that sees exactly its lines."""
+    if not lines.where(f"invoice_date < {literal(LONG_WINDOW.start)}").isEmpty():
+        return taste.window_profiles(lines, WINDOWS)
     others = embed(taste.window_graph(lines, [window for window in WINDOWS if window != LONG_WINDOW]))
     known = stored.selectExpr(f"{LONG_WINDOW.window_id} AS window_id", "stock_code AS product_id", "embedding")
     size = stored.selectExpr("coalesce(max(size(embedding)), 0)").first()[0]
@@ -64,7 +71,7 @@ def product_neighbours(spark: SparkSession, data_dir: str, output_dir: str | Non
         embedded = product_embeddings(spark, data_dir, output_dir).where("exists(embedding, x -> x != 0)")
         return nearest_neighbours(embedded.selectExpr("stock_code AS id", "embedding AS vector"), count)
 
-    described = observed_lines(shop_lines(spark, data_dir), [LONG_WINDOW]).where("description IS NOT NULL")
+    described = graph_lines(shop_lines(spark, data_dir)).where("description IS NOT NULL")
     first_uses = described.groupBy("stock_code", "description").agg(*named(since="min(invoice_date)"))
     earliest = first_uses.groupBy("stock_code").agg(*named(text="min(struct(since, description)).description"))
     pairs, texts = concurrently(spark, search, lambda: store(earliest))

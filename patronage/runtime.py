@@ -72,9 +72,10 @@ def is_large(rows: DataFrame) -> bool:
     return int(str(estimate)) > RESCAN_BYTES.of(rows.sparkSession)
 
 
-def spread(scanned: DataFrame) -> DataFrame:
+def spread(scanned: DataFrame, *unique_key: str) -> DataFrame:
     """Before costly work per row: repartition a scan that is too small to be split over the cores by itself."""
-    return scanned if is_large(scanned) else scanned.repartition(scanned.sparkSession.sparkContext.defaultParallelism)
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned if is_large(scanned) else scanned.repartition(cores, *unique_key)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -25,7 +25,7 @@ def parse_cells(exports: DataFrame) -> DataFrame:
         aov=f"cast({_items('aov_text', _WRAPPED_OR_NOT)} AS array<double>)",
     )
     in_range = {name: f"if(exists({name}, x -> {finite('double(x)')} IS NULL), NULL, {name})" for name in MEASURES}
-    return spread(exports).select("customer_id", *numbers).select("customer_id", *named(**in_range))
+    return spread(exports, "customer_id").select("customer_id", *numbers).select("customer_id", *named(**in_range))
 
 
 def sequences(cells: DataFrame, kept_months: int = KEPT_MONTHS) -> DataFrame:

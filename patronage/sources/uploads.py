@@ -149,7 +149,8 @@ def _layouts(uploads: DataFrame, aliases: Aliases, required: Sequence[str], part
 def _fields(uploads: DataFrame, layouts: DataFrame, aliases: Aliases) -> DataFrame:
     """The text of each field per line: empty if the line is too short, null if the file lacks the column."""
     usable = layouts.where("rejection IS NULL").select("upload_id", *(f"{field}_at" for field in aliases))
-    lines = attach(spread(uploads.where("line_no > 0 AND line_text != ''")), usable, ["upload_id"])
+    records = spread(uploads.where("line_no > 0 AND line_text != ''"), "upload_id", "line_no")
+    lines = attach(records, usable, ["upload_id"])
     texts = ", ".join(
         f"if({field}_at IS NULL, NULL, coalesce({_unquoted(f'get(cells, {field}_at)')}, '')) AS {field}"
         for field in aliases

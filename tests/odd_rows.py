@@ -37,6 +37,8 @@ ODD_ROWS = {
         # Before all windows, and after the report date.
         order_line(6, "c1", "2009-11-30 12:00:00", stock_code=""),
         order_line(6, "C2", "2011-12-31 12:00:00", sheet_name="Year_0"),
+        # A pair of products bought together only before the windows start.
+        *[order_line(6, f"E{no}", "2009-11-29 09:00:00", stock_code=code) for no in range(5) for code in "XY"],
         order_line(None, "N1", "2010-05-05 12:00:00", None),
         order_line(7, "N2", "2010-05-05 12:00:00", quantity=None),
     ],
