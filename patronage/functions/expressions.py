@@ -54,6 +54,11 @@ def stacked(name: str, value: str, expressions: Mapping[str, str]) -> Column:
     return F.expr(f"inline({array_of(entries)})")
 
 
+def computed_once(**expressions: str) -> Column:
+    """Like ``named``, but as a one-row generator, so Catalyst cannot copy costly expressions into later filters."""
+    return F.expr(f"inline(array({struct_of(**expressions)}))")
+
+
 def first_match(cases: Mapping, otherwise=None) -> str:
     """The first key whose condition holds."""
     branches = " ".join(f"WHEN {condition} THEN {literal(key)}" for key, condition in cases.items())

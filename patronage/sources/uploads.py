@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from patronage.functions.expressions import array_of, finite, literal, named
+from patronage.functions.expressions import array_of, computed_once, finite, literal, named
 from patronage.operators.combine import attach
 from patronage.operators.sales import UNKNOWN_COUNTRY
 from patronage.runtime import materialize, spread
@@ -33,6 +33,7 @@ TRIAL_ALIASES: Aliases = {
 ORDER_REQUIRED = ("quantity", "date", "price", "customer")
 TRIAL_REQUIRED = ("arm", "outcome")
 
+# A cell and the comma after it, an unsigned number, and the two accepted ways of writing a time.
 _CELL = r'( *+"[^"]*+(?:""[^"]*+)*+" *+|[^,]*+),'
 _DECIMAL = r"[0-9]+(\.[0-9]+)?"
 _ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-5][0-9]:[0-5][0-9])?\z"
@@ -51,24 +52,27 @@ def trial_layouts(uploads: DataFrame) -> DataFrame:
 
 def order_lines(uploads: DataFrame, layouts: DataFrame) -> DataFrame:
     """The lines of all usable order files that have a customer, a real date and a positive quantity and price."""
-    positive = literal(rf"\A{_DECIMAL}\z")
+    unsigned = literal(rf"\A{_DECIMAL}\z")
     iso_time = (
         f"CASE WHEN date RLIKE {literal(_ISO_TIME)} THEN date "
         f"WHEN date RLIKE {literal(_US_TIME)} THEN regexp_replace(date, {literal(_US_TIME)}, '$3-$1-$2 $4') END"
     )
     fields = _fields(uploads, layouts, ORDER_ALIASES)
-    typed = fields.where(f"customer != '' AND quantity RLIKE {positive} AND price RLIKE {positive}").selectExpr(
+    typed = fields.where(f"customer != '' AND quantity RLIKE {unsigned} AND price RLIKE {unsigned}").select(
         "upload_id",
         "line_no",
         "invoice",
         "country",
-        "if(endswith(customer, '.0'), left(customer, length(customer) - 2), customer) AS customer_ref",
-        f"try_cast({iso_time} AS timestamp_ntz) AS order_time",
-        f"{finite('try_cast(quantity AS double)')} AS quantity",
-        f"{finite('try_cast(price AS double)')} AS price",
+        computed_once(
+            customer_ref="if(endswith(customer, '.0'), left(customer, length(customer) - 2), customer)",
+            order_time=f"try_cast({iso_time} AS timestamp_ntz)",
+            quantity="try_cast(quantity AS double)",
+            price="try_cast(price AS double)",
+        ),
     )
+    valid = typed.where("order_time IS NOT NULL AND quantity > 0 AND price > 0 AND quantity * price < double('inf')")
     epoch_millis = "1000 * bigint(order_time - TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-    return typed.where("order_time IS NOT NULL AND quantity > 0 AND price > 0").selectExpr(
+    return valid.selectExpr(
         "upload_id",
         "line_no",
         "customer_ref",
@@ -90,7 +94,7 @@ def trial_lines(uploads: DataFrame, layouts: DataFrame) -> DataFrame:
         return f"if({cell} IS NULL, NULL, coalesce({finite(f'try_cast({digits} AS double)')}, 0D))"
 
     numbers = _fields(uploads, layouts, TRIAL_ALIASES).select(
-        "upload_id", "line_no", *named(**{field: number(field) for field in TRIAL_ALIASES})
+        "upload_id", "line_no", computed_once(**{field: number(field) for field in TRIAL_ALIASES})
     )
     return numbers.where("arm IN (0, 1)").selectExpr(
         "upload_id",
@@ -151,11 +155,8 @@ def _fields(uploads: DataFrame, layouts: DataFrame, aliases: Aliases) -> DataFra
     usable = layouts.where("rejection IS NULL").select("upload_id", *(f"{field}_at" for field in aliases))
     records = spread(uploads.where("line_no > 0 AND line_text != ''"), "upload_id", "line_no")
     lines = attach(records, usable, ["upload_id"])
-    texts = ", ".join(
-        f"if({field}_at IS NULL, NULL, coalesce({_unquoted(f'get(cells, {field}_at)')}, '')) AS {field}"
+    texts = {
+        field: f"if({field}_at IS NULL, NULL, coalesce({_unquoted(f'get(cells, {field}_at)')}, ''))"
         for field in aliases
-    )
-    # The generator keeps Catalyst from copying the splitting of the line into every later filter.
-    return lines.selectExpr("*", f"{_raw_cells()} AS cells").selectExpr(
-        "upload_id", "line_no", f"inline(array(struct({texts})))"
-    )
+    }
+    return lines.selectExpr("*", f"{_raw_cells()} AS cells").select("upload_id", "line_no", computed_once(**texts))

@@ -211,6 +211,15 @@ def test_campaign_targets_the_top_tenth(result, output, customers):
     assert np.allclose(top.cluster_revenue, top.groupby("taste_cluster").actual_clv.transform("sum"))
 
 
+@job("shop_model_leaderboard")
+def test_the_leaderboard_follows_from_its_forecasts(result, output):
+    board = result.set_index("model_name")
+    assert len(board) == 14 and board.model_rank["Mean predictor"] == 14 and board.delta_gini["Monetary"] == 0
+    for model, rows in output("shop_forecasts").groupby("model_name"):
+        ginis = [norm_gini(window, "predicted_clv", "actual_clv") for _, window in rows.groupby("window_id")]
+        assert board.gini_mean[model] == pytest.approx(np.mean(ginis))
+
+
 @job("context_interval_study")
 def test_context_intervals_cover_at_both_levels(result):
     for pct, test in result.query("fold == 'test'").groupby("nominal_pct"):
