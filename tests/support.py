@@ -56,8 +56,8 @@ def published(folder, name: str) -> pd.DataFrame:
 
 
 def run_together(actions: dict) -> dict[str, Future]:
-    """Run jobs a few at a time, since small Spark jobs mostly wait. Each future raises its own job's error."""
-    with ThreadPoolExecutor(5) as pool:
+    """Run several jobs at a time, since small Spark jobs mostly wait. Each future raises its own job's error."""
+    with ThreadPoolExecutor(8) as pool:
         return {name: pool.submit(action) for name, action in actions.items()}
 
 
