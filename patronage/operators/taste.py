@@ -120,7 +120,9 @@ def informative_dimensions(customers: DataFrame, by: str, count: int) -> DataFra
     """Per group, ``full_dims`` and ``recent_dims``: the taste dimensions that best follow ``actual_clv`` in rank."""
     narrow = customers.select(by, "customer_id", "actual_clv", "taste_full", "taste_recent")
     labelled = ranked(narrow, {"label": ["actual_clv", "customer_id"]}, [by], ties={"label": "actual_clv"})
-    vectors = labelled.select("*", stacked("recent", "vector", {False: "taste_full", True: "taste_recent"}))
+    # Each customer is about to become a row per dimension, so even few customers are worth all cores.
+    dealt = labelled.repartition(customers.sparkSession.sparkContext.defaultParallelism, "customer_id")
+    vectors = dealt.select("*", stacked("recent", "vector", {False: "taste_full", True: "taste_recent"}))
     entries = vectors.selectExpr(by, "customer_id", "mid_label", "recent", "posexplode(vector) AS (dim, value)")
     dimension = [by, "recent", "dim"]
     strengths = (
