@@ -11,13 +11,18 @@ _MIX_2 = 0x94D049BB133111EB
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)])
 
 
-def uniforms(keys: np.ndarray, count: int, start: int = 0) -> np.ndarray:
-    """Draws ``start`` to ``start + count`` of each 64-bit key's stream, strictly between 0 and 1: count x keys."""
-    steps = np.arange(start + 1, start + count + 1, dtype=np.uint64) * np.uint64(_GAMMA)
-    state = keys.astype(np.int64).view(np.uint64) + steps[:, None]
+def scrambled(state: np.ndarray, step: np.ndarray | int = 1) -> np.ndarray:
+    """The unsigned 64-bit state after ``step`` increments, with its bits mixed; distinct states stay distinct."""
+    state = state + np.atleast_1d(step).astype(np.uint64) * np.uint64(_GAMMA)
     for shift, multiplier in ((30, _MIX_1), (27, _MIX_2)):
         state ^= state >> np.uint64(shift)
         state *= np.uint64(multiplier)
+    return state
+
+
+def uniforms(keys: np.ndarray, count: int, start: int = 0) -> np.ndarray:
+    """Draws ``start`` to ``start + count`` of each 64-bit key's stream, strictly between 0 and 1: count x keys."""
+    state = scrambled(keys.astype(np.int64).view(np.uint64), np.arange(start + 1, start + count + 1)[:, None])
     return ((state >> np.uint64(12)) + 0.5) / 2.0**52
 
 
