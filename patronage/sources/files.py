@@ -11,3 +11,9 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{escaped}/{pattern}")
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return sorted(status.getPath().toString() for status in matches or ())
+
+
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder as a full URI, which means the same on every machine of the cluster."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
