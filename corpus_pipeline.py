@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm import decontamination, jaccard, queries, secret_scan, toxicity
+from patronage.llm.tables import read
 from patronage.sources.outputs import OutputFolder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a network fitted on ``labels`` scores as toxic. Null and empty texts stay."""
-    scored = toxicity.score_toxicity(_enclosed(docs), queries.toxicity_model(spark, docs, sf_dir))
+    scored = toxicity.score_toxicity(_enclosed(docs), queries.toxicity_model(docs, read(spark, sf_dir, "labels")))
     return scored.where(F.col("score") < queries.TOXIC_FROM).select("document.*")
 
 
@@ -23,7 +24,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which 5% or more is ``benchmark`` text, and cut passages of 13 words or more from the rest."""
-    found = decontamination.find_contamination(_enclosed(docs), queries.read(spark, sf_dir, "benchmark"))
+    found = decontamination.find_contamination(_enclosed(docs), read(spark, sf_dir, "benchmark"))
     return _with_text(found.where("NOT contaminated"), "clean_text")
 
 
@@ -48,7 +49,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is published as Parquet and read again by the next stage."""
-    out, docs = OutputFolder(spark, output_dir), queries.read(spark, sf_dir, "documents")
+    out, docs = OutputFolder(spark, output_dir), read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = out.write_table(name, stage(spark, docs, sf_dir))
     return docs

@@ -1,8 +1,4 @@
-"""Each corpus operator applied, with its production settings, to whole tables in a folder of Parquet tables.
-
-The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text), ``pages``
-(page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
-"""
+"""Each corpus operator applied, with its production settings, to the whole of its table in a folder of tables."""
 
 import logging
 import os
@@ -25,6 +21,7 @@ from patronage.llm import (
     url_filter,
     warc,
 )
+from patronage.llm.tables import read
 from patronage.operators.combine import small_table
 from patronage.runtime import shared_folder
 
@@ -56,7 +53,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether its label was held out from the fit."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    scored = toxicity.score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, read(spark, data_dir, "labels")))
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_FROM}D) AS predicted")
 
 
@@ -136,10 +133,6 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return packing.pack_pieces(tokenizing.token_pieces(docs, path, SEQUENCE_TOKENS, with_ids=False), SEQUENCE_TOKENS)
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The network fitted on these documents' labels, except for the quarter that is held out to judge it."""
-    return toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
-
-
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    return toxicity.fit_toxicity(docs, labels.where(f"NOT {HELD_OUT}"))

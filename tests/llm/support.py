@@ -52,7 +52,7 @@ def linked_groups(ids: list, are_linked) -> list[tuple]:
             new = set(partners[pending.pop()]) - reached
             reached |= new
             pending += new
-        result.append((len(partners[row]), min((ids[other] for other in reached if ids[other] is not None), default=None)))
+        result.append((len(partners[row]), min({ids[other] for other in reached} - {None}, default=None)))
     return result
 
 

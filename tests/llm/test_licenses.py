@@ -57,6 +57,7 @@ def test_phrases_equal_a_plain_search(spark):
 
 
 def test_own_templates_tie_by_label_and_an_empty_table_gives_nothing(spark):
-    (row,) = scanned(spark, ["Do as you like."], templates=[("b", "do as you like"), ("a", "Do as you like")], phrases=[])
+    twins = [("b", "do as you like"), ("a", "Do as you like")]
+    (row,) = scanned(spark, ["Do as you like."], templates=twins, phrases=[])
     assert [span["label"] for span in row["licenses"]] == ["a"]
     assert scanned(spark, []) == []

@@ -48,9 +48,9 @@ def test_links_equal_all_pairs_with_a_hot_cluster_and_odd_rows(spark):
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     random = np.random.default_rng(2)
     plain = units(random.normal(size=(3000, 64)))
-    vectors = np.vstack([plain, at_cosine(random, plain[:1000], 0.930001), at_cosine(random, plain[1000:2000], 0.929999)])
-    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
-    linked = [row for row in records(near_duplicate_vectors(table(spark, rows, SCHEMA), leaf_size=64)) if row["n_links"]]
+    above, below = at_cosine(random, plain[:1000], 0.930001), at_cosine(random, plain[1000:2000], 0.929999)
+    rows = [(number, vector, 0) for number, vector in enumerate(np.vstack([plain, above, below]).tolist())]
+    linked = records(near_duplicate_vectors(table(spark, rows, SCHEMA), leaf_size=64).where("n_links > 0"))
     assert all(row["n_links"] == 1 and row["component_id"] == row["vec_id"] % 3000 < 1000 for row in linked)
     assert len(linked) / 2000 >= 0.99
 

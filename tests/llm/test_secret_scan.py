@@ -25,7 +25,8 @@ def token(draw, encoding, length):
 
 def test_known_forms_equal_the_plain_expressions(spark):
     draw = random.Random(1)
-    pieces = ["token", "API_KEY", "Passwd", "to\u212aen", ":", "=", " ", '"', "é😀", "\n", "AKIA", "A1B2C3D4", "0123456789ab"]
+    pieces = ["token", "API_KEY", "Passwd", "to\u212aen", ":", "=", " ", '"', "é😀", "\n"]
+    pieces += ["AKIA", "A1B2C3D4", "0123456789ab"]
     texts = ["".join(draw.choices(pieces, k=120)) for _ in range(200)] + ["token:token:abcdefg", None, ""]
     texts += ["x " * 1_500_000 + "secret=" + "ab12" * 6, texts[0]]
     found = records(scan_secrets(table(spark, enumerate(texts)).withColumn("spans", F.lit("clash"))))

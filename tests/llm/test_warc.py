@@ -51,7 +51,8 @@ def archive(spark, tmp_path, fields: str, block: str):
 
 
 def test_a_plain_archive_of_another_writer_is_read(spark, tmp_path):
-    (chunk,) = records(archive(spark, tmp_path, "warc-type: resource\r\nNote: a\r\n\tb\r\nContent-Length: 2", "hi\r\n\r\n"))
+    fields = "warc-type: resource\r\nNote: a\r\n\tb\r\nContent-Length: 2"
+    (chunk,) = records(archive(spark, tmp_path, fields, "hi\r\n\r\n"))
     assert chunk["data"] == b"hi" and dict(chunk["fields"])["note"] == "a b"
 
 

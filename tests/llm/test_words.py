@@ -44,14 +44,15 @@ def test_slices_are_bounded_and_cover_every_row():
 
 def test_groups_are_joined_across_batches():
     batches = [pa.record_batch({"key": np.array(keys, int)}) for keys in ([1, 1, 2], [2], [], [2, 3])]
-    assert [group["key"].to_pylist() for group in execution.consecutive_groups(batches, "key")] == [[1, 1], [2] * 3, [3]]
+    groups = execution.consecutive_groups(batches, "key")
+    assert [group["key"].to_pylist() for group in groups] == [[1, 1], [2] * 3, [3]]
 
 
 @EXAMPLES
 @given(SENTENCES, st.lists(st.sampled_from("abcde"), min_size=1, max_size=30))
 def test_the_automaton_gives_the_longest_matches_and_all_their_occurrences(patterns, text):
     def occurrences(passage):
-        ends = ([number, end] for number, pattern in enumerate(patterns) for end in range(len(passage), len(pattern) + 1))
+        ends = ([number, end] for number, own in enumerate(patterns) for end in range(len(passage), len(own) + 1))
         return [[number, end] for number, end in ends if patterns[number][end - len(passage) : end] == passage]
 
     automaton = SuffixAutomaton([" ".join(pattern) for pattern in patterns], shortest=1)
@@ -64,5 +65,5 @@ def test_the_automaton_gives_the_longest_matches_and_all_their_occurrences(patte
             for length in range(1, longest + 1):
                 state = automaton.suffix_state(found[end].state, length)
                 assert sorted(automaton.occurrences(state)) == occurrences(text[end - length : end])
-            whole = [number for number, pattern in enumerate(patterns) if pattern and text[:end][-len(pattern) :] == pattern]
+            whole = [number for number, own in enumerate(patterns) if own and text[:end][-len(own) :] == own]
             assert sorted(automaton.whole_patterns(found[end])) == whole
