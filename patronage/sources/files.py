@@ -17,3 +17,9 @@ def qualified(spark: SparkSession, folder: str) -> str:
     """The folder as a full URI, which means the same on every machine of the cluster."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
+
+
+def modified(spark: SparkSession, file_or_folder: str) -> int:
+    """When it was last changed, in milliseconds."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(file_or_folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getModificationTime()

@@ -69,6 +69,19 @@ class OutputFolder:
             raise MissingInput(f"output {name} is missing from {self.path}")
         return versions[-1]
 
+    def version(self, name: str) -> str:
+        """The name of an output's newest finished version, by which ``read_version`` finds it ever after."""
+        return self.current(name).rpartition("/")[2]
+
+    def read_version(self, name: str, version: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{name}/{version}")
+
+    def parts_below(self, parent: str) -> list[str]:
+        """The partition folders in the newest finished version of every output directly below ``parent``."""
+        newest = set({version.rpartition("/")[0]: version for version in self._finished(f"{parent}/*")}.values())
+        folders = find(self.spark, self.path, f"{parent}/*/v[0-9]*/*=*")
+        return [folder for folder in folders if folder.rpartition("/")[0] in newest]
+
     def partitions(self, name: str) -> dict[str, str]:
         """The current folder of each partition written by ``write_partitions``, keyed by its value."""
         folders = (folder for version in self._finished(name) for folder in find(self.spark, version, "*=*"))

@@ -87,6 +87,9 @@ TABLES: Mapping[str, Schema] = {
     "trial_uploads": _UPLOADED_LINE,
 }
 
+# The columns whose cells may hold line breaks.
+FREE_TEXT = frozenset({"description", "commodity_desc", "line_text", "revenue_text", "frequency_text", "aov_text"})
+
 
 def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())

@@ -2,19 +2,19 @@
 
 import re
 from collections.abc import Collection
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.expressions import finite, literal, named
-from patronage.sources.files import find
-from patronage.sources.schemas import HEADER_ALIASES, ORDER_LINE, TABLES, Schema, ddl
+from patronage.runtime import is_large
+from patronage.sources.files import find, modified
+from patronage.sources.schemas import FREE_TEXT, HEADER_ALIASES, ORDER_LINE, TABLES, Schema, ddl
 
 # RFC 4180 text. With a null marker that no file holds, a bare empty cell is null and "" is empty text.
 # Every file's header is checked, and a cut-off file fails the read even if the session would skip it.
 _CSV_OPTIONS = {
     "header": True,
-    "multiLine": True,
     "escape": '"',
     "nullValue": chr(0xFFFF) * 4,
     "enforceSchema": False,
@@ -35,20 +35,26 @@ def locate(spark: SparkSession, data_dir: str, name: str) -> str | None:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema. Parquet is trusted to follow it, which saves inspecting the files."""
+    """A table with its declared schema. Files that name or type their columns otherwise are converted."""
     path = locate(spark, data_dir, name)
-    if path and path.endswith(".parquet"):
+    if path and path.endswith(".parquet") and is_as_declared(spark, path, name):
         return spark.read.schema(ddl(TABLES[name])).parquet(path)
     return read_checked(spark, data_dir, name)
 
 
+def is_as_declared(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether a Parquet table holds every declared column under its declared name and type."""
+    return TABLES[name].items() <= _parquet_columns(spark, path, modified(spark, path))
+
+
 def read_checked(spark: SparkSession, data_dir: str, name: str, optional: Collection[str] = ()) -> DataFrame:
     """A table whose files are not trusted: its columns are looked up, checked and converted."""
     path = locate(spark, data_dir, name)
     if path is None:
         raise MissingInput(f"table {name} is missing from {data_dir}")
-    delivered = spark.read.parquet(path) if path.endswith(".parquet") else _read_cells(spark, path)
-    return conform(delivered, TABLES[name], path, optional)
+    if path.endswith(".parquet"):
+        return conform(spark.read.parquet(path), TABLES[name], path, optional)
+    return read_csv(spark, path, TABLES[name], optional)
 
 
 def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
@@ -57,8 +63,18 @@ def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, optional: Collection[str] = ()) -> DataFrame:
-    """The declared columns of plain or gzip-compressed CSV files that share one header."""
-    return conform(_read_cells(spark, path), schema, path, optional)
+    """The declared columns of plain or gzip-compressed CSV files that share one header.
+
+    A file can be split among tasks unless it is compressed or its cells are free text, which may hold line breaks.
+    If there are too few such files to occupy the cluster, their rows are dealt out before any other work.
+    """
+    cells = spark.read.options(**_CSV_OPTIONS, multiLine=True).csv(path)
+    files, cores = cells.inputFiles(), spark.sparkContext.defaultParallelism
+    if FREE_TEXT.isdisjoint(schema) and not any(file.endswith(".gz") for file in files):
+        cells = spark.read.options(**_CSV_OPTIONS).schema(cells.schema).csv(path)
+    elif len(files) < cores and is_large(cells):
+        cells = cells.repartition(cores)
+    return conform(cells, schema, path, optional)
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +104,10 @@ def conform(delivered: DataFrame, schema: Schema, source: str, optional: Collect
     return numbered.select(*named(**{name: found.get(name, f"NULL::{kind}") for name, kind in schema.items()}))
 
 
-def _read_cells(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(**_CSV_OPTIONS).csv(path)
+@lru_cache(maxsize=256)
+def _parquet_columns(spark: SparkSession, path: str, modified_at: int) -> set[tuple[str, str]]:
+    """Inspecting a table takes a Spark job, so it is done once for each time the table has changed."""
+    return set(spark.read.parquet(path).dtypes)
 
 
 def _header_key(header: str) -> str:

@@ -9,12 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from patronage.runtime import Limit
 from patronage.sources.outputs import OutputFolder
 from patronage.sources.schemas import TABLES, ddl
+from patronage.sources.tables import MissingInput, is_as_declared, locate
 
 FILES_PER_BATCH = Limit("spark.patronage.filesPerBatch", 1000)
 
 
 def arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table as a stream. There is no watermark, so no row is ever too late."""
+    path = locate(spark, data_dir, name)
+    if not path or not path.endswith(".parquet"):
+        raise MissingInput(f"streams follow Parquet files, and {name}.parquet is missing from {data_dir}")
+    if spark.read.schema(ddl(TABLES[name])).parquet(path).inputFiles() and not is_as_declared(spark, path, name):
+        raise MissingInput(f"to be followed as a stream, {path} must have the columns {ddl(TABLES[name])}")
     reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", FILES_PER_BATCH.of(spark))
     # Files are never too old either, and as a glob the path may name a folder of files or a single file.
     return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{name}.{{parquet}}")

@@ -4,9 +4,10 @@ import pytest
 
 from patronage.plans import audits, ingest, reports, uploads
 from patronage.plans.sql import statement
+from patronage.runtime import RESCAN_BYTES
 from patronage.sources.outputs import CSV_OPTIONS, OutputFolder
 from patronage.sources.schemas import RECEIPT_LINE, TABLES, ddl
-from patronage.sources.tables import MissingInput
+from patronage.sources.tables import MissingInput, read_csv
 from tests.support import arrow_table, assert_matches_sql, deliver, order_line, published
 
 # Made-up descriptions that CSV handling tends to damage.
@@ -67,6 +68,25 @@ def test_a_sheet_without_a_required_column_is_refused(spark, tmp_path):
         ingest.ingest_order_sheets(spark, str(tmp_path))
 
 
+def test_parquet_columns_are_found_by_their_headers_or_missed_aloud(spark, tmp_path):
+    lines = sheet_of(spark, [order_line(7, "1", "2011-12-01")])
+    lines.withColumnRenamed("customer_id", "CustomerID").write.parquet(f"{tmp_path}/renamed/invoice_lines.parquet")
+    lines.drop("customer_id").write.parquet(f"{tmp_path}/lacking/invoice_lines.parquet")
+    assert reports.rfm_metrics(spark, f"{tmp_path}/renamed").first().customer_id == 7
+    with pytest.raises(MissingInput, match="customer_id"):
+        reports.rfm_metrics(spark, f"{tmp_path}/lacking")
+
+
+def test_one_large_csv_file_is_worked_on_by_many_tasks(spark, tmp_path, set_limit):
+    set_limit(RESCAN_BYTES, 1000)
+    compressed = receipt_file(f"{number},{number * 7919},,,,,,1,1,s" for number in range(300_000))
+    for name, content in (("lines.csv.gz", compressed), ("lines.csv", gzip.decompress(compressed))):
+        (tmp_path / name).write_bytes(content)
+        lines = read_csv(spark, str(tmp_path / name), RECEIPT_LINE).selectExpr("*", "spark_partition_id() AS task")
+        n_lines, n_tasks = lines.selectExpr("sum(purchase_sum)", "count(DISTINCT task)").first()
+        assert n_lines == 300_000 and n_tasks > 1
+
+
 def test_merging_ignores_load_order_repeats_and_stopped_loads(spark, tmp_path):
     shared = [order_line(1, "1", "2010-12-01", country=None), order_line(1, "C2", "2010-12-02")]
     first = [order_line(2, "3", "2010-01-05"), *shared, *shared]
