@@ -4,7 +4,7 @@ from patronage import cli
 from patronage.operators.walkforward import WINDOWS
 from patronage.plans import backtests
 from patronage.plans.inputs import shop_lines
-from patronage.plans.steps import Step, run_steps
+from patronage.plans.steps import Step, run_steps, step_rows
 from patronage.sources.outputs import OutputFolder
 from patronage.sources.tables import MissingInput
 from tests.support import deliver, order_line, published
@@ -31,6 +31,24 @@ def test_a_restart_resumes_at_the_failed_step(spark, tmp_path):
     assert progress(report) == [("first", "ok", 1, 3), ("middle", "ok", 2, 3), ("last", "ok", 2, 2)]
 
 
+def test_a_stopped_rebuild_leaves_the_recorded_rows_in_force(spark, tmp_path):
+    out = OutputFolder(spark, tmp_path)
+    steps = [Step("first", lambda: spark.range(3)), Step("copy", lambda rows: rows, ["first"])]
+    run_steps(out, steps, only=["first"])
+    out.write_table("steps/first", spark.range(9))
+    assert progress(run_steps(out, steps)) == [("first", "ok", 1, 3), ("copy", "ok", 2, 3)]
+    assert step_rows(out, "first").count() == 3
+
+
+def test_steps_after_a_rebuilt_one_are_stale_until_run_again(spark, tmp_path):
+    out = OutputFolder(spark, tmp_path)
+    copies = [Step("copy", lambda rows: rows, ["first"]), Step("last", lambda rows: rows, ["copy"])]
+    run_steps(out, [Step("first", lambda: spark.range(3)), *copies])
+    rebuilt = run_steps(out, [Step("first", lambda: spark.range(5)), *copies], only=["first"], rebuild=True)
+    assert [status for _, status, *_ in progress(rebuilt)] == ["ok", "stale", "stale"]
+    assert progress(run_steps(out, [Step("first", fail), *copies]))[1:] == [("copy", "ok", 3, 5), ("last", "ok", 3, 5)]
+
+
 def test_optional_failures_selection_and_missing_inputs(spark, tmp_path):
     out = OutputFolder(spark, tmp_path)
     steps = [Step("shaky", fail, optional=True), Step("base", lambda: spark.range(2)), Step("top", fail, ["shaky"])]
