@@ -10,10 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from patronage.functions.expressions import named, stacked
-from patronage.runtime import BROADCAST_BYTES, ROWS_PER_TASK, Stored, materialize, store
-
-# Only this many keys can each hold more than a ten-thousandth of the rows; the others need no salt.
-_HOT_KEYS = 10_000
+from patronage.runtime import BROADCAST_BYTES, ROWS_PER_TASK, Stored, store
 
 
 def attach(facts: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,14 +24,22 @@ def attach(facts: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str], ho
     if lookup.n_bytes <= BROADCAST_BYTES.of(spark):
         return facts.join(F.broadcast(lookup.rows), keys, how)
     salts = facts.groupBy(*keys).agg(*named(_salts=f"ceil(count(*) / {ROWS_PER_TASK.of(spark)})"))
-    hot = F.broadcast(materialize(salts.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(_HOT_KEYS)))
+    hot = store(salts.where("_salts > 1"))
     # Floating-point sums may differ in their last bits after a retry, so they must not decide a row's salt.
     exact = [field.name for field in facts.schema if isinstance(field.dataType, (IntegralType, StringType))]
-    salt = F.pmod(F.xxhash64(*exact), F.expr("coalesce(_salts, 1)"))
+    row_hash = F.xxhash64(*exact)
+    salt = F.pmod(F.xxhash64(row_hash), F.expr("coalesce(_salts, 1)"))
     every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    spread = facts.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
-    repeated = lookup.rows.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    if hot.n_bytes <= BROADCAST_BYTES.of(spark):
+        facts, lookup = (side.join(F.broadcast(hot.rows), keys, "left") for side in (facts, lookup.rows))
+    else:
+        # There are too many hot keys to broadcast, but few enough to offer each in one lane per partition.
+        lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        offered = hot.rows.withColumn("_lane", F.expr(f"explode(sequence(0L, {lanes - 1}))"))
+        facts = facts.withColumn("_lane", F.pmod(row_hash, F.lit(lanes))).join(offered, [*keys, "_lane"], "left")
+        lookup = lookup.rows.join(hot.rows, keys, "left")
+    spread = facts.withColumn("_salt", salt).drop("_salts", "_lane")
+    return spread.join(lookup.withColumn("_salt", every_salt).drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
