@@ -26,7 +26,7 @@ def stream_basket_history(spark: SparkSession, data_dir: str, output_dir: str |
     def revise_histories(changed: DataFrame, batch_id: int) -> None:
         changed = materialize(changed)
         receipts.upsert(changed, batch_id)
-        histories.upsert(loyalty.purchase_history(receipts.read(matching=changed.select("client_id"))), batch_id)
+        histories.upsert(loyalty.purchase_history(receipts.read(matching=changed)), batch_id)
 
     on_changes(out, histories.name, totals, revise_histories)
     return histories.read()

@@ -4,10 +4,12 @@ Each call catches up with the files that have arrived and returns the stored res
 ``output_dir``, it resumes where it stopped, without losing or doubling a line.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.expressions import cents, month_start, named
+from patronage.functions.expressions import cents, literal, month_start, named
 from patronage.operators import cleaning, rfm
 from patronage.operators.combine import stack
 from patronage.runtime import concurrently, materialize
@@ -68,36 +70,58 @@ def stream_monthly_activity(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def stream_churn_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raise an alert after over 90 silent days, close it on return, and withdraw it if a late line fills the gap."""
+    """Raise an alert after over 90 silent days, close it on return, and withdraw it if a late line fills the gap.
+
+    A batch looks only at the customers it changes and at those whose 91st silent day it passes. To find the latter,
+    last purchases are also kept by date.
+    """
     out = OutputFolder(spark, output_dir)
-    last_purchases = UpsertTable(out, "last_purchases", ["customer_id"], _LAST_PURCHASE)
+    by_customer = UpsertTable(out, "last_purchases", ["customer_id"], _LAST_PURCHASE)
+    by_date = UpsertTable(out, "last_purchase_dates", ["last_purchase", "customer_id"], _LAST_PURCHASE)
+    clock = UpsertTable(out, "latest_sales", ["last_purchase"], {"last_purchase": "date"})
     alerts = UpsertTable(out, "churn_alerts", list(_LAST_PURCHASE), _ALERT)
 
-    def today():
-        return last_purchases.read().selectExpr("date_add(max(last_purchase), 1)").scalar()
+    def today(before: int | None = None) -> date | None:
+        return clock.read(before).selectExpr("date_add(max(last_purchase), 1)").first()[0]
+
+    def record_purchases(latest: DataFrame, batch_id: int) -> None:
+        superseded = by_customer.read(batch_id, matching=latest).join(latest, by_date.key, "left_anti")
+        concurrently(
+            spark,
+            lambda: by_customer.upsert(latest, batch_id),
+            lambda: by_date.upsert(latest, batch_id, withdrawn=superseded),
+            lambda: clock.upsert(latest.agg(*named(last_purchase="max(last_purchase)")), batch_id),
+        )
 
     def revise_alerts(changed: DataFrame, batch_id: int) -> None:
         changed = materialize(changed)
-        last_purchases.upsert(changed.selectExpr("customer_id", "array_max(days) AS last_purchase"), batch_id)
-        ended = changed.selectExpr("customer_id", "days", "posexplode(days) AS (at, last_purchase)").selectExpr(
-            *_LAST_PURCHASE, "get(days, at + 1) AS returned_on", "returned_on AS until"
+        record_purchases(changed.selectExpr("customer_id", "array_max(days) AS last_purchase"), batch_id)
+        earlier, now = today(batch_id), today()
+        silences = changed.selectExpr("customer_id", "days", "posexplode(days) AS (at, last_purchase)").selectExpr(
+            *_LAST_PURCHASE, "get(days, at + 1) AS returned_on"
         )
-        silences = stack([ended, last_purchases.read().withColumn("until", today())])
-        due = materialize(silences.where(f"datediff(until, last_purchase) > {rfm.CHURN_DAYS}").select(*_ALERT))
-        outdated = alerts.read(batch_id, matching=changed.select("customer_id")).join(due, alerts.key, "left_anti")
-        alerts.upsert(due.exceptAll(alerts.read(batch_id)), batch_id, withdrawn=outdated)
+        if earlier and earlier < now:
+            first = literal(earlier - timedelta(rfm.CHURN_DAYS))
+            passed = spark.range((now - earlier).days).selectExpr(f"date_add({first}, int(id)) AS last_purchase")
+            silences = stack([silences, by_date.read(matching=passed)]).distinct()
+        due = materialize(silences.where(f"{_silent_days(now)} > {rfm.CHURN_DAYS}"))
+        alerts.upsert(due, batch_id, withdrawn=alerts.read(batch_id, changed).join(due, alerts.key, "left_anti"))
 
     # A customer's state is their purchase dates, so the calendar bounds it.
     days = named(days="sort_array(collect_set(cast(invoice_date AS date)))")
     on_changes(out, alerts.name, _clean_arrivals(spark, data_dir).groupBy("customer_id").agg(*days), revise_alerts)
-    return alerts.read().withColumn("today", today()).selectExpr(
+    return alerts.read().selectExpr(
         *_LAST_PURCHASE,
         f"date_add(last_purchase, {rfm.CHURN_DAYS + 1}) AS alert_date",
         "returned_on",
-        "bigint(datediff(coalesce(returned_on, today), last_purchase)) AS silent_days",
+        f"{_silent_days(today())} AS silent_days",
     )
 
 
+def _silent_days(today: date | None) -> str:
+    return f"bigint(datediff(coalesce(returned_on, {literal(today)}), last_purchase))"
+
+
 def _clean_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_lines(arriving(spark, data_dir, "invoice_lines"))
 

@@ -1,23 +1,29 @@
-"""A keyed Parquet table that a stream updates at a cost proportional to the rows it changes."""
+"""A keyed Parquet table that a stream updates at a cost proportional to the buckets it touches."""
 
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.combine import attach
 from patronage.operators.ordering import top_per_group
+from patronage.runtime import Limit, materialize
 from patronage.sources.outputs import OutputFolder
-from patronage.sources.schemas import Schema
+from patronage.sources.schemas import Schema, ddl
 
-SNAPSHOT_EVERY = 16
+# This applies to new tables; a table keeps the number of buckets that it started with.
+BUCKETS = Limit("spark.patronage.upsertBuckets", 16)
+COMPACT_EVERY = 16
+
+_PART = re.compile(r".*/(?P<batch>\d+)/v\d+/part=(?P<bucket>\d+)-of-(?P<buckets>\d+)-(?P<kind>changes|whole)")
 
 
 class UpsertTable:
-    """Each batch publishes its changed rows under its own number, and the newest row of a key counts.
+    """Rows are bucketed by their first key column. Each batch publishes its changes, and a key's newest row counts.
 
-    A batch that is replayed after a failure replaces its first attempt. Every 16th batch publishes the whole table
-    instead, so a read never merges more than 16 versions of a key.
+    A batch that is replayed after a failure replaces its first attempt. The 16th change to a bucket publishes that
+    whole bucket instead, so a read never merges more than 16 versions of a key.
     """
 
     def __init__(self, out: OutputFolder, name: str, key: Sequence[str], schema: Schema):
@@ -31,31 +37,48 @@ class UpsertTable:
         entries = changes.selectExpr(*self.schema, f"{batch_id}L AS _batch", "false AS _withdrawn")
         if withdrawn is not None:
             entries = entries.union(withdrawn.selectExpr(*self.schema, f"{batch_id}L", "true"))
-        if _is_snapshot(batch_id):
-            entries = self._newest(entries.union(self._entries(self._batches(before=batch_id))))
-        self.out.write_table(f"{self.name}/{batch_id}", entries)
+        n_buckets, folders = self._layout(batch_id)
+        bucket = self._bucket(n_buckets)
+        full = {number for number, own in folders.items() if len(own) + 1 >= COMPACT_EVERY}
+        if full:
+            entries = materialize(entries)
+            full &= self._touched(entries, n_buckets)
+            earlier = self._newest(self._entries(folders[number] for number in full)).where("NOT _withdrawn")
+            entries = self._newest(entries.union(earlier))
+        kind = F.when(bucket.isin(list(full)), "whole").otherwise("changes")
+        parts = entries.withColumn("part", F.concat_ws("-", bucket, F.lit(f"of-{n_buckets}"), kind))
+        self.out.write_partitions(f"{self.name}/{batch_id}", parts.hint("rebalance", "part"), "part")
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it stood before a batch, or now; ``matching`` keeps the rows with its values of key columns."""
-        batches = self._batches(before)
-        entries = self._entries(batches)
-        if matching is not None and batches:
-            entries = attach(entries, matching.distinct(), matching.columns)
-        return (self._newest(entries) if len(batches) > 1 else entries.where("NOT _withdrawn")).select(*self.schema)
-
-    def _batches(self, before: int | None) -> list[int]:
-        numbers = [int(name.rpartition("/")[2]) for name in self.out.names(self.name)]
-        visible = [number for number in numbers if before is None or number < before]
-        snapshot = max(filter(_is_snapshot, visible), default=0)
-        return [number for number in visible if number >= snapshot]
-
-    def _entries(self, batches: Sequence[int]) -> DataFrame:
-        names = (f"{self.name}/{number}" for number in batches)
-        return self.out.read_tables(names, {**self.schema, "_batch": "bigint", "_withdrawn": "boolean"})
+        """The table as it stood before a batch, or now; ``matching`` keeps the rows with its first key values."""
+        n_buckets, folders = self._layout(before)
+        if matching is None or not folders:
+            entries = self._entries(folders.values())
+        else:
+            touched = self._entries(folders[number] for number in self._touched(matching, n_buckets))
+            entries = touched.join(matching.select(self.key[0]), self.key[0], "left_semi")
+        is_merged = all(len(own) <= 1 for own in folders.values())
+        return (entries if is_merged else self._newest(entries)).where("NOT _withdrawn").select(*self.schema)
 
-    def _newest(self, entries: DataFrame) -> DataFrame:
-        return top_per_group(entries, self.key, [F.desc("_batch")], 1, "_age").where("NOT _withdrawn").drop("_age")
+    def _layout(self, before: int | None) -> tuple[int, dict[int, list[str]]]:
+        """The number of buckets, and for each the folders written since it was last published whole."""
+        parts = sorted(map(_PART.fullmatch, self.out.parts_below(self.name)), key=lambda part: int(part["batch"]))
+        folders = defaultdict(list)
+        for part in parts:
+            if before is None or int(part["batch"]) < before:
+                number = int(part["bucket"])
+                folders[number] = [part[0]] if part["kind"] == "whole" else [*folders[number], part[0]]
+        return int(parts[0]["buckets"]) if parts else BUCKETS.of(self.out.spark), folders
+
+    def _bucket(self, n_buckets: int):
+        return F.expr(f"pmod(xxhash64(cast({self.key[0]} AS {self.schema[self.key[0]]})), {n_buckets})")
 
+    def _touched(self, rows: DataFrame, n_buckets: int) -> set[int]:
+        return {number for (number,) in rows.select(self._bucket(n_buckets)).distinct().collect()}
 
-def _is_snapshot(batch_id: int) -> bool:
-    return (batch_id + 1) % SNAPSHOT_EVERY == 0
+    def _entries(self, buckets: Iterable[list[str]]) -> DataFrame:
+        reader = self.out.spark.read.schema(ddl({**self.schema, "_batch": "bigint", "_withdrawn": "boolean"}))
+        return reader.parquet(*(folder for folders in buckets for folder in folders))
+
+    def _newest(self, entries: DataFrame) -> DataFrame:
+        return top_per_group(entries, self.key, [F.desc("_batch")], 1, "_age").drop("_age")

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from patronage.plans.sql import statement
 from patronage.sources.outputs import OutputFolder
+from patronage.sources.tables import MissingInput
 from patronage.streaming import loyalty, shop, upserts
 from patronage.streaming.arrivals import FILES_PER_BATCH
 from patronage.streaming.upserts import UpsertTable
@@ -56,8 +57,9 @@ def test_alerts_are_raised_closed_and_withdrawn_even_across_a_crash(spark, tmp_p
     assert alerts_after() == [(1, "2011-04-11", 100)]
 
 
-def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "SNAPSHOT_EVERY", 2)
+def test_upserts_keep_the_newest_row_across_compactions(spark, tmp_path, monkeypatch, set_limit):
+    monkeypatch.setattr(upserts, "COMPACT_EVERY", 2)
+    set_limit(upserts.BUCKETS, 2)
     table = UpsertTable(OutputFolder(spark, tmp_path), "numbers", ["id"], {"id": "bigint", "batch": "int"})
 
     def rows(batch, start, end):
@@ -68,3 +70,26 @@ def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path, monkeypat
     table.upsert(rows(2, 4, 6), 2, withdrawn=rows(2, 2, 3))
     assert dict(table.read().collect()) == {1: 0, 3: 1, 4: 2, 5: 2}
     assert dict(table.read(before=2).collect()) == {1: 0, 2: 1, 3: 1, 4: 1}
+
+
+def test_a_batch_of_one_key_reads_and_compacts_only_its_bucket(spark, tmp_path, monkeypatch, set_limit):
+    monkeypatch.setattr(upserts, "COMPACT_EVERY", 2)
+    table = UpsertTable(OutputFolder(spark, tmp_path), "numbers", ["id"], {"id": "bigint"})
+    table.upsert(spark.range(1600), 0)
+    set_limit(upserts.BUCKETS, 5)
+    one = spark.range(7, 8)
+    (file,) = table.read(matching=one).inputFiles()
+    assert table.read(matching=one).collect() == one.collect() and spark.read.parquet(file).count() < 150
+
+    table.upsert(one.limit(0), 1, withdrawn=one)
+    (compacted,) = (tmp_path / "numbers" / "1").glob("*/part=*")
+    assert compacted.name.endswith("-of-16-whole") and table.read().count() == 1599
+
+
+def test_a_table_that_cannot_be_followed_is_refused(spark, tmp_path):
+    (tmp_path / "invoice_lines.csv").write_text("invoice\n1\n")
+    with pytest.raises(MissingInput, match="Parquet"):
+        shop.stream_customer_rfm(spark, str(tmp_path))
+    spark.range(1).toDF("CustomerID").write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    with pytest.raises(MissingInput, match="customer_id"):
+        shop.stream_customer_rfm(spark, str(tmp_path))
