@@ -1,11 +1,13 @@
 """Exact nearest neighbours among unit vectors, without forming all pairs as rows.
 
 Vectors are assigned to their nearest pivot and cut into *cells* of bounded size. A first search in its own cell
-gives each vector a cosine that its neighbours must reach. It then visits only those other cells that, by the
-triangle inequality on angles, can hold something closer. Searches are matrix products that emit the best few.
+gives each vector a cosine that its neighbours must reach. It then visits the cells of its few nearest pivots, which
+tightens that bound, and last any other cell that can still hold something closer: one that neither the triangle
+inequality nor the plane between the two pivots rules out. Searches are matrix products that emit the best few.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.expressions import named
-from patronage.models.blocks import as_lists, as_matrix
+from patronage.models.blocks import as_matrix
 from patronage.operators.combine import attach, stack
 from patronage.operators.ordering import ranked, top_per_group
-from patronage.runtime import Limit, Stored, materialize, store
+from patronage.runtime import BROADCAST_BYTES, Limit, Stored, materialize, store
 
 CELL_VECTORS = Limit("spark.patronage.cellVectors", 1024)
-_MAX_PIVOTS = 4096
+_NEAR_PIVOTS = 4
+_ANGLES_AT_ONCE = 1 << 21
 _ANGLE_SLACK = 1e-6
+_CELL = ["pivot", "ring"]
 
 
 def nearest_neighbours(vectors: DataFrame, count: int = 5) -> DataFrame:
@@ -41,68 +45,75 @@ def nearest_neighbours(vectors: DataFrame, count: int = 5) -> DataFrame:
 
 
 def _search_cells(stored: Stored, count: int) -> DataFrame:
-    cell_size = CELL_VECTORS.of(stored.rows.sparkSession)
-    n_pivots = min(_MAX_PIVOTS, math.ceil(stored.n_rows / cell_size))
-    pivots = np.array([row.vector for row in stored.rows.orderBy(F.xxhash64("id")).limit(n_pivots).collect()])
+    spark = stored.rows.sparkSession
+    cell_size = CELL_VECTORS.of(spark)
+    affordable = max(1, stored.n_rows * BROADCAST_BYTES.of(spark) // max(stored.n_bytes, 1))
+    drawn = stored.rows.orderBy(F.xxhash64("id")).limit(min(affordable, math.ceil(stored.n_rows / cell_size)))
+    pivots = np.array([row.vector for row in drawn.collect()])
 
     placed = ranked(_with_pivot(stored.rows, pivots), {"position": ["angle", "id"]}, ["pivot"])
     members = materialize(
         placed.selectExpr("id", "vector", "angle", "pivot", f"(position - 1) div {cell_size} AS ring")
     )
-    at_home = materialize(_search(members, members, ["pivot", "ring"], count))
+    rings = store(members.groupBy(*_CELL).agg(*named(nearest="min(angle)", farthest="max(angle)")))
+    found = _search(members, members, _CELL, count)
+    for places in filter(None, (range(len(pivots))[:_NEAR_PIVOTS], range(_NEAR_PIVOTS, len(pivots)))):
+        found = materialize(found)
+        last_best = _best(found, count).where(f"neighbour_rank = {count}")
+        visits = materialize(_visits(members, last_best, rings, pivots, places))
+        # A cell with many visitors is repeated, so that no search gets more than about a cell's worth of them.
+        crowds = store(visits.groupBy(*_CELL).agg(*named(shifts=f"ceil(count(*) / {cell_size})")))
+        guests = attach(visits, crowds, _CELL).selectExpr("*", "pmod(xxhash64(id), shifts) AS shift")
+        hosts = attach(members, crowds, _CELL).selectExpr("*", "explode(sequence(0L, shifts - 1)) AS shift")
+        found = stack([found, _search(guests.join(members["id", "vector"], "id"), hosts, [*_CELL, "shift"], count)])
+    return _best(found, count)
 
-    floors = at_home.groupBy("id").agg(*named(floor=f"if(count(*) = {count}, min(cosine), NULL)"))
-    seekers = members.join(floors, "id", "left").selectExpr(
-        "id",
-        "vector",
-        "pivot AS home",
-        "ring AS home_ring",
-        f"acos(least(coalesce(floor, -1D), 1D)) + {_ANGLE_SLACK} AS reach",
-    )
-    visits = materialize(_visits(seekers, members, pivots))
-    # A cell with many visitors is repeated, so that no search gets more than about a cell's worth of them.
-    crowds = store(visits.groupBy("pivot", "ring").agg(*named(shifts=f"ceil(count(*) / {cell_size})")))
-    visitors = attach(visits, crowds, ["pivot", "ring"]).selectExpr("*", "pmod(xxhash64(id), shifts) AS shift")
-    hosts = attach(members, crowds, ["pivot", "ring"]).selectExpr("*", "explode(sequence(0L, shifts - 1)) AS shift")
-    abroad = _search(visitors, hosts, ["pivot", "ring", "shift"], count)
-    return top_per_group(stack([at_home, abroad]), ["id"], [F.desc("cosine"), "neighbour"], count, "neighbour_rank")
+
+def _best(found: DataFrame, count: int) -> DataFrame:
+    return top_per_group(found, ["id"], [F.desc("cosine"), "neighbour"], count, "neighbour_rank")
 
 
-def _angles(vectors: pa.Array, pivots: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(as_matrix(vectors) @ pivots.T, -1, 1))
+def _cosines(batches: Iterable[pa.RecordBatch], pivots: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Bounded runs of rows, each with the cosines between its vectors and all pivots."""
+    for batch in batches:
+        for part in pa.table(batch).to_batches(max(1, _ANGLES_AT_ONCE // len(pivots))):
+            yield part, np.clip(as_matrix(part["vector"]) @ pivots.T, -1, 1)
 
 
 def _with_pivot(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    @F.arrow_udf("array<double>")
-    def nearest(vector: pa.Array) -> pa.Array:
-        angles = _angles(vector, pivots)
-        return as_lists(np.column_stack([angles.argmin(axis=1), angles.min(axis=1)]))
-
-    found = vectors.withColumn("found", nearest("vector"))
-    return found.selectExpr("id", "vector", "bigint(found[0]) AS pivot", "found[1] AS angle")
-
-
-def _visits(seekers: DataFrame, members: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """The other cells whose range of angles to their pivot comes within a seeker's reach."""
-    radii = np.full(len(pivots), -np.inf)
-    for pivot, radius in members.groupBy("pivot").agg(F.max("angle")).collect():
-        radii[pivot] = radius
-
-    def reachable(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                angles = _angles(part["vector"], pivots)
-                rows, near = np.nonzero(angles - radii <= part["reach"].to_numpy()[:, None])
-                visits = part.take(rows).append_column("pivot", pa.array(near))
-                yield visits.append_column("distance", pa.array(angles[rows, near]))
-
-    schema = seekers.selectExpr("*", "bigint(NULL) AS pivot", "double(NULL) AS distance").schema
-    rings = members.groupBy("pivot", "ring").agg(*named(nearest="min(angle)", farthest="max(angle)"))
+    def placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, cosines in _cosines(batches, pivots):
+            nearest = part.append_column("pivot", pa.array(cosines.argmax(axis=1)))
+            yield nearest.append_column("angle", pa.array(np.arccos(cosines.max(axis=1))))
+
+    rows = vectors.select("id", "vector")
+    return rows.mapInArrow(placed, rows.selectExpr("*", "bigint(NULL) AS pivot", "double(NULL) AS angle").schema)
+
+
+def _visits(members: DataFrame, last_best: DataFrame, rings: Stored, pivots: np.ndarray, places: range) -> DataFrame:
+    """The other cells within each vector's reach, among the pivots at these places in its order of nearness."""
+
+    def reachable(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, cosines in _cosines(batches, pivots):
+            order = np.argsort(-cosines.round(12), axis=1, kind="stable")
+            apart = np.sqrt(np.maximum(2 - 2 * pivots[order[:, 0]] @ pivots.T, _ANGLE_SLACK))
+            to_border = np.arcsin(np.minimum((cosines.max(axis=1, keepdims=True) - cosines) / apart, 1))
+            chosen = order[:, places.start : places.stop]
+            rows, place = np.nonzero(np.take_along_axis(to_border, chosen, 1) <= part["reach"].to_numpy()[:, None])
+            visits = part.drop_columns("vector").take(rows).append_column("pivot", pa.array(chosen[rows, place]))
+            yield visits.append_column("distance", pa.array(np.arccos(cosines[rows, chosen[rows, place]])))
+
+    seekers = members.join(last_best.select("id", "cosine"), "id", "left").selectExpr(
+        "id",
+        "vector",
+        "pivot AS home",
+        "ring AS home_ring",
+        f"acos(least(coalesce(cosine, -1D), 1D)) + {_ANGLE_SLACK} AS reach",
+    )
+    schema = seekers.selectExpr("* EXCEPT (vector)", "bigint(NULL) AS pivot", "double(NULL) AS distance").schema
     candidates = attach(seekers.mapInArrow(reachable, schema), rings, ["pivot"])
     within_reach = "distance BETWEEN nearest - reach AND farthest + reach"
-    abroad = candidates.where(within_reach).where("pivot != home OR ring != home_ring")
-    return abroad.select("id", "vector", "pivot", "ring")
+    return candidates.where(within_reach).where("pivot != home OR ring != home_ring").select("id", *_CELL)
 
 
 def _search(seekers: DataFrame, hosts: DataFrame, cell: list[str], count: int) -> DataFrame:
