@@ -22,10 +22,12 @@ from patronage.runtime import ROWS_PER_TASK
 # The group of a model that is fitted on all rows.
 EVERYONE = "'everyone'"
 
-# Smaller blocks cost more to schedule than they save, and no task merges more partial results than _FAN_IN.
+# Smaller blocks cost more to schedule than they save. Partial results are merged _FAN_IN at a time, or as many as
+# fit into _MERGED_BYTES.
 _MIN_BLOCK_ROWS = 1000
 _MAX_BLOCK_VALUES = 1 << 23
 _FAN_IN = 32
+_MERGED_BYTES = 384 << 20
 # A block, or a partial result, travels as one numbered, serialised cell.
 _CELL = "number int, content binary"
 
@@ -35,7 +37,7 @@ class Block(NamedTuple):
 
     group: Hashable
     seeds: np.ndarray
-    columns: Mapping[str, np.ndarray]
+    columns: Mapping[Hashable, np.ndarray]
 
     def matrix(self, names: Sequence[str]) -> np.ndarray:
         return np.array([self.columns[name] for name in names]).T
@@ -62,14 +64,15 @@ class Blocks:
     """SQL expressions over materialized rows, cached as blocks for the length of a ``with`` statement.
 
     Groups are the few scopes that get a model each, such as windows. Nulls count as 0. A row's block depends only
-    on its ``key``, so a block lost with its executor is rebuilt as it was.
+    on its ``key``, so a block lost with its executor is rebuilt as it was. Blocks leave room for ``n_added``
+    columns from ``extend``.
     """
 
-    def __init__(self, rows: DataFrame, by: str, key: str, columns: Iterable[str]):
+    def __init__(self, rows: DataFrame, by: str, key: str, columns: Iterable[str], n_added: int = 0):
         spark, names = rows.sparkSession, list(dict.fromkeys(columns))
         self.sizes = dict(sorted(rows.groupBy(F.expr(by)).count().collect()))
         per_core = sum(self.sizes.values()) / spark.sparkContext.defaultParallelism
-        most_rows = min(ROWS_PER_TASK.of(spark), _MAX_BLOCK_VALUES // len(names))
+        most_rows = min(ROWS_PER_TASK.of(spark), _MAX_BLOCK_VALUES // (len(names) + n_added))
         counts = {
             group: max(math.ceil(size / most_rows), int(size / max(per_core, _MIN_BLOCK_ROWS)))
             for group, size in self.sizes.items()
@@ -86,7 +89,7 @@ class Blocks:
                 values = np.ascontiguousarray(as_matrix(table["values"]).T)
                 yield _cell(number, (groups[number], table["seed"].to_numpy(), dict(zip(names, values))))
 
-        self._count = len(groups)
+        self._count, self._outdated = len(groups), []
         numbered = rows.select(*named(number=block_number, seed=f"xxhash64({key})", values=_numbers(names)))
         self._cells = numbered.repartitionById(max(self._count, 1), F.col("number")).mapInArrow(pack, _CELL)
 
@@ -96,9 +99,21 @@ class Blocks:
 
     def __exit__(self, *failure) -> None:
         self._cells.unpersist()
+        self._drop_outdated()
 
-    def reduce(self, statistic: Callable[[Block], Any], combine: Callable[[Any, Any], Any] = add) -> dict:
-        """One pass: the statistic of every block, combined per group in a tree. None contributes nothing."""
+    def extend(self, derive: Callable[[Block], Mapping]) -> None:
+        """Add or replace columns that later passes would otherwise compute again. The next pass caches them."""
+
+        def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, (group, seeds, columns) in _contents(batches):
+                yield _cell(number, (group, seeds, columns | derive(Block(group, seeds, columns))))
+
+        self._outdated.append(self._cells)
+        self._cells = self._cells.mapInArrow(extended, _CELL).persist()
+
+    def reduce(self, statistic: Callable[[Block], Any], combine: Callable = add, n_bytes: int = 1) -> dict:
+        """One pass: the statistic of every block, of up to ``n_bytes``, combined per group. None adds nothing."""
+        fan_in = min(max(_MERGED_BYTES // max(n_bytes, 1), 2), _FAN_IN)
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, content in _contents(batches):
@@ -115,14 +130,20 @@ class Blocks:
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             partials = list(_contents(batches))
             if partials:
-                yield _cell(partials[0][0] // _FAN_IN, merged(partials))
+                yield _cell(partials[0][0] // fan_in, merged(partials))
 
         cells = self._cells.mapInArrow(measure, _CELL)
         count = self._count
-        while count > _FAN_IN:
-            count = math.ceil(count / _FAN_IN)
-            cells = cells.repartitionById(count, F.expr(f"int(number div {_FAN_IN})")).mapInArrow(merge, _CELL)
-        return merged((number, pickle.loads(content)) for number, content in cells.collect())
+        while count > fan_in:
+            count = math.ceil(count / fan_in)
+            cells = cells.repartitionById(count, F.expr(f"int(number div {fan_in})")).mapInArrow(merge, _CELL)
+        totals = merged((number, pickle.loads(content)) for number, content in cells.collect())
+        self._drop_outdated()
+        return totals
+
+    def _drop_outdated(self) -> None:
+        while self._outdated:
+            self._outdated.pop().unpersist()
 
 
 def with_predictions(rows: DataFrame, by: str, fitted: Mapping[str, Fitted]) -> DataFrame:

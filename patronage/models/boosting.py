@@ -3,11 +3,16 @@
 Trees are symmetric (Kohavi and Li, 1995): all nodes of a level test the same feature, which regularises well on
 noisy customer data. A pass sums gradient histograms for one more level of every unfinished tree and starts a few new
 trees, so levels overlap instead of costing a pass each. Leaf values always come from the latest gradients.
+
+Bins are computed once and margins are carried forward, so a pass costs the same however many trees there are.
 """
 
+import itertools
 import math
+from collections import Counter
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,23 +20,45 @@ from pyspark.sql import DataFrame
 
 from patronage.functions.expressions import SEED
 from patronage.models.blocks import Block, Blocks, Fitted
-from patronage.models.histograms import BINS, Edges, bin_edges, binned, split_sums
+from patronage.models.histograms import (
+    BINS,
+    HISTOGRAM_BYTES,
+    Edges,
+    Tally,
+    bin_edges,
+    bins_of,
+    on_grid,
+    split_sums,
+    tallies,
+)
 from patronage.models.losses import SquaredError
 
-TREES_PER_PASS = 3
+TREES_PER_PASS = 5
+# A group too small to hold any rows back has nothing to stop on, and gets this many trees.
+UNVALIDATED_TREES = 50
+
+# Margins catch up after this many passes, or sooner if this many trees would travel with a pass.
+_PASSES_PER_CARRY = 10
+_TREES_PER_CARRY = 5000
+# A smaller share of the validation error does not count as a gain.
+_LEAST_GAIN = 1e-4
 
 Splits = Sequence[tuple[int, float]]
 
 
 class Settings(NamedTuple):
-    """``shrink_rows`` is the L2 penalty on leaves, in rows; ``patience`` counts passes without improvement."""
+    """Past ``min_trees``, growth ends once ``patience`` trees bring no gain on the validation rows.
+
+    ``shrink_rows`` is the L2 penalty on leaves, in rows.
+    """
 
-    max_trees: int = 60
+    max_trees: int = 500
     depth: int = 3
-    learning_rate: float = 0.1
+    learning_rate: float = 0.07
     feature_share: float = 0.5
     shrink_rows: float = 30.0
-    patience: float = 2
+    patience: int = 10
+    min_trees: int = 1
 
 
 @dataclass(frozen=True)
@@ -66,16 +93,15 @@ class BoostedTrees:
     errors: tuple[float, ...] = ()
 
     def __call__(self, matrix: np.ndarray) -> np.ndarray:
-        margin = np.full(len(matrix), self.start)
-        for splits, leaves in self.trees:
-            margin += leaves.take(leaf_of(splits, matrix))
-        return margin
+        return _with_trees(self.start, self.trees, matrix)
 
-    def stopped_early(self, max_trees: int) -> "BoostedTrees":
-        """The first trees, at most ``max_trees``, with the lowest validation error."""
-        errors = self.errors[1 : max_trees // TREES_PER_PASS + 1]
-        kept = (1 + int(np.argmin(errors))) * TREES_PER_PASS if errors else max_trees
-        return replace(self, trees=self.trees[:kept])
+    def stopped_early(self, min_trees: int) -> "BoostedTrees":
+        """The first trees, at least ``min_trees``, with the lowest validation error."""
+        first = math.ceil(min_trees / TREES_PER_PASS)
+        if len(self.errors) <= first:
+            return self
+        best = first + int(np.argmin(self.errors[first:]))
+        return replace(self, trees=self.trees[: best * TREES_PER_PASS], errors=self.errors[: best + 1])
 
 
 def leaf_of(splits: Splits, matrix: np.ndarray) -> np.ndarray:
@@ -86,64 +112,72 @@ def leaf_of(splits: Splits, matrix: np.ndarray) -> np.ndarray:
     return leaves
 
 
-def fit_boosted(rows: DataFrame, by: str, key: str, targets: Mapping[str, Target]) -> dict[str, Fitted]:
-    """Fit every target in every group of the materialized training rows, each stopped early."""
-    grown = grow_boosted(rows, by, key, targets)
-    return {
-        name: Fitted(
-            target.features, {g: model.stopped_early(target.settings.max_trees) for g, model in grown[name].items()}
-        )
-        for name, target in targets.items()
-    }
-
-
-def grow_boosted(
-    rows: DataFrame, by: str, key: str, targets: Mapping[Hashable, Target]
-) -> dict[Hashable, dict[Hashable, BoostedTrees]]:
-    """All trees grown per target and group, with their validation errors. Without training rows there is no model."""
-    with Blocks(rows, by, key, (column for target in targets.values() for column in target.columns)) as blocks:
+def fit_boosted(rows: DataFrame, by: str, key: str, targets: Mapping[Hashable, Target]) -> dict[Hashable, Fitted]:
+    """Fit every target in every group of the materialized rows. Without training rows there is no model."""
+    if not targets:
+        return {}
+    columns = (column for target in targets.values() for column in target.columns)
+    with Blocks(rows, by, key, columns, n_added=len(targets)) as blocks:
         edges = bin_edges(blocks, list(dict.fromkeys(name for target in targets.values() for name in target.features)))
-        centres = blocks.reduce(lambda block: {name: _weighted_centre(block, t) for name, t in targets.items()})
+        labels = tallies(blocks, lambda block: {name: _labels(block, target) for name, target in targets.items()})
         growths = {
-            (group, name): _Growth(targets[name], edges[group], total / count)
-            for group, by_target in centres.items()
-            for name, (total, count) in by_target.items()
-            if count
+            (group, name): _Growth(targets[name], edges[group], tally)
+            for group, by_target in labels.items()
+            for name, tally in by_target.items()
+            if len(tally.values)
         }
-        while active := {fit: growth.next_request() for fit, growth in growths.items() if not growth.finished()}:
-            for group, answers in blocks.reduce(_statistics(active, targets, edges)).items():
+        for passes in itertools.count(1):
+            active = {fit: growth for fit, growth in growths.items() if not growth.finished()}
+            if not active:
+                break
+            travelling = sum(len(growth.model.trees) - growth.carried_trees for growth in active.values())
+            if passes % _PASSES_PER_CARRY == 0 or travelling > _TREES_PER_CARRY:
+                blocks.extend(partial(_margins, {fit: growth.carry() for fit, growth in active.items()}, targets))
+            requests = {fit: growth.next_request() for fit, growth in active.items()}
+            for group, answers in blocks.reduce(_statistics(requests, targets), n_bytes=_size_of(requests)).items():
                 for name, answer in answers.items():
                     growths[group, name].absorb(*answer)
-    return {name: {g: growth.model for (g, owner), growth in growths.items() if owner == name} for name in targets}
+    fitted = {name: Fitted(target.features, {}) for name, target in targets.items()}
+    for (group, name), growth in growths.items():
+        fitted[name].models[group] = growth.model.stopped_early(targets[name].settings.min_trees)
+    return fitted
 
 
 class _Growth:
     """One model in the making: its finished trees and the split lists of the unfinished ones."""
 
-    def __init__(self, target: Target, edges: Edges, centre: float):
+    def __init__(self, target: Target, edges: Edges, labels: Tally):
         self.target, self.edges = target, edges
-        self.model = BoostedTrees(float(target.loss.link(centre)))
+        self.model = BoostedTrees(float(target.loss.start(labels)))
         self.sprouts: list[Splits] = []
-        self.candidates: list[np.ndarray] = []
-        self.validated_trees = -1
+        self.candidates: list[list[int]] = []
+        self.validated_trees, self.carried_trees = -1, 0
         self.random = np.random.default_rng(SEED)
 
     def finished(self) -> bool:
-        errors, settings = self.model.errors[1:], self.target.settings
-        stalled = bool(errors) and len(errors) - 1 - np.argmin(errors) >= settings.patience
-        return stalled or self.validated_trees >= settings.max_trees
-
-    def next_request(self) -> tuple[BoostedTrees, list[tuple[Splits, np.ndarray]]]:
+        settings = self.target.settings
+        errors = self.model.errors[math.ceil(settings.min_trees / TREES_PER_PASS) :]
+        waited = math.ceil(settings.patience / TREES_PER_PASS)
+        stalled = len(errors) > waited and min(errors[-waited:]) >= (1 - _LEAST_GAIN) * min(errors[:-waited])
+        budget = settings.max_trees if self.model.errors else min(settings.max_trees, UNVALIDATED_TREES)
+        return stalled or self.validated_trees >= budget
+
+    def carry(self) -> BoostedTrees:
+        """The trees that the blocks' margins lack, which from now on they hold."""
+        recent, self.carried_trees = self._recent(), len(self.model.trees)
+        return recent
+
+    def next_request(self) -> tuple[BoostedTrees, list[tuple[Splits, list[int]]]]:
         features = self.target.features
         settings = self.target.settings
         self.sprouts += [()] * min(TREES_PER_PASS, settings.max_trees - len(self.model.trees) - len(self.sprouts))
         self.candidates = [
-            np.array([features.index(self.target.first_split)])
+            [features.index(self.target.first_split)]
             if self.target.first_split and not splits
-            else self.random.permutation(len(features))[: math.ceil(settings.feature_share * len(features))]
+            else self.random.permutation(len(features))[: math.ceil(settings.feature_share * len(features))].tolist()
             for splits in self.sprouts
         ]
-        return self.model, list(zip(self.sprouts, self.candidates))
+        return self._recent(), list(zip(self.sprouts, self.candidates))
 
     def absorb(self, error: float, n_validation: int, histograms: Sequence[np.ndarray]) -> None:
         if len(self.model.trees) > self.validated_trees and n_validation:
@@ -154,41 +188,71 @@ class _Growth:
         self.model = replace(self.model, trees=self.model.trees + complete)
         self.sprouts = [splits for splits, _ in deeper[len(complete) :]]
 
-    def _split(self, splits: Splits, candidates: np.ndarray, histogram: np.ndarray) -> tuple[Splits, np.ndarray]:
+    def _recent(self) -> BoostedTrees:
+        return BoostedTrees(self.model.start, self.model.trees[self.carried_trees :])
+
+    def _split(self, splits: Splits, candidates: list[int], histogram: np.ndarray) -> tuple[Splits, np.ndarray]:
         """Add the level with the highest Newton gain, and give the leaf values that the tree would then have."""
         loss, settings = self.target.loss, self.target.settings
         pulls, curvatures = np.concatenate(split_sums(histogram), axis=2)
-        steps = pulls / (curvatures + settings.shrink_rows * loss.typical_curvature)
+        steps = pulls / (curvatures + settings.shrink_rows * loss.typical_curvature(self.model.start))
         candidate, edge = divmod(int((pulls * steps).sum(axis=1).argmax()), BINS - 1)
-        feature = int(candidates[candidate])
+        feature = candidates[candidate]
         leaves = settings.learning_rate * np.clip(steps[candidate, :, edge], -loss.largest_step, loss.largest_step)
         return (*splits, (feature, float(self.edges[self.target.features[feature]][edge]))), leaves
 
 
-def _weighted_centre(block: Block, target: Target) -> tuple[float, int]:
-    labels = block.columns[target.label][target.rows_of(block)[0]]
-    return (len(labels) * target.loss.centre(labels) if len(labels) else 0.0), len(labels)
+def _labels(block: Block, target: Target) -> np.ndarray:
+    return block.columns[target.label][target.rows_of(block)[0]]
+
+
+def _with_trees(margin: np.ndarray | float, trees: Sequence[tuple], matrix: np.ndarray) -> np.ndarray:
+    margin = np.full(len(matrix), margin)
+    for splits, leaves in trees:
+        margin += leaves.take(leaf_of(splits, matrix))
+    return margin
+
+
+def _margin(block: Block, name: Hashable, recent: BoostedTrees, matrix: np.ndarray) -> np.ndarray:
+    return _with_trees(block.columns.get(("margin", name), recent.start), recent.trees, matrix)
+
+
+def _margins(recent: Mapping, targets: Mapping[Hashable, Target], block: Block) -> dict:
+    return {
+        ("margin", name): _margin(block, name, trees, block.matrix(targets[name].features))
+        for (group, name), trees in recent.items()
+        if group == block.group
+    }
+
+
+def _size_of(requests: Mapping) -> int:
+    """The bytes of the histograms that one block answers with, in the group that asks for the most."""
+    cells = Counter()
+    for (group, _), (_, sprouts) in requests.items():
+        cells[group] += sum(len(candidates) << len(splits) for splits, candidates in sprouts)
+    return max(cells.values()) * HISTOGRAM_BYTES
 
 
-def _statistics(requests: Mapping, targets: Mapping[Hashable, Target], edges: Mapping[Hashable, Edges]):
+def _statistics(requests: Mapping, targets: Mapping[Hashable, Target]):
     """The work of one pass on one block: validation errors and histograms for its group's unfinished models."""
 
     def statistic(block: Block) -> dict:
-        bins, answers = binned(block, edges[block.group]), {}
-        for (group, name), (model, sprouts) in requests.items():
+        answers = {}
+        for (group, name), (recent, sprouts) in requests.items():
             if group != block.group:
                 continue
             target = targets[name]
             (training, validation) = target.rows_of(block)
             matrix = block.matrix(target.features)
-            labels, margin = block.columns[target.label], model(matrix)
-            weights = target.loss.pull(labels[training], margin[training]), target.loss.curvature(margin[training])
-            training_bins = np.array([bins[feature][training] for feature in target.features])
+            labels, margin = block.columns[target.label], _margin(block, name, recent, matrix)
+            weights = [on_grid(terms) for terms in target.loss.derivatives(labels[training], margin[training])]
+            training_bins = np.array([bins_of(block, feature)[training] for feature in target.features])
             histograms = [
                 _histogram(training_bins[candidates], leaf_of(splits, matrix)[training], 2 ** len(splits), weights)
                 for splits, candidates in sprouts
             ]
-            answers[name] = target.loss.error(labels[validation], margin[validation]).sum(), len(validation), histograms
+            error = on_grid(target.loss.error(labels[validation], margin[validation])).sum()
+            answers[name] = error, len(validation), histograms
         return answers
 
     return statistic
@@ -199,4 +263,4 @@ def _histogram(bins: np.ndarray, nodes: np.ndarray, n_nodes: int, weights: Seque
     starts = nodes.astype(np.intp) * BINS
     cells = [starts + feature_bins for feature_bins in bins]
     sums = [[np.bincount(feature_cells, weight, n_nodes * BINS) for feature_cells in cells] for weight in weights]
-    return np.array(sums, np.float32).reshape(len(weights), len(bins), n_nodes, BINS)
+    return np.array(sums, float).reshape(len(weights), len(bins), n_nodes, BINS)

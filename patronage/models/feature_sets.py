@@ -29,6 +29,10 @@ SHOP_GROUPS: Groups = {
 }
 SHOP_FEATURES = features_of(SHOP_GROUPS)
 TREE_FEATURES = (*BASE_FEATURES, *INTERACTIONS)
+TUNED_VARIANTS = {
+    "base": TREE_FEATURES,
+    "sequence": tuple(name for name in SHOP_FEATURES if name not in ("seq_std", "seq_trend")),
+}
 LOGNORMAL_FEATURES = (*BASE_FEATURES, *LOG_FEATURES)
 
 CONTEXT_GROUPS: Groups = {

@@ -1,38 +1,90 @@
-"""Feature bins and split search, shared by the tree models. Histograms over bins add up across blocks."""
+"""Feature bins and split search, shared by the tree models.
 
-from collections.abc import Hashable, Mapping, Sequence
+Everything here adds up exactly across blocks, so a model is the same however its rows are divided among tasks.
+"""
+
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from patronage.models.blocks import Block, Blocks
 
 BINS = 32
+# Two sums per bin, for one feature in one node.
+HISTOGRAM_BYTES = 2 * BINS * 8
 # The quantile levels of the edges. They lie closer together in the tails, where few customers hold much value.
 _LEVELS = np.sin(np.pi / 2 * np.arange(1, BINS) / BINS) ** 2
+_SIGNIFICANT_BITS = 11
+# This keeps a value halfway between two others on one side, whatever residue its own summation left.
+_NUDGE = 1e-6
+_GRID = 2.0**-24
 
 Edges = Mapping[str, np.ndarray]
 
 
+class Tally(NamedTuple):
+    """How often each value occurs, to about three significant digits. Its size does not grow with the rows."""
+
+    values: np.ndarray
+    counts: np.ndarray
+
+    def quantile(self, level: float) -> float:
+        return self.values[np.searchsorted(np.cumsum(self.counts), level * self.counts.sum())]
+
+    def cuts(self, levels: np.ndarray) -> np.ndarray:
+        """For each level, the point between two values that has most nearly this share of the rows below it."""
+        if len(self.values) < 2:
+            return np.full(len(levels), np.inf)
+        shares = np.cumsum(self.counts)[:-1] / self.counts.sum()
+        below = np.searchsorted((shares[:-1] + shares[1:]) / 2, levels)
+        return self.values[below] + (0.5 - _NUDGE) * np.diff(self.values)[below]
+
+
+def tallies(blocks: Blocks, values_of: Callable[[Block], Mapping]) -> dict[Hashable, dict[Hashable, Tally]]:
+    """One pass that tallies, per group, each of the named arrays which ``values_of`` takes from a block."""
+
+    def counted(values: np.ndarray) -> tuple:
+        fractions, exponents = np.frexp(values)
+        rounded = np.ldexp(np.rint(np.ldexp(fractions, _SIGNIFICANT_BITS) + _NUDGE), exponents - _SIGNIFICANT_BITS)
+        return np.unique(rounded, return_counts=True)
+
+    def merged(*parts: tuple) -> tuple:
+        values, counts = map(np.concatenate, zip(*parts))
+        distinct, places = np.unique(values, return_inverse=True)
+        return distinct, np.bincount(places, counts)
+
+    totals = blocks.reduce(
+        lambda block: {name: counted(values) for name, values in values_of(block).items()},
+        lambda left, right: {name: merged(left[name], right[name]) for name in left},
+    )
+    return {group: {name: Tally(*tally) for name, tally in own.items()} for group, own in totals.items()}
+
+
 def bin_edges(blocks: Blocks, features: Sequence[str]) -> dict[Hashable, Edges]:
-    """Approximate quantiles of each feature per group. Blocks are random shares, so their quantiles are averaged."""
+    """Each feature's edges at quantiles of its whole group. From now on the blocks hold ``bins_of`` every feature."""
+    counts = tallies(blocks, lambda block: {name: block.columns[name] for name in features})
+    edges = {group: {name: tally.cuts(_LEVELS) for name, tally in own.items()} for group, own in counts.items()}
 
-    def weighted_quantiles(block: Block) -> np.ndarray:
-        return len(block.seeds) * np.quantile(block.matrix(features), _LEVELS, axis=0, method="lower")
+    def binned(block: Block) -> dict:
+        own = edges[block.group]
+        return {("bins", name): np.searchsorted(own[name], block.columns[name]).astype(np.uint8) for name in features}
 
-    edges = {}
-    for group, total in blocks.reduce(weighted_quantiles).items():
-        means = total / blocks.sizes[group]
-        # The nudge keeps a value that all blocks chose as an edge on its lower side despite rounding.
-        edges[group] = dict(zip(features, (means + 1e-12 * np.abs(means)).T))
+    blocks.extend(binned)
     return edges
 
 
-def binned(block: Block, edges: Edges) -> dict[str, np.ndarray]:
-    """Each feature's bin numbers; a value exceeds edge ``b`` exactly if its bin exceeds ``b``."""
-    return {name: np.searchsorted(cuts, block.columns[name]).astype(np.uint8) for name, cuts in edges.items()}
+def bins_of(block: Block, feature: str) -> np.ndarray:
+    """A feature's bin numbers; a value exceeds edge ``b`` exactly if its bin exceeds ``b``."""
+    return block.columns["bins", feature]
+
+
+def on_grid(values: np.ndarray) -> np.ndarray:
+    """Values rounded to about seven decimals, in such a way that their sums do not depend on the order of adding."""
+    return np.rint(values / _GRID) * _GRID
 
 
 def split_sums(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sums at or below and above every edge, for histograms whose last axis is the bins."""
-    cumulative = np.cumsum(histogram, axis=-1, dtype=float)
+    cumulative = np.cumsum(histogram, axis=-1)
     return cumulative[..., :-1], cumulative[..., -1:] - cumulative[..., :-1]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from patronage.functions.expressions import named, stacked
 from patronage.models.blocks import Fitted, with_predictions
-from patronage.models.boosting import Target, fit_boosted
+from patronage.models.boosting import Settings, Target, fit_boosted
 from patronage.models.losses import LogLoss
 from patronage.operators.combine import attach
 from patronage.operators.splits import TEST, TRAINING
@@ -24,6 +24,10 @@ class SpendScale(NamedTuple):
     amount: str
     residuals_of: str
 
+    @property
+    def forecast(self) -> str:
+        return f"buy_probability * greatest(0D, {self.amount}) * correction"
+
 
 SHIFTED_LOG = SpendScale("log1p(actual_clv)", "expm1(mu)", "held_back")
 PLAIN_LOG = SpendScale("ln(actual_clv)", "exp(mu)", TRAINING)
@@ -57,21 +61,27 @@ class Hurdle(NamedTuple):
             *named(correction=f"if(count(mu) = 0, NULL, exp(coalesce({variance}, 0D) / 2))")
         )
         return attach(scored.where(TEST).drop("fold"), corrections, [self.by, "variant"]).selectExpr(
-            "*", f"buy_probability * greatest(0D, {self.scale.amount}) * correction AS predicted_clv"
+            "*", f"{self.scale.forecast} AS predicted_clv"
         )
 
 
-def stage_targets(variants: Mapping[str, Sequence[str]], scale: SpendScale) -> dict[str, Target]:
+def stage_targets(
+    variants: Mapping[str, Sequence[str]], scale: SpendScale, settings: Settings = Settings()
+) -> dict[str, Target]:
     targets = {}
     for name, features in variants.items():
-        targets[f"{name}_buy"] = Target(features, BUYER, LogLoss())
-        targets[f"{name}_spend"] = Target(features, scale.label, among=BUYER)
+        targets[f"{name}_buy"] = Target(features, BUYER, LogLoss(), settings=settings)
+        targets[f"{name}_spend"] = Target(features, scale.label, among=BUYER, settings=settings)
     return targets
 
 
 def fit_hurdle(
-    customers: DataFrame, by: str, variants: Mapping[str, Sequence[str]], scale: SpendScale = SHIFTED_LOG
+    customers: DataFrame,
+    by: str,
+    variants: Mapping[str, Sequence[str]],
+    scale: SpendScale = SHIFTED_LOG,
+    settings: Settings = Settings(),
 ) -> Hurdle:
     """Fit both stages on the training customers, for every named list of features at once."""
-    stages = fit_boosted(customers.where(TRAINING), by, "customer_id", stage_targets(variants, scale))
+    stages = fit_boosted(customers.where(TRAINING), by, "customer_id", stage_targets(variants, scale, settings))
     return Hurdle(by, list(variants), scale, stages)

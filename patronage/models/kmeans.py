@@ -7,9 +7,10 @@ import numpy as np
 
 from patronage.functions.draws import uniforms
 from patronage.models.blocks import Block, Blocks, Fitted
+from patronage.models.convergence import NotConverged
 
 STARTS = 20
-_MAX_STEPS = 100
+_MAX_STEPS = 1000
 # A start has settled when a step lowers its cost by less than this share; the leading start must settle further.
 _SETTLED, _LEADER_SETTLED = 5e-3, 5e-5
 
@@ -46,6 +47,8 @@ def fit_kmeans(blocks: Blocks, spaces: Mapping[str, Sequence[str]], k: int, star
                 costs[group, name] = cost
         if settled:
             break
+    else:
+        raise NotConverged("k-means", _MAX_STEPS)
     return {
         name: Fitted(columns, {group: Centres(centres[group][name][costs[group, name].argmin()]) for group in centres})
         for name, columns in spaces.items()

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from patronage.models.histograms import Tally
+
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
@@ -12,57 +14,65 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
 class SquaredError:
     """Learns the mean. It also sets the defaults that the other losses refine."""
 
-    typical_curvature = 1.0
     largest_step = np.inf
 
-    def centre(self, labels: np.ndarray) -> float:
-        """One block's best constant, on the scale of the labels."""
-        return labels.mean()
-
-    def link(self, centre: float) -> float:
-        return centre
+    def start(self, labels: Tally) -> float:
+        """The best constant margin for all of a group's training labels."""
+        return np.average(labels.values, weights=labels.counts)
 
-    def pull(self, labels: np.ndarray, margin: np.ndarray) -> np.ndarray:
-        """The negative gradient."""
-        return labels - margin
+    def typical_curvature(self, start: float) -> float:
+        return 1.0
 
-    def curvature(self, margin: np.ndarray) -> np.ndarray:
-        return np.full(len(margin), self.typical_curvature)
+    def derivatives(self, labels: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The negative gradient and the curvature."""
+        return labels - margin, np.ones(len(margin))
 
     def error(self, labels: np.ndarray, margin: np.ndarray) -> np.ndarray:
         return (labels - margin) ** 2
 
 
-class HuberError(SquaredError):
-    """Caps the pull of the worst 1% of rows, so one giant account cannot steer the trees; judged by absolute error."""
+class LeastSquares(SquaredError):
+    """Learns the mean, but is judged by absolute error."""
+
+    def error(self, labels, margin):
+        return np.abs(labels - margin)
+
+
+class Tweedie(SquaredError):
+    """Learns the logarithm of the mean of amounts that are often 0 and sometimes huge; judged by absolute error.
+
+    This is the compound Poisson deviance of power 1.5. Every row pulls with its full amount, yet a step is bounded.
+    """
+
+    def start(self, labels):
+        return np.log(max(super().start(labels), 1e-6))
 
-    def centre(self, labels):
-        return np.minimum(labels, np.quantile(labels, 0.99, method="lower")).mean()
+    def typical_curvature(self, start):
+        return np.exp(start / 2)
 
-    def pull(self, labels, margin):
-        cap = np.quantile(np.abs(labels - margin), 0.99, method="lower") if len(labels) else 0
-        return np.clip(labels - margin, -cap, cap)
+    def derivatives(self, labels, margin):
+        root = np.exp(margin / 2)
+        return labels / root - root, (labels / root + root) / 2
 
     def error(self, labels, margin):
-        return np.abs(labels - margin)
+        return np.abs(labels - np.exp(margin))
 
 
 class LogLoss(SquaredError):
     """Learns the log-odds of a 0/1 label."""
 
-    typical_curvature = 0.25
     largest_step = 4.0
 
-    def link(self, centre):
-        chance = np.clip(centre, 1e-6, 1 - 1e-6)
+    def start(self, labels):
+        chance = np.clip(super().start(labels), 1e-6, 1 - 1e-6)
         return np.log(chance / (1 - chance))
 
-    def pull(self, labels, margin):
-        return labels - sigmoid(margin)
+    def typical_curvature(self, start):
+        return 0.25
 
-    def curvature(self, margin):
+    def derivatives(self, labels, margin):
         chance = sigmoid(margin)
-        return chance * (1 - chance)
+        return labels - chance, chance * (1 - chance)
 
     def error(self, labels, margin):
         return np.logaddexp(0, margin) - labels * margin
@@ -76,15 +86,15 @@ class PinballLoss(SquaredError):
     bandwidth: float = 0.15
     largest_step = 2.0
 
-    @property
-    def typical_curvature(self):
-        return self.level * (1 - self.level)
+    def start(self, labels):
+        return labels.quantile(self.level)
 
-    def centre(self, labels):
-        return np.quantile(labels, self.level)
+    def typical_curvature(self, start):
+        return self.level * (1 - self.level)
 
-    def pull(self, labels, margin):
-        return self.level - sigmoid((margin - labels) / self.bandwidth)
+    def derivatives(self, labels, margin):
+        pull = self.level - sigmoid((margin - labels) / self.bandwidth)
+        return pull, np.full(len(margin), self.level * (1 - self.level))
 
     def error(self, labels, margin):
         return (labels - margin) * (self.level - (labels < margin))

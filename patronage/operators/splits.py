@@ -55,6 +55,11 @@ def with_campaign_folds(clients: DataFrame) -> DataFrame:
     return _drawn(clients, "client_id", ["treatment_flg", "target_flg"]).select(*clients.columns, *folds)
 
 
+def held_back_by(key: str) -> str:
+    """A condition that holds back about 15% of any rows, for models that do not train on the usual folds."""
+    return f"pmod(xxhash64({key}, 'held back'), 100) < {round(100 * HELD_BACK_SHARE)}"
+
+
 def _drawn(rows: DataFrame, key: str, strata: Sequence[str]) -> DataFrame:
     return ranked(rows.withColumn("_digest", F.expr(seeded_digest(key))), {"draw_no": ["_digest", key]}, strata)
 

@@ -1,17 +1,21 @@
 """Jobs that train value models on the web shop's three main windows and forecast their test customers."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronage.functions.expressions import literal, stacked
 from patronage.models import baselines, forecasters
+from patronage.models.boosting import Settings
 from patronage.models.feature_sets import LOGNORMAL_FEATURES, SHOP_FEATURES, SHOP_GROUPS, TREE_FEATURES
+from patronage.models.forest import MIN_LEAF_ROWS
 from patronage.operators import leaderboard
 from patronage.operators.combine import stack
 from patronage.operators.metrics import across_windows, as_staged_forecasts, scorecard, stage_diagnostics
-from patronage.operators.walkforward import BASE_FEATURES, KEY, MAIN_WINDOWS, SEQUENCES
+from patronage.operators.walkforward import BASE_FEATURES, KEY, MAIN_WINDOWS
+from patronage.plans.evaluation import MODEL_METRICS
 from patronage.plans.inputs import WINDOW, backtest_customers, shop_lines
 from patronage.runtime import concurrently, materialize
 from patronage.sources.outputs import OutputFolder
@@ -40,9 +44,12 @@ def ridge_log_forecast(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _published(forecasters.by_ridge(_customers(spark, data_dir, BASE_FEATURES)), output_dir, "ridge")
 
 
-def forest_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forest_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_leaf_rows: int = MIN_LEAF_ROWS
+) -> DataFrame:
     """Forecast customer value with a random forest on the log label."""
-    return _published(forecasters.by_forest(_customers(spark, data_dir, BASE_FEATURES)), output_dir, "forest")
+    forecasts = forecasters.by_forest(_customers(spark, data_dir, BASE_FEATURES), min_leaf_rows)
+    return _published(forecasts, output_dir, "forest")
 
 
 def tuned_boosted_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,9 +60,20 @@ def tuned_boosted_forecast(spark: SparkSession, data_dir: str, output_dir: str |
     return _published(forecasts, out.path, "boosted", ["variant"])
 
 
-def hurdle_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hurdle_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: Mapping | None = None
+) -> DataFrame:
     """Forecast customer value in two stages: the chance of buying again, times the spend if they do."""
-    return _published(forecasters.by_hurdle(_customers(spark, data_dir, TREE_FEATURES)), output_dir, "hurdle")
+    forecasts = forecasters.by_hurdle(_customers(spark, data_dir, TREE_FEATURES), settings=Settings(**trees or {}))
+    return _published(forecasts, output_dir, "hurdle")
+
+
+def tuned_hurdle_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tune both stages by cross-validation, with and without sequence features, and publish every trial."""
+    out = OutputFolder(spark, output_dir)
+    forecasts, trials = forecasters.by_tuned_hurdle(_customers(spark, data_dir, SHOP_FEATURES))
+    out.write_csv(hurdle_trials=trials)
+    return _published(forecasts, out.path, "tuned_hurdle", ["variant"])
 
 
 def hurdle_stage_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,24 +88,10 @@ def zero_inflated_lognormal_forecast(spark: SparkSession, data_dir: str, output_
     return _published(forecasters.by_lognormal(customers), output_dir, "lognormal")
 
 
-def mixture_network_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_heads: int = 3
-) -> DataFrame:
-    """Forecast customer value with a network that blends several zero-inflated lognormal heads per customer."""
-    customers = _customers(spark, data_dir, LOGNORMAL_FEATURES)
-    return _published(forecasters.by_mixture_network(customers, n_heads), output_dir, "mixture_network")
-
-
-def sequence_network_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast customer value with a dilated recurrent network over monthly sequences plus static features."""
-    customers = _customers(spark, data_dir, [*BASE_FEATURES, *SEQUENCES])
-    return _published(forecasters.by_sequence_network(customers, MAIN_WINDOWS), output_dir, "sequence_network")
-
-
 def shop_model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train all of the shop's value models on the same customers, rank them, and test the winner against the rest."""
     out = OutputFolder(spark, output_dir)
-    customers = _customers(spark, data_dir, [*SHOP_FEATURES, "purchase_span", *SEQUENCES])
+    customers = _customers(spark, data_dir, [*SHOP_FEATURES, "purchase_span"])
     simple = {"Mean predictor": "mean_forecast", "Monetary": "monetary_forecast", "RFM score": "rfm_forecast"}
     learned = {
         "BG/NBD + Gamma-Gamma": lambda rows: forecasters.by_repeat_purchase(rows, MAIN_WINDOWS)[0],
@@ -98,8 +102,6 @@ def shop_model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str |
         "Hurdle": forecasters.by_hurdle,
         "Hurdle + sequence": partial(forecasters.by_hurdle, features=SHOP_FEATURES),
         "ZILN": forecasters.by_lognormal,
-        "ZILN mixture": forecasters.by_mixture_network,
-        "DRNN": partial(forecasters.by_sequence_network, windows=MAIN_WINDOWS),
     }
 
     def run(name: str, forecaster: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -127,9 +129,13 @@ def _customers(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Da
 
 
 def _published(forecasts: DataFrame, output_dir: str | None, model: str, variants: Sequence[str] = ()) -> DataFrame:
-    """Store a model's forecasts, with their metrics per window and across windows."""
+    """Store a model's forecasts, with their metrics per window, across windows and for ``model_leaderboard``."""
     out = OutputFolder(forecasts.sparkSession, output_dir)
     stored = out.write_table(f"{model}_forecasts", forecasts)
     metrics = materialize(scorecard(stored, [*WINDOW, *variants]))
-    out.write_csv(**{f"{model}_metrics": metrics, f"{model}_metrics_summary": across_windows(metrics, variants)})
+    reports = {f"{model}_metrics": metrics, f"{model}_metrics_summary": across_windows(metrics, variants)}
+    entrant = metrics.withColumn("model_name", F.concat_ws(" ", F.lit(f"own {model}"), *variants))
+    concurrently(
+        out.spark, lambda: out.write_csv(**reports), lambda: out.write_table(f"{MODEL_METRICS}/{model}", entrant)
+    )
     return stored

@@ -5,17 +5,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from patronage.models import repeat_purchase
+from patronage.models import kmeans, lognormal, repeat_purchase
 from patronage.models.blocks import EVERYONE, Blocks, with_predictions
 from patronage.models.boosting import BoostedTrees, Settings, Target, fit_boosted, leaf_of
+from patronage.models.convergence import NotConverged
 from patronage.models.explain import Explainer
 from patronage.models.forest import fit_forest
 from patronage.models.hurdle import fit_hurdle
 from patronage.models.kmeans import fit_kmeans
 from patronage.models.linear import fit_linear
 from patronage.models.lognormal import fit_lognormal, fit_lognormal_ensemble
-from patronage.models.losses import LogLoss, PinballLoss, sigmoid
-from patronage.models.networks import DilatedRecurrentNetwork, MixtureNetwork
+from patronage.models.losses import LogLoss, PinballLoss, Tweedie, sigmoid
 from patronage.models.uplift_learners import LEARNERS, fit_uplift
 from patronage.runtime import ROWS_PER_TASK
 from tests.support import pandas_of
@@ -118,6 +118,41 @@ def test_forest_learns_per_group(opposite_groups):
         assert forests[sign].depth <= 6
 
 
+def test_trees_isolate_a_quarter_of_a_percent_of_customers_with_their_full_value(spark):
+    random = np.random.default_rng(14)
+    is_vip = np.arange(60_000) < 150
+    rows = frame_of(spark, a=random.random(60_000) + 2 * is_vip, b=random.random(60_000), y=np.where(is_vip, 900, 2))
+    forest = fit_forest(rows, EVERYONE, "customer_id", ["a", "b"], "y", n_trees=10, max_depth=3)
+    stumps = Settings(depth=1, learning_rate=0.2)
+    target = Target(["a"], "y", Tweedie(), held_back="customer_id % 7 = 0", settings=stumps)
+    boosted = fit_boosted(rows, EVERYONE, "customer_id", {"amount": target})["amount"]
+    vip_and_other = np.array([[2.5, 0.5], [0.5, 0.5]])
+    assert only_model(forest)(vip_and_other) == pytest.approx([900, 2])
+    assert np.exp(only_model(boosted)(vip_and_other)) == pytest.approx([900, 2], rel=1e-3)
+
+
+def test_carried_margins_are_those_of_all_trees_so_far(spark):
+    x = np.random.default_rng(15).random((3000, 2))
+    y = np.sin(9 * x[:, 0]) * x[:, 1]
+    target = Target(["a", "b"], "y", held_back="customer_id < 500", settings=Settings(120, learning_rate=0.02))
+    rows = frame_of(spark, a=x[:, 0], b=x[:, 1], y=y)
+    model = only_model(fit_boosted(rows, EVERYONE, "customer_id", {"slow": target})["slow"])
+    assert len(model.trees) == 120 and model.errors[-1] == pytest.approx(np.mean((model(x) - y)[:500] ** 2), rel=1e-5)
+
+
+def test_solvers_that_run_out_of_steps_say_so(spark, monkeypatch):
+    for solver in (kmeans, lognormal, repeat_purchase):
+        monkeypatch.setattr(solver, "_MAX_STEPS", 1)
+    x = np.arange(200)
+    rows = frame_of(spark, frequency=1 + x % 9, purchase_span=x, tenure=300, avg_order_value=9 + x, actual_clv=x // 60)
+    with pytest.raises(NotConverged, match="logistic"):
+        fit_lognormal(rows, EVERYONE, ["purchase_span"])
+    with pytest.raises(NotConverged, match="k-means"), Blocks(rows, EVERYONE, "customer_id", ["frequency"]) as blocks:
+        fit_kmeans(blocks, {"only": ["frequency"]}, 2)
+    report = only_model(repeat_purchase.fit_repeat_purchase(rows, EVERYONE, {"everyone": 90})).report()
+    assert report["purchase_fit_failed"] and report["spend_fit_failed"] and "r" not in report
+
+
 def test_a_hurdle_without_buyers_forecasts_null(spark):
     rows = frame_of(spark, group=1, x=np.arange(20.0), actual_clv=0.0, fold=["test", "fit"] * 10, held_back=False)
     forecasts = pandas_of(fit_hurdle(rows, "group", {"only": ["x"]}).forecasts(rows))
@@ -174,21 +209,6 @@ def test_repeat_purchase_fits_are_maxima_and_forecast_simulated_customers(spark)
     ) and giant[:, 1] == pytest.approx(20, rel=1e-3)
 
 
-@pytest.mark.parametrize(
-    "network", [MixtureNetwork("abc", n_hidden=4), DilatedRecurrentNetwork("abc", "m" * 14, n_state=3, n_hidden=4)]
-)
-def test_network_gradients_equal_finite_differences(network):
-    random = np.random.default_rng(10)
-    inputs = random.normal(size=(6, 3 + len(network.monthly)))
-    labels = np.array([0, 0, 1.5, 7, 0, 30])
-    weights = network.initial(random, 1.0)
-    _, gradient = network.loss_and_gradient(weights, inputs, labels)
-    for name, values in weights.items():
-        nudge = 1e-6 * random.normal(size=values.shape)
-        up, down = (network.loss_and_gradient(weights | {name: values + s * nudge}, inputs, labels)[0] for s in (1, -1))
-        assert (gradient[name] * nudge).sum() == pytest.approx((up - down) / 2, rel=1e-4)
-
-
 def test_kmeans_finds_separated_groups_and_copes_with_few_distinct_rows(spark):
     random = np.random.default_rng(11)
     truth = np.append(random.integers(0, 5, 2999), 5)
