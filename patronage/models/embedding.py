@@ -1,25 +1,30 @@
 """Product embeddings: the leading singular vectors of a PPMI graph, as unit rows (Levy and Goldberg, 2014).
 
-They are found by LOBPCG (Knyazev, 2001) in about ten passes over the edges, for all scopes at once. The solver only
-needs inner products, so it does not care where its vectors live: if they are measured as small enough they are
-broadcast to the edges, and otherwise they stay distributed and are joined to them.
+They are found by LOBPCG (Knyazev, 2001) in about ten passes over the edges, for all scopes at once. Products are dealt
+into bounded parts, and the edges are packed once into a tile per pair of parts. In a pass each part sends the others
+just the vectors that their tiles need. The solver decides on inner products alone, so only these are collected.
 """
 
-import logging
-from collections.abc import Hashable, Mapping
+import math
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from patronage.functions.expressions import SEED, array_of, literal, lookup, named, norm
-from patronage.models.blocks import Block, Blocks, Fitted, with_predictions
-from patronage.operators.combine import attach, small_table
+from patronage.functions.draws import uniforms
+from patronage.functions.expressions import lookup, named, norm
+from patronage.models.blocks import as_lists
+from patronage.models.convergence import NotConverged
+from patronage.operators.combine import stack
 from patronage.operators.graph import Graph
-from patronage.runtime import BROADCAST_BYTES, materialize
-from patronage.sources.outputs import OutputFolder
+from patronage.runtime import Limit, materialize, release
 
-log = logging.getLogger(__name__)
+PART_PRODUCTS = Limit("spark.patronage.partProducts", 8192)
 
 DIMENSIONS = 32
 MIN_LENGTH = 1e-6
@@ -27,12 +32,16 @@ MIN_LENGTH = 1e-6
 # Spare vectors beyond the wanted ones speed up convergence where singular values lie close together.
 _WIDTH = 2 * DIMENSIONS
 _TOLERANCE = 1e-3
-_MAX_PASSES = 100
+_MAX_PASSES = 200
+# Smaller parts cost more to schedule than they save.
+_MIN_PART_PRODUCTS = 768
+_COLLECTED_SUMS = 32
 
 # The solver's state has one row per product: estimates, last steps and new directions, then the graph times each.
 _BASIS = slice(0, 3 * _WIDTH)
 _DIRECTIONS = slice(2 * _WIDTH, 3 * _WIDTH)
 _IMAGE = slice(3 * _WIDTH, 6 * _WIDTH)
+_STATE = "part int, routes array<struct<other: int, rows: array<int>>>, matrix binary, products binary"
 
 
 class Embedding(NamedTuple):
@@ -45,14 +54,9 @@ class Embedding(NamedTuple):
 
 def embed(graph: Graph) -> Embedding:
     """Embed each scope's vocabulary; products that the leading vectors do not reach are all zeros."""
-    by, spark = graph.by, graph.edges.sparkSession
+    by = graph.by
     sizes = dict(graph.vocabulary.groupBy(by).count().collect())
-    edges = materialize(graph.edges.where("ppmi > 0").select(by, "node_a", "node_b", "ppmi"))
-    fits_broadcast = 8 * _WIDTH * sum(sizes.values()) <= BROADCAST_BYTES.of(spark)
-    coordinates, steps = (_solve_by_broadcast if fits_broadcast else _solve_by_join)(edges, by, sizes)
-    if not all(step.settled for step in steps.values()):
-        log.warning("the embeddings had not settled after %d passes", _MAX_PASSES)
-
+    coordinates, steps = _solve(graph.edges.where("ppmi > 0"), by, sizes)
     spectra = {
         scope: np.abs(steps[scope].values) if scope in steps else np.zeros(_rank(n)) for scope, n in sizes.items()
     }
@@ -87,14 +91,17 @@ class _Step(NamedTuple):
         return _padded(scaled, DIMENSIONS)
 
 
-def _advance(gram: np.ndarray, rank: int) -> _Step:
-    """A Rayleigh-Ritz step. Vectors are handled as coefficients of the state's columns, whose products are ``gram``."""
+def _advance(gram: np.ndarray, bearings: np.ndarray, rank: int) -> _Step:
+    """A Rayleigh-Ritz step. Vectors are handled as coefficients of the state's columns, whose products are ``gram``.
+
+    ``bearings`` are the columns' products with one fixed vector, towards which every estimate is turned.
+    """
     whitener = _whitener(gram[_BASIS, _BASIS])
     basis = np.vstack([whitener, 0 * whitener])
     image = np.vstack([0 * whitener, whitener])
     values, axes = np.linalg.eigh(basis.T @ gram @ image)
     leading = np.argsort(-np.abs(values))[:_WIDTH]
-    values, best = values[leading], axes[:, leading]
+    values, best = values[leading], axes[:, leading] * np.copysign(1, bearings @ basis @ axes[:, leading])
 
     residuals = image @ best - basis @ best * values
     errors = np.sqrt(np.abs((residuals * (gram @ residuals)).sum(axis=0)))
@@ -109,78 +116,135 @@ def _advance(gram: np.ndarray, rank: int) -> _Step:
     return _Step(wanted, np.hstack([_padded(part, _WIDTH) for part in parts]), errors[:rank].max() <= allowed)
 
 
-def _solve_by_broadcast(edges: DataFrame, by: str, sizes: Mapping[Hashable, int]) -> tuple[DataFrame, dict]:
-    steps, found = {}, {}
-    with Blocks(edges, by, "node_a", ["node_a", "node_b", "ppmi"]) as blocks:
-        states = {scope: np.zeros((sizes[scope], 5 * _WIDTH)) for scope in blocks.sizes}
-        for state in states.values():
-            state[:, _DIRECTIONS] = np.random.default_rng(SEED).standard_normal((len(state), _WIDTH))
-        for _ in range(_MAX_PASSES):
-            directions = {scope: state[:, _DIRECTIONS] for scope, state in states.items()}
-            for scope, parts in blocks.reduce(_multiplier(directions), lambda first, second: first + second).items():
-                state = _padded(states.pop(scope), 6 * _WIDTH)
-                for nodes, rows in parts:
-                    state[nodes, -_WIDTH:] = rows
-                steps[scope] = _advance(state.T @ state, _rank(sizes[scope]))
-                found[scope] = steps[scope].coordinates(state)[:, : _rank(sizes[scope])]
-                if not steps[scope].settled:
-                    states[scope] = steps[scope].next_state(state)
-            if not states:
-                break
-    records = ({by: scope, "node": node, "vector": row} for scope in found for node, row in enumerate(found[scope]))
-    schema = f"{by} {dict(edges.dtypes)[by]}, node int, vector array<double>"
-    return small_table(edges.sparkSession, records, schema), steps
-
-
-def _multiplier(vectors: Mapping[Hashable, np.ndarray]):
-    """The work of one pass on one block. Edges are keyed by their first node, so a block yields whole result rows."""
-
-    def multiply(block: Block) -> list | None:
-        if block.group not in vectors:
-            return None
-        sources = block.columns["node_a"].astype(int)
-        targets = block.columns["node_b"].astype(int)
-        starts = np.flatnonzero(np.diff(sources, prepend=-1))
-        spans = map(slice, starts, [*starts[1:], None])
-        rows = [block.columns["ppmi"][span] @ vectors[block.group][targets[span]] for span in spans]
-        return [(sources[starts], np.array(rows))]
-
-    return multiply
-
-
-def _solve_by_join(edges: DataFrame, by: str, sizes: Mapping[Hashable, int]) -> tuple[DataFrame, dict]:
-    entries = [f"state[{entry}]" for entry in range(6 * _WIDTH)]
-    noise = array_of(f"xxhash64(node, {entry}) / {literal(2.0**63)}" for entry in range(_WIDTH))
-    nothing = f"array_repeat(0D, {2 * _WIDTH})"
-    summed = array_of(f"sum(ppmi * direction[{entry}])" for entry in range(_WIDTH))
-
-    def inner_products(block: Block) -> np.ndarray:
-        matrix = block.matrix(entries)
-        return matrix.T @ matrix
-
-    scratch = OutputFolder(edges.sparkSession)
-    nodes = edges.selectExpr(by, "node_a AS node").distinct()
-    known = nodes.selectExpr("*", f"concat({nothing}, {noise}, {nothing}) AS known")
+class _Part(NamedTuple):
+    """Every ``step``-th node of a scope; their rows of the state stay together."""
+
+    scope: Hashable
+    first: int
+    size: int
+    step: int
+
+    @property
+    def nodes(self) -> np.ndarray:
+        return np.arange(self.first, self.size, self.step, dtype=np.int32)
+
+    def noise(self, count: int, start: int = 0) -> np.ndarray:
+        """Random columns that depend on nothing but the nodes."""
+        return uniforms(self.nodes, count, start).T - 0.5
+
+
+def _solve(edges: DataFrame, by: str, sizes: Mapping[Hashable, int]) -> tuple[DataFrame, dict[Hashable, _Step]]:
+    """The coordinates of every node, and the last step of every scope that has edges."""
+    parts, tiles = _tiles(edges, by, sizes)
+    routes = named(routes="collect_list(struct(other, array_sort(array_distinct(rows)) AS rows))")
+    states = tiles.groupBy("part").agg(*routes).selectExpr("*", "binary(NULL) AS matrix")
+    steps, finished, outdated = {}, [], None
     for _ in range(_MAX_PASSES):
-        directions = known.selectExpr(
-            by, "node AS node_b", f"slice(known, {_DIRECTIONS.start + 1}, {_WIDTH}) AS direction"
-        )
-        products = attach(edges, directions, [by, "node_b"]).withColumnRenamed("node_a", "node")
-        joined = known.join(products.groupBy(by, "node").agg(*named(image=summed)), [by, "node"])
-        # A checkpoint would inherit the join's size estimate, which would then be squared with every pass.
-        states = scratch.write_table("states", joined.selectExpr(by, "node", "concat(known, image) AS state"))
-        with Blocks(states, by, "node", entries) as blocks:
-            steps = {
-                scope: _advance(gram, _rank(sizes[scope])) for scope, gram in blocks.reduce(inner_products).items()
-            }
+        sent = states.mapInArrow(partial(_send, parts, steps), "part int, other int, matrix binary")
+        met = stack([tiles, sent]).repartitionById(max(len(parts), 1), "part")
+        ordered = met.sortWithinPartitions("other", F.col("matrix").isNull())
+        states = materialize(ordered.mapInArrow(partial(_multiply, parts), _STATE))
+        if outdated is not None:
+            release(outdated)
+        totals, outdated = _inner_products(states, parts), states
+        steps = steps | {scope: _advance(own[:-1], own[-1], _rank(sizes[scope])) for scope, own in totals.items()}
         if all(step.settled for step in steps.values()):
             break
-        mixing = Fitted(entries, {scope: step.next_state for scope, step in steps.items()}, 5 * _WIDTH)
-        known = with_predictions(states, by, {"known": mixing}).drop("state")
-    scaling = Fitted(entries, {scope: step.coordinates for scope, step in steps.items()}, DIMENSIONS)
-    width = lookup(by, {scope: _rank(size) for scope, size in sizes.items()}, "0")
-    padded = with_predictions(states, by, {"padded": scaling})
-    return padded.selectExpr(by, "node", f"slice(padded, 1, {width}) AS vector"), steps
+        if settled := {scope for scope in totals if steps[scope].settled}:
+            is_settled = F.col("part").isin([number for number, part in enumerate(parts) if part.scope in settled])
+            finished.append(states.where(is_settled))
+            states, tiles, outdated = states.where(~is_settled), tiles.where(~is_settled), None
+    else:
+        raise NotConverged("the embedding", _MAX_PASSES)
+    schema = "part int, node int, vector array<double>"
+    placed = stack([*finished, states]).mapInArrow(partial(_coordinates, parts, steps), schema)
+    scope = F.expr(lookup("part", {number: part.scope for number, part in enumerate(parts) if part.first == 0}))
+    return placed.select(scope.cast(edges.schema[by].dataType).alias(by), "node", "vector"), steps
+
+
+def _tiles(edges: DataFrame, by: str, sizes: Mapping[Hashable, int]) -> tuple[list[_Part], DataFrame]:
+    """All parts, and for each the edges from its ``rows`` to the ``columns`` of each ``other`` part."""
+    spark, parts, counts, firsts = edges.sparkSession, [], {}, {}
+    per_core = max(sum(sizes.values()) / spark.sparkContext.defaultParallelism, _MIN_PART_PRODUCTS)
+    for scope, size in sorted(sizes.items()):
+        firsts[scope], counts[scope] = len(parts), max(math.ceil(size / PART_PRODUCTS.of(spark)), int(size / per_core))
+        parts += [_Part(scope, first, size, counts[scope]) for first in range(counts[scope])]
+    first, count = lookup(by, firsts, "0"), lookup(by, counts, "1")
+    ends = named(part=f"int({first} + node_a % {count})", other=f"int({first} + node_b % {count})")
+    entry = f"struct(int(node_a div {count}) AS rows, int(node_b div {count}) AS columns, ppmi AS weights)"
+    tiles = edges.groupBy(*ends).agg(*named(entries=f"collect_list({entry})"))
+    return parts, materialize(tiles.select("part", "other", "entries.rows", "entries.columns", "entries.weights"))
+
+
+def _send(parts: Sequence[_Part], steps: Mapping, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Advance each part's state. It goes on to the part itself, from ``other`` -1, and directions to its neighbours."""
+    for state in _records(batches):
+        number = state["part"].as_py()
+        if state["matrix"].is_valid:
+            known = steps[parts[number].scope].next_state(_matrix(state["matrix"], 6 * _WIDTH))
+        else:
+            linked = np.unique(state["routes"].values.field("rows").flatten())
+            known = np.zeros((len(parts[number].nodes), 5 * _WIDTH))
+            known[linked, _DIRECTIONS] = parts[number].noise(_WIDTH)[linked]
+        yield _message(number, -1, known)
+        for route in state["routes"].values:
+            yield _message(route["other"].as_py(), number, known[route["rows"].values.to_numpy(), _DIRECTIONS])
+
+
+def _multiply(parts: Sequence[_Part], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Complete one part's state. After its own rows come each neighbour's directions and the tile that needs them."""
+    records = _records(batches)
+    for own in records:
+        number, known, routes = own["part"].as_py(), _matrix(own["matrix"], 5 * _WIDTH), []
+        image = np.zeros((_WIDTH, len(known)))
+        for message, tile in zip(records, records):
+            rows, columns, weights = (tile[name].values.to_numpy() for name in ("rows", "columns", "weights"))
+            places, rows = (np.cumsum(np.bincount(columns) > 0) - 1)[columns], rows.astype(np.intp)
+            for total, direction in zip(image, np.ascontiguousarray(_matrix(message["matrix"], _WIDTH).T)):
+                total += np.bincount(rows, weights * direction.take(places), len(known))
+            routes.append({"other": np.int32(tile["other"].as_py()), "rows": np.unique(rows).astype(np.int32)})
+        state = np.hstack([known, image.T])
+        products = np.vstack([state.T @ state, parts[number].noise(1, _WIDTH).T @ state])
+        matrices = {"matrix": [state.tobytes()], "products": [products.tobytes()]}
+        yield pa.record_batch({"part": np.int32([number]), "routes": [routes]} | matrices)
+
+
+def _inner_products(states: DataFrame, parts: Sequence[_Part]) -> dict[Hashable, np.ndarray]:
+    """The sum of each scope's products. Those of many parts are first summed in a few tasks."""
+
+    def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(float)
+        for state in _records(batches):
+            number = state["part"].as_py()
+            totals[number - parts[number].first] += _matrix(state["products"], 6 * _WIDTH)
+        return (pa.record_batch({"part": np.int32([n]), "products": [total.tobytes()]}) for n, total in totals.items())
+
+    products = states.select("part", "products")
+    if len(parts) > _COLLECTED_SUMS:
+        products = products.coalesce(_COLLECTED_SUMS).mapInArrow(summed, products.schema)
+    totals = _records(summed(products.toArrow().to_batches()))
+    return {parts[total["part"].as_py()].scope: _matrix(total["products"], 6 * _WIDTH) for total in totals}
+
+
+def _coordinates(parts: Sequence[_Part], steps: Mapping, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for state in _records(batches):
+        number = state["part"].as_py()
+        part, step = parts[number], steps[parts[number].scope]
+        vectors = as_lists(step.coordinates(_matrix(state["matrix"], 6 * _WIDTH))[:, : len(step.values)])
+        first_of_scope = np.full_like(part.nodes, number - part.first)
+        yield pa.record_batch({"part": first_of_scope, "node": part.nodes, "vector": vectors})
+
+
+def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (record for batch in batches for record in batch.to_struct_array())
+
+
+def _message(part: int, sender: int, matrix: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"part": np.int32([part]), "other": np.int32([sender]), "matrix": [matrix.tobytes()]})
+
+
+def _matrix(cell: pa.BinaryScalar, width: int) -> np.ndarray:
+    return np.frombuffer(cell.as_buffer()).reshape(-1, width)
 
 
 def _rank(size: int) -> int:

@@ -23,32 +23,45 @@ TILE_PRODUCTS = Limit("spark.patronage.tileProducts", 256)
 
 
 class Graph(NamedTuple):
-    """``vocabulary`` lists product_id, n_baskets and node; ``edges`` holds both directions of every pair."""
+    """``vocabulary`` lists product_id, n_baskets and node; ``edges`` holds both directions of every pair.
+
+    Where baskets have a limit, ``losses`` tells how many of each scope's ``n_items`` it left out as ``n_dropped``.
+    """
 
     by: str
     vocabulary: DataFrame
     edges: DataFrame
+    losses: DataFrame | None = None
 
 
 def frequent_products(items: DataFrame, by: str, min_baskets: int = MIN_BASKETS) -> DataFrame:
     return items.groupBy(by, "product_id").agg(*named(n_baskets="count(*)")).where(f"n_baskets >= {min_baskets}")
 
 
-def basket_graph(items: DataFrame, by: str, min_baskets: int = MIN_BASKETS, limit: int = BASKET_LIMIT) -> Graph:
+def basket_graph(items: DataFrame, by: str, limit: int | None = BASKET_LIMIT, min_baskets: int = MIN_BASKETS) -> Graph:
     """PPMI against how many baskets hold each product.
 
     A basket is defined as its first ``limit`` vocabulary products by ``line_no``, which keeps wholesale orders
-    from linking everything with everything.
+    from linking everything with everything. Without a limit, baskets of any size count in full.
     """
     vocabulary = _vocabulary(items, by, min_baskets)
     members = attach(items, vocabulary, [by, "product_id"])
-    leading = top_per_group(members, [by, "basket_id"], ["line_no", "node"], limit, "place")
-    baskets = materialize(_node_arrays(leading, by, "basket_id").drop("basket_id"))
-    holders = baskets.selectExpr(by, "posexplode(nodes) AS (place, node)").groupBy(by, "node")
-    marginals = holders.agg(*named(weight="count(*)", share_of_total="count_if(place = 0)"))
-    pairs = _counted(_pairs_within(baskets, by), by).where(f"co_count >= {MIN_SHARED_BASKETS}")
+    if limit is None:
+        members = materialize(members.select(by, "basket_id", "node"))
+        openers = members.groupBy(by, "basket_id").agg(*named(node="min(node)", place="0"))
+        holders = stack([members, openers]).groupBy(by, "node")
+        marginals = holders.agg(*named(weight="count_if(place IS NULL)", share_of_total="count(place)"))
+        pairs = shared_baskets(members, by)
+    else:
+        leading = top_per_group(members, [by, "basket_id"], ["line_no", "node"], limit, "place")
+        baskets = materialize(_node_arrays(leading, by, "basket_id").drop("basket_id"))
+        holders = baskets.selectExpr(by, "posexplode(nodes) AS (place, node)").groupBy(by, "node")
+        marginals = holders.agg(*named(weight="count(*)", share_of_total="count_if(place = 0)"))
+        pairs = _counted(_pairs_within(baskets, by), by).where(f"co_count >= {MIN_SHARED_BASKETS}")
     edges = _with_marginals(_mirrored(pairs, by), marginals, vocabulary.rows, by)
-    return Graph(by, vocabulary.rows, edges.selectExpr("*", "greatest(0D, ln(lift + 1e-9)) AS ppmi"))
+    counts = named(n_items="sum(n_baskets)", n_dropped="n_items - sum(weight)")
+    losses = stack([vocabulary.rows, marginals]).groupBy(by).agg(*counts)
+    return Graph(by, vocabulary.rows, edges.selectExpr("*", "greatest(0D, ln(lift + 1e-9)) AS ppmi"), losses)
 
 
 def pair_mass_graph(items: DataFrame, by: str, min_baskets: int = MIN_BASKETS) -> Graph:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from patronage.functions.expressions import array_of, cents, dot, literal, named, norm, stacked
 from patronage.models.embedding import DIMENSIONS, Embedding, embed
 from patronage.operators.combine import attach
-from patronage.operators.graph import MIN_BASKETS, Graph, basket_graph, frequent_products, pair_mass_graph
+from patronage.operators.graph import BASKET_LIMIT, MIN_BASKETS, Graph, basket_graph, frequent_products, pair_mass_graph
 from patronage.operators.metrics import correlation
 from patronage.operators.ordering import ranked
 from patronage.operators.snapshots import DAY
@@ -21,14 +21,14 @@ _COSINE = f"try_divide({dot('full_sum', 'recent_sum')}, {norm('full_sum')} * {no
 _DRIFT = f"round(1 - {_COSINE}, 12)"
 
 
-def order_graph(lines: DataFrame) -> Graph:
+def order_graph(lines: DataFrame, basket_limit: int | None = BASKET_LIMIT) -> Graph:
     """One co-purchase graph over all the given clean lines."""
     items = lines.groupBy(*named(basket_id="invoice", product_id="stock_code")).agg(*named(line_no="min(line_no)"))
     shared = materialize(items) if is_large(lines) else items
-    return basket_graph(shared.selectExpr("0 AS scope", "*"), "scope")
+    return basket_graph(shared.selectExpr("0 AS scope", "*"), "scope", basket_limit)
 
 
-def window_graph(lines: DataFrame, windows: Windows) -> Graph:
+def window_graph(lines: DataFrame, windows: Windows, basket_limit: int | None = BASKET_LIMIT) -> Graph:
     """Each backtest window's co-purchase graph, from the clean lines that it observes and no others."""
     first_lines = per_window(windows, lambda w: f"min(line_no) FILTER (WHERE invoice_date < {literal(w.cutoff)})")
     items = (
@@ -40,12 +40,11 @@ def window_graph(lines: DataFrame, windows: Windows) -> Graph:
     per_scope = unfold(shared, windows).selectExpr(
         "window_id", "basket_id", "product_id", "first_lines[slot] AS line_no"
     )
-    return basket_graph(per_scope, "window_id")
+    return basket_graph(per_scope, "window_id", basket_limit)
 
 
-def window_profiles(lines: DataFrame, windows: Windows, embedding: Embedding | None = None) -> DataFrame:
+def window_profiles(lines: DataFrame, windows: Windows, embedding: Embedding) -> DataFrame:
     """Long-term and recent taste of each window's customers as unit vectors, and the drift between them."""
-    embedding = embedding or embed(window_graph(lines, windows))
 
     def revenue(start: datetime, end: datetime) -> str:
         return f"sum(total_price) FILTER (WHERE invoice_date >= {literal(start)} AND invoice_date < {literal(end)})"

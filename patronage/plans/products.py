@@ -1,4 +1,8 @@
-"""Jobs on what is bought together: graphs, embeddings, similar products, and the taste of customers."""
+"""Jobs on what is bought together: graphs, embeddings, similar products, and the taste of customers.
+
+A shop basket is an invoice's first ``basket_limit`` products, or all of them if that is None. Every job that builds on
+such baskets publishes what the limit left out as ``basket_losses``.
+"""
 
 from collections.abc import Sequence
 
@@ -9,9 +13,10 @@ from patronage.functions.expressions import literal, lookup, named
 from patronage.models.embedding import Embedding, embed
 from patronage.operators import clusters, rfm, taste
 from patronage.operators.combine import attach, stack
+from patronage.operators.graph import BASKET_LIMIT, Graph
 from patronage.operators.neighbours import nearest_neighbours
 from patronage.operators.significance import labeling_agreement
-from patronage.operators.walkforward import LONG_WINDOW, WINDOWS, observed_lines
+from patronage.operators.walkforward import LONG_WINDOW, WINDOWS, Windows, observed_lines
 from patronage.plans.inputs import context_lines, labelled_customers, shop_lines
 from patronage.runtime import concurrently, materialize, store
 from patronage.sources.outputs import OutputFolder
@@ -22,9 +27,13 @@ def graph_lines(lines: DataFrame) -> DataFrame:
     return lines.where(f"invoice_date < {literal(LONG_WINDOW.cutoff)}")
 
 
-def product_copurchase_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_copurchase_graph(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, basket_limit: int | None = BASKET_LIMIT
+) -> DataFrame:
     """Which shop products are bought together through May 2011, weighted by positive mutual information."""
-    return taste.order_graph(graph_lines(shop_lines(spark, data_dir))).edges.selectExpr(
+    graph = taste.order_graph(graph_lines(shop_lines(spark, data_dir)), basket_limit)
+    OutputFolder(spark, output_dir).write_csv(basket_losses=graph.losses)
+    return graph.edges.selectExpr(
         "product_a", "product_b", "co_count", "weight_a AS baskets_a", "weight_b AS baskets_b", "ppmi"
     )
 
@@ -41,10 +50,23 @@ def grocery_copurchase_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def product_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_embeddings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, basket_limit: int | None = BASKET_LIMIT
+) -> DataFrame:
     """Embed the shop's products as unit vectors from their co-purchase graph, and publish them."""
-    embedding = embed(taste.order_graph(graph_lines(shop_lines(spark, data_dir))))
-    return OutputFolder(spark, output_dir).write_table("product_embeddings", embedding_table(embedding))
+    out = OutputFolder(spark, output_dir)
+    graph = taste.order_graph(graph_lines(shop_lines(spark, data_dir)), basket_limit)
+    return out.write_table("product_embeddings", embedding_table(embed_baskets(out, graph)))
+
+
+def embed_baskets(out: OutputFolder, graph: Graph) -> Embedding:
+    """Embed a graph of shop baskets, and meanwhile publish its losses."""
+    return concurrently(out.spark, lambda: embed(graph), lambda: out.write_csv(basket_losses=graph.losses))[0]
+
+
+def window_tastes(out: OutputFolder, lines: DataFrame, windows: Windows, basket_limit: int | None) -> DataFrame:
+    """The taste profiles of each window, from the graph of the lines that it observes."""
+    return taste.window_profiles(lines, windows, embed_baskets(out, taste.window_graph(lines, windows, basket_limit)))
 
 
 def embedding_table(embedding: Embedding) -> DataFrame:
@@ -53,22 +75,29 @@ def embedding_table(embedding: Embedding) -> DataFrame:
     )
 
 
-def profiles_reusing(stored: DataFrame, lines: DataFrame) -> DataFrame:
+def profiles_reusing(out: OutputFolder, stored: DataFrame, lines: DataFrame, basket_limit: int | None) -> DataFrame:
     """The taste profiles of all windows. An ``embedding_table`` serves the window that sees exactly its lines."""
     if not lines.where(f"invoice_date < {literal(LONG_WINDOW.start)}").isEmpty():
-        return taste.window_profiles(lines, WINDOWS)
-    others = embed(taste.window_graph(lines, [window for window in WINDOWS if window != LONG_WINDOW]))
+        return window_tastes(out, lines, WINDOWS, basket_limit)
+    shorter = [window for window in WINDOWS if window != LONG_WINDOW]
+    others = embed_baskets(out, taste.window_graph(lines, shorter, basket_limit))
     known = stored.selectExpr(f"{LONG_WINDOW.window_id} AS window_id", "stock_code AS product_id", "embedding")
     size = stored.selectExpr("coalesce(max(size(embedding)), 0)").first()[0]
     width = lookup("window_id", {LONG_WINDOW.window_id: size}, others.width)
     return taste.window_profiles(lines, WINDOWS, Embedding("window_id", stack([known, others.vectors]), width))
 
 
-def product_neighbours(spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 5) -> DataFrame:
+def product_neighbours(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    count: int = 5,
+    basket_limit: int | None = BASKET_LIMIT,
+) -> DataFrame:
     """The most similar products of every embedded shop product, with their descriptions."""
 
     def search() -> DataFrame:
-        embedded = product_embeddings(spark, data_dir, output_dir).where("exists(embedding, x -> x != 0)")
+        embedded = product_embeddings(spark, data_dir, output_dir, basket_limit).where("exists(embedding, x -> x != 0)")
         return nearest_neighbours(embedded.selectExpr("stock_code AS id", "embedding AS vector"), count)
 
     described = graph_lines(shop_lines(spark, data_dir)).where("description IS NOT NULL")
@@ -87,10 +116,12 @@ def product_neighbours(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-def customer_taste_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_taste_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, basket_limit: int | None = BASKET_LIMIT
+) -> DataFrame:
     """Publish long-term and recent taste vectors per customer and window, and the drift between them."""
     out = OutputFolder(spark, output_dir)
-    profiles = materialize(taste.window_profiles(shop_lines(spark, data_dir), WINDOWS))
+    profiles = materialize(window_tastes(out, shop_lines(spark, data_dir), WINDOWS, basket_limit))
     concurrently(
         spark,
         lambda: out.write_partitions("taste_profiles", profiles.hint("rebalance", "window_id"), "window_id"),
@@ -99,10 +130,12 @@ def customer_taste_profiles(spark: SparkSession, data_dir: str, output_dir: str
     return profiles
 
 
-def customer_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, basket_limit: int | None = BASKET_LIMIT
+) -> DataFrame:
     """Cluster customers by taste and by RFM; report how far the two agree and whether they separate future value."""
     out = OutputFolder(spark, output_dir)
-    clustered = clustered_customers(shop_lines(spark, data_dir), rfm.MEASURES)
+    clustered = clustered_customers(out, shop_lines(spark, data_dir), rfm.MEASURES, basket_limit)
     columns = ("customer_id", "taste", "rfm", "taste_cluster", "rfm_cluster")
     assignment, *_ = concurrently(
         spark,
@@ -113,11 +146,13 @@ def customer_clusters(spark: SparkSession, data_dir: str, output_dir: str | None
     return assignment
 
 
-def taste_cluster_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def taste_cluster_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, basket_limit: int | None = BASKET_LIMIT
+) -> DataFrame:
     """Describe each taste cluster by its customers' value and its best-selling products."""
     out = OutputFolder(spark, output_dir)
     lines = shop_lines(spark, data_dir)
-    clustered = clustered_customers(lines, [*rfm.MEASURES, "active_months", "product_diversity"])
+    clustered = clustered_customers(out, lines, [*rfm.MEASURES, "active_months", "product_diversity"], basket_limit)
     profile, products, _ = concurrently(
         spark,
         lambda: materialize(clusters.cluster_profile(clustered)),
@@ -135,13 +170,15 @@ def taste_cluster_report(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def clustered_customers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def clustered_customers(
+    out: OutputFolder, lines: DataFrame, columns: Sequence[str], basket_limit: int | None
+) -> DataFrame:
     """The labelled customers of the window with the longest label period, with their taste and both clusters."""
     customers, profiles = concurrently(
         lines.sparkSession,
         lambda: labelled_customers(lines, [LONG_WINDOW], columns),
         lambda: materialize(
-            taste.window_profiles(lines, [LONG_WINDOW]).selectExpr("customer_id", "taste_full AS taste")
+            window_tastes(out, lines, [LONG_WINDOW], basket_limit).selectExpr("customer_id", "taste_full AS taste")
         ),
     )
     return materialize(clusters.with_clusters(customers.join(profiles, "customer_id")))

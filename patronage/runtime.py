@@ -57,6 +57,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def release(materialized: DataFrame) -> None:
+    """Remove the files that ``materialize`` wrote for these rows, once a later checkpoint has replaced them."""
+    spark = materialized.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(materialized._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def store(rows: DataFrame) -> Stored:
     """Materialize the rows and measure them in the same pass."""
     width = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)

@@ -5,12 +5,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from patronage.models.embedding import embed
+from patronage.models import embedding as solver
+from patronage.models.convergence import NotConverged
+from patronage.models.embedding import PART_PRODUCTS, embed
+from patronage.operators import neighbours
 from patronage.operators.graph import TILE_PRODUCTS, Graph, shared_baskets
 from patronage.operators.neighbours import CELL_VECTORS, nearest_neighbours
-from patronage.plans import products
-from patronage.runtime import BROADCAST_BYTES, ROWS_PER_TASK
-from tests.support import pandas_of, stated
+from patronage.plans import contexts, products
+from patronage.runtime import ROWS_PER_TASK
+from tests.support import deliver, order_line, pandas_of, published, stated
 
 
 def unit_rows(matrix):
@@ -45,9 +48,8 @@ def test_giant_baskets_count_without_their_pairs_being_formed(spark):
     assert {(row.node_a, row.node_b): row.co_count for row in found} == {(5, 9): 4, (5, 70_000): 3, (9, 70_000): 3}
 
 
-@pytest.mark.parametrize("broadcast_bytes", [50_000, BROADCAST_BYTES.default])
-def test_embeddings_equal_a_dense_decomposition(spark, set_limit, broadcast_bytes):
-    set_limit(BROADCAST_BYTES, broadcast_bytes)
+@pytest.fixture(scope="module")
+def three_graphs(spark):
     random = np.random.default_rng(3)
     # Besides its main part, the large graph has a weak separate pair and products without any edge.
     large = np.pad(np.triu(3 * random.random((250, 250)) * (random.random((250, 250)) < 0.1), 1), (0, 5))
@@ -59,9 +61,17 @@ def test_embeddings_equal_a_dense_decomposition(spark, set_limit, broadcast_byte
     graph = Graph(
         "scope",
         spark.createDataFrame(pd.DataFrame(nodes, columns=["scope", "product_id", "n_baskets", "node"])),
-        spark.createDataFrame(pd.DataFrame(edges, columns=["scope", "node_a", "node_b", "ppmi"])),
+        spark.createDataFrame(pd.DataFrame(edges[::-1], columns=["scope", "node_a", "node_b", "ppmi"])),
     )
+    return graphs, graph
+
+
+def test_embeddings_equal_a_dense_decomposition_however_products_are_dealt(three_graphs, set_limit):
+    graphs, graph = three_graphs
+    whole = pandas_of(embed(graph).vectors.where("scope = 'large'"), "product_id")
+    set_limit(PART_PRODUCTS, 60)
     found = dict(list(pandas_of(embed(graph).vectors, "product_id").groupby("scope")))
+    assert np.allclose(np.stack(found["large"].embedding), np.stack(whole.embedding), rtol=0, atol=1e-6)
     for scope, adjacency in graphs.items():
         (expected, values) = dense_embedding(adjacency)
         vectors = np.stack(found[scope].embedding)
@@ -70,6 +80,27 @@ def test_embeddings_equal_a_dense_decomposition(spark, set_limit, broadcast_byte
         assert vectors.any(axis=1).tolist() == expected.any(axis=1).tolist()
 
 
+def test_an_unsettled_embedding_is_refused(three_graphs, monkeypatch):
+    monkeypatch.setattr(solver, "_MAX_PASSES", 2)
+    monkeypatch.setattr(solver, "_COLLECTED_SUMS", 1)
+    with pytest.raises(NotConverged, match="embedding"):
+        embed(three_graphs[1])
+
+
+@pytest.mark.parametrize("limit, n_edges, n_dropped", [(2, 4, 5), (None, 8, 0)])
+def test_the_basket_limit_can_be_lifted_and_its_losses_are_published(spark, tmp_path, limit, n_edges, n_dropped):
+    lines = [
+        order_line(1, f"{basket}{copy}", "2011-01-01", stock_code=code, line_no=place)
+        for basket in ("ABC", "DE")
+        for copy in range(5)
+        for place, code in enumerate(basket)
+    ]
+    folder = deliver(tmp_path, "invoice_lines", lines)
+    edges = pandas_of(products.product_copurchase_graph(spark, folder, tmp_path / "out", limit))
+    assert edges.ppmi.tolist() == pytest.approx([np.log(2)] * n_edges)
+    assert published(tmp_path / "out", "basket_losses").iloc[0].tolist() == [0, 25, n_dropped]
+
+
 @pytest.mark.parametrize("size, cell", [(3, 1024), (300, 16)])
 def test_neighbours_equal_brute_force(spark, set_limit, size, cell):
     set_limit(CELL_VECTORS, cell)
@@ -88,7 +119,35 @@ def test_neighbours_equal_brute_force(spark, set_limit, size, cell):
     assert found.cosine.to_numpy() == pytest.approx(np.take_along_axis(cosines, best, axis=1).ravel())
 
 
-def test_taste_profiles_equal_dense_arithmetic(spark, data_root):
+def test_a_larger_vocabulary_visits_a_smaller_share_of_the_cells(spark, set_limit, monkeypatch):
+    set_limit(CELL_VECTORS, 32)
+    counts, visits_of = [], neighbours._visits
+
+    def counted(*arguments):
+        visits = visits_of(*arguments)
+        counts.append(visits.count())
+        return visits
+
+    def share_visited(size):
+        vectors = unit_rows(np.random.default_rng(5).normal(size=(size, 5)))
+        counts.clear()
+        nearest_neighbours(spark.createDataFrame(pd.DataFrame({"id": range(size), "vector": vectors.tolist()})))
+        return sum(counts) / (size * size / 32)
+
+    monkeypatch.setattr(neighbours, "_visits", counted)
+    assert share_visited(6400) < share_visited(800) / 4
+
+
+def test_context_drift_compares_recent_with_overall_taste(spark, tmp_path):
+    baskets = [(9, f"{pair}{copy}", "2010-01-01", pair) for pair in ("AB", "CD", "EF") for copy in range(5)]
+    baskets += [(9, f"more{copy}", "2010-01-01", "EF") for copy in range(5)]
+    baskets += [(1, "1", "2010-01-01", "A"), (1, "2", "2011-06-01", "C"), (2, "3", "2011-06-01", "A")]
+    lines = [order_line(*basket, stock_code=code) for *basket, codes in baskets for code in codes]
+    store = contexts.context_feature_store(spark, deliver(tmp_path, "invoice_lines", lines), contexts=["retail"])
+    assert dict(store["customer_id", "taste_drift"].collect()) == {1: pytest.approx(1 - 0.5**0.5), 2: 0, 9: None}
+
+
+def test_taste_profiles_equal_dense_arithmetic(spark, data_root, tmp_path):
     folder = data_root / "sf0.001"
     lines = stated(folder, "clean_lines").query("invoice_date < '2011-06-01'").astype({"revenue": float})
     vocabulary = lines.groupby("stock_code").invoice.nunique().loc[lambda counts: counts >= 5].index
@@ -101,8 +160,11 @@ def test_taste_profiles_equal_dense_arithmetic(spark, data_root):
 
     full = spend(lines)
     recent = spend(lines.query("invoice_date >= '2011-03-02'"))
-    profiles = pandas_of(products.customer_taste_profiles(spark, str(folder)).where("window_id = 3"), "customer_id")
+    all_windows = products.customer_taste_profiles(spark, str(folder), tmp_path)
+    profiles = pandas_of(all_windows.where("window_id = 3"), "customer_id")
     assert profiles.full_count.tolist() == (full > 0).sum(axis=1).tolist()
     assert profiles.recent_count.tolist() == (recent > 0).sum(axis=1).tolist()
     cosines = (unit_rows(full @ embedding) * unit_rows(recent @ embedding)).sum(axis=1)
     assert profiles.drift.to_numpy() == pytest.approx(1 - cosines, abs=2e-3)
+    coverage = published(tmp_path, "taste_coverage").set_index("window_id").loc[3]
+    assert (coverage.n_customers, coverage.recent_share) == pytest.approx((len(full), recent.any(axis=1).mean()))
