@@ -44,6 +44,8 @@ PANELS = ("spend_seq", "orders_seq")
 
 DAY = "cast(purchase_time AS date)"
 
+_VISIT_TOTALS = {"revenue": "sum(revenue)", "quantity": "sum(quantity)"}
+
 
 class WeekWindow(NamedTuple):
     window_id: int
@@ -85,12 +87,24 @@ def customer_features(scoped: DataFrame, by: str, categories: DataFrame | None =
     joined one to one, so Catalyst drops those whose columns are not selected.
     """
     key = [by, "customer_id"]
-    visits = _visits(scoped, key)
+    return _features(_visits(scoped, key), scoped.where("observed"), key, categories)
+
+
+def week_window_features(transactions: DataFrame, windows: Sequence[WeekWindow] = WEEK_WINDOWS) -> DataFrame:
+    """The ``customer_features`` of every window. Lines are rolled up first, and only the roll-ups are repeated."""
+    visits = transactions.groupBy("customer_id", "basket_id", "purchase_time", "week_no").agg(*named(**_VISIT_TOTALS))
+    first_bought = transactions.groupBy("customer_id", "product_id").agg(*named(week_no="min(week_no)"))
+    repeated = first_bought.selectExpr("*", f"inline({literal([window._asdict() for window in windows])})")
+    products = repeated.where("week_no <= observed_weeks")
+    return _features(in_week_windows(materialize(visits), windows), products, ["window_id", "customer_id"], None)
+
+
+def _features(visits: DataFrame, products: DataFrame, key: list[str], categories: DataFrame | None) -> DataFrame:
     half = PANEL_MONTHS // 2
     joined = (
         _daily_totals(visits, key)
         .join(_basket_totals(visits.where("observed"), key), key, "left")
-        .join(_variety(scoped.where("observed"), key, categories), key, "left")
+        .join(_variety(products, key, categories), key, "left")
     )
     features = joined.select(
         "*",
@@ -134,7 +148,7 @@ def _visits(scoped: DataFrame, key: list[str]) -> DataFrame:
     if not is_large(scoped):
         return scoped
     visits = scoped.groupBy(*key, "snapshot_date", "basket_id", "purchase_time", "observed")
-    return materialize(visits.agg(*named(revenue="sum(revenue)", quantity="sum(quantity)")))
+    return materialize(visits.agg(*named(**_VISIT_TOTALS)))
 
 
 def _daily_totals(scoped: DataFrame, key: list[str]) -> DataFrame:

@@ -124,7 +124,7 @@ def conformal_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_forecast_intervals(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """Each model's highest forecasts with the distance to both ends of their calibrated intervals, for error bars."""
-    top = conformal_calibration(spark, data_dir).where(f"forecast_rank <= {count} AND forecast IS NOT NULL")
+    top = conformal.delivered_intervals(_bounds(spark, data_dir), MODEL_WINDOW, count).where("forecast IS NOT NULL")
     return top.selectExpr(
         "* EXCEPT (q_hat)",
         "greatest(forecast - lower_bound, 0D) AS error_below",

@@ -73,11 +73,9 @@ def context_customers(spark: SparkSession, data_dir: str, contexts: Sequence[str
     return features.join(profiles, ["context", "customer_id"])
 
 
-def grocery_window_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grocer's lines, scoped to each week-based backtest window."""
-    return snapshots.in_week_windows(
-        cleaning.grocery_transactions(read_table(spark, data_dir, "grocery_lines"), "week_no")
-    )
+def grocery_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grocer's lines in the shared schema, with their ``week_no``."""
+    return cleaning.grocery_transactions(read_table(spark, data_dir, "grocery_lines"), "week_no")
 
 
 def card_receipts(spark: SparkSession, data_dir: str) -> DataFrame:

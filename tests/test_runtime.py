@@ -7,18 +7,22 @@ from pyspark.sql import SparkSession
 
 from patronage.models.blocks import EVERYONE, Blocks
 from patronage.operators.ordering import ranked
+from patronage.operators.snapshots import week_window_features
 from patronage.plans import backtests, reports
-from patronage.runtime import ROWS_PER_TASK, concurrently, materialize, shared_folder, store
+from patronage.plans.inputs import grocery_weeks
+from patronage.runtime import ROWS_PER_TASK, concurrently, materialize, release, shared_folder, store
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):
     usual = shared_folder(spark)
     SparkSession.builder.config("spark.checkpoint.dir", str(tmp_path)).getOrCreate()
     try:
-        assert materialize(spark.range(5)).count() == 5
+        kept, replaced = materialize(spark.range(5)), materialize(spark.range(6))
+        release(replaced)
+        assert kept.count() == 5
     finally:
         SparkSession.builder.config("spark.checkpoint.dir", usual).getOrCreate()
-    assert list(tmp_path.rglob("part-*"))
+    assert len({part.parent for part in tmp_path.rglob("part-*")}) == 1
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -69,3 +73,9 @@ def test_plans_scan_once_with_pruned_columns_and_pushed_filters(spark, data_root
     assert "description" not in columns and "stock_code" not in columns
     assert re.search(r"PushedFilters: .*GreaterThan\(price,0.0\)", plan)
     assert "Join" not in plan and "SinglePartition" not in plan
+
+
+def test_week_windows_repeat_roll_ups_and_not_lines(spark, data_root, capsys):
+    week_window_features(grocery_weeks(spark, str(data_root / "sf0.001"))).explain()
+    before_scan, _ = capsys.readouterr().out.split("FileScan")
+    assert before_scan.rindex("HashAggregate") > before_scan.rindex("Generate")
