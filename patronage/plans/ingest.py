@@ -8,14 +8,17 @@ from patronage.operators import cleaning, loyalty
 from patronage.operators.profiling import LINE_TOTALS
 from patronage.runtime import concurrently, materialize
 from patronage.sources import sequence_text
+from patronage.sources.files import find
 from patronage.sources.outputs import OutputFolder
-from patronage.sources.schemas import CLEAN_LINE, RECEIPT_LINE, ddl
-from patronage.sources.tables import read_checked, read_csv, read_sheets, read_table
+from patronage.sources.schemas import CLEAN_LINE, ORDER_LINE, RECEIPT_LINE, ddl
+from patronage.sources.tables import conform, read_checked, read_csv, read_sheets, read_table
 
 CLEAN_LINES = "clean_lines"
 MERGED_LINES = "merged_lines"
 
 _MERGED_SCHEMA = ddl({**CLEAN_LINE, "first_sheet": "string"})
+_MONTH = f"string({month_start('invoice_date')})"
+_ORDERS = {name: kind for name, kind in ORDER_LINE.items() if name != "line_no"}
 
 
 def ingest_order_sheets(spark: SparkSession, sheets_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,19 +34,27 @@ def ingest_order_sheets(spark: SparkSession, sheets_dir: str, output_dir: str |
 def retail_sheet_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge overlapping order sheets, one load each, into a stored table without duplicates or cancellations."""
     out = OutputFolder(spark, output_dir)
-    lines = read_table(spark, data_dir, "invoice_lines")
-    for (sheet,) in sorted(lines.select("sheet_name").distinct().collect()):
-        merge_sheet(out, lines.where(F.col("sheet_name") == sheet))
+    lines = cleaning.mergeable_lines(read_table(spark, data_dir, "invoice_lines"))
+    # Staged by sheet, the source is read once however many loads there are.
+    scratch = OutputFolder(spark)
+    sheets = lines.withColumn("sheet", F.xxhash64("first_sheet"))
+    scratch.write_partitions("sheets", sheets, "sheet")
+    staged = spark.read.schema(sheets.schema).parquet(scratch.current("sheets"))
+    loads = staged.groupBy("sheet").agg(F.collect_set(F.expr(_MONTH))).orderBy(F.min("first_sheet"))
+    for sheet, months in loads.toLocalIterator():
+        _load(out, staged.where(F.col("sheet") == sheet).drop("sheet"), set(months))
     return merged_lines(out)
 
 
 def merge_sheet(out: OutputFolder, sheet: DataFrame) -> None:
     """One load. Only the months that the sheet touches are rewritten, and they all become visible together."""
     incoming = cleaning.mergeable_lines(sheet)
-    month = F.expr(f"string({month_start('invoice_date')})")
-    touched = {value for (value,) in incoming.select(month).distinct().collect()}
-    merged = cleaning.distinct_lines(incoming.unionByName(merged_lines(out, touched)))
-    out.write_partitions(MERGED_LINES, merged.withColumn("month", month).hint("rebalance", "month"), "month")
+    _load(out, incoming, {month for (month,) in incoming.selectExpr(_MONTH).distinct().collect()})
+
+
+def _load(out: OutputFolder, incoming: DataFrame, months: set[str]) -> None:
+    merged = cleaning.distinct_lines(incoming.unionByName(merged_lines(out, months)))
+    out.write_partitions(MERGED_LINES, merged.withColumn("month", F.expr(_MONTH)).hint("rebalance", "month"), "month")
 
 
 def merged_lines(out: OutputFolder, months: set[str] | None = None) -> DataFrame:
@@ -52,10 +63,22 @@ def merged_lines(out: OutputFolder, months: set[str] | None = None) -> DataFrame
     return out.spark.read.schema(_MERGED_SCHEMA).parquet(*folders)
 
 
-def orders_view(spark: SparkSession, data_dir: str, view: str = "orders") -> DataFrame:
-    """Offer the clean lines as a temporary view for ad hoc Spark SQL, and return their basic counts."""
-    cleaning.clean_lines(read_table(spark, data_dir, "invoice_lines")).createOrReplaceTempView(view)
-    return spark.table(view).agg(*named(**LINE_TOTALS))
+def open_orders(spark: SparkSession, cleaned_path: str, output_dir: str | None = None) -> DataFrame:
+    """Offer clean lines, as CSV or Parquet, to Spark SQL as the table ``orders``, and publish its basic counts."""
+    if cleaned_path.rstrip("/").endswith(".parquet") or find(spark, cleaned_path, "*.parquet"):
+        orders = conform(spark.read.parquet(cleaned_path), _ORDERS, cleaned_path)
+    else:
+        orders = read_csv(spark, cleaned_path, _ORDERS)
+    orders.createOrReplaceTempView("orders")
+    counts = orders.agg(*named(n_lines="count(*)", n_customers="count(DISTINCT customer_id)"))
+    OutputFolder(spark, output_dir).write_json("orders_counts", counts)
+    return spark.table("orders")
+
+
+def query_orders(spark: SparkSession, cleaned_path: str, sql_file: str, output_dir: str | None = None) -> DataFrame:
+    """Run the Spark SQL statement in a file against the clean lines, which it finds as the table ``orders``."""
+    open_orders(spark, cleaned_path, output_dir)
+    return spark.sql(spark.read.text(sql_file, wholetext=True).first().value)
 
 
 def retail_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 import pytest
 
 from patronage.operators import leaderboard
-from patronage.plans import backtests, contexts, evaluation, ingest, reports, uploads
+from patronage.plans import audits, backtests, contexts, evaluation, ingest, reports, uploads
+from patronage.plans.inputs import shop_lines
 from patronage.sources.outputs import OutputFolder
 from tests.support import deliver, order_line, published
 
@@ -20,12 +21,53 @@ def test_recency_counts_up_to_the_report_date(spark, tmp_path):
     assert reports.rfm_metrics(spark, folder, report_date="2012-01-01").first().recency == 31
 
 
-def test_clean_lines_can_be_queried_as_a_view(spark, tmp_path):
-    folder = deliver(
-        tmp_path, "invoice_lines", [order_line(1, "1", "2011-12-01", 2.5), order_line(None, "2", "2011-12-01")]
-    )
-    assert ingest.orders_view(spark, folder).first().n_lines == 1
-    assert spark.sql("SELECT sum(total_price) FROM orders").first()[0] == 2.5
+@pytest.mark.parametrize("form", ["csv", "parquet"])
+def test_clean_lines_can_be_queried_with_a_file_of_sql(spark, tmp_path, form):
+    lines = [order_line(who, "007", "2011-12-01", 2.5, line_no=no) for no, who in enumerate([1, 1, None])]
+    clean, out = shop_lines(spark, deliver(tmp_path, "invoice_lines", lines)), OutputFolder(spark, tmp_path / "out")
+    out.write_csv(csv=clean)
+    out.write_table("parquet", clean)
+    script = tmp_path / "revenue.sql"
+    script.write_text("-- By invoice\nSELECT invoice, sum(quantity * price)\nFROM orders GROUP BY 1;\n")
+    assert ingest.query_orders(spark, out.current(form), str(script), out.path).collect() == [("007", 5)]
+    assert published(out.path, "orders_counts").to_dict("records") == [{"n_lines": 2, "n_customers": 1}]
+
+
+def test_the_overview_of_an_upload(spark, tmp_path):
+    texts = ["customer,qty,price,date,country", "a,1,2,2020-01-01,X", "a,2,3,2020-02-01,Y", "b,1,5,2020-02-09,X"]
+    lines = [{"upload_id": 1, "line_no": no, "line_text": text} for no, text in enumerate(texts)]
+    uploads.order_upload_segments(spark, deliver(tmp_path, "order_uploads", lines), tmp_path / "out")
+
+    def rows(name, *columns):
+        return sorted(published(tmp_path / "out", name)[list(columns)].itertuples(index=False, name=None))
+
+    assert rows("upload_totals", "n_lines", "n_customers", "n_countries", "revenue") == [(3, 2, 2, 13)]
+    months = rows("upload_months", "year_month", "active_customers", "revenue")
+    assert months == [("2020-01-01", 1, 2), ("2020-02-01", 2, 11)]
+    countries = rows("upload_top_countries", "country_rank", "country", "n_customers", "revenue")
+    assert countries == [(1, "X", 2, 7), (2, "Y", 1, 6)]
+    assert rows("upload_top_customers", "customer_rank", "customer_ref", "monetary") == [(1, "a", 8), (2, "b", 5)]
+
+
+def test_lengths_of_exported_sequences_are_counted(spark, tmp_path):
+    cells = [{"customer_id": no, "revenue_text": text} for no, text in enumerate(["[1, 2]", "[3, 4]", "[5]", "[6,"])]
+    ingest.sequence_export_parse(spark, deliver(tmp_path, "sequence_exports", cells), tmp_path / "out")
+    lengths = published(tmp_path / "out", "sequence_lengths").query("measure == 'revenue'").fillna(-1)
+    assert dict(zip(lengths.length, lengths.n_lists)) == {2: 2, 1: 1, -1: 1}
+
+
+def test_scatter_pairs_and_interval_rankings(spark, tmp_path):
+    # The lower ends order the test customers perfectly, and the midpoints in reverse.
+    columns = ("fold", "later_spend", "forecast", "raw_low", "raw_high")
+    figures = [("calibration", 5.0, 5.0, 5.0, 9.0), ("test", 0.0, 2.0, 1.0, 90.0), ("test", 20_000.0, 9.0, 2.0, 3.0)]
+    rows = [dict(zip(columns, row), customer_id=no, window_id=1, model_name="m") for no, row in enumerate(figures)]
+    folder = deliver(tmp_path, "backtest_forecasts", rows)
+    evaluation.forecast_error_metrics(spark, folder, tmp_path / "out")
+    evaluation.interval_coverage(spark, folder, tmp_path / "out")
+    (pair,) = published(tmp_path / "out", "forecast_pairs").itertuples()
+    assert (pair.log_forecast, pair.capped_forecast, pair.capped_actual) == pytest.approx((2.302585, 9, 10_000))
+    rankings = published(tmp_path / "out", "interval_rankings").query("method == 'raw'")
+    assert dict(zip(rankings.ranked_by, rankings.capture_10)) == {"lower_end": 100, "midpoint": 0}
 
 
 def test_example_customers_are_picked_by_future_value(spark, tmp_path):
@@ -33,6 +75,18 @@ def test_example_customers_are_picked_by_future_value(spark, tmp_path):
     backtests.vip_feature_contrast(spark, deliver(tmp_path, "invoice_lines", lines), tmp_path / "out")
     picks = published(tmp_path / "out", "example_customers").set_index("profile").customer_id
     assert picks.to_dict() == {"top_vip": 30, "middle_vip": 29, "top_non_vip": 27}
+    backtests.retail_snapshot_dataset(spark, str(tmp_path), tmp_path / "out")
+    (labels,) = published(tmp_path / "out", "snapshot_labels").itertuples()
+    assert (labels.n_customers, labels.mean_clv, labels.median_clv) == (30, 15.5, 15.5)
+
+
+def test_the_campaign_audit_keeps_each_buyers_history(spark, tmp_path):
+    receipts = [("1", 10.0), ("1", 10.0), ("2", 2.5)]
+    lines = [{"client_id": "a", "transaction_id": key, "purchase_sum": amount} for key, amount in receipts]
+    deliver(tmp_path, "loyalty_purchases", lines)
+    audits.campaign_audit(spark, deliver(tmp_path, "campaign_outcomes", []), tmp_path / "out")
+    (buyer,) = published(tmp_path / "out", "buyer_history").itertuples()
+    assert (buyer.n_transactions, buyer.n_product_lines, buyer.total_purchase_sum) == (2, 3, 12.5)
 
 
 def test_an_upload_verdict_names_the_policy_that_reaches_the_persuadable(spark, tmp_path):
@@ -46,14 +100,18 @@ def test_an_upload_verdict_names_the_policy_that_reaches_the_persuadable(spark,
 
 def test_one_context_is_built_and_compared_without_the_other(spark, tmp_path):
     out = OutputFolder(spark, tmp_path / "out")
-    out.write_table(f"{contexts.FEATURE_STORE}/grocery", spark.range(3))
     folder = deliver(tmp_path, "invoice_lines", [order_line(1, "1", "2011-06-01", 4.0)])
-    assert contexts.context_feature_store(spark, folder, out.path, ["retail"]).first().monetary == 4
-    assert out.read_table(f"{contexts.FEATURE_STORE}/grocery").count() == 3
-    assert list(published(out.path, "context_sequences/retail").spend_seq[0]) == [0] * 11 + [4]
-    contexts.context_comparison(spark, folder, out.path)
+    from_lines = contexts.context_comparison(spark, folder, out.path).collect()
     assert list(published(out.path, "context_comparison").columns) == ["metric", "retail"]
 
+    out.write_table(f"{contexts.FEATURE_STORE}/grocery", spark.range(3))
+    retail = contexts.context_feature_store(spark, folder, out.path, ["retail"])
+    assert retail.first().monetary == 4 and out.read_table(f"{contexts.FEATURE_STORE}/grocery").count() == 3
+    assert list(published(out.path, "context_sequences/retail").spend_seq[0]) == [0] * 11 + [4]
+
+    OutputFolder(spark, tmp_path / "store").write_table(f"{contexts.FEATURE_STORE}/retail", retail)
+    assert contexts.context_comparison(spark, "no tables are needed", tmp_path / "store").collect() == from_lines
+
 
 def test_stored_metrics_are_stacked_without_absent_or_repeated_ones(spark, tmp_path):
     out = OutputFolder(spark, tmp_path)
