@@ -6,7 +6,8 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,29 +15,34 @@ from patronage import plans, streaming
 from patronage.sources.outputs import OutputFolder
 
 _HELPER_MODULES = ("inputs", "arrivals")
-_LIST_PARAMETERS = {"contexts", "only"}
+_LIST_PARAMETERS = {"contexts", "cutoffs", "only"}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the job modules that take a session first."""
+    """Every customer analytics job by name."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__):
-            if entry.name in _HELPER_MODULES:
-                continue
-            module = importlib.import_module(f"{package.__name__}.{entry.name}")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                is_own = function.__module__ == module.__name__ and not name.startswith("_")
-                if is_own and next(iter(inspect.signature(function).parameters), None) == "spark":
-                    found[name] = function
+            if entry.name not in _HELPER_MODULES:
+                found |= jobs_of(importlib.import_module(f"{package.__name__}.{entry.name}"))
     return found
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    available = jobs()
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's own public functions that take a session first."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if next(iter(inspect.signature(function).parameters), None) == "spark"
+    }
+
+
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Callable[..., DataFrame]] | None = None) -> int:
+    available = available or jobs()
     parser = argparse.ArgumentParser(
         prog="patronage",
-        description="Run a customer analytics job and store its result as Parquet.",
+        description="Run a job and store its result as Parquet.",
         epilog="jobs:\n"
         + "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in available.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,

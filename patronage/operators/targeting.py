@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.expressions import cents, literal, named, seeded_digest, stacked, top_count
+from patronage.functions.expressions import cents, literal, named, ratio_or_zero, seeded_digest, stacked, top_count
 from patronage.operators.combine import attach
 from patronage.operators.metrics import best_first, capture, cumulative_capture
 from patronage.operators.ordering import ranked
@@ -14,6 +14,7 @@ from patronage.runtime import materialize
 CONTACT_PCT = 10
 MARGIN_GRID = (10, 20, 30)
 COST_GRID = (1, 3, 5)
+ALL_CLUSTERS = -1
 
 
 def campaign_size(contact_pct: float) -> str:
@@ -90,3 +91,29 @@ def with_cluster_campaign(customers: DataFrame, contact_pct: float = CONTACT_PCT
         *named(cluster_contacts="count_if(targeted)", cluster_revenue=cents("sum(if(targeted, actual_clv, 0D))"))
     )
     return attach(marked, totals, ["taste_cluster"]).select(*marked.columns, "cluster_contacts", "cluster_revenue")
+
+
+def audience_ranks(customers: DataFrame) -> DataFrame:
+    """Each customer twice, with their ``position`` by forecast in an ``audience``: their cluster, and everyone."""
+    both = customers.selectExpr("*", f"explode(array(taste_cluster, {ALL_CLUSTERS})) AS audience")
+    return ranked(both, {"position": best_first("predicted_clv")}, ["audience"])
+
+
+def campaign_outcomes(audiences: DataFrame, rates: Sequence[float], margin_pct: float, cost: float) -> DataFrame:
+    """What contacting each share of ``audience_ranks`` captures. Customers are summed once, between two rates."""
+    rates = sorted(rates)
+    band = f"get(filter({literal(rates)}, rate -> position <= {campaign_size('rate')}), 0)"
+    bands = audiences.groupBy("audience", *named(band=band)).agg(*named(size="count(*)", value="sum(actual_clv)"))
+    repeated = bands.selectExpr("*", f"explode({literal(rates)}) AS k_pct")
+    return repeated.groupBy(F.col("audience").alias("taste_cluster"), "k_pct").agg(
+        *named(
+            margin_pct=literal(margin_pct),
+            contact_cost=literal(float(cost)),
+            n_customers="sum(size)",
+            n_targeted="sum(size) FILTER (WHERE band <= k_pct)",
+            captured="sum(value) FILTER (WHERE band <= k_pct)",
+            capture_pct=ratio_or_zero("100 * captured", "sum(value)"),
+            lift="capture_pct / k_pct",
+            profit="captured * margin_pct / 100 - contact_cost * n_targeted",
+        )
+    )

@@ -1,9 +1,14 @@
+import inspect
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from patronage.cli import jobs
+from tests.support import pandas_of, published, run_together
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -40,3 +45,34 @@ def set_limit(spark):
     yield lower
     for key in changed:
         spark.conf.unset(key)
+
+
+@pytest.fixture(scope="module")
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="module")
+def results(spark, tables, outputs, request):
+    """Every job that the module's selected tests ask for, run once and several at a time."""
+    selected = (
+        item for item in request.session.items if item.module is request.module and "result" in item.fixturenames
+    )
+    names = [item.callspec.params["name"] for item in selected]
+
+    def run(function):
+        publishes = "output_dir" in inspect.signature(function).parameters
+        return pandas_of(function(spark, str(tables), *([outputs / function.__name__] if publishes else [])))
+
+    # The longest jobs are tested last, so starting from the end keeps the threads busy.
+    return run_together({name: partial(run, jobs()[name]) for name in reversed(names)})
+
+
+@pytest.fixture
+def result(name, results):
+    return results[name].result()
+
+
+@pytest.fixture
+def output(name, outputs, result):
+    return lambda table: published(outputs / name, table)

@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from patronage.plans.sql import statement
 from patronage.sources.schemas import TABLES
@@ -23,6 +24,11 @@ _ARROW_TYPES = {
 }
 
 
+def job(*names: str):
+    """Runs a test on the ``result`` and the ``output`` of each named job, on the module's ``tables``."""
+    return pytest.mark.parametrize("name", names)
+
+
 def order_line(customer_id, invoice, when, price=1.0, **others) -> dict:
     usual = {"line_no": 1, "stock_code": "A", "quantity": 1, "country": "France", "sheet_name": "year_1"}
     own = {"customer_id": customer_id, "invoice": invoice, "invoice_date": datetime.fromisoformat(when), "price": price}

@@ -1,15 +1,14 @@
 """The jobs that train models, end to end: held-out accuracy, and agreement with what they publish."""
 
-import inspect
-from functools import partial
+import math
 
 import numpy as np
 import pytest
 
-from patronage.cli import jobs
 from patronage.models import suite
 from patronage.operators.walkforward import BASE_FEATURES
-from tests.support import norm_gini, pandas_of, published, rank_correlation, run_together, stated
+from patronage.plans import campaigns, evaluation, scoring
+from tests.support import job, norm_gini, pandas_of, published, rank_correlation, stated
 
 FORECAST_JOBS = [
     "repeat_purchase_forecast",
@@ -19,50 +18,15 @@ FORECAST_JOBS = [
     "tuned_boosted_forecast",
     "hurdle_forecast",
     "zero_inflated_lognormal_forecast",
-    "mixture_network_forecast",
-    "sequence_network_forecast",
+    "tuned_hurdle_forecast",
 ]
 
 
-def job(*names):
-    return pytest.mark.parametrize("name", names)
-
-
 @pytest.fixture(scope="module")
 def tables(data_root):
     return data_root / "sf0.01"
 
 
-@pytest.fixture(scope="module")
-def outputs(tmp_path_factory):
-    return tmp_path_factory.mktemp("outputs")
-
-
-@pytest.fixture(scope="module")
-def results(spark, tables, outputs, request):
-    selected = (
-        item for item in request.session.items if item.module is request.module and "result" in item.fixturenames
-    )
-    names = [item.callspec.params["name"] for item in selected]
-
-    def run(function):
-        publishes = "output_dir" in inspect.signature(function).parameters
-        return pandas_of(function(spark, str(tables), *([outputs / function.__name__] if publishes else [])))
-
-    # The longest jobs are tested last, so starting from the end keeps the threads busy.
-    return run_together({name: partial(run, jobs()[name]) for name in reversed(names)})
-
-
-@pytest.fixture
-def result(name, results):
-    return results[name].result()
-
-
-@pytest.fixture
-def output(name, outputs, result):
-    return lambda table: published(outputs / name, table)
-
-
 @pytest.fixture(scope="module")
 def customers(tables):
     features, labels, split = (stated(tables, f"walkforward_{part}") for part in ("features", "labels", "split"))
@@ -103,6 +67,60 @@ def test_tuning_names_its_best_published_trial(result, output):
     assert result.groupby(["window_id", "variant"]).best_trial.max().to_dict() == trials.trial.first().to_dict()
 
 
+@job("tuned_hurdle_forecast")
+def test_each_stage_is_tuned_by_its_own_score(result, output):
+    trials, chosen = output("hurdle_trials"), result.groupby(["window_id", "variant"]).first()
+    assert set(trials.groupby(["window_id", "variant", "stage"]).size()) == {15}
+    assert trials.learning_rate.between(0.01, 0.2).all() and trials.n_leaves.between(15, 80).all()
+    for stage, score, ascending in (("buy", "cv_auc", False), ("spend", "cv_error", True)):
+        ordered = trials[trials.stage == stage].sort_values(["cv_score", "trial"], ascending=[ascending, True])
+        best = ordered.groupby(["window_id", "variant"]).first()
+        assert chosen[f"{stage}_trial"].tolist() == best.trial.tolist() and np.allclose(chosen[score], best.cv_score)
+    assert chosen.cv_auc.between(0.7, 0.95).all()
+    assert np.allclose(result.predicted_clv, result.buy_probability * np.expm1(result.mu) * result.correction)
+
+
+@job("hurdle_stage_diagnostics")
+def test_stage_diagnostics_find_a_buy_stage_that_tells_buyers_apart(result, customers):
+    buyers = customers.query("fold == 'test' and window_id <= 3 and actual_clv > 0").groupby("window_id").size()
+    assert result.set_index("window_id").n_buyers.to_dict() == buyers.to_dict() and result.auc_roc.min() > 0.7
+
+
+@job("repeat_purchase_forecast")
+def test_order_values_follow_from_the_published_parameters(result, output, customers):
+    rows = result.merge(customers).merge(output("repeat_purchase_parameters")).query("frequency > 1")
+    repeats = rows.frequency - 1
+    expected = rows.p * (rows.v + repeats * rows.avg_order_value) / (rows.p * repeats + rows.q - 1)
+    assert np.allclose(rows.expected_order_value, expected) and not rows.purchase_fit_failed.any()
+
+
+@job("linear_forecast")
+def test_a_model_joins_the_leaderboard_of_its_output_folder(spark, tables, outputs, name, output):
+    board = pandas_of(evaluation.model_leaderboard(spark, str(tables), outputs / name)).set_index("model_name")
+    assert board.gini_mean["own linear"] == pytest.approx(output("linear_metrics").norm_gini.mean())
+
+
+@job("customer_value_scoring")
+def test_a_stored_model_scores_without_training(spark, tables, outputs, name, result, customers, monkeypatch):
+    first, second = (rows.sort_values("value_rank", ignore_index=True) for _, rows in result.groupby("score_date"))
+    window = customers.query("window_id == 5")
+    assert len(first.merge(window)) == len(first) == len(window) < len(second)
+    assert first.predicted_clv.is_monotonic_decreasing and first.value_rank.tolist() == list(range(1, len(first) + 1))
+
+    monkeypatch.setattr("patronage.models.boosting.Blocks", None)
+    again = scoring.score_customers(spark, str(tables), outputs / name, "2011-12-01")
+    assert pandas_of(again, "value_rank").equals(second)
+    assert len(published(outputs / name, "value_scores/2011-09-01")) == len(first)
+
+
+@job("conformal_quantile_forecast")
+def test_published_coverage_is_that_of_the_bounds(result, output):
+    test, coverage = result.query("fold == 'test'"), output("quantile_coverage").set_index(["method", "window_id"])
+    for method, low, high in (("raw", test.raw_low, test.raw_high), ("calibrated", test.lower_bound, test.upper_bound)):
+        covered = 100 * test.actual_clv.between(low, high).groupby(test.window_id).mean()
+        assert coverage.coverage_pct[method].to_dict() == pytest.approx(covered.to_dict())
+
+
 @job("conformal_quantile_forecast", "ensemble_intervals")
 def test_intervals_are_calibrated_and_cover(result, name):
     for _, window in result.query("fold == 'calibration'").groupby("window_id"):
@@ -188,6 +206,14 @@ def test_customers_are_nearest_to_their_own_cluster(result, output):
         assert (((vectors[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == clusters).mean() >= 0.99
     assert output("cluster_value_tests").set_index("clustering").h_p["rfm"] < 0.001
 
+    def pairs(*columns):
+        return sum(math.comb(size, 2) for size in result.groupby(list(columns)).size())
+
+    taste, rfm, both = pairs("taste_cluster"), pairs("rfm_cluster"), pairs("taste_cluster", "rfm_cluster")
+    by_chance = taste * rfm / math.comb(len(result), 2)
+    adjusted_rand = (both - by_chance) / ((taste + rfm) / 2 - by_chance)
+    assert output("cluster_agreement").adjusted_rand[0] == pytest.approx(adjusted_rand)
+
 
 @job("taste_cluster_report")
 def test_cluster_report_follows_from_its_assignment(result, output, tables, customers):
@@ -211,10 +237,43 @@ def test_campaign_targets_the_top_tenth(result, output, customers):
     assert np.allclose(top.cluster_revenue, top.groupby("taste_cluster").actual_clv.transform("sum"))
 
 
+@job("campaign_selection")
+def test_selections_follow_from_the_stored_predictions(spark, outputs, name, result, output):
+    ordered = output("campaign_plan").sort_values(["predicted_clv", "customer_id"], ascending=[False, True])
+    assert len(result) == 50 * (ordered.taste_cluster.nunique() + 1)
+    for row in result.itertuples():
+        values = ordered.actual_clv[(ordered.taste_cluster == row.taste_cluster) | (row.taste_cluster == -1)]
+        size = max(1, round(len(values) * row.k_pct / 100))
+        captured = values.iloc[:size].sum()
+        assert (row.n_customers, row.n_targeted) == (len(values), size)
+        assert row.profit == pytest.approx(0.2 * captured - 3 * size)
+        assert row.lift * row.k_pct * values.sum() == pytest.approx(100 * captured)
+
+    cluster = int(ordered.taste_cluster.mode()[0])
+    campaigns.campaign_selection(spark, "no tables are needed", outputs / name, 100, 50, 1, cluster)
+    members = ordered[ordered.taste_cluster == cluster]
+    assert output("selected_customers").customer_id.tolist() == members.customer_id.tolist()
+    assert output("selected_campaign").profit[0] == pytest.approx(members.actual_clv.sum() / 2 - len(members))
+    assert output("selected_clusters").contacts.tolist() == [len(members)]
+
+
+@job("taste_cluster_report", "cluster_campaign_plan")
+def test_clusters_are_labelled_by_their_best_seller(result, results, outputs):
+    report = results["taste_cluster_report"].result().set_index("taste_cluster")
+    labels = published(outputs / "cluster_campaign_plan", "cluster_labels").set_index("taste_cluster")
+    assert labels.cluster_label.to_dict() == report.top_products.str[0].to_dict()
+
+
+@job("uplift_model_intervals")
+def test_each_learner_is_tested_against_targeting_by_response(result):
+    assert len(result) == 5 and result.qini_auc.between(result.ci_low, result.ci_high).all()
+    assert result.p_not_better.isna().tolist() == (result.model_name == "response").tolist()
+
+
 @job("shop_model_leaderboard")
 def test_the_leaderboard_follows_from_its_forecasts(result, output):
     board = result.set_index("model_name")
-    assert len(board) == 14 and board.model_rank["Mean predictor"] == 14 and board.delta_gini["Monetary"] == 0
+    assert len(board) == 12 and board.model_rank["Mean predictor"] == 12 and board.delta_gini["Monetary"] == 0
     for model, rows in output("shop_forecasts").groupby("model_name"):
         ginis = [norm_gini(window, "predicted_clv", "actual_clv") for _, window in rows.groupby("window_id")]
         assert board.gini_mean[model] == pytest.approx(np.mean(ginis))
@@ -223,17 +282,23 @@ def test_the_leaderboard_follows_from_its_forecasts(result, output):
 @job("context_interval_study")
 def test_context_intervals_cover_at_both_levels(result):
     for pct, test in result.query("fold == 'test'").groupby("nominal_pct"):
-        assert 100 * test.actual_clv.between(test.lower_bound, test.upper_bound).mean() >= pct - 8
+        assert 100 * test.actual_clv.between(test.lower_bound, test.upper_bound).mean() >= pct - 7
+
+
+@job("value_model_benchmark")
+def test_the_benchmark_compares_models_and_feature_sets(result, output):
+    metrics = output("benchmark_metrics").set_index(["context", "model_name"])
+    feature_sets = output("feature_set_metrics").set_index(["context", "feature_set"])
+    assert len(metrics) == 2 * 7 and len(feature_sets) == 2 * 5 and metrics.error.isna().all()
+    for (context, model), rows in result.groupby(["context", "model_name"]):
+        assert metrics.norm_gini[context, model] == pytest.approx(norm_gini(rows, "prediction", "actual_clv"))
+        assert feature_sets.norm_gini[context, "all"] == metrics.norm_gini[context, "hurdle"]
 
 
-@job("walkforward_model_benchmark")
-def test_walkforward_metrics_agree_with_the_published_predictions(result, output):
-    metrics = result.set_index(["context", "window_id", "model_name"])
-    assert len(metrics) == 9 * 7
-    for key, rows in output("walkforward_predictions").groupby(["context", "window_id", "model_name"]):
-        assert metrics.norm_gini[key] == pytest.approx(norm_gini(rows, "prediction", "actual_clv"))
-    retail = result.query("context == 'retail'").groupby("model_name").spearman.mean()
-    assert retail[["ridge", "forest", "boosted", "hurdle"]].min() > retail["monetary"]
+@job("hurdle_taste_variants")
+def test_only_the_taste_variants_choose_dimensions(result):
+    assert len(result) == 5 * 4 and result.stage1_auc.min() > 0.65
+    assert (result.recent_dims.map(len) > 0).tolist() == result.variant.isin(["taste", "all"]).tolist()
 
 
 @job("cross_context_summary")
@@ -243,15 +308,6 @@ def test_summary_answers_every_question_for_both_contexts(result):
     assert result.p_not_above_monetary.between(0, 1).all()
 
 
-@job("leave_one_group_out_ablation")
-def test_group_losses_are_measured_against_all_features(result):
-    assert result.groupby("context").variant.nunique().to_dict() == {"grocery": 5, "retail": 4}
-    variants = result.groupby(["context", "variant"]).first()
-    for (context, variant), row in variants.iterrows():
-        assert row.loss_vs_all == pytest.approx(variants.gini_mean[context, "all"] - row.gini_mean, abs=1e-9)
-        assert np.isnan(row.paired_p) == (variant == "all")
-
-
 @job("retail_experiment_run")
 def test_retail_experiment_resumes_and_selects_taste_on_training_labels(result, output, customers):
     assert result.run_no.tolist() == [1, 1, 2, 2, 2] and set(result.status) == {"ok"}
@@ -281,7 +337,7 @@ def test_a_failing_model_is_recorded_and_the_others_go_on(spark, monkeypatch):
         raise MemoryError("made up for the test")
 
     monkeypatch.setattr(suite, "fit_forest", broken)
-    monkeypatch.setattr(suite, "fit_boosted", broken)
+    monkeypatch.setattr(suite.Hurdle, "forecasts", broken)
     rows = spark.range(40).selectExpr(
         "1 AS group",
         "id AS customer_id",
@@ -290,8 +346,9 @@ def test_a_failing_model_is_recorded_and_the_others_go_on(spark, monkeypatch):
         "double(id) AS monetary",
         "double(id % 7) AS actual_clv",
         "if(id < 8, 'test', 'fit') AS fold",
+        "id > 33 AS held_back",
     )
     outcome = suite.run_suite(rows, "group", ["monetary"], "recency")
     predicted = pandas_of(outcome.predictions).groupby("model_name").prediction.count()
-    assert set(outcome.errors) == set(predicted[predicted == 0].index) == {"forest", "boosted", "hurdle"}
-    assert predicted["ridge"] == predicted["mean"] == 8
+    assert set(outcome.errors) == set(predicted[predicted == 0].index) == {"forest", "hurdle"}
+    assert predicted["boosted"] == predicted["ridge"] == predicted["mean"] == 8
