@@ -80,6 +80,12 @@ def test_each_stage_is_tuned_by_its_own_score(result, output):
     assert np.allclose(result.predicted_clv, result.buy_probability * np.expm1(result.mu) * result.correction)
 
 
+@job("tuned_boosted_forecast", "tuned_hurdle_forecast")
+def test_tuned_models_beat_past_spend_in_every_window(result, customers):
+    for _, rows in result.merge(customers).groupby(["window_id", "variant"]):
+        assert rank_correlation(rows.predicted_clv, rows.actual_clv) > rank_correlation(rows.monetary, rows.actual_clv)
+
+
 @job("hurdle_stage_diagnostics")
 def test_stage_diagnostics_find_a_buy_stage_that_tells_buyers_apart(result, customers):
     buyers = customers.query("fold == 'test' and window_id <= 3 and actual_clv > 0").groupby("window_id").size()
