@@ -1,6 +1,9 @@
 """From raw documents to packed training sequences: drop toxic texts and near copies, clean what stays, and pack it.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns they were given.
+
+In every stage, texts are read whole however long they are, a row with a null id is a document like any other, and an
+empty table gives an empty table. Further columns decide nothing, whatever their names and even if they are null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,29 +15,42 @@ from patronage.sources.outputs import OutputFolder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a network fitted on ``labels`` scores as toxic. Null and empty texts stay."""
+    """Drop the documents that a network fitted on ``labels`` scores as toxic, which is 0.3 or more.
+
+    Null and empty texts stay. Repeated rows stay or go together, and without any label nothing is dropped.
+    """
     scored = toxicity.score_toxicity(_enclosed(docs), queries.toxicity_model(docs, read(spark, sf_dir, "labels")))
     return scored.where(F.col("score") < queries.TOXIC_FROM).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a similarity of 0.8 on 5-word shingles. Wordless texts stay."""
+    """Keep the smallest id of each group linked by a similarity of 0.8 on 5-word shingles.
+
+    Null ids sort last, and equal ids go by a hash of the text. Null and wordless texts link with nothing and stay,
+    but of rows equal in id and text only one does.
+    """
     return jaccard.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which 5% or more is ``benchmark`` text, and cut passages of 13 words or more from the rest."""
+    """Drop documents of which 5% or more is ``benchmark`` text, and cut passages of 13 words or more from the rest.
+
+    Null and empty texts stay as they are, and repeated rows are treated alike.
+    """
     found = decontamination.find_contamination(_enclosed(docs), read(spark, sf_dir, "benchmark"))
     return _with_text(found.where("NOT contaminated"), "clean_text")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret. No document is dropped."""
+    """Mask every secret. No row is dropped, repeated ones are masked alike, and null and empty texts stay so."""
     return _with_text(secret_scan.scan_secrets(_enclosed(docs)), "redacted_text")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a 2048-token sequence. A null text is an empty one."""
+    """Give every piece of every document its place in a 2048-token sequence.
+
+    A null or empty text is one end token. Repeated rows each get places, and pieces of equal length go by id.
+    """
     return queries.pack_documents(docs)
 
 

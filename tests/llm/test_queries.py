@@ -91,6 +91,28 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, planted, tmp_path):
         assert row.n_chars == (len(row.text) if row.doc_id in changed else -1)
 
 
+def test_each_stage_reads_long_texts_to_the_end_and_accepts_null_ids_and_repeats(spark, planted):
+    folder, texts, item = planted
+    long = " ".join(prose(random.Random(2), 40_000))
+    labelled = [(doc_id, texts[doc_id]) for doc_id in range(160)]
+    clean = [row for row in labelled if row[0] % 4]
+    odd = [(None, None), (None, texts[9]), (300, ""), (301, texts[10]), (301, texts[10])]
+    # The insult and the password are made up for the test.
+    cases = {
+        "toxicity": ([*labelled, *odd, (None, f"{long} zorx")], [*clean, *odd]),
+        "near_duplicates": ([*odd, (None, f"{long} again"), (302, long)], [*odd[:-1], (302, long)]),
+        "decontamination": ([*odd, (None, item), (302, f"{long} {item}")], [*odd, (302, f"{long} ")]),
+        "secrets": ([*odd, (None, f"{long} password: hunter2")], [*odd, (None, f"{long} password: [SECRET]")]),
+    }
+
+    def applied(name):
+        docs = table(spark, cases[name][0]).withColumn("source", F.lit(None).cast("string"))
+        return bag(dict(corpus_pipeline.STAGES)[name](spark, docs, folder))
+
+    for name, result in run_together({name: partial(applied, name) for name in cases}).items():
+        assert result.result() == Counter((*row, None) for row in cases[name][1]), name
+
+
 def test_each_stage_passes_an_empty_table_on(spark, planted):
     docs = table(spark, []).withColumn("spans", F.lit(1))
     stages = {name: partial(stage, spark, docs, planted[0]) for name, stage in corpus_pipeline.STAGES}
