@@ -31,8 +31,10 @@ def labelled_customers(lines: DataFrame, windows: Windows, columns: Sequence[str
 
 
 def backtest_customers(lines: DataFrame, windows: Windows, columns: Sequence[str]) -> DataFrame:
-    """``labelled_customers`` with their folds, materialized for training."""
-    return materialize(with_folds(labelled_customers(lines, windows, columns), WINDOW))
+    """``labelled_customers`` with their folds, materialized for training. Only the keys are ranked for the folds."""
+    customers, key = labelled_customers(lines, windows, columns), [*WINDOW, "customer_id"]
+    folds = with_folds(customers.select(*key, "is_vip"), WINDOW).drop("is_vip")
+    return materialize(customers.join(folds, key))
 
 
 def context_lines(spark: SparkSession, data_dir: str, contexts: Sequence[str] = CONTEXTS) -> DataFrame:
