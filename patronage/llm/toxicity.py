@@ -25,8 +25,10 @@ from patronage.operators.combine import small_table
 
 _GRAM_BYTES = (3, 4, 5)
 _WINDOWS_AT_ONCE = 512
-# The chi-squared statistic of one degree of freedom that chance exceeds once in 10,000 times.
-_SIGNIFICANT = 15.1
+# Abuse tends to recur within a text, so repeats count as evidence, but only so often that no one text decides.
+_COUNTED_REPEATS = 6
+# Five standard deviations from chance, at about seven times the clean rate, and in several toxic texts.
+_IS_TELLING = "surprise >= 25 AND log_ratio > 2 AND toxic_texts >= 3"
 
 
 class Settings(NamedTuple):
@@ -35,7 +37,7 @@ class Settings(NamedTuple):
     examples_per_class: int = 3000
     bytes_per_class: int = 12 << 20
     telling_features: int = 4096
-    common_words: int = 256
+    common_words: int = 32
     window_words: int = 64
     window_stride: int = 48
     embedding_size: int = 8
@@ -186,23 +188,28 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return numbers, words.counts, np.concatenate(owners), np.concatenate(keys).view(np.int64)
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each feature occurs under each label, and in how many toxic texts."""
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         numbers, n_words, owner, keys = _features(part["text"])
         features, distinct = pd.factorize(keys)
         of_word = pa.LargeListArray.from_arrays(offsets_of(np.bincount(owner)), features[owner.argsort(kind="stable")])
-        counts = np.zeros((2, len(distinct)), np.int64)
+        counts, toxic_texts = np.zeros((2, len(distinct)), np.int64), np.zeros(len(distinct), np.int64)
         for label, words in zip(part["label"].to_pylist(), np.split(numbers, offsets_of(n_words)[1:-1])):
-            counts[label, of_word.take(words).values.to_numpy()] += 1
-        yield pa.record_batch([distinct, *counts], ["feature", "clean", "toxic"])
+            present, repeats = np.unique(of_word.take(words).values.to_numpy(), return_counts=True)
+            counts[label, present] += np.minimum(repeats, _COUNTED_REPEATS)
+            toxic_texts[present] += label
+        yield pa.record_batch([distinct, *counts, toxic_texts], ["feature", "clean", "toxic", "toxic_texts"])
 
 
 def _vocabulary(sample: DataFrame, settings: Settings) -> pa.Table:
-    """The features most typical of toxic examples, with their log ratio of rates, and the commonest words."""
-    n_clean, n_toxic = sample.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-    counted = sample.mapInArrow(_document_counts, "feature bigint, clean bigint, toxic bigint")
-    counts = settle(counted.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
-    share = (n_toxic + 0.5) / (n_clean + n_toxic + 1)
+    """The features most typical of toxic examples, with their log ratio of rates, and the commonest words.
+
+    Rates are taken per counted feature and not per text, so that a label does not stand out by its longer texts.
+    """
+    counted = sample.mapInArrow(_feature_counts, "feature bigint, clean bigint, toxic bigint, toxic_texts bigint")
+    counts = settle(counted.groupBy("feature").agg(*(F.sum(name).alias(name) for name in counted.columns[1:])))
+    share = counts.selectExpr("(nvl(sum(toxic), 0) + 0.5D) / (nvl(sum(clean + toxic), 0) + 1)").first()[0]
     rated = counts.select(
         "feature",
         *named(
@@ -212,9 +219,8 @@ def _vocabulary(sample: DataFrame, settings: Settings) -> pa.Table:
             log_ratio=f"ln((toxic / {share}D + 1) / (clean / {1 - share}D + 1))",
         ),
     )
-    is_telling = f"surprise >= {_SIGNIFICANT} AND log_ratio > 1"
-    telling = rated.where(is_telling).orderBy(F.desc("surprise"), "feature").limit(settings.telling_features)
-    common = rated.where(f"feature < 0 AND NOT ({is_telling})").orderBy(F.desc("total"), "feature")
+    telling = rated.where(_IS_TELLING).orderBy(F.desc("surprise"), "feature").limit(settings.telling_features)
+    common = rated.where(f"feature < 0 AND NOT ({_IS_TELLING})").orderBy(F.desc("total"), "feature")
     neutral = common.limit(settings.common_words).withColumn("log_ratio", F.lit(0.0))
     return telling.union(neutral).toArrow().sort_by("feature")
 

@@ -57,6 +57,18 @@ def test_every_word_is_read_and_unseen_forms_are_recognised(spark, model):
     assert scores(spark, model, []) == []
 
 
+def test_a_stem_is_learnt_from_three_texts_that_repeat_it(spark):
+    draw = random.Random(5)
+    texts = [document(draw, toxic=number < 30) for number in range(200)]
+    for number in range(3):
+        words = [*prose(draw, 40), *(f"qvyst{ending}" for ending in draw.sample("aeiouklmn", 4))]
+        texts[number] = " ".join(draw.sample(words, len(words)))
+    labels = table(spark, [(number, int(number < 30)) for number in range(200)], LABELS)
+    fitted = fit_toxicity(table(spark, enumerate(texts)), labels, QUICK)
+    toxic, clean = scores(spark, fitted, ["ce qvystar di fo qvystum ce ha", "ce ha di fo gu ce ha"])
+    assert toxic > 0.3 > clean
+
+
 def test_the_fit_does_not_depend_on_partitioning(training, model):
     again = fit_toxicity(training[0].repartition(3), training[1].repartition(5), QUICK)
     assert all(np.array_equal(again.weights[name], values) for name, values in model.weights.items())
