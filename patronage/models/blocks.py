@@ -90,6 +90,7 @@ class Blocks:
                 yield _cell(number, (groups[number], table["seed"].to_numpy(), dict(zip(names, values))))
 
         self._count, self._outdated = len(groups), []
+        self._undivided = {group for group, count in counts.items() if count == 1}
         numbered = rows.select(*named(number=block_number, seed=f"xxhash64({key})", values=_numbers(names)))
         self._cells = numbered.repartitionById(max(self._count, 1), F.col("number")).mapInArrow(pack, _CELL)
 
@@ -111,14 +112,26 @@ class Blocks:
         self._outdated.append(self._cells)
         self._cells = self._cells.mapInArrow(extended, _CELL).persist()
 
-    def reduce(self, statistic: Callable[[Block], Any], combine: Callable = add, n_bytes: int = 1) -> dict:
-        """One pass: the statistic of every block, of up to ``n_bytes``, combined per group. None adds nothing."""
-        fan_in = min(max(_MERGED_BYTES // max(n_bytes, 1), 2), _FAN_IN)
+    def reduce(
+        self,
+        statistic: Callable[[Block], Any],
+        combine: Callable = add,
+        n_bytes: int = 1,
+        conclude: Callable[[Hashable, Any], Any] = lambda group, total: total,
+    ) -> dict:
+        """One pass: the statistic of every block, of up to ``n_bytes``, combined per group. None adds nothing.
+
+        ``conclude`` turns a group's total into its result. For a group of one block it runs in that block's task,
+        so that only the result travels.
+        """
+        fan_in, undivided = min(max(_MERGED_BYTES // max(n_bytes, 1), 2), _FAN_IN), self._undivided
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, content in _contents(batches):
-                value = statistic(Block(*content))
-                yield _cell(number, {} if value is None else {content[0]: value})
+                group, value = content[0], statistic(Block(*content))
+                if value is not None and group in undivided:
+                    value = conclude(group, value)
+                yield _cell(number, {} if value is None else {group: value})
 
         def merged(partials: Iterable[tuple[int, dict]]) -> dict:
             totals = {}
@@ -139,7 +152,7 @@ class Blocks:
             cells = cells.repartitionById(count, F.expr(f"int(number div {fan_in})")).mapInArrow(merge, _CELL)
         totals = merged((number, pickle.loads(content)) for number, content in cells.collect())
         self._drop_outdated()
-        return totals
+        return {group: total if group in undivided else conclude(group, total) for group, total in totals.items()}
 
     def _drop_outdated(self) -> None:
         while self._outdated:

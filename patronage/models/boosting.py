@@ -44,6 +44,8 @@ _TREES_PER_CARRY = 5000
 _LEAST_GAIN = 1e-4
 
 Splits = Sequence[tuple[int, float]]
+# One more level of a tree: its feature, the number of its bin edge, and the tree's leaf values if it is the last.
+_Cut = tuple[int, int, np.ndarray | None]
 
 
 class Settings(NamedTuple):
@@ -134,7 +136,8 @@ def fit_boosted(rows: DataFrame, by: str, key: str, targets: Mapping[Hashable, T
             if passes % _PASSES_PER_CARRY == 0 or travelling > _TREES_PER_CARRY:
                 blocks.extend(partial(_margins, {fit: growth.carry() for fit, growth in active.items()}, targets))
             requests = {fit: growth.next_request() for fit, growth in active.items()}
-            for group, answers in blocks.reduce(_statistics(requests, targets), n_bytes=_size_of(requests)).items():
+            statistic, conclude = _statistics(requests, targets), partial(_best_cuts, requests, targets)
+            for group, answers in blocks.reduce(statistic, n_bytes=_size_of(requests), conclude=conclude).items():
                 for name, answer in answers.items():
                     growths[group, name].absorb(*answer)
     fitted = {name: Fitted(target.features, {}) for name, target in targets.items()}
@@ -150,7 +153,6 @@ class _Growth:
         self.target, self.edges = target, edges
         self.model = BoostedTrees(float(target.loss.start(labels)))
         self.sprouts: list[Splits] = []
-        self.candidates: list[list[int]] = []
         self.validated_trees, self.carried_trees = -1, 0
         self.random = np.random.default_rng(SEED)
 
@@ -171,19 +173,19 @@ class _Growth:
         features = self.target.features
         settings = self.target.settings
         self.sprouts += [()] * min(TREES_PER_PASS, settings.max_trees - len(self.model.trees) - len(self.sprouts))
-        self.candidates = [
+        candidates = [
             [features.index(self.target.first_split)]
             if self.target.first_split and not splits
             else self.random.permutation(len(features))[: math.ceil(settings.feature_share * len(features))].tolist()
             for splits in self.sprouts
         ]
-        return self._recent(), list(zip(self.sprouts, self.candidates))
+        return self._recent(), list(zip(self.sprouts, candidates))
 
-    def absorb(self, error: float, n_validation: int, histograms: Sequence[np.ndarray]) -> None:
+    def absorb(self, error: float, n_validation: int, cuts: Sequence[_Cut]) -> None:
         if len(self.model.trees) > self.validated_trees and n_validation:
             self.model = replace(self.model, errors=(*self.model.errors, float(error / n_validation)))
         self.validated_trees = len(self.model.trees)
-        deeper = [self._split(*sprout) for sprout in zip(self.sprouts, self.candidates, histograms)]
+        deeper = [self._deepened(splits, *cut) for splits, cut in zip(self.sprouts, cuts)]
         complete = tuple(tree for tree in deeper if len(tree[0]) == self.target.settings.depth)
         self.model = replace(self.model, trees=self.model.trees + complete)
         self.sprouts = [splits for splits, _ in deeper[len(complete) :]]
@@ -191,14 +193,7 @@ class _Growth:
     def _recent(self) -> BoostedTrees:
         return BoostedTrees(self.model.start, self.model.trees[self.carried_trees :])
 
-    def _split(self, splits: Splits, candidates: list[int], histogram: np.ndarray) -> tuple[Splits, np.ndarray]:
-        """Add the level with the highest Newton gain, and give the leaf values that the tree would then have."""
-        loss, settings = self.target.loss, self.target.settings
-        pulls, curvatures = np.concatenate(split_sums(histogram), axis=2)
-        steps = pulls / (curvatures + settings.shrink_rows * loss.typical_curvature(self.model.start))
-        candidate, edge = divmod(int((pulls * steps).sum(axis=1).argmax()), BINS - 1)
-        feature = candidates[candidate]
-        leaves = settings.learning_rate * np.clip(steps[candidate, :, edge], -loss.largest_step, loss.largest_step)
+    def _deepened(self, splits: Splits, feature: int, edge: int, leaves: np.ndarray | None) -> tuple:
         return (*splits, (feature, float(self.edges[self.target.features[feature]][edge]))), leaves
 
 
@@ -258,6 +253,28 @@ def _statistics(requests: Mapping, targets: Mapping[Hashable, Target]):
     return statistic
 
 
+def _best_cuts(requests: Mapping, targets: Mapping[Hashable, Target], group: Hashable, totals: Mapping) -> dict:
+    """A group's statistics with the best cut in place of each histogram."""
+    answers = {}
+    for name, (error, n_validation, histograms) in totals.items():
+        recent, sprouts = requests[group, name]
+        cuts = [_best_cut(targets[name], recent.start, *sprout, sums) for sprout, sums in zip(sprouts, histograms)]
+        answers[name] = error, n_validation, cuts
+    return answers
+
+
+def _best_cut(target: Target, start: float, splits: Splits, candidates: list[int], histogram: np.ndarray) -> _Cut:
+    """The level with the highest Newton gain."""
+    loss, settings = target.loss, target.settings
+    pulls, curvatures = np.concatenate(split_sums(histogram), axis=2)
+    steps = pulls / (curvatures + settings.shrink_rows * loss.typical_curvature(start))
+    candidate, edge = divmod(int((pulls * steps).sum(axis=1).argmax()), BINS - 1)
+    if len(splits) + 1 < settings.depth:
+        return candidates[candidate], edge, None
+    leaves = settings.learning_rate * np.clip(steps[candidate, :, edge], -loss.largest_step, loss.largest_step)
+    return candidates[candidate], edge, leaves
+
+
 def _histogram(bins: np.ndarray, nodes: np.ndarray, n_nodes: int, weights: Sequence[np.ndarray]) -> np.ndarray:
     """Sums of each weight by candidate feature, node and bin."""
     starts = nodes.astype(np.intp) * BINS
