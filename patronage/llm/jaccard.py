@@ -39,6 +39,7 @@ from patronage.llm.words import LOWER_AT_WHITE_SPACE, split_words
 from patronage.runtime import Limit
 
 BATCH_BYTES = Limit("spark.patronage.shingleBatchBytes", 16 << 20)
+MOST_TASKS = Limit("spark.patronage.shingleTasks", 100_000)
 BLOCK_SHINGLES = Limit("spark.patronage.blockShingles", 1 << 20)
 
 _HASH_BITS = 56
@@ -103,19 +104,21 @@ def _ordered_sets(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
 
     Texts are dealt into batches. A batch sends its distinct shingles and their counts to the shards that own them,
     and gets back one byte of rarity for each. However common a shingle is, its shard hears of it once per batch.
+    Beyond ``MOST_TASKS`` batches or shards a task takes several in turn, which bounds the partitions of each shuffle.
     """
     spark = texts.sparkSession
     volume = texts.select(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(volume / BATCH_BYTES.of(spark)))
+    tasks = min(parts, MOST_TASKS.of(spark))
     dealt = texts.withColumn("batch", F.pmod(F.xxhash64("node"), F.lit(parts)).cast("int"))
-    batches = dealt.repartitionById(parts, "batch").groupBy("batch")
+    batches = dealt.repartitionById(tasks, "batch").groupBy("batch")
     requests = batches.applyInArrow(
         lambda batch: _count_requests(batch, width, parts), "batch int, shard int, keys binary, counts binary"
     )
-    shards = requests.repartitionById(parts, "shard").groupBy("shard")
+    shards = requests.repartitionById(tasks, "shard").groupBy("shard")
     replies = shards.applyInArrow(_rarity_replies, "batch int, shard int, rarities binary")
     added = StructType.fromDDL("n_shingles bigint, fingerprint binary, anchor bigint, shared array<bigint>")
-    return batches.cogroup(replies.repartitionById(parts, "batch").groupBy("batch")).applyInArrow(
+    return batches.cogroup(replies.repartitionById(tasks, "batch").groupBy("batch")).applyInArrow(
         lambda batch, replies: _order_batch(batch, replies, width, least), StructType([texts.schema["node"], *added])
     )
 

@@ -58,6 +58,7 @@ def test_the_join_equals_all_pairs(spark):
 
 def test_small_batches_and_blocks_give_the_same_links_once(spark, set_limit):
     set_limit(jaccard.BATCH_BYTES, 40_000)
+    set_limit(jaccard.MOST_TASKS, 3)
     set_limit(jaccard.BLOCK_SHINGLES, 10_000)
     rows = corpus()
     assert bag(jaccard.jaccard_join(table(spark, rows), 2, 0.7)) == brute_force(rows, 2, 0.7)
