@@ -59,6 +59,14 @@ def test_tree_models_beat_past_spend_in_every_window(result, customers):
             assert rows.buy_probability.mean() == pytest.approx((rows.actual_clv > 0).mean(), abs=0.07)
 
 
+@job("cumulative_feature_ablation")
+def test_every_feature_set_beats_past_spend_in_every_window(result, customers):
+    assert len(result) == 12 and result.n_test.min() >= 500
+    for window_id, variants in result.groupby("window_id"):
+        own = customers[customers.window_id == window_id]
+        assert (variants.spearman > rank_correlation(own.monetary, own.actual_clv)).all()
+
+
 @job("value_model_robustness")
 def test_both_hurdles_rank_the_shops_customers_better_than_past_spend(result):
     ginis = result.query("metric == 'norm_gini'").pivot(index="context", columns="model_name", values="estimate")

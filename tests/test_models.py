@@ -4,6 +4,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from patronage.models import kmeans, lognormal, repeat_purchase
 from patronage.models.blocks import EVERYONE, Blocks, with_predictions
@@ -30,6 +31,16 @@ def only_model(fitted):
     return model
 
 
+def test_a_total_is_concluded_once_and_in_its_task_if_the_group_is_one_block(spark, set_limit):
+    set_limit(ROWS_PER_TASK, 50)
+    rows = spark.range(200).selectExpr("id", "if(id < 10, 'few', 'many') AS group")
+    with Blocks(rows, "group", "id", ["id"]) as blocks:
+        results = blocks.reduce(
+            lambda block: len(block.seeds), conclude=lambda group, total: (total, TaskContext.get() is not None)
+        )
+    assert results == {"few": (10, True), "many": (190, False)}
+
+
 def test_statistics_add_up_over_many_blocks_and_survive_losing_them(spark, set_limit):
     set_limit(ROWS_PER_TASK, 25)
     rows = spark.range(1000).selectExpr("id", "int(id < 900) AS group", "if(id = 5, NULL, id) AS x")
