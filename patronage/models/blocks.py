@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.expressions import array_of, lookup, named
-from patronage.runtime import ROWS_PER_TASK
+from patronage.runtime import ROWS_PER_TASK, materialize, release
 
 # The group of a model that is fitted on all rows.
 EVERYONE = "'everyone'"
@@ -28,6 +28,7 @@ _MIN_BLOCK_ROWS = 1000
 _MAX_BLOCK_VALUES = 1 << 23
 _FAN_IN = 32
 _MERGED_BYTES = 384 << 20
+_EXTENSIONS_PER_CHECKPOINT = 5
 # A block, or a partial result, travels as one numbered, serialised cell.
 _CELL = "number int, content binary"
 
@@ -65,13 +66,15 @@ class Blocks:
 
     Groups are the few scopes that get a model each, such as windows. Nulls count as 0. A row's block depends only
     on its ``key``, so a block lost with its executor is rebuilt as it was. Blocks leave room for ``n_added``
-    columns from ``extend``.
+    columns from ``extend``. With ``fill_cores``, they are made smaller than their limit until every core has one.
     """
 
-    def __init__(self, rows: DataFrame, by: str, key: str, columns: Iterable[str], n_added: int = 0):
+    def __init__(
+        self, rows: DataFrame, by: str, key: str, columns: Iterable[str], n_added: int = 0, fill_cores: bool = True
+    ):
         spark, names = rows.sparkSession, list(dict.fromkeys(columns))
         self.sizes = dict(sorted(rows.groupBy(F.expr(by)).count().collect()))
-        per_core = sum(self.sizes.values()) / spark.sparkContext.defaultParallelism
+        per_core = sum(self.sizes.values()) / (spark.sparkContext.defaultParallelism if fill_cores else 1)
         most_rows = min(ROWS_PER_TASK.of(spark), _MAX_BLOCK_VALUES // (len(names) + n_added))
         counts = {
             group: max(math.ceil(size / most_rows), int(size / max(per_core, _MIN_BLOCK_ROWS)))
@@ -89,10 +92,10 @@ class Blocks:
                 values = np.ascontiguousarray(as_matrix(table["values"]).T)
                 yield _cell(number, (groups[number], table["seed"].to_numpy(), dict(zip(names, values))))
 
-        self._count, self._outdated = len(groups), []
-        self._undivided = {group for group, count in counts.items() if count == 1}
+        self.spark, self.counts = spark, counts
+        self._groups, self._outdated, self._checkpoint, self._extensions = groups, [], None, 0
         numbered = rows.select(*named(number=block_number, seed=f"xxhash64({key})", values=_numbers(names)))
-        self._cells = numbered.repartitionById(max(self._count, 1), F.col("number")).mapInArrow(pack, _CELL)
+        self._cells = numbered.repartitionById(max(len(groups), 1), F.col("number")).mapInArrow(pack, _CELL)
 
     def __enter__(self) -> "Blocks":
         self._cells.persist()
@@ -101,37 +104,46 @@ class Blocks:
     def __exit__(self, *failure) -> None:
         self._cells.unpersist()
         self._drop_outdated()
+        self._replace_checkpoint(None)
 
     def extend(self, derive: Callable[[Block], Mapping]) -> None:
-        """Add or replace columns that later passes would otherwise compute again. The next pass caches them."""
+        """Add, replace or, with None, drop columns. The next pass caches them; now and then they are checkpointed."""
 
         def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, (group, seeds, columns) in _contents(batches):
-                yield _cell(number, (group, seeds, columns | derive(Block(group, seeds, columns))))
+                columns = columns | derive(Block(group, seeds, columns))
+                yield _cell(number, (group, seeds, {name: own for name, own in columns.items() if own is not None}))
 
         self._outdated.append(self._cells)
-        self._cells = self._cells.mapInArrow(extended, _CELL).persist()
-
-    def reduce(
-        self,
-        statistic: Callable[[Block], Any],
-        combine: Callable = add,
-        n_bytes: int = 1,
-        conclude: Callable[[Hashable, Any], Any] = lambda group, total: total,
-    ) -> dict:
-        """One pass: the statistic of every block, of up to ``n_bytes``, combined per group. None adds nothing.
-
-        ``conclude`` turns a group's total into its result. For a group of one block it runs in that block's task,
-        so that only the result travels.
-        """
-        fan_in, undivided = min(max(_MERGED_BYTES // max(n_bytes, 1), 2), _FAN_IN), self._undivided
+        self._cells, self._extensions = self._cells.mapInArrow(extended, _CELL), self._extensions + 1
+        if self._extensions % _EXTENSIONS_PER_CHECKPOINT:
+            self._cells.persist()
+        else:
+            self._cells = materialize(self._cells)
+            self._replace_checkpoint(self._cells)
+
+    def share(self, tasks: Sequence[tuple[Hashable, Callable[[Block], Any]]]) -> list:
+        """Run each function in a task of its own, on a copy of its group's only block."""
+        copies = {}
+        for number, (group, _) in enumerate(tasks):
+            copies.setdefault(self._groups.index(group), []).append(number)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, content in _contents(batches):
+                yield _cell(number, tasks[number][1](Block(*content)))
+
+        dealt = self._cells.selectExpr(f"explode({lookup('number', copies)}) AS number", "content")
+        results = dealt.repartitionById(len(tasks), F.col("number")).mapInArrow(run, _CELL)
+        return [pickle.loads(content) for _, content in results.collect()]
+
+    def reduce(self, statistic: Callable[[Block], Any], combine: Callable = add, n_bytes: int = 1) -> dict:
+        """One pass: the statistic of every block, of up to ``n_bytes``, combined per group. None adds nothing."""
+        fan_in = min(max(_MERGED_BYTES // max(n_bytes, 1), 2), _FAN_IN)
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, content in _contents(batches):
-                group, value = content[0], statistic(Block(*content))
-                if value is not None and group in undivided:
-                    value = conclude(group, value)
-                yield _cell(number, {} if value is None else {group: value})
+                value = statistic(Block(*content))
+                yield _cell(number, {} if value is None else {content[0]: value})
 
         def merged(partials: Iterable[tuple[int, dict]]) -> dict:
             totals = {}
@@ -146,13 +158,18 @@ class Blocks:
                 yield _cell(partials[0][0] // fan_in, merged(partials))
 
         cells = self._cells.mapInArrow(measure, _CELL)
-        count = self._count
+        count = len(self._groups)
         while count > fan_in:
             count = math.ceil(count / fan_in)
             cells = cells.repartitionById(count, F.expr(f"int(number div {fan_in})")).mapInArrow(merge, _CELL)
         totals = merged((number, pickle.loads(content)) for number, content in cells.collect())
         self._drop_outdated()
-        return {group: total if group in undivided else conclude(group, total) for group, total in totals.items()}
+        return totals
+
+    def _replace_checkpoint(self, newer: DataFrame | None) -> None:
+        if self._checkpoint is not None:
+            release(self._checkpoint)
+        self._checkpoint = newer
 
     def _drop_outdated(self) -> None:
         while self._outdated:

@@ -1,71 +1,70 @@
-"""Gradient-boosted trees for many targets and groups in shared passes.
+"""Stochastic gradient boosting (Friedman, 2002) with best-first trees, for many targets and groups at once.
 
-Trees are symmetric (Kohavi and Li, 1995): all nodes of a level test the same feature, which regularises well on
-noisy customer data. A pass sums gradient histograms for one more level of every unfinished tree and starts a few new
-trees, so levels overlap instead of costing a pass each. Leaf values always come from the latest gradients.
-
-Bins are computed once and margins are carried forward, so a pass costs the same however many trees there are.
+Trees are added strictly one after another: each is fitted to the gradients that all earlier trees leave, on its own
+sample of the rows and features. A row's margin stays in its block, so a tree costs the same however many precede it.
 """
 
-import itertools
 import math
-from collections import Counter
-from collections.abc import Hashable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from functools import partial
+from collections.abc import Collection, Generator, Hashable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from patronage.functions.draws import uniforms
 from patronage.functions.expressions import SEED
-from patronage.models.blocks import Block, Blocks, Fitted
-from patronage.models.histograms import (
-    BINS,
-    HISTOGRAM_BYTES,
-    Edges,
-    Tally,
-    bin_edges,
-    bins_of,
-    on_grid,
-    split_sums,
-    tallies,
-)
+from patronage.models.blocks import Block, Fitted
+from patronage.models.histograms import BINS, Scales, codes_of, encode, on_grid, tallies
 from patronage.models.losses import SquaredError
+from patronage.models.passes import Step, run_fits, tree_blocks
+from patronage.models.trees import NODE, Growth, NodeRows, Rules, Splits, leaf_values, over_values
 
-TREES_PER_PASS = 5
-# A group too small to hold any rows back has nothing to stop on, and gets this many trees.
-UNVALIDATED_TREES = 50
-
-# Margins catch up after this many passes, or sooner if this many trees would travel with a pass.
-_PASSES_PER_CARRY = 10
-_TREES_PER_CARRY = 5000
-# A smaller share of the validation error does not count as a gain.
-_LEAST_GAIN = 1e-4
-
-Splits = Sequence[tuple[int, float]]
-# One more level of a tree: its feature, the number of its bin edge, and the tree's leaf values if it is the last.
-_Cut = tuple[int, int, np.ndarray | None]
+# A model as one row of plain numbers, which any later session can read.
+MODEL_COLUMNS = (
+    "features array<string>, start double,"
+    " trees array<array<struct<feature: int, threshold: double, child: int, value: double, n_rows: bigint, depth: int>>>"
+)
 
 
 class Settings(NamedTuple):
-    """Past ``min_trees``, growth ends once ``patience`` trees bring no gain on the validation rows.
+    """How trees are grown and added. Past ``min_trees``, ``patience`` trees without gain on the validation rows end it.
 
-    ``shrink_rows`` is the L2 penalty on leaves, in rows.
+    Every tree draws ``feature_share`` of the features, and every ``resample_every`` trees about ``row_share`` of the
+    rows are drawn anew. ``l2_penalty`` counts in rows. ``bins`` is per node and feature. A depth of None is unlimited.
     """
 
     max_trees: int = 500
-    depth: int = 3
-    learning_rate: float = 0.07
-    feature_share: float = 0.5
-    shrink_rows: float = 30.0
-    patience: int = 10
+    learning_rate: float = 0.08
+    max_leaves: int = 8
+    max_depth: int | None = 3
+    min_leaf_rows: int = 10
+    feature_share: float = 0.7
+    row_share: float = 1.0
+    resample_every: int = 1
+    l1_penalty: float = 0.0
+    l2_penalty: float = 30.0
+    bins: int = BINS
+    patience: int = 20
     min_trees: int = 1
+    seed: int = SEED
+
+    def check(self) -> None:
+        shares = (self.learning_rate, self.feature_share, self.row_share)
+        counts = (self.max_trees, self.max_leaves, self.min_leaf_rows, self.resample_every, self.patience)
+        if not all(0 < share <= 1 for share in shares):
+            raise ValueError(f"the learning rate and both shares must lie above 0 and at most at 1: {self}")
+        if min(counts) < 1 or min(self.l1_penalty, self.l2_penalty) < 0:
+            raise ValueError(f"counts must be positive, and penalties not negative: {self}")
 
 
 @dataclass(frozen=True)
 class Target:
-    """What to learn, as SQL: rows that meet ``among`` train, except those ``held_back`` to stop early on."""
+    """What to learn, as SQL: rows that meet ``among`` train, except those ``held_back`` to stop early on.
+
+    Without held-back rows, all ``max_trees`` are grown. ``groups`` limits the target to some groups.
+    """
 
     features: Sequence[str]
     label: str
@@ -73,211 +72,164 @@ class Target:
     among: str = "true"
     held_back: str = "held_back"
     settings: Settings = Settings()
-    first_split: str | None = None
+    groups: Collection[Hashable] | None = None
 
     @property
-    def columns(self) -> list[str]:
-        return [*self.features, self.label, self.among, self.held_back]
-
-    def rows_of(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The block's training rows and its validation rows."""
-        among = block.columns[self.among] != 0
-        held_back = block.columns[self.held_back] != 0
-        return np.flatnonzero(among & ~held_back), np.flatnonzero(among & held_back)
+    def roles(self) -> tuple[str, str, str]:
+        return self.label, self.among, self.held_back
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """``errors`` holds the mean validation error after 0, 1, 2, ... times ``TREES_PER_PASS`` trees."""
+    """``errors`` holds the mean validation error after 0, 1, 2, ... trees, if rows were held back."""
 
     start: float
-    trees: tuple[tuple[Splits, np.ndarray], ...] = ()
+    trees: tuple[np.ndarray, ...] = ()
     errors: tuple[float, ...] = ()
 
     def __call__(self, matrix: np.ndarray) -> np.ndarray:
-        return _with_trees(self.start, self.trees, matrix)
+        matrix, margin = np.ascontiguousarray(matrix), np.full(len(matrix), self.start)
+        for tree in self.trees:
+            margin += leaf_values(tree, matrix)
+        return margin
 
-    def stopped_early(self, min_trees: int) -> "BoostedTrees":
-        """The first trees, at least ``min_trees``, with the lowest validation error."""
-        first = math.ceil(min_trees / TREES_PER_PASS)
-        if len(self.errors) <= first:
-            return self
-        best = first + int(np.argmin(self.errors[first:]))
-        return replace(self, trees=self.trees[: best * TREES_PER_PASS], errors=self.errors[: best + 1])
+    def record(self, features: Sequence[str]) -> dict:
+        """The values of ``MODEL_COLUMNS``."""
+        return {"features": list(features), "start": self.start, "trees": [tree.tolist() for tree in self.trees]}
 
+    @classmethod
+    def of(cls, stored: Row) -> "BoostedTrees":
+        return cls(stored.start, tuple(np.array(list(map(tuple, nodes)), NODE) for nodes in stored.trees))
 
-def leaf_of(splits: Splits, matrix: np.ndarray) -> np.ndarray:
-    """Bit ``level`` of a row's leaf tells whether it lies above that level's threshold."""
-    leaves = np.zeros(len(matrix), np.uint8)
-    for level, (feature, threshold) in enumerate(splits):
-        leaves += (matrix[:, feature] > threshold).view(np.uint8) * np.uint8(1 << level)
-    return leaves
 
+def fit_boosted(
+    rows: DataFrame, by: str, key: str, targets: Mapping[Hashable, Target], errors_only: Collection[Hashable] = ()
+) -> dict[Hashable, Fitted]:
+    """Fit every target in every group of the materialized rows. Without training rows there is no model.
 
-def fit_boosted(rows: DataFrame, by: str, key: str, targets: Mapping[Hashable, Target]) -> dict[Hashable, Fitted]:
-    """Fit every target in every group of the materialized rows. Without training rows there is no model."""
+    A model keeps the trees up to its lowest validation error. Targets in ``errors_only`` keep just those errors.
+    """
     if not targets:
         return {}
-    columns = (column for target in targets.values() for column in target.columns)
-    with Blocks(rows, by, key, columns, n_added=len(targets)) as blocks:
-        edges = bin_edges(blocks, list(dict.fromkeys(name for target in targets.values() for name in target.features)))
-        labels = tallies(blocks, lambda block: {name: _labels(block, target) for name, target in targets.items()})
-        growths = {
-            (group, name): _Growth(targets[name], edges[group], tally)
-            for group, by_target in labels.items()
-            for name, tally in by_target.items()
-            if len(tally.values)
+    for target in targets.values():
+        target.settings.check()
+    features = list(dict.fromkeys(name for target in targets.values() for name in target.features))
+    roles = list(dict.fromkeys(target.roles for target in targets.values()))
+    others = [column for columns in roles for column in columns]
+    bins = max(target.settings.bins for target in targets.values())
+
+    def features_and_labels(block: Block) -> dict:
+        labels = {own: block.columns[own[0]][_training_and_validation(block, own)[0]] for own in roles}
+        return {name: block.columns[name] for name in features} | labels
+
+    with tree_blocks(rows, by, key, [*features, *others]) as blocks:
+        counted = tallies(blocks, features_and_labels)
+        scales = {group: Scales.of([own[name] for name in features], bins) for group, own in counted.items()}
+        encode(blocks, features, scales, others)
+        fits = {
+            (group, name): _Boosting(
+                target,
+                np.array([features.index(feature) for feature in target.features]),
+                scales[group],
+                float(target.loss.start(own[target.roles])),
+                name not in errors_only,
+            )
+            for group, own in counted.items()
+            for name, target in targets.items()
+            if len(own[target.roles].values) and (target.groups is None or group in target.groups)
         }
-        for passes in itertools.count(1):
-            active = {fit: growth for fit, growth in growths.items() if not growth.finished()}
-            if not active:
-                break
-            travelling = sum(len(growth.model.trees) - growth.carried_trees for growth in active.values())
-            if passes % _PASSES_PER_CARRY == 0 or travelling > _TREES_PER_CARRY:
-                blocks.extend(partial(_margins, {fit: growth.carry() for fit, growth in active.items()}, targets))
-            requests = {fit: growth.next_request() for fit, growth in active.items()}
-            statistic, conclude = _statistics(requests, targets), partial(_best_cuts, requests, targets)
-            for group, answers in blocks.reduce(statistic, n_bytes=_size_of(requests), conclude=conclude).items():
-                for name, answer in answers.items():
-                    growths[group, name].absorb(*answer)
+        models = run_fits(blocks, fits)
     fitted = {name: Fitted(target.features, {}) for name, target in targets.items()}
-    for (group, name), growth in growths.items():
-        fitted[name].models[group] = growth.model.stopped_early(targets[name].settings.min_trees)
+    for (group, name), fit in fits.items():
+        fitted[name].models[group] = BoostedTrees(fit.start, *models[group, name])
     return fitted
 
 
-class _Growth:
-    """One model in the making: its finished trees and the split lists of the unfinished ones."""
-
-    def __init__(self, target: Target, edges: Edges, labels: Tally):
-        self.target, self.edges = target, edges
-        self.model = BoostedTrees(float(target.loss.start(labels)))
-        self.sprouts: list[Splits] = []
-        self.validated_trees, self.carried_trees = -1, 0
-        self.random = np.random.default_rng(SEED)
-
-    def finished(self) -> bool:
-        settings = self.target.settings
-        errors = self.model.errors[math.ceil(settings.min_trees / TREES_PER_PASS) :]
-        waited = math.ceil(settings.patience / TREES_PER_PASS)
-        stalled = len(errors) > waited and min(errors[-waited:]) >= (1 - _LEAST_GAIN) * min(errors[:-waited])
-        budget = settings.max_trees if self.model.errors else min(settings.max_trees, UNVALIDATED_TREES)
-        return stalled or self.validated_trees >= budget
-
-    def carry(self) -> BoostedTrees:
-        """The trees that the blocks' margins lack, which from now on they hold."""
-        recent, self.carried_trees = self._recent(), len(self.model.trees)
-        return recent
-
-    def next_request(self) -> tuple[BoostedTrees, list[tuple[Splits, list[int]]]]:
-        features = self.target.features
-        settings = self.target.settings
-        self.sprouts += [()] * min(TREES_PER_PASS, settings.max_trees - len(self.model.trees) - len(self.sprouts))
-        candidates = [
-            [features.index(self.target.first_split)]
-            if self.target.first_split and not splits
-            else self.random.permutation(len(features))[: math.ceil(settings.feature_share * len(features))].tolist()
-            for splits in self.sprouts
-        ]
-        return self._recent(), list(zip(self.sprouts, candidates))
-
-    def absorb(self, error: float, n_validation: int, cuts: Sequence[_Cut]) -> None:
-        if len(self.model.trees) > self.validated_trees and n_validation:
-            self.model = replace(self.model, errors=(*self.model.errors, float(error / n_validation)))
-        self.validated_trees = len(self.model.trees)
-        deeper = [self._deepened(splits, *cut) for splits, cut in zip(self.sprouts, cuts)]
-        complete = tuple(tree for tree in deeper if len(tree[0]) == self.target.settings.depth)
-        self.model = replace(self.model, trees=self.model.trees + complete)
-        self.sprouts = [splits for splits, _ in deeper[len(complete) :]]
-
-    def _recent(self) -> BoostedTrees:
-        return BoostedTrees(self.model.start, self.model.trees[self.carried_trees :])
-
-    def _deepened(self, splits: Splits, feature: int, edge: int, leaves: np.ndarray | None) -> tuple:
-        return (*splits, (feature, float(self.edges[self.target.features[feature]][edge]))), leaves
-
-
-def _labels(block: Block, target: Target) -> np.ndarray:
-    return block.columns[target.label][target.rows_of(block)[0]]
-
-
-def _with_trees(margin: np.ndarray | float, trees: Sequence[tuple], matrix: np.ndarray) -> np.ndarray:
-    margin = np.full(len(matrix), margin)
-    for splits, leaves in trees:
-        margin += leaves.take(leaf_of(splits, matrix))
-    return margin
-
-
-def _margin(block: Block, name: Hashable, recent: BoostedTrees, matrix: np.ndarray) -> np.ndarray:
-    return _with_trees(block.columns.get(("margin", name), recent.start), recent.trees, matrix)
-
-
-def _margins(recent: Mapping, targets: Mapping[Hashable, Target], block: Block) -> dict:
-    return {
-        ("margin", name): _margin(block, name, trees, block.matrix(targets[name].features))
-        for (group, name), trees in recent.items()
-        if group == block.group
-    }
-
-
-def _size_of(requests: Mapping) -> int:
-    """The bytes of the histograms that one block answers with, in the group that asks for the most."""
-    cells = Counter()
-    for (group, _), (_, sprouts) in requests.items():
-        cells[group] += sum(len(candidates) << len(splits) for splits, candidates in sprouts)
-    return max(cells.values()) * HISTOGRAM_BYTES
-
-
-def _statistics(requests: Mapping, targets: Mapping[Hashable, Target]):
-    """The work of one pass on one block: validation errors and histograms for its group's unfinished models."""
-
-    def statistic(block: Block) -> dict:
-        answers = {}
-        for (group, name), (recent, sprouts) in requests.items():
-            if group != block.group:
-                continue
-            target = targets[name]
-            (training, validation) = target.rows_of(block)
-            matrix = block.matrix(target.features)
-            labels, margin = block.columns[target.label], _margin(block, name, recent, matrix)
-            weights = [on_grid(terms) for terms in target.loss.derivatives(labels[training], margin[training])]
-            training_bins = np.array([bins_of(block, feature)[training] for feature in target.features])
-            histograms = [
-                _histogram(training_bins[candidates], leaf_of(splits, matrix)[training], 2 ** len(splits), weights)
-                for splits, candidates in sprouts
-            ]
-            error = on_grid(target.loss.error(labels[validation], margin[validation])).sum()
-            answers[name] = error, len(validation), histograms
-        return answers
-
-    return statistic
-
-
-def _best_cuts(requests: Mapping, targets: Mapping[Hashable, Target], group: Hashable, totals: Mapping) -> dict:
-    """A group's statistics with the best cut in place of each histogram."""
-    answers = {}
-    for name, (error, n_validation, histograms) in totals.items():
-        recent, sprouts = requests[group, name]
-        cuts = [_best_cut(targets[name], recent.start, *sprout, sums) for sprout, sums in zip(sprouts, histograms)]
-        answers[name] = error, n_validation, cuts
-    return answers
-
-
-def _best_cut(target: Target, start: float, splits: Splits, candidates: list[int], histogram: np.ndarray) -> _Cut:
-    """The level with the highest Newton gain."""
-    loss, settings = target.loss, target.settings
-    pulls, curvatures = np.concatenate(split_sums(histogram), axis=2)
-    steps = pulls / (curvatures + settings.shrink_rows * loss.typical_curvature(start))
-    candidate, edge = divmod(int((pulls * steps).sum(axis=1).argmax()), BINS - 1)
-    if len(splits) + 1 < settings.depth:
-        return candidates[candidate], edge, None
-    leaves = settings.learning_rate * np.clip(steps[candidate, :, edge], -loss.largest_step, loss.largest_step)
-    return candidates[candidate], edge, leaves
-
-
-def _histogram(bins: np.ndarray, nodes: np.ndarray, n_nodes: int, weights: Sequence[np.ndarray]) -> np.ndarray:
-    """Sums of each weight by candidate feature, node and bin."""
-    starts = nodes.astype(np.intp) * BINS
-    cells = [starts + feature_bins for feature_bins in bins]
-    sums = [[np.bincount(feature_cells, weight, n_nodes * BINS) for feature_cells in cells] for weight in weights]
-    return np.array(sums, float).reshape(len(weights), len(bins), n_nodes, BINS)
+class _NextTree(NamedTuple):
+    """The tree that was just finished, if any, and the number of the row sample for the next."""
+
+    finished: np.ndarray | None
+    sample_no: int
+
+
+class _Boosting(NamedTuple):
+    """One target in one group. ``columns`` are the places of its features among the block's codes."""
+
+    target: Target
+    columns: np.ndarray
+    scales: Scales
+    start: float
+    keeps_trees: bool
+
+    def rows(self, block: Block, state: dict | None) -> "_BoostedRows":
+        return _BoostedRows(self, block, state)
+
+    def steps(self) -> Generator[Step, list, tuple]:
+        settings, loss = self.target.settings, self.target.loss
+        rules = Rules(
+            settings.max_leaves,
+            settings.max_depth or math.inf,
+            settings.min_leaf_rows,
+            settings.l1_penalty,
+            settings.l2_penalty * loss.typical_curvature(self.start),
+            settings.bins,
+        )
+        random = np.random.default_rng(settings.seed)
+        n_drawn = math.ceil(round(settings.feature_share * len(self.columns), 9))
+        trees, errors, best = [], [], 0
+        while True:
+            growth = Growth(rules, np.sort(random.permutation(self.columns)[:n_drawn]), self.scales, random)
+            news = _NextTree(trees[-1] if trees else None, len(trees) // settings.resample_every)
+            *histograms, (error, n_validation) = yield Step(news, growth.probes)
+            if n_validation:
+                errors.append(float(error / n_validation))
+            if not errors or len(trees) <= settings.min_trees or errors[-1] < errors[best]:
+                best = len(trees)
+            if len(trees) >= min(settings.max_trees, best + settings.patience):
+                break
+            while splits := growth.split(histograms):
+                histograms = yield Step(splits, growth.probes)
+            trees.append(growth.tree())
+            trees[-1]["value"] = settings.learning_rate * trees[-1]["value"].clip(-loss.largest_step, loss.largest_step)
+        kept = trees[:best] if self.keeps_trees else ()
+        return tuple(over_values(tree, self.scales, self.columns) for tree in kept), tuple(errors[: best + 1])
+
+
+class _BoostedRows(NodeRows):
+    def __init__(self, fit: _Boosting, block: Block, state: dict | None):
+        super().__init__(block, state or {"margin": np.full(len(block.seeds), fit.start)})
+        self._target, self._labels = fit.target, block.columns[fit.target.label]
+        self._weights = None
+
+    def advance(self, news: _NextTree | Splits) -> None:
+        if isinstance(news, Splits):
+            return self.descend(news)
+        if news.finished is not None:
+            self.state["margin"] = self.state["margin"] + leaf_values(news.finished, codes_of(self.block))
+            self._weights = None
+        settings, members = self._target.settings, self._parts[0]
+        if settings.row_share < 1:
+            draws = uniforms(self.block.seeds[members] ^ settings.seed, 1, news.sample_no)[0]
+            members = members[draws < settings.row_share]
+        return self.plant(members)
+
+    def measure(self, step: Step) -> list:
+        """The histograms; at the root, followed by the summed validation error and the number of validation rows."""
+        loss, margin = self._target.loss, self.state["margin"]
+        if self._weights is None:
+            terms = loss.derivatives(self._labels, margin)
+            self._weights = [*(on_grid(values) for values in terms if values is not None), None]
+        sums = [self.histograms(probe, self._weights) for probe in step.probes]
+        if isinstance(step.news, _NextTree):
+            validation = self._parts[1]
+            sums.append((on_grid(loss.error(self._labels[validation], margin[validation])).sum(), len(validation)))
+        return sums
+
+    @cached_property
+    def _parts(self) -> tuple[np.ndarray, np.ndarray]:
+        return _training_and_validation(self.block, self._target.roles)
+
+
+def _training_and_validation(block: Block, roles: tuple[str, str, str]) -> tuple[np.ndarray, np.ndarray]:
+    among, held_back = (block.columns[condition] != 0 for condition in roles[1:])
+    return np.flatnonzero(among & ~held_back), np.flatnonzero(among & held_back)

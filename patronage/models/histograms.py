@@ -1,9 +1,13 @@
-"""Feature bins and split search, shared by the tree models.
+"""The scales on which tree models lay out their histograms.
+
+A feature's values become whole-number codes. Quantiles of the whole group divide the codes into equal stretches, and
+within a stretch about a million codes follow the values evenly. A node's bins cover only the codes that can reach it,
+so bins get finer the further a tree narrows in on a feature, and no group of rows is too small to be split off.
 
 Everything here adds up exactly across blocks, so a model is the same however its rows are divided among tasks.
 """
 
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Collection, Hashable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,16 +15,14 @@ import numpy as np
 from patronage.models.blocks import Block, Blocks
 
 BINS = 32
-# Two sums per bin, for one feature in one node.
-HISTOGRAM_BYTES = 2 * BINS * 8
-# The quantile levels of the edges. They lie closer together in the tails, where few customers hold much value.
-_LEVELS = np.sin(np.pi / 2 * np.arange(1, BINS) / BINS) ** 2
+
+_STRETCH = 1 << 20
+_MOST_BINS = 1024
 _SIGNIFICANT_BITS = 11
 # This keeps a value halfway between two others on one side, whatever residue its own summation left.
-_NUDGE = 1e-6
+_NUDGE = np.pi * 1e-7
 _GRID = 2.0**-24
-
-Edges = Mapping[str, np.ndarray]
+_CODES = ("codes",)
 
 
 class Tally(NamedTuple):
@@ -28,17 +30,55 @@ class Tally(NamedTuple):
 
     values: np.ndarray
     counts: np.ndarray
+    total: float
+    lowest: float
+    highest: float
+
+    @property
+    def mean(self) -> float:
+        return self.total / self.counts.sum()
 
     def quantile(self, level: float) -> float:
         return self.values[np.searchsorted(np.cumsum(self.counts), level * self.counts.sum())]
 
-    def cuts(self, levels: np.ndarray) -> np.ndarray:
-        """For each level, the point between two values that has most nearly this share of the rows below it."""
-        if len(self.values) < 2:
-            return np.full(len(levels), np.inf)
-        shares = np.cumsum(self.counts)[:-1] / self.counts.sum()
-        below = np.searchsorted((shares[:-1] + shares[1:]) / 2, levels)
-        return self.values[below] + (0.5 - _NUDGE) * np.diff(self.values)[below]
+    def knots(self, bins: int) -> np.ndarray:
+        """The ends of at most ``bins`` stretches that hold all values; few values get a stretch each.
+
+        Stretches hold fewer rows in the tails, where few customers hold much value.
+        """
+        gaps = np.arange(len(self.values) - 1)
+        if len(self.values) > bins:
+            levels = np.sin(np.pi / 2 * np.arange(1, bins) / bins) ** 2
+            shares = np.cumsum(self.counts)[:-1] / self.counts.sum()
+            gaps = np.unique(np.searchsorted((shares[:-1] + shares[1:]) / 2, levels))
+        inner = self.values[gaps] + (0.5 - _NUDGE) * np.diff(self.values)[gaps]
+        margin = _NUDGE * max(self.highest - self.lowest, _GRID * abs(self.highest)) or _GRID
+        return np.array([self.lowest - margin, *inner, self.highest + 2 * margin])
+
+
+class Scales(NamedTuple):
+    """Per feature, its knots, padded with the last one, and its number of codes."""
+
+    knots: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, counted: Sequence[Tally], bins: int) -> "Scales":
+        if not 2 <= bins <= _MOST_BINS:
+            raise ValueError(f"bins must lie between 2 and {_MOST_BINS}")
+        knots = [tally.knots(bins) for tally in counted]
+        padded = np.array([np.pad(own, (0, bins + 2 - len(own)), "edge") for own in knots])
+        return cls(padded, np.array([(len(own) - 1) * _STRETCH for own in knots], np.int32))
+
+    def codes(self, feature: int, values: np.ndarray) -> np.ndarray:
+        places = np.arange(0, self.sizes[feature] + 1, _STRETCH)
+        return np.ceil(np.interp(values, self.knots[feature, : len(places)], places)).astype(np.int32) - 1
+
+    def thresholds(self, features: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """A value exceeds its threshold exactly if its code exceeds the given one."""
+        stretch, within = np.divmod(codes.astype(np.int64) + 1, _STRETCH)
+        start, end = self.knots[features, stretch], self.knots[features, stretch + 1]
+        return start + (end - start) * within / _STRETCH
 
 
 def tallies(blocks: Blocks, values_of: Callable[[Block], Mapping]) -> dict[Hashable, dict[Hashable, Tally]]:
@@ -47,12 +87,11 @@ def tallies(blocks: Blocks, values_of: Callable[[Block], Mapping]) -> dict[Hasha
     def counted(values: np.ndarray) -> tuple:
         fractions, exponents = np.frexp(values)
         rounded = np.ldexp(np.rint(np.ldexp(fractions, _SIGNIFICANT_BITS) + _NUDGE), exponents - _SIGNIFICANT_BITS)
-        return np.unique(rounded, return_counts=True)
+        ends = values.min(initial=np.inf), values.max(initial=-np.inf)
+        return *np.unique(rounded, return_counts=True), on_grid(values).sum(), *ends
 
-    def merged(*parts: tuple) -> tuple:
-        values, counts = map(np.concatenate, zip(*parts))
-        distinct, places = np.unique(values, return_inverse=True)
-        return distinct, np.bincount(places, counts)
+    def merged(left: tuple, right: tuple) -> tuple:
+        return *merged_counts(left[:2], right[:2]), left[2] + right[2], min(left[3], right[3]), max(left[4], right[4])
 
     totals = blocks.reduce(
         lambda block: {name: counted(values) for name, values in values_of(block).items()},
@@ -61,30 +100,28 @@ def tallies(blocks: Blocks, values_of: Callable[[Block], Mapping]) -> dict[Hasha
     return {group: {name: Tally(*tally) for name, tally in own.items()} for group, own in totals.items()}
 
 
-def bin_edges(blocks: Blocks, features: Sequence[str]) -> dict[Hashable, Edges]:
-    """Each feature's edges at quantiles of its whole group. From now on the blocks hold ``bins_of`` every feature."""
-    counts = tallies(blocks, lambda block: {name: block.columns[name] for name in features})
-    edges = {group: {name: tally.cuts(_LEVELS) for name, tally in own.items()} for group, own in counts.items()}
+def merged_counts(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Several lists of distinct values with their counts, as one."""
+    values, counts = map(np.concatenate, zip(*parts))
+    distinct, places = np.unique(values, return_inverse=True)
+    return distinct, np.bincount(places, counts)
+
 
-    def binned(block: Block) -> dict:
-        own = edges[block.group]
-        return {("bins", name): np.searchsorted(own[name], block.columns[name]).astype(np.uint8) for name in features}
+def encode(blocks: Blocks, features: Sequence[str], scales: Mapping[Hashable, Scales], keep: Collection[str]) -> None:
+    """From now on the blocks hold ``codes_of`` the features, and their values only if they are among ``keep``."""
 
-    blocks.extend(binned)
-    return edges
+    def coded(block: Block) -> dict:
+        columns = [scales[block.group].codes(number, block.columns[name]) for number, name in enumerate(features)]
+        return {name: None for name in features if name not in keep} | {_CODES: np.column_stack(columns)}
 
+    blocks.extend(coded)
 
-def bins_of(block: Block, feature: str) -> np.ndarray:
-    """A feature's bin numbers; a value exceeds edge ``b`` exactly if its bin exceeds ``b``."""
-    return block.columns["bins", feature]
+
+def codes_of(block: Block) -> np.ndarray:
+    """The rows x features matrix that all models of a block share."""
+    return block.columns[_CODES]
 
 
 def on_grid(values: np.ndarray) -> np.ndarray:
     """Values rounded to about seven decimals, in such a way that their sums do not depend on the order of adding."""
     return np.rint(values / _GRID) * _GRID
-
-
-def split_sums(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sums at or below and above every edge, for histograms whose last axis is the bins."""
-    cumulative = np.cumsum(histogram, axis=-1)
-    return cumulative[..., :-1], cumulative[..., -1:] - cumulative[..., :-1]

@@ -18,14 +18,14 @@ class SquaredError:
 
     def start(self, labels: Tally) -> float:
         """The best constant margin for all of a group's training labels."""
-        return np.average(labels.values, weights=labels.counts)
+        return labels.mean
 
     def typical_curvature(self, start: float) -> float:
         return 1.0
 
-    def derivatives(self, labels: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The negative gradient and the curvature."""
-        return labels - margin, np.ones(len(margin))
+    def derivatives(self, labels: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+        """The negative gradient, and the curvature unless it is 1 for every row."""
+        return labels - margin, None
 
     def error(self, labels: np.ndarray, margin: np.ndarray) -> np.ndarray:
         return (labels - margin) ** 2

@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.expressions import literal, stacked
-from patronage.models import baselines, forecasters
+from patronage.functions.expressions import SEED, literal, stacked
+from patronage.models import baselines, forecasters, forest, tuning
 from patronage.models.boosting import Settings
 from patronage.models.feature_sets import LOGNORMAL_FEATURES, SHOP_FEATURES, SHOP_GROUPS, TREE_FEATURES
-from patronage.models.forest import MIN_LEAF_ROWS
+from patronage.models.histograms import BINS
 from patronage.operators import leaderboard
 from patronage.operators.combine import stack
 from patronage.operators.metrics import across_windows, as_staged_forecasts, scorecard, stage_diagnostics
@@ -36,28 +36,38 @@ def repeat_purchase_forecast(spark: SparkSession, data_dir: str, output_dir: str
 
 def linear_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast customer value by least squares on the base features."""
-    return _published(forecasters.by_least_squares(_customers(spark, data_dir, BASE_FEATURES)), output_dir, "linear")
+    forecasts = forecasters.by_least_squares(_customers(spark, data_dir, BASE_FEATURES))
+    return publish_forecasts(forecasts, output_dir, "linear")
 
 
 def ridge_log_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast log customer value by ridge regression, the penalty chosen by leave-one-out error."""
-    return _published(forecasters.by_ridge(_customers(spark, data_dir, BASE_FEATURES)), output_dir, "ridge")
+    return publish_forecasts(forecasters.by_ridge(_customers(spark, data_dir, BASE_FEATURES)), output_dir, "ridge")
 
 
 def forest_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_leaf_rows: int = MIN_LEAF_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_trees: int = forest.N_TREES,
+    max_depth: int = forest.MAX_DEPTH,
+    min_leaf_rows: int = forest.MIN_LEAF_ROWS,
+    bins: int = BINS,
 ) -> DataFrame:
     """Forecast customer value with a random forest on the log label."""
-    forecasts = forecasters.by_forest(_customers(spark, data_dir, BASE_FEATURES), min_leaf_rows)
-    return _published(forecasts, output_dir, "forest")
+    settings = {"n_trees": n_trees, "max_depth": max_depth, "min_leaf_rows": min_leaf_rows, "bins": bins}
+    forecasts = forecasters.by_forest(_customers(spark, data_dir, BASE_FEATURES), **settings)
+    return publish_forecasts(forecasts, output_dir, "forest")
 
 
-def tuned_boosted_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tuned_boosted_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, halving: int | None = None
+) -> DataFrame:
     """Tune boosted trees by cross-validation on the raw and the log scale, and publish every trial."""
-    out = OutputFolder(spark, output_dir)
-    forecasts, trials = forecasters.by_tuned_boosting(_customers(spark, data_dir, TREE_FEATURES))
+    out, search = OutputFolder(spark, output_dir), tuning.BOOSTING_SEARCH._replace(seed=seed, halving=halving)
+    forecasts, trials = forecasters.by_tuned_boosting(_customers(spark, data_dir, TREE_FEATURES), search=search)
     out.write_csv(boosting_trials=trials)
-    return _published(forecasts, out.path, "boosted", ["variant"])
+    return publish_forecasts(forecasts, out.path, "boosted", ["variant"])
 
 
 def hurdle_forecast(
@@ -65,15 +75,17 @@ def hurdle_forecast(
 ) -> DataFrame:
     """Forecast customer value in two stages: the chance of buying again, times the spend if they do."""
     forecasts = forecasters.by_hurdle(_customers(spark, data_dir, TREE_FEATURES), settings=Settings(**trees or {}))
-    return _published(forecasts, output_dir, "hurdle")
+    return publish_forecasts(forecasts, output_dir, "hurdle")
 
 
-def tuned_hurdle_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tuned_hurdle_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, halving: int | None = None
+) -> DataFrame:
     """Tune both stages by cross-validation, with and without sequence features, and publish every trial."""
-    out = OutputFolder(spark, output_dir)
-    forecasts, trials = forecasters.by_tuned_hurdle(_customers(spark, data_dir, SHOP_FEATURES))
+    out, search = OutputFolder(spark, output_dir), tuning.HURDLE_SEARCH._replace(seed=seed, halving=halving)
+    forecasts, trials = forecasters.by_tuned_hurdle(_customers(spark, data_dir, SHOP_FEATURES), search)
     out.write_csv(hurdle_trials=trials)
-    return _published(forecasts, out.path, "tuned_hurdle", ["variant"])
+    return publish_forecasts(forecasts, out.path, "tuned_hurdle", ["variant"])
 
 
 def hurdle_stage_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +97,7 @@ def hurdle_stage_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 def zero_inflated_lognormal_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast each customer's value as a zero-inflated lognormal distribution."""
     customers = _customers(spark, data_dir, LOGNORMAL_FEATURES)
-    return _published(forecasters.by_lognormal(customers), output_dir, "lognormal")
+    return publish_forecasts(forecasters.by_lognormal(customers), output_dir, "lognormal")
 
 
 def shop_model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -124,11 +136,9 @@ def shop_model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str |
     return board
 
 
-def _customers(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    return backtest_customers(shop_lines(spark, data_dir), MAIN_WINDOWS, columns)
-
-
-def _published(forecasts: DataFrame, output_dir: str | None, model: str, variants: Sequence[str] = ()) -> DataFrame:
+def publish_forecasts(
+    forecasts: DataFrame, output_dir: str | None, model: str, variants: Sequence[str] = ()
+) -> DataFrame:
     """Store a model's forecasts, with their metrics per window, across windows and for ``model_leaderboard``."""
     out = OutputFolder(forecasts.sparkSession, output_dir)
     stored = out.write_table(f"{model}_forecasts", forecasts)
@@ -139,3 +149,7 @@ def _published(forecasts: DataFrame, output_dir: str | None, model: str, variant
         out.spark, lambda: out.write_csv(**reports), lambda: out.write_table(f"{MODEL_METRICS}/{model}", entrant)
     )
     return stored
+
+
+def _customers(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    return backtest_customers(shop_lines(spark, data_dir), MAIN_WINDOWS, columns)

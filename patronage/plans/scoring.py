@@ -4,12 +4,11 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from patronage.functions.expressions import literal, named
 from patronage.models.blocks import Fitted
-from patronage.models.boosting import BoostedTrees
+from patronage.models.boosting import MODEL_COLUMNS, BoostedTrees
 from patronage.models.feature_sets import SHOP_FEATURES, TREE_FEATURES
 from patronage.models.hurdle import SHIFTED_LOG, Hurdle, fit_hurdle
 from patronage.models.quantile_bounds import QuantileModels, fit_quantiles, raw_bounds
@@ -27,12 +26,7 @@ TRAINING_WINDOW = max(WINDOWS, key=lambda window: window.cutoff)
 QUARTERS = ("2011-09-01", "2011-12-01")
 VALUE_MODEL = "value_model"
 
-# One row per part of the model, in plain numbers that any later session or version can read.
-_PARTS = (
-    "part string, features array<string>, start double,"
-    " trees array<struct<splits: array<struct<feature: int, threshold: double>>, leaves: array<double>>>,"
-    " correction double, q_hat double, smallest_label double"
-)
+_PARTS = f"part string, {MODEL_COLUMNS}, correction double, q_hat double, smallest_label double"
 _GROUP = TRAINING_WINDOW.window_id
 
 
@@ -97,11 +91,8 @@ def score_customers(spark: SparkSession, data_dir: str, output_dir: str, cutoff:
 
 def _record(fitted: Fitted) -> dict:
     model = fitted.models.get(_GROUP)
-    if model is None:
-        return {"features": fitted.features}
-    return {"features": fitted.features, "start": model.start, "trees": list(model.trees)}
+    return model.record(fitted.features) if model else {"features": fitted.features}
 
 
 def _fitted(part: Row) -> Fitted:
-    trees = tuple((tuple(map(tuple, splits)), np.array(leaves)) for splits, leaves in part.trees or ())
-    return Fitted(part.features, {} if part.start is None else {_GROUP: BoostedTrees(part.start, trees)})
+    return Fitted(part.features, {} if part.start is None else {_GROUP: BoostedTrees.of(part)})

@@ -71,7 +71,8 @@ def test_tuning_names_its_best_published_trial(result, output):
 def test_each_stage_is_tuned_by_its_own_score(result, output):
     trials, chosen = output("hurdle_trials"), result.groupby(["window_id", "variant"]).first()
     assert set(trials.groupby(["window_id", "variant", "stage"]).size()) == {15}
-    assert trials.learning_rate.between(0.01, 0.2).all() and trials.n_leaves.between(15, 80).all()
+    assert trials.learning_rate.between(0.01, 0.2).all() and trials.max_leaves.between(15, 80).all()
+    assert trials.learning_rate.nunique() == 15 and (2**trials.max_depth >= 15).all()
     for stage, score, ascending in (("buy", "cv_auc", False), ("spend", "cv_error", True)):
         ordered = trials[trials.stage == stage].sort_values(["cv_score", "trial"], ascending=[ascending, True])
         best = ordered.groupby(["window_id", "variant"]).first()
@@ -113,7 +114,7 @@ def test_a_stored_model_scores_without_training(spark, tables, outputs, name, re
     assert len(first.merge(window)) == len(first) == len(window) < len(second)
     assert first.predicted_clv.is_monotonic_decreasing and first.value_rank.tolist() == list(range(1, len(first) + 1))
 
-    monkeypatch.setattr("patronage.models.boosting.Blocks", None)
+    monkeypatch.setattr("patronage.models.boosting.tree_blocks", None)
     again = scoring.score_customers(spark, str(tables), outputs / name, "2011-12-01")
     assert pandas_of(again, "value_rank").equals(second)
     assert len(published(outputs / name, "value_scores/2011-09-01")) == len(first)

@@ -8,15 +8,16 @@ from pyspark import TaskContext
 
 from patronage.models import kmeans, lognormal, repeat_purchase
 from patronage.models.blocks import EVERYONE, Blocks, with_predictions
-from patronage.models.boosting import BoostedTrees, Settings, Target, fit_boosted, leaf_of
+from patronage.models.boosting import BoostedTrees, Settings, Target, fit_boosted
 from patronage.models.convergence import NotConverged
-from patronage.models.explain import Explainer
+from patronage.models.explain import Explainer, count_patterns
 from patronage.models.forest import fit_forest
 from patronage.models.hurdle import fit_hurdle
 from patronage.models.kmeans import fit_kmeans
 from patronage.models.linear import fit_linear
 from patronage.models.lognormal import fit_lognormal, fit_lognormal_ensemble
 from patronage.models.losses import LogLoss, PinballLoss, Tweedie, sigmoid
+from patronage.models.trees import NODE
 from patronage.models.uplift_learners import LEARNERS, fit_uplift
 from patronage.runtime import ROWS_PER_TASK
 from tests.support import pandas_of
@@ -31,14 +32,14 @@ def only_model(fitted):
     return model
 
 
-def test_a_total_is_concluded_once_and_in_its_task_if_the_group_is_one_block(spark, set_limit):
-    set_limit(ROWS_PER_TASK, 50)
+def test_a_shared_block_reaches_one_task_per_function(spark):
+    def seen(block):
+        return block.group, len(block.seeds), TaskContext.get().partitionId()
+
     rows = spark.range(200).selectExpr("id", "if(id < 10, 'few', 'many') AS group")
     with Blocks(rows, "group", "id", ["id"]) as blocks:
-        results = blocks.reduce(
-            lambda block: len(block.seeds), conclude=lambda group, total: (total, TaskContext.get() is not None)
-        )
-    assert results == {"few": (10, True), "many": (190, False)}
+        results = blocks.share([("many", seen), ("few", seen), ("many", seen)])
+    assert results == [("many", 190, 0), ("few", 10, 1), ("many", 190, 2)]
 
 
 def test_statistics_add_up_over_many_blocks_and_survive_losing_them(spark, set_limit):
@@ -134,7 +135,7 @@ def test_trees_isolate_a_quarter_of_a_percent_of_customers_with_their_full_value
     is_vip = np.arange(60_000) < 150
     rows = frame_of(spark, a=random.random(60_000) + 2 * is_vip, b=random.random(60_000), y=np.where(is_vip, 900, 2))
     forest = fit_forest(rows, EVERYONE, "customer_id", ["a", "b"], "y", n_trees=10, max_depth=3)
-    stumps = Settings(depth=1, learning_rate=0.2)
+    stumps = Settings(max_depth=1, learning_rate=0.2)
     target = Target(["a"], "y", Tweedie(), held_back="customer_id % 7 = 0", settings=stumps)
     boosted = fit_boosted(rows, EVERYONE, "customer_id", {"amount": target})["amount"]
     vip_and_other = np.array([[2.5, 0.5], [0.5, 0.5]])
@@ -234,13 +235,22 @@ def test_kmeans_finds_separated_groups_and_copes_with_few_distinct_rows(spark):
 
 def test_shapley_values_equal_the_definition():
     random = np.random.default_rng(12)
-    shapes = [((0, 0.3), (1, 0.5), (0, 0.7)), ((2, 0.4), (1, 0.2), (0, 0.5))]
-    model = BoostedTrees(0.5, tuple((splits, random.normal(size=8)) for splits in shapes))
+
+    def tree(*splits):
+        """Splits the given nodes, in this order, at a feature and a threshold."""
+        nodes = np.array([(0, np.inf, number, random.normal(), 0, 0) for number in range(2 * len(splits) + 1)], NODE)
+        for place, (node, feature, threshold) in enumerate(splits):
+            nodes[["feature", "threshold", "child"]][node] = feature, threshold, 2 * place + 1
+            nodes["depth"][2 * place + 1 : 2 * place + 3] = nodes["depth"][node] + 1
+        return nodes
+
+    uneven = tree((0, 0, 0.3), (2, 1, 0.5), (4, 0, 0.7), (1, 2, 0.6), (5, 2, 0.4))
+    model = BoostedTrees(0.5, (uneven, tree((0, 2, 0.4), (1, 1, 0.2), (2, 0, 0.5)), tree()))
     background = random.random((50, 4))
-    customers = random.random((5, 4))
-    counts = [np.bincount(leaf_of(splits, background), minlength=8) for splits in shapes]
+    customers = random.random((20, 4))
+    explainer = Explainer(model, count_patterns(model, background))
 
-    for customer, (output, base_value, *attributions) in zip(customers, Explainer.of(model, counts, 4)(customers)):
+    for customer, (output, base_value, *attributions) in zip(customers, explainer(customers)):
         expected = np.zeros(4)
         for order in itertools.permutations(range(4)):
             worth = [
