@@ -64,13 +64,13 @@ def annotate(rows: DataFrame, schema: str, kernel: Callable[..., Mapping], *inpu
     return annotated.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
-def slices(values: pa.Array) -> list[slice]:
-    """Consecutive row ranges of a text or array column, each of about ``SLICE_SIZE`` bytes or elements."""
+def slices(values: pa.Array, size: int = SLICE_SIZE) -> list[slice]:
+    """Consecutive row ranges of a text or array column, each of about ``size`` bytes or elements."""
     if not len(values):
         return []
     width = np.int64 if pa.types.is_large_string(values.type) else np.int32
     starts = np.frombuffer(values.buffers()[1], width, values.offset + len(values))[values.offset :]
-    return [slice(start, stop) for start, stop in pairwise(run_bounds((starts - starts[0]) // SLICE_SIZE))]
+    return [slice(start, stop) for start, stop in pairwise(run_bounds((starts - starts[0]) // size))]
 
 
 def consecutive_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
