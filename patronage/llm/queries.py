@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from patronage.functions.expressions import named
 from patronage.llm import (
+    collocations,
     decontamination,
     jaccard,
     licenses,
+    merkle,
+    mixing,
     packing,
     projection_forest,
     secret_scan,
@@ -24,6 +27,7 @@ from patronage.llm import (
 from patronage.llm.tables import read
 from patronage.operators.combine import small_table
 from patronage.runtime import shared_folder
+from patronage.sources.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +42,9 @@ HELD_OUT = "nvl(crc32(string(doc_id)) % 4 = 2, false)"
 TOXIC_FROM = 0.3
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
+SOURCE_WEIGHTS = (5, 2, 1)
+LEADING_PHRASES = 2000
+MANIFEST = "manifest"
 SURROGATE_KEY_SETTING = "spark.patronage.surrogateSecret"
 _DEMONSTRATION_KEY = "public demonstration key"
 
@@ -127,6 +134,38 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pack_documents(read(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix takes of every document, when the sources in their order weigh ``SOURCE_WEIGHTS``."""
+    plan = mixing.plan_mix(read(spark, data_dir, "documents"), SOURCE_WEIGHTS, total_share=1.0, max_copies=3)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def publish_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the Merkle manifest of the documents, and report the subroot of each language and the root."""
+    manifest = merkle.build_manifest(read(spark, data_dir, "documents"))
+    manifest.save(OutputFolder(spark, output_dir), MANIFEST)
+    return manifest.subroots().withColumnRenamed("group", "lang")
+
+
+def verify_documents(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Check the documents against the manifest that ``publish_manifest`` stored in the output folder."""
+    manifest = merkle.Manifest.load(OutputFolder(spark, output_dir), MANIFEST)
+    return _verification_report(manifest, read(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases among those of two to five words that occur at least 100 times."""
+    counts = collocations.count_phrases(read(spark, data_dir, "documents"), min_count=100, max_words=5)
+    best = collocations.top_phrases(collocations.score_phrases(counts, covered_pct=100), LEADING_PHRASES)
+    figures = named(a="frequency", l="left", r="right", n="n_words")
+    return best.select(*named(lang="group", rank="bigint(rank)"), "phrase", *figures, "score")
+
+
+def audit_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Check a copy of the documents against their manifest."""
+    return _verification_report(merkle.build_manifest(docs), copy)
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize and pack; the tokenizer's folder defaults to the environment variable TOKENIZER_DIR."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -136,3 +175,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The network fitted on these documents' labels, except for the quarter that is held out to judge it."""
     return toxicity.fit_toxicity(docs, labels.where(f"NOT {HELD_OUT}"))
+
+
+def _verification_report(manifest: merkle.Manifest, docs: DataFrame) -> DataFrame:
+    proof = merkle.proof_digest(F.col("proof")).alias("proof_sha256")
+    checked = merkle.verify(manifest, docs).withColumnRenamed("id", "doc_id")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")

@@ -16,7 +16,14 @@ from patronage.llm.sql import statement
 from tests.llm.support import bag, prose, records, table
 from tests.support import assert_matches_sql, pandas_of, published, run_together
 
-EXACT = ("url_verdicts", "archive_round_trip", "jaccard_components", "benchmark_contamination", "embedding_components")
+EXACT = (
+    "url_verdicts",
+    "archive_round_trip",
+    "jaccard_components",
+    "benchmark_contamination",
+    "embedding_components",
+    "phrase_collocations",
+)
 
 
 @pytest.fixture(scope="module")
