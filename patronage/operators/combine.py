@@ -9,21 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StringType, StructType
 
-from patronage.functions.expressions import named, stacked
+from patronage.functions.expressions import literal, named, stacked
 from patronage.runtime import BROADCAST_BYTES, ROWS_PER_TASK, Stored, store
 
+_LISTED_KEYS = 2000
 
-def attach(facts: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
+
+def attach(
+    facts: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str], how: str = "inner", weight: str = "1"
+) -> DataFrame:
     """Inner or left join of a lookup table onto distinct fact rows, however skewed their keys.
 
     A lookup measured as small is broadcast. Otherwise the facts of each hot key are spread over as many salts as
-    its row count needs, and only those keys' lookup rows are repeated.
+    its row count needs, and only those keys' lookup rows are repeated. A fact counts as ``weight`` rows.
     """
     spark, keys = facts.sparkSession, list(keys)
     lookup = lookup if isinstance(lookup, Stored) else store(lookup)
     if lookup.n_bytes <= BROADCAST_BYTES.of(spark):
         return facts.join(F.broadcast(lookup.rows), keys, how)
-    salts = facts.groupBy(*keys).agg(*named(_salts=f"ceil(count(*) / {ROWS_PER_TASK.of(spark)})"))
+    salts = facts.groupBy(*keys).agg(*named(_salts=f"ceil(sum({weight}) / {ROWS_PER_TASK.of(spark)})"))
     hot = store(salts.where("_salts > 1"))
     # Floating-point sums may differ in their last bits after a retry, so they must not decide a row's salt.
     exact = [field.name for field in facts.schema if isinstance(field.dataType, (IntegralType, StringType))]
@@ -42,6 +46,15 @@ def attach(facts: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str], ho
     return spread.join(lookup.withColumn("_salt", every_salt).drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def matching(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is wanted. A few keys become a filter, by which a scan skips folders, files and pages."""
+    keys = wanted.select(key).distinct()
+    listed = [value for (value,) in keys.take(_LISTED_KEYS + 1)]
+    if len(listed) > _LISTED_KEYS:
+        return table.join(keys, key, "left_semi")
+    return table.where(f"`{key}` IN ({', '.join(map(literal, listed))})" if listed else "false")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; columns that a table lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -98,5 +98,8 @@ def _bytes_of(value: str, kind: DataType) -> str:
     if isinstance(kind, (StringType, BinaryType)):
         return f"8L + coalesce(octet_length({value}), 0)"
     if isinstance(kind, ArrayType):
-        return f"8L + 8L * coalesce(array_size({value}), 0)"
+        element = _bytes_of("element", kind.elementType)
+        if element == "8L":
+            return f"8L + 8L * coalesce(array_size({value}), 0)"
+        return f"coalesce(aggregate({value}, 8L, (subtotal, element) -> subtotal + {element}), 8L)"
     return "8L"

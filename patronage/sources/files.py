@@ -1,25 +1,73 @@
-"""Listing folders on any file system that Spark can read."""
+"""Listing folders, and keeping small records, on any file system that Spark can read."""
 
 import re
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob pattern."""
-    escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder).rstrip("/"))
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{escaped}/{pattern}")
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in matches or ())
+    system, path = _located(spark, f"{as_pattern(str(folder).rstrip('/'))}/{pattern}")
+    return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
 def qualified(spark: SparkSession, folder: str) -> str:
-    """The folder as a full URI, which means the same on every machine of the cluster."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
+    """The folder with its scheme and full path, which means the same on every machine of the cluster."""
+    system, path = _located(spark, folder)
+    return system.makeQualified(path).toString()
 
 
 def modified(spark: SparkSession, file_or_folder: str) -> int:
     """When it was last changed, in milliseconds."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(file_or_folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getModificationTime()
+    system, path = _located(spark, file_or_folder)
+    return system.getFileStatus(path).getModificationTime()
+
+
+def size_of(spark: SparkSession, file_or_folder: str) -> int:
+    system, path = _located(spark, file_or_folder)
+    return system.getContentSummary(path).getLength()
+
+
+def files_in(spark: SparkSession, file_or_folder: str) -> Iterator[tuple[str, int, int]]:
+    """The path, size and time of last change of every file, at any depth."""
+    system, path = _located(spark, file_or_folder)
+    statuses = system.listFiles(path, True)
+    while statuses.hasNext():
+        status = statuses.next()
+        yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    system, path = _located(spark, file)
+    with closing(system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, file: str) -> str | None:
+    """None if there is no such file."""
+    system, path = _located(spark, file)
+    if not system.exists(path):
+        return None
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def rename(spark: SparkSession, file: str, new_name: str) -> str:
+    """Give a file another name within its folder, and return its new path."""
+    system, path = _located(spark, file)
+    renamed = _located(spark, f"{file.rpartition('/')[0]}/{new_name}")[1]
+    if not system.rename(path, renamed):
+        raise OSError(f"{file} could not be renamed to {new_name}")
+    return renamed.toString()
+
+
+def _located(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

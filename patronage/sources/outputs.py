@@ -1,12 +1,14 @@
 """Publishing results. A write never touches earlier files: it adds a version, and readers take the newest.
 
 An output called ``name`` lies in ``<folder>/<name>/v000001``, ``v000002`` and so on. A version counts once Spark
-has committed it with a ``_SUCCESS`` marker, so a job that stops midway leaves the previous one in force.
+has committed it with a ``_SUCCESS`` marker, so a job that stops midway leaves the previous one in force. A version
+may come with a small JSON *record*, such as what it was made from, which is written before it.
 """
 
+import json
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from patronage.runtime import concurrently, shared_folder
-from patronage.sources.files import find
+from patronage.sources.files import find, qualified, read_text, write_text
 from patronage.sources.schemas import Schema, ddl
 from patronage.sources.tables import MissingInput, read_csv
 
@@ -38,12 +40,19 @@ class OutputFolder:
         self.spark = spark
         self.path = str(path or f"{shared_folder(spark)}/outputs-{uuid.uuid4().hex}").rstrip("/")
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def write_table(self, name: str, rows: DataFrame, record: Mapping | None = None) -> DataFrame:
         """Publish rows as Parquet and return them as read from there."""
-        target = self._next_version(name)
+        target = self._next_version(name, record)
         rows.write.options(**_MARK_SUCCESS).parquet(target)
         return self.spark.read.schema(rows.schema).parquet(target)
 
+    def publish(self, name: str, write: Callable[[str], object], record: Mapping | None = None) -> str:
+        """Have ``write`` fill the folder of a new version with anything, and return that folder."""
+        target = qualified(self.spark, self._next_version(name, record))
+        write(target)
+        write_text(self.spark, f"{target}/_SUCCESS", "")
+        return target
+
     def write_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace, all at once, those partitions of a table that occur in ``rows``."""
         rows.write.options(**_MARK_SUCCESS).partitionBy(column).parquet(self._next_version(name))
@@ -76,11 +85,10 @@ class OutputFolder:
     def read_version(self, name: str, version: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{name}/{version}")
 
-    def parts_below(self, parent: str) -> list[str]:
-        """The partition folders in the newest finished version of every output directly below ``parent``."""
-        newest = set({version.rpartition("/")[0]: version for version in self._finished(f"{parent}/*")}.values())
-        folders = find(self.spark, self.path, f"{parent}/*/v[0-9]*/*=*")
-        return [folder for folder in folders if folder.rpartition("/")[0] in newest]
+    def record(self, name: str) -> dict | None:
+        """The record of an output's newest finished version, if it has one."""
+        text = read_text(self.spark, f"{self.path}/{name}/_records/{self.version(name)}.json")
+        return None if text is None else json.loads(text)
 
     def partitions(self, name: str) -> dict[str, str]:
         """The current folder of each partition written by ``write_partitions``, keyed by its value."""
@@ -106,8 +114,10 @@ class OutputFolder:
     def _finished(self, name: str) -> list[str]:
         return [marker.removesuffix("/_SUCCESS") for marker in find(self.spark, self.path, f"{name}/v[0-9]*/_SUCCESS")]
 
-    def _next_version(self, name: str) -> str:
+    def _next_version(self, name: str, record: Mapping | None = None) -> str:
         started = [int(path.rpartition("/v")[2]) for path in find(self.spark, self.path, f"{name}/v[0-9]*")]
-        target = f"{self.path}/{name}/v{max(started, default=0) + 1:06d}"
-        log.info("writing %s", target)
-        return target
+        version = f"v{max(started, default=0) + 1:06d}"
+        if record is not None:
+            write_text(self.spark, f"{self.path}/{name}/_records/{version}.json", json.dumps(record))
+        log.info("writing %s/%s/%s", self.path, name, version)
+        return f"{self.path}/{name}/{version}"

@@ -1,5 +1,6 @@
 """Input tables: Parquet or (compressed) CSV, brought to their declared columns and types."""
 
+import hashlib
 import re
 from collections.abc import Collection
 from functools import lru_cache, reduce
@@ -8,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.expressions import finite, literal, named
 from patronage.runtime import is_large
-from patronage.sources.files import find, modified
+from patronage.sources.files import files_in, find, modified
 from patronage.sources.schemas import FREE_TEXT, HEADER_ALIASES, ORDER_LINE, TABLES, Schema, ddl
 
+HEADER_PADDING = r"[\s_]"
+
 # RFC 4180 text. With a null marker that no file holds, a bare empty cell is null and "" is empty text.
 # Every file's header is checked, and a cut-off file fails the read even if the session would skip it.
 _CSV_OPTIONS = {
@@ -34,6 +37,15 @@ def locate(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return matches[-1] if matches else None
 
 
+def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """A digest of the names, sizes and change times of a table's data files; None if there is no such table."""
+    table = locate(spark, data_dir, name)
+    if table is None:
+        return None
+    files = ((path.removeprefix(table), *state) for path, *state in files_in(spark, table))
+    return hashlib.sha256(repr(sorted(file for file in files if not re.search("/[_.]", file[0]))).encode()).hexdigest()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema. Files that name or type their columns otherwise are converted."""
     path = locate(spark, data_dir, name)
@@ -90,10 +102,10 @@ def conform(delivered: DataFrame, schema: Schema, source: str, optional: Collect
 
     Headers match whatever their case, padding and word separators, so 'Customer ID' is ``customer_id``.
     """
-    headers = [_header_key(header) for header in delivered.columns]
+    headers = [header_key(header) for header in delivered.columns]
     found = {}
     for name, kind in schema.items():
-        keys = [key for key in map(_header_key, (name, HEADER_ALIASES.get(name, name))) if key in headers]
+        keys = [key for key in map(header_key, (name, HEADER_ALIASES.get(name, name))) if key in headers]
         if keys:
             position = headers.index(keys[0])
             found[name] = _cast(f"_{position}", delivered.dtypes[position][1], kind)
@@ -110,8 +122,8 @@ def _parquet_columns(spark: SparkSession, path: str, modified_at: int) -> set[tu
     return set(spark.read.parquet(path).dtypes)
 
 
-def _header_key(header: str) -> str:
-    return re.sub(r"[\s_]", "", header).lower()
+def header_key(header: str) -> str:
+    return re.sub(HEADER_PADDING, "", header).lower()
 
 
 def _cast(value: str, delivered_kind: str, kind: str) -> str:
