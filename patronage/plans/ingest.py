@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.expressions import month_start, named
 from patronage.operators import cleaning, loyalty
+from patronage.operators.combine import attach
 from patronage.operators.profiling import LINE_TOTALS
 from patronage.runtime import concurrently, materialize
 from patronage.sources import sequence_text
@@ -12,8 +13,10 @@ from patronage.sources.files import find
 from patronage.sources.outputs import OutputFolder
 from patronage.sources.schemas import CLEAN_LINE, ORDER_LINE, RECEIPT_LINE, ddl
 from patronage.sources.tables import conform, read_checked, read_csv, read_sheets, read_table
+from patronage.sources.workbooks import read_workbooks
 
 CLEAN_LINES = "clean_lines"
+LANDED_LINES = "landed_lines"
 MERGED_LINES = "merged_lines"
 
 _MERGED_SCHEMA = ddl({**CLEAN_LINE, "first_sheet": "string"})
@@ -31,6 +34,29 @@ def ingest_order_sheets(spark: SparkSession, sheets_dir: str, output_dir: str |
     return lines
 
 
+def land_workbooks(spark: SparkSession, workbooks_path: str, output_dir: str | None = None) -> DataFrame:
+    """Land every worksheet of one or many .xlsx workbooks as one typed table of uncleaned order lines.
+
+    In a sheet without line numbers, each invoice's lines are numbered in row order. A damaged workbook, or a sheet that
+    lacks another column, fails the job by name and lands nothing. Publishes the rows per sheet and, with a null sheet
+    name, in all.
+    """
+    out = OutputFolder(spark, output_dir)
+    rows, sheets = read_workbooks(spark, workbooks_path, ORDER_LINE, optional=["line_no"])
+    unnumbered = sheets.where("NOT array_contains(columns, 'line_no')")
+    if not unnumbered.isEmpty():
+        in_order = "row_number() OVER (PARTITION BY book, sheet_name, invoice ORDER BY row_no)"
+        marked = attach(
+            rows, unnumbered.selectExpr("book", "sheet_name", "true AS unnumbered"), ["book", "sheet_name"], "left"
+        )
+        rows = marked.withColumn("line_no", F.expr(f"if(unnumbered, {in_order}, line_no)"))
+    lines = out.write_table(LANDED_LINES, rows.select(*ORDER_LINE, "sheet_name"))
+    counted = lines.selectExpr("sheet_name", "1 AS n_rows").union(sheets.selectExpr("sheet_name", "0"))
+    per_sheet = materialize(counted.groupBy("sheet_name").agg(*named(n_rows="sum(n_rows)")))
+    out.write_csv(landed_rows=per_sheet.union(per_sheet.selectExpr("NULL", "coalesce(sum(n_rows), 0)")))
+    return lines
+
+
 def retail_sheet_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge overlapping order sheets, one load each, into a stored table without duplicates or cancellations."""
     out = OutputFolder(spark, output_dir)
