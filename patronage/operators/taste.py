@@ -30,7 +30,7 @@ def order_graph(lines: DataFrame, basket_limit: int | None = BASKET_LIMIT) -> Gr
 
 def window_graph(lines: DataFrame, windows: Windows, basket_limit: int | None = BASKET_LIMIT) -> Graph:
     """Each backtest window's co-purchase graph, from the clean lines that it observes and no others."""
-    first_lines = per_window(windows, lambda w: f"min(line_no) FILTER (WHERE invoice_date < {literal(w.cutoff)})")
+    first_lines = per_window(windows, lambda w: f"min(line_no) FILTER (WHERE invoice_date < {literal(w.observed_end)})")
     items = (
         observed_lines(lines, windows)
         .groupBy(*named(basket_id="invoice", product_id="stock_code"))
@@ -53,8 +53,8 @@ def window_profiles(lines: DataFrame, windows: Windows, embedding: Embedding) ->
     totals = observed_lines(lines, windows).groupBy("customer_id", *named(product_id="stock_code")).agg(
         *named(
             first_time="min(invoice_date)",
-            overall=per_window(windows, lambda window: revenue(window.start, window.cutoff)),
-            lately=per_window(windows, lambda window: revenue(window.cutoff - recent, window.cutoff)),
+            overall=per_window(windows, lambda window: revenue(window.start, window.observed_end)),
+            lately=per_window(windows, lambda window: revenue(window.as_of - recent, window.observed_end)),
         )
     )
     spend = unfold(_by_customer(totals), windows).selectExpr(

@@ -16,15 +16,22 @@ from patronage.runtime import is_large, materialize
 
 HISTORY_START = datetime(2009, 12, 1)
 
+_DAY = "cast(invoice_date AS date)"
+
 
 @dataclass(frozen=True)
 class BacktestWindow:
-    """Observes whole months from ``start`` until just before ``cutoff``; labels through ``last_label_day``."""
+    """Observes whole months from ``start`` until just before ``cutoff``; labels through ``last_label_day``.
+
+    Without ``end_inclusive_day``, both periods end at 00:00 on their last day, that instant included, and the later
+    lines of those two days count nowhere in the window.
+    """
 
     window_id: int
     cutoff: datetime
     last_label_day: datetime
     start: datetime = HISTORY_START
+    end_inclusive_day: bool = True
 
     def __post_init__(self):
         if any(moment != datetime(moment.year, moment.month, 1) for moment in (self.start, self.cutoff)):
@@ -36,14 +43,27 @@ class BacktestWindow:
     def n_months(self) -> int:
         return 12 * (self.cutoff.year - self.start.year) + self.cutoff.month - self.start.month
 
+    @property
+    def as_of(self) -> datetime:
+        """The moment to which recency and tenure run."""
+        return self.cutoff if self.end_inclusive_day else self.cutoff - timedelta(days=1)
+
+    @property
+    def observed_end(self) -> datetime:
+        """The first instant that is no longer observed."""
+        return self._end_of(self.cutoff - timedelta(days=1))
+
     @property
     def label_end(self) -> datetime:
-        return self.last_label_day + timedelta(days=1)
+        return self._end_of(self.last_label_day)
 
     @property
     def label_days(self) -> int:
         return (self.label_end - self.cutoff).days
 
+    def _end_of(self, last_day: datetime) -> datetime:
+        return last_day + (timedelta(days=1) if self.end_inclusive_day else timedelta(microseconds=1))
+
 
 Windows = Sequence[BacktestWindow]
 
@@ -112,7 +132,7 @@ def window_labels(lines: DataFrame, windows: Windows = WINDOWS) -> DataFrame:
     customers = (
         _until(lines, windows, max(window.label_end for window in windows))
         .groupBy("customer_id")
-        .agg(*named(first_time="min(invoice_date)", labels=per_window(windows, lambda w: _label(_label_revenue(w)))))
+        .agg(*named(first_time="min(invoice_date)", labels=per_window(windows, lambda w: _amount(_label_revenue(w)))))
     )
     return unfold(customers, windows).selectExpr(*KEY, "labels[slot] AS actual_clv")
 
@@ -134,12 +154,12 @@ def window_customers(lines: DataFrame, windows: Windows = WINDOWS) -> DataFrame:
         *KEY,
         "n_months",
         *named(
-            revenue_seq="slice(month_revenues, 1, n_months)",
-            frequency_seq="slice(month_invoices, 1, n_months)",
-            recency=whole_days("last_times[slot]", "cutoff"),
+            revenue_seq="array_append(slice(month_revenues, 1, n_months - 1), final_revenues[slot])",
+            frequency_seq="array_append(slice(month_invoices, 1, n_months - 1), final_invoices[slot])",
+            recency=whole_days("last_times[slot]", "as_of"),
             frequency="invoices[slot]",
             monetary="revenues[slot]",
-            tenure=whole_days("first_time", "cutoff"),
+            tenure=whole_days("first_time", "as_of"),
             active_months="bigint(size(array_remove(frequency_seq, 0L)))",
             product_diversity="products[slot]",
             avg_order_value="monetary / frequency",
@@ -158,16 +178,14 @@ def window_customers(lines: DataFrame, windows: Windows = WINDOWS) -> DataFrame:
 
 def observed_lines(lines: DataFrame, windows: Windows) -> DataFrame:
     """The lines that at least one of the windows observes."""
-    return _until(lines, windows, max(window.cutoff for window in windows))
+    return _until(lines, windows, max(window.observed_end for window in windows))
 
 
 def unfold(rows: DataFrame, windows: Windows) -> DataFrame:
-    """Repeat pre-aggregated rows for each window cut off after their ``first_time``; ``slot`` is its array index."""
-    slots = [
-        {"slot": slot, "window_id": window.window_id, "cutoff": window.cutoff, "n_months": window.n_months}
-        for slot, window in enumerate(windows)
-    ]
-    return rows.selectExpr("*", f"inline({literal(slots)})").where("first_time < cutoff")
+    """Repeat pre-aggregated rows for each window that observes their ``first_time``; ``slot`` is its array index."""
+    facts = ("window_id", "as_of", "observed_end", "n_months")
+    slots = [{"slot": slot} | {name: getattr(window, name) for name in facts} for slot, window in enumerate(windows)]
+    return rows.selectExpr("*", f"inline({literal(slots)})").where("first_time < observed_end")
 
 
 def per_window(windows: Windows, aggregate: Callable[[BacktestWindow], str]) -> str:
@@ -182,8 +200,8 @@ def _until(lines: DataFrame, windows: Windows, end: datetime) -> DataFrame:
     return lines.where(f"invoice_date >= {literal(starts.pop())} AND invoice_date < {literal(end)}")
 
 
-def _before_cutoff(aggregate: str) -> Callable[[BacktestWindow], str]:
-    return lambda window: f"{aggregate} FILTER (WHERE since < {literal(window.cutoff)})"
+def _while_observed(aggregate: str) -> Callable[[BacktestWindow], str]:
+    return lambda window: f"{aggregate} FILTER (WHERE since < {literal(window.observed_end)})"
 
 
 def _label_revenue(window: BacktestWindow) -> str:
@@ -191,7 +209,7 @@ def _label_revenue(window: BacktestWindow) -> str:
     return f"sum(total_price) FILTER (WHERE {period})"
 
 
-def _label(revenue: str) -> str:
+def _amount(revenue: str) -> str:
     return cents(f"coalesce({revenue}, 0D)")
 
 
@@ -205,66 +223,77 @@ def _order_parts(lines: DataFrame, windows: Windows) -> DataFrame:
 
 
 def _monthly_history(observed: DataFrame, windows: Windows) -> DataFrame:
+    """Each month is summed whole and, if a window ends at midnight, also ``early_``: until its last day begins."""
     start = windows[0].start
-    span = range(max(window.n_months for window in windows))
-    day = "cast(invoice_date AS date)"
-    month_no = f"12 * (year({day}) - {start.year}) + month({day}) - {start.month}"
+    span = range(max(window.n_months for window in windows) - 1)
+    month_no = f"12 * (year({_DAY}) - {start.year}) + month({_DAY}) - {start.month}"
+    figures = {"revenue": "sum(total_price)", "invoices": "count(DISTINCT invoice)", "until": "max(invoice_date)"}
+    if _any_ends_at_midnight(windows):
+        early = f"invoice_date <= cast(last_day({_DAY}) AS timestamp_ntz)"
+        figures |= {f"early_{name}": f"{aggregate} FILTER (WHERE {early})" for name, aggregate in figures.items()}
     months = observed.groupBy("customer_id", *named(month_no=month_no)).agg(
-        *named(
-            revenue="sum(total_price)",
-            invoices="count(DISTINCT invoice)",
-            since="min(invoice_date)",
-            until="max(invoice_date)",
-        )
+        *named(**figures, since="min(invoice_date)")
     )
-    rounded = months.selectExpr("*", f"{cents('revenue')} AS rounded")
-    return rounded.groupBy("customer_id").agg(
+
+    def seen(figure: str, window: BacktestWindow, otherwise: str) -> str:
+        """The figure of the window's last month as it observes it; ``otherwise`` in all other months."""
+        observed_part = figure if window.end_inclusive_day else f"early_{figure}"
+        return f"if(month_no = {window.n_months - 1}, {observed_part}, {otherwise})"
+
+    return months.selectExpr("*", f"{cents('revenue')} AS rounded").groupBy("customer_id").agg(
         *named(
             first_time="min(since)",
-            last_times=per_window(windows, _before_cutoff("max(until)")),
-            revenues=per_window(windows, lambda window: cents(_before_cutoff("sum(revenue)")(window))),
+            last_times=per_window(windows, lambda w: _while_observed(f"max({seen('until', w, 'until')})")(w)),
+            revenues=per_window(windows, lambda w: cents(_while_observed(f"sum({seen('revenue', w, 'revenue')})")(w))),
             month_revenues=array_of(f"max(if(month_no = {month}, rounded, 0D))" for month in span),
             month_invoices=array_of(f"max(if(month_no = {month}, invoices, 0L))" for month in span),
+            final_revenues=per_window(windows, lambda w: _amount(f"max({seen('revenue', w, 'NULL')})")),
+            final_invoices=per_window(windows, lambda w: f"max({seen('invoices', w, '0L')})"),
         )
     )
 
 
+def _any_ends_at_midnight(windows: Windows) -> bool:
+    return not all(window.end_inclusive_day for window in windows)
+
+
 def _order_rhythm(observed: DataFrame, windows: Windows) -> DataFrame:
     """Invoice counts and the sums of the gaps between consecutive invoices, and of their squares.
 
     Gaps within a day are 0 whole days, so invoices are first reduced to days. However many invoices a customer
-    has, the window then holds one row per calendar day.
+    has, the window then holds one row per calendar day, or two if its first instant must be told from the rest.
     """
     invoices = observed.groupBy("customer_id", "invoice").agg(*named(placed="min(invoice_date)"))
-    days = invoices.groupBy("customer_id", *named(day="cast(placed AS date)")).agg(
+    later = "placed > cast(cast(placed AS date) AS timestamp_ntz)" if _any_ends_at_midnight(windows) else "false"
+    days = invoices.groupBy("customer_id", *named(day="cast(placed AS date)", later=later)).agg(
         *named(n_invoices="count(*)", since="min(placed)", until="max(placed)")
     )
-    gaps = days.selectExpr("*", "lag(until) OVER (PARTITION BY customer_id ORDER BY day) AS previous").selectExpr(
+    gaps = days.selectExpr("*", "lag(until) OVER (PARTITION BY customer_id ORDER BY since) AS previous").selectExpr(
         "*", f"double({whole_days('previous', 'since')}) AS gap"
     )
     return gaps.groupBy("customer_id").agg(
         *named(
-            invoices=per_window(windows, _before_cutoff("sum(n_invoices)")),
-            gap_sums=per_window(windows, _before_cutoff("sum(gap)")),
-            gap_squares=per_window(windows, _before_cutoff("sum(gap * gap)")),
+            invoices=per_window(windows, _while_observed("sum(n_invoices)")),
+            gap_sums=per_window(windows, _while_observed("sum(gap)")),
+            gap_squares=per_window(windows, _while_observed("sum(gap * gap)")),
         )
     )
 
 
 def _product_counts(observed: DataFrame, windows: Windows) -> DataFrame:
     products = observed.groupBy("customer_id", "stock_code").agg(*named(since="min(invoice_date)"))
-    return products.groupBy("customer_id").agg(*named(products=per_window(windows, _before_cutoff("count(*)"))))
+    return products.groupBy("customer_id").agg(*named(products=per_window(windows, _while_observed("count(*)"))))
 
 
 def _countries_and_labels(orders: DataFrame, windows: Windows) -> DataFrame:
     counts = {
-        f"lines_{w.window_id}": f"sum(n_lines) FILTER (WHERE invoice_date < {literal(w.cutoff)})" for w in windows
+        f"lines_{w.window_id}": f"sum(n_lines) FILTER (WHERE invoice_date < {literal(w.observed_end)})" for w in windows
     }
     revenues = {f"later_{w.window_id}": _label_revenue(w) for w in windows}
     by_country = orders.groupBy("customer_id", "country").agg(*named(**counts, **revenues))
     return by_country.groupBy("customer_id").agg(
         *named(
             countries=per_window(windows, lambda w: leader("country", f"lines_{w.window_id}")),
-            labels=per_window(windows, lambda w: _label(f"sum(later_{w.window_id})")),
+            labels=per_window(windows, lambda w: _amount(f"sum(later_{w.window_id})")),
         )
     )

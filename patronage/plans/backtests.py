@@ -1,5 +1,6 @@
 """Jobs that prepare and describe the web shop's backtest windows and its single snapshot."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,33 @@ def walkforward_store_merge(spark: SparkSession, data_dir: str, output_dir: str
     return summary.drop("n_non_buyers", "min_clv")
 
 
+def window_boundary_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the windows as they are if periods end at midnight, and show what that changes against whole last days.
+
+    All figures after ``n_dropped`` concern the customers whom both rules know.
+    """
+    out, lines = OutputFolder(spark, output_dir), shop_lines(spark, data_dir)
+    shortened = [replace(window, end_inclusive_day=False) for window in WINDOWS]
+    usual, midnight = concurrently(
+        spark,
+        lambda: labelled_customers(lines, WINDOWS, ["monetary"]),
+        lambda: out.write_table("midnight_windows", window_rows(lines, shortened)),
+    )
+    both = usual.alias("usual").join(midnight.alias("midnight"), list(KEY), "left")
+    compared = {"monetary": "monetary", "clv": "actual_clv", "vip": "is_vip"}
+    differences = {name: f"usual.{column} - midnight.{column}" for name, column in compared.items()}
+    return both.groupBy("window_id").agg(
+        *named(
+            n_customers="count(*)",
+            n_dropped="count_if(midnight.monetary IS NULL)",
+            **{f"n_{name}_changed": f"count_if({cents(difference)} != 0)" for name, difference in differences.items()},
+            **{f"{name}_lost": cents(f"coalesce(sum({differences[name]}), 0D)") for name in ("monetary", "clv")},
+            mean_recency="avg(midnight.recency)",
+            vip_threshold="max(midnight.vip_threshold)",
+        )
+    )
+
+
 def window_rows(lines: DataFrame, windows: Windows = WINDOWS) -> DataFrame:
     """What the window store holds: features, sequences and labels."""
     return labelled_customers(lines, windows, [*_FEATURES, *_SEQUENCES])
