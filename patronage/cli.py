@@ -12,10 +12,11 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage import plans, streaming
+from patronage.plans.results import job_output
 from patronage.sources.outputs import OutputFolder
 
-_HELPER_MODULES = ("inputs", "arrivals")
-_LIST_PARAMETERS = {"contexts", "cutoffs", "only"}
+_HELPER_MODULES = ("inputs", "results", "arrivals")
+_LIST_PARAMETERS = {"contexts", "cutoffs", "groups", "only", "stock_codes"}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -68,16 +69,15 @@ def main(argv: Sequence[str] | None = None, available: Mapping[str, Callable[...
     if unknown:
         parser.error(f"{arguments.job} has no parameter {', '.join(sorted(unknown))}")
 
-    for name in _LIST_PARAMETERS & settings.keys():
-        settings[name] = settings[name].split(",") if isinstance(settings[name], str) else settings[name]
-
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("patronage").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"patronage {arguments.job}").getOrCreate()
     out = OutputFolder(spark, arguments.output)
     if "output_dir" in parameters:
         settings["output_dir"] = out.path
-    out.write_table(f"jobs/{arguments.job}", job(spark, arguments.input, **settings)).show(truncate=40)
+    rows, name = job(spark, arguments.input, **settings), job_output(arguments.job)
+    is_stored = out.has(name) and rows.inputFiles() and set(rows.inputFiles()) == set(out.read_table(name).inputFiles())
+    (rows if is_stored else out.write_table(name, rows)).show(truncate=40)
     return 0
 
 
@@ -85,6 +85,8 @@ def _setting(text: str) -> tuple[str, object]:
     name, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    if name in _LIST_PARAMETERS and not value.startswith("["):
+        return name, value.split(",")
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:

@@ -14,6 +14,10 @@ from patronage.sources.tables import read_if_present, read_table
 # Each business context and the table that holds its lines.
 CONTEXT_TABLES = {"retail": "invoice_lines", "grocery": "grocery_lines"}
 CONTEXTS = tuple(CONTEXT_TABLES)
+# The tables behind the features of each context, of both, and of the campaign's clients.
+FEATURE_TABLES = {"retail": ("invoice_lines",), "grocery": ("grocery_lines", "grocery_products")}
+ALL_FEATURE_TABLES = sum(FEATURE_TABLES.values(), ())
+CAMPAIGN_TABLES = ("campaign_outcomes", "loyalty_members", "loyalty_purchases")
 
 WINDOW = ["window_id"]
 
