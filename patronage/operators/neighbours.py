@@ -1,139 +1,224 @@
-"""Exact nearest neighbours among unit vectors, without forming all pairs as rows.
+"""Exact nearest neighbours among unit vectors, from a tree of pivots that can be stored (Brin, 1995).
 
-Vectors are assigned to their nearest pivot and cut into *cells* of bounded size. A first search in its own cell
-gives each vector a cosine that its neighbours must reach. It then visits the cells of its few nearest pivots, which
-tightens that bound, and last any other cell that can still hold something closer: one that neither the triangle
-inequality nor the plane between the two pivots rules out. Searches are matrix products that emit the best few.
+A node with too many vectors draws a few of them as pivots and hands each vector to the nearest, until all lie in
+*cells* of bounded size. A search first follows the nearest pivots down, which gives every query a cosine that its
+neighbours must reach. It then descends into each child that can still hold something as close: one that neither its
+radius nor the plane between its pivot and the nearest sibling's rules out.
+
+Vectors travel in *parties*: a bounded number of them in one row, which meets a node by an equi-join and a matrix
+product. Queries from the same cell share a party, so a whole cell of them is pruned against a node at once.
 """
 
-import math
-from collections.abc import Iterable, Iterator
+import itertools
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from patronage.functions.draws import scrambled
 from patronage.functions.expressions import named
 from patronage.models.blocks import as_matrix
-from patronage.operators.combine import attach, stack
-from patronage.operators.ordering import ranked, top_per_group
+from patronage.operators.combine import attach, matching, stack
+from patronage.operators.ordering import top_per_group
 from patronage.runtime import BROADCAST_BYTES, Limit, Stored, materialize, store
+from patronage.sources.outputs import OutputFolder
 
 CELL_VECTORS = Limit("spark.patronage.cellVectors", 1024)
-_NEAR_PIVOTS = 4
-_ANGLES_AT_ONCE = 1 << 21
-_ANGLE_SLACK = 1e-6
-_CELL = ["pivot", "ring"]
+NODE_PIVOTS = Limit("spark.patronage.nodePivots", 64)
 
+_ROOT = "0L AS node"
+_FIRST_CELLS = 3
+_SHELF = "pmod(node, 256)"
+_ANGLE_SLACK = 1e-6
+# Rounded to this many decimals, equal vectors tie exactly, whichever matrix product met them.
+_DECIMALS = 12
+
+# Takes the vectors of a party and what a node holds, and answers with rows.
+Meeting = Callable[[pa.StructArray, pa.StructArray], dict]
+
+
+class NeighbourIndex(NamedTuple):
+    """``forks`` has each inner node's children and ``cells`` each cell's vectors, both as an array of ``hosts``."""
+
+    forks: Stored
+    cells: DataFrame
+    depth: int
+    most_neighbours: int
+
+    def search(self, queries: DataFrame, count: int) -> DataFrame:
+        """For each ``id`` with a unit ``vector``, the ``count`` other ids of highest cosine, ties to the smaller id."""
+        if not 1 <= count <= self.most_neighbours:
+            raise ValueError(f"this index finds 1 to {self.most_neighbours} neighbours")
+        queries = materialize(queries.select("id", "vector"))
+        anything = queries.selectExpr(_ROOT, "*", "-1D AS least_cosine")
+        nearby = self._found(_parties(anything), partial(_nearest_children, count), count)
+        bounds = nearby.groupBy("id").agg(
+            *named(home="min_by(node, neighbour_rank)", least_cosine=f"if(count(*) = {count}, min(cosine), -1D)")
+        )
+        bounded = queries.join(bounds, "id").hint("rebalance", "home").withColumnRenamed("home", "node")
+        return self._found(_parties(bounded).selectExpr(_ROOT, "guests"), _children_in_reach, count).drop("node")
 
-def nearest_neighbours(vectors: DataFrame, count: int = 5) -> DataFrame:
-    """For each ``id`` with a unit ``vector``, the ``count`` others of highest cosine, ties to the smaller id.
-
-    Of many equal vectors only the first ``count + 1`` can be anyone's neighbour, so only they are searched. The
-    later copies have the same neighbours as the last of those.
-    """
-    searched = store(top_per_group(vectors.select("id", "vector"), ["vector"], ["id"], count + 1, "copy_no"))
-    found = _search_cells(searched, count)
-    stand_ins = store(searched.rows.where(f"copy_no > {count}").selectExpr("vector", "id AS stand_in"))
-    if not stand_ins.n_rows:
-        return found
-    lists = store(found)
-    copies = attach(vectors, stand_ins, ["vector"]).where("id > stand_in").select("id", "stand_in")
-    copied = attach(copies, lists._replace(rows=lists.rows.withColumnRenamed("id", "stand_in")), ["stand_in"])
-    return lists.rows.unionByName(copied.drop("stand_in"))
-
-
-def _search_cells(stored: Stored, count: int) -> DataFrame:
-    spark = stored.rows.sparkSession
-    cell_size = CELL_VECTORS.of(spark)
-    affordable = max(1, stored.n_rows * BROADCAST_BYTES.of(spark) // max(stored.n_bytes, 1))
-    drawn = stored.rows.orderBy(F.xxhash64("id")).limit(min(affordable, math.ceil(stored.n_rows / cell_size)))
-    pivots = np.array([row.vector for row in drawn.collect()])
-
-    placed = ranked(_with_pivot(stored.rows, pivots), {"position": ["angle", "id"]}, ["pivot"])
-    members = materialize(
-        placed.selectExpr("id", "vector", "angle", "pivot", f"(position - 1) div {cell_size} AS ring")
-    )
-    rings = store(members.groupBy(*_CELL).agg(*named(nearest="min(angle)", farthest="max(angle)")))
-    found = _search(members, members, _CELL, count)
-    for places in filter(None, (range(len(pivots))[:_NEAR_PIVOTS], range(_NEAR_PIVOTS, len(pivots)))):
-        found = materialize(found)
-        last_best = _best(found, count).where(f"neighbour_rank = {count}")
-        visits = materialize(_visits(members, last_best, rings, pivots, places))
-        # A cell with many visitors is repeated, so that no search gets more than about a cell's worth of them.
-        crowds = store(visits.groupBy(*_CELL).agg(*named(shifts=f"ceil(count(*) / {cell_size})")))
-        guests = attach(visits, crowds, _CELL).selectExpr("*", "pmod(xxhash64(id), shifts) AS shift")
-        hosts = attach(members, crowds, _CELL).selectExpr("*", "explode(sequence(0L, shifts - 1)) AS shift")
-        found = stack([found, _search(guests.join(members["id", "vector"], "id"), hosts, [*_CELL, "shift"], count)])
-    return _best(found, count)
-
-
-def _best(found: DataFrame, count: int) -> DataFrame:
-    return top_per_group(found, ["id"], [F.desc("cosine"), "neighbour"], count, "neighbour_rank")
-
-
-def _cosines(batches: Iterable[pa.RecordBatch], pivots: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Bounded runs of rows, each with the cosines between its vectors and all pivots."""
-    for batch in batches:
-        for part in pa.table(batch).to_batches(max(1, _ANGLES_AT_ONCE // len(pivots))):
-            yield part, np.clip(as_matrix(part["vector"]) @ pivots.T, -1, 1)
-
-
-def _with_pivot(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    def placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, cosines in _cosines(batches, pivots):
-            nearest = part.append_column("pivot", pa.array(cosines.argmax(axis=1)))
-            yield nearest.append_column("angle", pa.array(np.arccos(cosines.max(axis=1))))
-
-    rows = vectors.select("id", "vector")
-    return rows.mapInArrow(placed, rows.selectExpr("*", "bigint(NULL) AS pivot", "double(NULL) AS angle").schema)
-
-
-def _visits(members: DataFrame, last_best: DataFrame, rings: Stored, pivots: np.ndarray, places: range) -> DataFrame:
-    """The other cells within each vector's reach, among the pivots at these places in its order of nearness."""
-
-    def reachable(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, cosines in _cosines(batches, pivots):
-            order = np.argsort(-cosines.round(12), axis=1, kind="stable")
-            apart = np.sqrt(np.maximum(2 - 2 * pivots[order[:, 0]] @ pivots.T, _ANGLE_SLACK))
-            to_border = np.arcsin(np.minimum((cosines.max(axis=1, keepdims=True) - cosines) / apart, 1))
-            chosen = order[:, places.start : places.stop]
-            rows, place = np.nonzero(np.take_along_axis(to_border, chosen, 1) <= part["reach"].to_numpy()[:, None])
-            visits = part.drop_columns("vector").take(rows).append_column("pivot", pa.array(chosen[rows, place]))
-            yield visits.append_column("distance", pa.array(np.arccos(cosines[rows, chosen[rows, place]])))
-
-    seekers = members.join(last_best.select("id", "cosine"), "id", "left").selectExpr(
-        "id",
-        "vector",
-        "pivot AS home",
-        "ring AS home_ring",
-        f"acos(least(coalesce(cosine, -1D), 1D)) + {_ANGLE_SLACK} AS reach",
-    )
-    schema = seekers.selectExpr("* EXCEPT (vector)", "bigint(NULL) AS pivot", "double(NULL) AS distance").schema
-    candidates = attach(seekers.mapInArrow(reachable, schema), rings, ["pivot"])
-    within_reach = "distance BETWEEN nearest - reach AND farthest + reach"
-    return candidates.where(within_reach).where("pivot != home OR ring != home_ring").select("id", *_CELL)
-
-
-def _search(seekers: DataFrame, hosts: DataFrame, cell: list[str], count: int) -> DataFrame:
-    def best_in_cell(asking: pa.Table, held: pa.Table) -> pa.Table:
-        held = held.sort_by("id")
-        rows = columns = np.zeros(0, int)
-        cosines = np.zeros((0, 0))
-        if asking.num_rows and held.num_rows:
-            # Rounding makes equal vectors tie exactly, whichever matrix product met them.
-            cosines = (as_matrix(asking["vector"]) @ as_matrix(held["vector"]).T).round(12)
-            cosines[asking["id"].to_numpy()[:, None] == held["id"].to_numpy()] = -np.inf
-            best = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
-            rows, places = np.nonzero(np.isfinite(np.take_along_axis(cosines, best, axis=1)))
-            columns = best[rows, places]
-        return pa.table(
-            {"id": asking["id"].take(rows), "neighbour": held["id"].take(columns), "cosine": cosines[rows, columns]}
+    def save(self, out: OutputFolder, name: str) -> dict:
+        """Publish the index, and return the record by which ``load`` finds this version of it."""
+        out.write_partitions(
+            f"{name}/cells", self.cells.hint("rebalance", "shelf").sortWithinPartitions("shelf", "node"), "shelf"
         )
+        out.write_table(f"{name}/forks", self.forks.rows)
+        versions = {part: out.version(f"{name}/{part}") for part in ("cells", "forks")}
+        sizes = {"depth": self.depth, "most_neighbours": self.most_neighbours, "fork_sizes": self.forks[1:]}
+        return versions | sizes | {"cell_columns": self.cells.schema.toDDL()}
+
+    @classmethod
+    def load(cls, out: OutputFolder, name: str, record: dict) -> "NeighbourIndex":
+        forks = Stored(out.read_version(f"{name}/forks", record["forks"]), *record["fork_sizes"])
+        cells = out.spark.read.schema(record["cell_columns"]).parquet(f"{out.path}/{name}/cells/{record['cells']}")
+        return cls(forks, cells, record["depth"], record["most_neighbours"])
+
+    def _found(self, parties: DataFrame, choose: Callable[..., np.ndarray], count: int) -> DataFrame:
+        """The best neighbours in the cells to which the choices lead. No other cell is read."""
+        for _ in range(self.depth):
+            parties = _descended(parties, self.forks, choose).select("node", "guests")
+        visits = materialize(parties.hint("rebalance"))
+        reached = visits.selectExpr("node", f"{_SHELF} AS shelf")
+        cells = store(matching(matching(self.cells, reached, "shelf"), reached, "node").drop("shelf"))
+        pairs = visits.selectExpr("node", "guests[0].id AS id", "guests[0].id AS neighbour", "double(NULL) AS cosine")
+        found = _met(visits, cells, partial(_best_in_cell, count), pairs.schema)
+        return top_per_group(found, ["id"], [F.desc("cosine"), "neighbour"], count, "neighbour_rank")
+
+
+def build_index(vectors: DataFrame, most_neighbours: int) -> NeighbourIndex:
+    """Index each ``id`` with its unit ``vector``. Of many equal vectors, only the first few can be neighbours."""
+    spark, distinct = vectors.sparkSession, top_per_group(vectors, ["vector"], ["id"], most_neighbours + 1, "copy_no")
+    cell_size, most_pivots = CELL_VECTORS.of(spark), max(2, NODE_PIVOTS.of(spark))
+    unplaced, n_unplaced, _ = store(distinct.selectExpr(_ROOT, "id", "vector", "xxhash64(id) AS lot"))
+    forks, cells, sizes = [], [], spark.range(1).selectExpr(_ROOT, f"{n_unplaced}L AS size")
+    for depth in itertools.count(1):
+        drawn = top_per_group(unplaced, ["node"], [F.xxhash64("lot", "node")], most_pivots, "place").join(sizes, "node")
+        pivots = materialize(
+            drawn.where(f"place <= ceil(2 * size / {cell_size})").selectExpr(
+                "node AS parent", "xxhash64(node, place) AS node", "vector"
+            )
+        )
+        placed = materialize(_descended(_parties(unplaced), store(_hosts(pivots, "parent")), _nearest_pivot))
+        extents = placed.groupBy("node").agg(*named(size="sum(size(guests))", radius="max(radius)"))
+        children = materialize(pivots.join(extents, "node").selectExpr("*", f"size <= {cell_size} AS is_cell"))
+        members = attach(placed, children.select("node", "is_cell"), ["node"]).selectExpr(
+            "node", "is_cell", "inline(guests)"
+        )
+        forks.append(_hosts(children, "parent"))
+        cells.append(members.where("is_cell").select("node", "id", "vector"))
+        unplaced = members.where("NOT is_cell").drop("is_cell")
+        sizes = children.where("NOT is_cell").select("node", "size")
+        if sizes.isEmpty():
+            shelved = _hosts(stack(cells), "node").selectExpr("*", f"{_SHELF} AS shelf")
+            return NeighbourIndex(store(stack(forks)), materialize(shelved), depth, most_neighbours)
 
-    id_type = hosts.schema["id"].dataType.simpleString()
-    # Both sides may be the same rows; naming the columns anew keeps Spark from confusing them.
-    names = [*cell, "id", "vector"]
-    asking, held = (side.select(*names).toDF(*names).groupBy(*cell) for side in (seekers, hosts))
-    return asking.cogroup(held).applyInArrow(best_in_cell, f"id {id_type}, neighbour {id_type}, cosine double")
+
+def nearest_neighbours(vectors: DataFrame, count: int = 5) -> DataFrame:
+    """For each ``id`` with a unit ``vector``, the ``count`` others of highest cosine, ties to the smaller id."""
+    return build_index(vectors, count).search(vectors, count)
+
+
+def _hosts(rows: DataFrame, node: str) -> DataFrame:
+    host = F.struct(*(name for name in rows.columns if name != node))
+    return rows.groupBy(node).agg(F.array_sort(F.collect_list(host))).toDF("node", "hosts")
+
+
+def _parties(rows: DataFrame) -> DataFrame:
+    """Pack the rows that a task holds for the same ``node`` into arrays of ``guests``."""
+    size = CELL_VECTORS.of(rows.sparkSession)
+
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch["node"].to_numpy()
+            firsts = np.flatnonzero((np.arange(len(nodes)) - np.searchsorted(nodes, nodes)) % size == 0)
+            guests = pa.ListArray.from_arrays(np.append(firsts, len(nodes)), batch["guest"])
+            yield pa.record_batch({"node": nodes[firsts], "guests": guests})
+
+    ordered = rows.select("node", F.struct(*rows.drop("node").columns).alias("guest")).sortWithinPartitions("node")
+    return ordered.mapInArrow(packed, ordered.selectExpr("node", "array(guest) AS guests").schema.toNullable())
+
+
+def _met(parties: DataFrame, nodes: Stored, meeting: Meeting, schema: StructType) -> DataFrame:
+    """The answers of each party's meeting with its node. One whose node is not among these passes unchanged."""
+
+    def answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, guests, hosts in zip(batch["node"], batch["guests"], batch["hosts"]):
+                answer = meeting(guests.values, hosts.values) if hosts.is_valid else {
+                    "guests": [guests],
+                    "radius": [0.0],
+                }
+                own = pa.repeat(node, len(next(iter(answer.values()))))
+                yield pa.record_batch({"node": own} | answer)
+
+    named_parties = parties.selectExpr("*", "xxhash64(guests[0].id) AS party")
+    if nodes.n_bytes > BROADCAST_BYTES.of(parties.sparkSession):
+        named_parties = materialize(named_parties)
+    joined = attach(named_parties, nodes, ["node"], "left", weight="size(guests)")
+    return joined.mapInArrow(answers, schema.toNullable())
+
+
+def _descended(parties: DataFrame, forks: Stored, choose: Callable[..., np.ndarray]) -> DataFrame:
+    """Divide each party among the children chosen for its guests; ``radius`` is a part's widest angle there."""
+
+    def divided(guests: pa.StructArray, children: pa.StructArray) -> dict:
+        cosines = np.clip(as_matrix(guests.field("vector")) @ as_matrix(children.field("vector")).T, -1, 1)
+        child, guest = np.nonzero(choose(guests, children, cosines).T)
+        entered, firsts = np.unique(child, return_index=True)
+        return {
+            "node": children.field("node").take(entered),
+            "guests": pa.ListArray.from_arrays(np.append(firsts, len(guest)), guests.take(guest)),
+            "radius": np.arccos(np.minimum.reduceat(cosines[guest, child], firsts)),
+        }
+
+    return _met(parties, forks, divided, parties.selectExpr("node", "guests", "0D AS radius").schema)
+
+
+def _nearest_pivot(guests: pa.StructArray, children: pa.StructArray, cosines: np.ndarray) -> np.ndarray:
+    """Ties are drawn by lot, so that vectors which no pivot tells apart are still divided evenly."""
+    lots = guests.field("lot").to_numpy()[:, None] ^ children.field("node").to_numpy()
+    tied = cosines >= cosines.max(axis=1, keepdims=True) - 10.0 ** -(_DECIMALS + 2)
+    return np.arange(len(children)) == (tied * scrambled(lots.view(np.uint64))).argmax(axis=1)[:, None]
+
+
+def _nearest_children(count: int, guests: pa.StructArray, children: pa.StructArray, cosines: np.ndarray) -> np.ndarray:
+    """The nearest child that is sure to hold enough neighbours, or else all; and the few nearest cells."""
+    large = children.field("size").to_numpy() > count
+    places = (-cosines).argsort(axis=1).argsort(axis=1)
+    sure = places == places[:, large].min(axis=1, keepdims=True) if large.any() else True
+    return sure | (places < _FIRST_CELLS) & children.field("is_cell").to_numpy(zero_copy_only=False)
+
+
+def _children_in_reach(guests: pa.StructArray, children: pa.StructArray, cosines: np.ndarray) -> np.ndarray:
+    pivots = as_matrix(children.field("vector"))
+    apart = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, _ANGLE_SLACK))[cosines.argmax(axis=1)]
+    to_plane = np.arcsin(np.minimum((cosines.max(axis=1, keepdims=True) - cosines) / apart, 1))
+    to_ball = np.arccos(cosines) - children.field("radius").to_numpy()
+    reach = np.arccos(np.clip(guests.field("least_cosine").to_numpy() - 10.0**-_DECIMALS, -1, 1))
+    return np.maximum(to_plane, to_ball) <= reach[:, None] + _ANGLE_SLACK
+
+
+def _best_in_cell(count: int, guests: pa.StructArray, members: pa.StructArray) -> dict:
+    """Members stand in the order of their ids. The cosines returned are summed anew, the same way in any party."""
+    asking, held = as_matrix(guests.field("vector")), as_matrix(members.field("vector"))
+    cosines = (asking @ held.T).round(_DECIMALS)
+    itself = pc.index_in(guests.field("id"), members.field("id")).fill_null(-1).to_numpy()
+    cosines[itself >= 0, itself[itself >= 0]] = -np.inf
+    last_best = np.partition(cosines, -min(count, len(held)), axis=1)[:, -min(count, len(held))]
+    least = np.maximum(last_best, guests.field("least_cosine").to_numpy() - 10.0 ** (1 - _DECIMALS))
+    rows, columns = np.nonzero(cosines >= least[:, None])
+    order = np.lexsort((columns, -cosines[rows, columns], rows))
+    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
+    rows, columns = rows[best], columns[best]
+    return {
+        "id": guests.field("id").take(rows),
+        "neighbour": members.field("id").take(columns),
+        "cosine": (asking[rows] * held[columns]).sum(axis=1).round(_DECIMALS) + 0.0,
+    }

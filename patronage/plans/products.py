@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 from patronage.functions.expressions import literal, lookup, named
 from patronage.models.embedding import Embedding, embed
 from patronage.operators import clusters, rfm, taste
-from patronage.operators.combine import attach, stack
+from patronage.operators.combine import attach, matching, small_table, stack
 from patronage.operators.graph import BASKET_LIMIT, Graph
-from patronage.operators.neighbours import nearest_neighbours
+from patronage.operators.neighbours import NeighbourIndex, build_index, nearest_neighbours
 from patronage.operators.significance import labeling_agreement
 from patronage.operators.walkforward import LONG_WINDOW, WINDOWS, Windows, observed_lines
 from patronage.plans.inputs import context_lines, labelled_customers, shop_lines
-from patronage.runtime import concurrently, materialize, store
+from patronage.runtime import Stored, concurrently, materialize, store
 from patronage.sources.outputs import OutputFolder
+from patronage.sources.tables import read_table
+
+PRODUCT_INDEX = "product_index"
+MOST_NEIGHBOURS = 20
+
+_INDEXED_PRODUCTS = f"{PRODUCT_INDEX}/products"
 
 
 def graph_lines(lines: DataFrame) -> DataFrame:
@@ -95,25 +101,55 @@ def product_neighbours(
     basket_limit: int | None = BASKET_LIMIT,
 ) -> DataFrame:
     """The most similar products of every embedded shop product, with their descriptions."""
+    products = materialize(_described_vectors(spark, data_dir, output_dir, basket_limit))
+    return _described_pairs(nearest_neighbours(products, count), store(products.drop("vector")))
 
-    def search() -> DataFrame:
-        embedded = product_embeddings(spark, data_dir, output_dir, basket_limit).where("exists(embedding, x -> x != 0)")
-        return nearest_neighbours(embedded.selectExpr("stock_code AS id", "embedding AS vector"), count)
 
-    described = graph_lines(shop_lines(spark, data_dir)).where("description IS NOT NULL")
-    first_uses = described.groupBy("stock_code", "description").agg(*named(since="min(invoice_date)"))
-    earliest = first_uses.groupBy("stock_code").agg(*named(text="min(struct(since, description)).description"))
-    pairs, texts = concurrently(spark, search, lambda: store(earliest))
-    for side in ("id", "neighbour"):
-        pairs = attach(pairs, texts._replace(rows=texts.rows.toDF(side, f"{side}_text")), [side], "left")
-    return pairs.selectExpr(
-        "id AS stock_code",
-        "neighbour_rank",
-        "coalesce(id_text, id) AS description",
-        "neighbour AS neighbour_code",
-        "coalesce(neighbour_text, neighbour) AS neighbour_description",
-        "cosine",
+def similar_product_lookup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 5
+) -> DataFrame:
+    """Look up the products most similar to those on the latest day's lines, first storing an index if none is."""
+    out = OutputFolder(spark, output_dir)
+    if not out.has(_INDEXED_PRODUCTS):
+        index_products(spark, data_dir, out.path)
+    lines = read_table(spark, data_dir, "invoice_lines")
+    last_day = lines.selectExpr("cast(cast(max(invoice_date) AS date) AS timestamp_ntz)").scalar()
+    return look_up_products(spark, out.path, lines.where(F.col("invoice_date") >= last_day), count)
+
+
+def index_products(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    most_neighbours: int = MOST_NEIGHBOURS,
+    basket_limit: int | None = BASKET_LIMIT,
+) -> DataFrame:
+    """Store the products' vectors and descriptions with a search index, which any later session can use."""
+    out = OutputFolder(spark, output_dir)
+    products = materialize(_described_vectors(spark, data_dir, out.path, basket_limit))
+    record = build_index(products, most_neighbours).save(out, PRODUCT_INDEX)
+    return out.write_table(_INDEXED_PRODUCTS, products.orderBy("id"), record)
+
+
+def look_up_products(
+    spark: SparkSession, store_dir: str, stock_codes: Sequence[str] | DataFrame, count: int = 5
+) -> DataFrame:
+    """The products most similar to the given ones, from the folder of a stored index alone.
+
+    The codes are a list, or the column ``stock_code`` of a table. Those that get no answer are published in that
+    folder.
+    """
+    out = OutputFolder(spark, store_dir)
+    products, index = out.read_table(_INDEXED_PRODUCTS), NeighbourIndex.load(
+        out, PRODUCT_INDEX, out.record(_INDEXED_PRODUCTS)
     )
+    if not isinstance(stock_codes, DataFrame):
+        stock_codes = small_table(spark, ({"stock_code": str(code)} for code in stock_codes), "stock_code string")
+    requested = materialize(stock_codes.selectExpr("stock_code AS id").distinct())
+    pairs = materialize(index.search(matching(products, requested, "id"), count))
+    out.write_csv(unanswered_products=requested.join(pairs, "id", "left_anti").toDF("stock_code"))
+    mentioned = matching(products.drop("vector"), pairs.selectExpr("explode(array(id, neighbour)) AS id"), "id")
+    return _described_pairs(pairs, store(mentioned))
 
 
 def customer_taste_profiles(
@@ -182,3 +218,26 @@ def clustered_customers(
         ),
     )
     return materialize(clusters.with_clusters(customers.join(profiles, "customer_id")))
+
+
+def _described_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None, basket_limit: int | None
+) -> DataFrame:
+    """The ``id``, non-zero ``vector`` and earliest ``description`` of the embedded products."""
+    described = graph_lines(shop_lines(spark, data_dir)).where("description IS NOT NULL")
+    first_uses = described.groupBy("stock_code", "description").agg(*named(since="min(invoice_date)"))
+    earliest = first_uses.groupBy("stock_code").agg(*named(text="min(struct(since, description)).description"))
+    embedded, texts = concurrently(
+        spark, lambda: product_embeddings(spark, data_dir, output_dir, basket_limit), lambda: store(earliest)
+    )
+    products = attach(embedded.where("exists(embedding, x -> x != 0)"), texts, ["stock_code"], "left")
+    return products.selectExpr("stock_code AS id", "embedding AS vector", "coalesce(text, stock_code) AS description")
+
+
+def _described_pairs(pairs: DataFrame, descriptions: Stored) -> DataFrame:
+    for side, text in (("id", "description"), ("neighbour", "neighbour_description")):
+        pairs = attach(pairs, descriptions._replace(rows=descriptions.rows.toDF(side, text)), [side])
+    renamed = pairs.withColumnsRenamed({"id": "stock_code", "neighbour": "neighbour_code"})
+    return renamed.select(
+        "stock_code", "neighbour_rank", "description", "neighbour_code", "neighbour_description", "cosine"
+    )

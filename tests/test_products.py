@@ -121,12 +121,12 @@ def test_neighbours_equal_brute_force(spark, set_limit, size, cell):
 
 def test_a_larger_vocabulary_visits_a_smaller_share_of_the_cells(spark, set_limit, monkeypatch):
     set_limit(CELL_VECTORS, 32)
-    counts, visits_of = [], neighbours._visits
+    counts, met = [], neighbours._met
 
-    def counted(*arguments):
-        visits = visits_of(*arguments)
-        counts.append(visits.count())
-        return visits
+    def counted(parties, nodes, meeting, schema):
+        if "cosine" in schema.names:
+            counts.append(parties.selectExpr("sum(size(guests))").first()[0])
+        return met(parties, nodes, meeting, schema)
 
     def share_visited(size):
         vectors = unit_rows(np.random.default_rng(5).normal(size=(size, 5)))
@@ -134,7 +134,7 @@ def test_a_larger_vocabulary_visits_a_smaller_share_of_the_cells(spark, set_limi
         nearest_neighbours(spark.createDataFrame(pd.DataFrame({"id": range(size), "vector": vectors.tolist()})))
         return sum(counts) / (size * size / 32)
 
-    monkeypatch.setattr(neighbours, "_visits", counted)
+    monkeypatch.setattr(neighbours, "_met", counted)
     assert share_visited(6400) < share_visited(800) / 4
 
 
