@@ -4,11 +4,12 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from patronage.runtime import Limit
 from patronage.sources.outputs import OutputFolder
-from patronage.sources.schemas import TABLES, ddl
+from patronage.sources.schemas import TABLES, Schema, ddl
 from patronage.sources.tables import MissingInput, is_as_declared, locate
 
 FILES_PER_BATCH = Limit("spark.patronage.filesPerBatch", 1000)
@@ -21,9 +22,21 @@ def arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise MissingInput(f"streams follow Parquet files, and {name}.parquet is missing from {data_dir}")
     if spark.read.schema(ddl(TABLES[name])).parquet(path).inputFiles() and not is_as_declared(spark, path, name):
         raise MissingInput(f"to be followed as a stream, {path} must have the columns {ddl(TABLES[name])}")
-    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", FILES_PER_BATCH.of(spark))
-    # Files are never too old either, and as a glob the path may name a folder of files or a single file.
-    return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{name}.{{parquet}}")
+    # As a glob, the path may name a folder of files or a single file.
+    return _follow(spark, f"{data_dir}/{name}.{{parquet}}", TABLES[name], maxFilesPerTrigger=FILES_PER_BATCH.of(spark))
+
+
+def changes_of(out: OutputFolder, name: str, aggregates: DataFrame) -> DataFrame:
+    """Log how a stream's aggregates change, each row with its ``batch_id``, and return that log as a stream.
+
+    This lets one keyed state feed another. After a replay, the log holds a batch's rows twice.
+    """
+
+    def log(changed: DataFrame, batch_id: int) -> None:
+        changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(f"{out.path}/{name}", "append")
+
+    on_changes(out, name, aggregates, log)
+    return _follow(out.spark, f"{out.path}/{{{name}}}", {**dict(aggregates.dtypes), "batch_id": "bigint"})
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
@@ -48,6 +61,11 @@ def on_changes(out: OutputFolder, name: str, aggregates: DataFrame, handle: Call
     _catch_up(out, name, aggregates.writeStream.outputMode("update").foreachBatch(handle))
 
 
+def _follow(spark: SparkSession, pattern: str, schema: Schema, **options: int) -> DataFrame:
+    """No file is ever too old to be picked up."""
+    return spark.readStream.schema(ddl(schema)).options(maxFileAge="36500d", **options).parquet(pattern)
+
+
 def _catch_up(out: OutputFolder, name: str, writer: DataStreamWriter) -> None:
     """Process everything that arrived since the last run with this output folder, then stop."""
     query = writer.option("checkpointLocation", f"{out.path}/progress/{name}").trigger(availableNow=True).start()

@@ -1,35 +1,61 @@
 """Streaming jobs on the loyalty programme; like the shop's, they catch up and can be resumed."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from patronage.operators import loyalty, uplift
-from patronage.runtime import materialize
+from patronage.functions.expressions import array_sum, cents, computed_once, named
+from patronage.operators import uplift
 from patronage.sources.outputs import OutputFolder
-from patronage.streaming.arrivals import arriving, on_changes
+from patronage.streaming.arrivals import arriving, changes_of, on_changes
 from patronage.streaming.upserts import UpsertTable
 
+# A client's receipts are divided among at most this many keys, so that even a house card's state stays small.
+SHARES_PER_CLIENT = 1 << 16
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+# Times are microseconds from the epoch; a share without any has this as its first, and the negative as its last.
+_NEVER = 2**62
+_SHARE = np.dtype(
+    [(name, "i8") for name in ("share", "batch_id", "n_transactions", "n_product_lines", "first_time", "last_time")]
+    + [("amount", "f8"), ("total_quantity", "f8")]
+)
+_ROLL_UP = {
+    "n_transactions": np.sum,
+    "amount": np.sum,
+    "n_product_lines": np.sum,
+    "total_quantity": np.sum,
+    "first_time": np.min,
+    "last_time": np.max,
+}
+
 
 def stream_basket_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each card holder's purchase history current from receipt lines that arrive in pieces.
 
-    A late line can raise a receipt's amount or move its time back, so a changed client is summed anew from their
-    stored receipts.
+    A late line can raise a receipt's amount or move its time back, so totals alone cannot be carried forward. There are
+    two levels of keyed state instead: each share of a client's receipts keeps those receipts, and the client keeps the
+    latest totals of each share. A batch looks up only the shares and clients that it changes, and reads no table.
     """
     out = OutputFolder(spark, output_dir)
-    key = ["client_id", "transaction_id"]
-    totals = loyalty.receipts(arriving(spark, data_dir, "loyalty_purchases")).select(
-        *key, "receipt_time", "purchase_sum", "total_quantity", "n_lines"
+    shares = changes_of(out, "receipt_shares", _share_totals(arriving(spark, data_dir, "loyalty_purchases")))
+    columns = shares.select("client_id", *_ROLL_UP).schema
+    totals = shares.groupBy("client_id").applyInPandasWithState(
+        _client_totals, columns, "shares binary", "update", GroupStateTimeout.NoTimeout
     )
-    receipts = UpsertTable(out, "streamed_receipts", key, dict(totals.dtypes))
-    histories = UpsertTable(out, "basket_history", ["client_id"], dict(loyalty.purchase_history(totals).dtypes))
-
-    def revise_histories(changed: DataFrame, batch_id: int) -> None:
-        changed = materialize(changed)
-        receipts.upsert(changed, batch_id)
-        histories.upsert(loyalty.purchase_history(receipts.read(matching=changed)), batch_id)
-
-    on_changes(out, histories.name, totals, revise_histories)
-    return histories.read()
+    histories = totals.select(
+        "client_id",
+        "n_transactions",
+        *named(total_purchase_sum=cents("amount"), n_product_lines="n_product_lines", total_quantity="total_quantity"),
+        *named(first_receipt=_as_time(f"nullif(first_time, {_NEVER})")),
+        *named(last_receipt=_as_time(f"nullif(last_time, {-_NEVER})")),
+    )
+    table = UpsertTable(out, "basket_history", ["client_id"], dict(histories.dtypes))
+    on_changes(out, table.name, histories, table.upsert)
+    return table.read()
 
 
 def stream_campaign_response(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,3 +70,50 @@ def stream_campaign_response(spark: SparkSession, data_dir: str, output_dir: str
 
     on_changes(out, arms.name, counts, publish)
     return uplift.arm_rates(arms.read())
+
+
+def _share_totals(lines: DataFrame) -> DataFrame:
+    """The state of a share is the distinct amounts and times that the lines of its receipts have shown."""
+    time = f"coalesce(timestampdiff(MICROSECOND, {_EPOCH}, transaction_datetime), {_NEVER})"
+    shares = lines.groupBy("client_id", *named(share=f"pmod(xxhash64(transaction_id), {SHARES_PER_CLIENT})")).agg(
+        *named(
+            seen=f"collect_set(struct(transaction_id AS id, {time} AS time, purchase_sum AS amount))",
+            n_product_lines="count(*)",
+            total_quantity="coalesce(sum(product_quantity), 0D)",
+        )
+    )
+    ordered = computed_once(
+        by_time="sort_array(seen)", by_amount="sort_array(transform(seen, x -> struct(x.id, x.amount)), false)"
+    )
+
+    def per_receipt(order: str) -> str:
+        return f"filter({order}, (x, at) -> at = 0 OR NOT x.id <=> {order}[at - 1].id)"
+
+    times = f"{per_receipt('by_time')}.time"
+    return shares.select("*", ordered).select(
+        *("client_id", "share", "n_product_lines", "total_quantity"),
+        *named(
+            n_transactions=f"bigint(size({times}))",
+            amount=array_sum(per_receipt("by_amount"), "coalesce(x.amount, 0D)"),
+            first_time=f"array_min({times})",
+            last_time=f"coalesce(array_max(array_remove({times}, {_NEVER})), {-_NEVER})",
+        ),
+    )
+
+
+def _client_totals(key: tuple, changes: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Of each share the totals from the latest batch count, in whatever order and however often they arrive."""
+    shares = np.frombuffer(state.get[0] if state.exists else b"", _SHARE)
+    for changed in changes:
+        arrived = np.empty(len(changed), _SHARE)
+        for name in _SHARE.names:
+            arrived[name] = changed[name].to_numpy()
+        shares = np.concatenate([shares, arrived])
+        shares = shares[np.lexsort((-shares["batch_id"], shares["share"]))]
+        shares = shares[np.diff(shares["share"], prepend=-1) != 0]
+    state.update((shares.tobytes(),))
+    yield pd.DataFrame({"client_id": key} | {name: [combined(shares[name])] for name, combined in _ROLL_UP.items()})
+
+
+def _as_time(microseconds: str) -> str:
+    return f"timestampadd(MICROSECOND, {microseconds}, {_EPOCH})"

@@ -4,7 +4,7 @@ Each call catches up with the files that have arrived and returns the stored res
 ``output_dir``, it resumes where it stopped, without losing or doubling a line.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from patronage.streaming.arrivals import append_to, arriving, first_sightings, o
 from patronage.streaming.upserts import UpsertTable
 
 _LAST_PURCHASE = {"customer_id": "bigint", "last_purchase": "date"}
-_ALERT = {**_LAST_PURCHASE, "returned_on": "date"}
+_ALERT = {**_LAST_PURCHASE, "returned_on": "date", "is_open": "boolean"}
 
 
 def stream_clean_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,40 +72,37 @@ def stream_monthly_activity(spark: SparkSession, data_dir: str, output_dir: str
 def stream_churn_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert after over 90 silent days, close it on return, and withdraw it if a late line fills the gap.
 
-    A batch looks only at the customers it changes and at those whose 91st silent day it passes. To find the latter,
-    last purchases are also kept by date.
+    A batch replaces the alerts of the customers whom it changes, from their keyed state. Only the first batch of a new
+    day reads the stored last purchases, to find those whose 91st silent day has come.
     """
     out = OutputFolder(spark, output_dir)
-    by_customer = UpsertTable(out, "last_purchases", ["customer_id"], _LAST_PURCHASE)
-    by_date = UpsertTable(out, "last_purchase_dates", ["last_purchase", "customer_id"], _LAST_PURCHASE)
-    clock = UpsertTable(out, "latest_sales", ["last_purchase"], {"last_purchase": "date"})
-    alerts = UpsertTable(out, "churn_alerts", list(_LAST_PURCHASE), _ALERT)
+    purchases = UpsertTable(out, "last_purchases", ["customer_id"], _LAST_PURCHASE)
+    clock = UpsertTable(out, "latest_sales", ["shop"], {"shop": "int", "last_purchase": "date"})
+    alerts = UpsertTable(out, "churn_alerts", ["customer_id", "is_open"], _ALERT)
 
-    def today(before: int | None = None) -> date | None:
-        return clock.read(before).selectExpr("date_add(max(last_purchase), 1)").first()[0]
-
-    def record_purchases(latest: DataFrame, batch_id: int) -> None:
-        superseded = by_customer.read(batch_id, matching=latest).join(latest, by_date.key, "left_anti")
-        concurrently(
-            spark,
-            lambda: by_customer.upsert(latest, batch_id),
-            lambda: by_date.upsert(latest, batch_id, withdrawn=superseded),
-            lambda: clock.upsert(latest.agg(*named(last_purchase="max(last_purchase)")), batch_id),
-        )
+    def day_after(*sales: DataFrame) -> date | None:
+        return stack(sales).selectExpr("date_add(max(last_purchase), 1)").first()[0]
 
     def revise_alerts(changed: DataFrame, batch_id: int) -> None:
         changed = materialize(changed)
-        record_purchases(changed.selectExpr("customer_id", "array_max(days) AS last_purchase"), batch_id)
-        earlier, now = today(batch_id), today()
+        latest = changed.selectExpr("customer_id", "array_max(days) AS last_purchase")
+        earlier, today = day_after(clock.read(batch_id)), day_after(clock.read(batch_id), latest)
         silences = changed.selectExpr("customer_id", "days", "posexplode(days) AS (at, last_purchase)").selectExpr(
             *_LAST_PURCHASE, "get(days, at + 1) AS returned_on"
         )
-        if earlier and earlier < now:
-            first = literal(earlier - timedelta(rfm.CHURN_DAYS))
-            passed = spark.range((now - earlier).days).selectExpr(f"date_add({first}, int(id)) AS last_purchase")
-            silences = stack([silences, by_date.read(matching=passed)]).distinct()
-        due = materialize(silences.where(f"{_silent_days(now)} > {rfm.CHURN_DAYS}"))
-        alerts.upsert(due, batch_id, withdrawn=alerts.read(batch_id, changed).join(due, alerts.key, "left_anti"))
+        if earlier and earlier < today:
+            first, last = (f"date_sub({literal(day)}, {rfm.CHURN_DAYS})" for day in (earlier, today))
+            passing = purchases.read(batch_id).where(f"last_purchase >= {first} AND last_purchase < {last}")
+            silences = stack([silences, passing.join(changed, "customer_id", "left_anti")])
+        due = silences.where(f"{_silent_days(today)} > {rfm.CHURN_DAYS}").withColumn("is_open", F.isnull("returned_on"))
+        revised = changed.selectExpr("customer_id", "explode(array(true, false)) AS is_open")
+        last_sale = spark.range(1).selectExpr("0 AS shop", f"date_sub({literal(today)}, 1) AS last_purchase")
+        concurrently(
+            spark,
+            lambda: purchases.upsert(latest, batch_id),
+            lambda: clock.upsert(last_sale, batch_id),
+            lambda: alerts.upsert(due, batch_id, withdrawn=revised),
+        )
 
     # A customer's state is their purchase dates, so the calendar bounds it.
     days = named(days="sort_array(collect_set(cast(invoice_date AS date)))")
@@ -114,7 +111,7 @@ def stream_churn_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
         *_LAST_PURCHASE,
         f"date_add(last_purchase, {rfm.CHURN_DAYS + 1}) AS alert_date",
         "returned_on",
-        f"{_silent_days(today())} AS silent_days",
+        f"{_silent_days(day_after(clock.read()))} AS silent_days",
     )
 
 

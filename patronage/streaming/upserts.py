@@ -1,29 +1,25 @@
-"""A keyed Parquet table that a stream updates at a cost proportional to the buckets it touches."""
+"""A keyed Parquet table that a stream updates without reading it: a log-structured merge (O'Neil et al., 1996)."""
 
-import re
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+import bisect
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.operators.ordering import top_per_group
-from patronage.runtime import Limit, materialize
+from patronage.sources.files import size_of
 from patronage.sources.outputs import OutputFolder
-from patronage.sources.schemas import Schema, ddl
+from patronage.sources.schemas import Schema
 
-# This applies to new tables; a table keeps the number of buckets that it started with.
-BUCKETS = Limit("spark.patronage.upsertBuckets", 16)
-COMPACT_EVERY = 16
-
-_PART = re.compile(r".*/(?P<batch>\d+)/v\d+/part=(?P<bucket>\d+)-of-(?P<buckets>\d+)-(?P<kind>changes|whole)")
+# A run is merged with all newer ones unless it is more than this many times as large as they are together.
+_GROWTH = 2
 
 
 class UpsertTable:
-    """Rows are bucketed by their first key column. Each batch publishes its changes, and a key's newest row counts.
+    """Every batch, numbered from 0 without gaps, publishes one run. Of each key, the rows of the newest batch count.
 
-    A batch that is replayed after a failure replaces its first attempt. The 16th change to a bucket publishes that
-    whole bucket instead, so a read never merges more than 16 versions of a key.
+    A run holds its batch's changes, and now and then takes in the small runs before it. Runs thus grow geometrically
+    with their age: a row is rewritten, and a reader merges runs, only logarithmically often. Each run records which
+    others are still in force, so past batches are never listed. A replayed batch replaces its first attempt.
     """
 
     def __init__(self, out: OutputFolder, name: str, key: Sequence[str], schema: Schema):
@@ -33,52 +29,42 @@ class UpsertTable:
         self.schema = schema
 
     def upsert(self, changes: DataFrame, batch_id: int, withdrawn: DataFrame | None = None) -> None:
-        """Insert or replace the changed rows, and remove the keys of the ``withdrawn`` ones."""
+        """Replace all rows of the changed keys. The keys in ``withdrawn`` lose their earlier rows as well."""
         entries = changes.selectExpr(*self.schema, f"{batch_id}L AS _batch", "false AS _withdrawn")
         if withdrawn is not None:
-            entries = entries.union(withdrawn.selectExpr(*self.schema, f"{batch_id}L", "true"))
-        n_buckets, folders = self._layout(batch_id)
-        bucket = self._bucket(n_buckets)
-        full = {number for number, own in folders.items() if len(own) + 1 >= COMPACT_EVERY}
-        if full:
-            entries = materialize(entries)
-            full &= self._touched(entries, n_buckets)
-            earlier = self._newest(self._entries(folders[number] for number in full)).where("NOT _withdrawn")
-            entries = self._newest(entries.union(earlier))
-        kind = F.when(bucket.isin(list(full)), "whole").otherwise("changes")
-        parts = entries.withColumn("part", F.concat_ws("-", bucket, F.lit(f"of-{n_buckets}"), kind))
-        self.out.write_partitions(f"{self.name}/{batch_id}", parts.hint("rebalance", "part"), "part")
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it stood before a batch, or now; ``matching`` keeps the rows with its first key values."""
-        n_buckets, folders = self._layout(before)
-        if matching is None or not folders:
-            entries = self._entries(folders.values())
-        else:
-            touched = self._entries(folders[number] for number in self._touched(matching, n_buckets))
-            entries = touched.join(matching.select(self.key[0]), self.key[0], "left_semi")
-        is_merged = all(len(own) <= 1 for own in folders.values())
-        return (entries if is_merged else self._newest(entries)).where("NOT _withdrawn").select(*self.schema)
-
-    def _layout(self, before: int | None) -> tuple[int, dict[int, list[str]]]:
-        """The number of buckets, and for each the folders written since it was last published whole."""
-        parts = sorted(map(_PART.fullmatch, self.out.parts_below(self.name)), key=lambda part: int(part["batch"]))
-        folders = defaultdict(list)
-        for part in parts:
-            if before is None or int(part["batch"]) < before:
-                number = int(part["bucket"])
-                folders[number] = [part[0]] if part["kind"] == "whole" else [*folders[number], part[0]]
-        return int(parts[0]["buckets"]) if parts else BUCKETS.of(self.out.spark), folders
-
-    def _bucket(self, n_buckets: int):
-        return F.expr(f"pmod(xxhash64(cast({self.key[0]} AS {self.schema[self.key[0]]})), {n_buckets})")
-
-    def _touched(self, rows: DataFrame, n_buckets: int) -> set[int]:
-        return {number for (number,) in rows.select(self._bucket(n_buckets)).distinct().collect()}
-
-    def _entries(self, buckets: Iterable[list[str]]) -> DataFrame:
-        reader = self.out.spark.read.schema(ddl({**self.schema, "_batch": "bigint", "_withdrawn": "boolean"}))
-        return reader.parquet(*(folder for folders in buckets for folder in folders))
+            marks = withdrawn.selectExpr(*self.key, f"{batch_id}L AS _batch", "true AS _withdrawn")
+            entries = entries.unionByName(marks, allowMissingColumns=True)
+        runs = self._runs(batch_id)
+        sizes = [size_of(self.out.spark, self.out.current(f"{self.name}/{run}")) for run in runs]
+        first = next((at for at, size in enumerate(sizes) if size <= _GROWTH * sum(sizes[at + 1 :])), len(runs))
+        if first < len(runs):
+            merged = self._newest(entries.union(self._entries(runs[first:])))
+            entries = merged if first else merged.where("NOT _withdrawn")
+        self.out.write_table(f"{self.name}/{batch_id}", entries, {"runs": [*runs[:first], batch_id]})
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stood before a batch, or now."""
+        runs = self._runs(self._n_batches() if before is None else before)
+        entries = self._entries(runs)
+        return (self._newest(entries) if len(runs) > 1 else entries).where("NOT _withdrawn").select(*self.schema)
+
+    def _runs(self, before: int) -> list[int]:
+        """The batches whose runs are in force, oldest first."""
+        return self.out.record(f"{self.name}/{before - 1}")["runs"] if before else []
+
+    def _n_batches(self) -> int:
+        def is_absent(batch_id: int) -> bool:
+            return not self.out.has(f"{self.name}/{batch_id}")
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, key=is_absent)
+
+    def _entries(self, runs: Sequence[int]) -> DataFrame:
+        columns = {**self.schema, "_batch": "bigint", "_withdrawn": "boolean"}
+        return self.out.read_tables((f"{self.name}/{run}" for run in runs), columns)
 
     def _newest(self, entries: DataFrame) -> DataFrame:
-        return top_per_group(entries, self.key, [F.desc("_batch")], 1, "_age").drop("_age")
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
+        return entries.withColumn("_age", age).where("_age = 1").drop("_age")

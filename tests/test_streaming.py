@@ -1,12 +1,16 @@
+from datetime import datetime
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from patronage.plans.sql import statement
+from patronage.runtime import Limit
 from patronage.sources.outputs import OutputFolder
 from patronage.sources.tables import MissingInput
-from patronage.streaming import loyalty, shop, upserts
+from patronage.streaming import loyalty, shop
 from patronage.streaming.arrivals import FILES_PER_BATCH
 from patronage.streaming.upserts import UpsertTable
 from tests.support import assert_matches_sql, deliver, order_line, run_together
@@ -57,9 +61,7 @@ def test_alerts_are_raised_closed_and_withdrawn_even_across_a_crash(spark, tmp_p
     assert alerts_after() == [(1, "2011-04-11", 100)]
 
 
-def test_upserts_keep_the_newest_row_across_compactions(spark, tmp_path, monkeypatch, set_limit):
-    monkeypatch.setattr(upserts, "COMPACT_EVERY", 2)
-    set_limit(upserts.BUCKETS, 2)
+def test_upserts_keep_the_newest_row_across_compactions(spark, tmp_path):
     table = UpsertTable(OutputFolder(spark, tmp_path), "numbers", ["id"], {"id": "bigint", "batch": "int"})
 
     def rows(batch, start, end):
@@ -72,18 +74,63 @@ def test_upserts_keep_the_newest_row_across_compactions(spark, tmp_path, monkeyp
     assert dict(table.read(before=2).collect()) == {1: 0, 2: 1, 3: 1, 4: 1}
 
 
-def test_a_batch_of_one_key_reads_and_compacts_only_its_bucket(spark, tmp_path, monkeypatch, set_limit):
-    monkeypatch.setattr(upserts, "COMPACT_EVERY", 2)
+def test_small_batches_are_merged_with_each_other_and_never_with_a_large_table(spark, tmp_path):
     table = UpsertTable(OutputFolder(spark, tmp_path), "numbers", ["id"], {"id": "bigint"})
-    table.upsert(spark.range(1600), 0)
-    set_limit(upserts.BUCKETS, 5)
-    one = spark.range(7, 8)
-    (file,) = table.read(matching=one).inputFiles()
-    assert table.read(matching=one).collect() == one.collect() and spark.read.parquet(file).count() < 150
-
-    table.upsert(one.limit(0), 1, withdrawn=one)
-    (compacted,) = (tmp_path / "numbers" / "1").glob("*/part=*")
-    assert compacted.name.endswith("-of-16-whole") and table.read().count() == 1599
+    table.upsert(spark.range(100_000), 0)
+    for batch in range(1, 12):
+        table.upsert(spark.range(-batch, 1 - batch, 1, 1), batch, withdrawn=spark.range(batch, batch + 1, 1, 1))
+    written = [pq.read_table(tmp_path / f"numbers/{batch}/v000001").num_rows for batch in range(1, 12)]
+    assert min(written[2:]) == 2 and max(written) <= 22 and len(
+        {file.split("/")[-3] for file in table.read().inputFiles()}
+    ) <= 4
+    assert tuple(
+        table.read().selectExpr("count(*)", "min(id)", "count_if(id BETWEEN 1 AND 11)").first()
+    ) == (100_000, -11, 0)
+
+
+def receipt_line(client, receipt, day=None, amount=None) -> dict:
+    when = day and datetime(2021, 3, day)
+    return {"client_id": str(client), "transaction_id": receipt, "transaction_datetime": when, "purchase_sum": amount}
+
+
+def test_after_a_restart_a_batch_reads_only_the_state_of_its_clients(spark, tmp_path, set_limit, monkeypatch):
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    set_limit(Limit("spark.sql.streaming.stateStore.providerClass", 0), provider)
+    folder = deliver(tmp_path, "loyalty_purchases", [receipt_line(client, "a", 1, 1.0) for client in range(12_000)])
+    loyalty.stream_basket_history(spark, folder, tmp_path / "out")
+
+    operators, stop = [], StreamingQuery.stop
+
+    def noting_state(query):
+        operators.extend(operator for progress in query.recentProgress for operator in progress.stateOperators)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", noting_state)
+    deliver(tmp_path, "loyalty_purchases", [receipt_line(client, "b", 2, 2.0) for client in range(1000)])
+    histories = loyalty.stream_basket_history(spark, folder, tmp_path / "out")
+    assert [(operator.numRowsUpdated, operator.numRowsTotal) for operator in operators] == [
+        (1000, 13_000),
+        (1000, 12_000),
+    ]
+    assert all(operator.customMetrics["rocksdbGetCount"] <= 4000 for operator in operators)
+    assert pq.read_table(tmp_path / "out/basket_history/1/v000001").num_rows == 1000
+    assert dict(histories.groupBy("total_purchase_sum").count().collect()) == {1: 11_000, 3: 1000}
+
+
+def test_late_lines_correct_receipts_that_share_their_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loyalty, "SHARES_PER_CLIENT", 2)
+
+    def history_after(*lines):
+        folder = deliver(tmp_path, "loyalty_purchases", [receipt_line(1, *line) for line in lines])
+        return [
+            (*row[1:4], *(time and time.day for time in row[5:]))
+            for row in loyalty.stream_basket_history(spark, folder, tmp_path / "out").collect()
+        ]
+
+    assert history_after() == []
+    assert history_after(("a",), ("a",)) == [(1, 0, 2, None, None)]
+    assert history_after(("a", 9, -5.0), ("b", 5, 1.0), ("c", 7, 2.0), ("d", None, 4.0)) == [(4, 2, 6, 5, 9)]
+    assert history_after(("a", 3, 8.0), ("c", 8, 1.5)) == [(4, 15, 8, 3, 7)]
 
 
 def test_a_table_that_cannot_be_followed_is_refused(spark, tmp_path):
