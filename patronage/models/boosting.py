@@ -23,8 +23,8 @@ from patronage.models.trees import NODE, Growth, NodeRows, Rules, Splits, leaf_v
 
 # A model as one row of plain numbers, which any later session can read.
 MODEL_COLUMNS = (
-    "features array<string>, start double,"
-    " trees array<array<struct<feature: int, threshold: double, child: int, value: double, n_rows: bigint, depth: int>>>"
+    "features array<string>, start double, trees array<array<"
+    "struct<feature: int, threshold: double, child: int, value: double, n_rows: bigint, depth: int>>>"
 )
 
 

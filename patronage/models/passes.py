@@ -1,7 +1,7 @@
 """Fitting many tree models over shared blocks of rows.
 
-A fit is a generator. It yields a ``Step``, is sent that step's sums over all blocks of its group, and in the end returns
-its model. There are two plans, which give the same models because the sums are exact:
+A fit is a generator. It yields a ``Step``, is sent that step's sums over all blocks of its group, and in the end
+returns its model. There are two plans, which give the same models because the sums are exact:
 
 * A group of several blocks takes one Spark pass per step, shared by a bounded number of its fits. What a fit knows
   about each row stays in the blocks, so a pass ships only the step.

@@ -51,7 +51,7 @@ class Rules(NamedTuple):
 
 
 class Splits(NamedTuple):
-    """The splits of one level. Nodes are numbered within their level, and split ``i`` leads to ``2i`` and ``2i + 1``."""
+    """A level's splits. Nodes are numbered within their level, and split ``i`` leads to ``2i`` and ``2i + 1``."""
 
     width: int
     nodes: np.ndarray
@@ -60,7 +60,7 @@ class Splits(NamedTuple):
 
 
 class Probe(NamedTuple):
-    """Histograms wanted from a level of ``width`` nodes. Per node and feature, bins of ``2 ** shift`` codes from ``low``."""
+    """Histograms wanted from a level of ``width`` nodes, with bins of ``2 ** shift`` codes from ``low``."""
 
     width: int
     nodes: np.ndarray
@@ -91,7 +91,7 @@ class Growth:
         self._ask_for(np.arange(1))
 
     def split(self, measured: Sequence[np.ndarray]) -> Splits | None:
-        """Take in the answers to ``probes``. Returns the level's splits and sets new probes, unless the tree is done."""
+        """Take in the answers to ``probes``. Unless the tree is done, returns new splits and sets new probes."""
         rules, histograms = self._rules, self._completed(*measured)
         below = histograms.cumsum(axis=-1)
         totals = below[:, :, 0, -1]
@@ -272,7 +272,8 @@ def _divided(counts: np.ndarray, edge: np.ndarray, low: np.ndarray, high: np.nda
     Where no row lies between the sides, the middle of the gap is the best guess for unseen rows.
     """
     shift, n_left = _shifts(low, high, counts.shape[1]), np.take_along_axis(counts, edge[:, None], axis=1)
-    bins = (counts == 0).sum(axis=1), edge + 1, (counts <= n_left).sum(axis=1), (counts < counts[:, -1:]).sum(axis=1) + 1
+    first, last = (counts == 0).sum(axis=1), (counts < counts[:, -1:]).sum(axis=1)
+    bins = first, edge + 1, (counts <= n_left).sum(axis=1), last + 1
     left_low, left_high, right_low, right_high = low + (np.array(bins) << shift)
     return (left_high + right_low) // 2 - 1, [(left_low, left_high), (right_low, np.minimum(right_high, high))]
 

@@ -66,7 +66,9 @@ def plain_booster(matrix, labels, settings, logistic=False):
 @pytest.fixture(scope="module")
 def small():
     random = np.random.default_rng(31)
-    matrix = np.column_stack([random.integers(0, 12, 300), random.poisson(1.5, 300) ** 3, random.integers(-9, 9, 300) / 7])
+    matrix = np.column_stack(
+        [random.integers(0, 12, 300), random.poisson(1.5, 300) ** 3, random.integers(-9, 9, 300) / 7]
+    )
     return matrix, np.sin(matrix[:, 0]) * (matrix[:, 1] > 1) + matrix[:, 2] ** 2 + random.normal(size=300)
 
 
@@ -187,26 +189,37 @@ def test_trials_are_reproducible_and_spread_over_every_range():
     trials = pd.DataFrame(search.trials().values())
     assert search.trials() == search.trials() != search._replace(seed=7).trials()
     for name, (low, high, _) in search.ranges.items():
-        assert low <= trials[name].min() < low + (high - low) / 10 and high - (high - low) / 5 < trials[name].max() <= high
+        assert low <= trials[name].min() < low + (high - low) / 10
+        assert high - (high - low) / 5 < trials[name].max() <= high
     assert sorted(np.log(trials.learning_rate / 0.01) // (np.log(20) / 20)) == list(range(20))
 
 
 @pytest.fixture(scope="module")
 def folded(spark, small):
-    return table_of(spark, *small).selectExpr("*", "1 AS shop", "customer_id AS draw_no", "customer_id < 40 AS held_back")
+    return table_of(spark, *small).selectExpr(
+        "*", "1 AS shop", "customer_id AS draw_no", "customer_id < 40 AS held_back"
+    )
 
 
 def test_a_published_trial_gives_its_errors_when_trained_again_by_a_plain_booster(folded, small):
     ranges = {"learning_rate": tuning.Range(0.05, 0.5, logarithmic=True), "max_leaves": tuning.Range(3, 6)}
-    search = tuning.Search(ranges, 3, {"max_trees": 3, "max_depth": None, "feature_share": 1.0, "min_leaf_rows": 30}, {})
+    search = tuning.Search(
+        ranges, 3, {"max_trees": 3, "max_depth": None, "feature_share": 1.0, "min_leaf_rows": 30}, {}
+    )
     _, records = tuning.fit_tuned(folded, "shop", {"only": Target("ac", "y", LeastSquares())}, search)
     matrix, labels, unseen = small[0][:, ::2], small[1], np.arange(300) % 3 == 1
     for record in records:
-        settings = Settings(**{name: record[name] for name in Settings._fields} | {"max_trees": record["fold_trees"][1]})
+        settings = Settings(
+            **{name: record[name] for name in Settings._fields} | {"max_trees": record["fold_trees"][1]}
+        )
         again = boosted(folded.where("customer_id % 3 != 1"), "ac", again=settings)["again"]
-        assert again(matrix[~unseen]) == pytest.approx(plain_booster(matrix[~unseen], labels[~unseen], settings), abs=1e-6)
+        assert again(matrix[~unseen]) == pytest.approx(
+            plain_booster(matrix[~unseen], labels[~unseen], settings), abs=1e-6
+        )
         assert record["fold_scores"][1] == pytest.approx(np.abs(again(matrix) - labels)[unseen].mean())
-    assert [record["best"] for record in records] == [record == min(records, key=lambda r: r["cv_score"]) for record in records]
+    assert [record["best"] for record in records] == [
+        record == min(records, key=lambda r: r["cv_score"]) for record in records
+    ]
 
 
 def test_successive_halving_gives_larger_budgets_to_the_better_trials(folded):
