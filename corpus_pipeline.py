@@ -8,6 +8,7 @@ empty table gives an empty table. Further columns decide nothing, whatever their
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from patronage.llm import decontamination, jaccard, queries, secret_scan, toxicity
 from patronage.llm.tables import read
@@ -77,10 +78,13 @@ def _enclosed(docs: DataFrame) -> DataFrame:
 
 
 def _with_text(enclosed: DataFrame, new_text: str) -> DataFrame:
-    """The enclosed rows with another text; where that differs, ``n_chars`` is counted again."""
+    """The enclosed rows with another text; where that differs, a numeric ``n_chars`` is counted again.
+
+    A count that its type cannot hold is null.
+    """
     document, fields = F.col("document").withField("text", F.col(new_text)), enclosed.schema["document"].dataType
-    if "n_chars" in fields.names:
-        counted = F.length(new_text).cast(fields["n_chars"].dataType)
+    if "n_chars" in fields.names and isinstance(fields["n_chars"].dataType, NumericType):
+        counted = F.length(new_text).try_cast(fields["n_chars"].dataType)
         n_chars = F.when(F.col(new_text) != F.col("text"), counted).otherwise(F.col("document.n_chars"))
         document = document.withField("n_chars", n_chars)
     return enclosed.select(document.alias("document")).select("document.*")
