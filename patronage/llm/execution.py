@@ -99,6 +99,16 @@ def enumerate_runs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(len(owner)) - offsets_of(counts)[owner]
 
 
+def enumerate_runs_in_parts(counts: np.ndarray, size: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``enumerate_runs`` for ``size`` elements at a time, however long a single run is."""
+    offsets = offsets_of(counts)
+    for start in range(0, offsets[-1], size):
+        stop = min(start + size, offsets[-1])
+        first, last = np.searchsorted(offsets, [start, stop - 1], "right") - 1
+        owner = np.repeat(np.arange(first, last + 1), np.diff(offsets[first : last + 2].clip(start, stop)))
+        yield owner, np.arange(start, stop) - offsets[owner]
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

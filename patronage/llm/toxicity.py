@@ -1,12 +1,17 @@
 """Toxicity scores from a recurrent network that reads every document in overlapping windows of words.
 
-A word enters the network as the sum of the embeddings of the word itself and of its character n-grams, so unseen
-inflections and compounds are recognised. A document is as toxic as its worst window, in training as in scoring.
-Spark draws the sample, counts the vocabulary and scores the corpus; only the fit on the sample runs in one process.
+A word enters the network as the sum of the embeddings of the word itself and of its character n-grams. There is no
+vocabulary: every one of these features is hashed to a row of one table (Bojanowski et al., 2017), so all words are told
+apart, and unseen inflections and compounds are recognised. A document is as toxic as its worst window, in training as
+in scoring.
+
+Spark draws the sample, counts its features and scores the corpus; only the fit on the sample runs in one process. The
+counts give each row its first value, so that from the first step a toxic text's worst window is likely the right one.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -17,18 +22,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.draws import scrambled
 from patronage.functions.expressions import SEED, named
 from patronage.llm import recurrent
-from patronage.llm.execution import annotate, broadcast, column, enumerate_runs, offsets_of, settle, slices, text_of
-from patronage.llm.words import LOWER_AT_PUNCTUATION, split_words
+from patronage.llm.execution import (
+    annotate,
+    broadcast,
+    column,
+    enumerate_runs,
+    enumerate_runs_in_parts,
+    settle,
+    text_of,
+)
+from patronage.llm.words import LOWER_AT_PUNCTUATION, Words, split_words
+from patronage.models.histograms import merged_counts
 from patronage.operators.combine import small_table
 
 _GRAM_BYTES = (3, 4, 5)
 _WINDOWS_AT_ONCE = 512
 # Abuse tends to recur within a text, so repeats count as evidence, but only so often that no one text decides.
 _COUNTED_REPEATS = 6
-# Five standard deviations from chance, at about seven times the clean rate, and in several toxic texts.
-_IS_TELLING = "surprise >= 25 AND log_ratio > 2 AND toxic_texts >= 3"
+# A word of more bytes weighs no more than one of this many.
+_LONG_WORD = 24
 
 
 class Settings(NamedTuple):
@@ -36,8 +51,7 @@ class Settings(NamedTuple):
 
     examples_per_class: int = 3000
     bytes_per_class: int = 12 << 20
-    telling_features: int = 4096
-    common_words: int = 32
+    embedding_rows: int = 1 << 19
     window_words: int = 64
     window_stride: int = 48
     embedding_size: int = 8
@@ -45,70 +59,53 @@ class Settings(NamedTuple):
     steps: int = 300
     batch_per_class: int = 16
     learning_rate: float = 0.02
+    embedding_rate: float = 0.05
 
 
-class _Encoded(NamedTuple):
-    """Texts as runs of word numbers, and each word number as a run of features."""
+class _Windows(NamedTuple):
+    """Per window its text, and per step and window the number of a word and whether there is one."""
 
+    owner: np.ndarray
     words: np.ndarray
-    word_offsets: np.ndarray
-    features: np.ndarray
-    feature_offsets: np.ndarray
+    present: np.ndarray
 
+    def inputs(self, vectors: np.ndarray, some: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        present = self.present[:, some]
+        return (vectors.take(self.words[:, some], axis=0) * present[..., None]).mT, present
 
-class ToxicityModel(NamedTuple):
-    """Row 0 of the embedding stands for any word, and row ``i + 1`` for feature ``i`` of the vocabulary."""
 
-    vocabulary: pd.Index
+class ToxicityModel(NamedTuple):
     weights: recurrent.Weights
     settings: Settings
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        encoded = self.encode(texts)
-        owner, words, present = self.windows(encoded, np.arange(len(texts)))
-        worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, owner, self.logits(encoded, words, present))
+        numbers, distinct = _distinct_words(texts)
+        windows, worst = self.windows(numbers, distinct.offsets), np.full(len(texts), -np.inf)
+        np.maximum.at(worst, windows.owner, self.logits(windows, self.embed(distinct)))
         return recurrent.sigmoid(worst)
 
-    def encode(self, texts: pa.Array) -> _Encoded:
-        words, counts, features, sizes, n_distinct = [], [], [], [], 0
-        for rows in slices(texts):
-            numbers, n_words, owner, keys = _features(texts[rows])
-            known = self.vocabulary.get_indexer(keys) + 1
-            distinct = np.arange(numbers.max(initial=-1) + 1)
-            owner, known = np.append(distinct, owner[known > 0]), np.append(0 * distinct, known[known > 0])
-            words.append((numbers + n_distinct).astype(np.int32))
-            counts.append(n_words)
-            features.append(known[np.argsort(owner, kind="stable")].astype(np.int32))
-            sizes.append(np.bincount(owner))
-            n_distinct += len(distinct)
-        words, counts, features, sizes = map(np.concatenate, (words, counts, features, sizes))
-        return _Encoded(words, offsets_of(counts), features, offsets_of(sizes))
-
-    def windows(self, encoded: _Encoded, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Windows that cover these texts, the last ending with its text: owner, word numbers, which are present."""
+    def windows(self, numbers: np.ndarray, offsets: np.ndarray) -> _Windows:
+        """Windows that cover all texts, the last of each ending with its text."""
         size, stride = self.settings.window_words, self.settings.window_stride
-        first, stop = encoded.word_offsets[texts], encoded.word_offsets[texts + 1]
+        first, stop = offsets[:-1], offsets[1:]
         beyond = np.maximum(stop - first - size, 0)
         owner, place = enumerate_runs((stop > first) * (1 + -(-beyond // stride)))
         positions = first[owner] + np.minimum(place * stride, beyond[owner]) + np.arange(size)[:, None]
-        return owner, encoded.words[np.minimum(positions, stop[owner] - 1)], positions < stop[owner]
-
-    def embed(self, encoded: _Encoded, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A vector for each of a list of words, and the pairs of list position and feature that were summed."""
-        first = encoded.feature_offsets[words]
-        owner, place = enumerate_runs(encoded.feature_offsets[words + 1] - first)
-        features = encoded.features[first[owner] + place]
-        return _sum_by(owner, self.weights["embedding"][features], len(words)), owner, features
-
-    def logits(self, encoded: _Encoded, words: np.ndarray, present: np.ndarray) -> np.ndarray:
-        numbers, distinct = pd.factorize(words.ravel())
-        numbers, vectors = numbers.reshape(words.shape), self.embed(encoded, distinct)[0]
-        logits = np.empty(words.shape[1])
+        return _Windows(owner, numbers[np.minimum(positions, stop[owner] - 1)], positions < stop[owner])
+
+    def embed(self, words: Words) -> np.ndarray:
+        table = self.weights["embedding"]
+        vectors = np.zeros((len(words.starts), table.shape[1]), table.dtype)
+        for owner, rows in _features(words, len(table)):
+            firsts = np.flatnonzero(np.diff(owner, prepend=-1))
+            vectors[owner[firsts]] += np.add.reduceat(table.take(rows, axis=0), firsts)
+        return vectors * _damping(words)
+
+    def logits(self, windows: _Windows, vectors: np.ndarray) -> np.ndarray:
+        logits = np.empty(len(windows.owner))
         for start in range(0, len(logits), _WINDOWS_AT_ONCE):
             some = slice(start, start + _WINDOWS_AT_ONCE)
-            inputs = vectors.take(numbers[:, some], axis=0) * present[:, some, None]
-            logits[some] = recurrent.forward(self.weights, inputs.mT, present[:, some]).logits
+            logits[some] = recurrent.forward(self.weights, *windows.inputs(vectors, some)).logits
         return logits
 
 
@@ -130,16 +127,14 @@ def fit_toxicity(
     texts = docs.select(column(id_column), text, F.xxhash64(text)).toDF("id", "text", "key")
     marks = labels.select(column(id_column), column(label_column).cast("int")).toDF("id", "label")
     sample, (n_clean, n_toxic) = _sample(texts, marks.where("label IN (0, 1)"), settings)
-    vocabulary = _vocabulary(sample, settings)
-
-    random = np.random.default_rng(SEED)
+    random, shape = np.random.default_rng(SEED), (settings.embedding_rows, settings.embedding_size)
     weights = recurrent.initial_weights(settings.embedding_size, settings.hidden_size, random)
-    weights["embedding"] = random.normal(0, 0.01, (len(vocabulary) + 1, settings.embedding_size)).astype(np.float32)
-    weights["embedding"][1:, 0] = 0.1 * vocabulary["log_ratio"].to_numpy()
-    model = ToxicityModel(pd.Index(vocabulary["feature"].to_numpy()), weights, settings)
-    examples = sample.toArrow().sort_by("key")
+    weights["embedding"] = 0.005 * random.standard_normal(shape, np.float32)
+    leanings = _leanings(sample, settings.embedding_rows)
+    weights["embedding"][leanings["row"].to_numpy(), 0] += 0.1 * leanings["leaning"].to_numpy()
+    model, examples = ToxicityModel(weights, settings), sample.toArrow().sort_by("key")
     if len(pc.unique(examples["label"])) == 2:
-        _train(model, model.encode(examples["text"].combine_chunks()), examples["label"].to_numpy(), random)
+        _train(model, examples["text"].combine_chunks(), examples["label"].to_numpy(), random)
     else:
         weights["output"][:] = 0
     # Batches hold both labels equally often; this restores their odds among all labelled documents.
@@ -150,8 +145,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add ``score``, the chance from 0 to 1 that the text is toxic, in one pass without a shuffle.
 
-    Null and wordless texts score 0, long ones are read to their end, and repeated rows get equal scores. An empty
-    table gives an empty result.
+    Null and wordless texts score 0, long texts and words are read to their end, and repeated rows get equal scores. An
+    input column called ``score`` is replaced, and an empty table gives an empty result.
     """
     shared = broadcast(docs.sparkSession, model)
     return annotate(docs, "score double", lambda texts: {"score": shared.value.scores(texts)}, text_of(text_column))
@@ -173,77 +168,94 @@ def _sample(texts: DataFrame, marks: DataFrame, settings: Settings) -> tuple[Dat
     return settle(texts.drop("id").join(keys, "key").distinct()), [counts.get(label, 0) for label in (0, 1)]
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Word numbers, words per text, and pairs of word number and feature: negative for words, else character grams."""
+def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, Words]:
+    """A number for every word of the texts, and one occurrence of each number. The offsets stay those of the texts."""
     words = split_words(pc.utf8_lower(texts), LOWER_AT_PUNCTUATION)
     numbers, hashes = pd.factorize(words.hashes())
     example = np.empty(len(hashes), np.int64)
     example[numbers] = np.arange(len(numbers))
-    starts, ends = words.starts[example] - 1, words.ends[example] + 1
-    owners, keys = [np.arange(len(hashes))], [hashes | np.uint64(1 << 63)]
+    return numbers, _some(words, example)
+
+
+def _some(words: Words, chosen: np.ndarray) -> Words:
+    return words._replace(starts=words.starts[chosen], ends=words.ends[chosen])
+
+
+def _features(words: Words, n_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a word and a row of the table, in parts of bounded size. N-grams include the spaces around a word."""
+
+    def rows_of(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(33)).view(np.int64) * n_rows >> 31
+
+    yield np.arange(len(words.starts)), rows_of(words.hashes())
     for size in _GRAM_BYTES:
-        owner, place = enumerate_runs(np.maximum(ends - starts - size + 1, 0))
-        owners.append(owner)
-        keys.append(words.bytes_at(starts[owner] + place, size))
-    return numbers, words.counts, np.concatenate(owners), np.concatenate(keys).view(np.int64)
+        for owner, place in enumerate_runs_in_parts(np.maximum(words.ends - words.starts + 3 - size, 0), 1 << 15):
+            yield owner, rows_of(scrambled(words.bytes_at(words.starts[owner] - 1 + place, size)))
+
 
+def _damping(words: Words) -> np.ndarray:
+    return np.minimum(_LONG_WORD / (words.ends - words.starts), 1, dtype=np.float32)[:, None]
 
-def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each feature occurs under each label, and in how many toxic texts."""
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-        numbers, n_words, owner, keys = _features(part["text"])
-        features, distinct = pd.factorize(keys)
-        of_word = pa.LargeListArray.from_arrays(offsets_of(np.bincount(owner)), features[owner.argsort(kind="stable")])
-        counts, toxic_texts = np.zeros((2, len(distinct)), np.int64), np.zeros(len(distinct), np.int64)
-        for label, words in zip(part["label"].to_pylist(), np.split(numbers, offsets_of(n_words)[1:-1])):
-            present, repeats = np.unique(of_word.take(words).values.to_numpy(), return_counts=True)
-            counts[label, present] += np.minimum(repeats, _COUNTED_REPEATS)
-            toxic_texts[present] += label
-        yield pa.record_batch([distinct, *counts, toxic_texts], ["feature", "clean", "toxic", "toxic_texts"])
 
+def _feature_counts(n_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each row is used under each label, and in how many toxic texts."""
+    counts = np.zeros((3, n_rows), np.int64)
+    for batch in batches:
+        for place, label in enumerate(batch["label"].to_pylist()):
+            words = split_words(pc.utf8_lower(batch["text"][place : place + 1]), LOWER_AT_PUNCTUATION)
+            used = np.zeros(0, np.int64), np.zeros(0)
+            for _, rows in _features(words, n_rows):
+                used = merged_counts(used, np.unique(rows, return_counts=True))
+            counts[label, used[0]] += np.minimum(used[1], _COUNTED_REPEATS).astype(np.int64)
+            counts[2, used[0]] += label
+    rows = np.flatnonzero(counts.any(axis=0))
+    yield pa.record_batch([rows, *counts[:, rows]], ["row", "clean", "toxic", "toxic_texts"])
 
-def _vocabulary(sample: DataFrame, settings: Settings) -> pa.Table:
-    """The features most typical of toxic examples, with their log ratio of rates, and the commonest words.
+
+def _leanings(sample: DataFrame, n_rows: int) -> pa.Table:
+    """The log ratio of a row's rates in toxic and in clean examples, weighed by the odds that it is no accident.
 
     Rates are taken per counted feature and not per text, so that a label does not stand out by its longer texts.
     """
-    counted = sample.mapInArrow(_feature_counts, "feature bigint, clean bigint, toxic bigint, toxic_texts bigint")
-    counts = settle(counted.groupBy("feature").agg(*(F.sum(name).alias(name) for name in counted.columns[1:])))
+    counted = sample.mapInArrow(partial(_feature_counts, n_rows), "row long, clean long, toxic long, toxic_texts long")
+    counts = settle(counted.groupBy("row").agg(*(F.sum(name).alias(name) for name in counted.columns[1:])))
     share = counts.selectExpr("(nvl(sum(toxic), 0) + 0.5D) / (nvl(sum(clean + toxic), 0) + 1)").first()[0]
     rated = counts.select(
-        "feature",
+        "row",
         *named(
             total="clean + toxic",
-            surprise=f"2 * toxic * ln(greatest(toxic, 1) / total / {share}D)"
-            f" + 2 * clean * ln(greatest(clean, 1) / total / {1 - share}D)",
+            evidence=f"toxic * ln(greatest(toxic, 1) / total / {share}D)"
+            f" + clean * ln(greatest(clean, 1) / total / {1 - share}D)",
             log_ratio=f"ln((toxic / {share}D + 1) / (clean / {1 - share}D + 1))",
+            spread="1 - pow(2, -pow(toxic_texts / 2, 4))",
+            leaning=f"float(log_ratio * spread / (1 + {n_rows} * exp(-evidence)) / (1 + exp(8 - 4 * log_ratio)))",
         ),
     )
-    telling = rated.where(_IS_TELLING).orderBy(F.desc("surprise"), "feature").limit(settings.telling_features)
-    common = rated.where(f"feature < 0 AND NOT ({_IS_TELLING})").orderBy(F.desc("total"), "feature")
-    neutral = common.limit(settings.common_words).withColumn("log_ratio", F.lit(0.0))
-    return telling.union(neutral).toArrow().sort_by("feature")
+    return rated.selectExpr("int(row) AS row", "leaning").toArrow()
+
 
+def _train(model: ToxicityModel, texts: pa.Array, labels: np.ndarray, random: np.random.Generator) -> None:
+    """Minimise the cross-entropy of each document's worst window, at a linearly falling rate.
 
-def _train(model: ToxicityModel, encoded: _Encoded, labels: np.ndarray, random: np.random.Generator) -> None:
-    """Minimise the cross-entropy of each document's worst window, at a linearly falling rate."""
-    settings, optimiser = model.settings, recurrent.Adam(model.weights)
+    The table takes plain gradient steps. Adam's would be as long for a word seen once as for one seen often.
+    """
+    settings, table = model.settings, model.weights["embedding"]
+    optimiser = recurrent.Adam({name: values for name, values in model.weights.items() if values is not table})
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     for step in range(settings.steps):
         batch = np.concatenate([random.choice(members, settings.batch_per_class) for members in classes])
-        owner, words, present = model.windows(encoded, batch)
-        worst = pd.Series(model.logits(encoded, words, present)).groupby(owner).idxmax().to_numpy()
-        words, present = words[:, worst], present[:, worst]
-
-        vectors, position, features = model.embed(encoded, words.ravel())
-        inputs = vectors.reshape(*words.shape, -1) * present[..., None]
-        trace = recurrent.forward(model.weights, inputs.mT, present, training=True)
-        errors = (recurrent.sigmoid(trace.logits) - labels[batch[owner[worst]]]).astype(np.float32)
+        numbers, distinct = _distinct_words(texts.take(batch))
+        windows, vectors = model.windows(numbers, distinct.offsets), model.embed(distinct)
+        worst = pd.Series(model.logits(windows, vectors)).groupby(windows.owner).idxmax().to_numpy()
+
+        inputs, present = windows.inputs(vectors, worst)
+        trace = recurrent.forward(model.weights, inputs, present, training=True)
+        errors = (recurrent.sigmoid(trace.logits) - labels[batch[windows.owner[worst]]]).astype(np.float32)
         gradients, d_inputs = recurrent.backward(model.weights, trace, errors / len(batch))
-        d_vectors = (d_inputs.mT * present[..., None]).reshape(vectors.shape)
-        gradients["embedding"] = _sum_by(features, d_vectors[position], len(model.weights["embedding"]))
         optimiser.step(gradients, settings.learning_rate * (1 - step / settings.steps))
-
-
-def _sum_by(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, values, n_groups) for values in rows.T]).astype(np.float32)
+        read = _some(distinct, windows.words[:, worst][present])
+        moves = d_inputs.mT[present] * _damping(read) * np.float32(
+            settings.embedding_rate * (1 - step / settings.steps)
+        )
+        for owner, rows in _features(read, len(table)):
+            np.subtract.at(table, rows, moves[owner])

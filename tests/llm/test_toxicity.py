@@ -1,13 +1,16 @@
 """The insults here are nonsense words made up for the tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from patronage.llm import recurrent
 from patronage.llm.toxicity import Settings, fit_toxicity, score_toxicity
+from patronage.llm.words import LOWER_AT_PUNCTUATION, split_words
 from tests.llm.support import plan_of, prose, records, table
 
 LABELS = "doc_id bigint, toxic int"
@@ -57,6 +60,50 @@ def test_every_word_is_read_and_unseen_forms_are_recognised(spark, model):
     assert scores(spark, model, []) == []
 
 
+def vector_of(model, word):
+    return model.embed(split_words(pa.array([word]), LOWER_AT_PUNCTUATION))[0]
+
+
+def plain_score(model, words):
+    """One window, direction and word at a time."""
+    weights, size, logits = model.weights, model.settings.window_words, []
+    last = max(len(words) - size, 0)
+    for start in [*range(0, last, model.settings.window_stride), last]:
+        vectors = [vector_of(model, word) for word in words[start : start + size]]
+        padded, states = vectors + [0 * vectors[0]] * (size - len(vectors)), ([], [])
+        for way, sequence in enumerate((padded, padded[::-1])):
+            state = np.zeros(model.settings.hidden_size)
+            for vector in sequence:
+                driven = np.split(weights["input"][way] @ vector + weights["bias"][way, :, 0], 3)
+                recalled = np.split(weights["recurrent"][way] @ state, 3)
+                update, reset = (1 / (1 + np.exp(-driven[gate] - recalled[gate])) for gate in (0, 1))
+                state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
+                states[way].append(state)
+        outputs = np.hstack([states[0], states[1][::-1]])[: len(vectors)]
+        pooled = np.average(outputs, axis=0, weights=np.exp(outputs @ weights["attention"]))
+        logits.append(weights["output"] @ pooled + weights["offset"][0])
+    return 1 / (1 + np.exp(-max(logits)))
+
+
+def test_scores_equal_a_plain_pass_over_every_window(spark, model):
+    draw = random.Random(6)
+    texts = [document(draw, toxic=number % 2) for number in range(6)] + [
+        " ".join(prose(draw, n)) for n in (1, 64, 65, 112)
+    ]
+    assert scores(spark, model, texts) == pytest.approx([plain_score(model, text.split()) for text in texts], rel=1e-3)
+
+
+def test_all_words_are_told_apart_and_a_huge_one_needs_little_memory(model):
+    words = set(prose(random.Random(7), 3000, 10**6))
+    assert len({vector_of(model, word).tobytes() for word in words}) == len(words)
+    huge = pa.array([random.Random(8).randbytes(5_000_000).hex()])
+    tracemalloc.start()
+    (score,) = model.scores(huge)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert score < 0.3 and peak < 150e6
+
+
 def test_a_stem_is_learnt_from_three_texts_that_repeat_it(spark):
     draw = random.Random(5)
     texts = [document(draw, toxic=number < 30) for number in range(200)]
