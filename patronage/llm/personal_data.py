@@ -1,72 +1,44 @@
 """Recognising personal data with SQL expressions. Arguments and results are SQL text."""
 
 from patronage.functions.expressions import first_match, literal
-
-# Common given names by script and gender.
-GIVEN_NAMES = {
-    ("latin", "female"): """Alice Anna Barbara Camille Carmen Charlotte Claudia Elena Elizabeth Emily Emma Fatima
-        Hannah Isabel Jane Jennifer Jessica Julia Laura Linda Lucía Margaret Maria Marie Mary Monika Nathalie Olivia
-        Patricia Priya Sabine Sarah Sofia Sophie Susan Ursula""".split(),
-    ("latin", "male"): """Ahmed Andreas Andrew Antonio Carlos Charles Daniel David François George Hans Jacques James
-        Javier John José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Mohammed Nicolas Paul Peter Pierre Rahul
-        Richard Robert Stefan Thomas William Wolfgang""".split(),
-    ("cyrillic", "female"): "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
-    ("greek", "female"): "Αγγελική Βασιλική Γεωργία Ελένη Κατερίνα Μαρία Σοφία".split(),
-    ("greek", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
-}
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra".split()
-# Endings by which Slavic and Greek family names show gender.
-GENDERED_ENDINGS = "ов ова ев ева ин ина ский ская ski ska ov ova ová ος ου ης η ας α".split()
+from patronage.llm import names
+from patronage.llm.name_lists import GENDERED_ENDINGS
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_GROUP = "[0-9A-Fa-f]{1,4}"
 FORMATS = {
     "email": r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv6": rf"(?<!:)(?=[0-9A-Fa-f]{{4}}:)(?=[A-Fa-f:]*\d)"
+    rf"(?:(?:{_GROUP}:){{7}}|(?:{_GROUP}:){{1,6}}:(?:{_GROUP}:){{0,5}}){_GROUP}(?!:[0-9A-Fa-f:])",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
+    r"|(?<!\d )(?:[2-9]\d\d \d{3}[ -]\d{4}|0\d{2,4}(?: \d{3,4} \d{3,4}|[ /]\d{6,8})|0\d(?: \d\d){4})(?! \d)"
     r"|\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d(?:[ -]?\d){6,11}(?!\.\d)",
 }
 SEPARATORS = " ()-."
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_FORMATTED = "|".join(FORMATS.values())
-_ALL_GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
-_GIVEN = "|".join(_ALL_GIVEN)
-_FAMILY = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}\p{L}{0,40}(?:-\p{Lu}\p{L}{1,40})?"
-# The look-ahead spares most words the list of names, and rejects a word that is merely repeated.
-_PERSON = (
-    rf"(?=\p{{Lu}}){_START}(?=(\p{{L}}++)\.? (?!\1{_END})\p{{Lu}})"
-    rf"(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}|(?=(?:{_GIVEN}) ))"
-    rf"((?:(?:{_GIVEN}) ){{0,3}}{_FAMILY}){_END}"
-)
+_FORMATTED = f"(?:{'|'.join(FORMATS.values())}){_END}"
+# The first look-ahead spares plain lower-case words all other attempts.
+_PLAIN_WORD = r"(?!\p{Ll}++(?:[,\n]|\. | \p{Ll}))"
+MENTION = literal(f"{_START}{_PLAIN_WORD}(?:{_FORMATTED}|{names.RUN_AT_WORD_START})|{names.RUN_ANYWHERE}")
 _ENDING = rf"(?<=\p{{L}}{{2}})({'|'.join(GENDERED_ENDINGS)})$"
 
 
-def names_in(text: str) -> str:
-    """The distinct words of the personal names in a text. A name is introduced by a title or a known given name."""
-    people = f"regexp_extract_all({text}, {literal(_PERSON)}, 2)"
-    return f"array_distinct(flatten(transform({people}, person -> split(person, '[ -]'))))"
-
-
-def mention_pattern(names: str) -> str:
-    """A regular expression for the formatted entities and for these name words, also alone or in capitals."""
-    spellings = f"array_join(transform({names}, name -> concat('|', name, '|', upper(name))), '')"
-    return f"concat({literal(f'{_START}(?:{_FORMATTED}')}, {spellings}, {literal(f'){_END}')})"
+def mentions_in(text: str) -> str:
+    """All formatted entities and all runs that may hold a name, in order."""
+    return f"regexp_extract_all({text}, {MENTION}, 0)"
 
 
-def mentions_in(text: str, names: str) -> str:
-    """All possible mentions in a text, in order. Texts without names, digits or an at sign are not searched."""
-    worthwhile = f"size({names}) > 0 OR {text} RLIKE '[0-9@]'"
-    return f"if({worthwhile}, regexp_extract_all({text}, {mention_pattern(names)}, 0), array())"
+def is_formatted(mention: str) -> str:
+    return f"{mention} RLIKE '[0-9@]'"
 
 
 def kind_of(mention: str) -> str:
-    formats = {kind: f"{mention} RLIKE {literal(f'^(?:{pattern})$')}" for kind, pattern in FORMATS.items()}
-    is_given = f"array_contains({literal([name.lower() for name in _ALL_GIVEN])}, lower({mention}))"
-    return first_match(formats | {"given_name": is_given}, "family_name")
+    return first_match({kind: f"{mention} RLIKE {literal(f'^(?:{pattern})$')}" for kind, pattern in FORMATS.items()})
 
 
 def kept_start(mention: str, kind: str) -> str:

@@ -1,9 +1,13 @@
 """Replacing personal data with keyed look-alikes, in DataFrame and SQL functions only.
 
 An entity is a kind and a value, stripped of case and layout. All its mentions in the corpus get the same surrogate,
-each in its own layout, so what referred to the same still does. No two entities get the same surrogate, and none
-gets a value that occurs in the corpus. Given names are the exception to the latter: they are exchanged within the
-list for their script and gender.
+each in its own layout, so what referred to the same still does. No two entities get the same surrogate, and none gets a
+value that occurs in the corpus. Listed given names are the exception to the latter: they are exchanged within the list
+for their script and gender.
+
+An entity draws a surrogate of its own format, and draws again if that is taken. In a crowded format, where drawing
+would go on for long, the free values are listed in a keyed order and dealt out instead. Only when none is left does the
+format get one more character.
 """
 
 import hashlib
@@ -12,10 +16,13 @@ import hmac
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.expressions import computed_once, literal, named
+from patronage.functions.expressions import computed_once, first_match, literal, lookup, named
+from patronage.llm import name_lists, names
 from patronage.llm import personal_data as personal
 from patronage.llm.execution import column, row_identity, settle, spare_name, text_of
-from patronage.operators.combine import small_table, stack
+from patronage.operators.combine import attach, small_table, stack
+from patronage.operators.ordering import ranked
+from patronage.runtime import release, store
 
 # A character is replaced by one of the first alphabet whose pattern it matches, which keeps script and rhythm.
 _ALPHABETS = {
@@ -32,55 +39,63 @@ _ALPHABETS = {
     r"\p{IsHangul}": "김이박최정강조윤장임",
     r"\p{L}": "bcdfghklmnprstvz",
 }
-# After this many collisions a format is taken to be crowded, and surrogates may be longer than their originals.
-_STRICT_ATTEMPTS = 6
+# A format's shape has one symbol per slot: the first of its alphabet, or one for a hexadecimal digit or an octet.
+_OPTIONS = {alphabet[0]: list(alphabet) for alphabet in _ALPHABETS.values()} | {"f": list("0123456789abcdef")}
+_OPTIONS |= {str(size): list(map(str, range(10 ** (size - 1) * (size > 1), min(10**size, 256)))) for size in (1, 2, 3)}
+_OPTIONS["4"] = list(map(str, range(256)))
+_FORMAT = ("kind", "before", "shape", "after")
+# So often, an unlisted given name of known gender tries for a listed one that nobody else needs.
+_TRIES_FOR_A_LISTED_NAME = 2
 _MAX_ATTEMPTS = 40
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Rewrite the text column, and add ``n_replaced`` and the sorted distinct ``kinds`` of what was replaced.
+    """Rewrite the text column, and add ``n_replaced``, ``n_widened`` and the sorted ``kinds`` of what was replaced.
 
-    E-mail and IPv4 addresses, phone, card, IBAN and social security numbers and personal names are replaced; see
-    ``personal_data``. Surrogates keep type, script, gender, case, layout and valid checksums. They are drawn by
-    HMAC-SHA256 under ``key``, which can be read from the query plan, so protect the event logs as you do the key.
+    E-mail and IP addresses, phone, card, IBAN and social security numbers and the words of personal names are replaced;
+    see ``personal_data`` and ``names``. Surrogates keep type, script, gender, case, layout and valid checksums.
+    ``n_widened`` counts those that are longer because their format was used up. They are drawn by HMAC-SHA256 under
+    ``key``, which can be read from the query plan, so protect the event logs as you do the key.
 
-    Null texts stay null and texts without personal data stay as they are, both with a count of 0. Long texts are
+    Null texts stay null and texts without personal data stay as they are, both with counts of 0. Long texts are
     rewritten whole. Repeated rows and null ids are kept and treated like any other. In a collision the entity that
-    sorts first wins and the other draws again. An empty table gives an empty result.
+    sorts first wins. Input columns with the three new names are replaced, and an empty table gives an empty result.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
-    row, found = spare_name(), spare_name()
-    text = text_of(text_column)
-    keyed = docs.withColumn(row, row_identity(id_column, text))
-    mentions = settle(_mentions(keyed.select(row, text).toDF("row", "text")))
-    surrogates = settle(assign_surrogates(mentions.where("genuine").select("kind", "value").distinct(), key))
-    per_text = settle(_replacements(mentions, surrogates).toDF(row, found))
-
-    gaps = F.split(text, F.expr(personal.mention_pattern(f"{found}.names")), -1)
-    woven = F.zip_with(gaps, f"{found}.replacements", lambda gap, replacement: F.concat_ws("", gap, replacement))
+    row, text, found = spare_name(), spare_name(), spare_name()
+    keyed = docs.withColumn(row, row_identity(id_column, text_of(text_column)))
+    texts = keyed.select(row, text_of(text_column)).toDF("row", "text")
+    listed = settle(texts.select("row", computed_once(mentions=personal.mentions_in("text"))))
+    mentions = _entity_mentions(texts, listed.selectExpr("row", "posexplode(mentions) AS (position, mention)"))
+    release(listed)
+    surrogates = assign_surrogates(mentions.groupBy("kind", "value").agg(*named(gender="max(gender)")), key)
+    per_text = settle(_replacements(attach(mentions, surrogates, ["kind", "value"])).toDF(row, found))
+
     results = {
-        text_column: F.when(F.col(found).isNull(), column(text_column)).otherwise(F.array_join(woven, "")),
-        "n_replaced": F.expr(f"nvl({found}.n_replaced, 0)"),
+        text_column: F.when(F.col(found).isNull(), column(text_column)).otherwise(F.expr(_rewritten(text, found))),
+        **{name: F.expr(f"nvl({found}.{name}, 0)") for name in ("n_replaced", "n_widened")},
         "kinds": F.expr(f"nvl({found}.kinds, array())"),
     }
-    return keyed.join(per_text, row, "left").withColumns(results).drop(row, found)
+    joined = keyed.join(per_text, row, "left").withColumn(text, text_of(text_column))
+    return joined.withColumns(results).drop(row, text, found)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """Add a distinct ``surrogate`` to distinct rows of ``kind`` and ``value``. Only the colliding ones draw again."""
+    """For each distinct ``kind`` and ``value``, with its ``gender``: a distinct ``surrogate``, perhaps ``widened``."""
     spark, entities = entities.sparkSession, settle(entities)
-    given = small_table(spark, _exchanged_given_names(key), "kind string, value string, surrogate string")
-    assigned, pending = [given], entities.where("kind != 'given_name'")
+    ring = F.broadcast(small_table(spark, _exchanged_given_names(key), "kind string, value string, surrogate string"))
+    assigned = [entities.join(ring, ["kind", "value"]).selectExpr(*ring.columns, "false AS widened")]
+    pending = settle(_with_format(entities.join(ring, ["kind", "value"], "left_anti"), key))
     contest = Window.partitionBy("surrogate").orderBy(F.asc_nulls_first("kind"), "value")
     for attempt in range(_MAX_ATTEMPTS):
-        taken = [entities.selectExpr("value AS surrogate"), *(part.select("surrogate") for part in assigned)]
-        claims = stack([_drawn(pending, key, attempt), *taken]).withColumn("place", F.row_number().over(contest))
-        unmistakable = f"kind != 'family_name' OR {personal.gendered_ending('surrogate')} = ''"
-        judged = settle(claims.where("kind IS NOT NULL").withColumn("won", F.expr(f"place = 1 AND ({unmistakable})")))
-        assigned.append(judged.where("won").select(*given.columns))
-        pending = judged.where("NOT won").select("kind", "value")
-        if not pending.count():
+        taken = stack([entities.selectExpr("value AS surrogate"), *(part.select("surrogate") for part in assigned)])
+        claims = stack([_candidates(pending, taken, key, attempt), taken])
+        judged = settle(claims.withColumn("place", F.row_number().over(contest)).where("kind IS NOT NULL"))
+        won = f"place = 1 AND {_is_unmistakable('surrogate')}"
+        assigned.append(judged.where(won).select(*assigned[0].columns))
+        pending = judged.where(f"NOT ({won})").drop("surrogate", "place")
+        if pending.isEmpty():
             return stack(assigned)
     raise RuntimeError(f"no free surrogates are left for the kind {pending.first()['kind']}")
 
@@ -93,87 +108,163 @@ def keyed_digest(message: str, key: str) -> str:
     return f"sha2(concat(X'{outer}', unhex(sha2(concat(X'{inner}', binary({message})), 256))), 256)"
 
 
-def _mentions(texts: DataFrame) -> DataFrame:
-    """Each possible mention by ``row`` and ``position``: the ``body`` to replace between a kept head and tail."""
-    named_texts = texts.select("*", computed_once(names=personal.names_in("text")))
-    listed = f"posexplode_outer({personal.mentions_in('text', 'names')}) AS (position, mention)"
-    mentions = named_texts.selectExpr("row", "names", listed).where("position IS NOT NULL")
-    return mentions.select("*", computed_once(kind=personal.kind_of("mention"))).select(
-        "row",
-        "position",
-        "mention",
-        "kind",
-        *named(
-            head=personal.kept_start("mention", "kind"),
-            tail=f"if(kind = 'family_name', {personal.gendered_ending('mention')}, '')",
-            body="substr(left(mention, length(mention) - length(tail)), length(head) + 1)",
-            value=f"lower(if({personal.is_spaced('kind')}, translate(body, '{personal.SEPARATORS}', ''), body))",
-            genuine=personal.is_genuine("value", "kind"),
-            names="if(position = 0, names, NULL)",
-        ),
+def _entity_mentions(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Formatted entities, and name words with their ``place`` in the run: a ``body`` between a kept head and tail."""
+    formatted = mentions.where(personal.is_formatted("mention")).withColumnRenamed("mention", "token")
+    words = names.name_words(texts, mentions.where(f"NOT {personal.is_formatted('mention')}"))
+    parts = named(
+        head=personal.kept_start("token", "kind"),
+        tail=f"if(kind = 'family_name', {personal.gendered_ending('token')}, '')",
+        body="substr(left(token, length(token) - length(tail)), length(head) + 1)",
+        value=f"lower(if({personal.is_spaced('kind')}, translate(body, '{personal.SEPARATORS}', ''), body))",
     )
+    divided = stack([formatted.select("*", computed_once(kind=personal.kind_of("token"))), words]).select("*", *parts)
+    return settle(divided.select("*", computed_once(genuine=personal.is_genuine("value", "kind"))).where("genuine"))
 
 
-def _replacements(mentions: DataFrame, surrogates: DataFrame) -> DataFrame:
-    """Per text with personal data: its name words and what to put for each mention, in order."""
-    genuine = mentions.where("genuine").join(surrogates, ["kind", "value"])
-    rewritten = genuine.withColumn("mention", F.expr(f"concat(head, {_in_layout('surrogate', 'body', 'kind')}, tail)"))
+def _replacements(mentions: DataFrame) -> DataFrame:
+    """Per text with personal data, its ``edits``: by position of the mention, what to put at which place of it."""
+    text = f"concat(head, {_in_layout('surrogate', 'body', 'kind')}, tail)"
+    edit = f"named_struct('at', nvl(place, 0), 'new', {text}, 'kind', kind, 'widened', widened)"
+    per_mention = mentions.groupBy("row", "position").agg(*named(new=f"sort_array(collect_set({edit}))"))
+    per_text = per_mention.groupBy("row").agg(*named(edits="sort_array(collect_list(struct(position AS at, new)))"))
     summary = named(
-        names="max(names)",
-        replacements="array_sort(collect_set(struct(position, mention))).mention",
-        n_replaced="bigint(size(collect_set(position) FILTER (WHERE genuine)))",
-        kinds="array_sort(collect_set(kind) FILTER (WHERE genuine))",
+        n_replaced="bigint(size(flatten(edits.new)))",
+        n_widened="bigint(size(filter(flatten(edits.new), edit -> edit.widened)))",
+        kinds="sort_array(array_distinct(flatten(edits.new).kind))",
     )
-    per_text = stack([rewritten, mentions.where("NOT genuine")]).groupBy("row").agg(*summary)
-    return per_text.where("n_replaced > 0").select("row", F.struct("names", "replacements", "n_replaced", "kinds"))
+    return per_text.select("row", F.struct("edits", *summary))
+
+
+def _rewritten(text: str, found: str) -> str:
+    of_run = _edited("mention", literal(names.TOKEN), "own", "word", "surrogate", "surrogate")
+    edited = f"if({personal.is_formatted('mention')}, own[0].new, {of_run})"
+    return _edited(text, personal.MENTION, f"{found}.edits", "mention", "own", edited)
+
+
+def _edited(text: str, pattern: str, edits: str, match: str, new: str, replacement: str) -> str:
+    """The text with ``replacement``, over ``match`` and ``new``, for those matches whose number is ``at`` an edit."""
+    skipped = f"edit.at - nvl(get({edits}, number - 1).at, -1) - 1"
+    aligned = f"flatten(transform({edits}, (edit, number) -> concat(array_repeat(NULL, {skipped}), array(edit.new))))"
+    matches = f"regexp_extract_all({text}, {pattern}, 0)"
+    replaced = f"zip_with({matches}, {aligned}, ({match}, {new}) -> if({new} IS NULL, {match}, {replacement}))"
+    return f"array_join(zip_with(split({text}, {pattern}), {replaced}, (gap, part) -> concat_ws('', gap, part)), '')"
 
 
 def _exchanged_given_names(key: str) -> list[dict]:
     """Each list in a keyed circular order, with every name standing for the one before it."""
     pairs = []
-    for names in personal.GIVEN_NAMES.values():
-        ring = sorted(map(str.lower, names), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+    for listed in name_lists.GIVEN_NAMES.values():
+        ring = sorted(map(str.lower, listed), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         pairs += zip(ring, ring[1:] + ring[:1])
     return [{"kind": "given_name", "value": value, "surrogate": surrogate} for value, surrogate in pairs]
 
 
-def _drawn(entities: DataFrame, key: str, attempt: int) -> DataFrame:
-    """A candidate ``surrogate`` for each entity. Addresses of one domain keep sharing a domain."""
-    extra = max(0, attempt - _STRICT_ATTEMPTS + 2) // 2
-    letters, digits = literal(("an" * extra)[:extra]), literal("0" * extra)
+def _with_format(entities: DataFrame, key: str) -> DataFrame:
+    """A surrogate has the slots of ``shape`` between fixed ends. Addresses of one domain keep sharing a domain."""
+    scripts = dict.fromkeys(script for script, _ in name_lists.GIVEN_NAMES)
+    style = first_match({script: f"value RLIKE {literal(rf'^\p{{Is{script}}}')}" for script in scripts})
+    ending = lookup("style", {" ".join(own): end for own, end in name_lists.GIVEN_NAME_ENDINGS.items()}, "''")
     domain = "regexp_extract(value, '@(.*)[.]', 1)"
-    smallest = "0" if extra else "array(0, 10, 100)[length(octet) - 1]"
-    choices = "256" if extra else "array(10, 90, 156)[length(octet) - 1]"
-    octets = f"transform(split(value, '[.]'), (octet, place) -> {smallest} + pmod(xxhash64(seed, place), {choices}))"
-    template = f"""CASE kind
-        WHEN 'email' THEN substring_index(value, '@', 1) || {letters}
-        WHEN 'family_name' THEN value || {letters}
-        WHEN 'card' THEN substr(value, 3) || {digits}
-        WHEN 'iban' THEN substr(value, 5) || {digits}
-        ELSE value || {digits} END"""
-    iban_check = f"lpad(98 - {personal.iban_remainder("concat(left(value, 2), '00', drawn)")}, 2, '0')"
-    surrogate = f"""CASE kind
-        WHEN 'email' THEN concat(drawn, '@', {_redrawn(domain, "domain_seed")}, '.', substring_index(value, '.', -1))
-        WHEN 'ip' THEN array_join({octets}, '.')
-        WHEN 'card' THEN concat(left(value, 1), drawn, pmod(-{personal.luhn_sum("left(value, 1) || drawn || '0'")}, 10))
-        WHEN 'iban' THEN concat(left(value, 2), {iban_check}, drawn)
-        ELSE drawn END"""
-    seeds = computed_once(
-        seed=keyed_digest(f"concat_ws(' ', kind, value, '{attempt}')", key), domain_seed=keyed_digest(domain, key)
+    variable = """CASE kind
+        WHEN 'email' THEN substring_index(value, '@', 1)
+        WHEN 'card' THEN substr(value, 3)
+        WHEN 'iban' THEN substr(value, 5)
+        ELSE left(value, length(value) - length(ending)) END"""
+    shape = f"""CASE kind
+        WHEN 'ip' THEN array_join(transform(split(value, '[.]'), octet -> length(octet)), '.')
+        WHEN 'ipv6' THEN regexp_replace(value, '[^:]', 'f')
+        ELSE {_shape_of(variable)} END"""
+    new_domain = _filled(_shape_of(domain), "xxhash64(domain_seed, slot)")
+    styled = entities.select(
+        "*", computed_once(style=f"{style} || ' ' || gender", domain_seed=keyed_digest(domain, key))
     )
-    drawn = entities.select("*", seeds).select("*", computed_once(drawn=_redrawn(template, "seed")))
-    return drawn.selectExpr("kind", "value", f"{surrogate} AS surrogate")
+    return styled.select("*", computed_once(ending=ending)).select(
+        *("kind", "value", "style"),
+        *named(
+            before="left(value, CASE kind WHEN 'card' THEN 1 WHEN 'iban' THEN 2 ELSE 0 END)",
+            shape=shape,
+            after=f"if(kind = 'email', concat('@', {new_domain}, '.', substring_index(value, '.', -1)), ending)",
+            widened="false",
+        ),
+    )
+
 
+def _candidates(pending: DataFrame, taken: DataFrame, key: str, attempt: int) -> DataFrame:
+    """A ``surrogate`` for each entity to claim. The later the attempt, the larger a format that is worth listing."""
+    formats = pending.groupBy(*_FORMAT).count().selectExpr("*", f"{_capacity('shape')} AS capacity")
+    crowded = store(formats.where(f"capacity <= count * {4 ** (attempt + 1)}D").drop("count"))
+    if not crowded.n_rows:
+        return _drawn(pending, key, attempt)
 
-def _redrawn(template: str, seed: str) -> str:
-    """The template with each letter and digit drawn anew from its own alphabet."""
-    branches = " ".join(
-        f"WHEN symbol RLIKE {literal(pattern)}"
-        f" THEN substr({literal(alphabet)}, 1 + int(pmod(xxhash64({seed}, place), {len(alphabet)})), 1)"
-        for pattern, alphabet in _ALPHABETS.items()
+    thousands = crowded.rows.selectExpr(
+        "*", "explode(sequence(0L, bigint(capacity) - 1, 1000)) AS first"
+    ).hint("rebalance")
+    numbers = thousands.selectExpr(
+        *_FORMAT, "explode(sequence(first, least(first + 1000, bigint(capacity)) - 1)) number"
     )
-    symbols = f"regexp_extract_all({template}, '.', 0)"
-    return f"array_join(transform({symbols}, (symbol, place) -> CASE {branches} ELSE symbol END), '')"
+    spelled = numbers.select(
+        "*", computed_once(drawn=_filled("shape", f"number div bigint({_capacity('left(shape, slot)')})"))
+    )
+    values = spelled.select(*_FORMAT, computed_once(surrogate=_completed("drawn")))
+    free = values.where(_is_unmistakable("surrogate")).join(taken, "surrogate", "left_anti")
+
+    def in_keyed_order(rows: DataFrame, name: str) -> DataFrame:
+        return ranked(rows, {"turn": [F.expr(keyed_digest(name, key))]}, _FORMAT).drop("n", "capacity")
+
+    marked = attach(pending, crowded, _FORMAT, "left")
+    waiting = in_keyed_order(marked.where("capacity IS NOT NULL"), "value")
+    dealt = settle(waiting.join(in_keyed_order(free, "surrogate"), [*_FORMAT, "turn"], "left"))
+    wider = """CASE kind WHEN 'ip' THEN regexp_replace(shape, '^([4.]*)[1-3]', '$14')
+        WHEN 'ipv6' THEN shape || if(shape LIKE '%ffff', ':f', 'f')
+        ELSE shape || if(kind LIKE '%name' OR kind = 'email', regexp_extract('b' || shape, '.*(\\\\p{L})'), '0') END"""
+    widened = dealt.where("surrogate IS NULL").withColumns({"shape": F.expr(wider), "widened": F.lit(True)})
+    drawing = stack([marked.where("capacity IS NULL"), widened]).select(*pending.columns)
+    return stack([_drawn(drawing, key, attempt), dealt.where("surrogate IS NOT NULL").drop("turn")])
+
+
+def _drawn(pending: DataFrame, key: str, attempt: int) -> DataFrame:
+    seeded = pending.select("*", computed_once(seed=keyed_digest(f"concat_ws(' ', kind, value, '{attempt}')", key)))
+    surrogate = _completed("drawn")
+    if attempt < _TRIES_FOR_A_LISTED_NAME:
+        listed = lookup(
+            "style", {" ".join(style): list(map(str.lower, own)) for style, own in name_lists.GIVEN_NAMES.items()}
+        )
+        surrogate = f"coalesce({listed}[pmod(xxhash64(seed), array_size({listed}))], {surrogate})"
+    drawn = seeded.select("*", computed_once(drawn=_filled("shape", "xxhash64(seed, slot)")))
+    return drawn.select(*pending.columns, computed_once(surrogate=surrogate))
+
+
+def _completed(drawn: str) -> str:
+    """The filled slots with the format's ends and check digits."""
+    iban_check = f"lpad(98 - {personal.iban_remainder(f"concat(before, '00', {drawn})")}, 2, '0')"
+    return f"""CASE kind
+        WHEN 'card' THEN concat(before, {drawn}, pmod(-{personal.luhn_sum(f"before || {drawn} || '0'")}, 10))
+        WHEN 'iban' THEN concat(before, {iban_check}, {drawn})
+        ELSE concat(before, {drawn}, after) END"""
+
+
+def _is_unmistakable(surrogate: str) -> str:
+    return f"(kind != 'family_name' OR {personal.gendered_ending(surrogate)} = '')"
+
+
+def _shape_of(template: str) -> str:
+    slots = first_match({alphabet[0]: f"letter RLIKE {literal(pattern)}" for pattern, alphabet in _ALPHABETS.items()})
+    return f"array_join(transform(regexp_extract_all({template}, '.', 0), letter -> nvl({slots}, letter)), '')"
+
+
+def _filled(shape: str, number: str) -> str:
+    """The shape with the option in each ``slot`` that a number picks."""
+    choice = f"{lookup('mark', _OPTIONS, 'array(mark)')}[pmod({number}, {_n_options('mark')})]"
+    return f"array_join(transform(regexp_extract_all({shape}, '.', 0), (mark, slot) -> {choice}), '')"
+
+
+def _capacity(shape: str) -> str:
+    return f"aggregate(regexp_extract_all({shape}, '.', 0), 1D, (product, sign) -> product * {_n_options('sign')})"
+
+
+def _n_options(symbol: str) -> str:
+    return lookup(symbol, {known: len(options) for known, options in _OPTIONS.items()}, "1")
 
 
 def _in_layout(value: str, layout: str, kind: str) -> str:

@@ -1,19 +1,35 @@
 """All people, addresses and numbers here are made up for the tests."""
 
 import hmac
+import itertools
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from patronage.llm import surrogates
-from patronage.llm.personal_data import GIVEN_NAMES
+from patronage.llm.name_lists import GIVEN_NAMES
 from patronage.llm.surrogates import replace_personal_data
-from tests.llm.support import records, table
-
+from tests.llm.support import plan_of, prose, records, table
+
+# A star marks each word that must be replaced.
+NAMED = [
+    "*Kevin *Brown met *Nancy *Wilson in Paris. Later *Brown left.",
+    "Brown shoes. *Weber replied.",
+    "*JOHN *SMITH and *Smith, *John. Dear *John, or Dear *Tariq,",
+    "*Peter van *Dijk, *John F. *Kennedy and J. K. *Quarrel",
+    "Yesterday *Oluwaseun *Adeyemi-*Fox wrote to *Siobhan *O'Leary's team.",
+    "Dr. *Kevin *Brown, Mrs. *Nancy *Wilson",
+    "*Mary *Will said hi. Will you come?",
+    "我和*王小明先生见面。*李娜，你好",
+    "قال السيد *سمير *الخطيب إن *فاطمة في البيت",
+]
 TEXTS = {
     "mail": "jo.b7@mail.example.com, JO.B7@MAIL.EXAMPLE.COM, al@mail.example.com, иван@пример.рф",
     "phone": "+1 (212) 555-0147 10.20.133.4, 212-555-0147, +49 30 5550123",
+    "national": "212 555 0147, 020 7946 0958, 01 23 45 67 89",
+    "ipv6": "2001:db8:85a3::8a2e:370:7334 or 2001:0db8:0:0:0:0:0:1 at 12:30:45",
     "card": "4111 1111 1111 1111, 4111111111111111",
     "bank": "DE89 3704 0044 0532 0130 00, 078-05-1120",
     "people": "Anna Weber met Mr. Miller and Peter Weber. WEBER thanked Anna.",
@@ -22,6 +38,9 @@ TEXTS = {
     "mixed": "4111111111111112 al@mail.example.com",
     "long": "a." * 200_000 + " 10.20.133.4" * 2000,
     "empty": "",
+    "places": "She left the Eiffel Tower for San Francisco, Baker Street and Acme Widgets Inc. It was The Best Day.",
+    "lower": "the best day for a brown fox",
+    **{text: text.replace("*", "") for text in NAMED},
     "null": None,
 }
 
@@ -41,7 +60,7 @@ def layout(text):
     return text
 
 
-@pytest.mark.parametrize("name", ["mail", "phone", "card", "bank"])
+@pytest.mark.parametrize("name", ["mail", "phone", "national", "card", "bank"])
 def test_every_value_changes_and_keeps_its_layout(rewritten, name):
     assert layout(rewritten[name]["text"]) == layout(TEXTS[name])
     assert not any(value in rewritten[name]["text"] for value in TEXTS[name].split(", "))
@@ -77,17 +96,72 @@ def test_names_keep_gender_script_and_coreference(rewritten):
     assert greek in GIVEN_NAMES["greek", "male"]
 
 
-@pytest.mark.parametrize("name", ["clean", "empty", "null"])
+@pytest.mark.parametrize("name", ["clean", "places", "lower", "empty", "null"])
 def test_texts_without_personal_data_stay(rewritten, name):
     assert (rewritten[name]["text"], rewritten[name]["n_replaced"], rewritten[name]["kinds"]) == (TEXTS[name], 0, [])
 
 
-def test_a_crowded_format_still_gets_distinct_unreal_surrogates(spark):
+@pytest.mark.parametrize("marked", NAMED)
+def test_whole_names_are_replaced_and_nothing_else(rewritten, marked):
+    kept, names = re.split(r"\*(?:(?!'s)[^\W先]|'(?!s))+", marked), re.findall(r"\*((?:[^\W先]|'(?!s))+)", marked)
+    found = re.fullmatch("([^ ,.]+)".join(map(re.escape, kept)), rewritten[marked]["text"])
+    assert found and not set(found.groups()) & set(names) and rewritten[marked]["n_replaced"] == len(names)
+
+
+def test_titles_tell_gender_and_names_corefer_across_documents(rewritten):
+    he, family, she = re.match(r"Dr\. (\w+) (\w+), Mrs\. (\w+)", rewritten[NAMED[5]]["text"]).groups()
+    assert she in GIVEN_NAMES["latin", "female"] and rewritten[NAMED[0]]["text"].startswith(f"{he} {family} met {she}")
+    assert rewritten[NAMED[1]]["text"].split()[2] == rewritten["people"]["text"].split()[1]
+
+
+def test_ipv6_addresses_stay_addresses(rewritten):
+    assert re.sub("[0-9a-f]", "0", rewritten["ipv6"]["text"]) == re.sub("[0-9a-f]", "0", TEXTS["ipv6"])
+    assert "db8" not in rewritten["ipv6"]["text"] and rewritten["ipv6"]["text"].endswith("at 12:30:45")
+
+
+def test_invented_names_in_a_corpus_are_found_and_mapped_one_to_one(spark):
+    draw = random.Random(7)
+
+    def name():
+        return "".join(draw.choice("bdgklmnprstvz") + draw.choice("aeiu") for _ in range(3)).title() + "x"
+
+    def sentence():
+        return " ".join(prose(draw, draw.randrange(4, 12))).capitalize() + "."
+
+    forms = [
+        "{0} {1} said so.",
+        "We saw {0} {1} there.",
+        "Ask Dr. {1}.",
+        "By {0} T. {1}.",
+        "Then {0} {1} left. {1} ran.",
+    ]
+    texts = [f"{sentence()} {draw.choice(forms).format(name(), name())} {sentence()}" for _ in range(400)]
+    result = replace_personal_data(table(spark, enumerate(texts)), "test key")
+    assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
+    pairs = {
+        pair
+        for row in records(result)
+        for pair in zip(re.findall(r"\w+|\W+", texts[row["doc_id"]]), re.findall(r"\w+|\W+", row["text"]), strict=True)
+    }
+    changed = {before: after for before, after in pairs if before != after}
+    planted = {before for before, _ in pairs if before.endswith("x")}
+    assert len(pairs) == len(dict(pairs)) and len(set(changed.values()) - planted) == len(changed)
+    assert changed.keys() <= planted and len(changed) >= 0.99 * len(planted)
+
+
+def entities_of(spark, kind, values):
+    return table(spark, [(kind, value, None) for value in values], "kind string, value string, gender string")
+
+
+def test_a_crowded_format_is_kept_until_it_is_used_up(spark):
+    addresses = [".".join(digits) for digits in itertools.product("0123456789", repeat=4)][:9000:2]
     names = [first + second for first in "bcdfghklmnprstvz" for second in "aei"]
-    entities = table(spark, [("family_name", name) for name in names], "kind string, value string")
-    assigned = records(surrogates.assign_surrogates(entities, "test key").where("kind = 'family_name'"))
-    assert sorted(row["value"] for row in assigned) == names
-    assert len({row["surrogate"] for row in assigned} - set(names)) == len(names)
+    entities = entities_of(spark, "ip", addresses).union(entities_of(spark, "family_name", names))
+    assigned = records(surrogates.assign_surrogates(entities, "test key"))
+    assert sorted(row["value"] for row in assigned) == addresses + names
+    assert len({row["surrogate"] for row in assigned} - {*addresses, *names}) == len(assigned)
+    assert all(row["widened"] == (len(row["surrogate"]) != len(row["value"])) for row in assigned)
+    assert sum(row["widened"] for row in assigned) == 2 * len(names) - 16 * 5
 
 
 def test_the_key_decides(spark, rewritten):
