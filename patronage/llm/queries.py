@@ -2,7 +2,6 @@
 
 import logging
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +66,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all pages as WARC archives, and report for each the record and payload that reading them back finds."""
     pages = read(spark, data_dir, "pages")
-    archives = warc.write_pages(pages, f"{output_dir or shared_folder(spark)}/archives-{uuid.uuid4().hex}")
+    archives = warc.write_pages(pages, f"{output_dir or shared_folder(spark)}/archives")
     records = warc.summarize_records(warc.read_chunks(archives))
     page_id, refers_to = (F.col(name).cast(pages.schema["page_id"].dataType) for name in ("page_id", "refers_to"))
     return records.select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to)
@@ -84,7 +83,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group and number of links at a Jaccard similarity of 0.9 between sets of 3-word shingles."""
+    """Every document's group at a Jaccard similarity of 0.9 between sets of 3-word shingles."""
     return jaccard.jaccard_join(read(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
 
 

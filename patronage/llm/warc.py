@@ -1,38 +1,42 @@
 """WARC 1.1 archives (ISO 28500) as a chunked record table: one row per record identifier and chunk number.
 
-No row and no buffer of the writer or reader holds more than a chunk of a payload, however large the record. Each
-record is its own gzip member. Tasks reach the archives through ``pyarrow.fs``, so the folder may be local, HDFS, S3
-or GCS.
+All bytes pass through Spark's own text writer and reader, so archives can lie wherever Spark can write. Each record is
+its own gzip member. A payload of more than one chunk is stored in HTTP's chunked transfer coding, so no line of an
+archive, and with that no row or buffer, holds more than a chunk however large the record is. In an archive of another
+writer, the longest line has to fit a row.
 """
 
+import gzip
 import hashlib
 import io
+import math
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import chain, count, groupby
+from itertools import count, groupby
 from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from patronage.functions.expressions import literal, named
-from patronage.llm.execution import SLICE_SIZE, column, row_identity, settle, text_of
-from patronage.operators.combine import stack
-from patronage.runtime import materialize
-from patronage.sources.files import qualified
+from patronage.llm.execution import SLICE_SIZE, column, row_identity, settle, slices, text_of
+from patronage.operators.combine import small_table, stack
+from patronage.sources.files import as_pattern, files_in, rename
 
 CHUNK_BYTES = 1 << 20
 ARCHIVE_BYTES = 256 << 20
 
 _LINE_END = "\r\n"
+# The text writer ends every row with a separator, so rows are cut just before a byte that equals it.
+_SEPARATOR = b"\0"
 _GZIP_MEMBER = 16 + zlib.MAX_WBITS
 _CHUNKS = (
     "archive string, record_id string, chunk_no bigint, data binary, bytes_so_far bigint, digest_so_far string,"
@@ -55,21 +59,23 @@ def write_pages(
     url_column: str = "url",
     payload_column: str = "html",
 ) -> DataFrame:
-    """Write one record per row, and return the archives' ``path``, ``n_records`` and ``n_bytes``.
+    """Write one record per row into a new subfolder, and return the archives' ``path`` and ``n_bytes``.
 
     Of equal payloads of ``revisit_bytes`` or more, that with the smallest id is stored as a response and the others
-    revisit it. Payloads are shuffled once, in chunks and by record, so a much copied one burdens no task. Every task
-    attempt writes files of its own; those of a failed attempt are not in the result.
+    revisit it. Payloads are shuffled once, in chunks and by record, so a much copied one burdens no task. An archive
+    holds about ``archive_bytes`` before compression, or less if that keeps more cores busy.
 
     A null payload is empty, a null or empty URL is ``about:blank``, and a null id is left out and sorts last. Repeated
     rows are records of their own, of which one is the response. Other columns are ignored; an empty table writes
-    nothing.
+    no archive.
     """
     payload, url = F.coalesce(column(payload_column).cast("binary"), F.lit(b"")), text_of(url_column)
     keyed = pages.select(row_identity(id_column, url, payload), url, payload).toDF("page", "url", "payload")
     is_small = f"length(payload) < {revisit_bytes}"
     facts = named(size="length(payload)", digest="sha2(payload, 256)", small=f"if({is_small}, payload, NULL)")
-    records = settle(_records(settle(keyed.groupBy("page", "url", *facts).count()), captured or datetime.now(UTC)))
+    described, seen = settle(keyed.groupBy("page", "url", *facts).count()), Observation()
+    records = _records(described, captured or datetime.now(UTC), chunk_bytes)
+    records = settle(records.observe(seen, *named(n_bytes="coalesce(sum(octet_length(head) + stored_bytes), 0)")))
 
     large = keyed.where(f"NOT {is_small}").selectExpr(f"{_record_id('page', '1L')} AS record_id", "payload")
     payloads = large.union(records.select("record_id", "small")).where("length(payload) > 0")
@@ -82,10 +88,18 @@ def write_pages(
             ),
         ]
     )
-    target = qualified(pages.sparkSession, folder)
-    ordered = rows.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
-    manifest = "path string, n_records bigint, n_bytes bigint"
-    return settle(ordered.mapInArrow(lambda batches: _write_archives(batches, target, archive_bytes), manifest))
+    spark, n_bytes, target = pages.sparkSession, seen.get["n_bytes"], f"{folder}/{uuid.uuid4().hex}"
+    tasks = max(
+        math.ceil(n_bytes / archive_bytes), min(spark.sparkContext.defaultParallelism, n_bytes // chunk_bytes), 1
+    )
+    ordered = rows.repartition(tasks, "record_id").sortWithinPartitions("record_id", "chunk_no")
+    pieces = ordered.mapInArrow(lambda batches: _as_rows(_members(batches, chunk_bytes)), "piece binary")
+    pieces.select(F.col("piece").cast("string")).write.text(target, compression="none", lineSep=_SEPARATOR.decode())
+    parts = sorted((path, size) for path, size, _ in files_in(spark, target) if size and path.endswith(".txt"))
+    archives = (
+        {"path": rename(spark, path, f"{no:06}.warc.gz"), "n_bytes": size} for no, (path, size) in enumerate(parts)
+    )
+    return small_table(spark, archives, "path string, n_bytes bigint")
 
 
 def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -93,15 +107,22 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
 
     A row has ``archive``, ``record_id``, ``chunk_no``, the ``data``, and the payload's ``bytes_so_far`` and SHA-256
     ``digest_so_far``. A record's last row, and only that, has its header ``fields``, with lower-case names. HTTP
-    headers are not payload, and an empty payload is one empty chunk. Damage fails the read.
+    headers and transfer coding are not payload, and an empty payload is one empty chunk. Damage fails the read.
     """
-    paths, schema = materialize(archives.select("path").dropna().distinct()), StructType.fromDDL(_CHUNKS)
+    paths, schema = {path for (path,) in archives.select("path").dropna().collect()}, StructType.fromDDL(_CHUNKS)
     arrow_schema = to_arrow_schema(schema)
 
+    def lines_of(files: Iterable[str]) -> DataFrame:
+        reader = archives.sparkSession.read.options(lineSep="\n", ignoreCorruptFiles=False)
+        order = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("order")
+        return reader.text(sorted(map(as_pattern, files))).select(
+            *named(archive="_metadata.file_path", line="binary(value)"), order
+        )
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            for row in _read_archive(path, chunk_bytes):
+        for path, runs in groupby(_runs_of_lines(batches), itemgetter(0)):
+            for row in _read_archive(path, _stream_of(data for _, data in runs), chunk_bytes):
                 rows.append(row)
                 size += len(row["data"]) + 1024
                 if size >= SLICE_SIZE:
@@ -109,7 +130,14 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return paths.repartitionByRange(max(paths.count(), 1), "path").mapInArrow(read, schema)
+    # Spark never splits a compressed file. A plain one it may, so its lines are put together again.
+    compressed, lines = {path for path in paths if path.endswith(".gz")}, []
+    if compressed:
+        lines.append(lines_of(compressed))
+    if plain := paths - compressed:
+        lines.append(lines_of(plain).repartition(len(plain), "archive").sortWithinPartitions("archive", "order"))
+    chunks = (own.drop("order").mapInArrow(read, schema) for own in lines)
+    return stack([small_table(archives.sparkSession, [], _CHUNKS), *chunks])
 
 
 def summarize_records(chunks: DataFrame) -> DataFrame:
@@ -154,18 +182,26 @@ def _header(first_line: str, fields: dict[str, str]) -> str:
     return f"concat_ws({literal(_LINE_END)}, {', '.join(lines)})"
 
 
-def _records(described: DataFrame, captured: datetime) -> DataFrame:
+def _records(described: DataFrame, captured: datetime, chunk_bytes: int) -> DataFrame:
     """Per record: its id, all that precedes its payload, the payload bytes to store, and a small payload itself."""
     large = described.where("small IS NULL")
     originals = settle(large.groupBy("digest").agg(*named(original="min(struct(page, url))")))
     pages = stack([large.join(originals, "digest"), described.where("small IS NOT NULL")])
+    http = {
+        "Content-Type": "'text/html; charset=utf-8'",
+        "Content-Length": f"if(stored_bytes > {chunk_bytes}, NULL, size)",
+        "Transfer-Encoding": f"if(stored_bytes > {chunk_bytes}, 'chunked', NULL)",
+    }
+    last_chunk = f"(stored_bytes - 1) % {chunk_bytes} + 1"
+    frames = f"(stored_bytes - 1) div {chunk_bytes} * {len(f'{chunk_bytes:x}') + 4} + length(hex({last_chunk})) + 4"
+    coding = f"if(stored_bytes > {chunk_bytes}, {frames} + {len(_framed(b''))}, 0)"
     typed = pages.selectExpr("*", "explode(sequence(1L, count)) AS copy").select(
         "*",
         *named(
             revisits="small IS NULL AND (page != original.page OR copy > 1)",
             record_id=_record_id("page", "copy"),
             stored_bytes="if(revisits, 0L, size)",
-            http=_header("HTTP/1.1 200 OK", {"Content-Type": "'text/html; charset=utf-8'", "Content-Length": "size"}),
+            http=_header("HTTP/1.1 200 OK", http),
         ),
     )
     of_revisit = {
@@ -182,78 +218,131 @@ def _records(described: DataFrame, captured: datetime) -> DataFrame:
         "WARC-Payload-Digest": "'sha256:' || digest",
         **{name: f"if(revisits, {value}, NULL)" for name, value in of_revisit.items()},
         "Content-Type": "'application/http; msgtype=response'",
-        "Content-Length": "(length(http) + stored_bytes)",
+        "Content-Length": f"(length(http) + stored_bytes + {coding})",
     }
     return typed.selectExpr("record_id", f"{_header('WARC/1.1', fields)} || http AS head", "stored_bytes", "small")
 
 
-def _write_archives(batches: Iterator[pa.RecordBatch], folder: str, archive_bytes: int) -> Iterator[pa.RecordBatch]:
-    records = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("record_id"))
-    for first in records:
-        path = f"{folder}/{uuid.uuid4().hex}.warc.gz"
-        files, location = FileSystem.from_uri(path)
-        files.create_dir(location.rpartition("/")[0])
-        with files.open_output_stream(location, compression=None, buffer_size=CHUNK_BYTES) as archive:
-            for n_records, (_, rows) in enumerate(chain([first], records), 1):
-                _write_record(archive, rows)
-                if (n_bytes := archive.tell()) >= archive_bytes:
-                    break
-        yield pa.record_batch({"path": [path], "n_records": [n_records], "n_bytes": [n_bytes]})
-
-
-def _write_record(archive: BinaryIO, rows: Iterator[dict]) -> None:
-    """Write a head and its chunks. Those of a revisit, and the second deliveries of a repeated row, are passed over."""
-    head, member = next(rows), zlib.compressobj(zlib.Z_BEST_SPEED, wbits=_GZIP_MEMBER)
-    archive.write(member.compress(head["data"]))
-    missing, due = head["stored_bytes"], 0
-    for row in rows:
-        if missing and row["chunk_no"] == due:
-            archive.write(member.compress(row["data"]))
-            missing, due = missing - len(row["data"]), due + 1
-    if missing != 0:
-        raise RuntimeError(f"the pages changed while record {head['record_id']} was being written")
-    archive.write(member.compress(2 * _LINE_END.encode()) + member.flush())
-
-
-def _read_archive(path: str, chunk_bytes: int) -> Iterator[dict]:
-    files, location = FileSystem.from_uri(path)
+def _framed(data: bytes) -> bytes:
+    """One chunk in HTTP's transfer coding; an empty one ends the payload."""
+    return b"%x\r\n%b\r\n" % (len(data), data)
+
+
+def _members(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[bytes]:
+    """The compressed records. The chunks of a revisit, and the second deliveries of a repeated row, are passed over."""
+    for record_id, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("record_id")):
+        head, member = next(rows), zlib.compressobj(zlib.Z_BEST_SPEED, wbits=_GZIP_MEMBER)
+        yield member.compress(head["data"])
+        missing, due, coded = head["stored_bytes"], 0, _framed if head["stored_bytes"] > chunk_bytes else bytes
+        for row in rows:
+            if missing and row["chunk_no"] == due:
+                yield member.compress(coded(row["data"]))
+                missing, due = missing - len(row["data"]), due + 1
+        if missing != 0:
+            raise RuntimeError(f"the pages changed while record {record_id} was being written")
+        yield member.compress(coded(b"") + 2 * _LINE_END.encode()) + member.flush()
+
+
+def _as_rows(stream: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
+    """Rows from which the text writer makes exactly these bytes, plus an empty member if they end in no separator."""
+    pending = bytearray()
+    for data in stream:
+        pending += data
+        if len(pending) > CHUNK_BYTES and _SEPARATOR in data:
+            piece, _, pending = pending.rpartition(_SEPARATOR)
+            yield pa.record_batch({"piece": [bytes(piece)]})
+    if pending:
+        pending += b"" if pending.endswith(_SEPARATOR) else gzip.compress(b"", mtime=0)
+        yield pa.record_batch({"piece": [bytes(pending[:-1])]})
+
+
+def _runs_of_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    for rows in (batch[part] for batch in batches for part in slices(batch["line"])):
+        runs = pc.run_end_encode(rows["archive"])
+        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], rows["line"])
+        for path, data in zip(runs.values.to_pylist(), pc.binary_join(lines, b"\n").to_pylist()):
+            yield path, data + b"\n"
+
+
+class _Pieces(io.RawIOBase):
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        self._rest = self._rest or memoryview(next(self._pieces, b""))
+        size = min(len(buffer), len(self._rest))
+        buffer[:size], self._rest = self._rest[:size], self._rest[size:]
+        return size
+
+
+def _stream_of(pieces: Iterable[bytes]) -> BinaryIO:
+    return io.BufferedReader(_Pieces(pieces))
+
+
+def _exactly(stream: BinaryIO, size: int) -> Iterator[bytes]:
+    while size > 0:
+        data = stream.read(min(size, CHUNK_BYTES))
+        if not data:
+            raise ValueError("a record is cut off")
+        size -= len(data)
+        yield data
+
+
+def _unframed(body: BinaryIO) -> Iterator[bytes]:
+    """Undo the chunked transfer coding. Some crawlers have done so already, and have kept the header."""
+    line = body.readline(CHUNK_BYTES)
+    while frame := re.fullmatch(rb"([0-9a-fA-F]+)\s*(;.*)?\n", line):
+        if not int(frame[1], 16):
+            return
+        yield from _exactly(body, int(frame[1], 16))
+        body.readline(2)
+        line = body.readline(CHUNK_BYTES)
+    yield line
+    yield from iter(lambda: body.read(CHUNK_BYTES), b"")
+
+
+def _read_archive(path: str, stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     try:
-        with files.open_input_stream(location, compression="detect") as raw:
-            stream = io.BufferedReader(raw, CHUNK_BYTES)
-            while version := stream.readline(64):
-                if version.startswith(b"WARC/"):
-                    yield from ({"archive": path} | chunk for chunk in _read_record(stream, chunk_bytes))
-                elif version.strip():
-                    raise ValueError(f"expected a record, found {version!r}")
+        while version := stream.readline(64):
+            if version.startswith(b"WARC/"):
+                yield from ({"archive": path} | chunk for chunk in _read_record(stream, chunk_bytes))
+            elif version.strip():
+                raise ValueError(f"expected a record, found {version!r}")
     except (ValueError, KeyError) as damage:
         raise CorruptArchive(f"{path}: {damage!r}") from damage
 
 
-def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
-    fields, name = {}, ""
+def _read_fields(stream: BinaryIO) -> dict[str, str]:
+    fields, name = {"": ""}, ""
     while (line := stream.readline().decode(errors="replace")).strip():
         if line[0] in " \t":
             fields[name] += " " + line.strip()
         else:
             name = line.partition(":")[0].lower()
             fields[name] = line.partition(":")[2].strip()
-    left, record_id = int(fields["content-length"]), fields["warc-record-id"]
-    is_http = fields.get("content-type", "").startswith("application/http")
-    while is_http and left:
-        line = stream.readline(min(left, CHUNK_BYTES))
-        left, is_http = left - len(line), bool(line.strip())
+    return {name: value for name, value in fields.items() if name}
+
+
+def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
+    fields = _read_fields(stream)
+    record_id, block = fields["warc-record-id"], _stream_of(_exactly(stream, int(fields["content-length"])))
+    http = _read_fields(block) if fields.get("content-type", "").startswith("application/http") else {}
+    payload = _stream_of(_unframed(block)) if "chunked" in http.get("transfer-encoding", "").lower() else block
 
     declared = re.fullmatch("sha256:([0-9a-f]{64})", fields.get("warc-payload-digest", ""))
-    digest, size = hashlib.sha256(), left
+    digest, size, following = hashlib.sha256(), 0, payload.read(chunk_bytes)
     for chunk_no in count():
-        data = stream.read(min(left, chunk_bytes))
-        if left and not data:
-            raise ValueError(f"record {record_id} is cut off")
+        data, following = following, payload.read(chunk_bytes) if len(following) == chunk_bytes else b""
         digest.update(data)
-        left -= len(data)
-        if not left and declared and fields["warc-type"] != "revisit" and declared[1] != digest.hexdigest():
+        size += len(data)
+        if not following and declared and fields["warc-type"] != "revisit" and declared[1] != digest.hexdigest():
             raise ValueError(f"record {record_id} differs from its digest")
-        so_far = {"bytes_so_far": size - left, "digest_so_far": digest.hexdigest(), "fields": None if left else fields}
+        so_far = {"bytes_so_far": size, "digest_so_far": digest.hexdigest(), "fields": None if following else fields}
         yield {"record_id": record_id, "chunk_no": chunk_no, "data": data} | so_far
-        if not left:
-            return
+        if not following:
+            break
+    while block.read1():
+        pass

@@ -1,8 +1,12 @@
 import gzip
 import hashlib
+import http.client
+import io
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +29,7 @@ def test_pages_survive_the_round_trip_in_chunks(spark, tmp_path):
     rows += [rows[2], rows[3], (None, None, tricky), (12, "http://example.com/a b\r\nWARC-Type: revisit", "y" * 4096)]
     pages = table(spark, rows, PAGES).withColumns({"payload": F.lit(1), "count": F.lit(2)})
 
-    archives = warc.write_pages(pages, f"{tmp_path}/crawl 1", chunk_bytes=4096, archive_bytes=300)
+    archives = warc.write_pages(pages, f"{tmp_path}/crawl 1", chunk_bytes=4096, archive_bytes=200_000)
     chunks = warc.read_chunks(archives, chunk_bytes=1000)
     found = warc.summarize_records(chunks)["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     responses = [summary(str(page_id), payloads[page_id]) for page_id in (4, 5, 6, 6, 7, 10, 1, 2)]
@@ -37,14 +41,64 @@ def test_pages_survive_the_round_trip_in_chunks(spark, tmp_path):
         read[chunk["record_id"]] += chunk["data"]
         assert len(chunk["data"]) <= 1000
         assert (chunk["bytes_so_far"], chunk["digest_so_far"]) == summary(0, read[chunk["record_id"]].decode())[1:3]
-    assert len(read) == len(rows) == archives.count() and large.encode() in read.values()
+    assert len(read) == len(rows) and archives.count() > 2 and large.encode() in read.values()
 
-    for path in (tmp_path / "crawl 1").iterdir():
-        head, _, rest = gzip.decompress(path.read_bytes()).partition(b"\r\n\r\n")
+    stored = [member for path in (tmp_path / "crawl 1").glob("*/*.warc.gz") for member in members(path.read_bytes())]
+    assert len(stored) == len(rows)
+    for head, _, rest in (member.partition(b"\r\n\r\n") for member in stored):
         assert head.startswith(b"WARC/1.1\r\n") and head.count(b"\r\nWARC-Type") == 1
         assert rest[int(re.search(rb"Content-Length: (\d+)", head)[1]) :] == b"\r\n\r\n"
 
 
+def members(compressed: bytes):
+    while compressed:
+        member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        yield member.decompress(compressed)
+        compressed = member.unused_data
+
+
+def test_a_round_trip_on_a_mount_that_only_hadoop_knows_equals_a_plain_version(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./crawl", tmp_path.as_uri())
+    draw = random.Random(2)
+    bodies = [
+        None,
+        "",
+        "é" * 49,
+        "é" * 50,
+        "z" * 40_960,
+        *(draw.randbytes(draw.randrange(9000)).hex() for _ in range(30)),
+    ]
+    rows = [(page_id, f"http://example.com/{page_id}", draw.choice(bodies)) for page_id in draw.sample(range(900), 200)]
+    archives = warc.write_pages(table(spark, rows, PAGES), "viewfs://archives/crawl", chunk_bytes=512)
+    found = warc.summarize_records(warc.read_chunks(archives, chunk_bytes=512))
+
+    def expected(page_id, html):
+        first = min(other for other, _, body in rows if body == html)
+        return summary(
+            str(page_id), html, str(first) if first < page_id and len((html or "").encode()) >= 100 else None
+        )
+
+    assert bag(found["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]) == Counter(
+        expected(page_id, html) for page_id, _, html in rows
+    )
+    for member in (member for path in tmp_path.glob("*/*.warc.gz") for member in members(path.read_bytes())):
+        head, _, block = member.partition(b"\r\n\r\n")
+        assert max(map(len, block.split(b"\r\n"))) <= 512
+        if b"WARC-Type: response" in head:
+            response = http.client.HTTPResponse(SimpleNamespace(makefile=lambda mode: io.BytesIO(block)))
+            response.begin()
+            assert hashlib.sha256(response.read()).hexdigest().encode() in head
+
+
+def test_any_bytes_pass_through_the_text_writer_as_whole_gzip_members():
+    for size in (3_000_000, 17_000_000):
+        content = random.Random(3).randbytes(size)
+        member = gzip.compress(content, compresslevel=0)
+        rows = warc._as_rows(member[start : start + 70_000] for start in range(0, len(member), 70_000))
+        pieces = [batch["piece"][0].as_py() + b"\0" for batch in rows]
+        assert gzip.decompress(b"".join(pieces)) == content and max(map(len, pieces)) < 1.1 * warc.CHUNK_BYTES
+
+
 def archive(spark, tmp_path, fields: str, block: str):
     (tmp_path / "other.warc").write_bytes(f"WARC/1.0\r\nWARC-Record-ID: <urn:x>\r\n{fields}\r\n\r\n{block}".encode())
     return warc.read_chunks(table(spark, [(str(tmp_path / "other.warc"),), (None,)], "path string"))
@@ -66,6 +120,6 @@ def test_damage_fails_the_read(spark, tmp_path, fields, complaint):
         archive(spark, tmp_path, f"WARC-Type: resource\r\n{fields}", "hi").collect()
 
 
-def test_an_empty_table_writes_nothing(spark, tmp_path):
+def test_an_empty_table_writes_no_archive(spark, tmp_path):
     archives = warc.write_pages(table(spark, [], PAGES), str(tmp_path))
-    assert records(warc.summarize_records(warc.read_chunks(archives))) == [] == list(tmp_path.iterdir())
+    assert records(warc.summarize_records(warc.read_chunks(archives))) == [] == list(tmp_path.rglob("*.warc.gz"))
