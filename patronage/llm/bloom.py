@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.draws import scrambled
 from patronage.llm.execution import broadcast
-from patronage.runtime import Stored, store
+from patronage.runtime import Stored, release, store
 
 # Each hash function halves the false positives. The bounds keep a cascade below eight bytes per listed key.
 _FEWEST_HASHES, _MOST_HASHES = 4, 30
@@ -69,8 +69,12 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
         passed = _passing(tested, levels[-1])
         if len(levels) == 1:
             passed = passed.distinct().join(encoded.rows, "digest", "left_anti")
-        encoded, tested = store(passed), encoded.rows
+        encoded, tested, outdated = store(passed), encoded.rows, tested
+        if len(levels) > 1:
+            release(outdated)
         seeds = range(seeds.stop, seeds.stop + _FEWEST_HASHES)
+    for checkpoint in (encoded.rows, tested) if levels else (encoded.rows,):
+        release(checkpoint)
     return Cascade(levels)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from patronage.functions.expressions import named
 from patronage.llm.execution import consecutive_groups, run_bounds, settle
 from patronage.operators.combine import stack
+from patronage.runtime import release
 
 Pairs = tuple[np.ndarray, np.ndarray]
 NO_KEY = np.iinfo(np.int32).max
@@ -72,7 +73,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass a node skips to its lowest parent's lowest parent, and its other parents are tied to the lowest.
     Paths halve and the edges never multiply (Liu and Tarjan, 2019).
     """
-    edges = _downward(edges.withColumn("moved", F.lit(True)), "node", "parent")
+    edges, outdated = _downward(edges.withColumn("moved", F.lit(True)), "node", "parent"), []
     while True:
         lowest = settle(edges.groupBy("node").agg(F.min("parent")))
         seen = edges.join(lowest.toDF("node", "lowest"), "node").join(lowest.toDF("parent", "above"), "parent", "left")
@@ -81,8 +82,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         progress = Observation()
         distinct = rewired.groupBy("node", "parent").agg(*named(moved="any(moved)"))
         edges = settle(distinct.observe(progress, *named(moved="any(moved)")))
+        for checkpoint in (lowest, *outdated):
+            release(checkpoint)
         if not progress.get["moved"]:
             return edges.drop("moved")
+        outdated = [edges]
 
 
 def first_shared_key(owners: np.ndarray, keys: np.ndarray, is_left: np.ndarray, is_right: np.ndarray) -> np.ndarray:
