@@ -21,7 +21,8 @@ _CROWDED = "population > bit_count(bits)"
 def with_positions(rows: DataFrame, tie_break: str) -> DataFrame:
     """Give the materialized rows of each non-null ``scope`` a ``position`` from 0 by their integer ``id``, nulls first.
 
-    A bit cannot stand for two rows, so only in a word where an id repeats are the rows put in order, with ``tie_break``.
+    A bit cannot stand for two rows, so only in a word where an id repeats are the rows put in order, with
+    ``tie_break``.
     """
     located = rows.select("*", *named(word=f"shiftright({_NUMBER}, 6)", bit=f"int({_NUMBER} & 63)"))
     bitmap = named(bits="bit_or(shiftleft(1L, bit))", population="count(*)")

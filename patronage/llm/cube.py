@@ -1,8 +1,9 @@
 """The cube method of balanced sampling (Deville and Tillé, 2004), for many small populations at once.
 
 Every unit starts with a fractional chance of being drawn. A step moves the chances of some units along a direction in
-the null space of their balancing variables, until one chance reaches 0 or 1. It goes forwards or backwards with odds that
-leave every expected chance as it was. Totals of the variables therefore never change, and nor does anyone's probability.
+the null space of their balancing variables, until one chance reaches 0 or 1. It goes forwards or backwards with odds
+that leave every expected chance as it was. Totals of the variables therefore never change, and nor does anyone's
+probability.
 
 Units are settled from the largest to the smallest, so those that remain for the landing weigh least.
 """

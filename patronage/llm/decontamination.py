@@ -39,9 +39,9 @@ def find_contamination(
 
     The corpus is never shuffled. It is read once for every ``automatonBytes`` of benchmark text.
 
-    Null and empty texts have no words and stay as they are; long ones are read whole; repeated rows get equal
-    results. Wordless items match nothing, items with the same id count once, and a null id counts as "". An empty
-    benchmark hits nothing, and an empty table gives an empty result.
+    Null and empty texts have no words and stay as they are; long ones are read whole; repeated rows get equal results.
+    Wordless items match nothing, items with the same id count once, and a null id counts as "". An empty benchmark hits
+    nothing, and an empty table gives an empty result. Input columns with the names of the added ones are replaced.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")

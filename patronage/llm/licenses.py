@@ -42,7 +42,7 @@ def scan_licenses(
     the first label.
 
     Null and empty texts have no words and score 0; long ones are read whole; repeated rows get equal results. An
-    empty table gives an empty result.
+    empty table gives an empty result. Input columns with the names of the added ones are replaced.
     """
     labels, texts = [label for label, _ in (*phrases, *templates)], [text for _, text in (*phrases, *templates)]
     scanner = _Scanner(SuffixAutomaton(texts, min_match), labels, len(phrases), min_match, max_gap, min_coverage)

@@ -1,8 +1,9 @@
 """A Merkle manifest of a dataset: one root for all rows, a subroot per group, and a proof for any row.
 
 Every row is a leaf, the SHA-256 of its length-prefixed columns. A group's leaves stand in the order of their ids, which
-``bitmap_rank`` finds without sorting them. While several nodes remain, each run of ``fan_out`` becomes the digest of its
-hexadecimal digests. The groups' subroots, ordered by group with null first, are reduced to the root in the same way.
+``bitmap_rank`` finds without sorting them. While several nodes remain, each run of ``fan_out`` becomes the digest of
+its hexadecimal digests. The groups' subroots, ordered by group with null first, are reduced to the root in the same
+way.
 
 A node's position alone tells its tile and its slot there. One shuffle gathers the slots of each tile, and three levels
 are reduced inside it, so every shuffle after the first is hundreds of times smaller. Proofs are handed down from tile
@@ -45,7 +46,9 @@ class Layout(NamedTuple):
     def leaf(self) -> Column:
         """A null value is written as ``-``, any other as its number of UTF-8 bytes, a colon and its text."""
         texts = [column(name).cast("string") for name in self.columns]
-        fields = (F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts)
+        fields = (
+            F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts
+        )
         return F.sha2(F.concat(*fields), 256).alias("leaf")
 
 
@@ -146,7 +149,8 @@ def fold(leaf: Column, proof: Column) -> Column:
 
 def proof_digest(proof: Column) -> Column:
     """The digest of all siblings, level by level from the leaf upwards and from left to right."""
-    return F.sha2(F.array_join(F.flatten(F.transform(proof, lambda level: F.concat(level["left"], level["right"]))), ""), 256)
+    siblings = F.flatten(F.transform(proof, lambda level: F.concat(level["left"], level["right"])))
+    return F.sha2(F.array_join(siblings, ""), 256)
 
 
 def _tiers(nodes: DataFrame, most_nodes: int, layout: Layout) -> list[DataFrame]:
@@ -183,6 +187,8 @@ def _proved(nodes: DataFrame, tiles: DataFrame, layout: Layout, tree: str = "tre
 
     height = " + ".join(f"int(_n > {fan_out**level})" for level in range(_TILE_LEVELS))
     proof = f"concat(slice({array_of(map(siblings, range(_TILE_LEVELS)))}, 1, {height}), _proof) AS proof"
-    parents = tiles.selectExpr(*(f"{name} AS _{name}" for name in ("tree", "tile", "n", "levels", "proof")), "subroot", "root")
+    parents = tiles.selectExpr(
+        *(f"{name} AS _{name}" for name in ("tree", "tile", "n", "levels", "proof")), "subroot", "root"
+    )
     placed = nodes.select("*", *named(_tree=tree, _tile=f"{at} div {slots}"))
     return placed.join(parents, ["_tree", "_tile"]).selectExpr(*nodes.columns, "subroot", "root", proof)

@@ -54,10 +54,10 @@ def plan_mix(
 ) -> DataFrame:
     """How many ``copies`` of each document the mix takes, and so how much of its ``size`` is ``taken``.
 
-    ``weights`` is a table of ``source`` and ``weight``, or a list that is repeated over the sources in their order, null
-    last. The sources share ``total_share`` of all sizes by weight. A ``target`` stops at ``max_copies`` times its
-    ``source_size``, and the excess is shared again among the rest. ``balance`` names further numbers per document, such as
-    a quality score or a language flag, whose totals per source are to be kept as well.
+    ``weights`` is a table of ``source`` and ``weight``, or a list that is repeated over the sources in their order,
+    null last. The sources share ``total_share`` of all sizes by weight. A ``target`` stops at ``max_copies`` times its
+    ``source_size``, and the excess is shared again among the rest. ``balance`` names further numbers per document, such
+    as a quality score or a language flag, whose totals per source are to be kept as well.
 
     A source misses its target by about one of its shortest documents, unless one document is so long that the others
     cannot make up for it. The result depends only on the rows and the seed, not on their order or partitioning.
@@ -78,7 +78,9 @@ def plan_mix(
         F.array(*(number.cast("double") for number in balance)).cast("array<double>").alias("numbers"),
     )
     sized = materialize(measured)
-    totals = sized.groupBy("origin").agg(*named(source_size="sum(size)", buckets=f"ceil(count(*) / {bucket_documents})"))
+    totals = sized.groupBy("origin").agg(
+        *named(source_size="sum(size)", buckets=f"ceil(count(*) / {bucket_documents})")
+    )
     targets = _with_targets(_weighed(totals, weights), total_share, max_copies)
     sources = store(targets.withColumn("source_no", F.monotonically_increasing_id()))
     undecided = attach(sized, sources, ["origin"]).select(
@@ -136,7 +138,9 @@ def _with_targets(sources: DataFrame, total_share: float, max_copies: int) -> Da
     limit gives a level for the rest, and the true level is the highest of these.
     """
     order = [F.expr("source_size / weight"), "origin"]
-    sums = running(sources.where("weight > 0"), order, {"sizes": "source_size", "weights": "cast(weight AS decimal(38, 18))"})
+    sums = running(
+        sources.where("weight > 0"), order, {"sizes": "source_size", "weights": "cast(weight AS decimal(38, 18))"}
+    )
     left = f"{literal(float(total_share))} * all_sizes - {max_copies} * (sizes - source_size)"
     levels = sums.withColumn("all_sizes", sources.agg(F.sum("source_size")).scalar())
     level = levels.agg(F.expr(f"max(({left}) / (double(weights_total - weights) + weight))")).first()[0]

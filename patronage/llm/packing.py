@@ -24,7 +24,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, length_column: str =
 
     Pieces of equal length take their places in the order of their other plain columns, and repeated rows each get
     a place of their own. A length that is null or outside 1 to ``max_tokens`` raises ValueError. An empty table
-    gives an empty result.
+    gives an empty result. Input columns with the names of the added ones are replaced.
     """
     plain = [column(field.name) for field in pieces.schema if isinstance(field.dataType, AtomicType)]
     keyed = pieces.select(F.struct("*"), column(length_column).cast("bigint"), F.xxhash64(*plain))

@@ -34,7 +34,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url_co
 
     A null URL, or one without ``://``, has an empty host and path and fits no rule. Long URLs are read whole, and
     repeated rows get equal results. A rule without a path covers the whole host; one without a host or with another
-    verdict is ignored. An empty list decides nothing, and an empty table gives an empty result.
+    verdict is ignored. An empty list decides nothing, and an empty table gives an empty result. Input columns with the
+    names of the added ones are replaced.
     """
     spark, url, listed = pages.sparkSession, text_of(url_column), store(_normalized(rules))
     keys, blocks, best = spare_name(), spare_name(), spare_name()

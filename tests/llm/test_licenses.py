@@ -1,4 +1,5 @@
 import random
+from itertools import combinations, pairwise
 
 from pyspark.sql import functions as F
 
@@ -41,6 +42,40 @@ def test_matches_are_chained_across_edits_but_not_across_distance_or_disorder(sp
     assert found[1]["score"] == (len(MIT) - 80) / len(MIT)
 
 
+def plain_coverage(words, template, min_match=4, max_gap=20):
+    """The most template words that any chain of maximal matches covers, by trying every subset of them."""
+    matches = []
+    for start in range(len(words)):
+        for place in range(len(template)):
+            length = next(
+                n for n, pair in enumerate(zip(words[start:] + [0], template[place:] + [1])) if len(set(pair)) > 1
+            )
+            if length >= min_match and not (start and place and words[start - 1] == template[place - 1]):
+                matches.append((start, place, length))
+
+    def follows(before, after):
+        ends = [(before[axis] + before[2], after[axis]) for axis in (0, 1)]
+        return all(end < start + after[2] and start - end <= max_gap for end, start in ends)
+
+    subsets = (chain for size in range(len(matches) + 1) for chain in combinations(matches, size))
+    chains = (chain for chain in subsets if all(follows(*pair) for pair in pairwise(chain)))
+    return max(
+        len({place + n for _, place, length in chain for n in range(length)}) for chain in chains
+    ) / len(template)
+
+
+def test_scores_equal_the_best_of_all_chains(spark):
+    draw, template = random.Random(3), [f"clause{number}" for number in range(90)]
+
+    def passage(around):
+        start = max(0, around + draw.randrange(-18, 18))
+        return template[start : start + draw.randrange(2, 16)] + prose(draw, draw.choice([1, 5, 20, 21]))
+
+    texts = [[word for around in range(0, 90, 12) for word in passage(around)] for _ in range(40)]
+    found = scanned(spark, map(" ".join, texts), templates=[("own", " ".join(template))], phrases=[])
+    assert [row["score"] for row in found] == [plain_coverage(words, template) for words in texts]
+
+
 def test_phrases_equal_a_plain_search(spark):
     draw, pieces = random.Random(2), "MIT license Apache general public License under the gnu licenseé".split()
     texts = [draw.choice(" -\n").join(draw.choices(pieces, k=draw.randrange(300))) for _ in range(60)]

@@ -54,7 +54,9 @@ def proof_digest(proof: list) -> str:
 def assert_equals_plain(docs, rows, fan_out):
     manifest = merkle.build_manifest(docs, merkle.Layout(fan_out=fan_out))
     leaf, proof = F.col("leaf"), F.col("proof")
-    found = manifest.proofs().select("id", "leaf", "subroot", "root", merkle.proof_digest(proof), merkle.fold(leaf, proof))
+    found = manifest.proofs().select(
+        "id", "leaf", "subroot", "root", merkle.proof_digest(proof), merkle.fold(leaf, proof)
+    )
     assert bag(found) == Counter(
         (row[0], leaf_of(row), subroot, root, proof_digest(proof), root)
         for row, subroot, root, proof in plain_manifest(rows, fan_out)
@@ -109,9 +111,16 @@ def stored(spark, tmp_path_factory):
 def test_a_stored_manifest_finds_changed_missing_and_added_rows(spark, stored):
     folder, rows, subroots = stored
     plain = plain_manifest(rows)
-    assert {(row["lang"], row["subroot"], row["root"]) for row in subroots} == {(row[2], *tops) for row, *tops, _ in plain}
+    assert {(row["lang"], row["subroot"], row["root"]) for row in subroots} == {
+        (row[2], *tops) for row, *tops, _ in plain
+    }
     # The copy is corrupted on purpose.
-    changed = [(2, "web", "en", 1, "text 2"), (3, "web", "de", 1, "Text 3"), (7, "web", "en", 1, "Other"), (99, *rows[0][1:])]
+    changed = [
+        (2, "web", "en", 1, "text 2"),
+        (3, "web", "de", 1, "Text 3"),
+        (7, "web", "en", 1, "Other"),
+        (99, *rows[0][1:]),
+    ]
     copy = table(spark, [row for row in rows if row[0] not in (2, 3, 4) and row[4] != "Same id"] + changed, SCHEMA)
     copy.write.parquet(f"{folder}/copy/documents.parquet")
     report = records(queries.verify_documents(spark, f"{folder}/copy", f"{folder}/out"))

@@ -22,7 +22,9 @@ def plain_targets(sizes: dict, weights: dict, share=1, most=3) -> dict:
     """Share by weight, stop those above their limit, and share the rest again."""
     stopped = {source: 0 for source in sizes if not weights.get(source)}
     while True:
-        rest, left = [source for source in sizes if source not in stopped], share * sum(sizes.values()) - sum(stopped.values())
+        rest, left = [
+            source for source in sizes if source not in stopped
+        ], share * sum(sizes.values()) - sum(stopped.values())
         targets = {source: Fraction(left) * weights[source] / sum(weights[other] for other in rest) for source in rest}
         above = {source: most * sizes[source] for source in rest if targets[source] > most * sizes[source]}
         if not above:
@@ -68,7 +70,9 @@ def test_the_query_meets_the_plain_targets_on_the_shared_table(spark, data_root)
     assert mix["size"].tolist() == [len(re.findall(r"[^\x20\x09-\x0D]+", text)) for text in docs.text]
     sizes = mix.groupby("source")["size"].sum().to_dict()
     targets = plain_targets(sizes, {source: (5, 2, 1)[turn % 3] for turn, source in enumerate(sorted(sizes))})
-    assert mix.source_size.tolist() == mix.source.map(sizes).tolist() and np.allclose(mix.target, mix.source.map(targets))
+    assert mix.source_size.tolist() == mix.source.map(sizes).tolist() and np.allclose(
+        mix.target, mix.source.map(targets)
+    )
     assert mix.groupby("source").taken.sum().to_dict() == pytest.approx(targets, rel=0.02)
     assert (mix.taken == mix.copies * mix["size"]).all() and mix.copies.between(0, 3).all()
 
@@ -76,7 +80,9 @@ def test_the_query_meets_the_plain_targets_on_the_shared_table(spark, data_root)
 def test_a_hot_source_is_pooled_over_several_levels_whatever_the_plan(spark, set_limit):
     random = np.random.default_rng(3)
     sources = random.choice(["hot", "é", "Z", "tiny", None, "small"], 3000, p=[0.6, 0.2, 0.1, 0.004, 0.066, 0.03])
-    rows = list(zip(range(3000), sources, random.lognormal(4, 1, 3000).astype(int).tolist(), random.random(3000).tolist()))
+    rows = list(
+        zip(range(3000), sources, random.lognormal(4, 1, 3000).astype(int).tolist(), random.random(3000).tolist())
+    )
 
     def planned(docs):
         plan = plan_mix(docs, (5, 2, 1), balance=[F.col("quality")], columns=SIZED, bucket_documents=24)
@@ -100,16 +106,25 @@ def test_a_hot_source_is_pooled_over_several_levels_whatever_the_plan(spark, set
 def test_given_weights_and_odd_rows_make_a_corpus_of_the_planned_copies(spark):
     rows = [(1, "a", "x  y\tz"), (1, "a", "x  y\tz"), (None, "a", "w " * 200_000), (2, None, None), (3, None, "")]
     rows += [(4, None, "only one"), (5, "unweighted", "left out"), (6, "empty", None)]
-    docs = table(spark, rows, SCHEMA).withColumns({"size": F.lit("mine"), "copies": F.lit(None), "copy_no": F.lit("gone")})
+    docs = table(spark, rows, SCHEMA).withColumns(
+        {"size": F.lit("mine"), "copies": F.lit(None), "copy_no": F.lit("gone")}
+    )
     weights = table(spark, [("a", 1), ("a", 2), (None, 1), ("empty", 9), ("absent", 9)], "source string, weight int")
     plan = plan_mix(docs, weights, total_share=5.0, max_copies=2)
     assert bag(plan.select("doc_id", "size", "target", "copies")) == Counter(
-        [(1, 3, 400_012, 2)] * 2 + [(None, 200_000, 400_012, 2), (2, 0, 2, 2), (3, 0, 2, 2), (4, 1, 2, 2), (5, 2, 0, 0), (6, 0, 0, 0)]
+        [(1, 3, 400_012, 2)] * 2 + [
+            (None, 200_000, 400_012, 2),
+            (2, 0, 2, 2),
+            (3, 0, 2, 2),
+            (4, 1, 2, 2),
+            (5, 2, 0, 0),
+            (6, 0, 0, 0),
+        ]
     )
-    mixed = apply_mix(docs, plan)
+    mixed, copies = apply_mix(docs, plan), {1: 4, None: 2, 2: 2, 3: 2, 4: 2}
     assert mixed.columns == docs.columns
     assert bag(mixed.select("doc_id", "size", "copy_no")) == Counter(
-        (doc_id, "mine", number + 1) for doc_id, count in {1: 4, None: 2, 2: 2, 3: 2, 4: 2}.items() for number in range(count)
+        (doc_id, "mine", number + 1) for doc_id, count in copies.items() for number in range(count)
     )
 
 

@@ -61,6 +61,23 @@ def test_findings_are_reported_as_text_and_digests(spark, tmp_path):
     )
 
 
+def test_exactly_the_documents_with_personal_data_are_rewritten(spark, data_root):
+    docs = pd.read_parquet(data_root / "sf0.01/documents.parquet")
+    both = docs.merge(pandas_of(queries.pseudonymized_documents(spark, str(data_root / "sf0.01"))), on="doc_id")
+    before, after = (both[name].str.findall(r"\S+@\S+").explode().dropna() for name in ("text_x", "text_y"))
+    assert len(both) == len(docs) and len(before) == len(after) > 0 and not set(before) & set(after)
+    assert (
+        (both.text_x != both.text_y) == (both.n_replaced > 0)
+    ).all() and both.kinds.str.contains("name").mean() < 0.01
+
+
+def test_the_packed_documents_fill_their_sequences_without_gaps(spark, data_root):
+    pieces = pandas_of(queries.packed_documents(spark, str(data_root / "sf0.01")), "sequence_id", "offset")
+    ends = pieces.groupby("sequence_id").length.cumsum()
+    assert (ends - pieces.length == pieces.offset).all() and ends.max() == 2048 and pieces.doc_id.nunique() == 1000
+    assert pieces.sequence_id.nunique() == -(-pieces.length.sum() // 2048)
+
+
 @pytest.fixture(scope="module")
 def planted(tmp_path_factory):
     draw, folder = random.Random(1), tmp_path_factory.mktemp("corpus")
@@ -119,6 +136,17 @@ def test_each_stage_reads_long_texts_to_the_end_and_accepts_null_ids_and_repeats
     for name, result in run_together({name: partial(applied, name) for name in cases}).items():
         assert result.result() == Counter((*row, None) for row in cases[name][1]), name
 
+    pieces = records(corpus_pipeline.pack(spark, table(spark, [*odd, (302, long)]), folder))
+    assert Counter(piece["doc_id"] for piece in pieces if not piece["piece"]) == {None: 2, 300: 1, 301: 2, 302: 1}
+    assert sum(piece["length"] for piece in pieces if piece["doc_id"] == 302) > 40_000
+
+
+@pytest.mark.parametrize("given, expected", [("array(1)", [1]), ("'many'", "many"), ("1Y", None), ("1D", 218)])
+def test_any_column_of_character_counts_passes_through_an_edit(spark, given, expected):
+    # The password is made up for the test.
+    docs = table(spark, [(1, "a " * 100 + "password: hunter2")]).withColumn("n_chars", F.expr(given))
+    assert [row["n_chars"] for row in records(corpus_pipeline.redact_secrets(spark, docs, "unused"))] == [expected]
+
 
 def test_each_stage_passes_an_empty_table_on(spark, planted):
     docs = table(spark, []).withColumn("spans", F.lit(1))
