@@ -82,8 +82,9 @@ def name_words(texts: DataFrame, runs: DataFrame) -> DataFrame:
     classed = _classed(tokens, _ordinary_words(texts, tokens))
     judged = settle(_with_roles(classed))
 
+    mostly_first = "any(class = 'G') OR sum(if(role = 'g', count, -count)) > 0"
     votes = named(
-        kind="if(any(class = 'G') OR sum(if(role = 'g', count, -count)) > 0, 'given_name', 'family_name')",
+        kind=first_match({"initial": "any(role = 'i')", "given_name": mostly_first}, "family_name"),
         leaning="sum(CASE gender WHEN 'female' THEN count WHEN 'male' THEN -count END)",
         gender=first_match({None: "kind = 'family_name'", "female": "leaning > 0", "male": "leaning < 0"}),
     )
@@ -132,10 +133,10 @@ def _classed(tokens: DataFrame, ordinary: DataFrame) -> DataFrame:
 
 
 def _with_roles(classed: DataFrame) -> DataFrame:
-    """Give each token its ``role``: g for a given name, f for a family name, and - for none."""
-    marks = "translate(name, 'GUOXNTHIp,', 'gffff-----')"
+    """Give each token its ``role``: g for a given name, f for a family name, i for an initial, and - for none."""
+    marks = "translate(name, 'GUOXNTHIp,', 'gffff--i--')"
     greeted = f"if(name LIKE 'H_', '-g', {marks})"
-    roles = f"if(name LIKE '%,%', {marks}, regexp_replace({greeted}, '^(-*)f(?=-*[fg])', '$1g'))"
+    roles = f"if(name LIKE '%,%', {marks}, regexp_replace({greeted}, '^(-*)f(?=[-i]*[fg])', '$1g'))"
     gaps, found = f"split(classes, {literal(_NAME)})", f"regexp_extract_all(classes, {literal(_NAME)}, 0)"
     woven = f"array_join(zip_with({gaps}, {found}, (gap, name) -> repeat('-', length(gap)) || nvl({roles}, '')), '')"
     whole = classed.groupBy("mention", "count").agg(

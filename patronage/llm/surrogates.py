@@ -2,8 +2,8 @@
 
 An entity is a kind and a value, stripped of case and layout. All its mentions in the corpus get the same surrogate,
 each in its own layout, so what referred to the same still does. No two entities get the same surrogate, and none gets a
-value that occurs in the corpus. Listed given names are the exception to the latter: they are exchanged within the list
-for their script and gender.
+value that occurs in the corpus. Listed given names and initials are the exception to the latter: they are exchanged
+within the list for their script and gender.
 
 An entity draws a surrogate of its own format, and draws again if that is taken. In a crowded format, where drawing
 would go on for long, the free values are listed in a keyed order and dealt out instead. Only when none is left does the
@@ -12,6 +12,8 @@ format get one more character.
 
 import hashlib
 import hmac
+import string
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +41,7 @@ _ALPHABETS = {
     r"\p{IsHangul}": "김이박최정강조윤장임",
     r"\p{L}": "bcdfghklmnprstvz",
 }
+_INITIALS = (string.ascii_lowercase, "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω")
 # A format's shape has one symbol per slot: the first of its alphabet, or one for a hexadecimal digit or an octet.
 _OPTIONS = {alphabet[0]: list(alphabet) for alphabet in _ALPHABETS.values()} | {"f": list("0123456789abcdef")}
 _OPTIONS |= {str(size): list(map(str, range(10 ** (size - 1) * (size > 1), min(10**size, 256)))) for size in (1, 2, 3)}
@@ -84,7 +87,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_column: str = "doc_id",
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """For each distinct ``kind`` and ``value``, with its ``gender``: a distinct ``surrogate``, perhaps ``widened``."""
     spark, entities = entities.sparkSession, settle(entities)
-    ring = F.broadcast(small_table(spark, _exchanged_given_names(key), "kind string, value string, surrogate string"))
+    ring = F.broadcast(small_table(spark, _exchanged(key), "kind string, value string, surrogate string"))
     assigned = [entities.join(ring, ["kind", "value"]).selectExpr(*ring.columns, "false AS widened")]
     pending = settle(_with_format(entities.join(ring, ["kind", "value"], "left_anti"), key))
     contest = Window.partitionBy("surrogate").orderBy(F.asc_nulls_first("kind"), "value")
@@ -151,13 +154,12 @@ def _edited(text: str, pattern: str, edits: str, match: str, new: str, replaceme
     return f"array_join(zip_with(split({text}, {pattern}), {replaced}, (gap, part) -> concat_ws('', gap, part)), '')"
 
 
-def _exchanged_given_names(key: str) -> list[dict]:
-    """Each list in a keyed circular order, with every name standing for the one before it."""
-    pairs = []
-    for listed in name_lists.GIVEN_NAMES.values():
-        ring = sorted(map(str.lower, listed), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
-        pairs += zip(ring, ring[1:] + ring[:1])
-    return [{"kind": "given_name", "value": value, "surrogate": surrogate} for value, surrogate in pairs]
+def _exchanged(key: str) -> Iterator[dict]:
+    """Each list of given names or initials in a keyed circular order, with every entry standing for the one before."""
+    for kind, lists in (("given_name", name_lists.GIVEN_NAMES.values()), ("initial", _INITIALS)):
+        for listed in lists:
+            ring = sorted(map(str.lower, listed), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+            yield from ({"kind": kind, "value": old, "surrogate": new} for old, new in zip(ring, ring[1:] + ring[:1]))
 
 
 def _with_format(entities: DataFrame, key: str) -> DataFrame:
@@ -217,7 +219,7 @@ def _candidates(pending: DataFrame, taken: DataFrame, key: str, attempt: int) ->
     dealt = settle(waiting.join(in_keyed_order(free, "surrogate"), [*_FORMAT, "turn"], "left"))
     wider = """CASE kind WHEN 'ip' THEN regexp_replace(shape, '^([4.]*)[1-3]', '$14')
         WHEN 'ipv6' THEN shape || if(shape LIKE '%ffff', ':f', 'f')
-        ELSE shape || if(kind LIKE '%name' OR kind = 'email', regexp_extract('b' || shape, '.*(\\\\p{L})'), '0') END"""
+        ELSE shape || if(kind RLIKE 'name|initial|email', regexp_extract('b' || shape, '.*(\\\\p{L})'), '0') END"""
     widened = dealt.where("surrogate IS NULL").withColumns({"shape": F.expr(wider), "widened": F.lit(True)})
     drawing = stack([marked.where("capacity IS NULL"), widened]).select(*pending.columns)
     return stack([_drawn(drawing, key, attempt), dealt.where("surrogate IS NOT NULL").drop("turn")])

@@ -77,7 +77,17 @@ def test_rank_queries_equal_sorting_for_ids_of_any_spread(spark, set_limit):
 
 
 def test_trees_of_every_awkward_size_equal_the_plain_version(spark):
-    sizes = {"one": 1, "run": 8, "lone last": 9, "two levels": 65, None: 512, "é": 513, "\U0001f600": 2, "￿": 3, "": 4}
+    sizes = {
+        "one": 1,
+        "run": 8,
+        "lone last": 9,
+        "two levels": 65,
+        None: 512,
+        "é": 513,
+        "\U0001f600": 2,
+        chr(0xFFFF): 3,
+        "": 4,
+    }
     langs = [lang for lang, size in sizes.items() for _ in range(size)]
     random.Random(2).shuffle(langs)
     rows = [(7 * number, "web", lang, number, f"Text {number}") for number, lang in enumerate(langs)]
