@@ -3,10 +3,10 @@
 Nearly all n-grams of a corpus are rare, so they are first counted as fingerprints, and only frequent ones become text:
 
 1. The texts are stored in compressed batches. Each batch sends its index of fingerprints, with their counts, to the
-   tasks that own those fingerprints. An entry's place in the index is its pointer to the occurrences and costs no bytes.
+   tasks that own those fingerprints. An entry's place in the index points to its occurrences, and costs no bytes.
 2. The owners add up the counts, and return the pointers of the frequent fingerprints to their batches.
 3. Each batch follows its pointers, tells colliding n-grams apart by their words, and spells out the phrases with their
-   counts, which Spark then sums by text.
+   counts. These are summed by text, first over the batches of a task and then by Spark.
 
 A collision can only make a fingerprint look more frequent than its phrases, so the counts are exact. Nothing is
 broadcast or collected, and a phrase that is everywhere costs one entry per batch.
@@ -22,11 +22,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from patronage.functions.expressions import named
 from patronage.llm.execution import column, consecutive_groups, settle, slices, text_of
 from patronage.llm.fingerprints import NGrams
-from patronage.operators.combine import attach
+from patronage.operators.combine import attach, stack
 from patronage.operators.ordering import top_per_group
 from patronage.runtime import Limit, materialize, release, spread, store
 
@@ -35,7 +36,9 @@ UNKNOWN_GROUP = "und"
 
 # The fingerprints of one length from this many batches make a bucket.
 _BATCHES_PER_BUCKET = 3
+_BATCHES_PER_TASK = 24
 _MOST_TASKS = 100_000
+_PHRASES_AT_ONCE = 1 << 20
 _ENTRIES = "bucket bigint, length int, batch bigint, first_place int, fingerprints binary, counts binary"
 _POINTERS = "batch bigint, length int, places binary"
 _COUNTS = pa.schema({"group": pa.string(), "phrase": pa.string(), "length": pa.int32(), "frequency": pa.int64()})
@@ -69,8 +72,8 @@ def count_phrases(
 ) -> DataFrame:
     """Per ``group``, each ``phrase`` with a ``frequency`` of ``min_count`` or more, and its ``length`` in words.
 
-    Texts have A-Z lower-cased and are cut into pieces at line ends and at ``.,;:!?``, and pieces into words at spaces and
-    tabs. Occurrences lie within a piece and may overlap. The empty phrase gives the group's number of words.
+    Texts have A-Z lower-cased and are cut into pieces at line ends and at ``.,;:!?``, and pieces into words at spaces
+    and tabs. Occurrences lie within a piece and may overlap. The empty phrase gives the group's number of words.
 
     Null and empty texts have no words, texts of any length are read whole, and repeated rows count each time. A null
     group is ``UNKNOWN_GROUP``. No other column is read, and an empty table gives an empty result.
@@ -93,10 +96,9 @@ def count_phrases(
     by_bucket = entries.repartitionById(tasks, F.expr(f"int(bucket % {tasks})")).sortWithinPartitions("bucket")
     pointers = settle(by_bucket.mapInArrow(partial(_frequent_pointers, plan), _POINTERS))
 
-    own, pointed = (rows.repartition(tasks, "batch").groupBy("batch") for rows in (batches, pointers))
-    spelled = own.cogroup(pointed).applyInArrow(
-        lambda batch, places: _spelled(plan, batch, places), "group string, phrase string, length int, frequency bigint"
-    )
+    tasks = max(spark.sparkContext.defaultParallelism, min(n_batches // _BATCHES_PER_TASK, _MOST_TASKS))
+    by_batch = stack([batches, pointers]).repartition(tasks, "batch").sortWithinPartitions("batch")
+    spelled = by_batch.mapInArrow(partial(_phrase_counts, plan), from_arrow_schema(_COUNTS))
     summed = spelled.groupBy("group", "phrase", "length").agg(*named(frequency="sum(frequency)"))
     counts = settle(summed.where(f"frequency >= {min_count} OR length = 0"))
     release(batches)
@@ -107,16 +109,17 @@ def count_phrases(
 def score_phrases(counts: DataFrame, covered_pct: int = 100) -> DataFrame:
     """Score the phrases of several words from ``count_phrases`` at their weakest cut, in exact arithmetic.
 
-    A cut scores 1000 times the phrase's frequency and the group's ``n_words``, over the frequencies ``left`` and ``right``
-    of its two parts, rounded down. Of equal cuts the first counts. A phrase is left out if a longer one that contains it
-    has at least ``covered_pct`` percent of its frequency.
+    A cut scores 1000 times the phrase's frequency and the group's ``n_words``, over the frequencies ``left`` and
+    ``right`` of its two parts, rounded down. Of equal cuts the first counts. A phrase is left out if a longer one that
+    contains it has at least ``covered_pct`` percent of its frequency.
     """
     phrases = counts.where("length > 1")
     # No phrase is more frequent than its parts, so the phrases that are one word longer decide.
     inner = "explode(array(substring_index(phrase, ' ', length - 1), substring_index(phrase, ' ', 1 - length)))"
     longer = phrases.where("length > 2").selectExpr("group", f"{inner} AS phrase", "frequency")
     covers = longer.groupBy("group", "phrase").agg(*named(covered="max(frequency)"))
-    kept = phrases.join(covers, ["group", "phrase"], "left").where(f"nvl(100 * covered < {covered_pct} * frequency, true)")
+    stands_alone = f"covered IS NULL OR 100 * covered < {covered_pct} * frequency"
+    kept = phrases.join(covers, ["group", "phrase"], "left").where(stands_alone)
 
     cuts = kept.selectExpr(*counts.columns, "explode(sequence(1, length - 1)) AS cut")
     parts = store(counts.where("length > 0").selectExpr("group", "phrase AS part", "frequency AS part_frequency"))
@@ -125,7 +128,9 @@ def score_phrases(counts: DataFrame, covered_pct: int = 100) -> DataFrame:
         cuts = cuts.drop("part").withColumnRenamed("part_frequency", side)
     cuts = attach(cuts, counts.where("length = 0").selectExpr("group", "frequency AS n_words"), ["group"])
     score = "(1000BD * frequency * n_words) div (1BD * left * right)"
-    weakest = cuts.groupBy(*counts.columns, "n_words").agg(*named(at=f"min(struct({score} AS score, cut, left, right))"))
+    weakest = cuts.groupBy(*counts.columns, "n_words").agg(
+        *named(at=f"min(struct({score} AS score, cut, left, right))")
+    )
     return weakest.select(*counts.columns, "at.cut", "at.left", "at.right", "n_words", "at.score")
 
 
@@ -189,12 +194,31 @@ def _frequent_pointers(plan: _Plan, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield rows.select(["batch", "length"]).take(answered).append_column("places", _stretches(places, starts))
 
 
-def _spelled(plan: _Plan, batch: pa.Table, pointers: pa.Table) -> pa.Table:
-    n_grams = plan.n_grams(batch["packed"][0])
+def _phrase_counts(plan: _Plan, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Frequent phrases recur from batch to batch, so they are summed here for as long as they fit a bounded table."""
+
+    def summed(counts: pa.Table) -> pa.Table:
+        totals = counts.group_by(_COUNTS.names[:-1], use_threads=False).aggregate([("frequency", "sum")])
+        return totals.rename_columns(_COUNTS.names)
+
+    pending = _COUNTS.empty_table()
+    for rows in consecutive_groups(batches, "batch"):
+        pending = pa.concat_tables([pending, _spelled(plan, rows)])
+        if pending.num_rows >= _PHRASES_AT_ONCE:
+            pending = summed(pending)
+            if pending.num_rows >= 0.75 * _PHRASES_AT_ONCE:
+                yield from pending.to_batches()
+                pending = _COUNTS.empty_table()
+    yield from summed(pending).to_batches()
+
+
+def _spelled(plan: _Plan, rows: pa.RecordBatch) -> pa.Table:
+    """The phrases of one batch, from the row with its texts and those with its pointers."""
+    n_grams = plan.n_grams(rows["packed"].drop_null()[0])
     groups, n_words = n_grams.word_counts()
     parts = [(groups, pa.repeat("", len(groups)), np.zeros(len(groups), np.int32), n_words)]
-    for length in pointers["length"].unique().to_pylist():
-        own = pointers.filter(pc.field("length") == length)["places"].combine_chunks()
+    for length in rows["length"].drop_null().unique().to_pylist():
+        own = rows["places"].filter(pc.equal(rows["length"], length))
         for groups, phrases, counts in n_grams.phrases(length, _joined(own, np.dtype(np.int32))[0]):
             parts.append((groups, phrases, np.full(len(counts), length, np.int32), counts))
     return pa.Table.from_batches(pa.record_batch(list(part), schema=_COUNTS) for part in parts)

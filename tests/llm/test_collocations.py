@@ -34,7 +34,9 @@ def plain_scores(counts, covered_pct) -> list:
         )
         if len(words) > 1 and 100 * max(longer, default=0) < covered_pct * count:
             cuts = [(cut, counts[group, words[:cut]], counts[group, words[cut:]]) for cut in range(1, len(words))]
-            score, *cut = min((1000 * count * counts[group, ()] // (left * right), at, left, right) for at, left, right in cuts)
+            score, *cut = min(
+                (1000 * count * counts[group, ()] // (left * right), at, left, right) for at, left, right in cuts
+            )
             scored.append((group, " ".join(words), len(words), count, *cut, counts[group, ()], score))
     return scored
 
@@ -56,7 +58,8 @@ def corpus():
 
 
 @pytest.mark.parametrize("bits, batch_bytes", [(32, 1 << 23), (32, 3000), (2, 20_000)])
-def test_counts_equal_plain_counting_however_often_fingerprints_collide(spark, corpus, set_limit, bits, batch_bytes):
+def test_counts_are_exact_however_fingerprints_collide(spark, corpus, set_limit, monkeypatch, bits, batch_bytes):
+    monkeypatch.setattr("patronage.llm.collocations._PHRASES_AT_ONCE", 700)
     set_limit(BATCH_BYTES, batch_bytes)
     rows = corpus if batch_bytes > 10_000 else corpus[:-1]
     docs = table(spark, rows, SCHEMA).withColumns({name: F.lit(0) for name in ("group", "phrase", "batch")})
@@ -78,7 +81,9 @@ def test_scores_and_ranks_equal_the_definition(spark, corpus, set_limit, covered
 
 def test_scores_stay_exact_beyond_64_bits(spark):
     n_words, both, left, right = 10**14 + 7, 10**12 + 1, 3 * 10**12 + 1, 7 * 10**12 + 3
-    counts = table(spark, [("en", "", 0, n_words), ("en", "a", 1, left), ("en", "b", 1, right), ("en", "a b", 2, both)], COUNTS)
+    counts = table(
+        spark, [("en", "", 0, n_words), ("en", "a", 1, left), ("en", "b", 1, right), ("en", "a b", 2, both)], COUNTS
+    )
     assert [row["score"] for row in records(score_phrases(counts))] == [1000 * both * n_words // (left * right)]
 
 
