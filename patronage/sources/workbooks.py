@@ -17,21 +17,25 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from patronage.functions.expressions import literal, lookup, named
 from patronage.operators.combine import attach
-from patronage.runtime import Limit, materialize, store
+from patronage.runtime import Limit, Stored, materialize, store
 from patronage.sources.schemas import HEADER_ALIASES, Schema
 from patronage.sources.tables import HEADER_PADDING, MissingInput, conform, header_key
 
 FRAGMENT_BYTES = Limit("spark.patronage.workbookFragmentBytes", 1 << 20)
 
-_FRAGMENTS = "file string, sheet_name string, epoch string, first_item bigint, xml string, damage string"
+_FRAGMENTS = pa.schema(
+    (name, pa.int64() if name == "first_item" else pa.string())
+    for name in ("file", "sheet_name", "epoch", "first_item", "xml", "damage")
+)
 _TEXT = "t: string, r: array<struct<t: string>>"
 _CELL = f"_r: string, _t: string, v: string, is: struct<{_TEXT}>"
 _ITEMS = f"si array<struct<{_TEXT}>>, row array<struct<c: array<struct<{_CELL}>>>>"
 # With a null marker that XML cannot hold, no text is taken for null.
-_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true", "nullValue": "￿"}
+_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true", "nullValue": chr(0xFFFF)}
 _SHEET = ["book", "sheet_name"]
 # Day 0 of each date system. The 1900 system counts a 29 February 1900, so its first 59 days lie one day later.
 _EPOCH_1900, _EPOCH_1904 = "1899-12-30", "1904-01-01"
@@ -53,52 +57,50 @@ def read_workbooks(
     Raises DamagedWorkbook, or MissingInput if a sheet lacks a column that is not optional, before any row is returned.
     """
     parsed = materialize(_parsed_fragments(spark, path))
-    _refuse(parsed.where("damage IS NOT NULL"), DamagedWorkbook, "'%s is damaged: %s', file, damage")
+    _refuse(parsed.where("damage IS NOT NULL"), DamagedWorkbook, "%s is damaged: %s", "file", "damage")
     items = parsed.selectExpr("book", "first_item", "posexplode(items.si) AS (place, item)")
     strings = store(items.selectExpr("book", "first_item + place AS string_no", f"{_text_of('item')} AS text"))
+    headers = materialize(_headers(parsed, strings, schema))
+    sheets = _checked_sheets(parsed, headers, [name for name in schema if name not in optional])
 
-    def with_texts(cells: DataFrame) -> DataFrame:
-        shared = cells.where("kind = 's'").selectExpr("* EXCEPT (text)", "try_cast(text AS bigint) AS string_no")
-        return cells.where("kind != 's'").unionByName(
-            attach(shared, strings, ["book", "string_no"], "left").drop("string_no")
-        )
-
-    fields = {header_key(alias): name for name in schema for alias in (name, HEADER_ALIASES.get(name, name))}
-    field = lookup(f"lower(regexp_replace(text, {literal(HEADER_PADDING)}, ''))", fields)
-    first_rows = _cells(parsed.where("first_item = 0"), "slice(items.row, 1, 1)")
-    headers = materialize(
-        with_texts(first_rows).groupBy(*_SHEET, *named(field=field)).agg(*named(column="min(column)"))
-    )
-    filled = parsed.where("exists(items.row, row -> exists(row.c, c -> c.v IS NOT NULL OR c.is IS NOT NULL))")
-    named_columns = filled.select("file", *_SHEET).distinct().join(headers, _SHEET, "left")
-    sheets = materialize(named_columns.groupBy("file", *_SHEET).agg(*named(columns="collect_list(field)")))
-    required = literal([name for name in schema if name not in optional])
-    lacking = sheets.selectExpr("*", f"array_join(array_except({required}, columns), ', ') AS lacking")
-    _refuse(
-        lacking.where("lacking != ''"), MissingInput, "'%s: sheet %s lacks the column(s) %s', file, sheet_name, lacking"
-    )
-
-    cells = attach(
-        _cells(parsed, "items.row").where("row_no > 0"), headers.where("field IS NOT NULL"), [*_SHEET, "column"]
-    )
-    numbered = with_texts(cells.withColumn("text", F.expr(f"if(kind = 'n', {_number_as_text(schema)}, text)")))
+    cells = attach(_cells(parsed, "items.row").where("row_no > 0"), headers, [*_SHEET, "column"])
+    spelled = cells.withColumn("text", F.expr(f"if(kind = 'n', {_number_as_text(schema)}, text)"))
     gathered = named(
-        texts="map_from_entries(collect_list(struct(field, text)))", is_damaged="any(kind = 's' AND text IS NULL)"
-    )
-    rows = materialize(numbered.groupBy(*_SHEET, "row_no").agg(*gathered))
-    _refuse(
-        rows.where("is_damaged").join(sheets, _SHEET),
-        DamagedWorkbook,
-        "'%s is damaged: a shared string is missing', file",
+        texts="map_from_entries(collect_list(struct(field, text)))", lost="any(kind = 's' AND text IS NULL)"
     )
+    rows = materialize(_with_shared_texts(spelled, strings).groupBy(*_SHEET, "row_no").agg(*gathered))
+    _refuse(rows.where("lost").join(sheets, _SHEET), DamagedWorkbook, "%s lacks some of its shared strings", "file")
     places = {"book": "bigint", "sheet_name": "string", "row_no": "bigint"}
     texts = rows.select(*named(**{name: f"texts['{name}']" for name in schema}), *places)
     return conform(texts, {**schema, **places}, path), sheets
 
 
-def _refuse(faults: DataFrame, error: type[Exception], message: str) -> None:
-    first = faults.selectExpr(f"min(format_string({message}))").first()[0]
-    if first:
+def _headers(parsed: DataFrame, strings: Stored, schema: Schema) -> DataFrame:
+    """Per sheet, the first ``column`` that is headed by each declared ``field``."""
+    fields = {header_key(alias): name for name in schema for alias in (name, HEADER_ALIASES.get(name, name))}
+    field = lookup(f"lower(regexp_replace(text, {literal(HEADER_PADDING)}, ''))", fields)
+    first_rows = _with_shared_texts(_cells(parsed.where("first_item = 0"), "slice(items.row, 1, 1)"), strings)
+    return first_rows.groupBy(*_SHEET, *named(field=field)).agg(*named(column="min(column)")).dropna(subset="field")
+
+
+def _checked_sheets(parsed: DataFrame, headers: DataFrame, required: list[str]) -> DataFrame:
+    filled = parsed.where("exists(items.row, row -> exists(row.c, c -> c.v IS NOT NULL OR c.is IS NOT NULL))")
+    headed = filled.select("file", *_SHEET).distinct().join(headers, _SHEET, "left")
+    sheets = materialize(headed.groupBy("file", *_SHEET).agg(*named(columns="collect_list(field)")))
+    faulty = sheets.selectExpr("*", f"array_join(array_except({literal(required)}, columns), ', ') AS lacking")
+    message = "%s: sheet %s lacks the column(s) %s"
+    _refuse(faulty.where("lacking != ''"), MissingInput, message, "file", "sheet_name", "lacking")
+    return sheets
+
+
+def _with_shared_texts(cells: DataFrame, strings: Stored) -> DataFrame:
+    shared = cells.where("kind = 's'").selectExpr("* EXCEPT (text)", "try_cast(text AS bigint) AS string_no")
+    resolved = attach(shared, strings, ["book", "string_no"], "left").drop("string_no")
+    return cells.where("kind != 's'").unionByName(resolved)
+
+
+def _refuse(faults: DataFrame, error: type[Exception], message: str, *columns: str) -> None:
+    if first := faults.select(F.min(F.format_string(message, *columns))).first()[0]:
         raise error(first)
 
 
@@ -118,7 +120,7 @@ def _parsed_fragments(spark: SparkSession, path: str) -> DataFrame:
             except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError) as error:
                 yield _fragment_row(file.as_py(), None, None, 0, "", f"{type(error).__name__}: {error}")
 
-    fragments = files.select("path", "content").mapInArrow(inflated, _FRAGMENTS).hint("rebalance")
+    fragments = files.select("path", "content").mapInArrow(inflated, from_arrow_schema(_FRAGMENTS)).hint("rebalance")
     items = F.from_xml(F.expr("'<items>' || xml || '</items>'"), f"{_ITEMS}, _corrupt_record string", _XML_OPTIONS)
     return fragments.withColumn("items", items).select(
         *("file", "sheet_name", "epoch", "first_item", "items"),
@@ -127,10 +129,7 @@ def _parsed_fragments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _fragment_row(*values) -> pa.RecordBatch:
-    names = [field.split()[0] for field in _FRAGMENTS.split(", ")]
-    return pa.record_batch(
-        [pa.array([own], pa.int64() if isinstance(own, int) else pa.string()) for own in values], names
-    )
+    return pa.record_batch([[value] for value in values], schema=_FRAGMENTS)
 
 
 def _fragments(archive: zipfile.ZipFile, size: int) -> Iterator[tuple[str | None, str, int, str]]:
