@@ -7,6 +7,10 @@
    positional filters, sends it as a guest to the other blocks that may hold a partner.
 4. There the filters are applied pair by pair, followed by the suffix filter and one exact count of the overlap.
 
+Near copies too many for one block would all visit each other. Unless every link is to be counted, each is first
+compared with a sample of them instead. Those that this joins are one component whatever other links they have among
+themselves, so in step 3 they meet only outsiders.
+
 Shingles are identified by 56-bit hashes.
 """
 
@@ -36,7 +40,9 @@ from patronage.llm.execution import (
     text_of,
 )
 from patronage.llm.words import LOWER_AT_WHITE_SPACE, split_words
-from patronage.runtime import Limit
+from patronage.operators.combine import stack
+from patronage.operators.ordering import top_per_group
+from patronage.runtime import Limit, release
 
 BATCH_BYTES = Limit("spark.patronage.shingleBatchBytes", 16 << 20)
 MOST_TASKS = Limit("spark.patronage.shingleTasks", 100_000)
@@ -46,6 +52,7 @@ _HASH_BITS = 56
 # A set takes up at least this much of a block, which bounds the number of sets in it.
 _LEAST_LOAD = 1024
 _SUFFIX_PARTS = 4
+_SAMPLED_SETS = 128
 
 
 def jaccard_join(
@@ -54,20 +61,21 @@ def jaccard_join(
     threshold: float = 0.8,
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose sets of word shingles have a Jaccard similarity of at least ``threshold``.
 
-    Words are separated by ASCII white space, with A-Z lower-cased. Returns for each input row its id, ``n_shingles``,
-    ``component_id`` (the smallest id reachable by links) and ``n_links`` (the other rows it links with directly).
+    Words are separated by ASCII white space, with A-Z lower-cased. Returns for each input row its id, ``n_shingles``
+    and ``component_id``, the smallest id reachable by links. ``count_links`` adds ``n_links``, the other rows that it
+    links with directly, at a cost that is quadratic in a group of different but similar texts.
 
     A text with fewer words than a shingle is one shingle. A null or wordless text has none and links with nothing.
     Texts of any length are compared whole. Repeated rows link with each other, rows that only share an id are
     separate documents, and null ids sort last. Other columns are ignored; an empty table gives an empty result.
     """
-    labelled = _labelled(docs, shingle_words, threshold, id_column, text_column)
-    return labelled.select(
-        F.col("node.id").alias(id_column), "n_shingles", F.col("leader.id").alias("component_id"), "n_links"
-    )
+    labelled = _labelled(docs, shingle_words, threshold, id_column, text_column, count_links)
+    classes = F.col("node.id").alias(id_column), "n_shingles", F.col("leader.id").alias("component_id")
+    return labelled.select(*classes, *["n_links"] * count_links)
 
 
 def drop_near_duplicates(
@@ -82,21 +90,31 @@ def drop_near_duplicates(
     Ties go by a hash of the text, and of rows equal in id and text one stays. Wordless texts otherwise all stay.
     """
     key = spare_name()
-    labelled = _labelled(docs, shingle_words, threshold, id_column, text_column)
+    labelled = _labelled(docs, shingle_words, threshold, id_column, text_column, count_links=False)
     dropped = settle(labelled.where("node != leader").select(F.col("node").alias(key)))
     keyed = docs.withColumn(key, row_identity(id_column, text_of(text_column)))
     return keyed.dropDuplicates([key]).join(dropped, key, "left_anti").drop(key)
 
 
-def _labelled(docs: DataFrame, width: int, threshold: float, id_column: str, text_column: str) -> DataFrame:
+def _labelled(
+    docs: DataFrame, width: int, threshold: float, id_column: str, text_column: str, count_links: bool
+) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must lie above 0 and up to 1")
     least = Fraction(threshold).limit_denominator(10**6)
     text = text_of(text_column)
     members = settle(_ordered_sets(docs.select(row_identity(id_column, text), text).toDF("node", "text"), width, least))
-    sets = settle(_in_blocks(members))
-    links = linkage.link_tiles(_tiles(sets, settle(_visits(sets, least))), partial(_verified_pairs, least=least))
-    return linkage.label_members(members.select("node", "fingerprint", "n_shingles"), sets, links)
+    content, verified = ("n_shingles", "anchor"), partial(_verified_pairs, least=least)
+    salts = _salts(linkage.collapse_copies(members, *content), "anchor")
+    sets = settle(
+        _in_blocks(linkage.collapse_copies(members, *content, "shared").withColumn("joined", F.lit(False)), salts)
+    )
+    links = []
+    if not count_links and not salts.where("salts > 1").isEmpty():
+        links.append(linkage.link_tiles(_sample_tiles(sets, least), verified))
+        sets = _regrouped(sets, linkage.connected_components(links[0]))
+    links.append(linkage.link_tiles(_tiles(sets, sets, settle(_visits(sets, least))), verified))
+    return linkage.label_members(members.select("node", "fingerprint", "n_shingles"), sets, stack(links))
 
 
 def _ordered_sets(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
@@ -209,38 +227,73 @@ def _salts(sets: DataFrame, key: str) -> DataFrame:
     return settle(load.withColumn("salts", F.ceil(F.col("load") / BLOCK_SHINGLES.of(sets.sparkSession))))
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
+def _in_blocks(sets: DataFrame, salts: DataFrame) -> DataFrame:
     """Distinct sets with their block. The anchor is a min-hash, so near copies mostly need not travel to meet."""
-    salts = _salts(linkage.collapse_copies(members, "n_shingles", "anchor"), "anchor")
-    sets = linkage.collapse_copies(members, "n_shingles", "anchor", "shared").join(salts, "anchor")
-    block = "struct(load, anchor, pmod(xxhash64(node), salts) AS salt) AS block"
-    return sets.selectExpr("node", "fingerprint", "copies", "n_shingles", "shared", block)
+    block = "struct(joined, load, anchor, salts, pmod(xxhash64(node), salts) AS salt) AS block"
+    return sets.join(salts, "anchor").selectExpr("node", "fingerprint", "copies", "n_shingles", "shared", block)
 
 
-def _visits(sets: DataFrame, least: Fraction) -> DataFrame:
-    """The other blocks in which each set may have a partner. Sets of the lighter block visit the heavier one."""
+def _sample_tiles(sets: DataFrame, least: Fraction) -> DataFrame:
+    """A sample of each anchor that fills several blocks, visited by the sets that share a prefix shingle with it.
+
+    A set visits only the heaviest such sample.
+    """
+    crowded = sets.where("block.salts > 1 AND block.salt = 0")
+    samples = settle(top_per_group(crowded, ["block"], [F.xxhash64("node")], _SAMPLED_SETS, "place"))
+    index = settle(_postings(samples, least).groupBy("shingle").agg(*named(host="max(block)")))
+    met = _postings(sets, least).select("shingle", "node", "n_shingles").join(index, "shingle")
+    visits = met.groupBy("node", "n_shingles").agg(*named(block="max(host)"))
+    return _tiles(sets, samples, settle(visits.join(samples, ["node", "block"], "left_anti")))
+
+
+def _regrouped(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """The sets with each component found so far as ``joined`` blocks of its own. The others stay where they are."""
+    leaders = components.union(components.select("parent", "parent").distinct()).toDF("node", "leader")
+    marked = settle(sets.join(leaders, "node", "left"))
+    release(sets)
+    joined = marked.where("leader IS NOT NULL").withColumns({"joined": F.lit(True), "anchor": F.xxhash64("leader")})
+    regrouped = settle(_in_blocks(joined, _salts(joined, "anchor")))
+    return regrouped.unionByName(marked.where("leader IS NULL").drop("leader"))
+
+
+def _postings(sets: DataFrame, least: Fraction) -> DataFrame:
+    """The shingles of each set's prefix, with the number of shingles from there to the set's end."""
     over, under = least.as_integer_ratio()
     prefix = f"slice(shared, 1, int(size(shared) + 1 - (n_shingles * {over} + {under - 1}) div {under}))"
-    postings = sets.selectExpr(
+    return sets.selectExpr(
         "node", "block", "n_shingles", "bigint(size(shared)) AS n_shared", f"posexplode({prefix}) AS (place, shingle)"
     ).selectExpr("shingle", "node", "block", "n_shingles", "n_shared - place AS rest")
-    index = postings.groupBy("shingle", F.col("block").alias("host")).agg(
+
+
+def _visits(sets: DataFrame, least: Fraction) -> DataFrame:
+    """The other blocks in which each set may have a partner. Sets of the lighter block visit the heavier one.
+
+    A joined component is indexed as its first block, which none of its own sets therefore visits.
+    """
+    over, under = least.as_integer_ratio()
+    postings, host = _postings(sets, least), F.col("block").withField("salt", F.expr("if(block.joined, 0, block.salt)"))
+    index = postings.groupBy("shingle", host.alias("host")).agg(
         *named(smallest="min(n_shingles)", largest="max(n_shingles)", longest_rest="max(rest)")
     )
     fits_length = f"n_shingles * {under} >= smallest * {over} AND largest * {under} >= n_shingles * {over}"
     fits_position = f"least(rest, longest_rest) * {over + under} >= (n_shingles + smallest) * {over}"
     met = postings.join(index, "shingle").where(f"block < host AND {fits_length} AND {fits_position}")
-    return met.selectExpr("node", "n_shingles", "host AS block").distinct()
+    salts = "explode(if(host.joined, sequence(0L, host.salts - 1), array(host.salt))) AS salt"
+    visits = met.select("node", "n_shingles", "host").distinct().selectExpr("*", salts)
+    return visits.select("node", "n_shingles", F.col("host").withField("salt", F.col("salt")).alias("block"))
+
 
+def _tiles(sets: DataFrame, homes: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each block of ``homes`` with a bounded share of its guests.
 
-def _tiles(sets: DataFrame, visits: DataFrame) -> DataFrame:
-    """Each block with a bounded share of its guests. In the first such tile its own sets also probe each other."""
+    In the first such tile the block's own sets also probe each other, unless they are already joined.
+    """
     salts = _salts(visits, "block")
     guests = visits.join(salts, "block").selectExpr("node", "block", "pmod(xxhash64(node), salts) AS lane", "false")
-    homes = sets.select("node", "block").join(salts, "block", "left")
-    hosts = homes.selectExpr("node", "block", "explode(sequence(0L, nvl(salts, 1) - 1)) AS lane", "true AS hosts")
+    busy = homes.select("node", "block").join(salts, "block", "left").where("salts IS NOT NULL OR NOT block.joined")
+    hosts = busy.selectExpr("node", "block", "explode(sequence(0L, nvl(salts, 1) - 1)) AS lane", "true AS hosts")
     seats = hosts.union(guests).selectExpr(
-        "node", "xxhash64(block, lane) AS tile", "hosts", "lane = 0 OR NOT hosts AS probes"
+        "node", "xxhash64(block, lane) AS tile", "hosts", "NOT hosts OR lane = 0 AND NOT block.joined AS probes"
     )
     return seats.join(sets.select("node", "copies", "n_shingles", "shared"), "node")
 

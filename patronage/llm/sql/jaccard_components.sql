@@ -16,5 +16,5 @@ WITH RECURSIVE words AS (
 ), reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM sizes UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON l.one = r.other
 )
-SELECT doc_id, n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+SELECT doc_id, n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.llm import jaccard, linkage
-from tests.llm.support import bag, linked_groups, lowered, prose, records, table
+from patronage.runtime import Limit, materialize
+from tests.llm.support import bag, linked_groups, lowered, plan_of, prose, records, table
 
 
 def edited(draw, words, n_edits):
@@ -53,15 +54,37 @@ def brute_force(rows, width, threshold):
 def test_the_join_equals_all_pairs(spark):
     rows = corpus()
     docs = table(spark, rows).withColumns({name: F.lit("clash") for name in ("node", "batch", "n_shingles")})
-    assert bag(jaccard.jaccard_join(docs, 3, 0.9)) == brute_force(rows, 3, 0.9)
+    assert bag(jaccard.jaccard_join(docs, 3, 0.9, count_links=True)) == brute_force(rows, 3, 0.9)
 
 
-def test_small_batches_and_blocks_give_the_same_links_once(spark, set_limit):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_small_batches_and_blocks_give_the_same_links_once(spark, set_limit, count_links):
     set_limit(jaccard.BATCH_BYTES, 40_000)
     set_limit(jaccard.MOST_TASKS, 3)
     set_limit(jaccard.BLOCK_SHINGLES, 10_000)
     rows = corpus()
-    assert bag(jaccard.jaccard_join(table(spark, rows), 2, 0.7)) == brute_force(rows, 2, 0.7)
+    expected = Counter(row[: 3 + count_links] for row in brute_force(rows, 2, 0.7).elements())
+    assert bag(jaccard.jaccard_join(table(spark, rows), 2, 0.7, count_links=count_links)) == expected
+
+
+def test_four_times_the_near_copies_move_about_four_times_the_sets(spark, set_limit, monkeypatch):
+    set_limit(jaccard.BLOCK_SHINGLES, 50 * 1024)
+    moved, link_tiles, words = [], linkage.link_tiles, list(map(str, range(200)))
+    monkeypatch.setattr(
+        linkage, "link_tiles", lambda tiles, pairs: moved.append(tiles.count()) or link_tiles(tiles, pairs)
+    )
+
+    def sets_moved(n_copies):
+        copies = [
+            (copy, " ".join([*words[: copy % 200], f"own{copy}", *words[copy % 200 + 1 :]])) for copy in range(n_copies)
+        ]
+        outsider = (n_copies, " ".join([*words, *(f"more{word}" for word in range(21))]))
+        moved.clear()
+        found = jaccard.jaccard_join(table(spark, [*copies, outsider]), 3, 0.9)
+        assert bag(found.select("component_id")) == {(0,): n_copies, (n_copies,): 1}
+        return sum(moved)
+
+    assert sets_moved(2000) < 5 * sets_moved(500)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
@@ -86,3 +109,16 @@ def test_components_of_paths_and_stars(spark):
     edges = [*zip(range(50), range(1, 51)), *zip(shuffled, shuffled[1:]), *((299, leaf) for leaf in range(200, 299))]
     found = linkage.connected_components(table(spark, edges + [(7, 7), (0, 1)], "node bigint, parent bigint"))
     assert bag(found) == Counter((node, node // 100 * 100) for node in set(sum(edges, ())) if node % 100)
+
+
+def test_the_join_of_many_copies_with_their_class_is_split(spark, set_limit):
+    adaptive = {"advisoryPartitionSizeInBytes": 1000, "skewJoin.skewedPartitionThresholdInBytes": 1000}
+    for name, value in adaptive.items():
+        set_limit(Limit(f"spark.sql.adaptive.{name}", 0), value)
+    set_limit(Limit("spark.sql.autoBroadcastJoinThreshold", 0), -1)
+    members = materialize(spark.range(30_000, numPartitions=6).selectExpr("id AS node", "least(id, 50) AS fingerprint"))
+    classes, links = materialize(linkage.collapse_copies(members)), table(
+        spark, [], "node long, parent long, n_links long"
+    )
+    labelled = linkage.label_members(members, classes, links)
+    assert Counter(row.leader for row in labelled.collect())[50] == 29_950 and "skew=true" in plan_of(labelled)
