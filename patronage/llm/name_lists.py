@@ -22,8 +22,9 @@ TITLES = {
     None: "Dr Prof Professor".split(),
 }
 GREETINGS = "Dear Hello Hi Liebe Lieber Cher Chère Estimada Estimado".split()
-# Small words inside family names.
-PARTICLES = "van von der den de del della di da dos du la le al el bin ibn ter zu بن بنت".split()
+# Small words inside family names, and the articles that may follow them.
+PARTICLES = "van von de del della di da dos du al bin ibn ter بن بنت".split()
+ARTICLES = "der den la le los".split()
 # Words that tend to follow a person.
 VERBS = """said says wrote writes met told asked replied added explained thanked signed who
     sagte schrieb dit dijo""".split()

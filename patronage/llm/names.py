@@ -5,7 +5,7 @@ run gets a class letter, and a pattern over those letters picks out the names. W
 one is mostly learnt from the corpus: it is, if it is not seldom written in lower case, outside of addresses and paths.
 
     T title    H greeting    I initial    p particle    v verb of persons    < > opener and ending of a place
-    G listed given name      U uncommon word    O ordinary word or acronym    X listed ordinary word
+    G listed given name      U uncommon word    O ordinary word    X listed ordinary word    A acronym
     R repeated word          N name in Han characters
 
 A name word that stands alone is recognised too: anywhere in the corpus if it is uncommon, and otherwise within the
@@ -37,7 +37,8 @@ _WORD = rf"(?:\p{{Lu}}['’])?\p{{Lu}}[\p{{L}}\p{{M}}]{{1,40}}+{_END}"
 _SHORT_TITLE = _any_of((title for title in _TITLES if len(title) <= 4), True)
 _CAPITALISED = rf"(?:{_SHORT_TITLE}\.|\p{{Lu}}\.|{_WORD}){_NO_ADDRESS}"
 _BEFORE_LONE_GIVEN_NAME = rf"(?={_any_of(_GIVEN, True)}{_END}(?! \p{{Lu}}\p{{L}}))"
-_JOINT = rf"(?: (?:{_any_of(lists.PARTICLES)} ){{0,2}}|-|(?<=\.)|, {_BEFORE_LONE_GIVEN_NAME})"
+_PARTICLES = f"{_any_of(lists.PARTICLES)} (?:{_any_of(lists.ARTICLES)} )?"
+_JOINT = rf"(?: (?:{_PARTICLES})?|-|(?<=\.)|, {_BEFORE_LONE_GIVEN_NAME})"
 _ARABIC = r"[\p{IsArabic}&&\p{L}]{2,20}+"
 _HAN_NAME = rf"{_any_of(lists.HAN_FAMILY_NAMES)}(?:\p{{IsHan}}{{0,2}}?(?={_any_of(lists.HAN_HONORIFICS)}|说))"
 _HAN_ALONE = rf"(?<!\p{{IsHan}}){_any_of(lists.HAN_FAMILY_NAMES)}\p{{IsHan}}{{1,2}}(?!\p{{IsHan}})"
@@ -53,13 +54,15 @@ RUN_AT_WORD_START = f"{_CASED_RUN}|{_ARABIC_RUN}"
 RUN_ANYWHERE = rf"(?=\p{{InCJKUnifiedIdeographs}})(?:{_HAN_NAME}|{_HAN_ALONE})"
 TOKEN = r"[\p{L}\p{M}'’]+|,"
 
-_INNER = "[Ip]*"
+_ACRONYM = r"^(?:\p{Lu}{2,3}|[A-Z&&[^AEIOUY]]+)$"
+_INNER, _NO_PLACE = "[Ip]*", "(?![GUOA]*>)"
 _NAME = "|".join(
     (
-        rf"T+{_INNER}[GUOX](?:{_INNER}[GUO]){{0,3}}",
-        rf"H[GU](?:{_INNER}[GUO])*",
-        rf"(?<!<)G(?:(?:{_INNER}[GU])+O?|I*[OX])?+(?![GUO]*>)",
-        rf"(?<!<[GUO]{{0,4}})(?:U,G|U(?:I*[GU]|p+[GU](?=v))+O?|U{_INNER}O(?=v)|[UO]I+[GUO]|I+p*[GU]+)(?![GUO]*>)",
+        rf"T+{_INNER}[GUOXA](?:{_INNER}[GUOA]){{0,3}}",
+        rf"H[GU](?:{_INNER}[GUOA])*",
+        rf"(?<!<)G(?:(?:{_INNER}[GU])+O?|{_INNER}[OA]|I*X)?+{_NO_PLACE}",
+        rf"(?<!<[GUOA]{{0,4}})(?:U,G|U(?:{_INNER}[GU])+O?|U{_INNER}O(?![GUOA])|U[XA](?=v)){_NO_PLACE}",
+        rf"(?<!<[GUOA]{{0,4}})(?:[UO]I+[GUO]|I+p*[GU]+){_NO_PLACE}",
         "N",
     )
 )
@@ -121,13 +124,13 @@ def _classed(tokens: DataFrame, ordinary: DataFrame) -> DataFrame:
     known = F.broadcast(small_table(tokens.sparkSession, records, "word string, listed string, gender string"))
     certain = {
         ",": "token = ','",
-        "p": f"array_contains({literal(lists.PARTICLES)}, token)",
+        "p": f"array_contains({literal(lists.PARTICLES + lists.ARTICLES)}, token)",
         "v": f"array_contains({literal(lists.VERBS)}, token)",
         "R": "token IN (get(tokens, place - 1), get(tokens, place + 1)) AND length(token) > 1",
         "N": f"token RLIKE {literal(r'\p{IsHan}')}",
-        "I": "length(token) = 1",
+        "I": "length(token) = 1 AND (token NOT IN ('A', 'I') OR contains(mention, token || '.'))",
     }
-    learnt = "if(is_ordinary OR token = upper(token) AND token != word, 'O', 'U')"
+    learnt = first_match({"A": f"token RLIKE {literal(_ACRONYM)}", "O": "is_ordinary"}, "U")
     described = attach(tokens, ordinary, ["word"], "left").join(known, "word", "left")
     return described.selectExpr("* EXCEPT (tokens)", f"coalesce({first_match(certain)}, listed, {learnt}) AS class")
 

@@ -166,7 +166,9 @@ def _with_format(entities: DataFrame, key: str) -> DataFrame:
     """A surrogate has the slots of ``shape`` between fixed ends. Addresses of one domain keep sharing a domain."""
     scripts = dict.fromkeys(script for script, _ in name_lists.GIVEN_NAMES)
     style = first_match({script: f"value RLIKE {literal(rf'^\p{{Is{script}}}')}" for script in scripts})
-    ending = lookup("style", {" ".join(own): end for own, end in name_lists.GIVEN_NAME_ENDINGS.items()}, "''")
+    # Where nothing else tells a given name's gender, its last letter may, so that stays.
+    own_ending = "if(kind = 'given_name', right(value, 1), '')"
+    ending = lookup("style", {" ".join(own): end for own, end in name_lists.GIVEN_NAME_ENDINGS.items()}, own_ending)
     domain = "regexp_extract(value, '@(.*)[.]', 1)"
     variable = """CASE kind
         WHEN 'email' THEN substring_index(value, '@', 1)
@@ -199,17 +201,7 @@ def _candidates(pending: DataFrame, taken: DataFrame, key: str, attempt: int) ->
     if not crowded.n_rows:
         return _drawn(pending, key, attempt)
 
-    thousands = crowded.rows.selectExpr(
-        "*", "explode(sequence(0L, bigint(capacity) - 1, 1000)) AS first"
-    ).hint("rebalance")
-    numbers = thousands.selectExpr(
-        *_FORMAT, "explode(sequence(first, least(first + 1000, bigint(capacity)) - 1)) number"
-    )
-    spelled = numbers.select(
-        "*", computed_once(drawn=_filled("shape", f"number div bigint({_capacity('left(shape, slot)')})"))
-    )
-    values = spelled.select(*_FORMAT, computed_once(surrogate=_completed("drawn")))
-    free = values.where(_is_unmistakable("surrogate")).join(taken, "surrogate", "left_anti")
+    free = _all_values(crowded.rows).where(_is_unmistakable("surrogate")).join(taken, "surrogate", "left_anti")
 
     def in_keyed_order(rows: DataFrame, name: str) -> DataFrame:
         return ranked(rows, {"turn": [F.expr(keyed_digest(name, key))]}, _FORMAT).drop("n", "capacity")
@@ -225,6 +217,17 @@ def _candidates(pending: DataFrame, taken: DataFrame, key: str, attempt: int) ->
     return stack([_drawn(drawing, key, attempt), dealt.where("surrogate IS NOT NULL").drop("turn")])
 
 
+def _all_values(formats: DataFrame) -> DataFrame:
+    """Every ``surrogate`` of these formats; the digits of its number, in mixed radix, pick the options."""
+    firsts = "explode(sequence(0L, bigint(capacity) - 1, 1000)) AS first"
+    numbers = "explode(sequence(first, least(first + 1000, bigint(capacity)) - 1)) AS number"
+    numbered = formats.selectExpr("*", firsts).hint("rebalance").selectExpr(*_FORMAT, numbers)
+    drawn = _filled("shape", f"number div bigint({_capacity('left(shape, slot)')})")
+    return numbered.select("*", computed_once(drawn=drawn)).select(
+        *_FORMAT, computed_once(surrogate=_completed("drawn"))
+    )
+
+
 def _drawn(pending: DataFrame, key: str, attempt: int) -> DataFrame:
     seeded = pending.select("*", computed_once(seed=keyed_digest(f"concat_ws(' ', kind, value, '{attempt}')", key)))
     surrogate = _completed("drawn")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patronage.llm import merkle, queries
 from patronage.llm.bitmap_rank import with_positions
 from patronage.runtime import BROADCAST_BYTES, ROWS_PER_TASK, materialize
+from patronage.sources.outputs import OutputFolder
 from tests.llm.support import bag, records, table
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
@@ -137,5 +138,5 @@ def test_a_stored_manifest_finds_changed_missing_and_added_rows(spark, stored):
     failed = {row["leaf"]: row["folded_root"] for row in report if not row["verified"]}
     assert len(report) == len(rows) and failed.keys() == {leaf_of(row) for row in (*rows[2:5], rows[30])}
     assert [leaf for leaf, folded in failed.items() if folded is None] == [leaf_of(rows[4])]
-    manifest = merkle.Manifest.load(merkle.OutputFolder(spark, f"{folder}/out"), queries.MANIFEST)
+    manifest = merkle.Manifest.load(OutputFolder(spark, f"{folder}/out"), queries.MANIFEST)
     assert bag(merkle.unlisted(manifest, copy)) == Counter((row[0], leaf_of(row)) for row in changed)

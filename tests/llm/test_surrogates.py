@@ -21,6 +21,7 @@ NAMED = [
     "*Peter van *Dijk, *John *F. *Kennedy and *J. *K. *Quarrel",
     "Yesterday *Oluwaseun *Adeyemi-*Fox wrote to *Siobhan *O'Leary's team.",
     "Dr. *Kevin *Brown, Mrs. *Nancy *Wilson",
+    "We saw *TESIN *VORLAK, *Ludwig van der *Moorsel and *Zelda *Fox there.",
     "*Mary *Will said hi. Will you come?",
     "我和*王小明先生见面。*李娜，你好",
     "قال السيد *سمير *الخطيب إن *فاطمة في البيت",
@@ -144,7 +145,7 @@ def test_invented_names_in_a_corpus_are_found_and_mapped_one_to_one(spark):
         for pair in zip(re.findall(r"\w+|\W+", texts[row["doc_id"]]), re.findall(r"\w+|\W+", row["text"]), strict=True)
     }
     changed = {before: after for before, after in pairs if before != after}
-    planted = {before for before, _ in pairs if before.endswith("x")}
+    planted = {before for before, _ in pairs if before.endswith("x")} | {"T"}
     assert len(pairs) == len(dict(pairs)) and len(set(changed.values()) - planted) == len(changed)
     assert changed.keys() <= planted and len(changed) >= 0.99 * len(planted)
 
