@@ -2,14 +2,14 @@
 
 A *run* is a stretch of capitalised words, with the initials, particles and cues among and around them. Each token of a
 run gets a class letter, and a pattern over those letters picks out the names. Whether a capitalised word is an ordinary
-one is mostly learnt from the corpus: it is, if it is not seldom written in lower case, outside of addresses and paths.
+one is mostly learnt from the corpus: it is, if it is not seldom written in lower case or after "the" or "in".
 
     T title    H greeting    I initial    p particle    v verb of persons    < > opener and ending of a place
-    G listed given name      U uncommon word    O ordinary word    X listed ordinary word    A acronym
+    G listed given name      U uncommon word    O ordinary word    X listed ordinary word    A acronym or code
     R repeated word          N name in Han characters
 
-A name word that stands alone is recognised too: anywhere in the corpus if it is uncommon, and otherwise within the
-texts that show it in a name.
+A name word that stands alone is recognised too: anywhere in the corpus if it is uncommon and not seldom part of a name,
+and otherwise within the texts that show it in one.
 """
 
 from collections.abc import Iterable
@@ -54,7 +54,7 @@ RUN_AT_WORD_START = f"{_CASED_RUN}|{_ARABIC_RUN}"
 RUN_ANYWHERE = rf"(?=\p{{InCJKUnifiedIdeographs}})(?:{_HAN_NAME}|{_HAN_ALONE})"
 TOKEN = r"[\p{L}\p{M}'’]+|,"
 
-_ACRONYM = r"^(?:\p{Lu}{2,3}|[A-Z&&[^AEIOUY]]+)$"
+_ACRONYM = r"^(?:\p{Lu}{2,3}|[A-Z&&[^AEIOUY]]+)$|(?<!^Mc|^Mac|^D[ei]|^L[ae])(?<=\p{Ll})\p{Lu}|\p{Lu}{2}\p{Ll}"
 _INNER, _NO_PLACE = "[Ip]*", "(?![GUOA]*>)"
 _NAME = "|".join(
     (
@@ -85,32 +85,34 @@ def name_words(texts: DataFrame, runs: DataFrame) -> DataFrame:
     classed = _classed(tokens, _ordinary_words(texts, tokens))
     judged = settle(_with_roles(classed))
 
-    mostly_first = "any(class = 'G') OR sum(if(role = 'g', count, -count)) > 0"
+    mostly_first = "any(class = 'G') OR sum(CASE role WHEN 'g' THEN count WHEN 'f' THEN -count END) > 0"
     votes = named(
+        in_names="sum(count) FILTER (WHERE role != '-')",
+        is_usual="5 * in_names >= sum(count) OR any(role != '-' AND has_cue)",
         kind=first_match({"initial": "any(role = 'i')", "given_name": mostly_first}, "family_name"),
         leaning="sum(CASE gender WHEN 'female' THEN count WHEN 'male' THEN -count END)",
         gender=first_match({None: "kind = 'family_name'", "female": "leaning > 0", "male": "leaning < 0"}),
     )
-    words = judged.where("role != '-'").groupBy("word").agg(*votes).drop("leaning")
+    words = judged.groupBy("word").agg(*votes).where("in_names > 0").select("word", "kind", "gender", "is_usual")
     possible = attach(
         judged.where("role != '-' OR class IN ('U', 'O') AND NOT in_place").drop("gender"), words, ["word"]
     )
-    found = settle(
-        attach(runs, possible.select("mention", "place", "token", "class", "role", *words.columns), ["mention"])
-    )
-    shown = found.where("role != '-'").select("row", "word")
-    alone = found.where("role = '-' AND class = 'O'").join(shown, ["row", "word"], "left_semi")
-    certain = found.where("role != '-' OR class = 'U'")
-    return stack([certain, alone]).select("row", "position", "place", "token", "kind", "gender")
+    found = settle(attach(runs, possible.drop("count", "in_place", "has_cue"), ["mention"]))
+    is_certain, shown = "role != '-' OR class = 'U' AND is_usual", found.where("role != '-'").select("row", "word")
+    alone = found.where(f"NOT ({is_certain})").join(shown, ["row", "word"], "left_semi")
+    return stack([found.where(is_certain), alone]).select("row", "position", "place", "token", "kind", "gender")
 
 
 def _ordinary_words(texts: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The capitalised words that many texts have in lower case: at least one for every ten capitalised occurrences."""
-    capitalised = store(tokens.where("token != word").groupBy("word").agg(*named(n_capitalised="sum(count)")))
+    """The capitalised words that stand for things, or that texts have in lower case outside of addresses and paths."""
+    as_thing = "lower(get(tokens, place - 1)) IN ('the', 'in')"
+    uses = named(n_capitalised="sum(count)", n_as_thing=f"sum(count) FILTER (WHERE {as_thing})")
+    capitalised = store(tokens.where("token != word").groupBy("word").agg(*uses))
     lower_case = r"(?<![^\s(\"])\p{Ll}[\p{Ll}\p{M}]*+(?![\p{L}\p{N}@_/]|\.[\p{L}\p{N}])"
     written = texts.selectExpr(f"explode(array_distinct(regexp_extract_all(text, {literal(lower_case)}, 0))) word")
-    counted = attach(written.groupBy("word").count(), capitalised, ["word"])
-    return counted.where("10 * count >= n_capitalised").selectExpr("word", "true AS is_ordinary")
+    common = attach(written.groupBy("word").count(), capitalised, ["word"]).where("10 * count >= n_capitalised")
+    things = capitalised.rows.where("20 * n_as_thing >= n_capitalised")
+    return stack([common, things]).selectExpr("word", "true AS is_ordinary").distinct()
 
 
 def _classed(tokens: DataFrame, ordinary: DataFrame) -> DataFrame:
@@ -154,5 +156,6 @@ def _with_roles(classed: DataFrame) -> DataFrame:
             role="substr(roles, place + 1, 1)",
             gender=f"if(role = 'g', coalesce(gender, {titled}), NULL)",
             in_place="classes RLIKE '[<>]'",
+            has_cue="classes RLIKE '[TGHv]'",
         ),
     )

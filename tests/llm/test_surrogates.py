@@ -21,7 +21,7 @@ NAMED = [
     "*Peter van *Dijk, *John *F. *Kennedy and *J. *K. *Quarrel",
     "Yesterday *Oluwaseun *Adeyemi-*Fox wrote to *Siobhan *O'Leary's team.",
     "Dr. *Kevin *Brown, Mrs. *Nancy *Wilson",
-    "We saw *TESIN *VORLAK, *Ludwig van der *Moorsel and *Zelda *Fox there.",
+    "We saw *TESIN *VORLAK, *Ludwig van der *Moorsel and *Zelda *Fox and *Rory *McAdoo there.",
     "*Mary *Will said hi. Will you come?",
     "我和*王小明先生见面。*李娜，你好",
     "قال السيد *سمير *الخطيب إن *فاطمة في البيت",
@@ -40,6 +40,7 @@ TEXTS = {
     "long": "a." * 200_000 + " 10.20.133.4" * 2000,
     "empty": "",
     "places": "She left the Eiffel Tower for San Francisco, Baker Street and Acme Widgets Inc. It was The Best Day.",
+    "things": "Install Zephyr Quasar, then open the Zephyr shell and the Quasar tool. Try DataFrame PyArrow.",
     "lower": "the best day for a brown fox",
     **{text: text.replace("*", "") for text in NAMED},
     "null": None,
@@ -97,7 +98,7 @@ def test_names_keep_gender_script_and_coreference(rewritten):
     assert greek in GIVEN_NAMES["greek", "male"]
 
 
-@pytest.mark.parametrize("name", ["clean", "places", "lower", "empty", "null"])
+@pytest.mark.parametrize("name", ["clean", "places", "things", "lower", "empty", "null"])
 def test_texts_without_personal_data_stay(rewritten, name):
     assert (rewritten[name]["text"], rewritten[name]["n_replaced"], rewritten[name]["kinds"]) == (TEXTS[name], 0, [])
 
