@@ -1,13 +1,16 @@
-"""A battery of tests of whether a token looks like random bytes in some text encoding."""
+"""A battery of tests of whether tokens look like random bytes in some text encoding, for many tokens at once.
+
+Tokens are ranges of one array of ASCII bytes. Their characters are read in parts of bounded size into counts and sums,
+from which all tests follow.
+"""
 
 import math
-import re
 import string
-from collections import Counter
-from itertools import pairwise
 from typing import NamedTuple
 
-from patronage.functions.probability import chi_square_tail
+import numpy as np
+
+from patronage.llm.execution import enumerate_runs_in_parts
 
 
 class Encoding(NamedTuple):
@@ -20,10 +23,6 @@ class Encoding(NamedTuple):
     def alphabet(self) -> str:
         return "".join(self.classes)
 
-    def bits(self, token: str) -> float:
-        """How much a token of this length can hold."""
-        return len(token) * math.log2(len(self.alphabet))
-
 
 # The alphabets of RFC 4648 and the common alphanumeric ones, smallest first.
 ENCODINGS = (
@@ -39,63 +38,83 @@ ENCODINGS = (
     Encoding("base64", (string.ascii_uppercase, string.ascii_lowercase, string.digits + "-_")),
 )
 
-# Words, alone or joined by signs, have neither a digit nor a capital after a small letter.
-_UNLIKE_WORDS = re.compile(r"\d|[a-z][A-Z]")
-
-
-def infer_encoding(token: str) -> Encoding | None:
-    """The smallest alphabet that holds the token; None for plain words and for mixtures that no encoding writes."""
-    if not _UNLIKE_WORDS.search(token):
-        return None
-    return next((encoding for encoding in ENCODINGS if not token.strip(encoding.alphabet)), None)
-
-
-def randomness(token: str, encoding: Encoding) -> float:
-    """The chance that a random token fails the tests as badly as this one, by Fisher's combination."""
-    chances = [test(token, encoding) for test in (symbol_uniformity, class_uniformity, runs, serial_correlation)]
-    return chi_square_tail(-2 * sum(math.log(max(chance, 1e-300)) for chance in chances), 2 * len(chances))
-
-
-def symbol_uniformity(token: str, encoding: Encoding) -> float:
-    """Chi-squared test that all characters of the alphabet are equally frequent."""
-    size = len(encoding.alphabet)
-    statistic = size / len(token) * sum(count * count for count in Counter(token).values()) - len(token)
-    return chi_square_tail(statistic, size - 1)
-
+BITS_PER_CHARACTER = np.log2([len(encoding.alphabet) for encoding in ENCODINGS])
+NO_ENCODING = -1
+TESTS = ("symbol_uniformity", "class_uniformity", "runs", "serial_correlation")
 
-def class_uniformity(token: str, encoding: Encoding) -> float:
-    """The same test with the characters pooled by class, which has power even if most characters are absent."""
-    observed = Counter(_classes_of(token, encoding))
-    expected = [len(token) * share for share in _shares(encoding)]
-    statistic = sum((observed[kind] - count) ** 2 / count for kind, count in enumerate(expected))
-    return chi_square_tail(statistic, len(expected) - 1)
+_TOKENS_AT_ONCE = 1 << 14
+# Per byte, one bit for each encoding that has it.
+_HELD_BY = np.array(
+    [sum((chr(code) in own.alphabet) << bit for bit, own in enumerate(ENCODINGS)) for code in range(256)]
+)
+_IS_DIGIT, _IS_SMALL, _IS_CAPITAL = (
+    np.isin(np.arange(256), list(characters.encode()))
+    for characters in (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+)
 
 
-def runs(token: str, encoding: Encoding) -> float:
-    """Test that the class of character changes neither too seldom nor too often."""
-    changes = sum(before != after for before, after in pairwise(_classes_of(token, encoding)))
-    two_alike, three_alike = (sum(share**count for share in _shares(encoding)) for count in (2, 3))
-    steps = len(token) - 1
+def infer_encodings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each token's smallest alphabet among ``ENCODINGS``; none for plain words and for mixtures of alphabets.
+
+    Words, alone or joined by signs, have neither a digit nor a capital after a small letter.
+    """
+    holding, unlike_words = np.full(len(starts), -1), np.zeros(len(starts), bool)
+    for owner, place in enumerate_runs_in_parts(lengths):
+        positions, firsts = starts[owner] + place, np.flatnonzero(np.diff(owner, prepend=-1))
+        characters = data[positions]
+        holding[owner[firsts]] &= np.bitwise_and.reduceat(_HELD_BY[characters], firsts)
+        humps = _IS_CAPITAL[characters] & _IS_SMALL[data[positions - 1]] & (place > 0)
+        unlike_words[owner[_IS_DIGIT[characters] | humps]] = True
+    return np.where(unlike_words, np.frexp(holding & -holding)[1] - 1, NO_ENCODING)
+
+
+def randomness(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, encodings: np.ndarray) -> np.ndarray:
+    """The chance that a random token fails the tests as badly as each of these, by Fisher's combination."""
+    combined = np.zeros(len(starts))
+    for number, encoding in enumerate(ENCODINGS):
+        members = np.flatnonzero(encodings == number)
+        for tokens in (members[first : first + _TOKENS_AT_ONCE] for first in range(0, len(members), _TOKENS_AT_ONCE)):
+            chances = battery(data, starts[tokens], lengths[tokens], encoding)
+            combined[tokens] = _chi_square_tail(-2 * np.log(np.maximum(chances, 1e-300)).sum(axis=0), 2 * len(TESTS))
+    return combined
+
+
+def battery(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, encoding: Encoding) -> np.ndarray:
+    """The p-value of each of the ``TESTS`` for each token of one encoding.
+
+    They ask whether all characters are equally frequent; whether their classes are as frequent as they should be, which
+    has power even if most characters are absent; whether the class changes neither too seldom nor too often; and
+    whether a character's place in the alphabet says nothing about the next one's.
+    """
+    size, class_sizes = len(encoding.alphabet), np.array([len(characters) for characters in encoding.classes])
+    class_of, symbol_of = np.arange(len(class_sizes)).repeat(class_sizes), np.zeros(256, int)
+    symbol_of[list(encoding.alphabet.encode())] = np.arange(size)
+    counts, changes, covariance = np.zeros(len(starts) * size, int), np.zeros(len(starts)), np.zeros(len(starts))
+    for owner, place in enumerate_runs_in_parts(lengths):
+        symbols, before = (symbol_of[data[starts[owner] + place - back]] for back in (0, 1))
+        np.add.at(counts, owner * size + symbols, 1)
+        changes += np.bincount(owner, (place > 0) & (class_of[symbols] != class_of[before]), len(starts))
+        products = (symbols - (size - 1) / 2) * (before - (size - 1) / 2)
+        covariance += np.bincount(owner, products * (place > 0), len(starts))
+
+    counts, shares, steps = counts.reshape(-1, size), class_sizes / size, lengths - 1
+    by_class, expected = np.add.reduceat(counts, class_sizes.cumsum() - class_sizes, axis=1), lengths[:, None] * shares
+    two_alike, three_alike = (shares**2).sum(), (shares**3).sum()
     variance = steps * two_alike * (1 - two_alike) + 2 * (steps - 1) * (three_alike - two_alike**2)
-    return _two_sided((changes - steps * (1 - two_alike)) / math.sqrt(variance))
-
-
-def serial_correlation(token: str, encoding: Encoding) -> float:
-    """Test that a character's place in the alphabet says nothing about the next one's."""
-    alphabet = encoding.alphabet
-    centred = [alphabet.index(character) - (len(alphabet) - 1) / 2 for character in token]
-    covariance = sum(before * after for before, after in pairwise(centred))
-    return _two_sided(covariance / ((len(alphabet) ** 2 - 1) / 12) / math.sqrt(len(token) - 1))
-
-
-def _classes_of(token: str, encoding: Encoding) -> list[int]:
-    class_of = {character: kind for kind, characters in enumerate(encoding.classes) for character in characters}
-    return [class_of[character] for character in token]
-
-
-def _shares(encoding: Encoding) -> list[float]:
-    return [len(characters) / len(encoding.alphabet) for characters in encoding.classes]
-
-
-def _two_sided(z: float) -> float:
-    return math.erfc(abs(z) / math.sqrt(2))
+    return np.array(
+        [
+            _chi_square_tail(size / lengths * (counts**2).sum(axis=1) - lengths, size - 1),
+            _chi_square_tail(((by_class - expected) ** 2 / expected).sum(axis=1), len(shares) - 1),
+            _chi_square_tail((changes - steps * (1 - two_alike)) ** 2 / variance, 1),
+            _chi_square_tail((covariance / ((size**2 - 1) / 12)) ** 2 / steps, 1),
+        ]
+    )
+
+
+def _chi_square_tail(statistics: np.ndarray, degrees: int) -> np.ndarray:
+    """Each two further degrees of freedom add one term to the tail of none or of one."""
+    half = np.maximum(statistics / 2, 1e-300)
+    tail = np.fromiter(map(math.erfc, np.sqrt(half).tolist()), float) if degrees % 2 else np.zeros(len(half))
+    for shape in np.arange(degrees % 2, degrees, 2) / 2:
+        tail += np.exp(shape * np.log(half) - half - math.lgamma(shape + 1))
+    return tail

@@ -11,6 +11,8 @@ import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.execution import annotate, column, text_of
-from patronage.llm.randomness import infer_encoding, randomness
-from patronage.llm.words import replace_spans
+from patronage.llm.randomness import BITS_PER_CHARACTER, ENCODINGS, NO_ENCODING, infer_encodings, randomness
+from patronage.llm.words import AT_WHITE_SPACE, Words, merged, replace_spans, separating_at, split_words
 
 
 class Rule(NamedTuple):
@@ -40,19 +42,28 @@ RULES = (
 # The p-values at which a band may be cut. A token below the first is never taken for random.
 CUT_OFFS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.35, 0.5)
 
-_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
-_TOKEN_PART = re.compile(r"[A-Za-z0-9]{16,}")
-_LENGTH_BANDS = (16, 20, 24, 32, 48, 64, 128)
+_LENGTH_BANDS = np.array([16, 20, 24, 32, 48, 64, 128], np.int32)
+_TOKEN = f"[A-Za-z0-9+/_-]{{{_LENGTH_BANDS[0]},}}"
+_AT_TOKEN_ENDS, _AT_PART_ENDS = (
+    separating_at(code for code in range(256) if not re.match(characters, chr(code)))
+    for characters in ("[A-Za-z0-9+/_-]", "[A-Za-z0-9]")
+)
+_ENCODING_NAMES = [encoding.name for encoding in ENCODINGS]
 _MIN_BITS = 80
+# The first bits of a byte that continues a code point in UTF-8.
+_CONTINUATION = 0b10
 _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, p_random: double>>"
 
 
 class _Tested(NamedTuple):
-    start: int
-    end: int
-    encoding: str
-    band: int
-    p_random: float
+    """Tokens, each with its text's row, its start in code points, its encoding and band by number, and its p-value."""
+
+    tokens: Words
+    rows: np.ndarray
+    starts: np.ndarray
+    encodings: np.ndarray
+    bands: np.ndarray
+    p_random: np.ndarray
 
 
 def scan_secrets(
@@ -65,7 +76,8 @@ def scan_secrets(
     that passes the randomness tests. The corpus is read twice, for the cut-offs and for the spans, and not shuffled.
 
     Null and empty texts have no spans and stay as they are; long ones are read whole; repeated rows get equal
-    results, and a repeated token counts once towards the cut-offs. An empty table gives an empty result.
+    results, and a repeated token counts once towards the cut-offs. Input columns with the two new names are replaced.
+    An empty table gives an empty result.
     """
     cut_offs = band_cut_offs(docs, false_discovery_rate, text_column)
 
@@ -85,17 +97,16 @@ def band_cut_offs(docs: DataFrame, rate: float, text_column: str = "text") -> di
     """The p-value from which a token counts as random, by encoding and by the shortest length of its band."""
 
     def grade(texts: pa.Array) -> dict:
-        tokens = [[] for _ in range(len(texts))]
-        for row, text in _texts_matching(texts, _TOKEN.pattern):
-            for token in _tested_tokens(text):
-                passed = bisect_right(CUT_OFFS, token.p_random)
-                if passed:
-                    tokens[row].append((text[token.start : token.end], token.encoding, token.band, passed))
-        return {"tokens": tokens}
-
-    schema = "tokens array<struct<token: string, encoding: string, band: int, passed: int>>"
+        tested = _tested_tokens(texts)
+        passed = np.searchsorted(CUT_OFFS, tested.p_random, "right").astype(np.int32)
+        names, bands = pa.array(_ENCODING_NAMES).take(tested.encodings), _LENGTH_BANDS[tested.bands]
+        grades = [pa.array(tested.tokens.hashes().view(np.int64)), names, pa.array(bands), pa.array(passed)]
+        tokens = pa.StructArray.from_arrays(grades, ["token", "encoding", "band", "passed"])
+        return {"tokens": pa.ListArray.from_arrays(np.searchsorted(tested.rows, np.arange(len(texts) + 1)), tokens)}
+
+    schema = "tokens array<struct<token: bigint, encoding: string, band: int, passed: int>>"
     tokens = annotate(docs, schema, grade, text_of(text_column)).selectExpr("inline(tokens)")
-    distinct = tokens.withColumn("token", F.xxhash64("token")).distinct()
+    distinct = tokens.where("passed > 0").distinct()
     reaching = defaultdict(lambda: np.zeros(len(CUT_OFFS)))
     for encoding, band, passed, count in distinct.groupBy("encoding", "band", "passed").count().collect():
         reaching[encoding, band][:passed] += count
@@ -117,14 +128,13 @@ def _spans(texts: pa.Array, cut_offs: Mapping[tuple[str, int], float]) -> list[l
         for row, text in _texts_matching(texts, rule.pattern):
             found = re.finditer(rule.pattern, text, re.ASCII)
             spans[row] += [(rule.kind, *match.span(1), None) for match in found if len(match[1]) >= rule.min_length]
-    for row, text in _texts_matching(texts, _TOKEN.pattern):
-        covered = np.zeros(len(text), bool)
-        for _, start, end, _ in spans[row]:
-            covered[start:end] = True
-        for start, end, encoding, band, p_random in _tested_tokens(text):
-            if p_random >= cut_offs.get((encoding, band), CUT_OFFS[0]) and not covered[start:end].all():
-                covered[start:end] = True
+    for row, tokens in groupby(_random_tokens(texts, cut_offs), itemgetter(0)):
+        known, reached = merged(span[1:3] for span in spans[row]), 0
+        for _, start, end, p_random in tokens:
+            before = bisect_right(known, (start, math.inf))
+            if end > max(reached, known[before - 1][1] if before else 0):
                 spans[row].append(("random", start, end, p_random))
+                reached = end
     return [sorted(own, key=lambda span: span[1]) for own in spans]
 
 
@@ -134,13 +144,30 @@ def _texts_matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
     return zip(rows.to_pylist(), texts.take(rows).to_pylist())
 
 
-def _tested_tokens(text: str) -> Iterator[_Tested]:
+def _random_tokens(texts: pa.Array, cut_offs: Mapping[tuple[str, int], float]) -> Iterator[tuple[int, int, int, float]]:
+    """Row, start and end in code points, and p-value of the tokens that reach their band's cut-off."""
+    tokens, rows, starts, encodings, bands, p_random = _tested_tokens(texts)
+    least = np.array([[cut_offs.get((name, band), CUT_OFFS[0]) for band in _LENGTH_BANDS] for name in _ENCODING_NAMES])
+    reaching, ends = p_random >= least[encodings, bands], starts + tokens.ends - tokens.starts
+    return zip(*(values[reaching].tolist() for values in (rows, starts, ends, p_random)))
+
+
+def _tested_tokens(texts: pa.Array) -> _Tested:
     """Each long token and then its long alphanumeric parts, since a key may follow a prefix or stand in a path."""
-    for whole in _TOKEN.finditer(text):
-        parts = (part.span() for part in _TOKEN_PART.finditer(text, *whole.span()))
-        for start, end in dict.fromkeys([whole.span(), *parts]):
-            token = text[start:end]
-            encoding = infer_encoding(token)
-            if encoding and encoding.bits(token) >= _MIN_BITS:
-                band = _LENGTH_BANDS[bisect_right(_LENGTH_BANDS, len(token)) - 1]
-                yield _Tested(start, end, encoding.name, band, randomness(token, encoding))
+    rows = pc.indices_nonzero(pc.match_substring_regex(texts, _TOKEN)).to_numpy().astype(np.int64)
+    translations = (AT_WHITE_SPACE, _AT_TOKEN_ENDS, _AT_PART_ENDS)
+    words, wholes, parts = (split_words(texts.take(rows), translation) for translation in translations)
+    starts, ends = np.append(wholes.starts, parts.starts), np.append(wholes.ends, parts.ends)
+    # As one number, ranges sort by their start and then longest first.
+    ranges = np.unique(((starts << 32) - ends)[ends - starts >= _LENGTH_BANDS[0]], return_counts=True)[0]
+    starts, ends, data = -(-ranges >> 32), -ranges % (1 << 32), np.frombuffer(words.data, np.uint8)
+    encodings = infer_encodings(data, starts, ends - starts)
+    kept = (encodings != NO_ENCODING) & ((ends - starts) * BITS_PER_CHARACTER[encodings] >= _MIN_BITS)
+    starts, ends, encodings = starts[kept], ends[kept], encodings[kept]
+
+    owner = np.searchsorted(words.text_starts, starts, "right") - 1
+    bounds = np.array([words.text_starts[owner], starts])
+    code_points = np.diff(bounds - np.searchsorted(np.flatnonzero(data >> 6 == _CONTINUATION), bounds), axis=0)[0]
+    bands = np.searchsorted(_LENGTH_BANDS, ends - starts, "right") - 1
+    p_random = randomness(data, starts, ends - starts, encodings)
+    return _Tested(words._replace(starts=starts, ends=ends), rows[owner], code_points, encodings, bands, p_random)

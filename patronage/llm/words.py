@@ -14,15 +14,15 @@ _SPACE = ord(" ")
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def _separating_at(separators: Iterable[int]) -> bytes:
+def separating_at(separators: Iterable[int]) -> bytes:
     separators = bytes(separators)
     return bytes.maketrans(separators, b" " * len(separators))
 
 
 # Byte translations that define words: separators become spaces, and the lower-cased ones also turn A-Z into a-z.
-AT_WHITE_SPACE = _separating_at(b"\t\n\v\f\r")
+AT_WHITE_SPACE = separating_at(b"\t\n\v\f\r")
 LOWER_AT_WHITE_SPACE = AT_WHITE_SPACE.lower()
-LOWER_AT_PUNCTUATION = _separating_at(code for code in range(128) if not chr(code).isalnum()).lower()
+LOWER_AT_PUNCTUATION = separating_at(code for code in range(128) if not chr(code).isalnum()).lower()
 
 
 class Words(NamedTuple):

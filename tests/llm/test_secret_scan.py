@@ -1,12 +1,17 @@
 """All credentials here are made up for the tests."""
 
+import base64
+import math
 import random
 import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.functions.probability import chi_square_tail
 from patronage.llm import randomness, secret_scan
 from patronage.llm.secret_scan import CUT_OFFS, scan_secrets
 from tests.llm.support import prose, records, table
@@ -23,6 +28,64 @@ def token(draw, encoding, length):
     return "".join(draw.choices(encoding.alphabet, k=length))
 
 
+def laid_out(tokens):
+    lengths = np.array(list(map(len, tokens)))
+    return np.frombuffer("".join(tokens).encode(), np.uint8), lengths.cumsum() - lengths, lengths
+
+
+def plain_randomness(text, encoding):
+    size, steps, shares = len(encoding.alphabet), len(text) - 1, [
+        len(own) / len(encoding.alphabet) for own in encoding.classes
+    ]
+    classes = [next(kind for kind, own in enumerate(encoding.classes) if character in own) for character in text]
+    centred = [encoding.alphabet.index(character) - (size - 1) / 2 for character in text]
+    two, three = (sum(share**power for share in shares) for power in (2, 3))
+    changes = sum(before != after for before, after in pairwise(classes)) - steps * (1 - two)
+    scores = (
+        changes / math.sqrt(steps * two * (1 - two) + 2 * (steps - 1) * (three - two**2)),
+        sum(before * after for before, after in pairwise(centred)) / ((size**2 - 1) / 12) / math.sqrt(steps),
+    )
+    fits = ((text, dict.fromkeys(encoding.alphabet, 1 / size)), (classes, dict(enumerate(shares))))
+    chances = [math.erfc(abs(score) / math.sqrt(2)) for score in scores] + [
+        chi_square_tail(
+            sum((seen.count(key) - len(text) * p) ** 2 / (len(text) * p) for key, p in odds.items()), len(odds) - 1
+        )
+        for seen, odds in fits
+    ]
+    return chi_square_tail(-2 * sum(math.log(max(chance, 1e-300)) for chance in chances), 8)
+
+
+def test_random_spans_equal_testing_one_token_at_a_time(spark):
+    draw = random.Random(5)
+    fillers = [" ", "é ", "/", "_", "-", "token=", "😀", "camelCase", "2024", "\n"]
+
+    def piece():
+        return draw.choice([*fillers, *[token(draw, draw.choice(randomness.ENCODINGS), draw.randrange(10, 70))] * 4])
+
+    texts = ["".join(piece() for _ in range(40)) for _ in range(60)] + [
+        base64.b64encode(draw.randbytes(240_000)).decode()
+    ]
+    docs = table(spark, enumerate(texts))
+    cut_offs, kinds = secret_scan.band_cut_offs(docs, 0.05), Counter()
+    for row in records(scan_secrets(docs)):
+        covered = {at for span in row["spans"] if span["kind"] != "random" for at in range(span["start"], span["end"])}
+        expected = {}
+        for whole in re.finditer("[A-Za-z0-9+/_-]{16,}", row["text"]):
+            for match in (whole, *re.compile("[A-Za-z0-9]{16,}").finditer(row["text"], *whole.span())):
+                encoding = next((own for own in randomness.ENCODINGS if set(match[0]) <= set(own.alphabet)), None)
+                if encoding and re.search("[0-9]|[a-z][A-Z]", match[0]) and set(range(*match.span())) - covered:
+                    band = max(length for length in (16, 20, 24, 32, 48, 64, 128) if length <= len(match[0]))
+                    chance = plain_randomness(match[0], encoding)
+                    bits = len(match[0]) * math.log2(len(encoding.alphabet))
+                    if bits >= 80 and chance >= cut_offs.get((encoding.name, band), CUT_OFFS[0]):
+                        expected[match.span()] = chance
+                        covered.update(range(*match.span()))
+        found = {(span["start"], span["end"]): span["p_random"] for span in row["spans"] if span["kind"] == "random"}
+        assert found == pytest.approx(expected)
+        kinds.update(span["kind"] for span in row["spans"])
+    assert kinds["random"] > 100 and kinds["assign"] > 10
+
+
 def test_known_forms_equal_the_plain_expressions(spark):
     draw = random.Random(1)
     pieces = ["token", "API_KEY", "Passwd", "to\u212aen", ":", "=", " ", '"', "é😀", "\n"]
@@ -64,21 +127,24 @@ def test_bare_keys_are_masked_and_ordinary_long_tokens_are_not(spark):
 @pytest.mark.parametrize("encoding", randomness.ENCODINGS, ids=lambda encoding: encoding.name)
 def test_random_tokens_get_roughly_uniform_p_values(encoding):
     draw = random.Random(3)
-    chances = np.array([randomness.randomness(token(draw, encoding, 40), encoding) for _ in range(1000)])
+    tokens = laid_out([token(draw, encoding, 40) for _ in range(1000)])
+    chances = randomness.randomness(*tokens, np.full(1000, randomness.ENCODINGS.index(encoding)))
     assert 0.4 < np.mean(chances > 0.5) < 0.6 and np.mean(chances < CUT_OFFS[0]) < 0.015
 
 
 @pytest.mark.parametrize(
     ("test", "failing"),
     [
-        (randomness.symbol_uniformity, "aZ3aZ3aZ3aZ3aZ3aZ3aZ3aZ3"),
-        (randomness.class_uniformity, "qwertyuiopasdfghjklzxcvB"),
-        (randomness.runs, "QWERTYUIOPASdfghjklzxcvb8350"),
-        (randomness.serial_correlation, "ABCDEFGHIJKLwxyz0123456789"),
+        ("symbol_uniformity", "aZ3aZ3aZ3aZ3aZ3aZ3aZ3aZ3"),
+        ("class_uniformity", "qwertyuiopasdfghjklzxcvB"),
+        ("runs", "QWERTYUIOPASdfghjklzxcvb8350"),
+        ("serial_correlation", "ABCDEFGHIJKLwxyz0123456789"),
     ],
 )
 def test_each_test_catches_its_own_defect(test, failing):
-    assert test(failing, BASE62) < 1e-4 < 0.05 < test(token(random.Random(1), BASE62, 24), BASE62)
+    chances = randomness.battery(*laid_out([failing, token(random.Random(1), BASE62, 24)]), BASE62)
+    of_failing, of_random = chances[randomness.TESTS.index(test)]
+    assert of_failing < 1e-4 < 0.05 < of_random
 
 
 def test_a_band_full_of_look_alikes_gets_a_stricter_cut_off(spark):
