@@ -1,5 +1,6 @@
 """What the models must achieve once there are enough test customers to tell: from 500 per window or context."""
 
+import numpy as np
 import pytest
 
 from tests.support import job, rank_correlation, stated
@@ -51,8 +52,8 @@ def test_scores_are_good_at_the_first_cutoff_and_steady_at_the_next(result, cust
     assert all(rank_correlation(rows.buy_probability, rows.recency) < -0.5 for rows in (first, second))
 
 
-@job("hurdle_forecast", "forest_forecast")
-def test_tree_models_beat_past_spend_in_every_window(result, customers):
+@job("hurdle_forecast", "forest_forecast", "ridge_log_forecast", "zero_inflated_lognormal_forecast")
+def test_learned_models_beat_past_spend_in_every_window(result, customers):
     for _, rows in result.drop(columns="actual_clv").merge(customers).groupby("window_id"):
         assert beats_past_spend(rows)
         if "buy_probability" in rows:
@@ -72,3 +73,20 @@ def test_both_hurdles_rank_the_shops_customers_better_than_past_spend(result):
     ginis = result.query("metric == 'norm_gini'").pivot(index="context", columns="model_name", values="estimate")
     leads = ginis[["hurdle", "hurdle_rfm"]].min(axis=1) - ginis.monetary
     assert leads["retail"] > 0 and leads["grocery"] > -0.1
+
+
+@job("boosted_model_training")
+def test_the_test_error_falls_slowly_at_first_and_far_in_the_end(result):
+    errors = result.pivot(index="window_id", columns="tree_no", values="test_rmse")
+    assert len(errors) == 3 and (errors[10] > 0.83 * errors[1]).all() and (errors[500] < 0.92 * errors[1]).all()
+
+
+@job("boosted_parameter_search")
+def test_the_best_trial_clearly_beats_past_spend_and_the_mean(result, tables, customers):
+    training = stated(tables, "walkforward_labels").merge(stated(tables, "walkforward_split")).query("fold != 'test'")
+    assert result.is_best.sum() == 3
+    for best in result[result.is_best].itertuples():
+        own, targets = (rows[rows.window_id == best.window_id] for rows in (customers, training))
+        deviations = np.log1p(targets.actual_clv) - np.log1p(targets.actual_clv).mean()
+        assert best.test_spearman > rank_correlation(own.monetary, own.actual_clv) + 0.05
+        assert best.cv_error < 0.8 * deviations.abs().mean()
