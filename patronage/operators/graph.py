@@ -58,9 +58,10 @@ def basket_graph(items: DataFrame, by: str, limit: int | None = BASKET_LIMIT, mi
         holders = baskets.selectExpr(by, "posexplode(nodes) AS (place, node)").groupBy(by, "node")
         marginals = holders.agg(*named(weight="count(*)", share_of_total="count_if(place = 0)"))
         pairs = _counted(_pairs_within(baskets, by), by).where(f"co_count >= {MIN_SHARED_BASKETS}")
-    edges = _with_marginals(_mirrored(pairs, by), marginals, vocabulary.rows, by)
+    nodes = store(marginals.join(vocabulary.rows, [by, "node"]))
+    edges = _with_marginals(_mirrored(pairs, by), nodes, by)
     counts = named(n_items="sum(n_baskets)", n_dropped="n_items - sum(weight)")
-    losses = stack([vocabulary.rows, marginals]).groupBy(by).agg(*counts)
+    losses = stack([vocabulary.rows, nodes.rows.select(by, "weight")]).groupBy(by).agg(*counts)
     return Graph(by, vocabulary.rows, edges.selectExpr("*", "greatest(0D, ln(lift + 1e-9)) AS ppmi"), losses)
 
 
@@ -72,7 +73,7 @@ def pair_mass_graph(items: DataFrame, by: str, min_baskets: int = MIN_BASKETS) -
     marginals = pairs.groupBy(by, F.col("node_a").alias("node")).agg(
         *named(weight="sum(co_count)", share_of_total="weight")
     )
-    edges = _with_marginals(pairs, marginals, vocabulary.rows, by)
+    edges = _with_marginals(pairs, store(marginals.join(vocabulary.rows, [by, "node"])), by)
     return Graph(by, vocabulary.rows, edges.where("lift > 1").selectExpr("*", "ln(lift) AS ppmi"))
 
 
@@ -155,9 +156,8 @@ def _mirrored(pairs: DataFrame, by: str) -> DataFrame:
     )
 
 
-def _with_marginals(pairs: DataFrame, marginals: DataFrame, vocabulary: DataFrame, by: str) -> DataFrame:
+def _with_marginals(pairs: DataFrame, nodes: Stored, by: str) -> DataFrame:
     """Add both products and their weights, and ``lift``: the pair's count over what independence would give."""
-    nodes = store(marginals.join(vocabulary, [by, "node"]))
     edges = attach(pairs, nodes.rows.groupBy(by).agg(*named(total="sum(share_of_total)")), [by])
     for side in "ab":
         end = nodes.rows.selectExpr(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from patronage.runtime import Limit
+from patronage.sources.files import as_pattern
 from patronage.sources.outputs import OutputFolder
 from patronage.sources.schemas import TABLES, Schema, ddl
 from patronage.sources.tables import MissingInput, is_as_declared, locate
@@ -36,7 +37,7 @@ def changes_of(out: OutputFolder, name: str, aggregates: DataFrame) -> DataFrame
         changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(f"{out.path}/{name}", "append")
 
     on_changes(out, name, aggregates, log)
-    return _follow(out.spark, f"{out.path}/{{{name}}}", {**dict(aggregates.dtypes), "batch_id": "bigint"})
+    return _follow(out.spark, f"{as_pattern(out.path)}/{{{name}}}", dict(aggregates.dtypes, batch_id="bigint"))
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
