@@ -46,9 +46,8 @@ def land_workbooks(spark: SparkSession, workbooks_path: str, output_dir: str | N
     unnumbered = sheets.where("NOT array_contains(columns, 'line_no')")
     if not unnumbered.isEmpty():
         in_order = "row_number() OVER (PARTITION BY book, sheet_name, invoice ORDER BY row_no)"
-        marked = attach(
-            rows, unnumbered.selectExpr("book", "sheet_name", "true AS unnumbered"), ["book", "sheet_name"], "left"
-        )
+        marks = unnumbered.selectExpr("book", "sheet_name", "true AS unnumbered")
+        marked = attach(rows, marks, ["book", "sheet_name"], "left")
         rows = marked.withColumn("line_no", F.expr(f"if(unnumbered, {in_order}, line_no)"))
     lines = out.write_table(LANDED_LINES, rows.select(*ORDER_LINE, "sheet_name"))
     counted = lines.selectExpr("sheet_name", "1 AS n_rows").union(sheets.selectExpr("sheet_name", "0"))

@@ -108,7 +108,7 @@ def product_neighbours(
 def similar_product_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 5
 ) -> DataFrame:
-    """Look up the products most similar to those on the latest day's lines, first storing an index if none is."""
+    """Look up the products most similar to those on the latest day's lines, building the index if it is absent."""
     out = OutputFolder(spark, output_dir)
     if not out.has(_INDEXED_PRODUCTS):
         index_products(spark, data_dir, out.path)
@@ -136,13 +136,11 @@ def look_up_products(
 ) -> DataFrame:
     """The products most similar to the given ones, from the folder of a stored index alone.
 
-    The codes are a list, or the column ``stock_code`` of a table. Those that get no answer are published in that
-    folder.
+    The codes are a list, or the column ``stock_code`` of a table. Those that get no answer are published there.
     """
     out = OutputFolder(spark, store_dir)
-    products, index = out.read_table(_INDEXED_PRODUCTS), NeighbourIndex.load(
-        out, PRODUCT_INDEX, out.record(_INDEXED_PRODUCTS)
-    )
+    index = NeighbourIndex.load(out, PRODUCT_INDEX, out.record(_INDEXED_PRODUCTS))
+    products = out.read_table(_INDEXED_PRODUCTS)
     if not isinstance(stock_codes, DataFrame):
         stock_codes = small_table(spark, ({"stock_code": str(code)} for code in stock_codes), "stock_code string")
     requested = materialize(stock_codes.selectExpr("stock_code AS id").distinct())

@@ -12,6 +12,7 @@ import zipfile
 import zlib
 from collections.abc import Collection, Iterable, Iterator
 from typing import BinaryIO
+from urllib.parse import unquote
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from patronage.functions.expressions import literal, lookup, named
 from patronage.operators.combine import attach
 from patronage.runtime import Limit, Stored, materialize, store
+from patronage.sources.files import size_of
 from patronage.sources.schemas import HEADER_ALIASES, Schema
 from patronage.sources.tables import HEADER_PADDING, MissingInput, conform, header_key
 
@@ -108,8 +110,12 @@ def _parsed_fragments(spark: SparkSession, path: str) -> DataFrame:
     # A spreadsheet program that has a workbook open keeps a lock file beside it, whose name starts with a tilde.
     reader = spark.read.format("binaryFile").options(pathGlobFilter="[^~]*.{xlsx,XLSX,xlsm}", recursiveFileLookup=True)
     files = reader.load(path)
-    if not files.inputFiles():
+    listed = files.inputFiles()
+    if not listed:
         raise MissingInput(f"no workbooks in {path}")
+    # Spark's scan passes over files without any bytes.
+    if files.count() < len(listed):
+        raise DamagedWorkbook(f"{next(file for file in map(unquote, listed) if not size_of(spark, file))} is empty")
     fragment_bytes = FRAGMENT_BYTES.of(spark)
 
     def inflated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
