@@ -97,10 +97,12 @@ def name_words(texts: DataFrame, runs: DataFrame) -> DataFrame:
     possible = attach(
         judged.where("role != '-' OR class IN ('U', 'O') AND NOT in_place").drop("gender"), words, ["word"]
     )
-    found = settle(attach(runs, possible.drop("count", "in_place", "has_cue"), ["mention"]))
-    is_certain, shown = "role != '-' OR class = 'U' AND is_usual", found.where("role != '-'").select("row", "word")
-    alone = found.where(f"NOT ({is_certain})").join(shown, ["row", "word"], "left_semi")
-    return stack([found.where(is_certain), alone]).select("row", "position", "place", "token", "kind", "gender")
+    is_certain, possible = "role != '-' OR class = 'U' AND is_usual", possible.drop("count", "in_place", "has_cue")
+    certain = settle(attach(runs, possible.where(is_certain), ["mention"]))
+    shown = certain.where("role != '-'").select("row", "word")
+    nearby = attach(runs, shown.select("row").distinct(), ["row"])
+    alone = attach(nearby, possible.where(f"NOT ({is_certain})"), ["mention"]).join(shown, ["row", "word"], "left_semi")
+    return stack([certain, alone]).select("row", "position", "place", "token", "kind", "gender")
 
 
 def _ordinary_words(texts: DataFrame, tokens: DataFrame) -> DataFrame:
