@@ -52,7 +52,7 @@ _ENCODING_NAMES = [encoding.name for encoding in ENCODINGS]
 _MIN_BITS = 80
 # The first bits of a byte that continues a code point in UTF-8.
 _CONTINUATION = 0b10
-_SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, p_random: double>>"
+_SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, p_random: double, match_start: bigint>>"
 
 
 class _Tested(NamedTuple):
@@ -73,7 +73,9 @@ def scan_secrets(
 
     Spans are in code points, end exclusive, and ordered by start and then by kind: those of ``RULES``, which always
     count, then ``random``. That kind is a token of 16 characters and 80 bits or more that no other span covers and
-    that passes the randomness tests. The corpus is read twice, for the cut-offs and for the spans, and not shuffled.
+    that passes the randomness tests. ``start`` is where the secret begins, and ``match_start`` where its whole form
+    does, which for an assignment is at the name. The corpus is read twice, for the cut-offs and for the spans, and not
+    shuffled.
 
     Null and empty texts have no spans and stay as they are; long ones are read whole; repeated rows get equal
     results, and a repeated token counts once towards the cut-offs. Input columns with the two new names are replaced.
@@ -126,14 +128,14 @@ def _spans(texts: pa.Array, cut_offs: Mapping[tuple[str, int], float]) -> list[l
     spans = [[] for _ in range(len(texts))]
     for rule in RULES:
         for row, text in _texts_matching(texts, rule.pattern):
-            found = re.finditer(rule.pattern, text, re.ASCII)
-            spans[row] += [(rule.kind, *match.span(1), None) for match in found if len(match[1]) >= rule.min_length]
+            found = (match for match in re.finditer(rule.pattern, text, re.ASCII) if len(match[1]) >= rule.min_length)
+            spans[row] += [(rule.kind, *match.span(1), None, match.start()) for match in found]
     for row, tokens in groupby(_random_tokens(texts, cut_offs), itemgetter(0)):
         known, reached = merged(span[1:3] for span in spans[row]), 0
         for _, start, end, p_random in tokens:
             before = bisect_right(known, (start, math.inf))
             if end > max(reached, known[before - 1][1] if before else 0):
-                spans[row].append(("random", start, end, p_random))
+                spans[row].append(("random", start, end, p_random, start))
                 reached = end
     return [sorted(own, key=lambda span: span[1]) for own in spans]
 

@@ -51,7 +51,7 @@ def test_findings_are_reported_as_text_and_digests(spark, tmp_path):
     # The key is made up for the test.
     texts = ["é token=" + "ab12" * 6, "MIT License or the Apache-License, Version 2.0; mit license", None]
     pd.DataFrame({"doc_id": range(3), "text": texts}).to_parquet(tmp_path / "documents.parquet")
-    spans, nothing = "assign:8:32,hex:8:32", (0, 0, 0, hashlib.sha256().hexdigest(), "")
+    spans, nothing = "assign:2:32,hex:8:32", (0, 0, 0, hashlib.sha256().hexdigest(), "")
     assert bag(queries.secret_findings(spark, str(tmp_path))) == Counter(
         [(0, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans), (1, *nothing), (2, *nothing)]
     )
@@ -61,6 +61,17 @@ def test_findings_are_reported_as_text_and_digests(spark, tmp_path):
     )
 
 
+def test_an_assignment_is_reported_from_its_name_and_ordered_by_it(spark, tmp_path):
+    # The keys are made up for the test.
+    expected = {
+        "😀 \"Api_Key\" : 'AKIA" + "B" * 16 + "'": "assign:3:35,access:15:35",
+        "0" * 23 + "apikey=abcdef token=short": "hex:0:24,assign:23:36",
+    }
+    pd.DataFrame({"doc_id": range(2), "text": list(expected)}).to_parquet(tmp_path / "documents.parquet")
+    found = queries.secret_findings(spark, str(tmp_path)).orderBy("doc_id").select("spans", "base_sha256").collect()
+    assert found == [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected.values()]
+
+
 def test_exactly_the_documents_with_personal_data_are_rewritten(spark, data_root):
     docs = pd.read_parquet(data_root / "sf0.01/documents.parquet")
     both = docs.merge(pandas_of(queries.pseudonymized_documents(spark, str(data_root / "sf0.01"))), on="doc_id")
