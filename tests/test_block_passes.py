@@ -1,8 +1,12 @@
 """What passes over blocks store, and what they leave on the driver and the executors."""
 
+import tracemalloc
+
+import numpy as np
 import pytest
+from pyspark import TaskContext
 
-from patronage.models.blocks import Blocks
+from patronage.models.blocks import Blocks, Fitted, with_predictions
 from patronage.runtime import ROWS_PER_TASK, shared_folder
 from patronage.sources.files import find
 
@@ -28,3 +32,23 @@ def test_extensions_are_stored_only_when_settled_and_survive_a_lost_cache(spark,
         assert len(checkpoints() - before) == (step >= 7)
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
+
+
+def test_large_results_are_combined_before_they_reach_the_driver(blocks):
+    def combine(left, right):
+        return left[0] + right[0], left[1] or right[1] or TaskContext.get() is None
+
+    totals = blocks.reduce(lambda block: (len(block.seeds), False), combine, n_bytes=48 << 20)
+    assert totals == {True: (170, False), False: (330, False)}
+
+
+def test_large_models_are_shipped_one_group_at_a_time(spark):
+    tables = {group: np.full(1 << 19, float(group)) for group in range(12)}
+    models = {group: lambda matrix, table=table: table[: len(matrix)] for group, table in tables.items()}
+    with_predictions(spark.range(1), "id", {"value": Fitted(["id"], {})})
+    tracemalloc.start()
+    predicted = with_predictions(spark.range(13), "id", {"value": Fitted(["id"], models)})
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < sum(table.nbytes for table in tables.values()) / 2
+    assert dict(predicted.collect()) == {group: group for group in tables} | {12: None}
