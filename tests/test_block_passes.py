@@ -1,6 +1,8 @@
 """What passes over blocks store, and what they leave on the driver and the executors."""
 
+import time
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -52,3 +54,18 @@ def test_large_models_are_shipped_one_group_at_a_time(spark):
     tracemalloc.stop()
     assert peak < sum(table.nbytes for table in tables.values()) / 2
     assert dict(predicted.collect()) == {group: group for group in tables} | {12: None}
+
+
+def test_a_pass_leaves_no_shuffle_files(spark, blocks):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+    blocks.reduce(lambda block: 0)
+    before = shuffle_files()
+    assert blocks.reduce(lambda block: len(block.seeds), n_bytes=48 << 20) == {True: 170, False: 330}
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
