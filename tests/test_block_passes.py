@@ -6,9 +6,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark import TaskContext
+from pyspark import SparkContext, TaskContext
 
-from patronage.models.blocks import Blocks, Fitted, with_predictions
+from patronage.models.blocks import EVERYONE, Blocks, Fitted, with_predictions
+from patronage.models.lognormal import fit_lognormal_ensemble
 from patronage.runtime import ROWS_PER_TASK, shared_folder
 from patronage.sources.files import find
 
@@ -69,3 +70,24 @@ def test_a_pass_leaves_no_shuffle_files(spark, blocks):
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files() - before
+
+
+def test_an_ensemble_never_holds_a_number_for_every_row_and_version_of_a_block(spark, monkeypatch):
+    n_rows, size, reduce = 90_000, 100, Blocks.reduce
+
+    def watched(blocks, statistic, *others):
+        def measured(block):
+            tracemalloc.start()
+            value, peak = statistic(block), tracemalloc.get_traced_memory()[1]
+            tracemalloc.stop()
+            if peak > n_rows * size * 8:
+                raise MemoryError(peak)
+            return value
+
+        return reduce(blocks, measured, *others)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    monkeypatch.setattr(Blocks, "reduce", watched)
+    rows = spark.range(n_rows).selectExpr("id AS customer_id", "id % 7 AS orders", "id % 2 * 40 AS actual_clv")
+    model = fit_lognormal_ensemble(rows, EVERYONE, ["orders"], size).models["everyone"]
+    assert model(np.ones((1, 1))) == pytest.approx(np.full((1, size), 20), abs=0.5)
