@@ -91,3 +91,11 @@ def test_an_ensemble_never_holds_a_number_for_every_row_and_version_of_a_block(s
     rows = spark.range(n_rows).selectExpr("id AS customer_id", "id % 7 AS orders", "id % 2 * 40 AS actual_clv")
     model = fit_lognormal_ensemble(rows, EVERYONE, ["orders"], size).models["everyone"]
     assert model(np.ones((1, 1))) == pytest.approx(np.full((1, size), 20), abs=0.5)
+
+
+def test_a_divided_group_keeps_every_core_busy_and_a_small_one_stays_whole(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    with Blocks(spark.range(300_000), "id < 90000", "id", ["id"], fill_cores=False) as divided:
+        tasks = divided.reduce(lambda block: {TaskContext.get().partitionId()}, set.union)
+        assert tasks == {False: set(range(7)), True: {7}}
+        assert divided.reduce(lambda block: len(block.seeds)) == {False: 210_000, True: 90_000}
