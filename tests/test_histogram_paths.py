@@ -47,3 +47,11 @@ def test_resample_weights_invert_the_poisson_distribution():
     expected = np.searchsorted(draws._POISSON_CDF, draws.uniforms(keys, 3, 7))
     assert np.array_equal(draws.resample_weights(keys, 3, 7), expected)
     assert draws.resample_weights(keys[:0], 3).shape == (3, 0)
+
+
+def test_many_rows_are_summed_once_for_two_features(monkeypatch):
+    scans, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *own: scans.append(len(own[0])) or bincount(*own))
+    fitted_trees(max_trees=1, max_depth=1, feature_share=1.0)
+    n_roots, n_sums, n_pairs = 2, 3, 2
+    assert len(scans) == n_roots * n_sums * n_pairs
