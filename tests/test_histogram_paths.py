@@ -6,17 +6,17 @@ import pytest
 from patronage.functions import draws
 from patronage.models import boosting, histograms, passes, trees
 from patronage.models.blocks import Block
-from patronage.models.losses import LogLoss
+from patronage.models.losses import LogLoss, PinballLoss
 
 N_ROWS = 20_000
 
 
-def fitted_trees(**settings):
+def fitted_trees(loss=LogLoss(), **settings):
     random = np.random.default_rng(41)
     codes = random.integers(0, 1 << 20, (4, N_ROWS), np.int32)
     labels = np.sin(codes[0] / 5e4) + np.cos(codes[1] / 9e4) > random.normal(size=N_ROWS)
     roles = {"y": labels * 1.0, "true": np.ones(N_ROWS), "false": np.zeros(N_ROWS)}
-    target = boosting.Target("abcd", "y", LogLoss(), "true", "false", boosting.Settings(row_share=0.8, **settings))
+    target = boosting.Target("abcd", "y", loss, "true", "false", boosting.Settings(row_share=0.8, **settings))
     scales = histograms.Scales(np.tile([0.0, 1.0, 1.0], (4, 1)), np.full(4, 1 << 20, np.int32))
     fit = boosting._Boosting(target, np.arange(4), scales, 0.0, True)
     block = Block("all", np.arange(N_ROWS), roles | {histograms._CODES: codes})
@@ -55,3 +55,17 @@ def test_many_rows_are_summed_once_for_two_features(monkeypatch):
     fitted_trees(max_trees=1, max_depth=1, feature_share=1.0)
     n_roots, n_sums, n_pairs = 2, 3, 2
     assert len(scans) == n_roots * n_sums * n_pairs
+
+
+def test_a_curvature_that_all_rows_share_is_not_summed_row_by_row(monkeypatch):
+    class RowByRow(PinballLoss):
+        def derivatives(self, labels, margin):
+            pull, curvature = super().derivatives(labels, margin)
+            return pull, np.full(len(pull), curvature)
+
+    scans, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *own: scans.append(len(own[0])) or bincount(*own))
+    shared, n_scans = fitted_trees(PinballLoss(0.9), max_trees=3), len(scans)
+    scans.clear()
+    assert all(map(np.array_equal, shared, fitted_trees(RowByRow(0.9), max_trees=3)))
+    assert 3 * n_scans == 2 * len(scans)
