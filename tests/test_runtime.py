@@ -1,4 +1,6 @@
 import re
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -25,6 +27,20 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):
     assert len({part.parent for part in tmp_path.rglob("part-*")}) == 1
 
 
+def test_materialized_rows_leave_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+    before, counts = shuffle_files(), spark.range(100).selectExpr("id % 4 AS rest").groupBy("rest").count()
+    kept, deadline = materialize(counts), time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert dict(kept.collect()) == dict(counts.collect()) == dict.fromkeys(range(4), 25)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
