@@ -31,6 +31,7 @@ _ROLL_UP = {
     "first_time": np.min,
     "last_time": np.max,
 }
+_CLIENT_COLUMNS = pd.Index(["client_id", *_ROLL_UP])
 
 
 def stream_basket_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,8 +43,10 @@ def stream_basket_history(spark: SparkSession, data_dir: str, output_dir: str |
     """
     out = OutputFolder(spark, output_dir)
     shares = changes_of(out, "receipt_shares", _share_totals(arriving(spark, data_dir, "loyalty_purchases")))
-    columns = shares.select("client_id", *_ROLL_UP).schema
-    totals = shares.groupBy("client_id").applyInPandasWithState(
+    columns = shares.select(*_CLIENT_COLUMNS).schema
+    # Spark converts every column anew for every client, which costs far more than the roll-up, so they travel as one.
+    packed = shares.select("client_id", *named(totals=f"concat_ws(' ', {', '.join(_SHARE.names)})"))
+    totals = packed.groupBy("client_id").applyInPandasWithState(
         _client_totals, columns, "shares binary", "update", GroupStateTimeout.NoTimeout
     )
     histories = totals.select(
@@ -105,14 +108,12 @@ def _client_totals(key: tuple, changes: Iterable[pd.DataFrame], state: GroupStat
     """Of each share the totals from the latest batch count, in whatever order and however often they arrive."""
     shares = np.frombuffer(state.get[0] if state.exists else b"", _SHARE)
     for changed in changes:
-        arrived = np.empty(len(changed), _SHARE)
-        for name in _SHARE.names:
-            arrived[name] = changed[name].to_numpy()
-        shares = np.concatenate([shares, arrived])
+        shares = np.concatenate([shares, np.loadtxt(changed["totals"].tolist(), _SHARE, ndmin=1)], dtype=_SHARE)
         shares = shares[np.lexsort((-shares["batch_id"], shares["share"]))]
         shares = shares[np.diff(shares["share"], prepend=-1) != 0]
     state.update((shares.tobytes(),))
-    yield pd.DataFrame({"client_id": key} | {name: [combined(shares[name])] for name, combined in _ROLL_UP.items()})
+    totals = (combined(shares[name]).item() for name, combined in _ROLL_UP.items())
+    yield pd.DataFrame(np.array([[*key, *totals]], object), columns=_CLIENT_COLUMNS, dtype=object)
 
 
 def _as_time(microseconds: str) -> str:

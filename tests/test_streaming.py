@@ -133,6 +133,25 @@ def test_late_lines_correct_receipts_that_share_their_state(spark, tmp_path, mon
     assert history_after(("a", 3, 8.0), ("c", 8, 1.5)) == [(4, 15, 8, 3, 7)]
 
 
+def test_a_client_s_shares_reach_python_as_one_column_and_lose_no_digits(spark, tmp_path, monkeypatch):
+    roll_up = loyalty._client_totals
+
+    def narrow(key, changes, state):
+        frames = list(changes)
+        if any(len(frame.columns) > 2 for frame in frames):
+            raise ValueError("every column is converted once per client")
+        return roll_up(key, frames, state)
+
+    monkeypatch.setattr(loyalty, "_client_totals", narrow)
+    first, last = datetime(1900, 1, 1, 0, 0, 0, 1), datetime(9000, 1, 1, 0, 0, 0, 999_999)
+    lines = [
+        receipt_line(1, "a", amount=1e13) | {"transaction_datetime": first, "product_quantity": 1e-9 / 3},
+        receipt_line(1, "b", amount=-0.25) | {"transaction_datetime": last},
+    ]
+    history = loyalty.stream_basket_history(spark, deliver(tmp_path, "loyalty_purchases", lines), tmp_path / "out")
+    assert list(map(tuple, history.collect())) == [("1", 2, 1e13 - 0.25, 2, 1e-9 / 3, first, last)]
+
+
 def test_a_table_that_cannot_be_followed_is_refused(spark, tmp_path):
     (tmp_path / "invoice_lines.csv").write_text("invoice\n1\n")
     with pytest.raises(MissingInput, match="Parquet"):
