@@ -6,7 +6,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from patronage.operators.graph import basket_graph
+from patronage.operators import graph
+from patronage.operators.graph import TILE_PRODUCTS, basket_graph, shared_baskets
 from patronage.operators.pairs import BUCKET_PAIRS, pair_counts
 
 
@@ -30,3 +31,14 @@ def test_the_pairs_of_a_graph_are_not_shuffled_as_rows(spark):
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
     assert exchanges and not any("node_b" in line for line in exchanges)
     assert [edge.co_count for edge in edges.collect()] == [10] * 30
+
+
+def test_one_large_basket_does_not_make_every_rare_pair_be_stored(spark, set_limit, monkeypatch):
+    set_limit(TILE_PRODUCTS, 20)
+    stored, materialize = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    baskets = [range(21), [0, 1], [0, 1], *(range(start, start + 20) for start in range(100, 500, 20))]
+    entries = [(0, number, node) for number, nodes in enumerate(baskets) for node in nodes]
+    members = spark.createDataFrame(entries, "scope int, basket_id int, node int")
+    assert list(map(tuple, shared_baskets(members, "scope").collect())) == [(0, 0, 1, 3)]
+    assert max(rows.count() for rows in stored) <= len(entries)
