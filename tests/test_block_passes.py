@@ -1,12 +1,13 @@
 """What passes over blocks store, and what they leave on the driver and the executors."""
 
+import pickle
 import time
 import tracemalloc
 from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark import SparkContext, TaskContext
+from pyspark import RDD, SparkContext, TaskContext
 
 from patronage.models.blocks import EVERYONE, Blocks, Fitted, with_predictions
 from patronage.models.lognormal import fit_lognormal_ensemble
@@ -99,3 +100,18 @@ def test_a_divided_group_keeps_every_core_busy_and_a_small_one_stays_whole(spark
         tasks = divided.reduce(lambda block: {TaskContext.get().partitionId()}, set.union)
         assert tasks == {False: set(range(7)), True: {7}}
         assert divided.reduce(lambda block: len(block.seeds)) == {False: 210_000, True: 90_000}
+
+
+def test_sparse_sums_leave_their_tasks_compressed(blocks, monkeypatch):
+    sizes, partition_by = [], RDD.partitionBy
+
+    def watched(partials, *others):
+        sizes.extend(partials.map(lambda entry: len(pickle.dumps(entry))).collect())
+        return partition_by(partials, *others)
+
+    def histogram(block):
+        return {block.group: np.bincount(block.columns["id"].astype(int), minlength=100_000)}
+
+    monkeypatch.setattr(RDD, "partitionBy", watched)
+    assert blocks.reduce_each(histogram, {True: np.sum, False: np.argmax}, 48 << 20) == {True: 170, False: 170}
+    assert max(sizes) < 20_000
