@@ -2,9 +2,11 @@
 
 import gc
 import pickle
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from patronage.models import blocks
 from patronage.models.blocks import EVERYONE, Blocks, with_predictions
@@ -51,3 +53,16 @@ def test_large_histograms_are_decided_on_the_executors(rows, set_limit, monkeypa
     assert all(map(np.array_equal, whole, trees()))
     collected, summed = sizes[-1]
     assert collected < summed / 5
+
+
+def test_the_large_instructions_of_a_pass_are_dropped_when_it_ends(rows, monkeypatch):
+    table, shipped, broadcast = np.arange(300_000), [], SparkContext.broadcast
+
+    def total(block):
+        return {"total": table[block.columns["id"].astype(int)].sum()}
+
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *own: shipped.append(broadcast(*own)) or shipped[-1])
+    with Blocks(rows, EVERYONE, "id", ["id"]) as divided:
+        for n_bytes in (1, 48 << 20):
+            assert divided.reduce_each(total, {"total": int}, n_bytes) == {"total": sum(range(1500))}
+    assert len(shipped) == 2 and not any(Path(own._path).exists() for own in shipped)
