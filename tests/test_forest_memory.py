@@ -2,6 +2,7 @@
 
 import gc
 import pickle
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark import SparkContext
 
 from patronage.models import blocks
-from patronage.models.blocks import EVERYONE, Blocks, with_predictions
+from patronage.models.blocks import EVERYONE, Blocks, BroadcastModels, with_predictions
 from patronage.models.forest import Forest, fit_forest
 from patronage.runtime import ROWS_PER_TASK
 
@@ -66,3 +67,13 @@ def test_the_large_instructions_of_a_pass_are_dropped_when_it_ends(rows, monkeyp
         for n_bytes in (1, 48 << 20):
             assert divided.reduce_each(total, {"total": int}, n_bytes) == {"total": sum(range(1500))}
     assert len(shipped) == 2 and not any(Path(own._path).exists() for own in shipped)
+
+
+def test_a_forest_is_shipped_without_a_copy_of_it(spark):
+    forest, models = Forest(tuple(np.full(20_000, float(number)) for number in range(100)), 0, 1), BroadcastModels()
+    tracemalloc.start()
+    models.ship(spark, {"shop": forest})
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < sum(tree.nbytes for tree in forest.trees) / 10
+    assert np.array_equal(models["shop"].trees, forest.trees)
