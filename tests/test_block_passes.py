@@ -115,3 +115,14 @@ def test_sparse_sums_leave_their_tasks_compressed(blocks, monkeypatch):
     monkeypatch.setattr(RDD, "partitionBy", watched)
     assert blocks.reduce_each(histogram, {True: np.sum, False: np.argmax}, 48 << 20) == {True: 170, False: 170}
     assert max(sizes) < 20_000
+
+
+def test_a_large_block_is_stored_in_small_records_and_arrives_whole(spark):
+    def is_whole(block):
+        return np.array_equal(block.columns["table"], np.outer(range(7), block.columns["id"])), len(block.seeds)
+
+    with Blocks(spark.range(90_000), EVERYONE, "id", ["id"], fill_cores=False) as whole:
+        whole.extend(lambda block: {"table": np.outer(range(7), block.columns["id"]), "none": np.zeros(0)})
+        whole.settle()
+        assert whole.reduce(is_whole) == {"everyone": (True, 90_000)}
+        assert whole._stored.map(lambda record: len(pickle.dumps(record))).max() < 1_100_000
