@@ -10,7 +10,9 @@ import pytest
 from pyspark import RDD, SparkContext, TaskContext
 
 from patronage.models.blocks import EVERYONE, Blocks, Fitted, with_predictions
+from patronage.models.boosting import Settings, Target, fit_boosted
 from patronage.models.lognormal import fit_lognormal_ensemble
+from patronage.models.losses import SquaredError
 from patronage.runtime import ROWS_PER_TASK, shared_folder
 from patronage.sources.files import find
 
@@ -126,3 +128,17 @@ def test_a_large_block_is_stored_in_small_records_and_arrives_whole(spark):
         whole.settle()
         assert whole.reduce(is_whole) == {"everyone": (True, 90_000)}
         assert whole._stored.map(lambda record: len(pickle.dumps(record))).max() < 1_100_000
+
+
+def test_a_fit_is_pickled_once_for_all_its_passes(spark, set_limit):
+    pickled = []
+
+    class Counted(SquaredError):
+        def __reduce__(self):
+            pickled.append(self)
+            return SquaredError, ()
+
+    set_limit(ROWS_PER_TASK, 100)
+    target = Target(["id"], "id", Counted(), held_back="false", settings=Settings(max_trees=2))
+    model = fit_boosted(spark.range(200), EVERYONE, "id", {"only": target})["only"].models["everyone"]
+    assert len(model.trees) == 2 and len(pickled) == 1
