@@ -1,5 +1,6 @@
 """What passes over blocks store, and what they leave on the driver and the executors."""
 
+import gc
 import pickle
 import time
 import tracemalloc
@@ -142,3 +143,8 @@ def test_a_fit_is_pickled_once_for_all_its_passes(spark, set_limit):
     target = Target(["id"], "id", Counted(), held_back="false", settings=Settings(max_trees=2))
     model = fit_boosted(spark.range(200), EVERYONE, "id", {"only": target})["only"].models["everyone"]
     assert len(model.trees) == 2 and len(pickled) == 1
+
+
+def test_workers_do_not_search_their_libraries_for_garbage_after_every_pass(blocks):
+    searched = blocks.reduce(lambda block: any(held is vars(np) for held in gc.get_objects()), max)
+    assert searched == {True: False, False: False}
