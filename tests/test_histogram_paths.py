@@ -1,5 +1,7 @@
 """Whole-column steps for large blocks give what the row-by-row steps give."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -69,3 +71,12 @@ def test_a_curvature_that_all_rows_share_is_not_summed_row_by_row(monkeypatch):
     scans.clear()
     assert all(map(np.array_equal, shared, fitted_trees(RowByRow(0.9), max_trees=3)))
     assert 3 * n_scans == 2 * len(scans)
+
+
+def test_many_resamples_are_drawn_in_little_more_memory_than_their_weights():
+    keys = np.arange(2048)
+    tracemalloc.start()
+    weights, peak = draws.resample_weights(keys, 1000, 5), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.25 * weights.nbytes
+    assert np.array_equal(weights, np.searchsorted(draws._POISSON_CDF, draws.uniforms(keys, 1000, 5)))
