@@ -95,3 +95,7 @@ def test_week_windows_repeat_roll_ups_and_not_lines(spark, data_root, capsys):
     week_window_features(grocery_weeks(spark, str(data_root / "sf0.001"))).explain()
     before_scan, _ = capsys.readouterr().out.split("FileScan")
     assert before_scan.rindex("HashAggregate") > before_scan.rindex("Generate")
+
+
+def test_a_task_may_carry_code_that_materializes(spark):
+    assert spark.sparkContext.parallelize([0], 1).map(lambda _: materialize.__name__).collect() == ["materialize"]
