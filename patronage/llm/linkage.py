@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from patronage.functions.expressions import named
-from patronage.llm.execution import consecutive_groups, run_bounds, settle
+from patronage.llm.execution import consecutive_groups, enumerate_runs, run_bounds, settle
 from patronage.operators.combine import stack
-from patronage.runtime import release
+from patronage.runtime import ROWS_PER_TASK, release
 
 Pairs = tuple[np.ndarray, np.ndarray]
 NO_KEY = np.iinfo(np.int32).max
@@ -71,9 +71,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Given edges from ``node`` to ``parent``, point every node but the smallest of a component at that smallest.
 
     In each pass a node skips to its lowest parent's lowest parent, and its other parents are tied to the lowest.
-    Paths halve and the edges never multiply (Liu and Tarjan, 2019).
+    Paths halve and the edges never multiply (Liu and Tarjan, 2019). A pass takes several shuffles however few the
+    edges are, and the driver keeps a record of all their tasks, so edges that fit one task are joined there instead.
     """
     edges, outdated = _downward(edges.withColumn("moved", F.lit(True)), "node", "parent"), []
+    if edges.count() <= ROWS_PER_TASK.of(edges.sparkSession):
+        return settle(_joined_in_one_task(edges))
     while True:
         lowest = settle(edges.groupBy("node").agg(F.min("parent")))
         seen = edges.join(lowest.toDF("node", "lowest"), "node").join(lowest.toDF("parent", "above"), "parent", "left")
@@ -110,6 +113,23 @@ def _downward(rows: DataFrame, one: str, other: str) -> DataFrame:
     return ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent", "moved")
 
 
+def _joined_in_one_task(edges: DataFrame) -> DataFrame:
+    """``connected_components`` of few edges. Spark sorts the nodes, so they may be of any type that it can compare."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            nodes, own_edges = pa.concat_batches(parts).columns
+            owner, _ = enumerate_runs(own_edges.value_lengths().to_numpy())
+            left, right = owner[np.argsort(own_edges.flatten().to_numpy())].reshape(-1, 2).T
+            roots = _roots(left, right, len(nodes))
+            yield pa.record_batch({"node": nodes, "parent": nodes.take(roots)}).filter(roots != np.arange(len(nodes)))
+
+    numbered = edges.repartition(1).withColumn("edge", F.monotonically_increasing_id())
+    ends = numbered.selectExpr("explode(array(node, parent)) AS node", "edge")
+    nodes = ends.groupBy("node").agg(F.collect_list("edge")).sortWithinPartitions("node")
+    return nodes.mapInArrow(join, nodes.selectExpr("node", "node AS parent").schema)
+
+
 def _roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For each row of a tile, the first row that the pairs connect it with."""
     root = np.arange(size)

@@ -137,6 +137,9 @@ def fit_toxicity(
         _train(model, examples["text"].combine_chunks(), examples["label"].to_numpy(), random)
     else:
         weights["output"][:] = 0
+    # Arrow would keep the sample's memory for the rest of the session.
+    del examples, leanings
+    pa.default_memory_pool().release_unused()
     # Batches hold both labels equally often; this restores their odds among all labelled documents.
     weights["offset"] += math.log((n_toxic + 1e-12) / (n_clean + 1e-6))
     return model

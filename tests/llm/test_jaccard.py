@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.llm import jaccard, linkage
-from patronage.runtime import Limit, materialize
+from patronage.runtime import ROWS_PER_TASK, Limit, materialize
 from tests.llm.support import bag, linked_groups, lowered, plan_of, prose, records, table
 
 
@@ -111,6 +111,26 @@ def test_components_of_paths_and_stars(spark):
     assert bag(found) == Counter((node, node // 100 * 100) for node in set(sum(edges, ())) if node % 100)
 
 
+def test_few_edges_take_one_checkpoint_and_give_the_components_that_passes_give(spark, set_limit, monkeypatch):
+    draw, checkpoints, settle = random.Random(4), [], linkage.settle
+    monkeypatch.setattr(linkage, "settle", lambda rows: checkpoints.append(rows) or settle(rows))
+    nodes = [(False, f"{'aZé'[number % 3]}{number}") for number in range(80)] + [(True, None)]
+    pairs = [(draw.choice(nodes), draw.choice(nodes)) for _ in range(50)] + [(nodes[-1], nodes[0])] * 2
+    kind = "struct<unnamed: boolean, id: string>"
+    edges = spark.createDataFrame(pairs, f"node {kind}, parent {kind}")
+    at_once = Counter(linkage.connected_components(edges).collect())
+    assert len(checkpoints) == 1 and len(at_once) > 40
+    set_limit(ROWS_PER_TASK, 10)
+    assert Counter(linkage.connected_components(edges).collect()) == at_once and len(checkpoints) > 3
+
+
+def test_components_of_a_path_too_long_for_one_task(spark, set_limit):
+    set_limit(ROWS_PER_TASK, 10)
+    path = random.Random(5).sample(range(60), 60)
+    found = linkage.connected_components(table(spark, list(zip(path, path[1:])), "node bigint, parent bigint"))
+    assert bag(found) == Counter((node, 0) for node in range(1, 60))
+
+
 def test_the_join_of_many_copies_with_their_class_is_split(spark, set_limit):
     adaptive = {"advisoryPartitionSizeInBytes": 1000, "skewJoin.skewedPartitionThresholdInBytes": 1000}
     for name, value in adaptive.items():
