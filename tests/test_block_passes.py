@@ -12,6 +12,7 @@ from pyspark import RDD, SparkContext, TaskContext
 
 from patronage.models.blocks import EVERYONE, Blocks, Fitted, with_predictions
 from patronage.models.boosting import Settings, Target, fit_boosted
+from patronage.models.histograms import Scales, encode
 from patronage.models.lognormal import fit_lognormal_ensemble
 from patronage.models.losses import SquaredError
 from patronage.runtime import ROWS_PER_TASK, shared_folder
@@ -148,3 +149,12 @@ def test_a_fit_is_pickled_once_for_all_its_passes(spark, set_limit):
 def test_workers_do_not_search_their_libraries_for_garbage_after_every_pass(blocks):
     searched = blocks.reduce(lambda block: any(held is vars(np) for held in gc.get_objects()), max)
     assert searched == {True: False, False: False}
+
+
+def test_columns_of_zeros_and_ones_take_a_byte_per_row_beside_the_codes(spark):
+    kept = ["id % 2 = 0", "true", "id % 3 / 2"]
+    scales = {"everyone": Scales(np.array([[-1.0, 60.0, 60.0]]), np.array([1 << 20], np.int32))}
+    with Blocks(spark.range(60), EVERYONE, "id", ["id", *kept], fill_cores=False) as whole:
+        encode(whole, ["id"], scales, kept)
+        found = whole.reduce(lambda block: [(block.columns[name].nbytes, block.columns[name].sum()) for name in kept])
+    assert found == {"everyone": [(60, 30), (60, 60), (480, 30)]}
